@@ -1,0 +1,99 @@
+"""From raw deliveries of bars to clean series: validation, corrections and returns."""
+
+import math
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.numeric import holds, is_positive, relative_change
+from tickloom.functions.series import MARKET, STOCK, Series
+from tickloom.functions.text import base_asset
+from tickloom.functions.times import instant
+from tickloom.operators.joins import latest_per_key
+
+PRICES = ("open_price", "high_price", "low_price", "close_price")
+RECENT_BARS = 100
+
+
+def _checks() -> dict[str, Column]:
+    volume = F.col("volume")
+    checks = {f"bad_{name}": is_positive(name) for name in PRICES}
+    return {**checks, "bad_volume": (volume >= 0) & (volume < math.inf)}
+
+
+def unsound_rows(raw: DataFrame) -> DataFrame:
+    """The rows that cannot be bars, with the first check that they fail as ``reason``."""
+    reason = F.coalesce(*[F.when(~holds(check), name) for name, check in _checks().items()])
+    return raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def _clean(raw: DataFrame, series: Series) -> DataFrame:
+    for check in _checks().values():
+        raw = raw.where(check)
+    key = [*series.keys, series.time]
+    return latest_per_key(raw.select(*key, "row_id", *PRICES, "volume"), key, "row_id")
+
+
+def clean_stock_bars(raw: DataFrame) -> DataFrame:
+    """One bar per symbol and date: the sound row that was delivered last."""
+    return _clean(raw, STOCK)
+
+
+def clean_candles(
+    raw: DataFrame, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """One bar per market and hour from ``start`` to ``end`` inclusive: the last sound row."""
+    if start is not None:
+        raw = raw.where(F.col("open_ms") >= F.unix_millis(instant(start)))
+    if end is not None:
+        raw = raw.where(F.col("open_ms") <= F.unix_millis(instant(end)))
+    return _clean(raw.withColumn("bar_time", F.timestamp_millis("open_ms")), MARKET)
+
+
+def with_returns(bars: DataFrame, series: Series) -> DataFrame:
+    """Add what the indicators build on: ``bar_no`` from 0, ``previous_close`` and ``ret``."""
+    return bars.withColumns(
+        {"bar_no": series.index(), "previous_close": series.lag("close_price")}
+    ).withColumn("ret", relative_change("close_price", "previous_close"))
+
+
+def newest_bars(bars: DataFrame, series: Series, count: int) -> DataFrame:
+    """The last ``count`` bars of each series, with ``age`` 0 on the newest."""
+    ranked = bars.withColumn("age", series.age()).where(F.col("age") <= count)
+    return ranked.withColumn("age", F.col("age") - 1)
+
+
+def last_bars(bars: DataFrame, series: Series) -> DataFrame:
+    """The last row of each series."""
+    return latest_per_key(bars, series.keys, series.time)
+
+
+def pack(bars: DataFrame, series: Series, *columns: str) -> DataFrame:
+    """One row per series, with ``times`` and each of ``columns`` as an array in time order.
+
+    A history moves through a shuffle far more cheaply as arrays than as rows that repeat its key.
+    """
+    history = F.sort_array(F.collect_list(F.struct(series.time, *columns))).alias("history")
+    return (
+        bars.groupBy(*series.keys)
+        .agg(history)
+        .select(
+            *series.keys,
+            F.col(f"history.{series.time}").alias("times"),
+            *[f"history.{name}" for name in columns],
+        )
+    )
+
+
+def market_status(bars: DataFrame, last_prices: DataFrame, history: int) -> DataFrame:
+    """Each market's last ``history`` closes and its last traded price, whichever it has."""
+    recent = pack(newest_bars(bars, MARKET, history), MARKET, "close_price")
+    return recent.join(last_prices, list(MARKET.keys), "full").select(
+        *MARKET.keys,
+        base_asset("symbol").alias("base_asset"),
+        F.coalesce("close_price", F.array()).alias("price_history"),
+        F.element_at("times", -1).alias("last_bar_time"),
+        F.element_at("close_price", -1).alias("last_close"),
+        "last_price",
+    )

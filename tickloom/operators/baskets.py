@@ -1,0 +1,154 @@
+"""Baskets: the markets that an account trades on one venue, weighted for the best Sharpe ratio."""
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.orders import side_of
+from tickloom.functions.ratios import PERIODS_PER_YEAR
+from tickloom.functions.series import MARKET
+from tickloom.functions.splits import seed_from
+from tickloom.operators.backtest import backtest
+from tickloom.operators.bars import RECENT_BARS, newest_bars, pack, with_returns
+from tickloom.operators.joins import fan_out_join, restrict
+from tickloom.operators.panels import Panel, covariance, map_panels
+from tickloom.operators.strategies import BUILT_IN
+from tickloom.operators.tasks import Columns, matrix, spread
+from tickloom.operators.weights import max_sharpe, max_sharpe_of
+from tickloom.session import materialize
+
+BASKET = ("account_id", "venue")
+
+# What the conditions without randomness multiply every close by.
+SCALED_CONDITIONS = {"normal": 1.0, "bull": 1.2, "bear": 0.8}
+VOLATILE_DEVIATION = 0.02
+
+
+def _packed_returns(bars: DataFrame, *columns: str) -> DataFrame:
+    return pack(with_returns(bars, MARKET).where(F.col("ret").isNotNull()), MARKET, "ret", *columns)
+
+
+def weighted_backtest(bars: DataFrame, traded: DataFrame) -> DataFrame:
+    """Each basket's markets with their mean strategy return, their weight and the weighted sum.
+
+    ``traded`` has one row per account and market.
+    """
+
+    def step(panel: Panel) -> Columns:
+        best, results = max_sharpe_of(panel.returns), panel.members["mean_return_pct"].to_numpy()
+        return {
+            "symbol": panel.symbols,
+            "mean_return_pct": results,
+            "weight": best.weight,
+            "sharpe": best.sharpe,
+            "portfolio_return_pct": best.weight @ results,
+        }
+
+    results = backtest(bars, MARKET, BUILT_IN).groupBy(*MARKET.keys)
+    means = results.agg(F.avg("return_pct").alias("mean_return_pct"))
+    markets = _packed_returns(bars).join(means, list(MARKET.keys))
+    schema = """symbol string, mean_return_pct double, weight double, sharpe double,
+        portfolio_return_pct double"""
+    return map_panels(fan_out_join(traded, markets, MARKET.keys), BASKET, step, schema)
+
+
+def rebalance_orders(bars: DataFrame, holdings: DataFrame, lookback: int = RECENT_BARS) -> DataFrame:
+    """The orders that move each basket's ``quantity`` to the best weights on the latest bars."""
+
+    def step(panel: Panel) -> Columns:
+        best = max_sharpe_of(panel.returns)
+        quantity, price = panel.members["quantity"].to_numpy(), panel.members["last_close"].to_numpy()
+        return {
+            "symbol": panel.symbols,
+            "quantity": quantity,
+            "last_close": price,
+            "basket_value": (quantity * price).sum(),
+            "sharpe": best.sharpe,
+            "weight": best.weight,
+        }
+
+    markets = (
+        _packed_returns(newest_bars(bars, MARKET, lookback), "close_price")
+        .withColumn("last_close", F.element_at("close_price", -1))
+        .drop("close_price")
+    )
+    schema = """symbol string, quantity double, last_close double, basket_value double,
+        sharpe double, weight double"""
+    wanted = F.col("weight") * F.col("basket_value") / F.col("last_close")
+    return (
+        map_panels(fan_out_join(holdings, markets, MARKET.keys), BASKET, step, schema)
+        .withColumn("order_amount", wanted - F.col("quantity"))
+        .withColumn("side", side_of(F.col("order_amount")))
+    )
+
+
+def condition_closes(closes: np.ndarray, seed: int, path: int) -> np.ndarray:
+    """A market's closes on one path: first the scaled conditions, then the volatile runs."""
+    if path < len(SCALED_CONDITIONS):
+        return closes * list(SCALED_CONDITIONS.values())[path]
+    return closes * np.random.default_rng([seed, path]).normal(1.0, VOLATILE_DEVIATION, len(closes))
+
+
+def _path_results(markets: DataFrame, paths: int) -> DataFrame:
+    """Per market, ``results``: its mean strategy return on each path."""
+
+    @F.pandas_udf("array<double>")
+    def changed(closes: pd.Series, seeds: pd.Series, numbers: pd.Series) -> pd.Series:
+        return pd.Series([condition_closes(*row) for row in zip(closes, seeds, numbers)])
+
+    series = MARKET.per("path")
+    copies = markets.withColumn("path", F.explode(F.sequence(F.lit(0), F.lit(paths - 1))))
+    closes = F.posexplode(changed("close_price", "seed", "path")).alias(series.time, "close_price")
+    bars = spread(copies, *series.keys).select(*series.keys, closes)
+    in_order = F.sort_array(F.collect_list(F.struct("path", "result")))
+    return (
+        backtest(bars, series, BUILT_IN)
+        .groupBy(*series.keys)
+        .agg(F.avg("return_pct").alias("result"))
+        .groupBy(*MARKET.keys)
+        .agg(in_order["result"].alias("results"))
+    )
+
+
+def condition_outcomes(bars: DataFrame, traded: DataFrame, runs: int) -> DataFrame:
+    """``weighted_backtest``'s outcome per basket under each scaled condition and volatile run.
+
+    A path is backtested once per market, not once per basket that holds it. The baskets then draw
+    the same closes again from the market's seed, which costs less than shuffling every path.
+    """
+    paths = len(SCALED_CONDITIONS) + runs
+
+    def step(panel: Panel) -> Columns:
+        histories = panel.members["close_price"].to_numpy()
+        seeds, results = panel.members["seed"].to_pylist(), matrix(panel.members, "results")
+        outcomes = []
+        for path in range(paths):
+            closes = [condition_closes(*market, path) for market in zip(histories, seeds)]
+            flat = np.concatenate([close[1:] / close[:-1] - 1 for close in closes])
+            returns = flat[panel.shared].reshape(len(seeds), -1).T
+            expected, cov = returns.mean(axis=0), covariance(returns)
+            best = max_sharpe(PERIODS_PER_YEAR * expected, PERIODS_PER_YEAR * cov)
+            outcomes.append(best.weight @ results[:, path])
+        return {"market_condition": [*SCALED_CONDITIONS] + ["volatile"] * runs, "outcome": outcomes}
+
+    markets = materialize(
+        pack(restrict(bars, traded.select(*MARKET.keys)), MARKET, "close_price")
+        .where(F.size("times") > 1)
+        .withColumn("times", F.slice("times", 2, F.size("times")))
+        .withColumn("seed", seed_from(*MARKET.keys))
+    )
+    tested = markets.join(_path_results(markets, paths), list(MARKET.keys))
+    schema = "market_condition string, outcome double"
+    return map_panels(fan_out_join(traded, tested, MARKET.keys), BASKET, step, schema)
+
+
+def summarize_conditions(outcomes: DataFrame, runs: int) -> DataFrame:
+    """The spread of each basket's outcomes per condition. All runs of a scaled one are the same."""
+    return outcomes.groupBy(*BASKET, "market_condition").agg(
+        F.lit(runs).alias("runs"),
+        F.avg("outcome").alias("mean_return"),
+        F.stddev_pop("outcome").alias("std_return"),
+        F.min("outcome").alias("min_return"),
+        F.max("outcome").alias("max_return"),
+    )

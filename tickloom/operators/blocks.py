@@ -1,0 +1,145 @@
+"""Ordered scans over series that are too long for one task.
+
+One market may hold a third of all ticks and one account a third of all trades. Such a series is
+cut into consecutive blocks of about equal size. Windows then run per block, and what a block needs
+from the earlier ones (their last row, their totals) reaches it through one summary row per cut.
+
+The cuts are quantiles of the series' own order columns, so a burst within one millisecond is split
+like anything else. They only balance the work: results do not depend on where they fall. Their
+number is bounded by ``spark.sql.shuffle.partitions``, not by the data, and once chosen they are
+constants of the plan, so a task that is run again sees the same blocks.
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from tickloom.functions.numeric import holds, or_zero
+from tickloom.functions.series import Series
+from tickloom.session import shuffle_partitions
+
+MIN_ROWS_SETTING = "spark.tickloom.minBlockRows"
+_DEFAULT_MIN_ROWS = 50_000
+_BLOCKS_PER_PARTITION = 4
+_PROBES_PER_BLOCK = 32
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
+
+def block_size(spark: SparkSession, total_rows: int) -> int:
+    """How many rows of one key a task should get: a fraction of an average shuffle partition."""
+    smallest = int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
+    return max(smallest, total_rows // (_BLOCKS_PER_PARTITION * shuffle_partitions(spark)))
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Where the long series of a table are cut. Series that fit one task have only block 0."""
+
+    series: Series
+    cuts: Column | None = None
+    cut_count: int = 0
+    last_block: int = 0
+
+    @classmethod
+    def plan(cls, rows: DataFrame, series: Series, stretch: int = 1) -> "Blocks":
+        """Choose cuts for blocks of ``stretch`` times the usual size.
+
+        This reads only the key and order columns and shuffles only a few probes per block.
+        """
+        total = rows.count()
+        size = stretch * block_size(rows.sparkSession, total)
+        if total <= size:
+            return cls(series)
+
+        position = [*series.keys, *series.order]
+        probes_per_block = min(size, _PROBES_PER_BLOCK)
+        is_probe = F.pmod(F.xxhash64(*position), F.lit(size)) < probes_per_block
+        probes = rows.select(*position).where(is_probe).distinct().withColumn("n", series.index())
+        cuts = probes.where((F.col("n") > 0) & (F.col("n") % probes_per_block == 0)).select(
+            _position(series).alias("start"),
+            (F.col("n") / probes_per_block).cast("int").alias("block"),
+        )
+        encoded, count, last_block = cuts.agg(
+            F.to_json(F.sort_array(F.collect_list(F.struct("*"))), _EXACT_JSON),
+            F.count("*"),
+            F.max("block"),
+        ).first()
+        if count == 0:
+            return cls(series)
+        literal = F.from_json(F.lit(encoded), ArrayType(cuts.schema), _EXACT_JSON)
+        return cls(series, literal, count, last_block)
+
+    @property
+    def within(self) -> Series:
+        """The rows of one block."""
+        return self.series.per("block")
+
+    @property
+    def across(self) -> Series:
+        """The summary rows of one series."""
+        return Series(self.series.keys, ("block",))
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``block``, numbered from 0 per series, and ``continued``: whether another follows."""
+        if self.cuts is None:
+            return rows.withColumns({"block": F.lit(0), "continued": F.lit(False)})
+
+        def advance(passed: Column, step: Column) -> Column:
+            reached = F.get(self.cuts, passed + step - 1)["start"] <= F.col("position")
+            return F.when(reached, passed + step).otherwise(passed)
+
+        halvings = [1 << bit for bit in reversed(range(self.cut_count.bit_length()))]
+        before, after = F.get(self.cuts, F.col("passed") - 1), F.get(self.cuts, F.col("passed"))
+        key = F.col("position.key")
+        return (
+            rows.withColumn("position", _position(self.series))
+            .withColumn("passed", F.aggregate(F.lit(halvings), F.lit(0), advance))
+            .select(
+                *rows.columns,
+                or_zero(F.when(before["start"]["key"] == key, before["block"])).alias("block"),
+                holds(after["start"]["key"] == key).alias("continued"),
+            )
+        )
+
+    def hand_over(self, rows: DataFrame, summaries: DataFrame) -> DataFrame:
+        """Give each row the summary of the block before its own; nulls in a series' first block."""
+        return rows.join(
+            F.broadcast(summaries.withColumn("block", F.col("block") + 1)),
+            list(self.within.keys),
+            "left",
+        )
+
+    def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add ``previous``, a struct of ``columns`` from the row before; null on the first row."""
+        assigned = self.assign(rows)
+        result = assigned.withColumn("previous", self.within.lag(F.struct(*columns)))
+        if self.cuts is not None:
+            last_row = F.max_by(F.struct(*columns), F.struct(*self.series.order)).alias("carried")
+            summaries = assigned.where("continued").groupBy(*self.within.keys).agg(last_row)
+            result = self.hand_over(result, summaries)
+            result = result.withColumn("previous", F.coalesce("previous", "carried"))
+        return result.select(*rows.columns, "previous")
+
+    def with_running_sums(self, rows: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
+        """Add the sum of each term over the series so far, under its name; nulls count 0."""
+        assigned = self.assign(rows)
+        sums = {name: F.sum(or_zero(term)) for name, term in terms.items()}
+        result = assigned.withColumns({n: s.over(self.within.so_far) for n, s in sums.items()})
+        if self.cuts is not None:
+            carried = [F.sum(n).over(self.across.so_far).alias(f"carried_{n}") for n in sums]
+            summaries = (
+                assigned.where("continued")
+                .groupBy(*self.within.keys)
+                .agg(*[total.alias(name) for name, total in sums.items()])
+                .select(*self.within.keys, *carried)
+            )
+            result = self.hand_over(result, summaries)
+            result = result.withColumns({n: F.col(n) + or_zero(f"carried_{n}") for n in sums})
+        return result.select(*rows.columns, *sums)
+
+
+def _position(series: Series) -> Column:
+    return F.struct(F.struct(*series.keys).alias("key"), *series.order)

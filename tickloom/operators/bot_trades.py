@@ -1,0 +1,146 @@
+"""Profit, win rate, losses and holdings from the trades that live bots recorded."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.numeric import holds, is_positive, logistic, or_zero
+from tickloom.functions.orders import SIDES, STARTING_BALANCE, by_side
+from tickloom.functions.series import MARKET, Series
+from tickloom.functions.times import each_between, utc_day, utc_hour
+from tickloom.operators.blocks import Blocks
+from tickloom.operators.ledger import ACCOUNT_MARKET
+
+TRADES = Series(ACCOUNT_MARKET, ("traded_at", "trade_id"))
+# What a trade needs to know about the one before it.
+LINK = (*TRADES.order, "side", "price")
+DAILY_LOSS_LIMIT = 0.05 * STARTING_BALANCE
+
+# The share of each model in the live bot's blended signal, before any adjustment.
+MODEL_WEIGHTS = {"ensemble": 0.3, "sequence": 0.2, "agent": 0.2, "adaptive": 0.3}
+
+
+def usable_trades(raw: DataFrame) -> DataFrame:
+    """The buys and sells with a finite positive price and size."""
+    return raw.where(F.col("side").isin(*SIDES) & is_positive("price") & is_positive("position_size"))
+
+
+def _signed_size() -> Column:
+    return by_side({"buy": 1.0, "sell": -1.0}) * F.col("position_size")
+
+
+def with_profit(trades: DataFrame) -> DataFrame:
+    """Add the account's ``previous`` trade in the market, and the ``profit`` on it if opposite."""
+    linked = Blocks.plan(trades, TRADES).with_previous(trades, *LINK)
+    gain = (F.col("previous.price") - F.col("price")) * _signed_size()
+    profit = F.when(F.col("previous.side") != F.col("side"), gain).otherwise(0.0)
+    return linked.withColumn("profit", profit)
+
+
+def latest_trades(trades: DataFrame) -> DataFrame:
+    """Each account's last trade in each market."""
+    last = F.max(F.struct(*LINK)).alias("last")
+    return trades.groupBy(*ACCOUNT_MARKET).agg(last).select(*ACCOUNT_MARKET, "last.*")
+
+
+def _tallies() -> list[Column]:
+    return [
+        F.count("profit").alias("trade_count"),
+        or_zero(F.sum("profit")).alias("total_profit"),
+        F.count_if(F.col("profit") > 0).alias("wins"),
+    ]
+
+
+def _win_rate() -> Column:
+    return or_zero(F.try_divide("wins", "trade_count")).alias("win_rate")
+
+
+def account_performance(profits: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Trade count, profit and win rate of each of ``accounts``; zeros for one without trades."""
+    rows = profits.select("account_id", "profit").unionByName(accounts, allowMissingColumns=True)
+    totals = rows.groupBy("account_id").agg(*_tallies())
+    return totals.select("account_id", "trade_count", "total_profit", _win_rate())
+
+
+def _running_performance(
+    profits: DataFrame, period: Column, name: str, opening: DataFrame | None = None
+) -> DataFrame:
+    so_far = Series(("account_id",), (name,)).so_far
+    tallies = profits.groupBy("account_id", period.alias(name)).agg(*_tallies())
+    if opening is not None:
+        tallies = tallies.unionByName(opening.select(*tallies.columns))
+    totals = {column: F.sum(column).over(so_far) for column in tallies.columns[2:]}
+    return tallies.withColumns(totals).select("*", _win_rate())
+
+
+def hourly_performance(profits: DataFrame, opening: DataFrame | None = None) -> DataFrame:
+    """An account's totals up to the end of each hour in which it traded.
+
+    ``opening`` has at most one earlier result per account to continue from; it is returned too.
+    """
+    return _running_performance(profits, utc_hour("traded_at"), "hour_start", opening)
+
+
+def daily_model_weights(profits: DataFrame) -> DataFrame:
+    """The blend weights after each day from an account's first trade to its last.
+
+    A day with a win rate below one half multiplies the ensemble's weight by 0.9 and the others by
+    1.1, any other day does the reverse, and the weights are then normalised. The others keep their
+    proportions, so only the odds of the ensemble move, and their logarithm is a running sum.
+    """
+    days, day = Series(("account_id",), ("trade_date",)), F.col("trade_date")
+    shift = F.log(F.when(F.col("win_rate") < 0.5, 0.9 / 1.1).otherwise(1.1 / 0.9))
+    rest = 1 - MODEL_WEIGHTS["ensemble"]
+    log_odds = F.log(F.lit(MODEL_WEIGHTS["ensemble"] / rest)) + F.sum(shift).over(days.so_far)
+
+    def weight(model: str) -> Column:
+        if model == "ensemble":
+            return logistic(F.col("log_odds"))
+        return logistic(-F.col("log_odds")) * MODEL_WEIGHTS[model] / rest
+
+    return (
+        _running_performance(profits, utc_day("traded_at"), "trade_date")
+        .withColumn("until", F.coalesce(F.date_sub(days.lead(day), 1), day))
+        .withColumn("trade_date", each_between(day, F.col("until")))
+        .withColumn("log_odds", log_odds)
+        .select("account_id", day, "win_rate", *[weight(m).alias(f"{m}_weight") for m in MODEL_WEIGHTS])
+    )
+
+
+def daily_losses(profits: DataFrame, limit: float = DAILY_LOSS_LIMIT) -> DataFrame:
+    """Each account's summed losses per day, and when they first passed ``limit``."""
+    day = Series(("account_id", "trade_date"), TRADES.order)
+    rows = profits.withColumn("trade_date", utc_day("traded_at")).select(*day.keys, *day.order, "profit")
+    return (
+        Blocks.plan(rows, day)
+        .with_running_sums(rows, {"lost": F.least("profit", F.lit(0.0))})
+        .groupBy(*day.keys)
+        .agg(
+            F.count("*").alias("trade_count"),
+            F.min("lost").alias("loss"),
+            holds(F.min("lost") < -limit).alias("limit_hit"),
+            F.min(F.when(F.col("lost") < -limit, F.col("traded_at"))).alias("hit_at"),
+        )
+    )
+
+
+def net_holdings(trades: DataFrame) -> DataFrame:
+    """Bought minus sold size, as ``quantity``, per account and market."""
+    return trades.groupBy(*ACCOUNT_MARKET).agg(F.sum(_signed_size()).alias("quantity"))
+
+
+def value_rollup(holdings: DataFrame, last_prices: DataFrame) -> DataFrame:
+    """The worth of each account's holdings per market, per venue and overall."""
+    scope = F.when(F.grouping("venue") == 1, "account").when(F.grouping("symbol") == 1, "venue")
+    levels = [ACCOUNT_MARKET[:depth] for depth in (1, 2, 3)]
+    return (
+        holdings.join(last_prices, list(MARKET.keys), "left")
+        .groupingSets(levels, *ACCOUNT_MARKET)
+        .agg(
+            scope.otherwise("market").alias("scope"),
+            or_zero(F.sum(F.col("quantity") * F.col("last_price"))).alias("total_value"),
+            F.count("*").alias("market_count"),
+            F.count_if(F.col("last_price").isNull()).alias("unpriced_count"),
+        )
+        .fillna("", list(MARKET.keys))
+        .select("account_id", "scope", *MARKET.keys, "total_value", "market_count", "unpriced_count")
+    )

@@ -1,0 +1,136 @@
+"""Bracket orders on news signals: every entry comes with a take-profit and a stop-loss."""
+
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.orders import BRACKET_STOP, BRACKET_TARGET, by_side, side_of, size_by_cash
+from tickloom.operators.tasks import Columns, map_groups
+
+BUDGET = 100_000.0
+CASH_AT_RISK = 0.5
+
+_LOTS = """entry_date date, side string, quantity double, entry_price double, exit_date date,
+    exit_price double, exit_reason string"""
+
+
+def propose_brackets(
+    signals: DataFrame, budget: float = BUDGET, cash_at_risk: float = CASH_AT_RISK
+) -> DataFrame:
+    """An order at the open of each bar with a signal, sized on the untouched budget."""
+    price = F.col("open_price")
+    sided = signals.where(F.col("signal") != 0).withColumn("side", side_of(F.col("signal")))
+    return sided.select(
+        "symbol",
+        "bar_date",
+        "headline_count",
+        "probability",
+        "side",
+        size_by_cash(budget * cash_at_risk, price).alias("quantity"),
+        (by_side(BRACKET_TARGET) * price).alias("take_profit"),
+        (by_side(BRACKET_STOP) * price).alias("stop_loss"),
+    )
+
+
+@dataclass
+class _Lot:
+    entry_row: int
+    side: str
+    quantity: float
+    entry_price: float
+    exit_row: int | None = None
+    exit_price: float | None = None
+    exit_reason: str = "open"
+
+    @property
+    def sign(self) -> int:
+        return 1 if self.side == "buy" else -1
+
+    def close(self, row: int, price: float, reason: str) -> float:
+        """Record the exit and return the cash that it brings."""
+        self.exit_row, self.exit_price, self.exit_reason = row, price, reason
+        return self.sign * self.quantity * price
+
+    def triggered(self, opening: float, high: float, low: float) -> tuple[float, str] | None:
+        """The price and reason at which a bar ends the lot. A gap fills at the open."""
+        stop = BRACKET_STOP[self.side] * self.entry_price
+        target = BRACKET_TARGET[self.side] * self.entry_price
+        worst, best = (low, high) if self.sign > 0 else (high, low)
+        for reached, price, reason in (
+            (stop - opening, opening, "stop"),
+            (opening - target, opening, "target"),
+            (stop - worst, stop, "stop"),
+            (best - target, target, "target"),
+        ):
+            if self.sign * reached >= 0:
+                return price, reason
+        return None
+
+
+def bracket_lots(
+    signals: DataFrame, budget: float = BUDGET, cash_at_risk: float = CASH_AT_RISK
+) -> DataFrame:
+    """Trade each stock's signals with its own budget; one row per lot that was opened.
+
+    A signal closes the lots on the other side and opens one at the bar's open. Its size depends on
+    the cash that earlier exits left, so each stock's bars are walked in order.
+    """
+
+    def walk(stock: pa.Table) -> Columns:
+        stock = stock.sort_by("bar_date")
+        bars = zip(*[stock[name].to_pylist() for name in inputs])
+        cash, lots, live = budget, [], []
+        for row, (signal, opening, high, low) in enumerate(bars):
+            opened = []
+            if signal and cash > opening:
+                quantity = round(cash_at_risk * cash / opening, 0)
+                for lot in live:
+                    cash += lot.close(row, opening, "flip") if lot.sign != signal else 0.0
+                cash -= signal * quantity * opening
+                opened.append(_Lot(row, "buy" if signal > 0 else "sell", quantity, opening))
+            for lot in live:
+                if lot.exit_row is None and (fill := lot.triggered(opening, high, low)):
+                    cash += lot.close(row, *fill)
+            live = [lot for lot in live if lot.exit_row is None] + opened
+            lots += opened
+        columns = {name: [getattr(lot, name) for lot in lots] for name in _Lot.__annotations__}
+        for end in ("entry", "exit"):
+            columns[f"{end}_date"] = stock["bar_date"].take(pa.array(columns[f"{end}_row"], "int64"))
+        return columns
+
+    inputs = ("signal", "open_price", "high_price", "low_price")
+    return map_groups(signals.select("symbol", "bar_date", *inputs), ["symbol"], walk, _LOTS)
+
+
+def order_events(lots: DataFrame) -> DataFrame:
+    """What a broker would log for the lots: entries, filled exits and the cancelled other legs."""
+    reason, side = F.col("exit_reason"), F.col("side")
+    closing_side = F.when(side == "buy", "sell").otherwise("buy")
+
+    def event(happens: Column, end: str, order_type: str, status: Column) -> Column:
+        filled = status == "fill"
+        fields = F.struct(
+            F.col(f"{end}_date").alias("event_date"),
+            (side if end == "entry" else closing_side).alias("side"),
+            F.lit(order_type).alias("order_type"),
+            status.alias("status"),
+            F.when(filled, F.col(f"{end}_price")).alias("price"),
+            F.when(filled, F.col("quantity")).alias("filled_quantity"),
+        )
+        return F.when(happens, fields)
+
+    def leg(filled_by: str) -> Column:
+        return F.when(reason == filled_by, "fill").otherwise("canceled")
+
+    events = F.array(
+        event(F.lit(True), "entry", "market", F.lit("new")),
+        event(F.lit(True), "entry", "market", F.lit("fill")),
+        event(reason != "open", "exit", "limit", leg("target")),
+        event(reason != "open", "exit", "stop", leg("stop")),
+        event(reason == "flip", "exit", "market", F.lit("new")),
+        event(reason == "flip", "exit", "market", F.lit("fill")),
+    )
+    steps = F.posexplode(F.array_compact(events)).alias("step", "event")
+    return lots.select("symbol", "entry_date", steps).select("symbol", "entry_date", "step", "event.*")

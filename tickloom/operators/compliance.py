@@ -1,0 +1,95 @@
+"""Compliance checks of each portfolio's trading in each stock.
+
+Trades are first reduced to one row per portfolio, stock and day. All checks work on those days, so
+the calendar bounds every group, and the date ranges around market events become equi-joins.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickloom.functions.numeric import or_zero
+from tickloom.functions.series import STOCK, Series
+from tickloom.functions.times import each_between
+from tickloom.operators.indicators import with_unusual_volume
+from tickloom.operators.joins import join_as_of, union_all
+from tickloom.operators.positions import HOLDING, REPORTS
+from tickloom.session import materialize
+
+WASH_SALE_BARS = 30
+VOLUME_WATCH_DAYS = 5
+JUMP_SIZE = 0.1
+
+
+def _finding(name: str, date: Column | str) -> list[Column | str]:
+    return [*HOLDING, F.lit(name).alias("finding"), F.to_date(date).alias("finding_date")]
+
+
+def _trading_days(trades: DataFrame) -> DataFrame:
+    def last(order_type: str) -> Column:
+        return F.max(F.when(F.col("order_type") == order_type, F.struct(*REPORTS.order)))
+
+    return trades.groupBy(*HOLDING, "bar_date").agg(
+        F.sum("change").alias("change"), last("BUY").alias("last_buy"), last("SELL").alias("last_sell")
+    )
+
+
+def _wash_sales(days: DataFrame, returns: DataFrame) -> DataFrame:
+    """A buy soon after the last sell."""
+    sale = F.max_by(F.struct("last_sell", "bar_date", "bars"), "last_sell")
+    return (
+        join_as_of(days, returns, STOCK, "bar_no")
+        .withColumn("bars", or_zero(F.col("bar_no") + 1))
+        .withColumn("sale", sale.over(Series(HOLDING, ("bar_date",)).whole))
+        .where(F.col("last_buy") > F.col("sale.last_sell"))
+        .where(F.col("bars") - F.col("sale.bars") < WASH_SALE_BARS)
+        .select(*_finding("wash_sale", "sale.bar_date"))
+        .distinct()
+    )
+
+
+def _trading_around(days: DataFrame, events: DataFrame, before: int, after: int) -> DataFrame:
+    """The trading days from ``before`` days before to ``after`` days after each ``event_date``."""
+    reach = each_between(F.date_sub("bar_date", before), F.date_add("bar_date", after))
+    watched = events.select("symbol", F.col("bar_date").alias("event_date"), reach.alias("bar_date"))
+    return days.join(watched, ["symbol", "bar_date"])
+
+
+def _buys_after_unusual_volume(days: DataFrame, returns: DataFrame) -> DataFrame:
+    spikes = with_unusual_volume(returns).where("unusual_volume")
+    buys = _trading_around(days.where(F.col("last_buy").isNotNull()), spikes, 0, VOLUME_WATCH_DAYS)
+    return buys.select(*_finding("unusual_volume", "event_date")).distinct()
+
+
+def _pumps_and_dumps(days: DataFrame, returns: DataFrame) -> DataFrame:
+    """A sell just before and a buy just after a jump of the price."""
+    day, jump = F.col("bar_date"), F.col("event_date")
+    sold_before = F.bool_or(F.col("last_sell").isNotNull() & (day <= jump))
+    bought_after = F.bool_or(F.col("last_buy").isNotNull() & (day >= jump))
+    return (
+        _trading_around(days, returns.where(F.abs("ret") > JUMP_SIZE), 1, 1)
+        .groupBy(*HOLDING, "event_date")
+        .agg((sold_before & bought_after).alias("matches"))
+        .where("matches")
+        .select(*_finding("pump_and_dump", "event_date"))
+    )
+
+
+def compliance_findings(portfolios: DataFrame, trades: DataFrame, returns: DataFrame) -> DataFrame:
+    """One row per finding and date; a traded stock without any gets the finding ``clean``."""
+    days = materialize(_trading_days(trades))
+    pairs = days.groupBy(*HOLDING).agg(F.sum("change").alias("shares"), F.max("bar_date").alias("last"))
+    oversized = pairs.join(portfolios, "portfolio_id").where(F.abs("shares") > F.col("max_position_size"))
+    findings = union_all(
+        [
+            pairs.select(*_finding("clean", "last")),
+            oversized.select(*_finding("position_limit", "last")),
+            _wash_sales(days, returns),
+            _buys_after_unusual_volume(days, returns),
+            _pumps_and_dumps(days, returns),
+        ]
+    )
+    return (
+        findings.withColumn("alone", F.count("*").over(Window.partitionBy(*HOLDING)) == 1)
+        .where((F.col("finding") != "clean") | F.col("alone"))
+        .drop("alone")
+    )

@@ -1,0 +1,128 @@
+"""The first tick after each trade that reaches its stop-loss or take-profit.
+
+Joining trades to all later ticks would be quadratic in a busy market. Instead a task indexes one
+block of ticks and answers all trades for it in logarithmic time each. A trade asks at most two
+blocks: its own, and the first later one whose price range reaches a limit. That one is found by
+the same search, over the blocks' lowest and highest prices.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.numeric import finite_or_null
+from tickloom.functions.orders import by_side
+from tickloom.operators.blocks import Blocks, block_size
+from tickloom.operators.joins import hot_keys, salt, union_all
+from tickloom.operators.ticks import TICKS, priced_ticks
+from tickloom.session import materialize
+
+# The stop of a trade that recorded none, as a multiple of its price.
+DEFAULT_STOP = {"buy": 0.99, "sell": 1.01}
+REWARD_TO_RISK = 2
+
+_AFTER_EVERY_TICK = 2**63 - 1
+
+
+def first_touch(
+    lows: np.ndarray, highs: np.ndarray, starts: np.ndarray, floors: np.ndarray, ceilings: np.ndarray
+) -> np.ndarray:
+    """Per query, the first index from its start at which the range leaves (floor, ceiling).
+
+    ``len(lows)`` if there is none. Queries skip quiet stretches of doubling, then halving length.
+    """
+    padding = (1 << len(lows).bit_length()) - len(lows)
+    levels = [(np.append(lows, np.full(padding, -np.inf)), np.append(highs, np.full(padding, np.inf)))]
+    while len(levels[-1][0]) > 1:
+        low, high = levels[-1]
+        levels.append((np.minimum(low[::2], low[1::2]), np.maximum(high[::2], high[1::2])))
+
+    position = starts.copy()
+
+    def skip_quiet(level: int, eligible: np.ndarray) -> None:
+        (low, high), stretch = levels[level], position >> level
+        position[eligible & (low[stretch] > floors) & (high[stretch] < ceilings)] += 1 << level
+
+    for level in range(len(levels)):
+        skip_quiet(level, position % (2 << level) == 1 << level)
+    for level in reversed(range(len(levels))):
+        skip_quiet(level, position % (1 << level) == 0)
+    return position
+
+
+def _search(watches: pa.Table, ranges: pa.Table) -> pa.Table:
+    ranges = ranges.sort_by([("at", "ascending"), ("tie_break", "ascending")])
+    starts = np.searchsorted(ranges["at"].to_numpy(), watches["after"].to_numpy(), side="right")
+    limits = watches["floor"].to_numpy(), watches["ceiling"].to_numpy()
+    index = first_touch(ranges["low"].to_numpy(), ranges["high"].to_numpy(), starts, *limits)
+    found = index < ranges.num_rows
+    hits = ranges.take(index[found])
+    return watches.filter(found).append_column("at", hits["at"]).append_column("low", hits["low"])
+
+
+def _touches(watches: DataFrame, ranges: DataFrame, key: Sequence[str], lane_rows: int) -> DataFrame:
+    """The watches that some later range of their key touches, with its ``at`` and ``low``."""
+    dealt, copies = salt(watches, ranges, F.broadcast(hot_keys(watches, key, lane_rows)))
+    groups = dealt.groupBy(*key, "lane").cogroup(copies.groupBy(*key, "lane"))
+    schema = f"{dealt.schema.toNullable().toDDL()}, at bigint, low double"
+    return groups.applyInArrow(_search, schema).drop("lane")
+
+
+def first_exits(trades: DataFrame, raw_ticks: DataFrame) -> DataFrame:
+    """Each trade's stop and target, and which of them the market reached first, if any."""
+    price, stop, target = F.col("price"), F.col("stop_price"), F.col("target_price")
+    is_buy = F.col("side") == "buy"
+    guarded = trades.withColumn(
+        "stop_price", F.coalesce(finite_or_null("stop_loss"), price * by_side(DEFAULT_STOP))
+    ).withColumn("target_price", price + REWARD_TO_RISK * (price - stop))
+
+    blocks = Blocks.plan(priced_ticks(raw_ticks), TICKS)
+    block = blocks.within.keys
+    # Lanes of this size number a few per shuffle partition, which bounds the broadcast above.
+    lane_rows = block_size(trades.sparkSession, trades.count())
+    ticks = blocks.assign(priced_ticks(raw_ticks).distinct()).select(
+        *block,
+        F.col("tick_ms").alias("at"),
+        F.col("tick_id").alias("tie_break"),
+        price.alias("low"),
+        price.alias("high"),
+    )
+    placed = {"tick_ms": F.unix_millis("traded_at"), "tick_id": F.lit(_AFTER_EVERY_TICK)}
+    watches = blocks.assign(guarded.withColumns(placed)).select(
+        *block,
+        "continued",
+        "trade_id",
+        "tick_ms",
+        F.when(is_buy, stop).otherwise(target).alias("floor"),
+        F.when(is_buy, target).otherwise(stop).alias("ceiling"),
+    )
+    if blocks.cuts is not None:
+        number = F.col("block").cast("bigint")
+        ranges = (
+            blocks.assign(priced_ticks(raw_ticks))
+            .where(F.col("block") > 0)
+            .groupBy(*block)
+            .agg(F.min(price).alias("low"), F.max(price).alias("high"))
+            .select(*TICKS.keys, number.alias("at"), number.alias("tie_break"), "low", "high")
+        )
+        onward = watches.where("continued").withColumn("after", number)
+        later = _touches(onward, ranges, TICKS.keys, lane_rows)
+        later = later.withColumn("block", F.col("at").cast("int")).select(*watches.columns)
+        watches = materialize(union_all([watches, later]))
+
+    hits = (
+        _touches(watches.withColumnRenamed("tick_ms", "after"), ticks, block, lane_rows)
+        .groupBy("trade_id")
+        .agg(
+            F.timestamp_millis(F.min_by("at", "block")).alias("exit_time"),
+            F.min_by("low", "block").alias("exit_price"),
+        )
+    )
+    stopped = F.when(is_buy, F.col("exit_price") <= stop).otherwise(F.col("exit_price") >= stop)
+    outcome = F.when(stopped, "stop").when(~stopped, "target").otherwise("open")
+    return guarded.join(hits, "trade_id", "left").select(
+        "trade_id", stop, target, outcome.alias("outcome"), "exit_time", "exit_price"
+    )

@@ -1,0 +1,87 @@
+"""Fundamentals, alternative data and factor exposures of stocks."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.numeric import above, finite_or_null, flag, is_finite, relative_change, vote
+from tickloom.functions.ratios import PERIODS_PER_YEAR
+from tickloom.functions.series import STOCK
+from tickloom.operators.bars import with_returns
+
+INDEX_SYMBOL = "^BROAD"
+FUNDAMENTALS = ("trailing_pe", "price_to_book", "dividend_yield", "book_value", "debt_to_equity")
+VOTES = ("sentiment_vote", "pe_vote", "value_vote", "momentum_vote")
+BARS_PER_MONTH = 20
+
+
+def _finite_mean(values: Column) -> Column:
+    finite = F.filter(values, lambda value: is_finite(value))
+    return F.try_divide(F.aggregate(finite, F.lit(0.0), lambda a, b: a + b), F.array_size(finite))
+
+
+def company_profile(facts: DataFrame) -> DataFrame:
+    """Per stock: finite fundamentals, mean image intensity and mean growth of card payments."""
+    counts = F.col("card_counts")
+    growth = F.transform(counts, lambda count, day: relative_change(count, F.get(counts, day - 1)))
+    return facts.select(
+        "symbol",
+        *[finite_or_null(name).alias(name) for name in FUNDAMENTALS],
+        _finite_mean(F.col("satellite_pixels")).alias("satellite_intensity"),
+        _finite_mean(growth).alias("transaction_growth"),
+    )
+
+
+def index_returns(bars: DataFrame, index_symbol: str = INDEX_SYMBOL) -> DataFrame:
+    """``index_ret`` by date: at most one row per calendar day."""
+    index = with_returns(bars.where(F.col("symbol") == index_symbol), STOCK)
+    return index.select("bar_date", F.col("ret").alias("index_ret"))
+
+
+def with_beta(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """Add ``beta`` over the last year of dates on which both stock and index have a return."""
+    paired = F.col("ret").isNotNull() & F.col("index_ret").isNotNull()
+    shared = STOCK.per("paired")
+    year = shared.last(PERIODS_PER_YEAR)
+    slope = F.try_divide(
+        F.covar_samp("ret", "index_ret").over(year), F.var_samp("index_ret").over(year)
+    )
+    beta = F.when(F.col("paired") & (shared.index() >= PERIODS_PER_YEAR - 1), slope)
+    return (
+        rows.join(F.broadcast(index), "bar_date", "left")
+        .withColumn("paired", paired)
+        .select(*rows.columns, beta.alias("beta"))
+    )
+
+
+def with_style_factors(rows: DataFrame) -> DataFrame:
+    """Add the size, value and momentum factors to bars that have their stock's ``book_value``."""
+    close = F.col("close_price")
+    turnover = F.when(F.col("volume") > 0, close * F.col("volume"))
+    momentum = close / STOCK.lag(close, PERIODS_PER_YEAR) - close / STOCK.lag(close, BARS_PER_MONTH)
+    return rows.withColumns(
+        {
+            "size_factor": F.log(turnover),
+            "value_factor": F.try_divide("book_value", turnover),
+            "momentum_factor": momentum,
+        }
+    )
+
+
+def with_outside_votes(bars: DataFrame, profile: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """Add the votes that do not come from indicators: news, valuation, value and momentum.
+
+    A factor votes 1 while it is above its own mean over the last year.
+    """
+    factors = (
+        bars.join(profile.select("symbol", "book_value", "trailing_pe"), "symbol", "left")
+        .join(sentiment.select("symbol", "sentiment"), "symbol", "left")
+        .transform(with_style_factors)
+    )
+    styles = ("value", "momentum")
+    means = {f"{s}_mean": STOCK.rolling(F.avg, f"{s}_factor", PERIODS_PER_YEAR) for s in styles}
+    return factors.withColumns(means).select(
+        *bars.columns,
+        vote(F.col("sentiment") > 1e-12, F.col("sentiment") < -1e-12).alias("sentiment_vote"),
+        vote(F.col("trailing_pe") < 15, F.col("trailing_pe") > 30).alias("pe_vote"),
+        *[flag(above(f"{s}_factor", f"{s}_mean")).alias(f"{s}_vote") for s in styles],
+    )

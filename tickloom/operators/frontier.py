@@ -1,0 +1,78 @@
+"""The efficient frontier among all ways to give four quarters of the money to members.
+
+A portfolio of m members has about m^4 / 24 candidates. They are scored from its covariance matrix
+rather than from its returns, in one task per first member, and each task passes on only those
+that none of its own beats. The survivors then meet for the final comparison.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.numeric import TOLERANCE
+from tickloom.functions.ratios import PERIODS_PER_YEAR, RISK_FREE_RATE
+from tickloom.operators.allocation import per_portfolio
+from tickloom.operators.panels import Panel, covariance
+from tickloom.operators.tasks import Columns, map_groups, matrix
+
+_CANDIDATE = "allocation string, annual_return double, annual_volatility double"
+
+
+def unbeaten(returns: np.ndarray, risks: np.ndarray, slack: float) -> np.ndarray:
+    """Which candidates have no rival that is clearly better in one measure and no worse in the other.
+
+    ``slack`` is the relative amount by which a rival may be worse and still count as no worse.
+    Without slack beating is transitive, so what it drops from a subset cannot matter later.
+    """
+    order = np.argsort(-returns)
+    descending = -returns[order]
+    safest = np.append(np.inf, np.minimum.accumulate(risks[order]))
+    size = np.abs(returns)
+    earning_as_much = np.searchsorted(descending, -returns + slack * size, side="right")
+    earning_more = np.searchsorted(descending, -returns - TOLERANCE * size, side="left")
+    clearly_safer = safest[earning_as_much] < risks * (1 - TOLERANCE)
+    return ~(clearly_safer | (safest[earning_more] <= risks * (1 + slack)))
+
+
+def _moments(panel: Panel) -> Columns:
+    returns = panel.returns
+    return {
+        "symbols": [panel.symbols],
+        "expected": [PERIODS_PER_YEAR * returns.mean(axis=0)],
+        "cov": [PERIODS_PER_YEAR * covariance(returns).ravel()],
+    }
+
+
+def _contenders(task: pa.Table) -> Columns:
+    symbols, expected = matrix(task, "symbols")[0], matrix(task, "expected")[0]
+    size, first = len(symbols), task["first"][0].as_py()
+    cov = matrix(task, "cov").reshape(size, size)
+    picks = np.empty((0, 4), int)
+    for second in range(first, size):
+        third, fourth = np.triu_indices(size - second)
+        fresh = np.broadcast_arrays(first, second, second + third, second + fourth)
+        picks = np.vstack([picks, np.column_stack(fresh)])
+        returns = expected[picks].mean(axis=1)
+        risks = np.sqrt(cov[picks[:, :, None], picks[:, None, :]].mean(axis=(1, 2)).clip(0.0))
+        kept = unbeaten(returns, risks, slack=0.0)
+        picks, returns, risks = picks[kept], returns[kept], risks[kept]
+    names = [",".join(quarters) for quarters in symbols[picks]]
+    return {"allocation": names, "annual_return": returns, "annual_volatility": risks}
+
+
+def _finalists(contenders: pa.Table) -> Columns:
+    returns, risks = contenders["annual_return"], contenders["annual_volatility"]
+    kept = contenders.filter(unbeaten(returns.to_numpy(), risks.to_numpy(), slack=TOLERANCE))
+    return dict(zip(kept.column_names, kept.columns))
+
+
+def efficient_frontier(members: DataFrame) -> DataFrame:
+    """Each portfolio's candidates that no other beats in both return and volatility."""
+    schema = "symbols array<string>, expected array<double>, cov array<double>"
+    first = F.explode(F.sequence(F.lit(0), F.size("symbols") - 1))
+    tasks = per_portfolio(members, _moments, schema).withColumn("first", first)
+    contenders = map_groups(tasks, ["portfolio_id", "first"], _contenders, _CANDIDATE)
+    frontier = map_groups(contenders, ["portfolio_id"], _finalists, _CANDIDATE)
+    excess = F.col("annual_return") - RISK_FREE_RATE
+    return frontier.withColumn("sharpe", F.try_divide(excess, "annual_volatility"))

@@ -1,0 +1,80 @@
+"""Join and deduplication patterns that stay balanced when one key is very common."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.series import Series
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, matched by column name; a column that one lacks is null there."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def restrict(rows: DataFrame, scope: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``scope`` in all of its columns."""
+    return rows.join(scope.distinct(), scope.columns, "left_semi").select(*rows.columns)
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """The row with the highest ``version`` per key; rows that tie must be copies.
+
+    An aggregate rather than a ranking window, so copies collapse before the shuffle.
+    """
+    values = [F.max_by(name, version).alias(name) for name in rows.columns if name not in key]
+    return rows.groupBy(*key).agg(*values).select(*rows.columns)
+
+
+def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_lane: int) -> DataFrame:
+    """The keys with more than ``rows_per_lane`` rows, and the number of ``lanes`` that each needs."""
+    lanes = F.ceil(F.count("*") / rows_per_lane).alias("lanes")
+    return rows.groupBy(*key).agg(lanes).where(F.col("lanes") > 1)
+
+
+def salt(many: DataFrame, shared: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal each hot key's rows of ``many`` over its lanes and copy its ``shared`` rows to all.
+
+    Both results have a ``lane`` column, which is 0 for all other keys.
+    """
+    key, lanes = hot.drop("lanes").columns, F.coalesce("lanes", F.lit(1))
+    dealt = F.pmod(F.xxhash64(*many.columns), lanes).alias("lane")
+    copied = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")
+    return (
+        many.join(hot, key, "left").select(*many.columns, dealt),
+        shared.join(hot, key, "left").select(*shared.columns, copied),
+    )
+
+
+def fan_out_join(
+    many: DataFrame, wide: DataFrame, key: Sequence[str], how: str = "inner", rows_per_lane: int = 1000
+) -> DataFrame:
+    """A join in which each narrow row of ``many`` picks up a lot of data from ``wide``.
+
+    Adaptive execution finds skew by the size of a join's input, so it misses a stock that is in
+    every portfolio: the rows are tiny until each has received the stock's history. Such keys are
+    salted here.
+    """
+    dealt, copies = salt(many, wide, hot_keys(many, key, rows_per_lane))
+    return dealt.join(copies, [*key, "lane"], how).drop("lane")
+
+
+def join_as_of(rows: DataFrame, bars: DataFrame, series: Series, *columns: str) -> DataFrame:
+    """Give each row the ``columns`` of its series' latest bar at or before the row's time.
+
+    ``rows`` has the series' key and time columns. Only its distinct times go through the window,
+    so the calendar bounds the window's length however many rows ask.
+    """
+    key = [*series.keys, series.time]
+    known = bars.select(*key, F.struct(*columns).alias("bar"), F.lit(False).alias("asked"))
+    asked = rows.select(*key).distinct().withColumn("asked", F.lit(True))
+    timeline = Series(series.keys, (series.time, "asked"))
+    answers = (
+        union_all([known, asked])
+        .withColumn("bar", F.last("bar", ignorenulls=True).over(timeline.so_far))
+        .where("asked")
+        .select(*key, "bar.*")
+    )
+    return rows.join(answers, key, "left")

@@ -1,0 +1,163 @@
+"""Paper accounts: orders are filled only if the cash or the holding covers them.
+
+Whether an order fills depends on the exact outcome of all earlier orders of its account, so an
+account's orders cannot run side by side. Accounts can: tasks stream through them in sorted order
+and keep only one account's balances in memory. An account with too many orders for one task is cut
+into waves that run one after another, each saved before the next starts from its balances.
+"""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickloom.functions.numeric import holds, is_positive, or_zero
+from tickloom.functions.orders import SIDES, STARTING_BALANCE
+from tickloom.functions.series import MARKET, Series
+from tickloom.operators.blocks import Blocks
+from tickloom.operators.joins import restrict, union_all
+from tickloom.session import job_dir, materialize
+
+ACCOUNT_MARKET = ("account_id", *MARKET.keys)
+MILESTONE_PCT = 10
+
+_ORDERS = Series(("account_id",), ("order_id",))
+# Waves gain no parallelism, so they are made much longer than the blocks of other scans.
+_BLOCKS_PER_WAVE = 40
+
+
+def screen_orders(raw: DataFrame) -> DataFrame:
+    """Add ``problem``, the first check that an order fails, or null if it is valid."""
+    checks = {
+        "bad_side": F.lower("side").isin(*SIDES),
+        "bad_amount": is_positive("amount"),
+        "bad_price": is_positive("price"),
+    }
+    problem = F.coalesce(*[F.when(~holds(check), name) for name, check in checks.items()])
+    return raw.withColumn("problem", problem)
+
+
+def execute_orders(
+    raw: DataFrame, opening: DataFrame | None = None, starting_cash: float = STARTING_BALANCE
+) -> DataFrame:
+    """Each distinct order with its ``status``, and the account's cash and holding after it.
+
+    ``opening`` holds the ``balances`` that earlier orders left; orders that it covers are skipped.
+    """
+    blocks = Blocks.plan(raw, _ORDERS, _BLOCKS_PER_WAVE)
+    orders = screen_orders(raw.distinct())
+    if blocks.cuts is None:
+        return _run_wave(orders, opening, starting_cash)
+
+    spark, folder = raw.sparkSession, job_dir(raw.sparkSession, "ledger")
+    blocks.assign(orders).drop("continued").write.partitionBy("block").parquet(f"{folder}/orders")
+    waves = spark.read.parquet(f"{folder}/orders")
+    for wave in range(blocks.last_block + 1):
+        rows = waves.where(F.col("block") == wave).drop("block")
+        _run_wave(rows, opening, starting_cash).write.parquet(f"{folder}/executed/wave={wave}")
+        executed = spark.read.parquet(f"{folder}/executed/wave={wave}")
+        unfinished = waves.where(F.col("block") == wave + 1).select("account_id").distinct()
+        opening = materialize(restrict(balances(executed, opening), unfinished))
+    return spark.read.parquet(f"{folder}/executed").drop("wave")
+
+
+def _run_wave(orders: DataFrame, opening: DataFrame | None, starting_cash: float) -> DataFrame:
+    cash, holding, rows = F.lit(starting_cash), F.lit(0.0), orders
+    if opening is not None:
+        accounts = opening.groupBy("account_id").agg(F.max_by("cash", "last_order_id").alias("cash"))
+        markets = opening.select(*ACCOUNT_MARKET, "holding", "last_order_id")
+        rows = (
+            orders.join(accounts, "account_id", "left")
+            .join(markets, list(ACCOUNT_MARKET), "left")
+            .where(~holds(F.col("order_id") <= F.col("last_order_id")))
+        )
+        cash, holding = F.coalesce("cash", cash), or_zero("holding")
+    units = F.when(F.lower("side") == "buy", F.col("amount")).otherwise(-F.col("amount"))
+    prepared = rows.select(
+        *orders.columns,
+        F.when(F.col("problem").isNull(), units).alias("units"),
+        cash.cast("double").alias("opening_cash"),
+        holding.alias("opening_holding"),
+    )
+    schema = f"{prepared.schema.toDDL()}, status string, cash_after double, position_after double"
+    return (
+        prepared.repartition("account_id")
+        .sortWithinPartitions("account_id", "order_id")
+        .mapInArrow(_fill_in_order, schema)
+        .drop("units", "opening_cash", "opening_holding")
+    )
+
+
+def _fill_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    inputs = (*ACCOUNT_MARKET, "units", "price", "opening_cash", "opening_holding")
+    current, cash, holdings = None, 0.0, {}
+    for batch in batches:
+        statuses, cash_after, position_after = [], [], []
+        for row in zip(*[batch[name].to_pylist() for name in inputs]):
+            account, venue, symbol, units, price, opening_cash, opening_holding = row
+            if account != current:
+                current, cash, holdings = account, opening_cash, {}
+            held = holdings.get((venue, symbol), opening_holding)
+            if units is None:
+                status = "invalid"
+            elif units * price > cash:
+                status = "no_cash"
+            elif -units > held:
+                status = "no_position"
+            else:
+                status, cash, held = "filled", cash - units * price, held + units
+                holdings[venue, symbol] = held
+            statuses.append(status)
+            cash_after.append(cash)
+            position_after.append(held)
+        yield (
+            batch.append_column("status", pa.array(statuses, pa.string()))
+            .append_column("cash_after", pa.array(cash_after, pa.float64()))
+            .append_column("position_after", pa.array(position_after, pa.float64()))
+        )
+
+
+def balances(executed: DataFrame, opening: DataFrame | None = None) -> DataFrame:
+    """Per account and market: order counts, and the holding and the cash after its last order."""
+    filled = F.col("status") == "filled"
+    rows = executed.select(
+        *ACCOUNT_MARKET,
+        F.col("position_after").alias("holding"),
+        F.col("cash_after").alias("cash"),
+        filled.cast("bigint").alias("filled_count"),
+        (~filled).cast("bigint").alias("refused_count"),
+        F.col("order_id").alias("last_order_id"),
+    )
+    return (
+        (rows if opening is None else union_all([rows, opening]))
+        .groupBy(*ACCOUNT_MARKET)
+        .agg(
+            *[F.max_by(name, "last_order_id").alias(name) for name in ("holding", "cash")],
+            *[F.sum(name).alias(name) for name in ("filled_count", "refused_count")],
+            F.max("last_order_id").alias("last_order_id"),
+        )
+    )
+
+
+def statements(market_balances: DataFrame) -> DataFrame:
+    """``balances`` with the account's current cash on each of its markets."""
+    cash = F.max_by("cash", "last_order_id").over(Window.partitionBy("account_id"))
+    return market_balances.withColumn("cash", cash).drop("last_order_id")
+
+
+def account_returns(
+    market_balances: DataFrame, last_prices: DataFrame, starting_cash: float = STARTING_BALANCE
+) -> DataFrame:
+    """Each account's worth at the last prices and its return; a market without one counts 0."""
+    return (
+        market_balances.join(last_prices, list(MARKET.keys), "left")
+        .groupBy("account_id")
+        .agg(
+            F.max_by("cash", "last_order_id").alias("cash"),
+            or_zero(F.sum(F.col("holding") * F.col("last_price"))).alias("holdings_value"),
+        )
+        .withColumn("total_value", F.col("cash") + F.col("holdings_value"))
+        .withColumn("roi_pct", 100 * (F.col("total_value") - starting_cash) / starting_cash)
+        .withColumn("milestone", F.col("roi_pct") >= MILESTONE_PCT)
+    )

@@ -1,0 +1,129 @@
+"""Return panels: the returns of a group of series on the dates that all of them share.
+
+A group is a stock portfolio or an account's basket of markets. Spark packs each history once,
+joins it to the groups that hold it and brings each group to one task, where NumPy does the linear
+algebra. A usable group has fewer members than dates, so the calendar bounds both of its sides.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickloom.functions.series import STOCK
+from tickloom.operators.bars import pack
+from tickloom.operators.joins import fan_out_join
+from tickloom.operators.tasks import Columns, map_groups, spread
+
+
+@dataclass(frozen=True)
+class Panel:
+    """A group's members in symbol order, and which of their packed values fall on shared dates."""
+
+    members: pa.Table
+    shared: np.ndarray
+
+    @classmethod
+    def align(cls, members: pa.Table) -> "Panel | None":
+        """The panel of the packed members; ``None`` unless it has more dates than members."""
+        members = members.sort_by("symbol")
+        times = _flatten(members, "times").to_numpy(zero_copy_only=False)
+        _, position, holders = np.unique(times, return_inverse=True, return_counts=True)
+        everywhere = holders == members.num_rows
+        return cls(members, everywhere[position]) if everywhere.sum() > members.num_rows else None
+
+    @property
+    def symbols(self) -> np.ndarray:
+        """The members' symbols, ordered by code point."""
+        return self.members["symbol"].to_numpy()
+
+    @property
+    def times(self) -> pa.Array:
+        """The shared dates."""
+        times = _flatten(self.members, "times").filter(self.shared)
+        return times[: len(times) // self.members.num_rows]
+
+    @property
+    def returns(self) -> np.ndarray:
+        """The returns, with one row per date and one column per member."""
+        return self.values("ret")
+
+    def values(self, name: str) -> np.ndarray:
+        """Another packed column, in the shape of ``returns``."""
+        flat = _flatten(self.members, name).to_numpy(zero_copy_only=False)
+        return flat[self.shared].reshape(self.members.num_rows, -1).T
+
+    def setting(self, name: str):
+        """The value of a column that is the same for all members."""
+        return self.members[name][0].as_py()
+
+
+def _flatten(members: pa.Table, name: str) -> pa.Array:
+    return members[name].combine_chunks().flatten()
+
+
+def centred(returns: np.ndarray) -> np.ndarray:
+    """Returns minus their mean over the dates; exactly 0 for a member that does not vary."""
+    shifted = returns - returns[..., :1, :]
+    return shifted - shifted.mean(axis=-2, keepdims=True)
+
+
+def covariance(returns: np.ndarray) -> np.ndarray:
+    """The sample covariance matrix of the members, for one panel or a stack of them."""
+    deviations = centred(returns)
+    return deviations.swapaxes(-1, -2) @ deviations / (returns.shape[-2] - 1)
+
+
+def correlation(cov: np.ndarray) -> np.ma.MaskedArray:
+    """Pearson's correlations, masked where a member does not vary."""
+    deviation = np.sqrt(np.diag(cov))
+    return np.ma.divide(cov, np.outer(deviation, deviation)).clip(-1.0, 1.0)
+
+
+def listed_symbols(portfolios: DataFrame, *columns: str) -> DataFrame:
+    """One row per portfolio and distinct entry of its list, exactly as typed, with ``columns``."""
+    symbol = F.explode(F.array_distinct(F.array_compact("symbols"))).alias("symbol")
+    return portfolios.select("portfolio_id", symbol, *columns)
+
+
+def portfolio_members(
+    portfolios: DataFrame,
+    returns: DataFrame,
+    packed: Sequence[str] = ("ret",),
+    settings: Sequence[str] = (),
+) -> DataFrame:
+    """The listed stocks that have a return in the portfolio's date range, with that stretch packed."""
+    histories = pack(returns.where(F.col("ret").isNotNull()), STOCK, *packed)
+    listed = listed_symbols(portfolios, "start_date", "end_date", *settings)
+    skipped = F.size(F.filter("times", lambda day: day < F.col("start_date")))
+    reached = F.size(F.filter("times", lambda day: day <= F.col("end_date")))
+    stretches = [F.slice(name, F.col("skipped") + 1, "kept").alias(name) for name in ("times", *packed)]
+    return (
+        fan_out_join(listed, histories, ["symbol"])
+        .withColumn("skipped", skipped)
+        .withColumn("kept", reached - F.col("skipped"))
+        .where(F.col("kept") > 0)
+        .select("portfolio_id", "symbol", *settings, *stretches)
+    )
+
+
+def map_panels(
+    members: DataFrame, keys: Sequence[str], step: Callable[[Panel], Columns | None], schema: str
+) -> DataFrame:
+    """Apply ``step`` to the panel of each group of packed members that has one.
+
+    A group with more members than its shortest history has dates can have no panel; it is dropped
+    before it would be loaded into a task's memory.
+    """
+    group = Window.partitionBy(*keys)
+    possible = F.count("*").over(group) < F.min(F.size("times")).over(group)
+    candidates = spread(members, *keys).withColumn("possible", possible).where("possible")
+
+    def run(rows: pa.Table) -> Columns | None:
+        panel = Panel.align(rows)
+        return None if panel is None else step(panel)
+
+    return map_groups(candidates, keys, run, schema, partitioned=True)

@@ -1,0 +1,110 @@
+"""A paper session: at every cycle an account re-optimises its weights and trades towards them."""
+
+from collections import defaultdict
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.orders import STARTING_BALANCE, side_of
+from tickloom.functions.series import MARKET, Series
+from tickloom.functions.times import HOUR_MS, each_between
+from tickloom.operators.bars import RECENT_BARS, pack, with_returns
+from tickloom.operators.baskets import BASKET
+from tickloom.operators.joins import fan_out_join
+from tickloom.operators.ledger import ACCOUNT_MARKET
+from tickloom.operators.panels import Panel, map_panels
+from tickloom.operators.tasks import Columns, scan_series
+from tickloom.operators.weights import max_sharpe_of
+
+# Orders worth less than this are not placed.
+_SMALLEST_ORDER = 0.01
+
+
+def cycle_targets(
+    orders: DataFrame, bars: DataFrame, cycle_hours: int, lookback_hours: int = RECENT_BARS
+) -> DataFrame:
+    """The best Sharpe ``weight`` and the latest ``price`` per account, cycle and market.
+
+    An account's session runs from its first to its last order request and covers the markets that
+    it asked for. A cycle sees only bars that closed in the ``lookback_hours`` before it. Weights do
+    not depend on earlier trades, so all cycles are optimised side by side.
+    """
+    cycle_ms = cycle_hours * HOUR_MS
+    placed = F.unix_millis("placed_at") / cycle_ms
+    sessions = orders.groupBy("account_id").agg(
+        F.floor(F.min(placed)).alias("first_cycle"), F.floor(F.max(placed)).alias("last_cycle")
+    )
+    watched = orders.select(*ACCOUNT_MARKET).distinct().join(sessions, "account_id")
+    demand = watched.groupBy(*MARKET.keys).agg(
+        F.min("first_cycle").alias("first_cycle"), F.max("last_cycle").alias("last_cycle")
+    )
+
+    closed = F.unix_millis("bar_time") + HOUR_MS
+    seen_from = F.greatest(F.ceil(closed / cycle_ms), "first_cycle")
+    seen_until = F.least(F.ceil((closed + lookback_hours * HOUR_MS) / cycle_ms) - 1, "last_cycle")
+    visible = (
+        with_returns(bars, MARKET)
+        .where(F.col("ret").isNotNull())
+        .join(demand, list(MARKET.keys))
+        .withColumn("cycle", each_between(seen_from, seen_until))
+    )
+    window = MARKET.per("cycle")
+    windows = pack(visible, window, "ret", "close_price").select(
+        *window.keys, "times", "ret", F.element_at("close_price", -1).alias("price")
+    )
+    cycles = each_between(F.col("first_cycle"), F.col("last_cycle")).alias("cycle")
+    members = fan_out_join(watched.select(*ACCOUNT_MARKET, cycles), windows, window.keys)
+
+    def step(panel: Panel) -> Columns:
+        weight = max_sharpe_of(panel.returns).weight
+        return {"symbol": panel.symbols, "weight": weight, "price": panel.members["price"]}
+
+    targets = map_panels(members, [*BASKET, "cycle"], step, "symbol string, weight double, price double")
+    cycle_time = F.timestamp_millis(F.col("cycle") * cycle_ms).alias("cycle_time")
+    return targets.select("account_id", cycle_time, *MARKET.keys, "weight", "price")
+
+
+def trade_towards(targets: DataFrame, starting_cash: float = STARTING_BALANCE) -> DataFrame:
+    """Add each cycle's order in each market, the holding after it, and the account's cash and value.
+
+    The cash and the holdings that have a target are shared equally among the cycle's venues. Sells
+    go first, and a buy spends no more than the cash that is left. Holdings in markets without a
+    target stay as they are, valued at their last known price.
+    """
+
+    def walk(account: pa.Table) -> Columns:
+        rows = account.select(["venue", "symbol", "weight", "price"]).to_pylist()
+        times = account["cycle_time"].cast("int64").to_pylist()
+        cash, held, worth = starting_cash, defaultdict(float), {}
+        market_of = itemgetter("venue", "symbol")
+        for _, members in groupby(zip(times, rows), itemgetter(0)):
+            cycle = [row for _, row in members]
+            funds = cash + sum(held[market_of(row)] * row["price"] for row in cycle)
+            per_venue = funds / len({row["venue"] for row in cycle})
+            for row in cycle:
+                row["units"] = row["weight"] * per_venue / row["price"] - held[market_of(row)]
+            for row in sorted(cycle, key=itemgetter("units")):
+                market, price = market_of(row), row["price"]
+                units = min(row["units"], cash / price)
+                row["units"] = units if abs(units) * price >= _SMALLEST_ORDER else 0.0
+                cash = max(cash - row["units"] * price, 0.0)
+                row["holding"] = held[market] = held[market] + row["units"]
+                worth[market] = held[market] * price
+            totals = {"cash": cash, "account_value": cash + sum(worth.values())}
+            for row in cycle:
+                row.update(totals)
+        return {name: [row[name] for row in rows] for name in ("units", "holding", "cash", "account_value")}
+
+    session = Series(("account_id",), ("cycle_time", *MARKET.keys))
+    schema = "units double, holding double, cash double, account_value double"
+    return scan_series(targets, session, walk, schema).select(
+        *targets.columns,
+        side_of(F.col("units")).alias("side"),
+        F.abs("units").alias("amount"),
+        "holding",
+        "cash",
+        "account_value",
+    )

@@ -1,0 +1,122 @@
+"""Stock positions, costs and daily values from the portfolios' trade reports."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.numeric import is_positive, or_zero
+from tickloom.functions.orders import COMMISSION_RATE
+from tickloom.functions.series import STOCK, Series
+from tickloom.functions.times import each_between, utc_day
+from tickloom.operators.blocks import Blocks
+from tickloom.operators.joins import join_as_of
+from tickloom.session import materialize
+
+HOLDING = ("portfolio_id", "symbol")
+REPORTS = Series(HOLDING, ("reported_at", "report_id"))
+
+_CALENDAR = Series((), ("bar_date",))
+
+
+def signed_quantity() -> Column:
+    """The shares that an order adds to a position: negative for a sell."""
+    return F.when(F.col("order_type") == "BUY", F.col("quantity")).otherwise(-F.col("quantity"))
+
+
+def stock_trades(reports: DataFrame) -> DataFrame:
+    """The buys and sells of a positive quantity, with the signed ``change`` and their UTC day."""
+    trades = reports.where(F.col("order_type").isin("BUY", "SELL") & (F.col("quantity") > 0))
+    return trades.withColumns({"change": signed_quantity(), "bar_date": utc_day("reported_at")})
+
+
+def final_positions(trades: DataFrame) -> DataFrame:
+    """Bought minus sold ``shares`` per portfolio and symbol."""
+    return trades.groupBy(*HOLDING).agg(F.sum("change").alias("shares"))
+
+
+def running_positions(
+    trades: DataFrame, bars: DataFrame, commission_rate: float = COMMISSION_RATE
+) -> DataFrame:
+    """Each trade with the position after it, its cost at the last known close and the costs so far."""
+    cost = commission_rate * F.col("quantity") * F.col("close_price")
+    costed = join_as_of(trades, bars, STOCK, "close_price").select(
+        *REPORTS.keys, *REPORTS.order, "change", cost.alias("cost")
+    )
+    return (
+        Blocks.plan(trades, REPORTS)
+        .with_running_sums(costed, {"shares": F.col("change"), "total_cost": F.col("cost")})
+        .select("report_id", *HOLDING, "shares", "cost", "total_cost")
+    )
+
+
+def with_market_impact(orders: DataFrame, returns: DataFrame, coefficient: float = 0.1) -> DataFrame:
+    """Add the square-root price ``impact`` of each order's ``quantity``, and that quantity net of it."""
+    liquidity = returns.groupBy("symbol").agg(
+        F.avg("volume").alias("average_volume"), F.stddev_samp("ret").alias("volatility")
+    )
+    impact = coefficient * F.col("volatility") * F.sqrt(F.try_divide("quantity", "average_volume"))
+    return (
+        orders.join(liquidity, "symbol", "left")
+        .withColumn("impact", impact)
+        .withColumn("adjusted_quantity", F.col("quantity") * (1 - F.col("impact")))
+    )
+
+
+def daily_values(portfolios: DataFrame, trades: DataFrame, bars: DataFrame) -> DataFrame:
+    """Cash, holdings and equity of each portfolio on every trading day from its first trade.
+
+    Trading days are numbered. Closes, positions and cash are each carried forward from the day on
+    which they change to the next such day, so nothing is paired with the whole calendar, and the
+    join on symbol and day spreads a popular stock over all its days.
+    """
+    closes = materialize(bars.select("symbol", "bar_date", "close_price"))
+    calendar = materialize(closes.select("bar_date").distinct().withColumn("day", _CALENDAR.index()))
+    day_count = calendar.count()
+
+    def carry_forward(rows: DataFrame, *keys: str, running: str | None = None) -> DataFrame:
+        days = Series(keys, ("day",))
+        columns = {"until": F.coalesce(days.lead("day"), F.lit(day_count)) - 1}
+        if running:
+            columns[running] = F.sum(running).over(days.so_far)
+        spans = rows.withColumns(columns)
+        return spans.withColumn("day", each_between(F.col("day"), F.col("until"))).drop("until")
+
+    priced = is_positive("price")
+    by_date = trades.groupBy(*HOLDING, "bar_date").agg(
+        F.sum("change").alias("shares"),
+        F.sum(F.when(priced, F.col("change") * F.col("price")).otherwise(0.0)).alias("paid"),
+        F.sum(F.when(priced, 0).otherwise(F.col("change"))).alias("unpriced"),
+    )
+    paid = join_as_of(by_date, closes, STOCK, "close_price").withColumns(
+        {
+            "paid": F.col("paid") + F.col("unpriced") * or_zero("close_price"),
+            "bar_date": F.date_sub("bar_date", 1),
+        }
+    )
+    flows = materialize(
+        join_as_of(paid, calendar, _CALENDAR, "day")
+        .groupBy(*HOLDING, or_zero(F.col("day") + 1).alias("day"))
+        .agg(F.sum("shares").alias("shares"), F.sum("paid").alias("paid"))
+    )
+
+    known_closes = carry_forward(closes.join(F.broadcast(calendar), "bar_date"), "symbol")
+    holdings = (
+        carry_forward(flows, *HOLDING, running="shares")
+        .where(F.col("shares") != 0)
+        .join(known_closes, ["symbol", "day"])
+        .groupBy("portfolio_id", "day")
+        .agg(F.sum(F.col("shares") * F.col("close_price")).alias("holdings_value"))
+    )
+    spending = flows.groupBy("portfolio_id", "day").agg(F.sum("paid").alias("paid"))
+    cash = F.col("initial_capital") - F.col("paid")
+    return (
+        carry_forward(spending.join(portfolios, "portfolio_id"), "portfolio_id", running="paid")
+        .join(holdings, ["portfolio_id", "day"], "left")
+        .join(F.broadcast(calendar), "day")
+        .select(
+            "portfolio_id",
+            "bar_date",
+            cash.alias("cash"),
+            or_zero("holdings_value").alias("holdings_value"),
+            (cash + or_zero("holdings_value")).alias("equity"),
+        )
+    )

@@ -1,0 +1,81 @@
+"""Market regimes of stocks, the feature table built on them and the rules that trade them."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.numeric import TOLERANCE, above, flag
+from tickloom.functions.ratios import PERIODS_PER_YEAR
+from tickloom.functions.series import STOCK
+from tickloom.operators import indicators
+
+# The first bar on which the 50-bar average, the slowest model feature, has a value.
+FIRST_FULL_BAR = 49
+
+DAILY_INDICATORS = ("close_price", "ret", "volatility", "rsi", "macd", "atr", "adx", "obv", "mfi")
+
+
+def all_indicators(returns: DataFrame) -> DataFrame:
+    """Add every smoothed, volume and band indicator to stock bars, warm-up rows included."""
+    return (
+        returns.transform(indicators.with_volatility)
+        .transform(indicators.with_bollinger_bands)
+        .transform(indicators.with_volume_flow)
+        .transform(indicators.with_adx)
+        .transform(indicators.with_wilder_indicators)
+    )
+
+
+def feature_table(returns: DataFrame) -> DataFrame:
+    """``all_indicators`` after the warm-up, with ``log_ret``, ``squeeze_rank`` and ``regime``.
+
+    The regime is 1 while the 50-bar average is above the 200-bar one. It and the rank see only
+    the rows after the warm-up, so they have a warm-up of their own.
+    """
+    return (
+        all_indicators(returns)
+        .where(F.col("bar_no") >= indicators.WARM_UP_BARS)
+        .transform(indicators.with_moving_averages, 50, 200)
+        .transform(indicators.with_squeeze_rank)
+        .withColumn("log_ret", F.log(F.col("close_price") / F.col("previous_close")))
+        .withColumn("regime", flag(above("sma_50", "sma_200")))
+    )
+
+
+def with_regime_signals(features: DataFrame) -> DataFrame:
+    """Add ``basic_signal`` and ``strict_signal``: how many conditions speak for the regime's side.
+
+    The strict form wants money flow to confirm the RSI and trend strength to confirm the MACD, and
+    counts a band squeeze as a coming move in the regime's direction.
+    """
+    rsi, mfi, macd = F.col("rsi"), F.col("mfi"), F.col("macd")
+    noise = TOLERANCE * F.col("close_price")
+    bull = F.col("regime") == 1
+    side = F.when(bull, 1).otherwise(-1)
+    stretched = F.when(bull, rsi < 30).otherwise(rsi > 70)
+    flow_agrees = F.when(bull, mfi < 20).otherwise(mfi > 80)
+    moving = side * macd > noise
+    strict = (
+        flag(stretched & flow_agrees)
+        + flag(moving & (F.col("adx") > 25))
+        + flag(F.col("squeeze_rank") < 0.2)
+    )
+    return features.withColumns(
+        {"basic_signal": side * (flag(stretched) + flag(moving)), "strict_signal": side * strict}
+    )
+
+
+def with_band_regime(rows: DataFrame) -> DataFrame:
+    """Label each row by whether ``ret`` leaves the band of one deviation around the year's mean."""
+    mean, deviation = F.col("mean_ret"), F.col("std_ret")
+    banded = rows.withColumns(
+        {
+            "mean_ret": STOCK.rolling(F.avg, "ret", PERIODS_PER_YEAR),
+            "std_ret": STOCK.rolling(F.stddev_samp, "ret", PERIODS_PER_YEAR),
+        }
+    )
+    label = (
+        F.when(F.col("ret") > mean + deviation, "Bull")
+        .when(F.col("ret") < mean - deviation, "Bear")
+        .otherwise("Neutral")
+    )
+    return banded.withColumn("regime", label)

@@ -1,0 +1,171 @@
+"""Searches for strategy settings. All candidates of a step share one pass over the bars."""
+
+from collections.abc import Iterable, Sequence
+from itertools import batched, product
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickloom.functions.numeric import TOLERANCE, holds, or_zero
+from tickloom.functions.series import MARKET
+from tickloom.operators.backtest import backtest, balance_history, summarize, with_signal_array
+from tickloom.operators.joins import union_all
+from tickloom.operators.strategies import AverageCross, RsiBands, Strategy
+from tickloom.operators.tasks import spread
+from tickloom.operators.walk_forward import WalkForward
+from tickloom.session import materialize
+
+# More candidates than this in one plan make its generated code too large to compile well.
+_CANDIDATES_PER_PASS = 64
+
+RSI_PERIODS = (7, 14, 21)
+OVERBOUGHT_LEVELS = (70, 75, 80)
+OVERSOLD_LEVELS = (20, 25, 30)
+
+Pair = tuple[int, int]
+
+
+def rsi_grid(
+    periods: Iterable[int] = RSI_PERIODS,
+    overbought: Iterable[int] = OVERBOUGHT_LEVELS,
+    oversold: Iterable[int] = OVERSOLD_LEVELS,
+) -> list[RsiBands]:
+    """Every combination, in the order that breaks ties: oversold, then period, then overbought."""
+    combinations = sorted(set(product(oversold, periods, overbought)))
+    return [RsiBands(period, upper, lower) for lower, period, upper in combinations]
+
+
+def _passes(candidates: Sequence[Strategy]) -> list[dict[str, Strategy]]:
+    named = ((str(number), strategy) for number, strategy in enumerate(candidates))
+    return [dict(chunk) for chunk in batched(named, _CANDIDATES_PER_PASS)]
+
+
+def _settings(bars: DataFrame, grid: Sequence[RsiBands]) -> DataFrame:
+    columns = {
+        "candidate": list(range(len(grid))),
+        "rsi_period": [bands.period for bands in grid],
+        "overbought": [bands.overbought for bands in grid],
+        "oversold": [bands.oversold for bands in grid],
+    }
+    rows = F.arrays_zip(*[F.lit(values).alias(name) for name, values in columns.items()])
+    return bars.sparkSession.range(0, 1, 1, 1).select(F.inline(rows))
+
+
+def score_candidates(bars: DataFrame, candidates: Sequence[Strategy]) -> DataFrame:
+    """Each ``candidate``, numbered in the given order, with its results over all markets."""
+    closes = spread(bars.select(*MARKET.keys, MARKET.time, "close_price"), *MARKET.keys)
+    return (
+        union_all(backtest(closes, MARKET, strategies) for strategies in _passes(candidates))
+        .groupBy(F.col("strategy").cast("int").alias("candidate"))
+        .agg(
+            F.count("*").alias("market_count"),
+            F.avg("return_pct").alias("mean_return_pct"),
+            F.sum("trade_count").alias("trade_count"),
+        )
+    )
+
+
+def _with_best(results: DataFrame, score: str, *keys: str) -> DataFrame:
+    """Add ``is_best``: true on the first candidate whose score ties with the highest."""
+    rivals = Window.partitionBy(*keys)
+    ties = holds(F.max(score).over(rivals) - F.col(score) <= TOLERANCE)
+    place = F.row_number().over(rivals.orderBy(F.desc("is_best"), "candidate"))
+    return results.withColumn("is_best", ties).withColumn("is_best", place == 1)
+
+
+def search_rsi_grid(bars: DataFrame, grid: Sequence[RsiBands]) -> DataFrame:
+    """Every combination of the grid with its mean return over all markets, the best one marked."""
+    settings = _settings(bars, grid)
+    scores = settings.join(score_candidates(bars, grid), "candidate", "left")
+    return _with_best(scores, "mean_return_pct").select(
+        *settings.columns[1:],
+        or_zero("market_count").alias("market_count"),
+        "mean_return_pct",
+        or_zero("trade_count").alias("trade_count"),
+        "is_best",
+    )
+
+
+def search_rsi_per_fold(bars: DataFrame, grid: Sequence[RsiBands], folds: WalkForward) -> DataFrame:
+    """Per market and fold, the combination that did best in training and how it did afterwards.
+
+    Signals come from the market's whole history; each window is then traded on its own.
+    """
+    closes = bars.select(*MARKET.keys, MARKET.time, "close_price")
+    window = MARKET.per("fold", "is_test", "window_start")
+    fold = [*MARKET.keys, "fold"]
+
+    def trade(strategies: dict[str, Strategy]) -> DataFrame:
+        rows = spread(folds.expand(with_signal_array(closes, MARKET, strategies), MARKET), *fold)
+        start = F.first(MARKET.time).over(MARKET.per("fold", "is_test").so_far)
+        history = balance_history(rows.withColumn("window_start", start), window, list(strategies))
+        return summarize(history, window)
+
+    results = (
+        union_all(trade(strategies) for strategies in _passes(grid))
+        .groupBy(*fold, F.col("strategy").cast("int").alias("candidate"))
+        .agg(
+            F.max_by("window_start", "is_test").alias("test_start"),
+            F.min_by("return_pct", "is_test").alias("train_return_pct"),
+            F.max_by("return_pct", "is_test").alias("test_return_pct"),
+        )
+    )
+    settings = _settings(bars, grid)
+    return (
+        _with_best(results, "train_return_pct", *fold)
+        .where("is_best")
+        .join(F.broadcast(settings), "candidate")
+        .select(*fold, "test_start", *settings.columns[1:], "train_return_pct", "test_return_pct")
+    )
+
+
+def search_average_windows(
+    bars: DataFrame, short_bounds: Pair, long_bounds: Pair, refinements: int = 3
+) -> DataFrame:
+    """The best pair of moving-average lengths that a coarse grid and then finer ones find.
+
+    Each refinement halves the grid's spacing and scores the neighbours of the two best pairs so
+    far. Only one score per candidate leaves the cluster.
+    """
+    if not all(1 <= low <= high for low, high in (short_bounds, long_bounds)):
+        raise ValueError("bounds must be positive and in ascending order")
+    closes = materialize(bars.select(*MARKET.keys, MARKET.time, "close_price"))
+    usual = (AverageCross().short_window, AverageCross().long_window)
+    scores: dict[Pair, float | None] = {}
+
+    def allowed(pair: Pair) -> bool:
+        return all(low <= n <= high for n, (low, high) in zip(pair, (short_bounds, long_bounds)))
+
+    def leaders() -> list[Pair]:
+        return sorted(filter(allowed, scores), key=lambda pair: (-(scores[pair] or 0.0), pair))
+
+    def evaluate(pairs: Iterable[Pair]) -> int:
+        fresh = sorted(set(pairs) - set(scores))
+        scores.update(dict.fromkeys(fresh))
+        rows = score_candidates(closes, [AverageCross(*p) for p in fresh]).collect() if fresh else []
+        scores.update({fresh[row.candidate]: row.mean_return_pct for row in rows})
+        return rows[0].market_count if rows else 0
+
+    spacing = (10, 50)
+    coarse = product(_grid_points(short_bounds, spacing[0]), _grid_points(long_bounds, spacing[1]))
+    market_count = evaluate([usual, *coarse])
+    for _ in range(refinements):
+        spacing = (max(1, spacing[0] // 2), max(1, spacing[1] // 2))
+        moves = list(product(*[(-step, 0, step) for step in spacing]))
+        near = [(short + a, long + b) for short, long in leaders()[:2] for a, b in moves]
+        evaluate(filter(allowed, near))
+
+    best = leaders()[0]
+    return bars.sparkSession.range(0, 1, 1, 1).select(
+        F.lit(best[0]).alias("short_window"),
+        F.lit(best[1]).alias("long_window"),
+        F.lit(scores[best]).cast("double").alias("mean_return_pct"),
+        F.lit(scores[usual]).cast("double").alias("default_return_pct"),
+        F.lit(market_count).cast("bigint").alias("market_count"),
+        F.lit(len(scores)).cast("bigint").alias("candidates"),
+    )
+
+
+def _grid_points(bounds: Pair, spacing: int) -> list[int]:
+    low, high = bounds
+    return sorted({low, high, *(n for n in range(low, high) if n % spacing == 0)})

@@ -1,0 +1,122 @@
+"""Exponential smoothing as window sums, without leaving the JVM.
+
+The recurrence ``y[t] = rate * y[t-1] + inflow[t]`` has the solution
+``y[t] = rate^t * sum(inflow[k] / rate^k for k <= t)``, which is a running sum. The powers would
+overflow on a long series, so the sum restarts in segments and each segment inherits the end of the
+one before. A segment is so long that what it passes on from still earlier ones has decayed to far
+below double precision.
+"""
+
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickloom.functions.numeric import holds, or_zero
+from tickloom.functions.series import Series
+
+# Bounds on rate ** (rows in a segment): above the first nothing overflows, and below the second
+# a segment has forgotten its own start.
+_SMALLEST_POWER = 1e-200
+_FORGOTTEN = 1e-30
+
+MACD_SPANS = (12, 26, 9)
+
+
+@dataclass(frozen=True)
+class Decay:
+    """A total that shrinks by ``rate`` per row and then takes up ``inflow``.
+
+    Up to row ``start`` inflows add up without shrinking; before that row the total is null.
+    """
+
+    inflow: Column
+    rate: float
+    start: int = 0
+
+
+def ema_rate(span: int) -> float:
+    """The share of its value that an exponential average of this span keeps at each step."""
+    return 1 - 2 / (span + 1)
+
+
+def seeded_average(value: Column, rate: float, seed_rows: int, start: int) -> Decay:
+    """An exponential average that begins on row ``start`` as the mean of the last ``seed_rows``."""
+    row = F.col("bar_no")
+    weight = F.when(row > start, 1 - rate).when(row > start - seed_rows, 1 / seed_rows)
+    return Decay(weight * value, rate, start)
+
+
+def wilder_average(value: Column, period: int, start: int) -> Decay:
+    """Wilder's smoothing: a mean of ``period`` rows that then moves 1/period of the way."""
+    return seeded_average(value, 1 - 1 / period, period, start)
+
+
+def ema_gap(change: Column, span: int) -> Decay:
+    """How far a price lies above its exponential average, which starts at the first price.
+
+    Tracking the gap instead of the average keeps it exactly 0 while the price is flat.
+    """
+    return Decay(ema_rate(span) * or_zero(change), ema_rate(span))
+
+
+def macd_histogram(gaps: Mapping[int, Column]) -> Column:
+    """The MACD line minus its signal line, from the ``ema_gap`` of each of the three spans.
+
+    An exponential average of another is a weighted sum of the two averages of the price itself,
+    so the signal line needs no second pass over the series.
+    """
+    fast, slow, signal = MACD_SPANS
+
+    def distance_to_own_average(span: int) -> Column:
+        inner, outer = ema_rate(span), ema_rate(signal)
+        return outer * (1 - inner) / (inner - outer) * (gaps[span] - gaps[signal])
+
+    return distance_to_own_average(fast) - distance_to_own_average(slow)
+
+
+def resuming(rows: DataFrame, total: str, inflow: Column) -> Column:
+    """The inflow of a running total, with the resumed value standing in for everything up to it."""
+    if "resumed" not in rows.columns:
+        return inflow
+    row, anchor = F.col("bar_no"), F.col("resumed.bar_no")
+    return F.when(row == anchor, F.col("resumed")[total]).when(~holds(row < anchor), inflow)
+
+
+def with_decays(rows: DataFrame, series: Series, decays: Mapping[str, Decay]) -> DataFrame:
+    """Add each total under its name. ``rows`` has ``bar_no``, the row's number from 0.
+
+    To continue a series instead of starting it, give its rows ``resumed``: a struct with the
+    ``bar_no`` of one of them and the totals on that row. Rows before it then get no totals.
+    """
+    if not all(0 < decay.rate < 1 for decay in decays.values()):
+        raise ValueError("smoothing needs a period of at least 2")
+    length = int(math.log(_SMALLEST_POWER, min(decay.rate for decay in decays.values())))
+    slower = {name: d for name, d in decays.items() if d.rate**length > _FORGOTTEN}
+    decays = {name: d for name, d in decays.items() if name not in slower}
+
+    row, step = F.col("bar_no"), F.col("step")
+    segmented = rows.withColumns({"segment": F.floor(row / length), "step": row % length})
+    inside = series.per("segment").so_far
+    earlier = Series(series.keys, ("segment", *series.order)).window
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+
+    def own_part(name: str, decay: Decay) -> Column:
+        arrival = F.when(row < decay.start, decay.start).otherwise(step)
+        inflow = resuming(rows, name, decay.inflow)
+        scaled = F.sum(inflow * F.pow(decay.rate, length // 2 - arrival)).over(inside)
+        return scaled * F.pow(decay.rate, step - length // 2)
+
+    def total(name: str, decay: Decay) -> Column:
+        inherited = F.last(F.when(step == length - 1, F.col(name)), ignorenulls=True).over(earlier)
+        value = F.col(name) + or_zero(inherited * F.pow(decay.rate, step + 1))
+        return F.when(row >= decay.start, value)
+
+    result = (
+        segmented.withColumns({name: own_part(name, decay) for name, decay in decays.items()})
+        .withColumns({name: total(name, decay) for name, decay in decays.items()})
+        .drop("segment", "step")
+    )
+    return with_decays(result, series, slower) if slower else result

@@ -1,0 +1,145 @@
+"""Rule strategies: from a market's bars so far to a signal of 1 (buy), -1 (sell) or 0."""
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.numeric import above, flag, long_or_short, or_zero, vote
+from tickloom.functions.series import MARKET, Series
+from tickloom.operators.indicators import simple_rsi
+
+
+class Strategy(ABC):
+    """A trading rule over bars that went through ``bars.with_returns``."""
+
+    def measures(self, series: Series) -> dict[str, Column]:
+        """Named columns that the signal reads. Strategies that use the same name share the work."""
+        return {}
+
+    @abstractmethod
+    def signal(self, series: Series) -> Column:
+        """The signal on each bar, from that bar and earlier ones only."""
+
+
+@dataclass(frozen=True)
+class AverageCross(Strategy):
+    """Buy when the short average of the close rises above the long one, sell when it falls back."""
+
+    short_window: int = 20
+    long_window: int = 50
+
+    def measures(self, series: Series) -> dict[str, Column]:
+        lengths = (self.short_window, self.long_window)
+        return {f"mean_{n}": F.avg("close_price").over(series.last(n)) for n in lengths}
+
+    def short_leads(self, from_bar: int) -> Column:
+        """Whether the short average is above the long one, false before ``from_bar``."""
+        leads = above(f"mean_{self.short_window}", f"mean_{self.long_window}")
+        return (F.col("bar_no") >= from_bar) & leads
+
+    def signal(self, series: Series) -> Column:
+        state = flag(self.short_leads(self.short_window))
+        return or_zero(F.when(F.col("bar_no") >= self.long_window - 1, state - series.lag(state)))
+
+
+class AverageTrend(AverageCross):
+    """1 on every bar on which the short average is above a complete long one, otherwise -1."""
+
+    def signal(self, series: Series) -> Column:
+        return long_or_short(self.short_leads(self.long_window - 1))
+
+
+@dataclass(frozen=True)
+class RsiBands(Strategy):
+    """Buy while the relative strength index is oversold, sell while it is overbought."""
+
+    period: int = 14
+    overbought: float = 70
+    oversold: float = 30
+
+    def measures(self, series: Series) -> dict[str, Column]:
+        return {f"rsi_{self.period}": simple_rsi(series, self.period)}
+
+    def signal(self, series: Series) -> Column:
+        rsi = F.col(f"rsi_{self.period}")
+        return -vote(above(rsi, self.overbought), above(self.oversold, rsi))
+
+
+@dataclass(frozen=True)
+class CloseAboveAverage(Strategy):
+    """Buy while the close is above the mean of the last ``length`` closes, sell while below."""
+
+    length: int = 20
+
+    def measures(self, series: Series) -> dict[str, Column]:
+        return {f"sma_{self.length}": series.rolling(F.avg, "close_price", self.length)}
+
+    def signal(self, series: Series) -> Column:
+        average = F.col(f"sma_{self.length}")
+        return vote(above("close_price", average), above(average, "close_price"))
+
+
+@dataclass(frozen=True)
+class PythonRule(Strategy):
+    """A rule written in plain Python, called on every bar with the last ``lookback`` closes.
+
+    Far slower than a column expression; meant for rules that cannot be written as one.
+    """
+
+    rule: Callable[[pd.Series], int]
+    lookback: int
+
+    def signal(self, series: Series) -> Column:
+        rule = self.rule
+
+        @F.pandas_udf("int")
+        def decide(closes: pd.Series) -> int:
+            return rule(closes)
+
+        return decide("close_price").over(series.last(self.lookback))
+
+
+BUILT_IN: Mapping[str, Strategy] = {"MA": AverageCross(), "RSI": RsiBands()}
+
+
+def with_measures(bars: DataFrame, series: Series, *strategies: Strategy) -> DataFrame:
+    """Add the measures of all the strategies, each name once."""
+    return bars.withColumns({k: v for s in strategies for k, v in s.measures(series).items()})
+
+
+def with_rule_signals(bars: DataFrame, series: Series = MARKET) -> DataFrame:
+    """Add ``ma_signal``, ``trend_signal``, ``rsi`` and ``rsi_signal`` at their usual settings."""
+    cross, trend, bands = AverageCross(), AverageTrend(), RsiBands()
+    return with_measures(bars, series, cross, trend, bands).select(
+        *bars.columns,
+        cross.signal(series).alias("ma_signal"),
+        trend.signal(series).alias("trend_signal"),
+        F.col(f"rsi_{bands.period}").alias("rsi"),
+        bands.signal(series).alias("rsi_signal"),
+    )
+
+
+def with_adaptive_signal(
+    signals: DataFrame, series: Series = MARKET, lookback: int = 30, margin: float = 1e-12
+) -> DataFrame:
+    """Add each strategy's recent score, the ``chosen`` one and its signal ``adaptive_signal``.
+
+    A score is the mean of signal times return. RSI has to lead by ``margin`` to be chosen.
+    """
+    results = signals.withColumns(
+        {f"{name}_score": F.col(f"{name}_signal") * F.col("ret") for name in ("ma", "rsi")}
+    )
+    scored = results.withColumns(
+        {name: series.rolling(F.avg, name, lookback) for name in ("ma_score", "rsi_score")}
+    )
+    rsi_leads = F.col("rsi_score") - F.col("ma_score") > margin
+    return scored.withColumns(
+        {
+            "chosen": F.when(rsi_leads, "RSI").otherwise("MA"),
+            "adaptive_signal": F.when(rsi_leads, F.col("rsi_signal")).otherwise(F.col("ma_signal")),
+        }
+    )

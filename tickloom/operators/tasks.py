@@ -1,0 +1,90 @@
+"""NumPy steps on groups of bounded size, for work that Spark has no expression for."""
+
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+import tickloom
+from tickloom.functions.series import Series
+from tickloom.session import shuffle_partitions
+
+# Task functions travel with their helpers, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(tickloom)
+
+Columns = Mapping[str, Any]
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over all tasks, ahead of work that costs far more than its bytes.
+
+    Adaptive execution would merge such partitions because they look small.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    step: Callable[[pa.Table], Columns | None],
+    schema: str,
+    partitioned: bool = False,
+) -> DataFrame:
+    """Replace each group by the columns that ``step`` returns for it, next to the group's keys.
+
+    A single value is repeated on all rows of the group's result; ``None`` gives no rows. Pass
+    ``partitioned`` if ``rows`` was already spread by the keys, to save that shuffle.
+    """
+    result = _extended(rows.select(*keys).schema, schema)
+    layout = to_arrow_schema(result)
+
+    def run(group: pa.Table) -> pa.Table:
+        columns = step(group)
+        if columns is None:
+            return layout.empty_table()
+        size = max((len(value) for value in columns.values() if not _is_single(value)), default=1)
+        return _with_columns(group.select(keys).take(np.zeros(size, int)), columns, layout)
+
+    return (rows if partitioned else spread(rows, *keys)).groupBy(*keys).applyInArrow(run, result)
+
+
+def scan_series(
+    rows: DataFrame, series: Series, step: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Add the columns that ``step`` computes from each series in time order."""
+    result = _extended(rows.schema, schema)
+    layout = to_arrow_schema(result)
+    order = [(name, "ascending") for name in series.order]
+
+    def run(group: pa.Table) -> pa.Table:
+        ordered = group.sort_by(order)
+        return _with_columns(ordered, step(ordered), layout)
+
+    return spread(rows, *series.keys).groupBy(*series.keys).applyInArrow(run, result)
+
+
+def matrix(group: pa.Table, name: str) -> np.ndarray:
+    """A column of equally long arrays as a matrix with one row per table row."""
+    values = group[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(group.num_rows, -1)
+
+
+def _extended(schema: StructType, added: str) -> StructType:
+    return StructType([*schema, *StructType.fromDDL(added)]).toNullable()
+
+
+def _is_single(value: Any) -> bool:
+    return value is None or np.isscalar(value)
+
+
+def _with_columns(table: pa.Table, columns: Columns, layout: pa.Schema) -> pa.Table:
+    arrays = table.columns
+    for field in list(layout)[table.num_columns :]:
+        value = columns[field.name]
+        arrays.append(pa.array([value] * len(table) if _is_single(value) else value, field.type))
+    return pa.Table.from_arrays(arrays, schema=layout)

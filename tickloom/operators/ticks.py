@@ -1,0 +1,161 @@
+"""Bars, exponential averages and tail risk straight from ticks."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickloom.functions.numeric import is_positive, or_zero, relative_change
+from tickloom.functions.ratios import TAIL_PROBABILITY
+from tickloom.functions.series import MARKET, Series
+from tickloom.functions.times import period_start
+from tickloom.operators.blocks import Blocks
+from tickloom.operators.smoothing import MACD_SPANS, ema_gap, ema_rate, macd_histogram, with_decays
+
+TICKS = Series(MARKET.keys, ("tick_ms", "tick_id"))
+
+# After this many ticks a price's weight in the slowest MACD average is below the smallest double.
+_EMA_MEMORY = 10_000
+
+
+def priced_ticks(raw: DataFrame, *columns: str) -> DataFrame:
+    """Market, order, price and ``columns`` of the ticks with a usable price, repeats included.
+
+    Repeated deliveries are exact copies; ``distinct`` drops them where they would count.
+    """
+    return raw.where(is_positive("price")).select(*TICKS.keys, *TICKS.order, "price", *columns)
+
+
+def last_prices(raw: DataFrame) -> DataFrame:
+    """Each market's ``last_price``."""
+    last = F.max_by("price", F.struct(*TICKS.order)).alias("last_price")
+    return priced_ticks(raw).groupBy(*TICKS.keys).agg(last)
+
+
+def tick_bars(raw: DataFrame, period_ms: int, max_lateness: str | None = None) -> DataFrame:
+    """One bar per market and period that holds a tick.
+
+    On a stream, ``max_lateness`` such as "6 hours" lets Spark forget older ticks and bars, at the
+    price of ignoring ticks that come later than that. Without it every tick counts.
+    """
+    ticks = priced_ticks(raw, "amount").withColumn("tick_time", F.timestamp_millis("tick_ms"))
+    if max_lateness is not None:
+        ticks = ticks.withWatermark("tick_time", max_lateness)
+    order = F.struct("tick_time", "tick_id")
+    return (
+        ticks.drop("tick_ms")
+        .distinct()
+        .groupBy(*TICKS.keys, F.window("tick_time", f"{period_ms} milliseconds").alias("bar_time"))
+        .agg(
+            F.min_by("price", order).alias("open_price"),
+            F.max("price").alias("high_price"),
+            F.min("price").alias("low_price"),
+            F.max_by("price", order).alias("close_price"),
+            F.sum(F.when(is_positive("amount"), F.col("amount")).otherwise(0.0)).alias("volume"),
+            F.count("*").alias("tick_count"),
+        )
+        .withColumn("bar_time", F.col("bar_time.start"))
+    )
+
+
+def coarsen(bars: DataFrame, period_ms: int) -> DataFrame:
+    """Combine ``tick_bars`` into bars of a multiple of their period."""
+    start = period_start(F.unix_millis("bar_time"), period_ms)
+    return (
+        bars.groupBy(*MARKET.keys, start.alias("start"))
+        .agg(
+            F.min_by("open_price", "bar_time").alias("open_price"),
+            F.max("high_price").alias("high_price"),
+            F.min("low_price").alias("low_price"),
+            F.max_by("close_price", "bar_time").alias("close_price"),
+            F.sum("volume").alias("volume"),
+            F.sum("tick_count").alias("tick_count"),
+        )
+        .withColumnRenamed("start", "bar_time")
+    )
+
+
+def macd_per_tick(raw: DataFrame) -> DataFrame:
+    """``ema_12``, ``ema_26`` and ``macd_hist`` after every tick.
+
+    Each block of a long market is smoothed as if the market began there. The averages are linear
+    in their starting value, so adding the decayed difference to the true start corrects them.
+    """
+    ticks = priced_ticks(raw)
+    blocks = Blocks.plan(ticks, TICKS)
+    price, block = F.col("price"), blocks.within
+    numbered = blocks.assign(ticks.distinct()).withColumns(
+        {
+            "bar_no": block.index(),
+            "change": price - block.lag("price"),
+            "first_price": F.first("price").over(block.so_far),
+        }
+    )
+    smoothed = with_decays(
+        numbered, block, {f"gap_{span}": ema_gap(F.col("change"), span) for span in MACD_SPANS}
+    )
+    gaps = {span: F.col(f"gap_{span}") for span in MACD_SPANS}
+    if blocks.cuts is not None:
+        smoothed = blocks.hand_over(smoothed, _closing_averages(smoothed, blocks)).withColumns(
+            {f"gap_{span}": gap - _start_correction(span) for span, gap in gaps.items()}
+        )
+    return smoothed.select(
+        "tick_id",
+        *TICKS.keys,
+        *[(price - gaps[span]).alias(f"ema_{span}") for span in MACD_SPANS[:2]],
+        macd_histogram(gaps).alias("macd_hist"),
+    )
+
+
+def _start_correction(span: int) -> Column:
+    difference = F.col(f"closing_{span}") - F.col("first_price")
+    return or_zero(difference * F.pow(ema_rate(span), F.col("bar_no") + 1))
+
+
+def _closing_averages(smoothed: DataFrame, blocks: Blocks) -> DataFrame:
+    """The true averages at the end of each continued block, folded over the blocks before it."""
+    ends = {span: F.max_by(F.col("price") - F.col(f"gap_{span}"), "bar_no") for span in MACD_SPANS}
+    summary = F.struct(
+        F.count("*").alias("size"),
+        F.max("first_price").alias("first_price"),
+        *[end.alias(f"end_{span}") for span, end in ends.items()],
+    )
+    remembered = Window.partitionBy(*TICKS.keys).orderBy("ticks").rangeBetween(-_EMA_MEMORY, 0)
+
+    def closing(span: int) -> Column:
+        def step(average: Column, block: Column) -> Column:
+            weight = F.pow(ema_rate(span), block["size"])
+            return block[f"end_{span}"] + weight * (average - block["first_price"])
+
+        return F.aggregate("recent", F.col("recent")[0]["first_price"], step)
+
+    return (
+        smoothed.where("continued")
+        .groupBy(*blocks.within.keys)
+        .agg(summary.alias("summary"))
+        .withColumn("ticks", F.sum("summary.size").over(blocks.across.so_far))
+        .withColumn("recent", F.collect_list("summary").over(remembered))
+        .select(*blocks.within.keys, *[closing(s).alias(f"closing_{s}") for s in MACD_SPANS])
+    )
+
+
+def tick_tail_risk(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Value at risk of tick-to-tick returns from a mergeable sketch, and the exact tail below it.
+
+    The sketch's rank error is at most 1 / ``accuracy`` of a market's returns.
+    """
+    ticks = priced_ticks(raw)
+    returns = (
+        Blocks.plan(ticks, TICKS)
+        .with_previous(ticks.distinct(), "price")
+        .select(*TICKS.keys, relative_change("price", "previous.price").alias("ret"))
+        .where(F.col("ret").isNotNull())
+    )
+    thresholds = returns.groupBy(*TICKS.keys).agg(
+        F.count("*").alias("return_count"),
+        F.percentile_approx("ret", TAIL_PROBABILITY, accuracy).alias("var_95"),
+    )
+    return (
+        returns.join(thresholds, list(TICKS.keys))
+        .where(F.col("ret") <= F.col("var_95"))
+        .groupBy(*thresholds.columns)
+        .agg(F.count("*").alias("tail_count"), F.least(F.avg("ret"), F.max("ret")).alias("shortfall"))
+    )
