@@ -1,6 +1,5 @@
 """Window expressions over one ordered series per key."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -68,10 +67,16 @@ class Series:
         """The value on the next row."""
         return F.lead(value).over(self.window)
 
-    def rolling(self, aggregate: Callable[[str], Column], name: str, length: int) -> Column:
-        """``aggregate`` of the last ``length`` values; null unless all of them exist."""
-        frame = self.last(length)
-        return F.when(F.count(name).over(frame) == length, aggregate(name).over(frame))
+    def mean(self, name: str, length: int) -> Column:
+        """The mean of the last ``length`` values of a column that is null only at the start."""
+        return self._once_full(name, length, F.sum(F.col(name).cast("double"))) / length
+
+    def deviation(self, name: str, length: int) -> Column:
+        """Their sample standard deviation; exactly 0 if they are all equal."""
+        return self._once_full(name, length, F.stddev_samp(name))
+
+    def _once_full(self, name: str, length: int, aggregate: Column) -> Column:
+        return F.when(self.lag(name, length - 1).isNotNull(), aggregate.over(self.last(length)))
 
 
 STOCK = Series(("symbol",), ("bar_date",))

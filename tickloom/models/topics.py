@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.splits import seed_from
-from tickloom.operators.joins import union_all
+from tickloom.operators.joins import lookup, union_all
 from tickloom.operators.tasks import Columns, map_groups, matrix
 from tickloom.session import materialize
 
@@ -61,11 +61,11 @@ def _with_totals(strengths: DataFrame) -> DataFrame:
     totals = strengths.groupBy("symbol").agg(
         _per_topic_sum(_PRIOR).alias("totals"), F.count("*").alias("vocabulary_size")
     )
-    return strengths.join(totals, "symbol")
+    return lookup(strengths, totals, "symbol")
 
 
 def _update(entries: DataFrame, strengths: DataFrame, passes: int) -> DataFrame:
-    rows = entries.join(_with_totals(strengths).drop("vocabulary_size"), ["symbol", "term"])
+    rows = lookup(entries, _with_totals(strengths).drop("vocabulary_size"), ["symbol", "term"])
     return map_groups(rows, ["symbol", "shard"], lambda shard: _run_passes(shard, passes), _STRENGTHS)
 
 
@@ -79,11 +79,11 @@ def fit_topics(weights: DataFrame, entries_per_shard: int = 200_000) -> DataFram
     def first_guess(entries: DataFrame) -> DataFrame:
         return entries.select("symbol", "term").distinct().withColumn("strength", F.array(*draws))
 
-    whole = weights.join(large, "symbol", "left_anti").withColumn("shard", F.lit(0))
+    whole = lookup(weights, large, "symbol", "left_anti").withColumn("shard", F.lit(0))
     fitted = [_update(whole, first_guess(whole), _PASSES).drop("shard")]
     if not large.isEmpty():
         shard = F.pmod(F.xxhash64("article_id"), F.col("shards")).alias("shard")
-        sharded = materialize(weights.join(large, "symbol").select(*weights.columns, shard))
+        sharded = materialize(lookup(weights, large, "symbol").select(*weights.columns, shard))
         strengths = first_guess(sharded)
         for _ in range(_PASSES):
             merged = _update(sharded, strengths, 1).groupBy("symbol", "term")
@@ -94,13 +94,14 @@ def fit_topics(weights: DataFrame, entries_per_shard: int = 200_000) -> DataFram
 
 def leading_terms(strengths: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` most probable terms of each topic, for stocks with at least that many terms."""
+    # Cut to twelve places below, so that the order of summation cannot decide between equal terms.
     probability = (F.col("mass") + _PRIOR) / F.col("totals")[F.col("topic")]
     ranking = Window.partitionBy("symbol", "topic").orderBy(F.desc("probability"), "term")
     return (
         _with_totals(materialize(strengths))
         .where(F.col("vocabulary_size") >= count)
         .select("*", F.posexplode("strength").alias("topic", "mass"))
-        .withColumn("probability", F.round(probability, 12))
+        .withColumn("probability", F.floor(probability * 1e12) / 1e12)
         .withColumn("term_rank", F.row_number().over(ranking))
         .where(F.col("term_rank") <= count)
         .select("symbol", "topic", "term_rank", "term", "probability", "vocabulary_size")

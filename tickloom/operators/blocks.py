@@ -2,7 +2,7 @@
 
 One market may hold a third of all ticks and one account a third of all trades. Such a series is
 cut into consecutive blocks of about equal size. Windows then run per block, and what a block needs
-from the earlier ones (their last row, their totals) reaches it through one summary row per cut.
+from the earlier ones (their last row, their totals) reaches it through one extra row per cut.
 
 The cuts are quantiles of the series' own order columns, so a burst within one millisecond is split
 like anything else. They only balance the work: results do not depend on where they fall. Their
@@ -12,12 +12,14 @@ constants of the plan, so a task that is run again sees the same blocks.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tickloom.functions.numeric import holds, or_zero
+from tickloom.functions.numeric import or_zero
 from tickloom.functions.series import Series
 from tickloom.session import shuffle_partitions
 
@@ -36,12 +38,17 @@ def block_size(spark: SparkSession, total_rows: int) -> int:
 
 @dataclass(frozen=True)
 class Blocks:
-    """Where the long series of a table are cut. Series that fit one task have only block 0."""
+    """Where the long series of a table are cut. Series that fit one task have only block 0.
+
+    ``cuts`` is a sorted array with the keys, order columns and ``block`` number of each row that
+    ends a block. Keys and order columns together must identify a row.
+    """
 
     series: Series
     cuts: Column | None = None
     cut_count: int = 0
     last_block: int = 0
+    key_hashes: tuple[int, ...] = ()
 
     @classmethod
     def plan(cls, rows: DataFrame, series: Series, stretch: int = 1) -> "Blocks":
@@ -59,18 +66,18 @@ class Blocks:
         is_probe = F.pmod(F.xxhash64(*position), F.lit(size)) < probes_per_block
         probes = rows.select(*position).where(is_probe).distinct().withColumn("n", series.index())
         cuts = probes.where((F.col("n") > 0) & (F.col("n") % probes_per_block == 0)).select(
-            _position(series).alias("start"),
-            (F.col("n") / probes_per_block).cast("int").alias("block"),
+            *position, (F.col("n") / probes_per_block - 1).cast("int").alias("block")
         )
-        encoded, count, last_block = cuts.agg(
+        encoded, count, highest, hashes = cuts.agg(
             F.to_json(F.sort_array(F.collect_list(F.struct("*"))), _EXACT_JSON),
             F.count("*"),
             F.max("block"),
+            F.collect_set(F.xxhash64(*series.keys)),
         ).first()
         if count == 0:
             return cls(series)
         literal = F.from_json(F.lit(encoded), ArrayType(cuts.schema), _EXACT_JSON)
-        return cls(series, literal, count, last_block)
+        return cls(series, literal, count, highest + 1, tuple(hashes))
 
     @property
     def within(self) -> Series:
@@ -82,56 +89,48 @@ class Blocks:
         """The summary rows of one series."""
         return Series(self.series.keys, ("block",))
 
+    @property
+    def is_cut(self) -> Column:
+        """Whether a row's series has more than one block."""
+        return F.xxhash64(*self.series.keys).isin(*self.key_hashes)
+
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``block``, numbered from 0 per series, and ``continued``: whether another follows."""
+        """Add ``block``, numbered from 0 per series."""
         if self.cuts is None:
-            return rows.withColumns({"block": F.lit(0), "continued": F.lit(False)})
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(self.cuts, passed + step - 1)["start"] <= F.col("position")
-            return F.when(reached, passed + step).otherwise(passed)
-
-        halvings = [1 << bit for bit in reversed(range(self.cut_count.bit_length()))]
-        before, after = F.get(self.cuts, F.col("passed") - 1), F.get(self.cuts, F.col("passed"))
-        key = F.col("position.key")
-        return (
-            rows.withColumn("position", _position(self.series))
-            .withColumn("passed", F.aggregate(F.lit(halvings), F.lit(0), advance))
-            .select(
-                *rows.columns,
-                or_zero(F.when(before["start"]["key"] == key, before["block"])).alias("block"),
-                holds(after["start"]["key"] == key).alias("continued"),
-            )
-        )
+            return rows.withColumn("block", F.lit(0))
+        return self._locate(rows).drop("passed")
 
     def hand_over(self, rows: DataFrame, summaries: DataFrame) -> DataFrame:
         """Give each row the summary of the block before its own; nulls in a series' first block."""
-        return rows.join(
-            F.broadcast(summaries.withColumn("block", F.col("block") + 1)),
-            list(self.within.keys),
-            "left",
-        )
+        onward = summaries.withColumn("block", F.col("block") + 1)
+        return rows.join(F.broadcast(onward), list(self.within.keys), "left")
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add ``previous``, a struct of ``columns`` from the row before; null on the first row."""
-        assigned = self.assign(rows)
-        result = assigned.withColumn("previous", self.within.lag(F.struct(*columns)))
-        if self.cuts is not None:
-            last_row = F.max_by(F.struct(*columns), F.struct(*self.series.order)).alias("carried")
-            summaries = assigned.where("continued").groupBy(*self.within.keys).agg(last_row)
-            result = self.hand_over(result, summaries)
-            result = result.withColumn("previous", F.coalesce("previous", "carried"))
-        return result.select(*rows.columns, "previous")
+        """Add ``block`` and ``previous``, a struct of ``columns`` from the row before, if any.
+
+        The row that ends a block is lent to the next one, so this takes a single pass.
+        """
+        if self.cuts is None:
+            return self.assign(rows).withColumn("previous", self.series.lag(F.struct(*columns)))
+        block = F.col("block")
+        ends_block = self._matches(F.col("passed"), *self.series.keys, *self.series.order)
+        homes = F.when(ends_block, F.array(block, block + 1)).otherwise(F.array(block))
+        return (
+            self._locate(rows)
+            .select(*rows.columns, F.posexplode(homes).alias("lent", "block"))
+            .withColumn("previous", self.within.lag(F.struct(*columns)))
+            .where(F.col("lent") == 0)
+            .drop("lent")
+        )
 
     def with_running_sums(self, rows: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
         """Add the sum of each term over the series so far, under its name; nulls count 0."""
-        assigned = self.assign(rows)
         sums = {name: F.sum(or_zero(term)) for name, term in terms.items()}
-        result = assigned.withColumns({n: s.over(self.within.so_far) for n, s in sums.items()})
+        result = self.assign(rows).withColumns({n: s.over(self.within.so_far) for n, s in sums.items()})
         if self.cuts is not None:
             carried = [F.sum(n).over(self.across.so_far).alias(f"carried_{n}") for n in sums]
             summaries = (
-                assigned.where("continued")
+                self.assign(rows.where(self.is_cut))
                 .groupBy(*self.within.keys)
                 .agg(*[total.alias(name) for name, total in sums.items()])
                 .select(*self.within.keys, *carried)
@@ -140,6 +139,21 @@ class Blocks:
             result = result.withColumns({n: F.col(n) + or_zero(f"carried_{n}") for n in sums})
         return result.select(*rows.columns, *sums)
 
+    def _matches(self, index: Column, *names: str) -> Column:
+        return reduce(and_, [F.get(self.cuts[name], index) == F.col(name) for name in names])
+
+    def _locate(self, rows: DataFrame) -> DataFrame:
+        """Add ``passed``, the number of cuts that sort before the row, and its ``block``."""
 
-def _position(series: Series) -> Column:
-    return F.struct(F.struct(*series.keys).alias("key"), *series.order)
+        def advance(passed: Column, step: Column) -> Column:
+            before = F.lit(False)
+            for name in reversed((*self.series.keys, *self.series.order)):
+                cut = F.get(self.cuts[name], passed + step - 1)
+                before = F.when(cut == F.col(name), before).otherwise(cut < F.col(name))
+            return F.when(before, passed + step).otherwise(passed)
+
+        halvings = [1 << bit for bit in reversed(range(self.cut_count.bit_length()))]
+        search = F.when(self.is_cut, F.aggregate(F.lit(halvings), F.lit(0), advance))
+        latest = F.col("passed") - 1
+        block = F.when(self._matches(latest, *self.series.keys), F.get(self.cuts["block"], latest) + 1)
+        return rows.withColumn("passed", search).withColumn("block", or_zero(block))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.joins import lookup
 from tickloom.functions.numeric import holds, is_positive, logistic, or_zero
 from tickloom.functions.orders import SIDES, STARTING_BALANCE, by_side
 from tickloom.functions.series import MARKET, Series
@@ -33,7 +34,7 @@ def with_profit(trades: DataFrame) -> DataFrame:
     linked = Blocks.plan(trades, TRADES).with_previous(trades, *LINK)
     gain = (F.col("previous.price") - F.col("price")) * _signed_size()
     profit = F.when(F.col("previous.side") != F.col("side"), gain).otherwise(0.0)
-    return linked.withColumn("profit", profit)
+    return linked.drop("block").withColumn("profit", profit)
 
 
 def latest_trades(trades: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def value_rollup(holdings: DataFrame, last_prices: DataFrame) -> DataFrame:
     scope = F.when(F.grouping("venue") == 1, "account").when(F.grouping("symbol") == 1, "venue")
     levels = [ACCOUNT_MARKET[:depth] for depth in (1, 2, 3)]
     return (
-        holdings.join(last_prices, list(MARKET.keys), "left")
+        lookup(holdings, last_prices, MARKET.keys, "left")
         .groupingSets(levels, *ACCOUNT_MARKET)
         .agg(
             scope.otherwise("market").alias("scope"),

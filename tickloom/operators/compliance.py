@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.numeric import or_zero
 from tickloom.functions.series import STOCK, Series
 from tickloom.functions.times import each_between
-from tickloom.operators.indicators import with_unusual_volume
-from tickloom.operators.joins import join_as_of, union_all
+from tickloom.operators.indicators import unusual_volume, with_indicators
+from tickloom.operators.joins import join_as_of, lookup, union_all
 from tickloom.operators.positions import HOLDING, REPORTS
 from tickloom.session import materialize
 
@@ -51,11 +51,11 @@ def _trading_around(days: DataFrame, events: DataFrame, before: int, after: int)
     """The trading days from ``before`` days before to ``after`` days after each ``event_date``."""
     reach = each_between(F.date_sub("bar_date", before), F.date_add("bar_date", after))
     watched = events.select("symbol", F.col("bar_date").alias("event_date"), reach.alias("bar_date"))
-    return days.join(watched, ["symbol", "bar_date"])
+    return lookup(days, watched, ["symbol", "bar_date"])
 
 
 def _buys_after_unusual_volume(days: DataFrame, returns: DataFrame) -> DataFrame:
-    spikes = with_unusual_volume(returns).where("unusual_volume")
+    spikes = with_indicators(returns, unusual_volume()).where("unusual_volume")
     buys = _trading_around(days.where(F.col("last_buy").isNotNull()), spikes, 0, VOLUME_WATCH_DAYS)
     return buys.select(*_finding("unusual_volume", "event_date")).distinct()
 
@@ -78,7 +78,7 @@ def compliance_findings(portfolios: DataFrame, trades: DataFrame, returns: DataF
     """One row per finding and date; a traded stock without any gets the finding ``clean``."""
     days = materialize(_trading_days(trades))
     pairs = days.groupBy(*HOLDING).agg(F.sum("change").alias("shares"), F.max("bar_date").alias("last"))
-    oversized = pairs.join(portfolios, "portfolio_id").where(F.abs("shares") > F.col("max_position_size"))
+    oversized = lookup(pairs, portfolios, "portfolio_id").where(F.abs("shares") > F.col("max_position_size"))
     findings = union_all(
         [
             pairs.select(*_finding("clean", "last")),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numeric import finite_or_null
 from tickloom.functions.orders import by_side
 from tickloom.operators.blocks import Blocks, block_size
-from tickloom.operators.joins import hot_keys, salt, union_all
+from tickloom.operators.joins import salt, union_all
 from tickloom.operators.ticks import TICKS, priced_ticks
 from tickloom.session import materialize
 
@@ -65,7 +65,7 @@ def _search(watches: pa.Table, ranges: pa.Table) -> pa.Table:
 
 def _touches(watches: DataFrame, ranges: DataFrame, key: Sequence[str], lane_rows: int) -> DataFrame:
     """The watches that some later range of their key touches, with its ``at`` and ``low``."""
-    dealt, copies = salt(watches, ranges, F.broadcast(hot_keys(watches, key, lane_rows)))
+    dealt, copies = salt(watches, ranges, key, lane_rows)
     groups = dealt.groupBy(*key, "lane").cogroup(copies.groupBy(*key, "lane"))
     schema = f"{dealt.schema.toNullable().toDDL()}, at bigint, low double"
     return groups.applyInArrow(_search, schema).drop("lane")
@@ -81,7 +81,6 @@ def first_exits(trades: DataFrame, raw_ticks: DataFrame) -> DataFrame:
 
     blocks = Blocks.plan(priced_ticks(raw_ticks), TICKS)
     block = blocks.within.keys
-    # Lanes of this size number a few per shuffle partition, which bounds the broadcast above.
     lane_rows = block_size(trades.sparkSession, trades.count())
     ticks = blocks.assign(priced_ticks(raw_ticks).distinct()).select(
         *block,
@@ -93,7 +92,6 @@ def first_exits(trades: DataFrame, raw_ticks: DataFrame) -> DataFrame:
     placed = {"tick_ms": F.unix_millis("traded_at"), "tick_id": F.lit(_AFTER_EVERY_TICK)}
     watches = blocks.assign(guarded.withColumns(placed)).select(
         *block,
-        "continued",
         "trade_id",
         "tick_ms",
         F.when(is_buy, stop).otherwise(target).alias("floor"),
@@ -102,13 +100,12 @@ def first_exits(trades: DataFrame, raw_ticks: DataFrame) -> DataFrame:
     if blocks.cuts is not None:
         number = F.col("block").cast("bigint")
         ranges = (
-            blocks.assign(priced_ticks(raw_ticks))
-            .where(F.col("block") > 0)
+            blocks.assign(priced_ticks(raw_ticks).where(blocks.is_cut))
             .groupBy(*block)
             .agg(F.min(price).alias("low"), F.max(price).alias("high"))
             .select(*TICKS.keys, number.alias("at"), number.alias("tie_break"), "low", "high")
         )
-        onward = watches.where("continued").withColumn("after", number)
+        onward = watches.where(blocks.is_cut).withColumn("after", number)
         later = _touches(onward, ranges, TICKS.keys, lane_rows)
         later = later.withColumn("block", F.col("at").cast("int")).select(*watches.columns)
         watches = materialize(union_all([watches, later]))

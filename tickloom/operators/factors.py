@@ -7,6 +7,7 @@ from tickloom.functions.numeric import above, finite_or_null, flag, is_finite, r
 from tickloom.functions.ratios import PERIODS_PER_YEAR
 from tickloom.functions.series import STOCK
 from tickloom.operators.bars import with_returns
+from tickloom.operators.trailing import with_long_means
 
 INDEX_SYMBOL = "^BROAD"
 FUNDAMENTALS = ("trailing_pe", "price_to_book", "dividend_yield", "book_value", "debt_to_equity")
@@ -39,18 +40,13 @@ def index_returns(bars: DataFrame, index_symbol: str = INDEX_SYMBOL) -> DataFram
 
 def with_beta(rows: DataFrame, index: DataFrame) -> DataFrame:
     """Add ``beta`` over the last year of dates on which both stock and index have a return."""
-    paired = F.col("ret").isNotNull() & F.col("index_ret").isNotNull()
-    shared = STOCK.per("paired")
-    year = shared.last(PERIODS_PER_YEAR)
-    slope = F.try_divide(
-        F.covar_samp("ret", "index_ret").over(year), F.var_samp("index_ret").over(year)
-    )
-    beta = F.when(F.col("paired") & (shared.index() >= PERIODS_PER_YEAR - 1), slope)
-    return (
-        rows.join(F.broadcast(index), "bar_date", "left")
-        .withColumn("paired", paired)
-        .select(*rows.columns, beta.alias("beta"))
-    )
+    own, market = F.col("ret"), F.col("index_ret")
+    paired = rows.join(F.broadcast(index), "bar_date", "left")
+    paired = paired.withColumn("paired", (own * market).isNotNull())
+    moments = {"x": market, "y": own, "xx": market * market, "xy": market * own}
+    x, y, xx, xy = map(F.col, moments)
+    means = with_long_means(paired, STOCK.per("paired"), PERIODS_PER_YEAR, **moments)
+    return means.select(*rows.columns, F.try_divide(xy - x * y, xx - x * x).alias("beta"))
 
 
 def with_style_factors(rows: DataFrame) -> DataFrame:
@@ -78,8 +74,8 @@ def with_outside_votes(bars: DataFrame, profile: DataFrame, sentiment: DataFrame
         .transform(with_style_factors)
     )
     styles = ("value", "momentum")
-    means = {f"{s}_mean": STOCK.rolling(F.avg, f"{s}_factor", PERIODS_PER_YEAR) for s in styles}
-    return factors.withColumns(means).select(
+    means = {f"{s}_mean": F.col(f"{s}_factor") for s in styles}
+    return with_long_means(factors, STOCK, PERIODS_PER_YEAR, **means).select(
         *bars.columns,
         vote(F.col("sentiment") > 1e-12, F.col("sentiment") < -1e-12).alias("sentiment_vote"),
         vote(F.col("trailing_pe") < 15, F.col("trailing_pe") > 30).alias("pe_vote"),

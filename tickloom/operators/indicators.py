@@ -1,10 +1,15 @@
-"""Technical indicators.
+"""Technical indicators of bars that went through ``bars.with_returns``.
 
-Each function adds columns to bars that went through ``bars.with_returns``. All of them are window
-expressions on the series' key, so any number of them shares one shuffle, and those whose columns
-a job does not select are never computed.
+An indicator is a list of steps, each a set of named columns that may read those of the steps
+before. ``with_indicators`` lets any number of indicators take their steps together, so they share
+one shuffle and a few passes over the sorted bars. Columns that a job does not select are pruned.
 """
 
+from itertools import zip_longest
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,22 +21,30 @@ from tickloom.operators.smoothing import (
     ema_gap,
     ema_rate,
     macd_histogram,
-    resuming,
     seeded_average,
     wilder_average,
     with_decays,
 )
+from tickloom.operators.tasks import Columns, scan_series
+
+Indicator = list[dict[str, Column | Decay]]
 
 # The MACD line is the last indicator to get a value: when its signal line would have one.
 WARM_UP_BARS = 33
 
-# The running totals behind the smoothed indicators and on-balance volume. They are kept as columns
-# because a series can be continued from them; see ``smoothing.with_decays``.
+# The running totals behind the smoothed indicators and on-balance volume, from which a series can
+# be continued; see ``smoothing.with_decays``.
 RUNNING_TOTALS = ("gain", "loss", "atr", "fast", "slow", "plus", "minus", "adx", "obv")
 
 
-def price_change() -> Column:
-    """The close minus the previous one."""
+def with_indicators(bars: DataFrame, *indicators: Indicator, series: Series = STOCK) -> DataFrame:
+    """Add the columns of all the indicators, intermediate ones included."""
+    for steps in zip_longest(*indicators, fillvalue={}):
+        bars = with_decays(bars, series, {name: value for step in steps for name, value in step.items()})
+    return bars
+
+
+def _price_change() -> Column:
     return F.col("close_price") - F.col("previous_close")
 
 
@@ -45,132 +58,123 @@ def _percent_of_total(part: Column, total: Column) -> Column:
 
 def simple_rsi(series: Series, period: int = 14) -> Column:
     """The rises of the last ``period`` bars as a percentage of all moves; null without moves."""
-    rises = F.sum(_positive_part(price_change())).over(series.last(period))
-    moves = F.sum(F.abs(price_change())).over(series.last(period))
-    return F.when(F.col("bar_no") >= period - 1, 100 * F.try_divide(rises, moves))
+    change, recent = _price_change(), series.last(period)
+    share = F.try_divide(F.sum(_positive_part(change)).over(recent), F.sum(F.abs(change)).over(recent))
+    return F.when(F.col("bar_no") >= period - 1, 100 * share)
 
 
-def with_moving_averages(bars: DataFrame, *lengths: int, series: Series = STOCK) -> DataFrame:
-    """Add ``sma_<length>``, the mean close of the last bars, for each length."""
-    return bars.withColumns({f"sma_{n}": series.rolling(F.avg, "close_price", n) for n in lengths})
+def moving_averages(*lengths: int, series: Series = STOCK) -> Indicator:
+    """``sma_<length>``, the mean close of the last bars, for each length."""
+    return [{f"sma_{length}": series.mean("close_price", length) for length in lengths}]
 
 
-def with_volatility(bars: DataFrame, series: Series = STOCK, length: int = 20) -> DataFrame:
-    """Add ``volatility``, the sample standard deviation of the last returns."""
-    return bars.withColumn("volatility", series.rolling(F.stddev_samp, "ret", length))
+def volatility(length: int = 20, series: Series = STOCK) -> Indicator:
+    """``volatility``, the sample standard deviation of the last returns."""
+    return [{"volatility": series.deviation("ret", length)}]
 
 
-def with_momentum(bars: DataFrame, series: Series = STOCK, length: int = 10) -> DataFrame:
-    """Add ``momentum``, the mean of the last returns."""
-    return bars.withColumn("momentum", series.rolling(F.avg, "ret", length))
+def momentum(length: int = 10, series: Series = STOCK) -> Indicator:
+    """``momentum``, the mean of the last returns."""
+    return [{"momentum": series.mean("ret", length)}]
 
 
-def with_basic_indicators(bars: DataFrame, series: Series = STOCK) -> DataFrame:
-    """Add ``sma_20``, ``sma_50``, ``price_std``, the simple ``rsi`` and ``macd_hist``."""
-    rolled = with_moving_averages(bars, 20, 50, series=series).withColumns(
-        {"price_std": series.rolling(F.stddev_samp, "close_price", 20), "rsi": simple_rsi(series)}
-    )
-    gaps = {f"gap_{span}": ema_gap(price_change(), span) for span in MACD_SPANS}
+def basics(series: Series = STOCK) -> Indicator:
+    """``sma_20``, ``sma_50``, ``price_std``, the simple ``rsi`` and ``macd_hist``."""
+    (averages,) = moving_averages(20, 50, series=series)
+    rolled = {"price_std": series.deviation("close_price", 20), "rsi": simple_rsi(series)}
+    gaps = {f"gap_{span}": ema_gap(_price_change(), span) for span in MACD_SPANS}
     histogram = macd_histogram({span: F.col(f"gap_{span}") for span in MACD_SPANS})
-    return with_decays(rolled, series, gaps).withColumn("macd_hist", histogram).drop(*gaps)
+    return [averages | rolled | gaps, {"macd_hist": histogram}]
 
 
-def with_wilder_indicators(bars: DataFrame, series: Series = STOCK, period: int = 14) -> DataFrame:
-    """Add the smoothed ``rsi``, ``true_range``, its average ``atr`` and the ``macd`` line."""
+def wilder(period: int = 14) -> Indicator:
+    """The smoothed ``rsi``, ``true_range``, its average ``atr`` and the ``macd`` line."""
     high, low, previous = F.col("high_price"), F.col("low_price"), F.col("previous_close")
     widest = F.greatest(high - low, F.abs(high - previous), F.abs(low - previous))
     fast, slow, _ = MACD_SPANS
-    averages = {
-        "gain": wilder_average(_positive_part(price_change()), period, period),
-        "loss": wilder_average(_positive_part(-price_change()), period, period),
-        "atr": wilder_average(F.col("true_range"), period, period),
-        "fast": seeded_average(F.col("close_price"), ema_rate(fast), fast, slow - 1),
-        "slow": seeded_average(F.col("close_price"), ema_rate(slow), slow, slow - 1),
-    }
-    ranged = bars.withColumn("true_range", F.when(previous.isNotNull(), widest))
-    indicators = {
-        "rsi": _percent_of_total(F.col("gain"), F.col("gain") + F.col("loss")),
-        "macd": F.when(F.col("bar_no") >= WARM_UP_BARS, F.col("fast") - F.col("slow")),
-    }
-    return with_decays(ranged, series, averages).withColumns(indicators)
-
-
-def with_adx(
-    bars: DataFrame, series: Series = STOCK, period: int = 14, trend_level: float = 25.0
-) -> DataFrame:
-    """Add the directional index ``dx``, its average ``adx`` and the 0/1 flag ``trending``."""
+    return [
+        {"true_range": F.when(previous.isNotNull(), widest)},
+        {
+            "gain": wilder_average(_positive_part(_price_change()), period, period),
+            "loss": wilder_average(_positive_part(-_price_change()), period, period),
+            "atr": wilder_average(F.col("true_range"), period, period),
+            "fast": seeded_average(F.col("close_price"), ema_rate(fast), fast, slow - 1),
+            "slow": seeded_average(F.col("close_price"), ema_rate(slow), slow, slow - 1),
+        },
+        {
+            "rsi": _percent_of_total(F.col("gain"), F.col("gain") + F.col("loss")),
+            "macd": F.when(F.col("bar_no") >= WARM_UP_BARS, F.col("fast") - F.col("slow")),
+        },
+    ]
+
+
+def adx(period: int = 14, trend_level: float = 25.0, series: Series = STOCK) -> Indicator:
+    """The directional index ``dx``, its average ``adx`` and the 0/1 flag ``trending``."""
 
     def directional_sum(move: Column, opposite: Column) -> Decay:
         counted = F.when((move > 0) & above(move, opposite), move).otherwise(0.0)
         return Decay(counted, 1 - 1 / period, period - 1)
 
     up, down, plus, minus = F.col("up"), F.col("down"), F.col("plus"), F.col("minus")
-    moves = bars.withColumns(
+    dx = F.when(F.col("bar_no") >= period, _percent_of_total(F.abs(plus - minus), plus + minus))
+    return [
         {
             "up": F.col("high_price") - series.lag("high_price"),
             "down": series.lag("low_price") - F.col("low_price"),
-        }
-    )
-    sums = {"plus": directional_sum(up, down), "minus": directional_sum(down, up)}
-    dx = F.when(F.col("bar_no") >= period, _percent_of_total(F.abs(plus - minus), plus + minus))
-    indexed = with_decays(moves, series, sums).select(*bars.columns, *sums, dx.alias("dx"))
-    adx = wilder_average(F.col("dx"), period, 2 * period - 1)
-    averaged = with_decays(indexed, series, {"adx": adx})
-    return averaged.withColumn("trending", flag(above("adx", trend_level)))
-
-
-def with_bollinger_bands(
-    bars: DataFrame, series: Series = STOCK, length: int = 5, deviations: float = 2.0
-) -> DataFrame:
-    """Add the ``middle_band``, ``upper_band``, ``lower_band`` and relative width ``squeeze``."""
-    middle, reach = F.col("middle_band"), F.col("reach")
-    centred = bars.withColumns(
+        },
+        {"plus": directional_sum(up, down), "minus": directional_sum(down, up)},
+        {"dx": dx, "adx": wilder_average(dx, period, 2 * period - 1)},
+        {"trending": flag(above("adx", trend_level))},
+    ]
+
+
+def bollinger_bands(length: int = 5, deviations: float = 2.0, series: Series = STOCK) -> Indicator:
+    """The ``middle_band``, ``upper_band``, ``lower_band`` and their relative width ``squeeze``."""
+    middle, reach = F.col("middle_band"), F.col("band_reach")
+    return [
         {
-            "middle_band": series.rolling(F.avg, "close_price", length),
-            "reach": deviations * series.rolling(F.stddev_pop, "close_price", length),
-        }
-    )
-    return centred.withColumns(
-        {"upper_band": middle + reach, "lower_band": middle - reach, "squeeze": 2 * reach / middle}
-    ).drop("reach")
-
-
-def with_squeeze_rank(bands: DataFrame, series: Series = STOCK, length: int = 252) -> DataFrame:
-    """Add ``squeeze_rank``: the percentile of ``squeeze`` among the last values, ties averaged."""
-    staged = bands.withColumns(
+            "middle_band": series.mean("close_price", length),
+            "band_reach": deviations * F.stddev_pop("close_price").over(series.last(length)),
+        },
+        {"upper_band": middle + reach, "lower_band": middle - reach, "squeeze": 2 * reach / middle},
+    ]
+
+
+def volume_flow(period: int = 14, series: Series = STOCK) -> Indicator:
+    """On-balance volume ``obv`` and the money flow index ``mfi``."""
+    volume, recent = F.col("volume").cast("double"), series.last(period)
+    typical = (F.col("high_price") + F.col("low_price") + F.col("close_price")) / 3
+    ratio = typical / series.lag(typical)
+    direction = vote(ratio > 1 / (1 - TOLERANCE), ratio < 1 - TOLERANCE)
+    inward = F.try_divide(F.sum(_positive_part(F.col("flow"))).over(recent), F.sum(F.abs("flow")).over(recent))
+    return [
         {
-            "recent": F.collect_list("squeeze").over(series.last(length)),
-            "equal_from": F.col("squeeze") * (1 - TOLERANCE),
-            "equal_to": F.col("squeeze") / (1 - TOLERANCE),
-        }
-    )
-    smaller = F.size(F.filter("recent", lambda value: value < F.col("equal_from")))
-    not_larger = F.size(F.filter("recent", lambda value: value <= F.col("equal_to")))
-    rank = F.when(F.size("recent") == length, (smaller + not_larger + 1) / (2 * length))
-    return staged.select(*bands.columns, rank.alias("squeeze_rank"))
-
-
-def with_volume_flow(bars: DataFrame, series: Series = STOCK, period: int = 14) -> DataFrame:
-    """Add on-balance volume ``obv`` and the money flow index ``mfi``."""
-    volume, typical = F.col("volume").cast("double"), F.col("typical")
-    direction = vote(above(typical, "previous_typical"), above("previous_typical", typical))
-    staged = (
-        bars.withColumn(
-            "typical", (F.col("high_price") + F.col("low_price") + F.col("close_price")) / 3
-        )
-        .withColumn("previous_typical", series.lag("typical"))
-        .withColumn("flow", direction * typical * volume)
-    )
-    inward = F.sum(_positive_part(F.col("flow"))).over(series.last(period))
-    both_ways = F.sum(F.abs("flow")).over(series.last(period))
-    mfi = F.when(F.col("bar_no") >= period, 100 * or_zero(F.try_divide(inward, both_ways)))
-    signed_volume = F.coalesce(F.signum(price_change()), F.lit(1)) * volume
-    obv = F.sum(resuming(bars, "obv", signed_volume)).over(series.so_far)
-    return staged.select(*bars.columns, obv.alias("obv"), mfi.alias("mfi"))
-
-
-def with_unusual_volume(bars: DataFrame, series: Series = STOCK, length: int = 20) -> DataFrame:
-    """Add ``unusual_volume``: more than two standard deviations above the recent mean."""
-    mean = series.rolling(F.avg, "volume", length)
-    deviation = F.stddev_samp("volume").over(series.last(length))
-    return bars.withColumn("unusual_volume", holds(F.col("volume") > mean + 2 * deviation))
+            "flow": direction * typical * volume,
+            "obv": Decay(F.coalesce(F.signum(_price_change()), F.lit(1)) * volume, rate=1),
+        },
+        {"mfi": F.when(F.col("bar_no") >= period, 100 * or_zero(inward))},
+    ]
+
+
+def unusual_volume(length: int = 20, series: Series = STOCK) -> Indicator:
+    """``unusual_volume``: more than two standard deviations above the recent mean."""
+    usual = series.mean("volume", length) + 2 * series.deviation("volume", length)
+    return [{"unusual_volume": holds(F.col("volume") > usual)}]
+
+
+def with_squeeze_rank(bands: DataFrame, length: int = 252, series: Series = STOCK) -> DataFrame:
+    """Add ``squeeze_rank``: the percentile of ``squeeze`` among the last values, ties averaged.
+
+    Spark has no sliding rank, and building a year's array on every row is many times slower than
+    comparing in NumPy. Unused columns are not pruned across this step, so select before it.
+    """
+
+    def rank(rows: pa.Table) -> Columns:
+        values = rows["squeeze"].to_numpy()
+        recent = sliding_window_view(np.append(np.full(length - 1, np.nan), values), length)
+        smaller = (recent < values[:, None] * (1 - TOLERANCE)).sum(axis=1)
+        not_larger = (recent <= values[:, None] / (1 - TOLERANCE)).sum(axis=1)
+        ranks = (smaller + not_larger + 1) / (2 * length)
+        return {"squeeze_rank": np.ma.array(ranks, mask=np.isnan(recent[:, 0]))}
+
+    return scan_series(bands, series, rank, "squeeze_rank double")

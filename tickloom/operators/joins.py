@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.series import Series
+from tickloom.session import shuffle_partitions
+
+_HOT_KEYS_PER_PARTITION = 4
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -14,9 +17,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """A join that adaptive execution can split when one key holds a large share of ``rows``.
+
+    Spark splits a skewed partition only if both sides come straight out of a shuffle and nothing
+    after the join relies on its partitioning. That fails in the usual case of a ``table`` that was
+    just aggregated by the key. Joining on the key's hash as well makes both conditions hold, and
+    changes nothing when ``table`` is small enough for Spark to broadcast it.
+    """
+    key = [key] if isinstance(key, str) else list(key)
+    left, right = (side.withColumn("key_hash", F.xxhash64(*key)) for side in (rows, table))
+    return left.join(right, [*key, "key_hash"], how).drop("key_hash")
+
+
 def restrict(rows: DataFrame, scope: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``scope`` in all of its columns."""
-    return rows.join(scope.distinct(), scope.columns, "left_semi").select(*rows.columns)
+    return lookup(rows, scope.distinct(), scope.columns, "left_semi").select(*rows.columns)
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
@@ -28,18 +44,23 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFra
     return rows.groupBy(*key).agg(*values).select(*rows.columns)
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_lane: int) -> DataFrame:
-    """The keys with more than ``rows_per_lane`` rows, and the number of ``lanes`` that each needs."""
-    lanes = F.ceil(F.count("*") / rows_per_lane).alias("lanes")
-    return rows.groupBy(*key).agg(lanes).where(F.col("lanes") > 1)
-
+def salt(
+    many: DataFrame, shared: DataFrame, key: Sequence[str], rows_per_lane: int
+) -> tuple[DataFrame, DataFrame]:
+    """Deal each hot key's rows of ``many`` over several lanes, and copy its ``shared`` rows to all.
 
-def salt(many: DataFrame, shared: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Deal each hot key's rows of ``many`` over its lanes and copy its ``shared`` rows to all.
-
-    Both results have a ``lane`` column, which is 0 for all other keys.
+    Both results have a ``lane`` column, which is 0 for all other keys. Only the largest keys, a few
+    per shuffle partition, are salted and broadcast; any other is too small to hold up a task.
     """
-    key, lanes = hot.drop("lanes").columns, F.coalesce("lanes", F.lit(1))
+    key = list(key)
+    hot = F.broadcast(
+        many.groupBy(*key)
+        .agg(F.ceil(F.count("*") / rows_per_lane).alias("lanes"))
+        .where(F.col("lanes") > 1)
+        .orderBy(F.desc("lanes"), *key)
+        .limit(_HOT_KEYS_PER_PARTITION * shuffle_partitions(many.sparkSession))
+    )
+    lanes = F.coalesce("lanes", F.lit(1))
     dealt = F.pmod(F.xxhash64(*many.columns), lanes).alias("lane")
     copied = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")
     return (
@@ -57,7 +78,7 @@ def fan_out_join(
     every portfolio: the rows are tiny until each has received the stock's history. Such keys are
     salted here.
     """
-    dealt, copies = salt(many, wide, hot_keys(many, key, rows_per_lane))
+    dealt, copies = salt(many, wide, key, rows_per_lane)
     return dealt.join(copies, [*key, "lane"], how).drop("lane")
 
 
@@ -77,4 +98,4 @@ def join_as_of(rows: DataFrame, bars: DataFrame, series: Series, *columns: str)
         .where("asked")
         .select(*key, "bar.*")
     )
-    return rows.join(answers, key, "left")
+    return lookup(rows, answers, key, "left")

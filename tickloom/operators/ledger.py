@@ -9,14 +9,14 @@ into waves that run one after another, each saved before the next starts from it
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import holds, is_positive, or_zero
 from tickloom.functions.orders import SIDES, STARTING_BALANCE
 from tickloom.functions.series import MARKET, Series
 from tickloom.operators.blocks import Blocks
-from tickloom.operators.joins import restrict, union_all
+from tickloom.operators.joins import lookup, restrict, union_all
 from tickloom.session import job_dir, materialize
 
 ACCOUNT_MARKET = ("account_id", *MARKET.keys)
@@ -51,7 +51,7 @@ def execute_orders(
         return _run_wave(orders, opening, starting_cash)
 
     spark, folder = raw.sparkSession, job_dir(raw.sparkSession, "ledger")
-    blocks.assign(orders).drop("continued").write.partitionBy("block").parquet(f"{folder}/orders")
+    blocks.assign(orders).write.partitionBy("block").parquet(f"{folder}/orders")
     waves = spark.read.parquet(f"{folder}/orders")
     for wave in range(blocks.last_block + 1):
         rows = waves.where(F.col("block") == wave).drop("block")
@@ -65,11 +65,10 @@ def execute_orders(
 def _run_wave(orders: DataFrame, opening: DataFrame | None, starting_cash: float) -> DataFrame:
     cash, holding, rows = F.lit(starting_cash), F.lit(0.0), orders
     if opening is not None:
-        accounts = opening.groupBy("account_id").agg(F.max_by("cash", "last_order_id").alias("cash"))
         markets = opening.select(*ACCOUNT_MARKET, "holding", "last_order_id")
         rows = (
-            orders.join(accounts, "account_id", "left")
-            .join(markets, list(ACCOUNT_MARKET), "left")
+            lookup(orders, _account_cash(opening), "account_id", "left")
+            .transform(lookup, markets, ACCOUNT_MARKET, "left")
             .where(~holds(F.col("order_id") <= F.col("last_order_id")))
         )
         cash, holding = F.coalesce("cash", cash), or_zero("holding")
@@ -140,10 +139,14 @@ def balances(executed: DataFrame, opening: DataFrame | None = None) -> DataFrame
     )
 
 
+def _account_cash(market_balances: DataFrame) -> DataFrame:
+    return market_balances.groupBy("account_id").agg(F.max_by("cash", "last_order_id").alias("cash"))
+
+
 def statements(market_balances: DataFrame) -> DataFrame:
     """``balances`` with the account's current cash on each of its markets."""
-    cash = F.max_by("cash", "last_order_id").over(Window.partitionBy("account_id"))
-    return market_balances.withColumn("cash", cash).drop("last_order_id")
+    current = lookup(market_balances.drop("cash"), _account_cash(market_balances), "account_id")
+    return current.select(*market_balances.columns).drop("last_order_id")
 
 
 def account_returns(
@@ -151,7 +154,7 @@ def account_returns(
 ) -> DataFrame:
     """Each account's worth at the last prices and its return; a market without one counts 0."""
     return (
-        market_balances.join(last_prices, list(MARKET.keys), "left")
+        lookup(market_balances, last_prices, MARKET.keys, "left")
         .groupBy("account_id")
         .agg(
             F.max_by("cash", "last_order_id").alias("cash"),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.joins import lookup
 from tickloom.functions.numeric import TOLERANCE, is_finite, or_zero, vote
 from tickloom.functions.text import tokens
 from tickloom.functions.times import DAY_MS, each_between, utc_day
@@ -39,7 +40,7 @@ def article_polarity(raw: DataFrame, words: DataFrame) -> DataFrame:
         .withColumn("title_words", tokens("title"))
         .withColumn("title_length", F.size("title_words"))
         .select(*ARTICLE, "title_length", all_words.alias("position", "word"))
-        .join(lexicon, "word", "left")
+        .transform(lookup, lexicon, "word", "left")
         .groupBy(*ARTICLE)
         .agg(
             or_zero(F.avg("polarity")).alias("polarity"),
@@ -119,13 +120,13 @@ def tfidf(raw: DataFrame, words: DataFrame, min_articles: int = 2, max_percent:
         counts.groupBy("symbol", "term")
         .agg(F.count("*").alias("doc_count"))
         .join(words.where("is_stop").select(F.col("word").alias("term")), "term", "left_anti")
-        .join(articles.groupBy("symbol").agg(F.count("*").alias("article_count")), "symbol")
+        .transform(lookup, articles.groupBy("symbol").agg(F.count("*").alias("article_count")), "symbol")
         .where((holding >= min_articles) & (100 * holding <= max_percent * total))
     )
     weight = F.col("weight")
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*ARTICLE)))
     return (
-        counts.join(vocabulary, ["symbol", "term"])
+        lookup(counts, vocabulary, ["symbol", "term"])
         .withColumn("weight", F.col("term_count") * (F.log((1 + total) / (1 + holding)) + 1))
         .select("symbol", "article_id", "term", "term_count", holding, (weight / length).alias("weight"))
     )

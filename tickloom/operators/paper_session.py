@@ -13,10 +13,10 @@ from tickloom.functions.series import MARKET, Series
 from tickloom.functions.times import HOUR_MS, each_between
 from tickloom.operators.bars import RECENT_BARS, pack, with_returns
 from tickloom.operators.baskets import BASKET
-from tickloom.operators.joins import fan_out_join
+from tickloom.operators.joins import fan_out_join, lookup
 from tickloom.operators.ledger import ACCOUNT_MARKET
 from tickloom.operators.panels import Panel, map_panels
-from tickloom.operators.tasks import Columns, scan_series
+from tickloom.operators.tasks import Columns, scan_series, spread
 from tickloom.operators.weights import max_sharpe_of
 
 # Orders worth less than this are not placed.
@@ -37,7 +37,7 @@ def cycle_targets(
     sessions = orders.groupBy("account_id").agg(
         F.floor(F.min(placed)).alias("first_cycle"), F.floor(F.max(placed)).alias("last_cycle")
     )
-    watched = orders.select(*ACCOUNT_MARKET).distinct().join(sessions, "account_id")
+    watched = lookup(orders.select(*ACCOUNT_MARKET).distinct(), sessions, "account_id")
     demand = watched.groupBy(*MARKET.keys).agg(
         F.min("first_cycle").alias("first_cycle"), F.max("last_cycle").alias("last_cycle")
     )
@@ -100,7 +100,7 @@ def trade_towards(targets: DataFrame, starting_cash: float = STARTING_BALANCE) -
 
     session = Series(("account_id",), ("cycle_time", *MARKET.keys))
     schema = "units double, holding double, cash double, account_value double"
-    return scan_series(targets, session, walk, schema).select(
+    return scan_series(spread(targets, "account_id"), session, walk, schema).select(
         *targets.columns,
         side_of(F.col("units")).alias("side"),
         F.abs("units").alias("amount"),

@@ -8,7 +8,7 @@ from tickloom.functions.orders import COMMISSION_RATE
 from tickloom.functions.series import STOCK, Series
 from tickloom.functions.times import each_between, utc_day
 from tickloom.operators.blocks import Blocks
-from tickloom.operators.joins import join_as_of
+from tickloom.operators.joins import join_as_of, lookup
 from tickloom.session import materialize
 
 HOLDING = ("portfolio_id", "symbol")
@@ -55,7 +55,7 @@ def with_market_impact(orders: DataFrame, returns: DataFrame, coefficient: float
     )
     impact = coefficient * F.col("volatility") * F.sqrt(F.try_divide("quantity", "average_volume"))
     return (
-        orders.join(liquidity, "symbol", "left")
+        lookup(orders, liquidity, "symbol", "left")
         .withColumn("impact", impact)
         .withColumn("adjusted_quantity", F.col("quantity") * (1 - F.col("impact")))
     )
@@ -102,7 +102,7 @@ def daily_values(portfolios: DataFrame, trades: DataFrame, bars: DataFrame) -> D
     holdings = (
         carry_forward(flows, *HOLDING, running="shares")
         .where(F.col("shares") != 0)
-        .join(known_closes, ["symbol", "day"])
+        .transform(lookup, known_closes, ["symbol", "day"])
         .groupBy("portfolio_id", "day")
         .agg(F.sum(F.col("shares") * F.col("close_price")).alias("holdings_value"))
     )

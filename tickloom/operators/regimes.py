@@ -7,6 +7,8 @@ from tickloom.functions.numeric import TOLERANCE, above, flag
 from tickloom.functions.ratios import PERIODS_PER_YEAR
 from tickloom.functions.series import STOCK
 from tickloom.operators import indicators
+from tickloom.operators.indicators import with_indicators
+from tickloom.operators.trailing import with_long_means
 
 # The first bar on which the 50-bar average, the slowest model feature, has a value.
 FIRST_FULL_BAR = 49
@@ -16,28 +18,32 @@ DAILY_INDICATORS = ("close_price", "ret", "volatility", "rsi", "macd", "atr", "a
 
 def all_indicators(returns: DataFrame) -> DataFrame:
     """Add every smoothed, volume and band indicator to stock bars, warm-up rows included."""
-    return (
-        returns.transform(indicators.with_volatility)
-        .transform(indicators.with_bollinger_bands)
-        .transform(indicators.with_volume_flow)
-        .transform(indicators.with_adx)
-        .transform(indicators.with_wilder_indicators)
+    return with_indicators(
+        returns,
+        indicators.volatility(),
+        indicators.bollinger_bands(),
+        indicators.volume_flow(),
+        indicators.adx(),
+        indicators.wilder(),
     )
 
 
-def feature_table(returns: DataFrame) -> DataFrame:
-    """``all_indicators`` after the warm-up, with ``log_ret``, ``squeeze_rank`` and ``regime``.
+def feature_table(returns: DataFrame, *carried: str) -> DataFrame:
+    """The daily indicators after the warm-up, ``log_ret``, ``squeeze_rank``, ``regime`` and ``carried``.
 
     The regime is 1 while the 50-bar average is above the 200-bar one. It and the rank see only
     the rows after the warm-up, so they have a warm-up of their own.
     """
+    log_ret = F.log(F.col("close_price") / F.col("previous_close")).alias("log_ret")
+    regime = flag(above("sma_50", "sma_200")).alias("regime")
     return (
         all_indicators(returns)
         .where(F.col("bar_no") >= indicators.WARM_UP_BARS)
-        .transform(indicators.with_moving_averages, 50, 200)
+        .withColumn("sma_50", STOCK.mean("close_price", 50))
+        .transform(with_long_means, STOCK, 200, sma_200=F.col("close_price"))
+        .select("symbol", "bar_date", *carried, *DAILY_INDICATORS, log_ret, regime, "squeeze")
         .transform(indicators.with_squeeze_rank)
-        .withColumn("log_ret", F.log(F.col("close_price") / F.col("previous_close")))
-        .withColumn("regime", flag(above("sma_50", "sma_200")))
+        .drop("squeeze")
     )
 
 
@@ -66,16 +72,16 @@ def with_regime_signals(features: DataFrame) -> DataFrame:
 
 def with_band_regime(rows: DataFrame) -> DataFrame:
     """Label each row by whether ``ret`` leaves the band of one deviation around the year's mean."""
-    mean, deviation = F.col("mean_ret"), F.col("std_ret")
-    banded = rows.withColumns(
-        {
-            "mean_ret": STOCK.rolling(F.avg, "ret", PERIODS_PER_YEAR),
-            "std_ret": STOCK.rolling(F.stddev_samp, "ret", PERIODS_PER_YEAR),
-        }
+    ret, mean, deviation, year = F.col("ret"), F.col("mean_ret"), F.col("std_ret"), PERIODS_PER_YEAR
+    variance = (F.col("mean_square") - mean * mean) * year / (year - 1)
+    banded = (
+        with_long_means(rows, STOCK, year, mean_ret=ret, mean_square=ret * ret)
+        .withColumn("std_ret", F.sqrt(F.abs(variance)))
+        .drop("mean_square")
     )
     label = (
-        F.when(F.col("ret") > mean + deviation, "Bull")
-        .when(F.col("ret") < mean - deviation, "Bear")
+        F.when(ret > mean + deviation, "Bull")
+        .when(ret < mean - deviation, "Bear")
         .otherwise("Neutral")
     )
     return banded.withColumn("regime", label)

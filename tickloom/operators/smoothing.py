@@ -27,9 +27,9 @@ MACD_SPANS = (12, 26, 9)
 
 @dataclass(frozen=True)
 class Decay:
-    """A total that shrinks by ``rate`` per row and then takes up ``inflow``.
+    """A total that is multiplied by ``rate`` on each row and then takes up ``inflow``.
 
-    Up to row ``start`` inflows add up without shrinking; before that row the total is null.
+    Up to row ``start`` inflows simply add up; before that row the total is null.
     """
 
     inflow: Column
@@ -77,46 +77,48 @@ def macd_histogram(gaps: Mapping[int, Column]) -> Column:
     return distance_to_own_average(fast) - distance_to_own_average(slow)
 
 
-def resuming(rows: DataFrame, total: str, inflow: Column) -> Column:
-    """The inflow of a running total, with the resumed value standing in for everything up to it."""
+def _inflows(rows: DataFrame, decays: Mapping[str, Decay]) -> dict[str, Column]:
+    """Each total's inflow, with a resumed value standing in for everything up to its row."""
     if "resumed" not in rows.columns:
-        return inflow
-    row, anchor = F.col("bar_no"), F.col("resumed.bar_no")
-    return F.when(row == anchor, F.col("resumed")[total]).when(~holds(row < anchor), inflow)
+        return {name: decay.inflow for name, decay in decays.items()}
+    distance = F.col("bar_no") - F.col("resumed.bar_no")
+    on_anchor, after_it = distance == 0, ~holds(distance < 0)
+    return {
+        name: F.when(on_anchor, F.col(f"resumed.{name}")).when(after_it, decay.inflow)
+        for name, decay in decays.items()
+    }
 
 
-def with_decays(rows: DataFrame, series: Series, decays: Mapping[str, Decay]) -> DataFrame:
-    """Add each total under its name. ``rows`` has ``bar_no``, the row's number from 0.
+def with_decays(rows: DataFrame, series: Series, columns: Mapping[str, Decay | Column]) -> DataFrame:
+    """Add each total, and any plain columns beside them. ``rows`` has ``bar_no``, counted from 0.
 
     To continue a series instead of starting it, give its rows ``resumed``: a struct with the
     ``bar_no`` of one of them and the totals on that row. Rows before it then get no totals.
     """
-    if not all(0 < decay.rate < 1 for decay in decays.values()):
+    decays = {name: value for name, value in columns.items() if isinstance(value, Decay)}
+    if not all(0 < decay.rate <= 1 for decay in decays.values()):
         raise ValueError("smoothing needs a period of at least 2")
+    inflows = _inflows(rows, decays)
+    plain = {name: value for name, value in columns.items() if name not in decays}
+    plain |= {name: F.sum(inflows[name]).over(series.so_far) for name in decays if decays[name].rate == 1}
+    decays = {name: decay for name, decay in decays.items() if name not in plain}
+    if not decays:
+        return rows.withColumns(plain)
+
     length = int(math.log(_SMALLEST_POWER, min(decay.rate for decay in decays.values())))
-    slower = {name: d for name, d in decays.items() if d.rate**length > _FORGOTTEN}
-    decays = {name: d for name, d in decays.items() if name not in slower}
-
-    row, step = F.col("bar_no"), F.col("step")
-    segmented = rows.withColumns({"segment": F.floor(row / length), "step": row % length})
-    inside = series.per("segment").so_far
-    earlier = Series(series.keys, ("segment", *series.order)).window
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-
-    def own_part(name: str, decay: Decay) -> Column:
-        arrival = F.when(row < decay.start, decay.start).otherwise(step)
-        inflow = resuming(rows, name, decay.inflow)
-        scaled = F.sum(inflow * F.pow(decay.rate, length // 2 - arrival)).over(inside)
-        return scaled * F.pow(decay.rate, step - length // 2)
-
-    def total(name: str, decay: Decay) -> Column:
-        inherited = F.last(F.when(step == length - 1, F.col(name)), ignorenulls=True).over(earlier)
-        value = F.col(name) + or_zero(inherited * F.pow(decay.rate, step + 1))
-        return F.when(row >= decay.start, value)
-
-    result = (
-        segmented.withColumns({name: own_part(name, decay) for name, decay in decays.items()})
-        .withColumns({name: total(name, decay) for name, decay in decays.items()})
-        .drop("segment", "step")
-    )
+    slower = {name: decay for name, decay in decays.items() if decay.rate**length > _FORGOTTEN}
+    row = F.col("bar_no")
+    step, middle = row % length, length // 2
+    inside, is_last = series.per("segment").so_far, step == length - 1
+    earlier = series.window.rowsBetween(Window.unboundedPreceding, -1)
+    own_parts, totals = {}, {}
+    for name in [name for name in decays if name not in slower]:
+        rate, start, own = decays[name].rate, decays[name].start, F.col(name)
+        arrival = F.when(row < start, start).otherwise(step)
+        scaled = F.sum(inflows[name] * F.pow(rate, middle - arrival)).over(inside)
+        own_parts[name] = scaled * F.pow(rate, step - middle)
+        inherited = F.last(F.when(is_last, own), ignorenulls=True).over(earlier)
+        totals[name] = F.when(row >= start, own + or_zero(inherited * F.pow(rate, step + 1)))
+    segmented = rows.withColumn("segment", F.floor(row / length))
+    result = segmented.withColumns(own_parts).withColumns(totals | plain).drop("segment")
     return with_decays(result, series, slower) if slower else result

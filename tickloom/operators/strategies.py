@@ -33,8 +33,11 @@ class AverageCross(Strategy):
     long_window: int = 50
 
     def measures(self, series: Series) -> dict[str, Column]:
-        lengths = (self.short_window, self.long_window)
-        return {f"mean_{n}": F.avg("close_price").over(series.last(n)) for n in lengths}
+        seen = F.col("bar_no") + 1
+        return {
+            f"mean_{n}": F.sum("close_price").over(series.last(n)) / F.least(seen, F.lit(n))
+            for n in (self.short_window, self.long_window)
+        }
 
     def short_leads(self, from_bar: int) -> Column:
         """Whether the short average is above the long one, false before ``from_bar``."""
@@ -76,7 +79,7 @@ class CloseAboveAverage(Strategy):
     length: int = 20
 
     def measures(self, series: Series) -> dict[str, Column]:
-        return {f"sma_{self.length}": series.rolling(F.avg, "close_price", self.length)}
+        return {f"sma_{self.length}": series.mean("close_price", self.length)}
 
     def signal(self, series: Series) -> Column:
         average = F.col(f"sma_{self.length}")
@@ -134,7 +137,7 @@ def with_adaptive_signal(
         {f"{name}_score": F.col(f"{name}_signal") * F.col("ret") for name in ("ma", "rsi")}
     )
     scored = results.withColumns(
-        {name: series.rolling(F.avg, name, lookback) for name in ("ma_score", "rsi_score")}
+        {name: series.mean(name, lookback) for name in ("ma_score", "rsi_score")}
     )
     rsi_leads = F.col("rsi_score") - F.col("ma_score") > margin
     return scored.withColumns(

@@ -65,7 +65,7 @@ def scan_series(
         ordered = group.sort_by(order)
         return _with_columns(ordered, step(ordered), layout)
 
-    return spread(rows, *series.keys).groupBy(*series.keys).applyInArrow(run, result)
+    return rows.groupBy(*series.keys).applyInArrow(run, result)
 
 
 def matrix(group: pa.Table, name: str) -> np.ndarray:
@@ -82,9 +82,13 @@ def _is_single(value: Any) -> bool:
     return value is None or np.isscalar(value)
 
 
+def _as_array(value: Any, kind: pa.DataType, size: int) -> pa.Array | pa.ChunkedArray:
+    if isinstance(value, pa.Array | pa.ChunkedArray):
+        return value.cast(kind)
+    return pa.repeat(pa.scalar(value, kind), size) if _is_single(value) else pa.array(value, kind)
+
+
 def _with_columns(table: pa.Table, columns: Columns, layout: pa.Schema) -> pa.Table:
-    arrays = table.columns
-    for field in list(layout)[table.num_columns :]:
-        value = columns[field.name]
-        arrays.append(pa.array([value] * len(table) if _is_single(value) else value, field.type))
-    return pa.Table.from_arrays(arrays, schema=layout)
+    added = list(layout)[table.num_columns :]
+    arrays = [_as_array(columns[field.name], field.type, table.num_rows) for field in added]
+    return pa.Table.from_arrays(table.columns + arrays, schema=layout)

@@ -111,7 +111,7 @@ def _start_correction(span: int) -> Column:
 
 
 def _closing_averages(smoothed: DataFrame, blocks: Blocks) -> DataFrame:
-    """The true averages at the end of each continued block, folded over the blocks before it."""
+    """The true averages at the end of each block of a cut market, folded over the blocks before it."""
     ends = {span: F.max_by(F.col("price") - F.col(f"gap_{span}"), "bar_no") for span in MACD_SPANS}
     summary = F.struct(
         F.count("*").alias("size"),
@@ -128,7 +128,7 @@ def _closing_averages(smoothed: DataFrame, blocks: Blocks) -> DataFrame:
         return F.aggregate("recent", F.col("recent")[0]["first_price"], step)
 
     return (
-        smoothed.where("continued")
+        smoothed.where(blocks.is_cut)
         .groupBy(*blocks.within.keys)
         .agg(summary.alias("summary"))
         .withColumn("ticks", F.sum("summary.size").over(blocks.across.so_far))
@@ -143,19 +143,22 @@ def tick_tail_risk(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
     The sketch's rank error is at most 1 / ``accuracy`` of a market's returns.
     """
     ticks = priced_ticks(raw)
+    blocks = Blocks.plan(ticks, TICKS)
     returns = (
-        Blocks.plan(ticks, TICKS)
-        .with_previous(ticks.distinct(), "price")
-        .select(*TICKS.keys, relative_change("price", "previous.price").alias("ret"))
+        blocks.with_previous(ticks.distinct(), "price")
+        .select(*blocks.within.keys, relative_change("price", "previous.price").alias("ret"))
         .where(F.col("ret").isNotNull())
     )
     thresholds = returns.groupBy(*TICKS.keys).agg(
         F.count("*").alias("return_count"),
         F.percentile_approx("ret", TAIL_PROBABILITY, accuracy).alias("var_95"),
+        F.sequence(F.lit(0), F.max("block")).alias("block"),
     )
+    # The mean of equal returns can round to just above them.
+    shortfall = F.least(F.avg("ret"), F.max("ret"))
     return (
-        returns.join(thresholds, list(TICKS.keys))
+        returns.join(thresholds.withColumn("block", F.explode("block")), list(blocks.within.keys))
         .where(F.col("ret") <= F.col("var_95"))
-        .groupBy(*thresholds.columns)
-        .agg(F.count("*").alias("tail_count"), F.least(F.avg("ret"), F.max("ret")).alias("shortfall"))
+        .groupBy(*TICKS.keys, "return_count", "var_95")
+        .agg(F.count("*").alias("tail_count"), shortfall.alias("shortfall"))
     )

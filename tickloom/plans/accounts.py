@@ -11,7 +11,7 @@ from tickloom.operators.ledger import ACCOUNT_MARKET
 from tickloom.operators.ticks import last_prices
 from tickloom.plans.inputs import Inputs
 from tickloom.session import job_dir
-from tickloom.sources.store import KeyedTable, Table, publish
+from tickloom.sources.store import KeyedTable, Table, publish, publish_all
 
 
 def paper_order_ledger(
@@ -22,9 +22,12 @@ def paper_order_ledger(
     raw = Inputs(spark, data_dir).raw("paper_orders")
     executed = publish(ledger.execute_orders(raw, starting_cash=cash), f"{folder}/ledger")
     status = F.col("status")
-    publish(executed.where(status == "invalid").select(*raw.columns, "problem"), f"{folder}/quarantine")
-    publish(executed.where(status == "filled").select(*raw.columns), f"{folder}/trade_history")
-    publish(ledger.statements(ledger.balances(executed)), f"{folder}/balances")
+    publish_all(
+        folder,
+        quarantine=executed.where(status == "invalid").select(*raw.columns, "problem"),
+        trade_history=executed.where(status == "filled").select(*raw.columns),
+        balances=ledger.statements(ledger.balances(executed)),
+    )
     return executed.select("order_id", *ACCOUNT_MARKET, "status", "cash_after", "position_after")
 
 
@@ -56,10 +59,10 @@ def paper_trading_session(
     data, folder = Inputs(spark, data_dir), job_dir(spark, "paper_trading_session", output_dir)
     targets = paper_session.cycle_targets(data.raw("paper_orders"), data.market_bars(), cycle_hours)
     session = publish(paper_session.trade_towards(targets, cash), f"{folder}/session")
-    publish(session.where(F.col("side") != "hold"), f"{folder}/trade_history")
+    traded = F.col("side") != "hold"
     final = [F.max_by(name, "cycle_time").alias(name) for name in ("cash", "account_value")]
-    trade_count = F.count_if(F.col("side") != "hold").alias("trade_count")
-    publish(session.groupBy("account_id").agg(trade_count, *final), f"{folder}/accounts")
+    results = session.groupBy("account_id").agg(F.count_if(traded).alias("trade_count"), *final)
+    publish_all(folder, trade_history=session.where(traded), accounts=results)
     return session
 
 

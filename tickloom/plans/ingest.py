@@ -19,7 +19,7 @@ from tickloom.plans.inputs import Inputs
 from tickloom.session import job_dir, materialize
 from tickloom.sources.formats import CSV
 from tickloom.sources.order_log import parse_lines
-from tickloom.sources.store import KeyedTable, Table, publish
+from tickloom.sources.store import KeyedTable, Table, publish, publish_all
 from tickloom.streaming.history import IndicatorHistory
 
 HISTORY_START = datetime(2022, 1, 1)
@@ -153,7 +153,7 @@ def daily_market_update(
     raw = Inputs(spark, data_dir).raw("stock_bars")
     is_update = F.col("fetched_at") >= instant(first_update)
     for label, load in {"initial": raw.where(~is_update), **_loads(raw.where(is_update), loads)}.items():
-        if not history.indicators.has(label):
+        if not history.has(label):
             history.merge(load, label)
     stored = history.indicators.read().where(F.col("bar_no") >= WARM_UP_BARS)
     return stored.select("symbol", "bar_date", *DAILY_INDICATORS)
@@ -164,9 +164,10 @@ def order_log_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | No
     folder = job_dir(spark, "order_log_ingest", output_dir)
     lines = materialize(parse_lines(Inputs(spark, data_dir).raw("order_log_lines")))
     broken = F.col("problem").isNotNull()
-    events = publish(lines.where(~broken).drop("raw_line", "problem"), f"{folder}/events")
-    quarantine = publish(
-        lines.where(broken).select("line_id", "run_id", "problem", "raw_line"), f"{folder}/quarantine"
+    events, quarantine = publish_all(
+        folder,
+        events=lines.where(~broken).drop("raw_line", "problem"),
+        quarantine=lines.where(broken).select("line_id", "run_id", "problem", "raw_line"),
     )
     return events.unionByName(quarantine, allowMissingColumns=True).select(*lines.drop("raw_line").columns)
 

@@ -12,6 +12,7 @@ from tickloom.operators.factors import company_profile
 from tickloom.operators.news import article_polarity, sentiment_per_symbol
 from tickloom.operators.panels import portfolio_members
 from tickloom.operators.positions import final_positions, stock_trades
+from tickloom.operators.tasks import spread
 from tickloom.sources.tables import read_table
 
 
@@ -32,7 +33,7 @@ class Inputs:
 
     def market_returns(self) -> DataFrame:
         """Clean hourly crypto bars with their numbers and returns."""
-        return with_returns(self.market_bars(), MARKET)
+        return with_returns(spread(self.market_bars(), *MARKET.keys), MARKET)
 
     def stock_bars(self) -> DataFrame:
         """Clean daily stock bars."""
@@ -40,7 +41,7 @@ class Inputs:
 
     def stock_returns(self) -> DataFrame:
         """Clean daily stock bars with their numbers and returns."""
-        return with_returns(self.stock_bars(), STOCK)
+        return with_returns(spread(self.stock_bars(), *STOCK.keys), STOCK)
 
     def bot_trades(self) -> DataFrame:
         """The usable trades of the crypto bots."""

@@ -38,4 +38,5 @@ _EXACT_CSV = {
 PARQUET = FileFormat("parquet")
 JSON = FileFormat("json", _MICROSECONDS)
 CSV = FileFormat("csv", {**_EXACT_CSV, "header": "true"})
-HEADERLESS_CSV = FileFormat("csv", _EXACT_CSV)
+# Without a header the reader would take its line ending from a break inside the first record.
+HEADERLESS_CSV = FileFormat("csv", {**_EXACT_CSV, "lineSep": "\n"})

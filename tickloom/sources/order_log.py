@@ -37,22 +37,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("raw_line")
 
-    def field(name: str) -> Column:
-        text = F.get("fields", FIELDS.index(name))
+    def unquoted(text: Column) -> Column:
         inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-        return F.when(~text.isin("", '""'), F.when(text.startswith('"'), inner).otherwise(text))
+        return F.when(text.startswith('"'), inner).otherwise(text)
+
+    def field(name: str) -> Column:
+        return F.nullif(F.get("fields", FIELDS.index(name)), F.lit(""))
 
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    fields = F.when(~line.contains('"'), F.split(line, ","))
     texts = (
         lines.where((line != "") & ~line.startswith(f"{FIELDS[0]},"))
-        .withColumn("fields", F.when(line.rlike(_LINE), fields))
+        .withColumn("fields", fields.when(line.rlike(_LINE), F.transform(quoted, unquoted)))
         .withColumns({name: field(name) for name in ("time", "strategy", "symbol", "status", *NUMBERS)})
         .withColumns({"side": F.lower(field("side")), "order_type": field("type")})
         .withColumn("event_time", _instant(F.col("time")))
     )
     unfilled = F.col("price").isNull() | F.col("filled_quantity").isNull()
     problem = (
-        F.when(F.col("fields").isNull(), "fields")
+        F.when(~holds(F.array_size("fields") == len(FIELDS)), "fields")
         .when(F.col("event_time").isNull(), "time")
         .when(~holds(F.col("side").isin(*SIDES)), "side")
         .when(~F.least(*[F.col(name).rlike(_NUMBER) for name in NUMBERS]), "number")
@@ -60,11 +63,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     values = {n: F.col(n) for n in ("event_time", "strategy", "symbol", "side", "order_type", "status")}
     values |= {name: F.col(name).try_cast("double") for name in NUMBERS}
-    return texts.withColumn("problem", problem).select(
-        *lines.columns,
-        "problem",
-        *[F.when(F.col("problem").isNull(), value).alias(name) for name, value in values.items()],
-    )
+    event = [F.when(F.col("problem").isNull(), value).alias(name) for name, value in values.items()]
+    # Filters do not move through a generator. Without it, one on ``problem`` would be rewritten in
+    # terms of the raw line and parse it again for every field that it mentions.
+    parsed = F.inline(F.array(F.struct("problem", *event)))
+    return texts.withColumn("problem", problem).select(*lines.columns, parsed)
 
 
 def format_events(events: DataFrame, strategy: str) -> DataFrame:

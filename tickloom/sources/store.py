@@ -6,12 +6,14 @@ deleted. A table has one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.joins import latest_per_key, restrict
+from tickloom.operators.joins import latest_per_key, lookup, restrict
+from tickloom.session import concurrently
 from tickloom.sources.formats import PARQUET, FileFormat
 
 _SNAPSHOT = "snapshot"
@@ -22,22 +24,22 @@ _WITHDRAWN = "_withdrawn"
 Scope = Callable[[DataFrame], DataFrame]
 
 
-def among(keys: DataFrame) -> Scope:
-    """The rows that agree with some row of ``keys``."""
-    return lambda rows: restrict(rows, keys)
+def _not_before(rows: DataFrame, starts: DataFrame, time: str) -> DataFrame:
+    """A filter that reaches the scan, so that files with only older rows are skipped."""
+    return rows.where(F.col(time) >= starts.agg(F.min(time)).scalar())
 
 
-def since(starts: DataFrame, time: str) -> Scope:
-    """The rows of the series in ``starts`` from each one's ``time`` on.
+def among(keys: DataFrame, time: str | None = None) -> Scope:
+    """The rows that agree with some row of ``keys``, one column of which may be their ``time``."""
+    return lambda rows: restrict(_not_before(rows, keys, time) if time else rows, keys)
 
-    The earliest start is pushed into the scan, so files that hold only older rows are skipped.
-    """
-    keys = starts.drop(time).columns
-    earliest = starts.agg(F.min(time)).scalar()
+
+def since(starts: DataFrame, time: str) -> Scope:
+    """The rows of the series in ``starts`` from each one's ``time`` on."""
 
     def scope(rows: DataFrame) -> DataFrame:
-        recent = rows.where(F.col(time) >= earliest)
-        matched = recent.join(starts.withColumnRenamed(time, "_start"), keys)
+        keys = starts.drop(time).columns
+        matched = lookup(_not_before(rows, starts, time), starts.withColumnRenamed(time, "_start"), keys)
         return matched.where(F.col(time) >= F.col("_start")).select(*rows.columns)
 
     return scope
@@ -204,3 +206,9 @@ def _standing(rows: DataFrame) -> DataFrame:
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as the new content of the table at ``path`` and return them from there."""
     return Table(rows.sparkSession, path).replace(rows)
+
+
+def publish_all(folder: str, **tables: DataFrame) -> list[DataFrame]:
+    """``publish`` several independent tables at once, each under its name in ``folder``."""
+    spark = next(iter(tables.values())).sparkSession
+    return concurrently(spark, [partial(publish, rows, f"{folder}/{name}") for name, rows in tables.items()])

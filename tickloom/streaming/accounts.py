@@ -12,7 +12,7 @@ from tickloom.operators.alerts import large_order_alerts, with_message
 from tickloom.operators.bars import clean_candles, last_bars
 from tickloom.operators.joins import union_all
 from tickloom.operators.ledger import ACCOUNT_MARKET
-from tickloom.session import job_dir, materialize
+from tickloom.session import concurrently, job_dir, materialize
 from tickloom.sources.store import KeyedTable, Table, among, since
 from tickloom.streaming.history import TradeHistory, first_times
 from tickloom.streaming.runner import DELIVERIES, on_each_batch, replay_tables
@@ -157,8 +157,13 @@ def keep_circuit_breaker(candles: DataFrame, trades: DataFrame, folder: str) ->
     breaches = KeyedTable(spark, f"{folder}/breaches", [*ACCOUNT_MARKET, "checked_at"])
 
     def handle(label: str, raw_candles: DataFrame, raw_trades: DataFrame) -> None:
-        new_bars = bars.upsert(clean_candles(raw_candles), label)
-        new_trades = history.merge(bot_trades.usable_trades(raw_trades), label)
+        new_bars, new_trades = concurrently(
+            spark,
+            [
+                lambda: bars.upsert(clean_candles(raw_candles), label),
+                lambda: history.merge(bot_trades.usable_trades(raw_trades), label),
+            ],
+        )
         ending_then = new_trades.withColumn(MARKET.time, plus_seconds("traded_at", -guards.BAR_SECONDS))
         starts = materialize(first_times(union_all([new_bars, ending_then]), MARKET))
 

@@ -4,6 +4,7 @@ No row is ever too late, so there is no watermark. Instead each load finds where
 in every series and reads back only what lies after that, plus the context that it needs.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from tickloom.operators.bot_trades import LINK, TRADES, latest_trades, with_prof
 from tickloom.operators.indicators import RUNNING_TOTALS, WARM_UP_BARS
 from tickloom.operators.joins import union_all
 from tickloom.operators.regimes import DAILY_INDICATORS, all_indicators
-from tickloom.session import materialize
+from tickloom.session import concurrently, materialize
 from tickloom.sources.store import KeyedTable, Scope, among, since
 
 
@@ -50,33 +51,39 @@ class BarHistory:
         self._series = series
         self._lookback = lookback
 
-    def merge(self, bars: DataFrame, label: str) -> Revision:
-        """Store clean ``bars`` under ``label`` and return what has to be recomputed."""
+    def merge[T](self, bars: DataFrame, label: str, update: Callable[[Revision], T]) -> T:
+        """Store clean ``bars`` under ``label`` and let ``update`` redo what they change."""
         series, keys, time = self._series, list(self._series.keys), F.col(self._series.time)
-        changes = first_times(self.bars.upsert(bars, label), series)
+        stored = self.bars.upsert(bars, label)
+        changes = first_times(stored, series).withColumn("changed_from", time)
         if self._marks.exists:
-            marked = changes.join(self._marks.read(), keys, "left")
+            passed = F.filter("marks", lambda mark: mark <= time)
+            start = F.coalesce(F.try_element_at(passed, F.lit(-2)), F.least(F.get("marks", 0), time))
+            plan = materialize(changes.join(self._marks.read(), keys, "left").withColumn(series.time, start))
+            stored = materialize(self.bars.read(since(plan.select(*keys, time), series.time)))
         else:
-            marked = changes.withColumn("marks", F.array(time))
-        passed = F.filter("marks", lambda mark: mark <= time)
-        start = F.coalesce(F.try_element_at(passed, F.lit(-2)), F.least(F.get("marks", 0), time))
-        plan = materialize(
-            marked.select(*keys, "marks", time.alias("changed_from"), start.alias(series.time))
-        )
-        recent = self.bars.read(since(plan.select(*keys, time), series.time))
-        context = materialize(recent.join(plan.select(*keys, "changed_from"), keys))
+            plan = changes.withColumn("marks", F.array(time))
+
+        starts = plan.select(*keys, "changed_from")
+        scope = since(starts.withColumnRenamed("changed_from", series.time), series.time)
+        revision = Revision(stored.join(starts, keys), scope)
+        tasks = [lambda: update(revision), lambda: self._renew_marks(plan, stored, label)]
+        return concurrently(bars.sparkSession, tasks)[0]
 
+    def _renew_marks(self, plan: DataFrame, context: DataFrame, label: str) -> None:
+        keys, time = list(self._series.keys), F.col(self._series.time)
         renewed = (
-            context.withColumn("index", series.index())
+            context.withColumn("index", self._series.index())
             .where(F.col("index") % self._lookback == 0)
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_list(time)).alias("renewed"))
         )
-        kept = F.coalesce(F.filter("marks", lambda mark: mark < time), F.array())
-        marks = plan.join(renewed, keys).select(*keys, F.concat(kept, "renewed").alias("marks"))
-        self._marks.upsert(marks, label)
-        starts = plan.select(*keys, F.col("changed_from").alias(series.time))
-        return Revision(context, since(starts, series.time))
+        marks = F.concat(F.coalesce(F.filter("marks", lambda mark: mark < time), F.array()), "renewed")
+        self._marks.upsert(plan.join(renewed, keys).select(*keys, marks.alias("marks")), label)
+
+    def has(self, label: str) -> bool:
+        """Whether the load with this label has been stored and marked."""
+        return self._marks.has(label)
 
 
 class IndicatorHistory:
@@ -87,15 +94,25 @@ class IndicatorHistory:
         self._history = BarHistory(spark, folder, STOCK, WARM_UP_BARS + 1)
         self.indicators = KeyedTable(spark, f"{folder}/indicators", ["symbol", "bar_date"])
 
+    def has(self, label: str) -> bool:
+        """Whether the load with this label has been applied completely."""
+        return self._history.has(label) and self.indicators.has(label)
+
     def merge(self, raw: DataFrame, label: str) -> DataFrame:
         """Apply a load of raw stock bars, and return the indicator rows that it wrote."""
-        context = self._history.merge(clean_stock_bars(raw), label).bars
+
+        def update(revision: Revision) -> DataFrame:
+            return self.indicators.upsert(self._continue(revision.bars), label)
+
+        return self._history.merge(clean_stock_bars(raw), label, update)
+
+    def _continue(self, context: DataFrame) -> DataFrame:
         unchanged = F.col("bar_date") < F.col("changed_from")
         rows = with_returns(context, STOCK)
         if self.indicators.exists:
             anchors = context.where(unchanged).groupBy("symbol").agg(F.max("bar_date").alias("bar_date"))
             states = (
-                among(anchors)(self.indicators.read(since(anchors, "bar_date")))
+                self.indicators.read(among(materialize(anchors), "bar_date"))
                 .where(F.col("bar_no") >= WARM_UP_BARS)
                 .select("symbol", F.struct("bar_no", *RUNNING_TOTALS).alias("resumed"))
             )
@@ -103,7 +120,7 @@ class IndicatorHistory:
             rows = rows.join(states, "symbol", "left")
             rows = rows.withColumn("bar_no", (F.col("bar_no") + or_zero(skipped)).cast("int"))
         columns = dict.fromkeys(("symbol", "bar_date", "bar_no", *DAILY_INDICATORS, *RUNNING_TOTALS))
-        return self.indicators.upsert(all_indicators(rows).where(~unchanged).select(*columns), label)
+        return all_indicators(rows).where(~unchanged).select(*columns)
 
 
 class TradeHistory:

@@ -15,7 +15,7 @@ from tickloom.operators.bars import clean_stock_bars, last_bars, with_returns
 from tickloom.operators.brackets import propose_brackets
 from tickloom.operators.joins import union_all
 from tickloom.operators.positions import HOLDING, final_positions, stock_trades
-from tickloom.session import job_dir, materialize
+from tickloom.session import concurrently, job_dir, materialize
 from tickloom.sources import trade_report
 from tickloom.sources.formats import HEADERLESS_CSV
 from tickloom.sources.store import KeyedTable, Table, among, since
@@ -73,10 +73,13 @@ def keep_news_signals(bars: DataFrame, articles: DataFrame, folder: str) -> Data
 
     def handle(label: str, raw_bars: DataFrame, raw_articles: DataFrame) -> None:
         dated = news.scored_headlines(raw_articles).withColumn("published_on", utc_day("published_at"))
-        changes = [
-            stored_bars.upsert(clean_stock_bars(raw_bars), label),
-            headlines.upsert(dated, label).withColumnRenamed("published_on", "bar_date"),
-        ]
+        changes = concurrently(
+            spark,
+            [
+                lambda: stored_bars.upsert(clean_stock_bars(raw_bars), label),
+                lambda: headlines.upsert(dated, label).withColumnRenamed("published_on", "bar_date"),
+            ],
+        )
         starts = materialize(first_times(union_all(changes), STOCK))
         reach = starts.select("symbol", F.date_sub("bar_date", news.HEADLINE_DAYS).alias("published_on"))
         changed = since(starts, "bar_date")
@@ -147,15 +150,18 @@ def keep_risk_monitor(
     positions = KeyedTable(spark, f"{folder}/positions", HOLDING)
     risk, alerts = _risk(spark, folder), Table(spark, f"{folder}/alerts")
 
-    def handle(label: str, raw_bars: DataFrame, raw_reports: DataFrame) -> None:
-        repriced = stored_bars.upsert(clean_stock_bars(raw_bars), label).select("symbol")
+    def book(raw_reports: DataFrame, label: str) -> DataFrame:
         changes = stock_trades(raw_reports).select(*HOLDING, "change")
         if positions.exists:
             before = positions.read(among(changes.select(*HOLDING)))
             changes = changes.unionByName(before.withColumnRenamed("shares", "change"))
-        traded = positions.upsert(final_positions(changes), label)
+        return positions.upsert(final_positions(changes), label)
 
-        touched = union_all([traded, positions.read(among(repriced))]).select("portfolio_id")
+    def handle(label: str, raw_bars: DataFrame, raw_reports: DataFrame) -> None:
+        repriced, traded = concurrently(
+            spark, [lambda: stored_bars.upsert(clean_stock_bars(raw_bars), label), lambda: book(raw_reports, label)]
+        )
+        touched = union_all([traded, positions.read(among(repriced.select("symbol")))]).select("portfolio_id")
         affected = among(materialize(touched.distinct()))
         held = positions.read(affected)
         returns = materialize(with_returns(stored_bars.read(among(held.select("symbol"))), STOCK))
