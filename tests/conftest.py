@@ -1,14 +1,16 @@
 """One Spark session, and one run of each job on each data set, shared by all tests."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
-from tests.jobs import Result, Run
+from tests.jobs import CRASH_MESSAGE, CRASHING, Result, Run
 from tests.plain.data import Tables
 from tickloom.operators.blocks import MIN_ROWS_SETTING
+from tickloom.sources.formats import FileFormat
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +21,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
@@ -46,7 +49,24 @@ def tables(data_sets):
 
 
 @pytest.fixture(scope="session")
-def runs(request, spark, data_sets, tmp_path_factory):
+def crashing_writes():
+    write = FileFormat.write
+
+    def write_or_crash(file_format, rows, path):
+        part = Path(path)
+        if CRASHING in part.parts and path.endswith("-batch-1") and not any(part.parent.glob("*-batch-1")):
+            part.mkdir(parents=True)
+            (part / "part-0.parquet").write_text("cut off")
+            raise OSError(CRASH_MESSAGE)
+        write(file_format, rows, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(FileFormat, "write", write_or_crash)
+        yield
+
+
+@pytest.fixture(scope="session")
+def runs(request, spark, data_sets, tmp_path_factory, crashing_writes):
     """Start the jobs of all selected tests ahead of time; on so few rows each mostly waits."""
     wanted = (getattr(item, "callspec", None) for item in request.session.items)
     planned: list[Run] = [spec.params["result"] for spec in wanted if spec and "result" in spec.params]

@@ -12,6 +12,10 @@ from pyspark.sql import SparkSession
 from tests.plain.data import Tables, records
 from tickloom.sources.store import KeyedTable, Table
 
+# Below a folder of this name, every table's first write of the second batch fails halfway.
+CRASHING = "crashing"
+CRASH_MESSAGE = "simulated crash"
+
 
 @dataclass
 class Result:

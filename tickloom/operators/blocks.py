@@ -30,9 +30,9 @@ _PROBES_PER_BLOCK = 32
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def block_size(spark: SparkSession, total_rows: int) -> int:
+def block_size(spark: SparkSession, total_rows: int, stretch: int = 1) -> int:
     """How many rows of one key a task should get: a fraction of an average shuffle partition."""
-    smallest = int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
+    smallest = stretch * int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
     return max(smallest, total_rows // (_BLOCKS_PER_PARTITION * shuffle_partitions(spark)))
 
 
@@ -52,12 +52,12 @@ class Blocks:
 
     @classmethod
     def plan(cls, rows: DataFrame, series: Series, stretch: int = 1) -> "Blocks":
-        """Choose cuts for blocks of ``stretch`` times the usual size.
+        """Choose the cuts; ``stretch`` multiplies the length below which a series is left whole.
 
         This reads only the key and order columns and shuffles only a few probes per block.
         """
         total = rows.count()
-        size = stretch * block_size(rows.sparkSession, total)
+        size = block_size(rows.sparkSession, total, stretch)
         if total <= size:
             return cls(series)
 

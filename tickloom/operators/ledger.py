@@ -23,8 +23,8 @@ ACCOUNT_MARKET = ("account_id", *MARKET.keys)
 MILESTONE_PCT = 10
 
 _ORDERS = Series(("account_id",), ("order_id",))
-# Waves gain no parallelism, so they are made much longer than the blocks of other scans.
-_BLOCKS_PER_WAVE = 40
+# Waves gain no parallelism, so an account is cut much later than the series of other scans.
+_WAVE_STRETCH = 40
 
 
 def screen_orders(raw: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def execute_orders(
 
     ``opening`` holds the ``balances`` that earlier orders left; orders that it covers are skipped.
     """
-    blocks = Blocks.plan(raw, _ORDERS, _BLOCKS_PER_WAVE)
+    blocks = Blocks.plan(raw, _ORDERS, _WAVE_STRETCH)
     orders = screen_orders(raw.distinct())
     if blocks.cuts is None:
         return _run_wave(orders, opening, starting_cash)

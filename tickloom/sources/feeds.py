@@ -25,23 +25,30 @@ def _read(spark: SparkSession, source: FileFormat, schema: str, path: str, **opt
     return FileFormat(source.name, options).read(spark, f"{schema}, unreadable string", path)
 
 
+def _requiring(rows: DataFrame, *names: str) -> DataFrame:
+    """Count a row as unreadable too if it lacks one of the columns that identify it."""
+    incomplete = F.array_contains(F.array(*map(F.isnull, names)), True)
+    return rows.withColumn("unreadable", F.coalesce("unreadable", F.when(incomplete, F.to_json(F.struct("*")))))
+
+
 def read_stock_bar_files(spark: SparkSession, path: str) -> DataFrame:
     """CSV files with a header and the columns of ``stock_bars``."""
-    return _read(spark, CSV, SCHEMAS["stock_bars"], path)
+    return _requiring(_read(spark, CSV, SCHEMAS["stock_bars"], path), "row_id", "bar_date")
 
 
 def read_news_responses(spark: SparkSession, path: str) -> DataFrame:
     """JSON lines that each hold a symbol and its articles, as rows like ``news_articles``."""
     responses = _read(spark, JSON, NEWS_RESPONSE, path)
     delivered = responses.where(F.col("unreadable").isNotNull() | (F.size("articles") > 0))
-    return delivered.select("symbol", F.inline_outer("articles"), "unreadable")
+    articles = delivered.select("symbol", F.inline_outer("articles"), "unreadable")
+    return _requiring(articles, "article_id", "symbol")
 
 
 def read_candle_responses(spark: SparkSession, path: str) -> DataFrame:
     """JSON lines that each hold one poll of a market, as rows like ``candles``."""
     responses = _read(spark, JSON, CANDLE_RESPONSE, path)
     delivered = responses.where(F.col("unreadable").isNotNull() | (F.size("rows") > 0))
-    return delivered.withColumn("row", F.explode_outer("rows")).select(
+    candles = delivered.withColumn("row", F.explode_outer("rows")).select(
         F.col("poll_id").alias("row_id"),
         "venue",
         "symbol",
@@ -50,8 +57,10 @@ def read_candle_responses(spark: SparkSession, path: str) -> DataFrame:
         "fetched_at",
         "unreadable",
     )
+    return _requiring(candles, "row_id", "venue", "symbol", "open_ms")
 
 
 def read_run_configs(spark: SparkSession, path: str, one_per_file: bool = False) -> DataFrame:
     """JSON run configurations, one per line or one per file, as rows like ``portfolios``."""
-    return _read(spark, JSON, SCHEMAS["portfolios"], path, multiLine=str(one_per_file).lower())
+    configs = _read(spark, JSON, SCHEMAS["portfolios"], path, multiLine=str(one_per_file).lower())
+    return _requiring(configs, "portfolio_id", "symbols", "start_date", "end_date")
