@@ -75,6 +75,21 @@ def trade_performance(tables):
         yield account, *_performance(trades.get(account, []))
 
 
+def trade_profit_history(tables):
+    totals = Counter()
+    for t in tables.bot_trades:
+        totals[t.account_id] += t.profit
+        yield t.trade_id, t.account_id, t.venue, t.symbol, t.traded_at, t.side, t.price, t.profit, totals[t.account_id]
+
+
+def stop_breaches(tables):
+    for t in tables.bot_trades:
+        for tick in tables.ticks.get((t.venue, t.symbol), [])[-1:]:
+            if finite(t.stop_loss) and (tick.price - t.stop_loss) * t.units <= 0:
+                market = t.account_id, t.venue, t.symbol
+                yield t.trade_id, *market, t.side, t.stop_loss, tick.price, (tick.price - t.price) * t.units
+
+
 def stream_performance_updates(tables):
     for account, trades in grouped(tables.bot_trades, "account_id").items():
         for hour in {t.hour for t in trades}:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import lookup
-from tickloom.functions.numeric import holds, is_positive, logistic, or_zero
+from tickloom.functions.numeric import finite_or_null, holds, is_positive, logistic, or_zero
 from tickloom.functions.orders import SIDES, STARTING_BALANCE, by_side
 from tickloom.functions.series import MARKET, Series
 from tickloom.functions.times import each_between, utc_day, utc_hour
@@ -37,6 +37,13 @@ def with_profit(trades: DataFrame) -> DataFrame:
     return linked.drop("block").withColumn("profit", profit)
 
 
+def running_profit(trades: DataFrame) -> DataFrame:
+    """Each trade with its ``profit`` and the account's ``total_profit`` over all markets so far."""
+    account = Series(("account_id",), TRADES.order)
+    profits = with_profit(trades).select("trade_id", *ACCOUNT_MARKET, "traded_at", "side", "price", "profit")
+    return Blocks.plan(trades, account).with_running_sums(profits, {"total_profit": F.col("profit")})
+
+
 def latest_trades(trades: DataFrame) -> DataFrame:
     """Each account's last trade in each market."""
     last = F.max(F.struct(*LINK)).alias("last")
@@ -124,6 +131,15 @@ def daily_losses(profits: DataFrame, limit: float = DAILY_LOSS_LIMIT) -> DataFra
     )
 
 
+def breached_stops(trades: DataFrame, last_prices: DataFrame) -> DataFrame:
+    """The trades whose recorded stop the market's last price has reached, with their open profit."""
+    price, stop = F.col("last_price"), finite_or_null("stop_loss")
+    reached = F.when(F.col("side") == "buy", price <= stop).otherwise(price >= stop)
+    open_profit = ((price - F.col("price")) * _signed_size()).alias("open_profit")
+    priced = lookup(trades, last_prices, MARKET.keys).where(reached)
+    return priced.select("trade_id", *ACCOUNT_MARKET, "side", "stop_loss", price, open_profit)
+
+
 def net_holdings(trades: DataFrame) -> DataFrame:
     """Bought minus sold size, as ``quantity``, per account and market."""
     return trades.groupBy(*ACCOUNT_MARKET).agg(F.sum(_signed_size()).alias("quantity"))

@@ -85,6 +85,17 @@ def trade_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return bot_trades.account_performance(bot_trades.with_profit(data.bot_trades()), accounts)
 
 
+def trade_profit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bot trade with its own profit and its account's profit so far."""
+    return bot_trades.running_profit(Inputs(spark, data_dir).bot_trades())
+
+
+def stop_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bot trades whose stop-loss is breached at their market's current price."""
+    data = Inputs(spark, data_dir)
+    return bot_trades.breached_stops(data.bot_trades(), last_prices(data.raw("ticks")))
+
+
 def trade_exit_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every bot trade, the first later tick that hits its stop-loss or take-profit."""
     data = Inputs(spark, data_dir)

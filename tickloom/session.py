@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream materialises intermediate results in every batch; let Spark drop the unused ones.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Window-heavy plans generate far more than the default hundred classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams that remember ids keep them on disk rather than on the heap.
