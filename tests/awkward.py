@@ -76,7 +76,9 @@ def candles(random):
         for n, close in enumerate(closes.round(3)):
             if n < 3 or random.random() > 0.03:
                 volume = 0.0 if market == MARKETS[2] else round(random.uniform(1, 900), 1)
-                rows += _deliveries(random, (*market, _millis(start + n * HOUR)), start + n * HOUR, close, volume)
+                rows += _deliveries(
+                    random, (*market, _millis(start + n * HOUR)), start + n * HOUR, close, volume
+                )
     return _numbered(rows + [rows[200]] * 300)
 
 
@@ -88,7 +90,9 @@ def ticks(random):
         prices = np.full(count, 0.1) if market == MARKETS[2] else _walk(random, count, step=0.003).round(2)
         for ms, price in zip(times, prices):
             wild = price * 1000 if random.random() < 0.001 else price
-            rows.append((len(rows), *market, ms, _sometimes_broken(random, wild), _sometimes_broken(random, 2.5)))
+            rows.append(
+                (len(rows), *market, ms, _sometimes_broken(random, wild), _sometimes_broken(random, 2.5))
+            )
     rows = [(tick_id, *row[1:]) for tick_id, row in zip(random.permutation(len(rows)) - 5, rows)]
     return rows + rows[::17] + [rows[500]] * 400
 
@@ -100,20 +104,28 @@ def paper_orders(random):
         amount, price = _pick(random, [5.0, 10.0, 10.0, 90.5, 1500.0]), round(random.uniform(40, 60), 2)
         market = _pick(random, [*MARKETS, MARKETS[0], ("north", "aaa/usd")])
         order = _pick(random, sides), _sometimes_broken(random, amount), _sometimes_broken(random, price)
-        rows.append((n * 7, _pick(random, [1, 1, 1, 2, 3]), *market, *order, WEEK + random.uniform(0, 100) * HOUR))
+        rows.append(
+            (n * 7, _pick(random, [1, 1, 1, 2, 3]), *market, *order, WEEK + random.uniform(0, 100) * HOUR)
+        )
     return rows + rows[::9]
 
 
 def bot_trades(random):
     books = [(1, 0)] * 12 + [(1, 1), (1, 2), (2, 0), (2, 1), (2, 3), (3, 2), (3, 4), (4, 1)]
-    rows = [(1000, 9, *MARKETS[0], "BUY", 50.0, 1.0, None, WEEK), (1001, 4, "west", "NEW", "buy", 1.0, 1.0, 0.5, WEEK)]
+    rows = [
+        (1000, 9, *MARKETS[0], "BUY", 50.0, 1.0, None, WEEK),
+        (1001, 4, "west", "NEW", "buy", 1.0, 1.0, 0.5, WEEK),
+    ]
     for trade_id in random.permutation(450):
         account, market = _pick(random, books)
         price = 0.1 if market == 2 else round(random.uniform(42, 58), 2)
-        moment = WEEK + _pick(random, [random.uniform(0, 50), random.uniform(100, 170), random.integers(30).item()]) * HOUR
+        hours = [random.uniform(0, 50), random.uniform(100, 170), random.integers(30).item()]
+        moment = WEEK + _pick(random, hours) * HOUR
         stop = _sometimes_broken(random, price * _pick(random, [0.8, 0.98, 1.02, 1.2]), 0.2)
         fill = _sometimes_broken(random, price), _sometimes_broken(random, round(random.uniform(1, 40), 1))
-        rows.append((trade_id, account, *MARKETS[market], _pick(random, ["buy", "sell"]), *fill, stop, moment))
+        rows.append(
+            (trade_id, account, *MARKETS[market], _pick(random, ["buy", "sell"]), *fill, stop, moment)
+        )
     return rows
 
 
@@ -131,7 +143,9 @@ def stock_bars(random):
         for n, (day, close) in enumerate(zip(TRADING_DAYS[-len(prices) :], prices)):
             if symbol not in ("BBB", "JUMPY", "^BROAD") or random.random() > 0.01:
                 volume = 0 if close == prices[n - 1] else int(random.lognormal(13.8, 0.7))
-                rows += _deliveries(random, (symbol, day), datetime.combine(day, time(21), timezone.utc), close, volume)
+                rows += _deliveries(
+                    random, (symbol, day), datetime.combine(day, time(21), timezone.utc), close, volume
+                )
     return _numbered(rows + [rows[300]] * 500)
 
 
@@ -152,13 +166,21 @@ def portfolios(random):
 
 
 def trade_reports(random):
-    books = [(1, "AAA")] * 25 + [(1, "JUMPY")] * 10 + [(2, "JUMPY"), (2, "BBB"), (3, ""), (3, QUOTED), (4, "FLAT")]
+    books = (
+        [(1, "AAA")] * 25
+        + [(1, "JUMPY")] * 10
+        + [(2, "JUMPY"), (2, "BBB"), (3, ""), (3, QUOTED), (4, "FLAT")]
+    )
     books += [(5, "DOWN"), (6, "BBB"), (7, "ONE"), (7, "SHORT"), (8, "TWIN"), (8, "NONE"), (99, "AAA")]
     rows = []
     for report_id in random.permutation(400):
         day = TRADING_DAYS[0] + int(random.integers(-10, 800)) * DAY
-        moment = datetime.combine(day, _pick(random, [time(0), time(15), time(23, 59, 59, 999_999)]), timezone.utc)
-        order = _pick(random, ["BUY"] * 6 + ["SELL"] * 3 + ["buy"]), _pick(random, [0, -3, 1, 75, 101, 300, 555])
+        moment = datetime.combine(
+            day, _pick(random, [time(0), time(15), time(23, 59, 59, 999_999)]), timezone.utc
+        )
+        order = (
+            _pick(random, ["BUY"] * 6 + ["SELL"] * 3 + ["buy"]), _pick(random, [0, -3, 1, 75, 101, 300, 555])
+        )
         rows.append((report_id, *_pick(random, books), *order, _sometimes_broken(random, 49.99, 0.2), moment))
     return rows + [(row[0] + 1000, *row[1:]) for row in rows[::20]]
 
@@ -176,12 +198,23 @@ def company_facts(random):
 def option_quotes(random):
     last = TRADING_DAYS[-1]
     rows = [("FLAT", last, kind, strike, 0.3) for kind in ("call", "put") for strike in (0.05, 0.1 + 0.05)]
-    rows += [("DOWN", last, "call", 20.0, 0.5), ("DOWN", last + DAY, "put", 20.0, 0.5), ("NONE", last, "put", 1.0, 1.0)]
+    rows += [
+        ("DOWN", last, "call", 20.0, 0.5),
+        ("DOWN", last + DAY, "put", 20.0, 0.5),
+        ("NONE", last, "put", 1.0, 1.0),
+    ]
     rows += [("TWIN", last, kind, 50.0, 90.0) for kind in ("call", "put")]
     for _ in range(400):
         option = last + _pick(random, [-7, 7, 35]) * DAY, _pick(random, ["call", "put", "Call"])
         strike = _sometimes_broken(random, 20.0 * random.integers(1, 7)) or 0.0
-        rows.append((_pick(random, ["AAA", "BBB", "JUMPY"]), *option, strike, _sometimes_broken(random, random.random())))
+        rows.append(
+            (
+                _pick(random, ["AAA", "BBB", "JUMPY"]),
+                *option,
+                strike,
+                _sometimes_broken(random, random.random()),
+            )
+        )
     return [(number, *row) for number, row in enumerate(rows)]
 
 
@@ -198,7 +231,9 @@ def news_articles(random):
         text = "<b>" + ", \n".join(random.choice(subject, 25)) + '</b> "🙂"'
         day = _pick(random, TRADING_DAYS[-70:])
         moment = datetime.combine(day, _pick(random, [time(0), time(0, 0, 0, 1), time(14)]), timezone.utc)
-        values = [_sometimes_broken(random, _pick(random, [0.0, 0.0, 1.5, 9.0, 900.0]), 0.02) for _ in range(3)]
+        values = [
+            _sometimes_broken(random, _pick(random, [0.0, 0.0, 1.5, 9.0, 900.0]), 0.02) for _ in range(3)
+        ]
         fields = moment, title, text, dict(zip(("positive", "negative", "neutral"), values))
         symbol = _pick(random, ["AAA"] * 5 + ["JUMPY", "JUMPY", "DOWN", "UNLISTED"])
         rows.append((article_id, symbol, *[None if random.random() < 0.1 else field for field in fields]))
@@ -210,8 +245,16 @@ def order_log_lines(random):
     # Deliberately corrupted lines, made up for the test.
     good = "2021-06-14 09:30:00-04:00,plain,AAA,buy,market,fill,1,gtc,0.0,1,stock,10.5,3,0.25".split(",")
     variants = {
-        0: ["2021-02-29 09:30:00-05:00", "2021-01-04 24:00:00+00:00", "2021-01-04 09:30:00", "", "2021-1-4 09:30:00+01:00"]
-        + ["2021-01-04 09:30:60+00:00", "2020-02-29 23:59:59+05:45", '"2021-01-04 09:30:00-19:00"'],
+        0: [
+            "2021-02-29 09:30:00-05:00",
+            "2021-01-04 24:00:00+00:00",
+            "2021-01-04 09:30:00",
+            "",
+            "2021-1-4 09:30:00+01:00",
+            "2021-01-04 09:30:60+00:00",
+            "2020-02-29 23:59:59+05:45",
+            '"2021-01-04 09:30:00-19:00"',
+        ],
         1: ['"a, ""b"""', '"open', 'in"side', '"shut"x', '""', "", " padded ", '"' + "long," * 3000 + '"'],
         3: ["SELL", " buy", "", "short"],
         4: ["limit", ""],
@@ -221,7 +264,9 @@ def order_log_lines(random):
         13: ["", "x", "0.25,extra", "0.25\r"],
     }
     lines = ["time,strategy,symbol", "", " ", ",".join(good), ",".join(good), ",".join(good[:9])]
-    lines += [",".join([*good[:at], text, *good[at + 1 :]]) for at, texts in variants.items() for text in texts]
+    lines += [
+        ",".join([*good[:at], text, *good[at + 1 :]]) for at, texts in variants.items() for text in texts
+    ]
     return [(number, number % 2, line) for number, line in enumerate(lines)]
 
 

@@ -56,7 +56,9 @@ class Run:
     data: str
 
     def execute(self, spark, tables, folder) -> Result:
-        return Result(spark, self.job, tables, str(folder), _call(self.job, spark, tables.folder, str(folder)))
+        return Result(
+            spark, self.job, tables, str(folder), _call(self.job, spark, tables.folder, str(folder))
+        )
 
 
 def of(*jobs, on=("awkward",)):

@@ -79,7 +79,17 @@ def trade_profit_history(tables):
     totals = Counter()
     for t in tables.bot_trades:
         totals[t.account_id] += t.profit
-        yield t.trade_id, t.account_id, t.venue, t.symbol, t.traded_at, t.side, t.price, t.profit, totals[t.account_id]
+        yield (
+            t.trade_id,
+            t.account_id,
+            t.venue,
+            t.symbol,
+            t.traded_at,
+            t.side,
+            t.price,
+            t.profit,
+            totals[t.account_id],
+        )
 
 
 def stop_breaches(tables):

@@ -57,7 +57,9 @@ def market_impact(tables):
     }
     for t in tables.stock_trades:
         volume, volatility = profiles.get(t.symbol, (None, None))
-        impact = 0.1 * volatility * math.sqrt(t.quantity / volume) if volume and volatility is not None else None
+        impact = (
+            0.1 * volatility * math.sqrt(t.quantity / volume) if volume and volatility is not None else None
+        )
         adjusted = None if impact is None else t.quantity * (1 - impact)
         yield t.report_id, t.symbol, volume, volatility, impact, adjusted
 

@@ -3,8 +3,19 @@
 from datetime import datetime, timezone
 from itertools import product
 
-from tests.plain.data import changes, closes, deviation, divide, greater, grouped, last, mean
-from tests.plain.data import ohlcv, positive, rolling
+from tests.plain.data import (
+    changes,
+    closes,
+    deviation,
+    divide,
+    greater,
+    grouped,
+    last,
+    mean,
+    ohlcv,
+    positive,
+    rolling,
+)
 
 START, END = datetime(2022, 1, 1, tzinfo=timezone.utc), datetime(2023, 1, 1, tzinfo=timezone.utc)
 RSI_GRID = [(p, high, low) for low, p, high in product((20, 25, 30), (7, 14, 21), (70, 75, 80))]

@@ -94,7 +94,9 @@ def portfolio_frontier(tables):
         points = {}
         for picks in combinations_with_replacement(range(len(symbols)), 4):
             daily = returns[:, picks].mean(axis=1)
-            points[",".join(symbols[i] for i in picks)] = 252 * daily.mean(), math.sqrt(252) * deviation(daily)
+            points[",".join(symbols[i] for i in picks)] = (
+                252 * daily.mean(), math.sqrt(252) * deviation(daily)
+            )
         for name, point in points.items():
             if not any(_beats(rival, point) for rival in points.values()):
                 yield p.portfolio_id, name, *point, divide(point[0] - 0.02, point[1])
@@ -103,7 +105,9 @@ def portfolio_frontier(tables):
 def resolved_symbols(tables):
     for p in tables.raw("portfolios"):
         for symbol in (listed := set(p.symbols) - {None}):
-            dates = [b.bar_date for b in tables.stocks.get(symbol, []) if p.start_date <= b.bar_date <= p.end_date]
+            dates = [
+                b.bar_date for b in tables.stocks.get(symbol, []) if p.start_date <= b.bar_date <= p.end_date
+            ]
             status = "bad_range" if p.start_date > p.end_date else "ok" if dates else "no_data"
             span = min(dates, default=None), max(dates, default=None)
             yield p.portfolio_id, symbol, 1 / len(listed), len(dates), *span, status, p.max_var

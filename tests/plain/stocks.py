@@ -8,8 +8,25 @@ from types import SimpleNamespace
 import numpy as np
 
 from tests.plain import markets, news
-from tests.plain.data import changes, closes, deviation, divide, finite, greater, grouped, growth_curve
-from tests.plain.data import level_ratios, mean, ohlcv, once, ordered, positive, rolling, sharpe, tail
+from tests.plain.data import (
+    changes,
+    closes,
+    deviation,
+    divide,
+    finite,
+    greater,
+    grouped,
+    growth_curve,
+    level_ratios,
+    mean,
+    ohlcv,
+    once,
+    ordered,
+    positive,
+    rolling,
+    sharpe,
+    tail,
+)
 
 
 def smoothed(values, start, seed_rows, step):
@@ -290,10 +307,14 @@ def whole_share_backtest(tables):
 def _bracket_exit(lot, bar):
     if lot.side == "buy":
         stop, target = 0.95 * lot.price, 1.2 * lot.price
-        hits = bar.open_price <= stop, bar.open_price >= target, bar.low_price <= stop, bar.high_price >= target
+        hits = (
+            bar.open_price <= stop, bar.open_price >= target, bar.low_price <= stop, bar.high_price >= target
+        )
     else:
         stop, target = 1.05 * lot.price, 0.8 * lot.price
-        hits = bar.open_price >= stop, bar.open_price <= target, bar.high_price >= stop, bar.low_price <= target
+        hits = (
+            bar.open_price >= stop, bar.open_price <= target, bar.high_price >= stop, bar.low_price <= target
+        )
     exits = (bar.open_price, "stop"), (bar.open_price, "target"), (stop, "stop"), (target, "target")
     return next((fill for hit, fill in zip(hits, exits) if hit), None)
 

@@ -14,7 +14,17 @@ from tests.plain import accounts as plain_accounts
 from tests.plain import markets as plain_markets
 from tests.plain import portfolios as plain
 from tests.plain import stocks as plain_stocks
-from tests.plain.data import changes, closes, deviation, grouped, growth_curve, mean, ordered, sharpe, tail
+from tests.plain.data import (
+    changes,
+    closes,
+    deviation,
+    grouped,
+    growth_curve,
+    mean,
+    ordered,
+    sharpe,
+    tail,
+)
 from tickloom.operators.weights import max_sharpe, max_utility
 from tickloom.plans import accounts, backtests, portfolios
 
@@ -30,7 +40,9 @@ def weights_of(rows, symbols):
 
 def assert_best_sharpe(reported, weights, returns):
     assert close(reported, sharpe(returns @ weights), 1e-7)
-    assert close(reported, plain.best_sharpe(252 * returns.mean(axis=0), 252 * plain.covariance(returns)), 1e-7)
+    assert close(
+        reported, plain.best_sharpe(252 * returns.mean(axis=0), 252 * plain.covariance(returns)), 1e-7
+    )
 
 
 def each_portfolio(result, wanted=lambda config: True):
@@ -56,7 +68,9 @@ def test_solvers_reach_the_exhaustive_optimum(seed, size, drift, with_copy):
     assert_best_sharpe(best.sharpe, best.weight, returns)
     for aversion in (0.0, 0.5, 50.0):
         weight = max_utility(means, cov, aversion)
-        assert close(weight @ means - aversion * weight @ cov @ weight, plain.best_utility(means, cov, aversion))
+        assert close(
+            weight @ means - aversion * weight @ cov @ weight, plain.best_utility(means, cov, aversion)
+        )
 
 
 @of(portfolios.max_sharpe_weights, on=BOTH)
@@ -70,12 +84,18 @@ def test_max_sharpe_weights_attain_the_highest_ratio(result):
 
 @of(portfolios.mean_variance_weights)
 def test_mean_variance_weights_attain_the_highest_utility(result):
-    for rows, config, symbols, _, returns in each_portfolio(result, lambda p: 0 <= p.risk_aversion < math.inf):
+    for rows, config, symbols, _, returns in each_portfolio(
+        result, lambda p: 0 <= p.risk_aversion < math.inf
+    ):
         daily, aversion = returns @ weights_of(rows, symbols), config.risk_aversion
         assert close(rows[0].utility, mean(daily) - aversion * deviation(daily) ** 2)
-        assert close(rows[0].utility, plain.best_utility(returns.mean(axis=0), plain.covariance(returns), aversion))
+        assert close(
+            rows[0].utility, plain.best_utility(returns.mean(axis=0), plain.covariance(returns), aversion)
+        )
     reasons = {row.portfolio_id: row.reason for row in result.stored("not_optimised")}
-    assert reasons == dict.fromkeys([5, 6], "bad_risk_aversion") | dict.fromkeys([7, 9, 10], "too_little_data")
+    assert (
+        reasons == dict.fromkeys([5, 6], "bad_risk_aversion") | dict.fromkeys([7, 9, 10], "too_little_data")
+    )
 
 
 @of(portfolios.shrunk_sharpe_evaluation)
@@ -123,13 +143,17 @@ def baskets(bars_by_market, account_markets):
     keys = [SimpleNamespace(basket=key[:2], symbol=key[2]) for key in set(account_markets)]
     for basket, members in grouped(keys, "basket").items():
         series = {m.symbol: bars_by_market.get((basket[1], m.symbol), []) for m in members}
-        histories = {s: dict(zip([b.bar_time for b in v[1:]], changes(closes(v))[1:])) for s, v in series.items()}
+        histories = {
+            s: dict(zip([b.bar_time for b in v[1:]], changes(closes(v))[1:])) for s, v in series.items()
+        }
         if panel := plain.align(histories):
             yield basket, panel
 
 
 def traded_baskets(tables, bars_by_market):
-    return dict(baskets(bars_by_market, [(t.account_id, t.venue, t.symbol) for t in tables.raw("bot_trades")]))
+    return dict(
+        baskets(bars_by_market, [(t.account_id, t.venue, t.symbol) for t in tables.raw("bot_trades")])
+    )
 
 
 @of(backtests.basket_backtest, on=BOTH)
@@ -151,7 +175,9 @@ def basket_outcomes(tables, noise):
     }
     results = {market: plain_markets.mean_strategy_return(closes(series)) for market, series in bars.items()}
     return {
-        basket: max_sharpe(252 * r.mean(axis=0), 252 * plain.covariance(r)).weight @ [results[basket[1], s] for s in names]
+        basket: max_sharpe(252 * r.mean(axis=0), 252 * plain.covariance(r)).weight @ [
+            results[basket[1], s] for s in names
+        ]
         for basket, (names, _, r) in traded_baskets(tables, bars).items()
     }
 
@@ -167,10 +193,15 @@ def test_scaled_conditions_change_nothing_and_volatile_ones_match_a_simulation(r
         assert row.runs == 100
         if row.market_condition == "volatile":
             outcomes = [run[basket] for run in noisy]
-            assert abs(row.mean_return - mean(outcomes)) <= 4 * deviation(outcomes) * math.sqrt(1 / 400 + 1 / 100)
+            assert (
+                abs(row.mean_return - mean(outcomes))
+                <= 4 * deviation(outcomes) * math.sqrt(1 / 400 + 1 / 100)
+            )
             assert row.std_return == pytest.approx(deviation(outcomes), rel=0.5)
         else:
-            assert close([row.mean_return, row.min_return, row.max_return, row.std_return], [calm[basket]] * 3 + [0])
+            assert close(
+                [row.mean_return, row.min_return, row.max_return, row.std_return], [calm[basket]] * 3 + [0]
+            )
 
 
 @of(accounts.rebalance_cycle)
@@ -182,7 +213,10 @@ def test_rebalancing_reaches_the_best_weights_at_no_net_cost(result):
         assert_best_sharpe(rows[0].sharpe, weights_of(rows, symbols), returns)
         assert sum(row.order_amount * row.last_close for row in rows) == pytest.approx(0, abs=1e-6)
         for row in rows:
-            assert close((row.quantity, row.last_close), (held[*basket, row.symbol], recent[row.venue, row.symbol][-1].close_price))
+            assert close(
+                (row.quantity, row.last_close),
+                (held[*basket, row.symbol], recent[row.venue, row.symbol][-1].close_price),
+            )
             assert close(row.order_amount, row.weight * row.basket_value / row.last_close - row.quantity)
             assert row.side == ("hold", "buy", "sell")[int(np.sign(row.order_amount))]
     assert result.rows and not groups
@@ -220,9 +254,13 @@ def test_fat_tail_outcomes_follow_the_distribution_of_a_plain_simulation(result)
     days = {day.key: day for day in plain_stocks.days(result.tables)}
     for (row,), config, symbols, dates, returns in each_portfolio(result, lambda p: p.initial_capital > 0):
         outcomes = np.array([o.outcome for o in written[config.portfolio_id]])
-        assert close((row.scenarios, row.mean_return, row.var_95, row.cvar_95), (1000, mean(outcomes), *tail(outcomes)))
+        assert close(
+            (row.scenarios, row.mean_return, row.var_95, row.cvar_95), (1000, mean(outcomes), *tail(outcomes))
+        )
         assert -1 <= row.cvar_95 <= row.var_95
         signals = [[getattr(days[symbol, day], "strict", 0) for symbol in symbols] for day in dates]
         first = [days[symbol, dates[0]].close_price for symbol in symbols]
-        own = np.array([stressed_outcome(random, config.initial_capital, first, returns, signals) for _ in range(500)])
+        own = np.array(
+            [stressed_outcome(random, config.initial_capital, first, returns, signals) for _ in range(500)]
+        )
         assert max(abs((own <= x).mean() - (outcomes <= x).mean()) for x in own) < 0.11

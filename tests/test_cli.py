@@ -13,7 +13,10 @@ from tickloom import cli
 def test_options_come_from_the_jobs_keyword_arguments():
     line = "ma_window_search data --short-bounds 5 9 --start 2022-06-01T12:00"
     options = cli.build_parser().parse_args(line.split())
-    assert (options.short_bounds, options.long_bounds, options.start) == ([5, 9], (20, 200), datetime(2022, 6, 1, 12))
+    assert (
+        (options.short_bounds, options.long_bounds, options.start)
+        == ([5, 9], (20, 200), datetime(2022, 6, 1, 12))
+    )
 
 
 def test_every_job_has_help(capsys):
@@ -28,7 +31,9 @@ def test_every_job_has_help(capsys):
 def test_a_grid_wider_than_one_pass_is_run_and_saved(spark, tables, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     periods, highs, lows = (5, 9), range(60, 90, 5), range(10, 40, 5)
-    arguments = ["--periods", *periods, "--overbought", *highs, "--oversold", *lows, "--save", tmp_path / "grid"]
+    arguments = [
+        "--periods", *periods, "--overbought", *highs, "--oversold", *lows, "--save", tmp_path / "grid"
+    ]
     cli.main(["rsi_grid_search", tables.folder, *map(str, arguments)])
     grid = [(period, high, low) for low in lows for period in periods for high in highs]
     assert_rows(pq.read_table(tmp_path / "grid"), rsi_grid_search(tables, grid))

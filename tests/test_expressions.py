@@ -44,9 +44,13 @@ def test_long_means_forget_wild_and_missing_values(spark, length):
 
 @pytest.mark.parametrize("size", [10, 11, 13, 14, 30])
 def test_a_fold_needs_a_row_after_its_test_window(spark, size):
-    actual = WalkForward(7, 3).expand(numbered(spark, [0.0] * size), NUMBERED).select("bar_no", "fold", "is_test")
+    actual = WalkForward(7, 3).expand(numbered(spark, [0.0] * size), NUMBERED).select(
+        "bar_no", "fold", "is_test"
+    )
     folds = enumerate(range(7, size - 3, 3))
-    assert_rows(actual.toArrow(), [(n, fold, n >= end) for fold, end in folds for n in range(end - 7, end + 3)])
+    assert_rows(
+        actual.toArrow(), [(n, fold, n >= end) for fold, end in folds for n in range(end - 7, end + 3)]
+    )
 
 
 def test_normal_distribution_function(spark):
@@ -63,7 +67,9 @@ def test_order_sizes(spark):
 
 def test_days_and_weeks_are_utc_in_any_session_zone(spark):
     late_sunday = F.lit("2023-01-01 23:59:59.999999Z").cast("timestamp")
-    row = spark.range(1).select(utc_day(late_sunday), utc_week(late_sunday), utc_day(F.timestamp_micros(F.lit(-1))))
+    row = spark.range(1).select(
+        utc_day(late_sunday), utc_week(late_sunday), utc_day(F.timestamp_micros(F.lit(-1)))
+    )
     assert tuple(row.first()) == (date(2023, 1, 1), date(2022, 12, 26), date(1969, 12, 31))
 
 

@@ -29,9 +29,13 @@ def reported(result):
 @of(ingest.candle_merge)
 def test_unsound_candles_are_quarantined_once_and_loads_may_repeat_in_any_order(result):
     raw = Inputs(result.spark, result.tables.folder).raw("candles")
-    assert_rows(ingest.merge_candles(raw.where("row_id < 900"), result.folder).toArrow(), tuples(result.table))
+    assert_rows(
+        ingest.merge_candles(raw.where("row_id < 900"), result.folder).toArrow(), tuples(result.table)
+    )
     quarantine = result.stored("quarantine")
-    assert sorted(row.row_id for row in quarantine) == [row.row_id for row in result.tables.unsound("candles")]
+    assert (
+        sorted(row.row_id for row in quarantine) == [row.row_id for row in result.tables.unsound("candles")]
+    )
     assert all(row.reason.startswith("bad_") for row in quarantine)
 
 
@@ -60,7 +64,10 @@ def test_broken_log_lines_are_kept_with_their_text(result):
 def test_the_ledger_stores_fills_rejects_and_balances(result):
     statuses = Counter(row.status for row in result.rows)
     assert set(statuses) == {"filled", "invalid", "no_cash", "no_position"}
-    assert (len(result.stored("trade_history")), len(result.stored("quarantine"))) == (statuses["filled"], statuses["invalid"])
+    assert (
+        (len(result.stored("trade_history")), len(result.stored("quarantine")))
+        == (statuses["filled"], statuses["invalid"])
+    )
     balances = sorted(tuple(vars(row).values()) for row in result.stored("balances"))
     assert balances == sorted(plain_accounts.stream_paper_ledger(result.tables))
 
@@ -75,7 +82,9 @@ def test_a_milestone_is_announced_once(result):
 @of(holdings.regime_order_execution)
 def test_orders_are_reported_once(result):
     result.again()
-    placed = [(r.portfolio_id, r.symbol, r.order_type, r.quantity, r.price) for r in result.rows if r.quantity]
+    placed = [
+        (r.portfolio_id, r.symbol, r.order_type, r.quantity, r.price) for r in result.rows if r.quantity
+    ]
     assert placed
     assert_rows(reported(result), placed)
 
@@ -83,7 +92,13 @@ def test_orders_are_reported_once(result):
 @of(holdings.risk_limit_reductions)
 def test_reductions_are_reported_as_sells_at_the_last_close(result):
     sells = [
-        (r.portfolio_id, r.symbol, "SELL", r.shares - r.shares_after, result.tables.stocks[r.symbol][-1].close_price)
+        (
+            r.portfolio_id,
+            r.symbol,
+            "SELL",
+            r.shares - r.shares_after,
+            result.tables.stocks[r.symbol][-1].close_price,
+        )
         for r in result.rows
         if r.shares != r.shares_after
     ]
@@ -115,13 +130,20 @@ def test_final_returns_are_reported(result):
 
 @of(backtests.sentiment_bracket_backtest)
 def test_the_bracket_log_can_be_read_like_a_brokers(result):
-    lines = [line for path in Path(result.folder).glob("order_log/*/*.csv") for line in path.read_text().splitlines()[1:]]
+    lines = [
+        line
+        for path in Path(result.folder).glob("order_log/*/*.csv")
+        for line in path.read_text().splitlines()[1:]
+    ]
     events = [plain_logs.parse(line) for line in lines]
     assert not any(event[0] for event in events)
     fills = sorted(event[7] for event in events if event[6] == "fill")
     assert fills == sorted(p for lot in result.rows for p in (lot.entry_price, lot.exit_price) if p)
     reasons = Counter(lot.exit_reason for lot in result.rows)
-    assert sum(event[6] == "canceled" for event in events) == 2 * reasons["flip"] + reasons["stop"] + reasons["target"]
+    assert (
+        sum(event[6] == "canceled" for event in events)
+        == 2 * reasons["flip"] + reasons["stop"] + reasons["target"]
+    )
     settings = json.loads(next(Path(result.folder).glob("settings/*/*.json")).read_text())
     assert (settings["budget"], settings["cash_at_risk"]) == (100_000, 0.5)
 

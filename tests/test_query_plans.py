@@ -4,7 +4,16 @@ import re
 
 import pytest
 
-from tickloom.plans import accounts, backtests, holdings, markets, news, portfolios, stocks, training
+from tickloom.plans import (
+    accounts,
+    backtests,
+    holdings,
+    markets,
+    news,
+    portfolios,
+    stocks,
+    training,
+)
 
 
 def plan_of(spark, job, tables):
@@ -57,4 +66,6 @@ def test_a_log_line_is_split_once(spark, tables):
     ],
 )
 def test_ranges_and_pairs_need_no_nested_loop_or_row_wise_python(spark, tables, job):
-    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython|SinglePartition", plan_of(spark, job, tables))
+    assert not re.search(
+        "CartesianProduct|NestedLoop|BatchEvalPython|SinglePartition", plan_of(spark, job, tables)
+    )

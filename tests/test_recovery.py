@@ -46,7 +46,9 @@ LEDGER = disturbed(accounts.stream_paper_ledger, accounts.keep_paper_ledger, "pa
 SCREENING = disturbed(accounts.stream_order_screening, accounts.keep_order_screening, "paper_orders")
 LOSSES = disturbed(accounts.stream_daily_loss, accounts.keep_daily_loss, "bot_trades")
 UPDATES = disturbed(accounts.stream_performance_updates, accounts.keep_performance_updates, "bot_trades")
-RISK = disturbed(stocks.stream_risk_monitor, stocks.keep_risk_monitor, "portfolios", "stock_bars", "trade_reports")
+RISK = disturbed(
+    stocks.stream_risk_monitor, stocks.keep_risk_monitor, "portfolios", "stock_bars", "trade_reports"
+)
 disturbed(accounts.stream_circuit_breaker, accounts.keep_circuit_breaker, "candles", "bot_trades")
 disturbed(markets.stream_hourly_bars, markets.keep_hourly_bars, "ticks")
 disturbed(markets.stream_candle_cache, markets.keep_candle_cache, "candles")
@@ -68,8 +70,12 @@ def test_each_fill_is_in_the_history_once(result):
 
 @of(SCREENING)
 def test_each_order_is_accepted_or_quarantined_once(result):
-    stored = [row.order_id for name in ("orders", "quarantine") for row in result.stored(f"{CRASHING}/{name}")]
-    assert sorted(stored) == sorted(row.order_id for row in once(result.tables.raw("paper_orders"), "order_id"))
+    stored = [
+        row.order_id for name in ("orders", "quarantine") for row in result.stored(f"{CRASHING}/{name}")
+    ]
+    assert (
+        sorted(stored) == sorted(row.order_id for row in once(result.tables.raw("paper_orders"), "order_id"))
+    )
 
 
 @of(LOSSES)
@@ -83,14 +89,18 @@ def test_one_alert_stands_for_each_day_over_the_limit(result):
 def test_each_update_has_its_message(result):
     for row in result.stored(f"{CRASHING}/updates", ["account_id", "hour_start"]):
         profit, rate = row.message.removeprefix("Total profit ").removesuffix("%").split(", win rate ")
-        assert (float(profit), float(rate)) == pytest.approx((row.total_profit, 100 * row.win_rate), abs=0.00501)
+        assert (
+            (float(profit), float(rate)) == pytest.approx((row.total_profit, 100 * row.win_rate), abs=0.00501)
+        )
 
 
 @of(RISK)
 def test_a_broken_limit_has_raised_an_alert(result):
     raised = {(row.portfolio_id, row.kind) for row in result.stored(f"{CRASHING}/alerts")}
     kinds = {"drawdown": "drawdown_breach", "concentration": "ratio_breach", "var": "var_breach"}
-    broken = {(row.portfolio_id, kind) for row in result.rows for kind, flag in kinds.items() if getattr(row, flag)}
+    broken = {
+        (row.portfolio_id, kind) for row in result.rows for kind, flag in kinds.items() if getattr(row, flag)
+    }
     assert broken and broken <= raised
 
 

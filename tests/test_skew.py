@@ -54,10 +54,16 @@ def test_tick_averages_do_not_depend_on_the_cuts(spark, block_rows):
     session = spark.newSession()
     session.conf.set(MIN_ROWS_SETTING, block_rows)
     ticks = session.range(30_000).selectExpr(
-        "id AS tick_id", "'v' AS venue", "'s' AS symbol", "id div 3 AS tick_ms", "50 + 9 * sin(id * id) AS price"
+        "id AS tick_id",
+        "'v' AS venue",
+        "'s' AS symbol",
+        "id div 3 AS tick_ms",
+        "50 + 9 * sin(id * id) AS price",
     )
     prices = ticks.toArrow().sort_by("tick_id")["price"].to_pylist()
-    averages = plain_markets.ema(prices, 12), plain_markets.ema(prices, 26), plain_markets.macd_histogram(prices)
+    averages = (
+        plain_markets.ema(prices, 12), plain_markets.ema(prices, 26), plain_markets.macd_histogram(prices)
+    )
     assert_rows(macd_per_tick(ticks).drop("venue", "symbol").toArrow(), zip(range(30_000), *averages))
 
 
@@ -74,7 +80,10 @@ def test_a_very_active_account_is_executed_in_waves(spark):
     executed = execute_orders(orders)
     assert any("wave=1" in path for path in executed.inputFiles())
     expected = plain_accounts.paper_order_ledger(SimpleNamespace(raw=lambda name: records(orders.toArrow())))
-    assert_rows(executed.select("order_id", *ACCOUNT_MARKET, "status", "cash_after", "position_after").toArrow(), expected)
+    assert_rows(
+        executed.select("order_id", *ACCOUNT_MARKET, "status", "cash_after", "position_after").toArrow(),
+        expected,
+    )
 
 
 def test_adaptive_execution_splits_a_lookup_on_a_hot_key(spark):

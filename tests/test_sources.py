@@ -22,9 +22,8 @@ def content(rows):
 
 def test_a_label_is_written_once_and_an_unfinished_part_is_ignored(spark, tmp_path):
     Table(spark, str(tmp_path)).append(frame(spark, ("a", 1, 1)), "first")
-    frame(spark, ("half", 0, 0)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
-        str(tmp_path / "00000001-second")
-    )
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    frame(spark, ("half", 0, 0)).write.options(**unmarked).parquet(str(tmp_path / "00000001-second"))
     table = Table(spark, str(tmp_path))
     assert table.has("first") and not table.has("second")
     assert content(table.append(frame(spark, ("other", 9, 9)), "first")) == [("a", 1, 1)]
@@ -77,7 +76,9 @@ def test_stock_files_are_merged_and_bad_records_set_aside(spark, tmp_path):
         "4,C,yesterday,1,2,1,1,10,2023-01-04T22:00:00Z",
     ]
     deliver(tmp_path, "a.csv", "\n".join([header, *lines]))
-    path = deliver(tmp_path, "b.csv", f'{header}\r\n2,"A,B",2023-01-02,1,2,1,1.75,10,2023-01-03T22:00:00Z\r\n')
+    path = deliver(
+        tmp_path, "b.csv", f'{header}\r\n2,"A,B",2023-01-02,1,2,1,1.75,10,2023-01-03T22:00:00Z\r\n'
+    )
     for _ in range(2):
         bars = ingest.ingest_stock_bars(feeds.read_stock_bar_files(spark, path), str(tmp_path))
         assert content(bars.select("symbol", "row_id", "close_price")) == [("A,B", 2, 1.75)]
@@ -96,7 +97,10 @@ def test_news_responses_are_flattened_without_repeats(spark, tmp_path):
     path = deliver(tmp_path, "news.json", "\n".join([*responses, '{"symbol": "cut']))
     for _ in range(2):
         table = ingest.ingest_news(feeds.read_news_responses(spark, path), str(tmp_path))
-        assert content(table.select("article_id", "article_text", "positive")) == [(1, "Up\n ", 2), (2, "Only text", None)]
+        assert (
+            content(table.select("article_id", "article_text", "positive"))
+            == [(1, "Up\n ", 2), (2, "Only text", None)]
+        )
         assert stored(spark, tmp_path, "quarantine", "article_id") == [3]
         assert stored(spark, tmp_path, "unreadable", "unreadable") == ['{"symbol": "cut']
 
@@ -104,7 +108,11 @@ def test_news_responses_are_flattened_without_repeats(spark, tmp_path):
 def test_a_later_poll_replaces_the_bars_that_it_repeats(spark, tmp_path):
     market = {"venue": "v", "symbol": "A/B", "fetched_at": "2023-01-01T00:00:00Z"}
     polls = [
-        {**market, "poll_id": 2, "rows": [[3_600_000, 1, 3, 1, 3, 9], [7_200_000, 1, 2], [None, 1, 1, 1, 1, 1]]},
+        {
+            **market,
+            "poll_id": 2,
+            "rows": [[3_600_000, 1, 3, 1, 3, 9], [7_200_000, 1, 2], [None, 1, 1, 1, 1, 1]],
+        },
         {**market, "poll_id": 1, "rows": [[0, 1, 2, 1, 1.5, 5], [3_600_000, 1, 2, 1, 2, 4]]},
     ]
     path = deliver(tmp_path, "polls.json", "\n".join(map(json.dumps, polls)))
@@ -116,7 +124,9 @@ def test_a_later_poll_replaces_the_bars_that_it_repeats(spark, tmp_path):
 
 def test_a_configuration_file_is_resolved_against_the_bars(spark, tables, tmp_path):
     dates = {"start_date": "2020-01-01", "end_date": "2030-01-01"}
-    deliver(tmp_path, "a.json", json.dumps({"portfolio_id": 1, "symbols": ["SHORT", "short"], **dates}, indent=2))
+    deliver(
+        tmp_path, "a.json", json.dumps({"portfolio_id": 1, "symbols": ["SHORT", "short"], **dates}, indent=2)
+    )
     path = deliver(tmp_path, "b.json", json.dumps({"portfolio_id": 2, "symbols": [], **dates}, indent=2))
     configs = feeds.read_run_configs(spark, path, one_per_file=True)
     resolved = ingest.load_run_configs(configs, Inputs(spark, tables.folder).stock_bars(), str(tmp_path))

@@ -26,8 +26,9 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name."""
     jobs = {}
     for package in (plans, streaming):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            module = importlib.import_module(found.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
                 if inspect.getfullargspec(function).args == ["spark", "data_dir"]:
                     jobs[name] = function
     return dict(sorted(jobs.items()))

@@ -1,22 +1,23 @@
 """Baskets: the markets that an account trades on one venue, weighted for the best Sharpe ratio."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.orders import side_of
-from tickloom.functions.ratios import PERIODS_PER_YEAR
 from tickloom.functions.series import MARKET
 from tickloom.functions.splits import seed_from
 from tickloom.operators.backtest import backtest
 from tickloom.operators.bars import RECENT_BARS, newest_bars, pack, with_returns
-from tickloom.operators.joins import fan_out_join, restrict
-from tickloom.operators.panels import Panel, covariance, map_panels
+from tickloom.operators.joins import fan_out_join, lookup, restrict
+from tickloom.operators.panels import Panel, map_panels
 from tickloom.operators.strategies import BUILT_IN
 from tickloom.operators.tasks import Columns, matrix, spread
-from tickloom.operators.weights import max_sharpe, max_sharpe_of
-from tickloom.session import materialize
+from tickloom.operators.weights import max_sharpe_of
+from tickloom.session import materialize, materialize_all
 
 BASKET = ("account_id", "venue")
 
@@ -29,6 +30,26 @@ def _packed_returns(bars: DataFrame, *columns: str) -> DataFrame:
     return pack(with_returns(bars, MARKET).where(F.col("ret").isNotNull()), MARKET, "ret", *columns)
 
 
+def map_baskets(
+    traded: DataFrame, histories: DataFrame, step: Callable[[Panel], Columns], schema: str, *per: str
+) -> DataFrame:
+    """``map_panels`` on each basket of ``traded`` markets, separately for each value of ``per``.
+
+    One account may trade any number of markets. A basket with too many to have a panel is found by
+    counting and left out before it has picked up a single history.
+    """
+    basket, market = [*BASKET, *per], [*MARKET.keys, *per]
+    traded, histories = materialize_all(traded, histories)
+    viable = (
+        lookup(traded, histories.select(*market, F.size("times").alias("length")), market)
+        .groupBy(*basket)
+        .agg((F.count("*") < F.min("length")).alias("viable"))
+        .where("viable")
+    )
+    members = fan_out_join(lookup(traded, viable, basket, "left_semi"), histories, market)
+    return map_panels(members, basket, step, schema)
+
+
 def weighted_backtest(bars: DataFrame, traded: DataFrame) -> DataFrame:
     """Each basket's markets with their mean strategy return, their weight and the weighted sum.
 
@@ -50,7 +71,7 @@ def weighted_backtest(bars: DataFrame, traded: DataFrame) -> DataFrame:
     markets = _packed_returns(bars).join(means, list(MARKET.keys))
     schema = """symbol string, mean_return_pct double, weight double, sharpe double,
         portfolio_return_pct double"""
-    return map_panels(fan_out_join(traded, markets, MARKET.keys), BASKET, step, schema)
+    return map_baskets(traded, markets, step, schema)
 
 
 def rebalance_orders(bars: DataFrame, holdings: DataFrame, lookback: int = RECENT_BARS) -> DataFrame:
@@ -77,7 +98,7 @@ def rebalance_orders(bars: DataFrame, holdings: DataFrame, lookback: int = RECEN
         sharpe double, weight double"""
     wanted = F.col("weight") * F.col("basket_value") / F.col("last_close")
     return (
-        map_panels(fan_out_join(holdings, markets, MARKET.keys), BASKET, step, schema)
+        map_baskets(holdings, markets, step, schema)
         .withColumn("order_amount", wanted - F.col("quantity"))
         .withColumn("side", side_of(F.col("order_amount")))
     )
@@ -127,9 +148,7 @@ def condition_outcomes(bars: DataFrame, traded: DataFrame, runs: int) -> DataFra
             closes = [condition_closes(*market, path) for market in zip(histories, seeds)]
             flat = np.concatenate([close[1:] / close[:-1] - 1 for close in closes])
             returns = flat[panel.shared].reshape(len(seeds), -1).T
-            expected, cov = returns.mean(axis=0), covariance(returns)
-            best = max_sharpe(PERIODS_PER_YEAR * expected, PERIODS_PER_YEAR * cov)
-            outcomes.append(best.weight @ results[:, path])
+            outcomes.append(max_sharpe_of(returns).weight @ results[:, path])
         return {"market_condition": [*SCALED_CONDITIONS] + ["volatile"] * runs, "outcome": outcomes}
 
     markets = materialize(
@@ -140,7 +159,7 @@ def condition_outcomes(bars: DataFrame, traded: DataFrame, runs: int) -> DataFra
     )
     tested = markets.join(_path_results(markets, paths), list(MARKET.keys))
     schema = "market_condition string, outcome double"
-    return map_panels(fan_out_join(traded, tested, MARKET.keys), BASKET, step, schema)
+    return map_baskets(traded, tested, step, schema)
 
 
 def summarize_conditions(outcomes: DataFrame, runs: int) -> DataFrame:

@@ -146,7 +146,8 @@ def volume_flow(period: int = 14, series: Series = STOCK) -> Indicator:
     typical = (F.col("high_price") + F.col("low_price") + F.col("close_price")) / 3
     ratio = typical / series.lag(typical)
     direction = vote(ratio > 1 / (1 - TOLERANCE), ratio < 1 - TOLERANCE)
-    inward = F.try_divide(F.sum(_positive_part(F.col("flow"))).over(recent), F.sum(F.abs("flow")).over(recent))
+    flow = F.col("flow")
+    inward = F.try_divide(F.sum(_positive_part(flow)).over(recent), F.sum(F.abs(flow)).over(recent))
     return [
         {
             "flow": direction * typical * volume,

@@ -12,10 +12,10 @@ from tickloom.functions.orders import STARTING_BALANCE, side_of
 from tickloom.functions.series import MARKET, Series
 from tickloom.functions.times import HOUR_MS, each_between
 from tickloom.operators.bars import RECENT_BARS, pack, with_returns
-from tickloom.operators.baskets import BASKET
-from tickloom.operators.joins import fan_out_join, lookup
+from tickloom.operators.baskets import map_baskets
+from tickloom.operators.joins import lookup
 from tickloom.operators.ledger import ACCOUNT_MARKET
-from tickloom.operators.panels import Panel, map_panels
+from tickloom.operators.panels import Panel
 from tickloom.operators.tasks import Columns, scan_series, spread
 from tickloom.operators.weights import max_sharpe_of
 
@@ -56,13 +56,13 @@ def cycle_targets(
         *window.keys, "times", "ret", F.element_at("close_price", -1).alias("price")
     )
     cycles = each_between(F.col("first_cycle"), F.col("last_cycle")).alias("cycle")
-    members = fan_out_join(watched.select(*ACCOUNT_MARKET, cycles), windows, window.keys)
 
     def step(panel: Panel) -> Columns:
         weight = max_sharpe_of(panel.returns).weight
         return {"symbol": panel.symbols, "weight": weight, "price": panel.members["price"]}
 
-    targets = map_panels(members, [*BASKET, "cycle"], step, "symbol string, weight double, price double")
+    schema = "symbol string, weight double, price double"
+    targets = map_baskets(watched.select(*ACCOUNT_MARKET, cycles), windows, step, schema, "cycle")
     cycle_time = F.timestamp_millis(F.col("cycle") * cycle_ms).alias("cycle_time")
     return targets.select("account_id", cycle_time, *MARKET.keys, "weight", "price")
 

@@ -154,7 +154,7 @@ def tick_tail_risk(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.percentile_approx("ret", TAIL_PROBABILITY, accuracy).alias("var_95"),
         F.sequence(F.lit(0), F.max("block")).alias("block"),
     )
-    # The mean of equal returns can round to just above them.
+    # The mean of equal returns can come out a last bit above them.
     shortfall = F.least(F.avg("ret"), F.max("ret"))
     return (
         returns.join(thresholds.withColumn("block", F.explode("block")), list(blocks.within.keys))

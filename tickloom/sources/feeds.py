@@ -28,7 +28,8 @@ def _read(spark: SparkSession, source: FileFormat, schema: str, path: str, **opt
 def _requiring(rows: DataFrame, *names: str) -> DataFrame:
     """Count a row as unreadable too if it lacks one of the columns that identify it."""
     incomplete = F.array_contains(F.array(*map(F.isnull, names)), True)
-    return rows.withColumn("unreadable", F.coalesce("unreadable", F.when(incomplete, F.to_json(F.struct("*")))))
+    as_text = F.when(incomplete, F.to_json(F.struct("*")))
+    return rows.withColumn("unreadable", F.coalesce("unreadable", as_text))
 
 
 def read_stock_bar_files(spark: SparkSession, path: str) -> DataFrame:

@@ -194,10 +194,15 @@ class KeyedTable:
     def _commit(self, changes: DataFrame, label: str | None) -> DataFrame:
         stored = self._log.append(changes.withColumn(_PART, F.lit(self._log.next_number)), label)
         if len(self._log.folders) > self._max_parts:
-            marks = {_WITHDRAWN: F.lit(False), _PART: F.lit(self._log.next_number)}
-            self._log.replace(self.read().withColumns(marks))
+            self._compact()
         return _standing(stored)
 
+    def _compact(self) -> None:
+        """Write a snapshot in time order, so that reads of recent rows can still skip most files."""
+        rows = self.read().withColumns({_WITHDRAWN: F.lit(False), _PART: F.lit(self._log.next_number)})
+        times = [name for name, kind in rows.select(*self._key).dtypes if kind in ("date", "timestamp")]
+        self._log.replace(rows.repartitionByRange(*times, *self._key) if times else rows)
+
 
 def _standing(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(_WITHDRAWN)).drop(_PART, _WITHDRAWN)

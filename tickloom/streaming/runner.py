@@ -64,8 +64,8 @@ def replay(
     for number in range(deliveries):
         streams = []
         for inbox, parts in feeds:
-            schema = inbox.append(parts[number], f"delivery-{number}").schema
-            streams.append(inbox.spark.readStream.schema(schema).parquet(f"{inbox.path}/*"))
+            inbox.append(parts[number], f"delivery-{number}")
+            streams.append(inbox.spark.readStream.schema(parts[number].schema).parquet(f"{inbox.path}/*"))
         job(*streams, folder).trigger(availableNow=True).start().awaitTermination()
 
 

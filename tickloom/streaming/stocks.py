@@ -159,7 +159,8 @@ def keep_risk_monitor(
 
     def handle(label: str, raw_bars: DataFrame, raw_reports: DataFrame) -> None:
         repriced, traded = concurrently(
-            spark, [lambda: stored_bars.upsert(clean_stock_bars(raw_bars), label), lambda: book(raw_reports, label)]
+            spark,
+            [lambda: stored_bars.upsert(clean_stock_bars(raw_bars), label), lambda: book(raw_reports, label)],
         )
         touched = union_all([traded, positions.read(among(repriced.select("symbol")))]).select("portfolio_id")
         affected = among(materialize(touched.distinct()))
