@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from tests import awkward
 from tests.jobs import CRASH_MESSAGE, CRASHING, Result, Run
 from tests.plain.data import Tables
-from tickloom.operators.blocks import MIN_ROWS_SETTING
+from tickloom.operators.scaling.blocks import MIN_ROWS_SETTING
 from tickloom.sources.formats import FileFormat
 
 
@@ -69,9 +69,11 @@ def runs(request, spark, data_sets, tmp_path_factory, crashing_writes):
     """Start the jobs of all selected tests ahead of time; on so few rows each mostly waits."""
     wanted = (getattr(item, "callspec", None) for item in request.session.items)
     planned: list[Run] = [spec.params["result"] for spec in wanted if spec and "result" in spec.params]
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 3)
     pool = ThreadPoolExecutor(6)
     yield {
-        run: pool.submit(run.execute, spark, data_sets[run.data], tmp_path_factory.mktemp("output"))
+        run: pool.submit(run.execute, session, data_sets[run.data], tmp_path_factory.mktemp("output"))
         for run in dict.fromkeys(planned)
     }
     pool.shutdown(cancel_futures=True)

@@ -69,6 +69,15 @@ def shrink(returns):
     return intensity, 252 * ((1 - intensity) * sample + intensity * target)
 
 
+def portfolio_return_table(tables):
+    for p in tables.raw("portfolios"):
+        histories = {s: tables.stock_returns[s] for s in sorted(tables.stock_returns.keys() & p.symbols)}
+        for day in set().union(*histories.values()):
+            if p.start_date <= day <= p.end_date:
+                symbols = [symbol for symbol in histories if day in histories[symbol]]
+                yield p.portfolio_id, day, symbols, [histories[symbol][day] for symbol in symbols]
+
+
 def portfolio_covariance(tables):
     for p, symbols, dates, returns in panels(tables):
         cov, means = covariance(returns), 252 * returns.mean(axis=0)

@@ -14,18 +14,8 @@ from tests.plain import accounts as plain_accounts
 from tests.plain import markets as plain_markets
 from tests.plain import portfolios as plain
 from tests.plain import stocks as plain_stocks
-from tests.plain.data import (
-    changes,
-    closes,
-    deviation,
-    grouped,
-    growth_curve,
-    mean,
-    ordered,
-    sharpe,
-    tail,
-)
-from tickloom.operators.weights import max_sharpe, max_utility
+from tests.plain.data import changes, closes, deviation, grouped, growth_curve, mean, ordered, sharpe, tail
+from tickloom.operators.portfolios.weights import max_sharpe, max_utility
 from tickloom.plans import accounts, backtests, portfolios
 
 BOTH = ("awkward", "sample")

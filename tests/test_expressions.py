@@ -14,9 +14,9 @@ from tickloom.functions.numeric import normal_cdf
 from tickloom.functions.orders import size_by_cash, size_by_stop
 from tickloom.functions.series import Series
 from tickloom.functions.times import utc_day, utc_week
-from tickloom.operators.smoothing import ema_rate, seeded_average, with_decays
-from tickloom.operators.trailing import with_long_means
-from tickloom.operators.walk_forward import WalkForward
+from tickloom.operators.backtesting.walk_forward import WalkForward
+from tickloom.operators.prices.smoothing import ema_rate, seeded_average, with_decays
+from tickloom.operators.prices.trailing import with_long_means
 from tickloom.plans.accounts import trade_performance
 
 NUMBERED = Series(("key",), ("bar_no",))

@@ -15,7 +15,7 @@ from tests.plain import accounts as plain_accounts
 from tests.plain import logs as plain_logs
 from tests.plain import markets as plain_markets
 from tests.plain.data import changes, grouped, mean, ordered
-from tickloom.operators.strategies import PythonRule
+from tickloom.operators.backtesting.strategies import PythonRule
 from tickloom.plans import accounts, backtests, holdings, ingest, markets
 from tickloom.plans.inputs import Inputs
 from tickloom.sources.trade_report import trade_report

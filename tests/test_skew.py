@@ -14,12 +14,12 @@ from tests.plain import markets as plain_markets
 from tests.plain import stocks as plain_stocks
 from tests.plain.data import records
 from tickloom.functions.series import Series
-from tickloom.operators.blocks import MIN_ROWS_SETTING, Blocks
-from tickloom.operators.correlation import highly_correlated
-from tickloom.operators.exits import first_touch
-from tickloom.operators.joins import fan_out_join, lookup, salt
-from tickloom.operators.ledger import ACCOUNT_MARKET, execute_orders
-from tickloom.operators.ticks import macd_per_tick
+from tickloom.operators.accounts.exits import first_touch
+from tickloom.operators.accounts.ledger import ACCOUNT_MARKET, execute_orders
+from tickloom.operators.prices.correlation import highly_correlated
+from tickloom.operators.prices.ticks import macd_per_tick
+from tickloom.operators.scaling.blocks import MIN_ROWS_SETTING, Blocks
+from tickloom.operators.scaling.joins import fan_out_join, lookup, salt
 from tickloom.plans.inputs import Inputs
 
 EVENTS = Series(("key",), ("time", "id"))

@@ -12,7 +12,7 @@ class Series:
 
     A window puts a whole series in one task, so use this only where the calendar bounds the
     length: after deduplication a stock has one bar a day and a market one an hour, however many
-    raw rows it had. Ticks, trades and orders have no such bound; see ``operators.blocks``.
+    raw rows it had. Ticks, trades and orders have no such bound; see ``operators.scaling.blocks``.
     """
 
     keys: tuple[str, ...]

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.splits import seed_from
-from tickloom.operators.joins import lookup, union_all
-from tickloom.operators.tasks import Columns, map_groups, matrix
+from tickloom.operators.scaling.joins import lookup, union_all
+from tickloom.operators.scaling.tasks import Columns, map_groups, matrix
 from tickloom.session import materialize
 
 TOPICS = 5

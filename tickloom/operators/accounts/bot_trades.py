@@ -7,9 +7,9 @@ from tickloom.functions.numeric import finite_or_null, holds, is_positive, logis
 from tickloom.functions.orders import SIDES, STARTING_BALANCE, by_side
 from tickloom.functions.series import MARKET, Series
 from tickloom.functions.times import each_between, utc_day, utc_hour
-from tickloom.operators.blocks import Blocks
-from tickloom.operators.joins import lookup
-from tickloom.operators.ledger import ACCOUNT_MARKET
+from tickloom.operators.accounts.ledger import ACCOUNT_MARKET
+from tickloom.operators.scaling.blocks import Blocks
+from tickloom.operators.scaling.joins import lookup
 
 TRADES = Series(ACCOUNT_MARKET, ("traded_at", "trade_id"))
 # What a trade needs to know about the one before it.

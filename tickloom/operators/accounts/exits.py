@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import finite_or_null
 from tickloom.functions.orders import by_side
-from tickloom.operators.blocks import Blocks, block_size
-from tickloom.operators.joins import salt, union_all
-from tickloom.operators.ticks import TICKS, priced_ticks
+from tickloom.operators.prices.ticks import TICKS, priced_ticks
+from tickloom.operators.scaling.blocks import Blocks, block_size
+from tickloom.operators.scaling.joins import salt, union_all
 from tickloom.session import materialize
 
 # The stop of a trade that recorded none, as a multiple of its price.

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.numeric import holds, is_positive, or_zero
 from tickloom.functions.orders import SIDES, STARTING_BALANCE
 from tickloom.functions.series import MARKET, Series
-from tickloom.operators.blocks import Blocks
-from tickloom.operators.joins import lookup, restrict, union_all
+from tickloom.operators.scaling.blocks import Blocks
+from tickloom.operators.scaling.joins import lookup, restrict, union_all
 from tickloom.session import job_dir, materialize
 
 ACCOUNT_MARKET = ("account_id", *MARKET.keys)

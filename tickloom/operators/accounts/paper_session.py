@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tickloom.functions.orders import STARTING_BALANCE, side_of
 from tickloom.functions.series import MARKET, Series
 from tickloom.functions.times import HOUR_MS, each_between
-from tickloom.operators.bars import RECENT_BARS, pack, with_returns
-from tickloom.operators.baskets import map_baskets
-from tickloom.operators.joins import lookup
-from tickloom.operators.ledger import ACCOUNT_MARKET
-from tickloom.operators.panels import Panel
-from tickloom.operators.tasks import Columns, scan_series, spread
-from tickloom.operators.weights import max_sharpe_of
+from tickloom.operators.accounts.ledger import ACCOUNT_MARKET
+from tickloom.operators.portfolios.baskets import map_baskets
+from tickloom.operators.portfolios.panels import Panel
+from tickloom.operators.portfolios.weights import max_sharpe_of
+from tickloom.operators.prices.bars import RECENT_BARS, pack, with_returns
+from tickloom.operators.scaling.joins import lookup
+from tickloom.operators.scaling.tasks import Columns, scan_series, spread
 
 # Orders worth less than this are not placed.
 _SMALLEST_ORDER = 0.01

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.orders import BRACKET_STOP, BRACKET_TARGET, by_side, side_of, size_by_cash
-from tickloom.operators.tasks import Columns, map_groups
+from tickloom.operators.scaling.tasks import Columns, map_groups
 
 BUDGET = 100_000.0
 CASH_AT_RISK = 0.5

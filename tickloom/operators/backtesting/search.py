@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import TOLERANCE, holds, or_zero
 from tickloom.functions.series import MARKET
-from tickloom.operators.backtest import backtest, balance_history, summarize, with_signal_array
-from tickloom.operators.joins import union_all
-from tickloom.operators.strategies import AverageCross, RsiBands, Strategy
-from tickloom.operators.tasks import spread
-from tickloom.operators.walk_forward import WalkForward
+from tickloom.operators.backtesting.backtest import backtest, balance_history, summarize, with_signal_array
+from tickloom.operators.backtesting.strategies import AverageCross, RsiBands, Strategy
+from tickloom.operators.backtesting.walk_forward import WalkForward
+from tickloom.operators.scaling.joins import union_all
+from tickloom.operators.scaling.tasks import spread
 from tickloom.session import materialize
 
 # More candidates than this in one plan make its generated code too large to compile well.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import above, flag, long_or_short, or_zero, vote
 from tickloom.functions.series import MARKET, Series
-from tickloom.operators.indicators import simple_rsi
+from tickloom.operators.prices.indicators import simple_rsi
 
 
 class Strategy(ABC):

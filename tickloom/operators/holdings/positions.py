@@ -7,8 +7,8 @@ from tickloom.functions.numeric import is_positive, or_zero
 from tickloom.functions.orders import COMMISSION_RATE
 from tickloom.functions.series import STOCK, Series
 from tickloom.functions.times import each_between, utc_day
-from tickloom.operators.blocks import Blocks
-from tickloom.operators.joins import join_as_of, lookup
+from tickloom.operators.scaling.blocks import Blocks
+from tickloom.operators.scaling.joins import join_as_of, lookup
 from tickloom.session import materialize
 
 HOLDING = ("portfolio_id", "symbol")

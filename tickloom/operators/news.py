@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numeric import TOLERANCE, is_finite, or_zero, vote
 from tickloom.functions.text import tokens
 from tickloom.functions.times import DAY_MS, each_between, utc_day
-from tickloom.operators.joins import lookup
+from tickloom.operators.scaling.joins import lookup
 
 ARTICLE = ("article_id", "symbol")
 # The classes of the headline model, in the order that breaks ties.

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tickloom.functions.orders import side_of
 from tickloom.functions.series import MARKET
 from tickloom.functions.splits import seed_from
-from tickloom.operators.backtest import backtest
-from tickloom.operators.bars import RECENT_BARS, newest_bars, pack, with_returns
-from tickloom.operators.joins import fan_out_join, lookup, restrict
-from tickloom.operators.panels import Panel, map_panels
-from tickloom.operators.strategies import BUILT_IN
-from tickloom.operators.tasks import Columns, matrix, spread
-from tickloom.operators.weights import max_sharpe_of
+from tickloom.operators.backtesting.backtest import backtest
+from tickloom.operators.backtesting.strategies import BUILT_IN
+from tickloom.operators.portfolios.panels import Panel, map_panels
+from tickloom.operators.portfolios.weights import max_sharpe_of
+from tickloom.operators.prices.bars import RECENT_BARS, newest_bars, pack, with_returns
+from tickloom.operators.scaling.joins import fan_out_join, lookup, restrict
+from tickloom.operators.scaling.tasks import Columns, matrix, spread
 from tickloom.session import materialize, materialize_all
 
 BASKET = ("account_id", "venue")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import TOLERANCE
 from tickloom.functions.ratios import PERIODS_PER_YEAR, RISK_FREE_RATE
-from tickloom.operators.allocation import per_portfolio
-from tickloom.operators.panels import Panel, covariance
-from tickloom.operators.tasks import Columns, map_groups, matrix
+from tickloom.operators.portfolios.allocation import per_portfolio
+from tickloom.operators.portfolios.panels import Panel, covariance
+from tickloom.operators.scaling.tasks import Columns, map_groups, matrix
 
 _CANDIDATE = "allocation string, annual_return double, annual_volatility double"
 

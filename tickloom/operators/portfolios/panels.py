@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.series import STOCK
-from tickloom.operators.bars import pack
-from tickloom.operators.joins import fan_out_join
-from tickloom.operators.tasks import Columns, map_groups, spread
+from tickloom.operators.prices.bars import pack
+from tickloom.operators.scaling.joins import fan_out_join
+from tickloom.operators.scaling.tasks import Columns, map_groups, spread
 
 
 @dataclass(frozen=True)
@@ -89,6 +89,19 @@ def listed_symbols(portfolios: DataFrame, *columns: str) -> DataFrame:
     return portfolios.select("portfolio_id", symbol, *columns)
 
 
+def aligned_returns(portfolios: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per portfolio and date in its range: the listed stocks that have a return, and those returns."""
+    known = returns.where(F.col("ret").isNotNull()).select("symbol", "bar_date", "ret")
+    return (
+        fan_out_join(listed_symbols(portfolios, "start_date", "end_date"), known, ["symbol"])
+        .where(F.col("bar_date").between(F.col("start_date"), F.col("end_date")))
+        .groupBy("portfolio_id", "bar_date")
+        .agg(F.sort_array(F.collect_list(F.struct("symbol", "ret"))).alias("members"))
+        .withColumns({"symbols": F.col("members.symbol"), "returns": F.col("members.ret")})
+        .drop("members")
+    )
+
+
 def portfolio_members(
     portfolios: DataFrame,
     returns: DataFrame,

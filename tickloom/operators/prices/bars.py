@@ -10,7 +10,7 @@ from tickloom.functions.numeric import holds, is_positive, relative_change
 from tickloom.functions.series import MARKET, STOCK, Series
 from tickloom.functions.text import base_asset
 from tickloom.functions.times import instant
-from tickloom.operators.joins import latest_per_key
+from tickloom.operators.scaling.joins import latest_per_key
 
 PRICES = ("open_price", "high_price", "low_price", "close_price")
 RECENT_BARS = 100

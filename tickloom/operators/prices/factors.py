@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.numeric import above, finite_or_null, flag, is_finite, relative_change, vote
 from tickloom.functions.ratios import PERIODS_PER_YEAR
 from tickloom.functions.series import STOCK
-from tickloom.operators.bars import with_returns
-from tickloom.operators.trailing import with_long_means
+from tickloom.operators.prices.bars import with_returns
+from tickloom.operators.prices.trailing import with_long_means
 
 INDEX_SYMBOL = "^BROAD"
 FUNDAMENTALS = ("trailing_pe", "price_to_book", "dividend_yield", "book_value", "debt_to_equity")

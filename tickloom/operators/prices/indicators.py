@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import TOLERANCE, above, flag, holds, or_zero, vote
 from tickloom.functions.series import STOCK, Series
-from tickloom.operators.smoothing import (
+from tickloom.operators.prices.smoothing import (
     MACD_SPANS,
     Decay,
     ema_gap,
@@ -25,7 +25,7 @@ from tickloom.operators.smoothing import (
     wilder_average,
     with_decays,
 )
-from tickloom.operators.tasks import Columns, scan_series
+from tickloom.operators.scaling.tasks import Columns, scan_series
 
 Indicator = list[dict[str, Column | Decay]]
 

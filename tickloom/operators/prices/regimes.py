@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tickloom.functions.numeric import TOLERANCE, above, flag
 from tickloom.functions.ratios import PERIODS_PER_YEAR
 from tickloom.functions.series import STOCK
-from tickloom.operators import indicators
-from tickloom.operators.indicators import with_indicators
-from tickloom.operators.trailing import with_long_means
+from tickloom.operators.prices import indicators
+from tickloom.operators.prices.indicators import with_indicators
+from tickloom.operators.prices.trailing import with_long_means
 
 # The first bar on which the 50-bar average, the slowest model feature, has a value.
 FIRST_FULL_BAR = 49

@@ -7,8 +7,8 @@ from tickloom.functions.numeric import is_positive, or_zero, relative_change
 from tickloom.functions.ratios import TAIL_PROBABILITY
 from tickloom.functions.series import MARKET, Series
 from tickloom.functions.times import period_start
-from tickloom.operators.blocks import Blocks
-from tickloom.operators.smoothing import MACD_SPANS, ema_gap, ema_rate, macd_histogram, with_decays
+from tickloom.operators.prices.smoothing import MACD_SPANS, ema_gap, ema_rate, macd_histogram, with_decays
+from tickloom.operators.scaling.blocks import Blocks
 
 TICKS = Series(MARKET.keys, ("tick_ms", "tick_id"))
 

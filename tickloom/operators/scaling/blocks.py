@@ -22,12 +22,12 @@ from pyspark.sql.types import ArrayType
 from tickloom.functions.numeric import or_zero
 from tickloom.functions.series import Series
 from tickloom.session import shuffle_partitions
+from tickloom.sources.formats import JSON
 
 MIN_ROWS_SETTING = "spark.tickloom.minBlockRows"
 _DEFAULT_MIN_ROWS = 50_000
 _BLOCKS_PER_PARTITION = 4
 _PROBES_PER_BLOCK = 32
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def block_size(spark: SparkSession, total_rows: int, stretch: int = 1) -> int:
@@ -69,14 +69,14 @@ class Blocks:
             *position, (F.col("n") / probes_per_block - 1).cast("int").alias("block")
         )
         encoded, count, highest, hashes = cuts.agg(
-            F.to_json(F.sort_array(F.collect_list(F.struct("*"))), _EXACT_JSON),
+            F.to_json(F.sort_array(F.collect_list(F.struct("*"))), JSON.options),
             F.count("*"),
             F.max("block"),
             F.collect_set(F.xxhash64(*series.keys)),
         ).first()
         if count == 0:
             return cls(series)
-        literal = F.from_json(F.lit(encoded), ArrayType(cuts.schema), _EXACT_JSON)
+        literal = F.from_json(F.lit(encoded), ArrayType(cuts.schema), JSON.options)
         return cls(series, literal, count, highest + 1, tuple(hashes))
 
     @property

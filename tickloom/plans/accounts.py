@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.orders import STARTING_BALANCE
-from tickloom.operators import alerts, bot_trades, ledger, paper_session
-from tickloom.operators.baskets import rebalance_orders
-from tickloom.operators.exits import first_exits
-from tickloom.operators.ledger import ACCOUNT_MARKET
-from tickloom.operators.ticks import last_prices
+from tickloom.operators import alerts
+from tickloom.operators.accounts import bot_trades, ledger, paper_session
+from tickloom.operators.accounts.exits import first_exits
+from tickloom.operators.accounts.ledger import ACCOUNT_MARKET
+from tickloom.operators.portfolios.baskets import rebalance_orders
+from tickloom.operators.prices.ticks import last_prices
 from tickloom.plans.inputs import Inputs
 from tickloom.session import job_dir
 from tickloom.sources.store import KeyedTable, Table, publish, publish_all

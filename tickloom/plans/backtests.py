@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from tickloom.functions.orders import COMMISSION_RATE, STARTING_BALANCE
 from tickloom.functions.series import MARKET, STOCK
 from tickloom.functions.times import HOUR_MS
-from tickloom.operators import baskets, brackets, news, position_rules, search
-from tickloom.operators.backtest import backtest, balance_history, with_signal_array
-from tickloom.operators.ledger import ACCOUNT_MARKET
-from tickloom.operators.performance import with_strategy_curve
-from tickloom.operators.strategies import BUILT_IN, CloseAboveAverage, RsiBands, Strategy
-from tickloom.operators.ticks import tick_bars
-from tickloom.operators.walk_forward import WalkForward
+from tickloom.operators import news
+from tickloom.operators.accounts.ledger import ACCOUNT_MARKET
+from tickloom.operators.backtesting import brackets, position_rules, search
+from tickloom.operators.backtesting.backtest import backtest, balance_history, with_signal_array
+from tickloom.operators.backtesting.performance import with_strategy_curve
+from tickloom.operators.backtesting.strategies import BUILT_IN, CloseAboveAverage, RsiBands, Strategy
+from tickloom.operators.backtesting.walk_forward import WalkForward
+from tickloom.operators.portfolios import baskets
+from tickloom.operators.prices.ticks import tick_bars
 from tickloom.plans.inputs import Inputs
 from tickloom.session import job_dir
 from tickloom.sources.formats import CSV, JSON

@@ -10,11 +10,11 @@ from tickloom.functions.numeric import holds
 from tickloom.functions.series import MARKET
 from tickloom.functions.times import DAY_MS, HOUR_MS, instant
 from tickloom.operators import news
-from tickloom.operators.bars import clean_candles, clean_stock_bars, unsound_rows
-from tickloom.operators.configs import resolve_symbols, unusable_configs
-from tickloom.operators.indicators import WARM_UP_BARS
-from tickloom.operators.regimes import DAILY_INDICATORS
-from tickloom.operators.ticks import coarsen, tick_bars
+from tickloom.operators.portfolios.configs import resolve_symbols, unusable_configs
+from tickloom.operators.prices.bars import clean_candles, clean_stock_bars, unsound_rows
+from tickloom.operators.prices.indicators import WARM_UP_BARS
+from tickloom.operators.prices.regimes import DAILY_INDICATORS
+from tickloom.operators.prices.ticks import coarsen, tick_bars
 from tickloom.plans.inputs import Inputs
 from tickloom.session import job_dir, materialize
 from tickloom.sources.formats import CSV

@@ -6,13 +6,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.series import MARKET, STOCK
-from tickloom.operators.bars import clean_candles, clean_stock_bars, with_returns
-from tickloom.operators.bot_trades import usable_trades
-from tickloom.operators.factors import company_profile
+from tickloom.operators.accounts.bot_trades import usable_trades
+from tickloom.operators.holdings.positions import final_positions, stock_trades
 from tickloom.operators.news import article_polarity, sentiment_per_symbol
-from tickloom.operators.panels import portfolio_members
-from tickloom.operators.positions import final_positions, stock_trades
-from tickloom.operators.tasks import spread
+from tickloom.operators.portfolios.panels import portfolio_members
+from tickloom.operators.prices.bars import clean_candles, clean_stock_bars, with_returns
+from tickloom.operators.prices.factors import company_profile
+from tickloom.operators.scaling.tasks import spread
 from tickloom.sources.tables import read_table
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.series import MARKET
-from tickloom.operators import ticks
-from tickloom.operators.bars import market_status
-from tickloom.operators.strategies import with_adaptive_signal, with_rule_signals
+from tickloom.operators.backtesting.strategies import with_adaptive_signal, with_rule_signals
+from tickloom.operators.prices import ticks
+from tickloom.operators.prices.bars import market_status
 from tickloom.plans.inputs import Inputs
 
 

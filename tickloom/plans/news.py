@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.models.topics import fit_topics, leading_terms
 from tickloom.operators import news
-from tickloom.operators.joins import union_all
+from tickloom.operators.scaling.joins import union_all
 from tickloom.plans.inputs import Inputs
 
 

@@ -7,7 +7,7 @@ set it aside instead of losing it.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.bars import PRICES
+from tickloom.operators.prices.bars import PRICES
 from tickloom.sources.formats import CSV, JSON, FileFormat
 from tickloom.sources.tables import SCHEMAS, SCORES_TYPE
 

@@ -22,13 +22,14 @@ class FileFormat:
         return rows.fillna("", [name for name in ("venue", "symbol") if name in rows.columns])
 
     def write(self, rows: DataFrame, path: str) -> None:
-        """Write a new folder; an existing one is an error, so nothing is ever overwritten."""
-        rows.write.save(path, self.name, "errorifexists", **self.options)
+        """Write a new folder and mark it finished. An existing one is an error, never overwritten."""
+        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        marked.save(path, self.name, "errorifexists", **self.options)
 
 
-_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"}
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]", "timeZone": "UTC"}
 _EXACT_CSV = {
-    **_MICROSECONDS,
+    **_EXACT_TIMES,
     "escape": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -36,7 +37,7 @@ _EXACT_CSV = {
 }
 
 PARQUET = FileFormat("parquet")
-JSON = FileFormat("json", _MICROSECONDS)
+JSON = FileFormat("json", _EXACT_TIMES)
 CSV = FileFormat("csv", {**_EXACT_CSV, "header": "true"})
 # Without a header the reader would take its line ending from a break inside the first record.
 HEADERLESS_CSV = FileFormat("csv", {**_EXACT_CSV, "lineSep": "\n"})

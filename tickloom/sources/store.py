@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.joins import latest_per_key, lookup, restrict
+from tickloom.operators.scaling.joins import latest_per_key, lookup, restrict
 from tickloom.session import concurrently
 from tickloom.sources.formats import PARQUET, FileFormat
 

@@ -7,11 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickloom.functions.series import MARKET, Series
 from tickloom.functions.text import percent
 from tickloom.functions.times import DAY_MS, HOUR_MS, period_start, plus_seconds, utc_day
-from tickloom.operators import bot_trades, guards, ledger
+from tickloom.operators.accounts import bot_trades, guards, ledger
+from tickloom.operators.accounts.ledger import ACCOUNT_MARKET
 from tickloom.operators.alerts import large_order_alerts, with_message
-from tickloom.operators.bars import clean_candles, last_bars
-from tickloom.operators.joins import union_all
-from tickloom.operators.ledger import ACCOUNT_MARKET
+from tickloom.operators.prices.bars import clean_candles, last_bars
+from tickloom.operators.scaling.joins import union_all
 from tickloom.session import concurrently, job_dir, materialize
 from tickloom.sources.store import KeyedTable, Table, among, since
 from tickloom.streaming.history import TradeHistory, first_times

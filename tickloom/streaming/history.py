@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import or_zero
 from tickloom.functions.series import STOCK, Series
-from tickloom.operators.bars import clean_stock_bars, with_returns
-from tickloom.operators.bot_trades import LINK, TRADES, latest_trades, with_profit
-from tickloom.operators.indicators import RUNNING_TOTALS, WARM_UP_BARS
-from tickloom.operators.joins import union_all
-from tickloom.operators.regimes import DAILY_INDICATORS, all_indicators
+from tickloom.operators.accounts.bot_trades import LINK, TRADES, latest_trades, with_profit
+from tickloom.operators.prices.bars import clean_stock_bars, with_returns
+from tickloom.operators.prices.indicators import RUNNING_TOTALS, WARM_UP_BARS
+from tickloom.operators.prices.regimes import DAILY_INDICATORS, all_indicators
+from tickloom.operators.scaling.joins import lookup, union_all
 from tickloom.session import concurrently, materialize
 from tickloom.sources.store import KeyedTable, Scope, among, since
 
@@ -143,7 +143,7 @@ class TradeHistory:
             later = self.trades.read(since(starts, TRADES.time))
             predecessors = (
                 union_all([later.select(*TRADES.keys, "previous.*"), self.latest.read()])
-                .join(starts.withColumnRenamed(TRADES.time, "start"), list(TRADES.keys))
+                .transform(lookup, starts.withColumnRenamed(TRADES.time, "start"), TRADES.keys)
                 .where(F.col(TRADES.time) < F.col("start"))
             )
             rows = union_all([rows, later, predecessors]).select(*own)

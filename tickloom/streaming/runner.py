@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.operators.joins import union_all
+from tickloom.operators.scaling.joins import union_all
 from tickloom.sources.store import Table
 from tickloom.sources.tables import read_table
 

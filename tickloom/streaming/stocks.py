@@ -9,13 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickloom.functions.numeric import finite_or_null, holds, or_zero
 from tickloom.functions.series import STOCK
 from tickloom.functions.times import utc_day
-from tickloom.operators import limits, news
+from tickloom.operators import news
 from tickloom.operators.alerts import limit_alerts
-from tickloom.operators.bars import clean_stock_bars, last_bars, with_returns
-from tickloom.operators.brackets import propose_brackets
-from tickloom.operators.joins import union_all
-from tickloom.operators.positions import HOLDING, final_positions, stock_trades
-from tickloom.session import concurrently, job_dir, materialize
+from tickloom.operators.backtesting.brackets import propose_brackets
+from tickloom.operators.holdings import limits
+from tickloom.operators.holdings.positions import HOLDING, final_positions, stock_trades
+from tickloom.operators.prices.bars import clean_stock_bars, last_bars, with_returns
+from tickloom.operators.scaling.joins import union_all
+from tickloom.session import concurrently, job_dir, materialize, shuffle_partitions
 from tickloom.sources import trade_report
 from tickloom.sources.formats import HEADERLESS_CSV
 from tickloom.sources.store import KeyedTable, Table, among, since
@@ -101,9 +102,13 @@ def stream_news_signals(
 
 
 def keep_trade_reports(reports: DataFrame, folder: str) -> DataStreamWriter:
-    """Append each trade to its portfolio's CSV report; the file sink's log makes that exactly once."""
+    """Append each trade to its portfolio's CSV report; the file sink's log makes that exactly once.
+
+    Range partitioning gives most portfolios one file per batch and spreads a busy one over several.
+    """
     return (
         stock_trades(reports)
+        .repartitionByRange(shuffle_partitions(reports.sparkSession), "portfolio_id", "report_id")
         .select(*trade_report.COLUMNS)
         .writeStream.format(HEADERLESS_CSV.name)
         .options(path=f"{folder}/reports", checkpointLocation=f"{folder}/checkpoint")
