@@ -12,9 +12,12 @@ from tests.plain.data import DAY, mean, rolling
 from tests.plain.stocks import smoothed
 from tickloom.functions.numeric import normal_cdf
 from tickloom.functions.orders import size_by_cash, size_by_stop
-from tickloom.functions.series import Series
+from tickloom.functions.series import STOCK, Series
 from tickloom.functions.times import utc_day, utc_week
 from tickloom.operators.backtesting.walk_forward import WalkForward
+from tickloom.operators.prices.bars import with_returns
+from tickloom.operators.prices.factors import index_returns, with_beta
+from tickloom.operators.prices.regimes import with_band_regime
 from tickloom.operators.prices.smoothing import ema_rate, seeded_average, with_decays
 from tickloom.operators.prices.trailing import with_long_means
 from tickloom.plans.accounts import trade_performance
@@ -78,3 +81,11 @@ def test_profit_and_win_rate_by_hand(spark, tmp_path):
     trades = [(n, 1, "v", "s", *fill, 1.0, None, awkward.WEEK + n * DAY) for n, fill in enumerate(fills)]
     result = trade_performance(spark, awkward.write_tables(tmp_path, bot_trades=trades))
     assert tuples(result.toArrow()) == [(1, 4, 20.0, 0.5)]
+
+
+def test_steady_growth_is_neutral_and_has_no_beta(spark):
+    bars = spark.range(320).selectExpr(
+        "'^BROAD' AS symbol", "date_add(date'2020-01-01', int(id)) AS bar_date", "pow(1.1, id) AS close_price"
+    )
+    rows = with_beta(with_band_regime(with_returns(bars, STOCK)), index_returns(bars)).where("bar_no >= 252")
+    assert tuples(rows.select("std_ret", "regime", "beta").distinct().toArrow()) == [(0.0, "Neutral", None)]

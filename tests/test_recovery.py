@@ -10,9 +10,11 @@ from tests.compare import assert_rows, tuples
 from tests.jobs import CRASH_MESSAGE, CRASHING, of
 from tests.plain.data import EPOCH, HOUR, once
 from tests.test_exact_results import PLAIN
+from tickloom.functions.series import STOCK
 from tickloom.sources.store import KeyedTable
 from tickloom.sources.tables import SCHEMAS, read_table, stream_table
 from tickloom.streaming import accounts, markets, stocks
+from tickloom.streaming.history import BarHistory
 from tickloom.streaming.runner import DELIVERIES, replay
 
 EXPECTED = {}
@@ -127,3 +129,20 @@ def test_a_bound_on_lateness_ignores_older_ticks(spark, tmp_path):
         job.trigger(availableNow=True).start().awaitTermination()
     bars = KeyedTable(spark, f"{folder}/bars", markets.BAR_KEY).read()
     assert_rows(bars.select("bar_time", "tick_count").toArrow(), [(EPOCH + n * HOUR, 1) for n in (1, 9, 10)])
+
+
+def test_a_load_rereads_only_the_bars_near_its_changes(spark, tmp_path):
+    history = BarHistory(spark, str(tmp_path), STOCK, lookback=10)
+
+    def reread(row_id, *days):
+        bars = spark.createDataFrame(
+            [("A", day, row_id) for day in days], "symbol string, bar_date int, row_id int"
+        )
+        revision = history.merge(bars, f"load-{row_id}", lambda revision: revision)
+        return sorted(row.bar_date for row in revision.bars.collect())
+
+    assert len(reread(1, *range(0, 2000, 2))) == 1000
+    assert reread(2, 2000) == list(range(1960, 2001, 2))
+    assert reread(3, 1901) == sorted([1901, *range(1880, 2001, 2)])
+    assert len(reread(4, -5)) == 1003
+    assert 11 <= len(reread(5, 2002)) <= 21

@@ -8,6 +8,7 @@ from tests.compare import tuples
 from tests.plain.data import EPOCH, HOUR
 from tickloom.plans import ingest
 from tickloom.plans.inputs import Inputs
+from tickloom.session import SETTINGS, TIMESTAMP_SETTING
 from tickloom.sources import feeds
 from tickloom.sources.store import KeyedTable, Table, among, since
 
@@ -57,6 +58,20 @@ def test_the_highest_version_wins_whenever_it_was_written(spark, tmp_path):
     assert content(table.read()) == [("a", 9, 90)]
 
 
+def test_reading_recent_rows_skips_the_older_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(TIMESTAMP_SETTING, SETTINGS[TIMESTAMP_SETTING])
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(3000).selectExpr("id % 10 AS key", "timestamp_seconds(id) AS time")
+    table = KeyedTable(session, str(tmp_path), ["key", "time"])
+    for part in range(3):
+        table.upsert(rows.where(f"unix_seconds(time) div 1000 = {part}"))
+    recent = table.read(since(rows.where("unix_seconds(time) = 2900"), "time"))
+    assert len(recent.collect()) == 10
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 100 <= scan.metrics().apply("numOutputRows").value() <= 1000
+
+
 def deliver(folder, name, text):
     (folder / "in").mkdir(exist_ok=True)
     (folder / "in" / name).write_text(text, newline="")

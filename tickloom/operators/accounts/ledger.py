@@ -6,6 +6,7 @@ and keep only one account's balances in memory. An account with too many orders
 into waves that run one after another, each saved before the next starts from its balances.
 """
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from tickloom.functions.orders import SIDES, STARTING_BALANCE
 from tickloom.functions.series import MARKET, Series
 from tickloom.operators.scaling.blocks import Blocks
 from tickloom.operators.scaling.joins import lookup, restrict, union_all
+from tickloom.operators.scaling.tasks import as_lists
 from tickloom.session import job_dir, materialize
 
 ACCOUNT_MARKET = ("account_id", *MARKET.keys)
@@ -93,12 +95,12 @@ def _fill_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     current, cash, holdings = None, 0.0, {}
     for batch in batches:
         statuses, cash_after, position_after = [], [], []
-        for row in zip(*[batch[name].to_pylist() for name in inputs]):
+        for row in zip(*as_lists(batch, *inputs)):
             account, venue, symbol, units, price, opening_cash, opening_holding = row
             if account != current:
                 current, cash, holdings = account, opening_cash, {}
             held = holdings.get((venue, symbol), opening_holding)
-            if units is None:
+            if math.isnan(units):
                 status = "invalid"
             elif units * price > cash:
                 status = "no_cash"

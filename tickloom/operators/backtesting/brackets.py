@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.orders import BRACKET_STOP, BRACKET_TARGET, by_side, side_of, size_by_cash
-from tickloom.operators.scaling.tasks import Columns, map_groups
+from tickloom.operators.scaling.tasks import Columns, as_lists, map_groups
 
 BUDGET = 100_000.0
 CASH_AT_RISK = 0.5
@@ -80,7 +80,7 @@ def bracket_lots(
 
     def walk(stock: pa.Table) -> Columns:
         stock = stock.sort_by("bar_date")
-        bars = zip(*[stock[name].to_pylist() for name in inputs])
+        bars = zip(*as_lists(stock, *inputs))
         cash, lots, live = budget, [], []
         for row, (signal, opening, high, low) in enumerate(bars):
             opened = []

@@ -7,7 +7,7 @@ from tickloom.functions.numeric import above, finite_or_null, flag, is_finite, r
 from tickloom.functions.ratios import PERIODS_PER_YEAR
 from tickloom.functions.series import STOCK
 from tickloom.operators.prices.bars import with_returns
-from tickloom.operators.prices.trailing import with_long_means
+from tickloom.operators.prices.trailing import variance_of, with_long_means
 
 INDEX_SYMBOL = "^BROAD"
 FUNDAMENTALS = ("trailing_pe", "price_to_book", "dividend_yield", "book_value", "debt_to_equity")
@@ -46,7 +46,7 @@ def with_beta(rows: DataFrame, index: DataFrame) -> DataFrame:
     moments = {"x": market, "y": own, "xx": market * market, "xy": market * own}
     x, y, xx, xy = map(F.col, moments)
     means = with_long_means(paired, STOCK.per("paired"), PERIODS_PER_YEAR, **moments)
-    return means.select(*rows.columns, F.try_divide(xy - x * y, xx - x * x).alias("beta"))
+    return means.select(*rows.columns, F.try_divide(xy - x * y, variance_of(x, xx)).alias("beta"))
 
 
 def with_style_factors(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from tickloom.functions.ratios import PERIODS_PER_YEAR
 from tickloom.functions.series import STOCK
 from tickloom.operators.prices import indicators
 from tickloom.operators.prices.indicators import with_indicators
-from tickloom.operators.prices.trailing import with_long_means
+from tickloom.operators.prices.trailing import variance_of, with_long_means
 
 # The first bar on which the 50-bar average, the slowest model feature, has a value.
 FIRST_FULL_BAR = 49
@@ -73,15 +73,15 @@ def with_regime_signals(features: DataFrame) -> DataFrame:
 def with_band_regime(rows: DataFrame) -> DataFrame:
     """Label each row by whether ``ret`` leaves the band of one deviation around the year's mean."""
     ret, mean, deviation, year = F.col("ret"), F.col("mean_ret"), F.col("std_ret"), PERIODS_PER_YEAR
-    variance = (F.col("mean_square") - mean * mean) * year / (year - 1)
+    variance = variance_of(mean, F.col("mean_square")) * year / (year - 1)
     banded = (
         with_long_means(rows, STOCK, year, mean_ret=ret, mean_square=ret * ret)
-        .withColumn("std_ret", F.sqrt(F.abs(variance)))
+        .withColumn("std_ret", F.sqrt(variance))
         .drop("mean_square")
     )
     label = (
-        F.when(ret > mean + deviation, "Bull")
-        .when(ret < mean - deviation, "Bear")
+        F.when(above(ret, mean + deviation), "Bull")
+        .when(above(mean - deviation, ret), "Bear")
         .otherwise("Neutral")
     )
     return banded.withColumn("regime", label)

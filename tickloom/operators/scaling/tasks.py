@@ -68,6 +68,11 @@ def scan_series(
     return rows.groupBy(*series.keys).applyInArrow(run, result)
 
 
+def as_lists(rows: pa.Table | pa.RecordBatch, *names: str) -> list[list]:
+    """Columns as Python lists for a loop, with NaN for a null number. Far faster than ``to_pylist``."""
+    return [rows[name].to_numpy(zero_copy_only=False).tolist() for name in names]
+
+
 def matrix(group: pa.Table, name: str) -> np.ndarray:
     """A column of equally long arrays as a matrix with one row per table row."""
     values = group[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)

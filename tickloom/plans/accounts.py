@@ -18,7 +18,11 @@ from tickloom.sources.store import KeyedTable, Table, publish, publish_all
 def paper_order_ledger(
     spark: SparkSession, data_dir: str, *, cash: float = STARTING_BALANCE, output_dir: str | None = None
 ) -> DataFrame:
-    """Execute paper orders against each account's cash and holdings, refusing what is not covered."""
+    """Execute paper orders against each account's cash and holdings, refusing what is not covered.
+
+    One row per order, taken in the order of the ids, with the cash and holding that it leaves. Stores
+    the ``ledger``, a ``quarantine`` of invalid orders, the ``trade_history`` and final ``balances``.
+    """
     folder = job_dir(spark, "paper_order_ledger", output_dir)
     raw = Inputs(spark, data_dir).raw("paper_orders")
     executed = publish(ledger.execute_orders(raw, starting_cash=cash), f"{folder}/ledger")
@@ -35,7 +39,11 @@ def paper_order_ledger(
 def paper_account_roi(
     spark: SparkSession, data_dir: str, *, cash: float = STARTING_BALANCE, output_dir: str | None = None
 ) -> DataFrame:
-    """Each paper account's value and return at the last prices; reaching 10% raises one alert."""
+    """Each paper account's value and return at the last prices; reaching 10% raises one alert.
+
+    One row per account that ever sent an order. A holding in a market without ticks counts as nothing.
+    Stores ``accounts`` and ``alerts``.
+    """
     data, folder = Inputs(spark, data_dir), job_dir(spark, "paper_account_roi", output_dir)
     balances = ledger.balances(ledger.execute_orders(data.raw("paper_orders"), starting_cash=cash))
     accounts = publish(
@@ -68,7 +76,11 @@ def paper_trading_session(
 
 
 def rebalance_cycle(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Optimise each basket on the latest bars, issue the orders and update the stored holdings."""
+    """Optimise each basket on the latest bars, issue the orders and update the stored holdings.
+
+    One row per basket and market; a basket's buys are paid for by its sells. Stores ``orders``,
+    ``holdings`` and ``alerts`` for orders above 1000 units.
+    """
     data, folder = Inputs(spark, data_dir), job_dir(spark, "rebalance_cycle", output_dir)
     planned = rebalance_orders(data.market_bars(), bot_trades.net_holdings(data.bot_trades()))
     orders = publish(planned, f"{folder}/orders")
@@ -80,35 +92,58 @@ def rebalance_cycle(spark: SparkSession, data_dir: str, *, output_dir: str | Non
 
 
 def trade_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bot account's number of trades, total profit and win rate."""
+    """Each bot account's number of trades, total profit and win rate.
+
+    A trade earns or loses only when it reverses the account's previous trade in that market, but every
+    trade counts towards the win rate.
+    """
     data = Inputs(spark, data_dir)
     accounts = data.raw("bot_trades").select("account_id")
     return bot_trades.account_performance(bot_trades.with_profit(data.bot_trades()), accounts)
 
 
 def trade_profit_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bot trade with its own profit and its account's profit so far."""
+    """Every bot trade with its own profit and its account's profit so far.
+
+    The detail behind ``trade_performance``, for a trade history page or a profit chart.
+    """
     return bot_trades.running_profit(Inputs(spark, data_dir).bot_trades())
 
 
 def stop_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bot trades whose stop-loss is breached at their market's current price."""
+    """The bot trades whose stop-loss is breached at their market's current price.
+
+    One row per such trade, with what closing it now would bring. See ``trade_exit_scan`` for when a
+    stop was first reached.
+    """
     data = Inputs(spark, data_dir)
     return bot_trades.breached_stops(data.bot_trades(), last_prices(data.raw("ticks")))
 
 
 def trade_exit_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every bot trade, the first later tick that hits its stop-loss or take-profit."""
+    """For every bot trade, the first later tick that hits its stop-loss or take-profit.
+
+    The target lies twice as far from the price as the stop, and a trade without a stop gets one 1%
+    away. One row per trade; its outcome is ``open`` if neither was reached.
+    """
     data = Inputs(spark, data_dir)
     return first_exits(data.bot_trades(), data.raw("ticks"))
 
 
 def model_weight_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's model blend weights, adjusted day by day to its win rate so far."""
+    """Each account's model blend weights, adjusted day by day to its win rate so far.
+
+    While an account wins less than half of its trades, weight moves from the ensemble to the other
+    models, and back when it wins more. One row per account and day.
+    """
     return bot_trades.daily_model_weights(bot_trades.with_profit(Inputs(spark, data_dir).bot_trades()))
 
 
 def venue_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The value of each account's holdings at the last prices: per market, per venue and overall."""
+    """The value of each account's holdings at the last prices: per market, per venue and overall.
+
+    ``scope`` names the level of a row. Markets without a tick count as nothing, and ``unpriced_count``
+    says how many a total leaves out.
+    """
     data = Inputs(spark, data_dir)
     return bot_trades.value_rollup(bot_trades.net_holdings(data.bot_trades()), last_prices(data.raw("ticks")))

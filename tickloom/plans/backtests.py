@@ -43,7 +43,11 @@ def strategy_backtest(
     balance: float = STARTING_BALANCE,
     strategies: Mapping[str, Strategy] = BUILT_IN,
 ) -> DataFrame:
-    """Backtest each strategy on every crypto market: final balance, return, trades and drawdown."""
+    """Backtest each strategy on every crypto market: final balance, return, trades and drawdown.
+
+    A buy signal puts all cash in at the close and a sell signal takes it all out, without fees. One row
+    per market and strategy; signals see only bars within the dates.
+    """
     bars = Inputs(spark, data_dir).market_bars(start, end)
     return backtest(bars, MARKET, strategies, balance).drop("bar_count", "commission")
 
@@ -57,7 +61,10 @@ def backtest_trades(
     balance: float = STARTING_BALANCE,
     strategies: Mapping[str, Strategy] = BUILT_IN,
 ) -> DataFrame:
-    """Every buy and sell behind ``strategy_backtest``, with its price, units and balance."""
+    """Every buy and sell behind ``strategy_backtest``, with its price, units and balance.
+
+    Shows when a result was earned or lost. One row per market, strategy and trade.
+    """
     signals = with_signal_array(Inputs(spark, data_dir).market_bars(start, end), MARKET, strategies)
     history = balance_history(signals, MARKET, list(strategies), balance)
     return history.where(F.col("side").isNotNull()).select(
@@ -74,12 +81,20 @@ def backtest_trades(
 def custom_strategy_backtest(
     spark: SparkSession, data_dir: str, *, custom: Mapping[str, Strategy] = EXAMPLE_STRATEGIES
 ) -> DataFrame:
-    """Backtest the caller's strategies beside the built-in ones; an equal name replaces one."""
+    """Backtest the caller's strategies beside the built-in ones; an equal name replaces one.
+
+    By default this runs two examples: a new rule, and the built-in RSI with other settings. See
+    ``operators.backtesting.strategies.Strategy`` for writing one.
+    """
     return strategy_backtest(spark, data_dir, strategies={**BUILT_IN, **custom}).drop("max_drawdown")
 
 
 def tick_to_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from raw ticks to hourly bars, signals and backtest results in one plan."""
+    """Go from raw ticks to hourly bars, signals and backtest results in one plan.
+
+    Tests the strategies on markets that have no candles. One row per market and strategy, over all of
+    its hours with a tick.
+    """
     bars = tick_bars(Inputs(spark, data_dir).raw("ticks"), HOUR_MS)
     return backtest(bars, MARKET, BUILT_IN).drop("commission")
 
@@ -91,7 +106,11 @@ def _traded_markets(data: Inputs) -> DataFrame:
 def basket_backtest(
     spark: SparkSession, data_dir: str, *, start: datetime = START, end: datetime = END
 ) -> DataFrame:
-    """Weight each account's markets for the best Sharpe ratio and sum their strategy returns."""
+    """Weight each account's markets for the best Sharpe ratio and sum their strategy returns.
+
+    A basket is what an account has traded on one venue. One row per basket and market; a basket needs
+    more shared hours than markets.
+    """
     data = Inputs(spark, data_dir)
     return baskets.weighted_backtest(data.market_bars(start, end), _traded_markets(data))
 
@@ -99,7 +118,11 @@ def basket_backtest(
 def market_condition_stress(
     spark: SparkSession, data_dir: str, *, start: datetime = START, end: datetime = END, runs: int = 100
 ) -> DataFrame:
-    """Repeat each basket's backtest in normal, bull, bear and volatile markets."""
+    """Repeat each basket's backtest in normal, bull, bear and volatile markets.
+
+    Bull and bear scale every close by 1.2 and 0.8; volatile adds 2% noise to each close, afresh in
+    every run. One row per basket and condition, with the spread of its outcomes.
+    """
     data = Inputs(spark, data_dir)
     outcomes = baskets.condition_outcomes(data.market_bars(start, end), _traded_markets(data), runs)
     return baskets.summarize_conditions(outcomes, runs)
@@ -115,7 +138,11 @@ def rsi_grid_search(
     start: datetime = START,
     end: datetime = END,
 ) -> DataFrame:
-    """Score every combination of RSI settings by its mean return over all markets."""
+    """Score every combination of RSI settings by its mean return over all markets.
+
+    One row per combination, with ``is_best`` on exactly one. Markets that never trade count with a
+    return of 0.
+    """
     grid = search.rsi_grid(periods, overbought, oversold)
     return search.search_rsi_grid(Inputs(spark, data_dir).market_bars(start, end), grid)
 
@@ -129,7 +156,11 @@ def ma_window_search(
     start: datetime = START,
     end: datetime = END,
 ) -> DataFrame:
-    """Search the two moving-average lengths for the best mean return over all markets."""
+    """Search the two moving-average lengths for the best mean return over all markets.
+
+    There are too many pairs to try them all, so a coarse grid is refined around its best points.
+    Returns one row: the winner, and the usual pair's score to compare it with.
+    """
     bars = Inputs(spark, data_dir).market_bars(start, end)
     return search.search_average_windows(bars, short_bounds, long_bounds)
 
@@ -137,7 +168,11 @@ def ma_window_search(
 def walk_forward_grid_search(
     spark: SparkSession, data_dir: str, *, train_bars: int = 252, test_bars: int = 63
 ) -> DataFrame:
-    """Pick each market's RSI settings on rolling windows and measure them on the bars that follow."""
+    """Pick each market's RSI settings on rolling windows and measure them on the bars that follow.
+
+    The gap between the two returns shows how much of a search's gain is luck. One row per market and
+    fold.
+    """
     bars = Inputs(spark, data_dir).market_bars()
     return search.search_rsi_per_fold(bars, search.rsi_grid(), WalkForward(train_bars, test_bars))
 
@@ -149,7 +184,11 @@ def sma_commission_backtest(
     capital: float = 1_000_000.0,
     commission_rate: float = COMMISSION_RATE,
 ) -> DataFrame:
-    """Backtest holding each stock while it closes above its 20-day average, paying commission."""
+    """Backtest holding each stock while it closes above its 20-day average, paying commission.
+
+    The rule trades often, so this shows what costs do to it. One row per stock; an open holding is
+    valued at the last close.
+    """
     bars = Inputs(spark, data_dir).stock_bars()
     return backtest(bars, STOCK, {"SMA20": CloseAboveAverage(20)}, capital, commission_rate).select(
         "symbol",
@@ -161,7 +200,11 @@ def sma_commission_backtest(
 
 
 def trailing_stop_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock's growth and drawdown under a momentum signal with a 5% trailing stop."""
+    """Each stock's growth and drawdown under a momentum signal with a 5% trailing stop.
+
+    The signal is long while the last ten returns are positive on average, and short otherwise or
+    whenever the close is below the stop. One row per bar.
+    """
     return (
         position_rules.momentum_signals(Inputs(spark, data_dir).stock_bars())
         .transform(position_rules.with_trailing_stop)
@@ -172,7 +215,11 @@ def trailing_stop_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_take_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return and risk of a momentum signal under a 2% stop-loss and a 5% take-profit."""
+    """Return and risk of a momentum signal under a 2% stop-loss and a 5% take-profit.
+
+    A position of a tenth of the capital is held until the price has moved that far from its entry. One
+    row per stock with at least two returns under the rule.
+    """
     signals = position_rules.momentum_signals(Inputs(spark, data_dir).stock_bars())
     return position_rules.stop_take_results(signals.where(F.col("momentum").isNotNull()))
 
@@ -180,7 +227,11 @@ def stop_take_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def whole_share_backtest(
     spark: SparkSession, data_dir: str, *, capital: float = 100_000.0, output_dir: str | None = None
 ) -> DataFrame:
-    """Replay each stock's last year on a momentum signal with whole shares and real cash."""
+    """Replay each stock's last year on a momentum signal with whole shares and real cash.
+
+    Unlike the other backtests this leaves the change in cash, as a broker would. One row per bar.
+    Stores the ``curve`` and each stock's final ``returns``.
+    """
     folder = job_dir(spark, "whole_share_backtest", output_dir)
     signals = position_rules.momentum_signals(Inputs(spark, data_dir).stock_bars())
     curve = publish(position_rules.whole_share_curve(signals, capital), f"{folder}/curve")
@@ -196,7 +247,11 @@ def sentiment_bracket_backtest(
     cash_at_risk: float = brackets.CASH_AT_RISK,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Trade strong news sentiment with bracket orders; store the lots, an order log and the settings."""
+    """Trade strong news sentiment with bracket orders; store the lots, an order log and the settings.
+
+    Each signal opens a lot that ends at its target, its stop or an opposite signal. One row per lot.
+    The log has the format that ``order_log_ingest`` reads.
+    """
     name, data = "sentiment_brackets", Inputs(spark, data_dir)
     folder = job_dir(spark, "sentiment_bracket_backtest", output_dir)
     headlines = news.scored_headlines(data.raw("news_articles"))

@@ -72,7 +72,11 @@ def merge_polls(delivered: DataFrame, folder: str) -> DataFrame:
 def candle_merge(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, loads: int = 3
 ) -> DataFrame:
-    """Upsert overlapping exchange polls, load by load, into one validated table of hourly bars."""
+    """Upsert overlapping exchange polls, load by load, into one validated table of hourly bars.
+
+    Polls overlap, so a bar comes several times and any copy may be broken. One row per market and hour:
+    the sound copy that was delivered last. Stores ``bars`` and, with a reason, ``quarantine``.
+    """
     folder = job_dir(spark, "candle_merge", output_dir)
     for load in _loads(Inputs(spark, data_dir).raw("candles"), loads).values():
         bars = merge_candles(load, folder)
@@ -87,7 +91,11 @@ def candle_history_backfill(
     end: datetime | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Save each market's hourly history as CSV, after its last saved bar, and report what is saved."""
+    """Save each market's hourly history as CSV, after its last saved bar, and report what is saved.
+
+    A download of years of history gets interrupted; running it again adds only what is missing. One row
+    per market, counted from the files in ``history`` rather than from the input.
+    """
     folder = job_dir(spark, "candle_history_backfill", output_dir)
     history = Table(spark, f"{folder}/history", CSV, _HISTORY_SCHEMA)
     missing = Inputs(spark, data_dir).market_bars(start, end).drop("row_id")
@@ -160,7 +168,11 @@ def daily_market_update(
 
 
 def order_log_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Parse raw broker logs into typed order events, and quarantine the broken lines."""
+    """Parse raw broker logs into typed order events, and quarantine the broken lines.
+
+    One row per line other than headers and blanks: its event, or the first ``problem`` found in its
+    fields, time, side, numbers or fill. Stores ``events`` and, with the raw text, ``quarantine``.
+    """
     folder = job_dir(spark, "order_log_ingest", output_dir)
     lines = materialize(parse_lines(Inputs(spark, data_dir).raw("order_log_lines")))
     broken = F.col("problem").isNotNull()
@@ -173,7 +185,11 @@ def order_log_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | No
 
 
 def bars_from_ticks(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Build and store hourly bars from ticks, and daily bars from those."""
+    """Build and store hourly bars from ticks, and daily bars from those.
+
+    Gives bars to markets that have no candles. One row per market, timeframe and UTC period with a
+    tick; ticks of one millisecond are ordered by id. Stores ``1h`` and ``1d``.
+    """
     folder = job_dir(spark, "bars_from_ticks", output_dir)
     hourly = publish(tick_bars(Inputs(spark, data_dir).raw("ticks"), HOUR_MS), f"{folder}/1h")
     daily = publish(coarsen(hourly, DAY_MS), f"{folder}/1d")

@@ -11,29 +11,49 @@ from tickloom.plans.inputs import Inputs
 
 
 def market_status_snapshot(spark: SparkSession, data_dir: str, *, history: int = 24) -> DataFrame:
-    """Each market's last traded price and its most recent closes, for a status page."""
+    """Each market's last traded price and its most recent closes, for a status page.
+
+    One row per market with a bar or a tick. The price comes from ticks and the history from bars, so
+    either may be missing.
+    """
     data = Inputs(spark, data_dir)
     return market_status(data.market_bars(), ticks.last_prices(data.raw("ticks")), history)
 
 
 def strategy_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moving-average crossover, trend and RSI signals of every hourly bar."""
+    """The moving-average crossover, trend and RSI signals of every hourly bar.
+
+    The crossover fires once when the 20-bar average passes the 50-bar one, the trend says which is
+    ahead, and the RSI over 14 bars buys below 30 and sells above 70.
+    """
     signals = with_rule_signals(Inputs(spark, data_dir).market_returns())
     return signals.select(*MARKET.keys, MARKET.time, "ma_signal", "trend_signal", "rsi", "rsi_signal")
 
 
 def adaptive_strategy_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On every bar, the signal of whichever strategy has done best over the last 30 bars."""
+    """On every bar, the signal of whichever strategy has done best over the last 30 bars.
+
+    Trend following and mean reversion suit different markets, so the bot switches between them. One row
+    per bar, with both scores and the choice.
+    """
     signals = with_adaptive_signal(with_rule_signals(Inputs(spark, data_dir).market_returns()))
     followed = F.col("adaptive_signal").alias("signal")
     return signals.select(*MARKET.keys, MARKET.time, "ma_score", "rsi_score", "chosen", followed)
 
 
 def tick_macd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponential averages and the MACD histogram after every tick."""
+    """Exponential averages and the MACD histogram after every tick.
+
+    The averages run over a market's whole history without restarting. A market with too many ticks for
+    one task is smoothed in blocks, with the same result.
+    """
     return ticks.macd_per_tick(Inputs(spark, data_dir).raw("ticks"))
 
 
 def tick_var_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each market's approximate value at risk and shortfall of tick-to-tick returns."""
+    """Each market's approximate value at risk and shortfall of tick-to-tick returns.
+
+    An exact percentile would gather a market's returns in one place, so the threshold comes from a
+    sketch. The count and the mean of the returns at or below it are exact.
+    """
     return ticks.tick_tail_risk(Inputs(spark, data_dir).raw("ticks"))

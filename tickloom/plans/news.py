@@ -9,25 +9,40 @@ from tickloom.plans.inputs import Inputs
 
 
 def symbol_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean polarity of each stock's articles and of their titles; 0 without articles."""
+    """The mean polarity of each stock's articles and of their titles; 0 without articles.
+
+    A text's polarity is the mean over its words that the word list rates. One row per stock that has
+    bars or news.
+    """
     data = Inputs(spark, data_dir)
     known = [data.raw(name).select("symbol") for name in ("stock_bars", "news_articles")]
     return news.sentiment_per_symbol(union_all([data.article_polarity(), *known]))
 
 
 def headline_window_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sentiment, probability and signal of the headlines in the three days before each bar."""
+    """The sentiment, probability and signal of the headlines in the three days before each bar.
+
+    Scores add up, so agreeing headlines raise the probability; only one above 0.999 gives a signal. One
+    row per bar.
+    """
     data = Inputs(spark, data_dir)
     headlines = news.scored_headlines(data.raw("news_articles"))
     return news.with_headline_sentiment(data.stock_bars().select("symbol", "bar_date"), headlines)
 
 
 def news_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The TF-IDF weight of each term in each article, within its stock's news."""
+    """The TF-IDF weight of each term in each article, within its stock's news.
+
+    Terms that set an article apart from the stock's other news weigh most. One row per article and kept
+    term; this is the input of ``news_topics``.
+    """
     data = Inputs(spark, data_dir)
     return news.tfidf(data.raw("news_articles"), data.raw("polarity_words"))
 
 
 def news_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five topics of each stock's news, with their ten leading terms."""
+    """Five topics of each stock's news, with their ten leading terms.
+
+    Shows what a stock's coverage is about. Each stock with at least ten terms gets a model of its own.
+    """
     return leading_terms(fit_topics(news_tfidf(spark, data_dir)))

@@ -10,12 +10,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+TIMESTAMP_SETTING = "spark.sql.parquet.outputTimestampType"
 
 # No result depends on these; they only make the jobs faster or able to hold more.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default timestamp encoding has no statistics, so reads of recent rows could skip no file.
+    TIMESTAMP_SETTING: "TIMESTAMP_MICROS",
     # A stream materialises intermediate results in every batch; let Spark drop the unused ones.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Window-heavy plans generate far more than the default hundred classes.

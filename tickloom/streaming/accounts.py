@@ -36,7 +36,11 @@ def keep_order_screening(orders: DataFrame, folder: str) -> DataStreamWriter:
 def stream_order_screening(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Screen streaming order requests; return the malformed and the large ones."""
+    """Screen streaming order requests; return the malformed and the large ones.
+
+    Only the order itself is checked, not the account's means. Stores valid ``orders``, a
+    ``quarantine``, and ``alerts`` for more than 1000 units.
+    """
     folder = job_dir(spark, "stream_order_screening", output_dir)
     replay_tables(keep_order_screening, spark, data_dir, folder, deliveries, "paper_orders")
     flagged = union_all(Table(spark, f"{folder}/{name}").read() for name in ("quarantine", "alerts"))
@@ -69,7 +73,11 @@ def keep_paper_ledger(orders: DataFrame, folder: str) -> DataStreamWriter:
 def stream_paper_ledger(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Keep every paper account's cash and holdings current from a stream of orders."""
+    """Keep every paper account's cash and holdings current from a stream of orders.
+
+    The rules are those of ``paper_order_ledger``. One row per account and market. Stores ``balances``
+    and the ``trade_history``.
+    """
     folder = job_dir(spark, "stream_paper_ledger", output_dir)
     replay_tables(keep_paper_ledger, spark, data_dir, folder, deliveries, "paper_orders")
     return ledger.statements(_balances(spark, folder).read())
@@ -106,7 +114,11 @@ def keep_daily_loss(trades: DataFrame, folder: str) -> DataStreamWriter:
 def stream_daily_loss(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Track each account's losses per day on a trade stream and flag those past the limit."""
+    """Track each account's losses per day on a trade stream and flag those past the limit.
+
+    Gains do not offset losses, and the limit is 5% of the starting balance. One row per account and UTC
+    day. Stores ``losses`` and ``alerts``.
+    """
     folder = job_dir(spark, "stream_daily_loss", output_dir)
     replay_tables(keep_daily_loss, spark, data_dir, folder, deliveries, "bot_trades")
     return _days(spark, folder, "losses").read()
@@ -139,7 +151,11 @@ def keep_performance_updates(trades: DataFrame, folder: str) -> DataStreamWriter
 def stream_performance_updates(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Publish each account's running profit and win rate, hour by hour, from a trade stream."""
+    """Publish each account's running profit and win rate, hour by hour, from a trade stream.
+
+    One row per account and hour with a trade; a late trade corrects every later hour. Stores
+    ``updates``, each with a message.
+    """
     folder = job_dir(spark, "stream_performance_updates", output_dir)
     replay_tables(keep_performance_updates, spark, data_dir, folder, deliveries, "bot_trades")
     return _updates(spark, folder).read().drop("wins", "subject", "message")
@@ -185,7 +201,11 @@ def keep_circuit_breaker(candles: DataFrame, trades: DataFrame, folder: str) ->
 def stream_circuit_breaker(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Pause an account in a market for an hour whenever the price is over 10% from its last trade."""
+    """Pause an account in a market for an hour whenever the price is over 10% from its last trade.
+
+    Checked whenever a bar closes. One row per account, market and pause. Stores ``breaches`` and
+    ``pauses``.
+    """
     folder = job_dir(spark, "stream_circuit_breaker", output_dir)
     replay_tables(keep_circuit_breaker, spark, data_dir, folder, deliveries, "candles", "bot_trades")
     return _pauses(spark, folder).read()

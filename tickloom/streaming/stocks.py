@@ -55,7 +55,11 @@ def keep_indicators(bars: DataFrame, folder: str) -> DataStreamWriter:
 def stream_indicators(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Keep every stock's newest indicator values current as daily bars stream in."""
+    """Keep every stock's newest indicator values current as daily bars stream in.
+
+    One row per stock, equal to the batch indicators of its last bar even after old bars were corrected.
+    Stores ``current``, and all days in ``indicators``.
+    """
     folder = job_dir(spark, "stream_indicators", output_dir)
     replay_tables(keep_indicators, spark, data_dir, folder, deliveries, "stock_bars")
     return _current(spark, folder).read()
@@ -95,7 +99,11 @@ def keep_news_signals(bars: DataFrame, articles: DataFrame, folder: str) -> Data
 def stream_news_signals(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Propose bracket orders where streaming bars meet strong sentiment in streaming headlines."""
+    """Propose bracket orders where streaming bars meet strong sentiment in streaming headlines.
+
+    One row per bar with a signal, sized on half the budget. A proposal that later headlines contradict
+    is withdrawn. Stores ``proposals``.
+    """
     folder = job_dir(spark, "stream_news_signals", output_dir)
     replay_tables(keep_news_signals, spark, data_dir, folder, deliveries, "stock_bars", "news_articles")
     return _proposals(spark, folder).read()
@@ -120,7 +128,11 @@ def keep_trade_reports(reports: DataFrame, folder: str) -> DataStreamWriter:
 def stream_trade_report(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Write streaming stock orders to per-portfolio reports, and total the reports read back."""
+    """Write streaming stock orders to per-portfolio reports, and total the reports read back.
+
+    One row per portfolio and stock, to reconcile with the broker. The CSV files are under ``reports``,
+    in a folder per portfolio.
+    """
     folder = job_dir(spark, "stream_trade_report", output_dir)
     replay_tables(keep_trade_reports, spark, data_dir, folder, deliveries, "trade_reports")
     lines = stock_trades(trade_report.read_portfolio_reports(spark, f"{folder}/reports"))
@@ -182,7 +194,11 @@ def keep_risk_monitor(
 def stream_risk_monitor(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Keep every portfolio's value and limit flags current from streaming bars and trades."""
+    """Keep every portfolio's value and limit flags current from streaming bars and trades.
+
+    One row per portfolio with a holding; no orders are placed. Stores ``risk``, and appends to
+    ``alerts`` when a limit goes from kept to broken.
+    """
     folder = job_dir(spark, "stream_risk_monitor", output_dir)
     job = partial(keep_risk_monitor, read_table(spark, data_dir, "portfolios"))
     replay_tables(job, spark, data_dir, folder, deliveries, "stock_bars", "trade_reports")
