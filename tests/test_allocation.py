@@ -15,6 +15,7 @@ from tests.plain import markets as plain_markets
 from tests.plain import portfolios as plain
 from tests.plain import stocks as plain_stocks
 from tests.plain.data import changes, closes, deviation, grouped, growth_curve, mean, ordered, sharpe, tail
+from tickloom.operators.portfolios.conditions import close_factors
 from tickloom.operators.portfolios.weights import max_sharpe, max_utility
 from tickloom.plans import accounts, backtests, portfolios
 
@@ -48,7 +49,7 @@ def track_record(daily, opening=()):
 
 
 @given(st.integers(0, 10**6), st.integers(1, 6), st.sampled_from([-0.003, 0.0, 0.003]), st.booleans())
-@settings(max_examples=150, deadline=None, database=None)
+@settings(max_examples=150, deadline=None, database=None, derandomize=True)
 def test_solvers_reach_the_exhaustive_optimum(seed, size, drift, with_copy):
     random = np.random.default_rng(seed)
     returns = random.normal(0, 0.01, (40, size)) @ random.normal(0, 1, (size, size)) + drift
@@ -194,6 +195,13 @@ def test_scaled_conditions_change_nothing_and_volatile_ones_match_a_simulation(r
             )
 
 
+def test_any_stretch_of_a_path_can_be_drawn_alone():
+    whole = close_factors(seed=5, path=9, first_bar=0, count=50_000)
+    assert close_factors(5, 9, 1234, 100) == pytest.approx(whole[1234:1334], abs=1e-15)
+    assert (whole.mean(), whole.std()) == pytest.approx((1, 0.02), abs=3e-4)
+    assert abs(np.corrcoef(whole, close_factors(5, 10, 0, 50_000))[0, 1]) < 0.02
+
+
 @of(accounts.rebalance_cycle)
 def test_rebalancing_reaches_the_best_weights_at_no_net_cost(result):
     held, groups = plain_accounts.holdings(result.tables), grouped(result.rows, "account_id", "venue")

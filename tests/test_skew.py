@@ -119,7 +119,7 @@ def test_tiles_find_the_same_correlated_pairs(spark, tables):
 
 
 @given(st.lists(st.integers(0, 20), max_size=70), st.integers(-1, 21), st.integers(-1, 21))
-@settings(deadline=None, database=None)
+@settings(deadline=None, database=None, derandomize=True)
 def test_first_touch_equals_a_linear_search(prices, floor, ceiling):
     values, starts = np.array(prices, float), np.arange(len(prices) + 1)
     touches = [i for i, price in enumerate(prices) if not floor < price < ceiling] + [len(prices)]

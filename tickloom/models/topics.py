@@ -8,19 +8,22 @@ Spark job that adds up the shards' counts. Both ways compute the same model.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.splits import seed_from
-from tickloom.operators.scaling.joins import lookup, union_all
-from tickloom.operators.scaling.tasks import Columns, map_groups, matrix
+from tickloom.operators.scaling.joins import lookup
+from tickloom.operators.scaling.tasks import matrix, spread
 from tickloom.session import materialize
 
 TOPICS = 5
 _PRIOR = 1 / TOPICS
 _PASSES = 10
 _STEPS_PER_ARTICLE = 25
-_STRENGTHS = "term string, strength array<double>"
+_SHARD = ("symbol", "shard")
+# Several small shards per task even out better than one large one.
+_SHARDS_PER_TASK = 10
 
 
 def _exp_digamma(x: np.ndarray) -> np.ndarray:
@@ -30,27 +33,24 @@ def _exp_digamma(x: np.ndarray) -> np.ndarray:
     return y * np.exp(-series - sum(1 / (x + k) for k in range(6)))
 
 
-def _sums(index: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.bincount(index, column) for column in values.T])
-
-
-def _run_passes(entries: pa.Table, passes: int) -> Columns:
-    """The weight that each topic gives each term of these articles, after ``passes`` updates."""
+def _run_passes(entries: pa.Table, vocabulary: pa.Table, passes: int) -> pa.Table:
+    """The ``vocabulary`` with the weight that each topic gives each term in these articles."""
     entries = entries.sort_by([("article_id", "ascending"), ("term", "ascending")])
-    _, article = np.unique(entries["article_id"].to_numpy(), return_inverse=True)
-    terms, first, term = np.unique(entries["term"].to_numpy(), return_index=True, return_inverse=True)
-    weight = entries["weight"].to_numpy()[:, None]
-    strength, totals = matrix(entries, "strength")[first], matrix(entries, "totals")[0]
+    _, starts, lengths = np.unique(entries["article_id"].to_numpy(), return_index=True, return_counts=True)
+    term, weight = pc.index_in(entries["term"], vocabulary["term"]).to_numpy(), entries["weight"].to_numpy()
+    strength, totals = matrix(vocabulary, "strength").T, matrix(vocabulary, "totals")[0]
     for _ in range(passes):
-        affinity = (_exp_digamma(_PRIOR + strength) / _exp_digamma(totals))[term]
-        mixture = np.ones((article.max() + 1, TOPICS))
+        affinity = (_exp_digamma(_PRIOR + strength) / _exp_digamma(totals)[:, None]).take(term, axis=1)
+        mixture = np.ones((TOPICS, len(starts)))
         for _ in range(_STEPS_PER_ARTICLE):
-            shares = _exp_digamma(mixture)[article] * affinity
-            shares *= weight / shares.sum(axis=1, keepdims=True)
-            mixture = _PRIOR + _sums(article, shares)
-        strength = _sums(term, shares)
-        totals = (_PRIOR + strength).sum(axis=0)
-    return {"term": terms, "strength": list(strength)}
+            shares = _exp_digamma(mixture).repeat(lengths, axis=1)
+            shares *= affinity
+            shares *= weight / shares.sum(axis=0)
+            mixture = _PRIOR + np.add.reduceat(shares, starts, axis=1)
+        strength = np.array([np.bincount(term, topic) for topic in shares])
+        totals = (_PRIOR + strength).sum(axis=1)
+    learnt = pa.array(strength.T.tolist(), pa.list_(pa.float64()))
+    return vocabulary.select(["symbol", "term"]).append_column("strength", learnt)
 
 
 def _per_topic_sum(offset: float = 0.0) -> Column:
@@ -64,32 +64,42 @@ def _with_totals(strengths: DataFrame) -> DataFrame:
     return lookup(strengths, totals, "symbol")
 
 
-def _update(entries: DataFrame, strengths: DataFrame, passes: int) -> DataFrame:
-    rows = lookup(entries, _with_totals(strengths).drop("vocabulary_size"), ["symbol", "term"])
-    return map_groups(rows, ["symbol", "shard"], lambda shard: _run_passes(shard, passes), _STRENGTHS)
+def _update(entries: DataFrame, vocabulary: DataFrame, passes: int) -> DataFrame:
+    """Run the passes on each shard; ``vocabulary`` has the current model for that shard's terms."""
+    # Both sides descend from one frame; naming the columns anew lets Spark tell them apart.
+    sides = entries, vocabulary.toDF(*vocabulary.columns)
+    left, right = (spread(rows, *_SHARD).groupBy(*_SHARD) for rows in sides)
+    schema = "symbol string, term string, strength array<double>"
+    return left.cogroup(right).applyInArrow(lambda rows, terms: _run_passes(rows, terms, passes), schema)
 
 
-def fit_topics(weights: DataFrame, entries_per_shard: int = 200_000) -> DataFrame:
-    """Per stock and term, the ``strength`` of the term in each topic, from TF-IDF ``weights``."""
-    weights = materialize(weights.select("symbol", "article_id", "term", "weight"))
-    sizes = weights.groupBy("symbol").agg(F.ceil(F.count("*") / entries_per_shard).alias("shards"))
-    large = materialize(sizes.where(F.col("shards") > 1))
+def _first_guess(terms: DataFrame) -> DataFrame:
     draws = [0.5 + seed_from("term", F.lit(topic)) / 2.0**63 for topic in range(TOPICS)]
+    return terms.withColumn("strength", F.array(*draws))
 
-    def first_guess(entries: DataFrame) -> DataFrame:
-        return entries.select("symbol", "term").distinct().withColumn("strength", F.array(*draws))
 
+def _fit_in_shards(entries: DataFrame) -> DataFrame:
+    entries = materialize(entries)
+    terms = materialize(entries.select(*_SHARD, "term").distinct())
+    strengths = _first_guess(terms.drop("shard").distinct())
+    for _ in range(_PASSES):
+        counts = _update(entries, lookup(terms, _with_totals(strengths), ["symbol", "term"]), passes=1)
+        strengths = materialize(counts.groupBy("symbol", "term").agg(_per_topic_sum().alias("strength")))
+    return strengths
+
+
+def fit_topics(weights: DataFrame, entries_per_task: int = 200_000) -> DataFrame:
+    """Per stock and term, the ``strength`` of the term in each topic, from TF-IDF ``weights``."""
+    weights = materialize(weights.select("symbol", "article_id", "term", "weight"))
+    sizes = weights.groupBy("symbol").agg(F.count("*").alias("size"))
+    large = materialize(sizes.where(F.col("size") > entries_per_task))
     whole = lookup(weights, large, "symbol", "left_anti").withColumn("shard", F.lit(0))
-    fitted = [_update(whole, first_guess(whole), _PASSES).drop("shard")]
-    if not large.isEmpty():
-        shard = F.pmod(F.xxhash64("article_id"), F.col("shards")).alias("shard")
-        sharded = materialize(lookup(weights, large, "symbol").select(*weights.columns, shard))
-        strengths = first_guess(sharded)
-        for _ in range(_PASSES):
-            merged = _update(sharded, strengths, 1).groupBy("symbol", "term")
-            strengths = materialize(merged.agg(_per_topic_sum().alias("strength")))
-        fitted.append(strengths)
-    return union_all(fitted)
+    fitted = _update(whole, _with_totals(_first_guess(whole.select(*_SHARD, "term").distinct())), _PASSES)
+    if large.isEmpty():
+        return fitted
+    shard = F.pmod(F.xxhash64("article_id"), F.ceil(_SHARDS_PER_TASK * F.col("size") / entries_per_task))
+    sharded = lookup(weights, large, "symbol").select(*weights.columns, shard.alias("shard"))
+    return fitted.unionByName(_fit_in_shards(sharded))
 
 
 def leading_terms(strengths: DataFrame, count: int = 10) -> DataFrame:

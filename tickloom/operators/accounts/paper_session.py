@@ -62,7 +62,7 @@ def cycle_targets(
         return {"symbol": panel.symbols, "weight": weight, "price": panel.members["price"]}
 
     schema = "symbol string, weight double, price double"
-    targets = map_baskets(watched.select(*ACCOUNT_MARKET, cycles), windows, step, schema, "cycle")
+    targets = map_baskets(watched.select(*ACCOUNT_MARKET, cycles), windows, step, schema, per=["cycle"])
     cycle_time = F.timestamp_millis(F.col("cycle") * cycle_ms).alias("cycle_time")
     return targets.select("account_id", cycle_time, *MARKET.keys, "weight", "price")
 

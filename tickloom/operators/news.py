@@ -7,6 +7,7 @@ from tickloom.functions.numeric import TOLERANCE, is_finite, or_zero, vote
 from tickloom.functions.text import tokens
 from tickloom.functions.times import DAY_MS, each_between, utc_day
 from tickloom.operators.scaling.joins import lookup
+from tickloom.session import materialize
 
 ARTICLE = ("article_id", "symbol")
 # The classes of the headline model, in the order that breaks ties.
@@ -110,8 +111,9 @@ def tfidf(raw: DataFrame, words: DataFrame, min_articles: int = 2, max_percent:
     Stop words and terms that are too rare or too common within the stock's news are left out.
     """
     articles = distinct_articles(raw, article_text().alias("text"))
-    counts = (
+    counts = materialize(
         articles.select(*ARTICLE, F.explode(tokens("text", min_length=2)).alias("term"))
+        .transform(lookup, words.where("is_stop").select(F.col("word").alias("term")), "term", "left_anti")
         .groupBy(*ARTICLE, "term")
         .agg(F.count("*").alias("term_count"))
     )
@@ -119,7 +121,6 @@ def tfidf(raw: DataFrame, words: DataFrame, min_articles: int = 2, max_percent:
     vocabulary = (
         counts.groupBy("symbol", "term")
         .agg(F.count("*").alias("doc_count"))
-        .join(words.where("is_stop").select(F.col("word").alias("term")), "term", "left_anti")
         .transform(lookup, articles.groupBy("symbol").agg(F.count("*").alias("article_count")), "symbol")
         .where((holding >= min_articles) & (100 * holding <= max_percent * total))
     )

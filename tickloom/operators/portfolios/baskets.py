@@ -1,53 +1,57 @@
 """Baskets: the markets that an account trades on one venue, weighted for the best Sharpe ratio."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.orders import side_of
 from tickloom.functions.series import MARKET
-from tickloom.functions.splits import seed_from
 from tickloom.operators.backtesting.backtest import backtest
 from tickloom.operators.backtesting.strategies import BUILT_IN
 from tickloom.operators.portfolios.panels import Panel, map_panels
 from tickloom.operators.portfolios.weights import max_sharpe_of
-from tickloom.operators.prices.bars import RECENT_BARS, newest_bars, pack, with_returns
-from tickloom.operators.scaling.joins import fan_out_join, lookup, restrict
-from tickloom.operators.scaling.tasks import Columns, matrix, spread
-from tickloom.session import materialize, materialize_all
+from tickloom.operators.prices.bars import RECENT_BARS, newest_bars, pack, trim, with_returns
+from tickloom.operators.scaling.joins import fan_out_join, lookup
+from tickloom.operators.scaling.tasks import Columns
+from tickloom.session import materialize_all
 
 BASKET = ("account_id", "venue")
 
-# What the conditions without randomness multiply every close by.
-SCALED_CONDITIONS = {"normal": 1.0, "bull": 1.2, "bear": 0.8}
-VOLATILE_DEVIATION = 0.02
-
 
 def _packed_returns(bars: DataFrame, *columns: str) -> DataFrame:
     return pack(with_returns(bars, MARKET).where(F.col("ret").isNotNull()), MARKET, "ret", *columns)
 
 
 def map_baskets(
-    traded: DataFrame, histories: DataFrame, step: Callable[[Panel], Columns], schema: str, *per: str
+    traded: DataFrame,
+    histories: DataFrame,
+    step: Callable[[Panel], Columns],
+    schema: str,
+    packed: Sequence[str] = ("ret",),
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """``map_panels`` on each basket of ``traded`` markets, separately for each value of ``per``.
 
     One account may trade any number of markets. A basket with too many to have a panel is found by
-    counting and left out before it has picked up a single history.
+    counting and left out before it has picked up a single history. The others get only the stretch
+    of their ``packed`` columns that all members cover.
     """
     basket, market = [*BASKET, *per], [*MARKET.keys, *per]
     traded, histories = materialize_all(traded, histories)
+    extents = {"length": F.size("times"), "first": F.get("times", 0), "last": F.element_at("times", -1)}
     viable = (
-        lookup(traded, histories.select(*market, F.size("times").alias("length")), market)
+        lookup(traded, histories.withColumns(extents).select(*market, *extents), market)
         .groupBy(*basket)
-        .agg((F.count("*") < F.min("length")).alias("viable"))
+        .agg(
+            F.max("first").alias("first"),
+            F.min("last").alias("last"),
+            (F.count("*") < F.min("length")).alias("viable"),
+        )
         .where("viable")
     )
-    members = fan_out_join(lookup(traded, viable, basket, "left_semi"), histories, market)
-    return map_panels(members, basket, step, schema)
+    members = fan_out_join(lookup(traded, viable, basket), histories, market)
+    return map_panels(trim(members, "first", "last", *packed), basket, step, schema)
 
 
 def weighted_backtest(bars: DataFrame, traded: DataFrame) -> DataFrame:
@@ -102,72 +106,3 @@ def rebalance_orders(bars: DataFrame, holdings: DataFrame, lookback: int = RECEN
         .withColumn("order_amount", wanted - F.col("quantity"))
         .withColumn("side", side_of(F.col("order_amount")))
     )
-
-
-def condition_closes(closes: np.ndarray, seed: int, path: int) -> np.ndarray:
-    """A market's closes on one path: first the scaled conditions, then the volatile runs."""
-    if path < len(SCALED_CONDITIONS):
-        return closes * list(SCALED_CONDITIONS.values())[path]
-    return closes * np.random.default_rng([seed, path]).normal(1.0, VOLATILE_DEVIATION, len(closes))
-
-
-def _path_results(markets: DataFrame, paths: int) -> DataFrame:
-    """Per market, ``results``: its mean strategy return on each path."""
-
-    @F.pandas_udf("array<double>")
-    def changed(closes: pd.Series, seeds: pd.Series, numbers: pd.Series) -> pd.Series:
-        return pd.Series([condition_closes(*row) for row in zip(closes, seeds, numbers)])
-
-    series = MARKET.per("path")
-    copies = markets.withColumn("path", F.explode(F.sequence(F.lit(0), F.lit(paths - 1))))
-    closes = F.posexplode(changed("close_price", "seed", "path")).alias(series.time, "close_price")
-    bars = spread(copies, *series.keys).select(*series.keys, closes)
-    in_order = F.sort_array(F.collect_list(F.struct("path", "result")))
-    return (
-        backtest(bars, series, BUILT_IN)
-        .groupBy(*series.keys)
-        .agg(F.avg("return_pct").alias("result"))
-        .groupBy(*MARKET.keys)
-        .agg(in_order["result"].alias("results"))
-    )
-
-
-def condition_outcomes(bars: DataFrame, traded: DataFrame, runs: int) -> DataFrame:
-    """``weighted_backtest``'s outcome per basket under each scaled condition and volatile run.
-
-    A path is backtested once per market, not once per basket that holds it. The baskets then draw
-    the same closes again from the market's seed, which costs less than shuffling every path.
-    """
-    paths = len(SCALED_CONDITIONS) + runs
-
-    def step(panel: Panel) -> Columns:
-        histories = panel.members["close_price"].to_numpy()
-        seeds, results = panel.members["seed"].to_pylist(), matrix(panel.members, "results")
-        outcomes = []
-        for path in range(paths):
-            closes = [condition_closes(*market, path) for market in zip(histories, seeds)]
-            flat = np.concatenate([close[1:] / close[:-1] - 1 for close in closes])
-            returns = flat[panel.shared].reshape(len(seeds), -1).T
-            outcomes.append(max_sharpe_of(returns).weight @ results[:, path])
-        return {"market_condition": [*SCALED_CONDITIONS] + ["volatile"] * runs, "outcome": outcomes}
-
-    markets = materialize(
-        pack(restrict(bars, traded.select(*MARKET.keys)), MARKET, "close_price")
-        .where(F.size("times") > 1)
-        .withColumn("times", F.slice("times", 2, F.size("times")))
-        .withColumn("seed", seed_from(*MARKET.keys))
-    )
-    tested = markets.join(_path_results(markets, paths), list(MARKET.keys))
-    schema = "market_condition string, outcome double"
-    return map_baskets(traded, tested, step, schema)
-
-
-def summarize_conditions(outcomes: DataFrame, runs: int) -> DataFrame:
-    """The spread of each basket's outcomes per condition. All runs of a scaled one are the same."""
-    return outcomes.groupBy(*BASKET, "market_condition").agg(
-        F.lit(runs).alias("runs"),
-        F.avg("outcome").alias("mean_return"),
-        F.stddev_pop("outcome").alias("std_return"),
-        F.min("outcome").alias("min_return"),
-        F.max("outcome").alias("max_return"),
-    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.series import STOCK
-from tickloom.operators.prices.bars import pack
+from tickloom.operators.prices.bars import pack, trim
 from tickloom.operators.scaling.joins import fan_out_join
 from tickloom.operators.scaling.tasks import Columns, map_groups, spread
 
@@ -53,7 +53,10 @@ class Panel:
 
     def values(self, name: str) -> np.ndarray:
         """Another packed column, in the shape of ``returns``."""
-        flat = _flatten(self.members, name).to_numpy(zero_copy_only=False)
+        return self.arrange(_flatten(self.members, name).to_numpy(zero_copy_only=False))
+
+    def arrange(self, flat: np.ndarray) -> np.ndarray:
+        """Values for all packed times, member after member, in the shape of ``returns``."""
         return flat[self.shared].reshape(self.members.num_rows, -1).T
 
     def setting(self, name: str):
@@ -111,16 +114,8 @@ def portfolio_members(
     """The listed stocks that have a return in the portfolio's date range, with that stretch packed."""
     histories = pack(returns.where(F.col("ret").isNotNull()), STOCK, *packed)
     listed = listed_symbols(portfolios, "start_date", "end_date", *settings)
-    skipped = F.size(F.filter("times", lambda day: day < F.col("start_date")))
-    reached = F.size(F.filter("times", lambda day: day <= F.col("end_date")))
-    stretches = [F.slice(name, F.col("skipped") + 1, "kept").alias(name) for name in ("times", *packed)]
-    return (
-        fan_out_join(listed, histories, ["symbol"])
-        .withColumn("skipped", skipped)
-        .withColumn("kept", reached - F.col("skipped"))
-        .where(F.col("kept") > 0)
-        .select("portfolio_id", "symbol", *settings, *stretches)
-    )
+    members = trim(fan_out_join(listed, histories, ["symbol"]), "start_date", "end_date", *packed)
+    return members.where(F.size("times") > 0).select("portfolio_id", "symbol", *settings, "times", *packed)
 
 
 def map_panels(

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.arrays import count_leading
 from tickloom.functions.numeric import holds, is_positive, relative_change
 from tickloom.functions.series import MARKET, STOCK, Series
 from tickloom.functions.text import base_asset
@@ -86,6 +87,21 @@ def pack(bars: DataFrame, series: Series, *columns: str) -> DataFrame:
     )
 
 
+def trim(packed: DataFrame, first: str, last: str, *columns: str) -> DataFrame:
+    """Cut packed ``times`` and ``columns`` down to the times from ``first`` to ``last`` inclusive.
+
+    Adds ``skipped``, the number of elements that were cut from the front.
+    """
+    skipped = count_leading(lambda index: F.get("times", index) < F.col(first))
+    reached = count_leading(lambda index: F.get("times", index) <= F.col(last))
+    return (
+        packed.withColumn("skipped", skipped)
+        .withColumn("kept", F.greatest(reached - F.col("skipped"), F.lit(0)))
+        .withColumns({name: F.slice(name, F.col("skipped") + 1, "kept") for name in ("times", *columns)})
+        .drop("kept")
+    )
+
+
 def market_status(bars: DataFrame, last_prices: DataFrame, history: int) -> DataFrame:
     """Each market's last ``history`` closes and its last traded price, whichever it has."""
     recent = pack(newest_bars(bars, MARKET, history), MARKET, "close_price")

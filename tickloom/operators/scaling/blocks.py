@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tickloom.functions.arrays import count_leading
 from tickloom.functions.numeric import or_zero
 from tickloom.functions.series import Series
 from tickloom.session import shuffle_partitions
@@ -145,15 +146,14 @@ class Blocks:
     def _locate(self, rows: DataFrame) -> DataFrame:
         """Add ``passed``, the number of cuts that sort before the row, and its ``block``."""
 
-        def advance(passed: Column, step: Column) -> Column:
+        def is_before(index: Column) -> Column:
             before = F.lit(False)
             for name in reversed((*self.series.keys, *self.series.order)):
-                cut = F.get(self.cuts[name], passed + step - 1)
+                cut = F.get(self.cuts[name], index)
                 before = F.when(cut == F.col(name), before).otherwise(cut < F.col(name))
-            return F.when(before, passed + step).otherwise(passed)
+            return before
 
-        halvings = [1 << bit for bit in reversed(range(self.cut_count.bit_length()))]
-        search = F.when(self.is_cut, F.aggregate(F.lit(halvings), F.lit(0), advance))
+        search = F.when(self.is_cut, count_leading(is_before, self.cut_count))
         latest = F.col("passed") - 1
         block = F.when(self._matches(latest, *self.series.keys), F.get(self.cuts["block"], latest) + 1)
         return rows.withColumn("passed", search).withColumn("block", or_zero(block))

@@ -16,7 +16,7 @@ from tickloom.operators.backtesting.backtest import backtest, balance_history, w
 from tickloom.operators.backtesting.performance import with_strategy_curve
 from tickloom.operators.backtesting.strategies import BUILT_IN, CloseAboveAverage, RsiBands, Strategy
 from tickloom.operators.backtesting.walk_forward import WalkForward
-from tickloom.operators.portfolios import baskets
+from tickloom.operators.portfolios import baskets, conditions
 from tickloom.operators.prices.ticks import tick_bars
 from tickloom.plans.inputs import Inputs
 from tickloom.session import job_dir
@@ -124,8 +124,8 @@ def market_condition_stress(
     every run. One row per basket and condition, with the spread of its outcomes.
     """
     data = Inputs(spark, data_dir)
-    outcomes = baskets.condition_outcomes(data.market_bars(start, end), _traded_markets(data), runs)
-    return baskets.summarize_conditions(outcomes, runs)
+    outcomes = conditions.condition_outcomes(data.market_bars(start, end), _traded_markets(data), runs)
+    return conditions.summarize_conditions(outcomes, runs)
 
 
 def rsi_grid_search(
