@@ -64,6 +64,18 @@ def test_solvers_reach_the_exhaustive_optimum(seed, size, drift, with_copy):
         )
 
 
+@pytest.mark.parametrize("seed", [271, 455, 610])
+def test_two_members_that_never_move_do_not_break_the_solver(seed):
+    """With these draws, rounding noise makes the second flat member look worth taking in."""
+    random = np.random.default_rng(seed)
+    returns = random.normal(0, 0.01, (22, 20)) * np.exp(random.normal(0, 3, 20))
+    returns[:, :2] = 0
+    means, cov = returns.mean(axis=0), plain.covariance(returns)
+    weight = max_utility(means, cov, 50.0)
+    gradient = means - 100 * cov @ weight
+    assert gradient.max() - gradient @ weight < 1e-9
+
+
 @of(portfolios.max_sharpe_weights, on=BOTH)
 def test_max_sharpe_weights_attain_the_highest_ratio(result):
     for rows, _, symbols, _, returns in each_portfolio(result):

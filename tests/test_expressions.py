@@ -14,6 +14,7 @@ from tickloom.functions.numeric import normal_cdf
 from tickloom.functions.orders import size_by_cash, size_by_stop
 from tickloom.functions.series import STOCK, Series
 from tickloom.functions.times import utc_day, utc_week
+from tickloom.operators.backtesting.position_rules import StopTake, stop_take_curve
 from tickloom.operators.backtesting.walk_forward import WalkForward
 from tickloom.operators.prices.bars import with_returns
 from tickloom.operators.prices.factors import index_returns, with_beta
@@ -89,3 +90,13 @@ def test_steady_growth_is_neutral_and_has_no_beta(spark):
     )
     rows = with_beta(with_band_regime(with_returns(bars, STOCK)), index_returns(bars)).where("bar_no >= 252")
     assert tuples(rows.select("std_ret", "regime", "beta").distinct().toArrow()) == [(0.0, "Neutral", None)]
+
+
+@pytest.mark.parametrize(("side_aware", "expected"), [(False, [-1, -1, 0, -1]), (True, [-1, -1, -1, 0])])
+def test_a_fall_stops_a_short_unless_the_rule_is_side_aware(spark, side_aware, expected):
+    closes = enumerate([100.0, 100.0, 97.0, 103.0])
+    bars = spark.createDataFrame(
+        [("A", *row, -1) for row in closes], ["symbol", "bar_date", "close_price", "signal"]
+    )
+    curve = stop_take_curve(with_returns(bars, STOCK), StopTake(size=1.0, side_aware=side_aware))
+    assert_rows(curve.select("bar_date", "exposure").toArrow(), enumerate(expected))

@@ -14,6 +14,7 @@ from tickloom.operators.accounts.ledger import ACCOUNT_MARKET
 from tickloom.operators.backtesting import brackets, position_rules, search
 from tickloom.operators.backtesting.backtest import backtest, balance_history, with_signal_array
 from tickloom.operators.backtesting.performance import with_strategy_curve
+from tickloom.operators.backtesting.position_rules import StopTake
 from tickloom.operators.backtesting.strategies import BUILT_IN, CloseAboveAverage, RsiBands, Strategy
 from tickloom.operators.backtesting.walk_forward import WalkForward
 from tickloom.operators.portfolios import baskets, conditions
@@ -214,14 +215,14 @@ def trailing_stop_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stop_take_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_take_backtest(spark: SparkSession, data_dir: str, *, rule: StopTake = StopTake()) -> DataFrame:
     """Return and risk of a momentum signal under a 2% stop-loss and a 5% take-profit.
 
     A position of a tenth of the capital is held until the price has moved that far from its entry. One
     row per stock with at least two returns under the rule.
     """
     signals = position_rules.momentum_signals(Inputs(spark, data_dir).stock_bars())
-    return position_rules.stop_take_results(signals.where(F.col("momentum").isNotNull()))
+    return position_rules.stop_take_results(signals.where(F.col("momentum").isNotNull()), rule)
 
 
 def whole_share_backtest(

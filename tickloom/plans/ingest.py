@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import holds
-from tickloom.functions.series import MARKET
+from tickloom.functions.series import MARKET, STOCK, Series
 from tickloom.functions.times import DAY_MS, HOUR_MS, instant
 from tickloom.operators import news
 from tickloom.operators.portfolios.configs import resolve_symbols, unusable_configs
@@ -16,7 +16,7 @@ from tickloom.operators.prices.indicators import WARM_UP_BARS
 from tickloom.operators.prices.regimes import DAILY_INDICATORS
 from tickloom.operators.prices.ticks import coarsen, tick_bars
 from tickloom.plans.inputs import Inputs
-from tickloom.session import job_dir, materialize
+from tickloom.session import concurrently, job_dir, materialize
 from tickloom.sources.formats import CSV
 from tickloom.sources.order_log import parse_lines
 from tickloom.sources.store import KeyedTable, Table, publish, publish_all
@@ -52,16 +52,23 @@ def _readable(delivered: DataFrame, folder: str) -> DataFrame:
     return rows.where(F.col("unreadable").isNull()).drop("unreadable")
 
 
+def _merge_bars(raw: DataFrame, clean: DataFrame, series: Series, folder: str, *row_key: str) -> DataFrame:
+    """Upsert the ``clean`` bars of a load and quarantine its unsound rows, once per ``row_key``."""
+    spark = raw.sparkSession
+    bars = KeyedTable(spark, f"{folder}/bars", [*series.keys, series.time], version="row_id")
+    quarantine = Table(spark, f"{folder}/quarantine")
+    concurrently(
+        spark, [lambda: bars.upsert(clean), lambda: quarantine.append_new(unsound_rows(raw), row_key)]
+    )
+    return bars.read()
+
+
 def merge_candles(raw: DataFrame, folder: str) -> DataFrame:
     """Upsert one load of polled candles into the bar table in ``folder`` and return that table.
 
     The highest ``row_id`` wins, so loads may come in any order or more than once.
     """
-    spark, key = raw.sparkSession, [*MARKET.keys, "open_ms", "row_id"]
-    bars = KeyedTable(spark, f"{folder}/bars", [*MARKET.keys, MARKET.time], version="row_id")
-    Table(spark, f"{folder}/quarantine").append_new(unsound_rows(raw), key)
-    bars.upsert(clean_candles(raw))
-    return bars.read()
+    return _merge_bars(raw, clean_candles(raw), MARKET, folder, *MARKET.keys, "open_ms", "row_id")
 
 
 def merge_polls(delivered: DataFrame, folder: str) -> DataFrame:
@@ -119,11 +126,8 @@ def candle_history_backfill(
 
 def ingest_stock_bars(delivered: DataFrame, folder: str) -> DataFrame:
     """Merge the rows of ``feeds.read_stock_bar_files`` into one bar table and return it."""
-    spark, raw = delivered.sparkSession, _readable(delivered, folder)
-    bars = KeyedTable(spark, f"{folder}/bars", ["symbol", "bar_date"], version="row_id")
-    Table(spark, f"{folder}/quarantine").append_new(unsound_rows(raw), ["row_id"])
-    bars.upsert(clean_stock_bars(raw))
-    return bars.read()
+    raw = _readable(delivered, folder)
+    return _merge_bars(raw, clean_stock_bars(raw), STOCK, folder, "row_id")
 
 
 def ingest_news(delivered: DataFrame, folder: str) -> DataFrame:
