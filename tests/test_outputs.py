@@ -7,15 +7,16 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests import awkward
 from tests.compare import assert_rows, close, tuples
 from tests.jobs import of
 from tests.plain import accounts as plain_accounts
 from tests.plain import logs as plain_logs
 from tests.plain import markets as plain_markets
-from tests.plain.data import changes, grouped, mean, ordered
-from tickloom.operators.backtesting.strategies import PythonRule
+from tests.plain.data import changes, closes, grouped, last, mean, ordered
+from tickloom.functions.numeric import vote
+from tickloom.operators.backtesting.strategies import PythonRule, Strategy
 from tickloom.plans import accounts, backtests, holdings, ingest, markets
 from tickloom.plans.inputs import Inputs
 from tickloom.sources.trade_report import trade_report
@@ -170,10 +171,22 @@ def test_tick_value_at_risk_is_within_its_rank_error(result):
         assert close((row.return_count, row.tail_count, row.shortfall), (n, len(tail), mean(tail)))
 
 
-def test_a_strategy_can_be_plain_python(spark, tables):
-    rule = PythonRule(lambda closes: 1 if closes.iloc[-1] >= closes.max() else -1, lookback=5)
+class Breakout(Strategy):
+    def signal(self, series):
+        price, day = F.col("close_price"), series.last(24)
+        return vote(up=price >= F.max(price).over(day), down=price <= F.min(price).over(day))
+
+
+@pytest.mark.parametrize("in_python", [False, True])
+def test_a_strategy_can_be_an_expression_or_plain_python(spark, tables, in_python):
+    def breakout(closes):
+        *_, price = closes
+        return 1 if price >= max(closes) else -int(price <= min(closes))
+
+    rule = PythonRule(breakout, lookback=24) if in_python else Breakout()
     results = backtests.strategy_backtest(spark, tables.folder, strategies={"breakout": rule}).toArrow()
-    prices = [bar.close_price for bar in plain_markets.kept_bars(tables)[awkward.MARKETS[0]]]
-    signals = [1 if price >= max(prices[max(0, i - 4) : i + 1]) else -1 for i, price in enumerate(prices)]
-    (row,) = [row for row in tuples(results) if row[:2] == awkward.MARKETS[0]]
-    assert close(row[3:], plain_markets.trade(prices, signals))
+    expected = []
+    for market, bars in plain_markets.kept_bars(tables).items():
+        signals = [breakout(last(closes(bars), row, 24)) for row in range(len(bars))]
+        expected.append((*market, "breakout", *plain_markets.trade(closes(bars), signals)))
+    assert_rows(results, expected)

@@ -71,6 +71,44 @@ def _touches(watches: DataFrame, ranges: DataFrame, key: Sequence[str], lane_row
     return groups.applyInArrow(_search, schema).drop("lane")
 
 
+def _in_later_blocks(watches: DataFrame, ticks: DataFrame, blocks: Blocks, lane_rows: int) -> DataFrame:
+    """The watches of cut markets, moved to the first later block whose prices reach a limit."""
+    number = F.col("block").cast("bigint")
+    ranges = (
+        blocks.assign(ticks.where(blocks.is_cut))
+        .groupBy(*blocks.within.keys)
+        .agg(F.min("price").alias("low"), F.max("price").alias("high"))
+        .select(*TICKS.keys, number.alias("at"), number.alias("tie_break"), "low", "high")
+    )
+    later = _touches(watches.where(blocks.is_cut).withColumn("after", number), ranges, TICKS.keys, lane_rows)
+    return later.withColumn("block", F.col("at").cast("int")).select(*watches.columns)
+
+
+def _first_hits(corridors: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Per trade, the time and price of the first later tick outside its ``floor`` and ``ceiling``."""
+    blocks = Blocks.plan(ticks, TICKS)
+    lane_rows = block_size(ticks.sparkSession, corridors.count())
+    placed = {"tick_ms": F.unix_millis("traded_at"), "tick_id": F.lit(_AFTER_EVERY_TICK)}
+    watches = blocks.assign(corridors.withColumns(placed)).drop("traded_at", "tick_id")
+    if blocks.cuts is not None:
+        watches = materialize(union_all([watches, _in_later_blocks(watches, ticks, blocks, lane_rows)]))
+    prints = blocks.assign(ticks.distinct()).select(
+        *blocks.within.keys,
+        F.col("tick_ms").alias("at"),
+        F.col("tick_id").alias("tie_break"),
+        F.col("price").alias("low"),
+        F.col("price").alias("high"),
+    )
+    return (
+        _touches(watches.withColumnRenamed("tick_ms", "after"), prints, blocks.within.keys, lane_rows)
+        .groupBy("trade_id")
+        .agg(
+            F.timestamp_millis(F.min_by("at", "block")).alias("exit_time"),
+            F.min_by("low", "block").alias("exit_price"),
+        )
+    )
+
+
 def first_exits(trades: DataFrame, raw_ticks: DataFrame) -> DataFrame:
     """Each trade's stop and target, and which of them the market reached first, if any."""
     price, stop, target = F.col("price"), F.col("stop_price"), F.col("target_price")
@@ -78,48 +116,15 @@ def first_exits(trades: DataFrame, raw_ticks: DataFrame) -> DataFrame:
     guarded = trades.withColumn(
         "stop_price", F.coalesce(finite_or_null("stop_loss"), price * by_side(DEFAULT_STOP))
     ).withColumn("target_price", price + REWARD_TO_RISK * (price - stop))
-
-    blocks = Blocks.plan(priced_ticks(raw_ticks), TICKS)
-    block = blocks.within.keys
-    lane_rows = block_size(trades.sparkSession, trades.count())
-    ticks = blocks.assign(priced_ticks(raw_ticks).distinct()).select(
-        *block,
-        F.col("tick_ms").alias("at"),
-        F.col("tick_id").alias("tie_break"),
-        price.alias("low"),
-        price.alias("high"),
-    )
-    placed = {"tick_ms": F.unix_millis("traded_at"), "tick_id": F.lit(_AFTER_EVERY_TICK)}
-    watches = blocks.assign(guarded.withColumns(placed)).select(
-        *block,
+    corridors = guarded.select(
         "trade_id",
-        "tick_ms",
+        *TICKS.keys,
+        "traded_at",
         F.when(is_buy, stop).otherwise(target).alias("floor"),
         F.when(is_buy, target).otherwise(stop).alias("ceiling"),
     )
-    if blocks.cuts is not None:
-        number = F.col("block").cast("bigint")
-        ranges = (
-            blocks.assign(priced_ticks(raw_ticks).where(blocks.is_cut))
-            .groupBy(*block)
-            .agg(F.min(price).alias("low"), F.max(price).alias("high"))
-            .select(*TICKS.keys, number.alias("at"), number.alias("tie_break"), "low", "high")
-        )
-        onward = watches.where(blocks.is_cut).withColumn("after", number)
-        later = _touches(onward, ranges, TICKS.keys, lane_rows)
-        later = later.withColumn("block", F.col("at").cast("int")).select(*watches.columns)
-        watches = materialize(union_all([watches, later]))
-
-    hits = (
-        _touches(watches.withColumnRenamed("tick_ms", "after"), ticks, block, lane_rows)
-        .groupBy("trade_id")
-        .agg(
-            F.timestamp_millis(F.min_by("at", "block")).alias("exit_time"),
-            F.min_by("low", "block").alias("exit_price"),
-        )
-    )
     stopped = F.when(is_buy, F.col("exit_price") <= stop).otherwise(F.col("exit_price") >= stop)
     outcome = F.when(stopped, "stop").when(~stopped, "target").otherwise("open")
-    return guarded.join(hits, "trade_id", "left").select(
+    return guarded.join(_first_hits(corridors, priced_ticks(raw_ticks)), "trade_id", "left").select(
         "trade_id", stop, target, outcome.alias("outcome"), "exit_time", "exit_price"
     )

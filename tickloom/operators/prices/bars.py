@@ -2,6 +2,8 @@
 
 import math
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +31,13 @@ def unsound_rows(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
+def _sound_rows(raw: DataFrame, series: Series) -> DataFrame:
+    sound = raw.where(reduce(and_, _checks().values()))
+    return sound.select(*series.keys, series.time, "row_id", *PRICES, "volume")
+
+
 def _clean(raw: DataFrame, series: Series) -> DataFrame:
-    for check in _checks().values():
-        raw = raw.where(check)
-    key = [*series.keys, series.time]
-    return latest_per_key(raw.select(*key, "row_id", *PRICES, "volume"), key, "row_id")
+    return latest_per_key(_sound_rows(raw, series), [*series.keys, series.time], "row_id")
 
 
 def clean_stock_bars(raw: DataFrame) -> DataFrame:
@@ -41,6 +45,12 @@ def clean_stock_bars(raw: DataFrame) -> DataFrame:
     return _clean(raw, STOCK)
 
 
+def last_stock_closes(raw: DataFrame) -> DataFrame:
+    """The date and close of each stock's last clean bar, without shuffling the earlier ones."""
+    last = F.max(F.struct("bar_date", "row_id", "close_price")).alias("last")
+    return _sound_rows(raw, STOCK).groupBy("symbol").agg(last).select("symbol", "last.*")
+
+
 def clean_candles(
     raw: DataFrame, start: datetime | None = None, end: datetime | None = None
 ) -> DataFrame:

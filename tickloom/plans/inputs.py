@@ -10,7 +10,7 @@ from tickloom.operators.accounts.bot_trades import usable_trades
 from tickloom.operators.holdings.positions import final_positions, stock_trades
 from tickloom.operators.news import article_polarity, sentiment_per_symbol
 from tickloom.operators.portfolios.panels import portfolio_members
-from tickloom.operators.prices.bars import clean_candles, clean_stock_bars, with_returns
+from tickloom.operators.prices.bars import clean_candles, clean_stock_bars, last_stock_closes, with_returns
 from tickloom.operators.prices.factors import company_profile
 from tickloom.operators.scaling.tasks import spread
 from tickloom.sources.tables import read_table
@@ -43,6 +43,10 @@ class Inputs:
         """Clean daily stock bars with their numbers and returns."""
         return with_returns(spread(self.stock_bars(), *STOCK.keys), STOCK)
 
+    def last_closes(self) -> DataFrame:
+        """The date and close of each stock's last bar."""
+        return last_stock_closes(self.raw("stock_bars"))
+
     def bot_trades(self) -> DataFrame:
         """The usable trades of the crypto bots."""
         return usable_trades(self.raw("bot_trades"))

@@ -12,7 +12,7 @@ from tickloom.functions.times import utc_day
 from tickloom.operators import news
 from tickloom.operators.alerts import limit_alerts
 from tickloom.operators.backtesting.brackets import propose_brackets
-from tickloom.operators.holdings import limits
+from tickloom.operators.holdings import limits, valuation
 from tickloom.operators.holdings.positions import HOLDING, final_positions, stock_trades
 from tickloom.operators.prices.bars import clean_stock_bars, last_bars, with_returns
 from tickloom.operators.scaling.joins import union_all
@@ -183,8 +183,8 @@ def keep_risk_monitor(
         affected = among(materialize(touched.distinct()))
         held = positions.read(affected)
         returns = materialize(with_returns(stored_bars.read(among(held.select("symbol"))), STOCK))
-        holdings = limits.current_holdings(portfolios, held, returns)
-        status = materialize(limits.risk_status(holdings, returns).drop("liquidity"))
+        holdings = valuation.current_holdings(portfolios, held, returns)
+        status = materialize(valuation.risk_status(holdings, returns).drop("liquidity"))
         alerts.append(_newly_broken(status, risk.read(affected) if risk.exists else status.limit(0)), label)
         risk.sync(status, affected, label)
 
