@@ -169,3 +169,7 @@ def stream_circuit_breaker(tables):
                 pauses[-1].append((end, move))
         for pause in pauses:
             yield *key, pause[0][0], pause[-1][0] + HOUR, len(pause), max(move for _, move in pause)
+
+
+daily_loss_history = stream_daily_loss
+circuit_breaker_history = stream_circuit_breaker

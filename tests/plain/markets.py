@@ -177,6 +177,9 @@ def stream_volatility_alerts(tables):
             yield from ((*market, bar.bar_time, *item) for item in measures.items() if item[1] > 0.05)
 
 
+volatility_alert_history = stream_volatility_alerts
+
+
 def strategy_backtest(tables):
     for (market, bars), (name, rule) in product(kept_bars(tables).items(), RULES.items()):
         yield *market, name, *trade(closes(bars), rule(closes(bars)))

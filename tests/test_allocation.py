@@ -246,6 +246,17 @@ def test_normal_draws_give_the_normal_tail(result):
     assert result.again().sort_by("portfolio_id") == result.table.sort_by("portfolio_id")
 
 
+@of(portfolios.max_sharpe_weights)
+def test_normal_draws_can_follow_the_optimised_weights(result):
+    best = {row.portfolio_id: row for row in result.rows}
+    risks = portfolios.monte_carlo_var(result.spark, result.tables.folder, optimised=True).collect()
+    assert len(risks) == len(best)
+    for row in risks:
+        expected = best[row.portfolio_id].annual_return, best[row.portfolio_id].annual_volatility
+        assert close((252 * row.mean_ret, math.sqrt(252) * row.std_ret), expected)
+        assert abs(row.var_95 - (row.mean_ret - 1.6449 * row.std_ret)) <= 0.12 * row.std_ret
+
+
 def stressed_outcome(random, capital, first_closes, returns, signals):
     drawn = returns.mean(axis=0) + 2 * returns.std(axis=0, ddof=1) * random.standard_t(3, returns.shape)
     prices = first_closes * np.cumprod(1 + np.maximum(drawn, -0.99), axis=0)

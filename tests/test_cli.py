@@ -19,6 +19,12 @@ def test_options_come_from_the_jobs_keyword_arguments():
     )
 
 
+def test_a_boolean_argument_becomes_a_switch():
+    parser = cli.build_parser()
+    assert parser.parse_args(["monte_carlo_var", "data", "--optimised"]).optimised
+    assert not parser.parse_args(["monte_carlo_var", "data"]).optimised
+
+
 def test_every_job_has_help(capsys):
     parser = cli.build_parser()
     for name in cli.all_jobs():

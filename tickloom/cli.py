@@ -35,12 +35,15 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """Offer a keyword argument if it is a number, text or time, or a sequence of them."""
+    """Offer a keyword argument if it is a switch, or a number, text or time, or a sequence of them."""
+    option = f"--{parameter.name.replace('_', '-')}"
     kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
     container = typing.get_origin(parameter.annotation)
-    if kind in _PARSERS and not isinstance(parameter.default, dict):
+    if kind is bool:
+        parser.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
+    elif kind in _PARSERS and not isinstance(parameter.default, dict):
         parser.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
+            option,
             type=_PARSERS[kind],
             nargs={tuple: 2, Sequence: "+"}.get(container),
             default=parameter.default,

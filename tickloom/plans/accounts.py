@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.orders import STARTING_BALANCE
 from tickloom.operators import alerts
-from tickloom.operators.accounts import bot_trades, ledger, paper_session
+from tickloom.operators.accounts import bot_trades, guards, ledger, paper_session
 from tickloom.operators.accounts.exits import first_exits
 from tickloom.operators.accounts.ledger import ACCOUNT_MARKET
 from tickloom.operators.portfolios.baskets import rebalance_orders
@@ -130,6 +130,29 @@ def trade_exit_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_exits(data.bot_trades(), data.raw("ticks"))
 
 
+def daily_loss_history(
+    spark: SparkSession, data_dir: str, *, limit: float = bot_trades.DAILY_LOSS_LIMIT
+) -> DataFrame:
+    """Each account's losses on every past day, and when they passed the limit.
+
+    The table of ``stream_daily_loss`` in one pass, for trying a limit on history before it goes live.
+    """
+    return bot_trades.daily_losses(bot_trades.with_profit(Inputs(spark, data_dir).bot_trades()), limit)
+
+
+def circuit_breaker_history(
+    spark: SparkSession, data_dir: str, *, max_move: float = 0.1, pause_seconds: int = 3600
+) -> DataFrame:
+    """Every pause that the circuit breaker would have imposed on the recorded trades.
+
+    The table of ``stream_circuit_breaker`` in one pass, for trying other settings on history.
+    """
+    data = Inputs(spark, data_dir)
+    linked, latest = bot_trades.with_profit(data.bot_trades()), bot_trades.latest_trades(data.bot_trades())
+    breaches = guards.price_breaches(linked, latest, data.market_bars(), max_move)
+    return guards.trading_pauses(breaches, pause_seconds)
+
+
 def model_weight_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's model blend weights, adjusted day by day to its win rate so far.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.series import MARKET
+from tickloom.operators.accounts.guards import volatility_alerts
 from tickloom.operators.backtesting.strategies import with_adaptive_signal, with_rule_signals
 from tickloom.operators.prices import ticks
 from tickloom.operators.prices.bars import market_status
@@ -41,6 +42,14 @@ def adaptive_strategy_selection(spark: SparkSession, data_dir: str) -> DataFrame
     return signals.select(*MARKET.keys, MARKET.time, "ma_score", "rsi_score", "chosen", followed)
 
 
+def volatility_alert_history(spark: SparkSession, data_dir: str, *, limit: float = 0.05) -> DataFrame:
+    """Every past bar on which a market's price range or return deviation was above the limit.
+
+    The table of ``stream_volatility_alerts`` in one pass, to see how often a limit would fire.
+    """
+    return volatility_alerts(Inputs(spark, data_dir).market_bars(), limit)
+
+
 def tick_macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential averages and the MACD histogram after every tick.
 
