@@ -60,3 +60,16 @@ def test_ranges_and_pairs_need_no_nested_loop_or_row_wise_python(spark, tables,
     assert not re.search(
         "CartesianProduct|NestedLoop|BatchEvalPython|SinglePartition", plan_of(spark, job, tables)
     )
+
+
+@pytest.mark.parametrize(
+    ("job", "key"),
+    [
+        (holdings.daily_mark_to_market, "symbol"),
+        (news.news_tfidf, "term"),
+        (portfolios.monte_carlo_var, "lane"),
+    ],
+)
+def test_exploded_rows_are_not_broadcast_however_small_they_look(spark, tables, job, key):
+    plan = job(spark, tables.folder)._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(rf"(\w+Join) \[[^\]]*\b{key}#", plan)) == {"SortMergeJoin"}

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.splits import seed_from
-from tickloom.operators.scaling.joins import lookup
+from tickloom.operators.scaling.joins import lookup, shuffled
 from tickloom.operators.scaling.tasks import matrix, spread
 from tickloom.session import materialize
 
@@ -61,7 +61,7 @@ def _with_totals(strengths: DataFrame) -> DataFrame:
     totals = strengths.groupBy("symbol").agg(
         _per_topic_sum(_PRIOR).alias("totals"), F.count("*").alias("vocabulary_size")
     )
-    return lookup(strengths, totals, "symbol")
+    return lookup(strengths, shuffled(totals), "symbol")
 
 
 def _update(entries: DataFrame, vocabulary: DataFrame, passes: int) -> DataFrame:

@@ -8,7 +8,7 @@ from tickloom.functions.orders import COMMISSION_RATE
 from tickloom.functions.series import STOCK, Series
 from tickloom.functions.times import each_between, utc_day
 from tickloom.operators.scaling.blocks import Blocks
-from tickloom.operators.scaling.joins import join_as_of, lookup
+from tickloom.operators.scaling.joins import join_as_of, lookup, shuffled
 from tickloom.session import materialize
 
 HOLDING = ("portfolio_id", "symbol")
@@ -102,7 +102,7 @@ def daily_values(portfolios: DataFrame, trades: DataFrame, bars: DataFrame) -> D
     holdings = (
         carry_forward(flows, *HOLDING, running="shares")
         .where(F.col("shares") != 0)
-        .transform(lookup, known_closes, ["symbol", "day"])
+        .transform(lookup, shuffled(known_closes), ["symbol", "day"])
         .groupBy("portfolio_id", "day")
         .agg(F.sum(F.col("shares") * F.col("close_price")).alias("holdings_value"))
     )
@@ -110,7 +110,7 @@ def daily_values(portfolios: DataFrame, trades: DataFrame, bars: DataFrame) -> D
     cash = F.col("initial_capital") - F.col("paid")
     return (
         carry_forward(spending.join(portfolios, "portfolio_id"), "portfolio_id", running="paid")
-        .join(holdings, ["portfolio_id", "day"], "left")
+        .join(shuffled(holdings), ["portfolio_id", "day"], "left")
         .join(F.broadcast(calendar), "day")
         .select(
             "portfolio_id",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numeric import TOLERANCE, is_finite, or_zero, vote
 from tickloom.functions.text import tokens
 from tickloom.functions.times import DAY_MS, each_between, utc_day
-from tickloom.operators.scaling.joins import lookup
+from tickloom.operators.scaling.joins import lookup, shuffled
 from tickloom.session import materialize
 
 ARTICLE = ("article_id", "symbol")
@@ -117,17 +117,18 @@ def tfidf(raw: DataFrame, words: DataFrame, min_articles: int = 2, max_percent:
         .groupBy(*ARTICLE, "term")
         .agg(F.count("*").alias("term_count"))
     )
+    corpus_sizes = articles.groupBy("symbol").agg(F.count("*").alias("article_count"))
     holding, total = F.col("doc_count"), F.col("article_count")
     vocabulary = (
         counts.groupBy("symbol", "term")
         .agg(F.count("*").alias("doc_count"))
-        .transform(lookup, articles.groupBy("symbol").agg(F.count("*").alias("article_count")), "symbol")
+        .transform(lookup, shuffled(corpus_sizes), "symbol")
         .where((holding >= min_articles) & (100 * holding <= max_percent * total))
     )
     weight = F.col("weight")
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*ARTICLE)))
     return (
-        lookup(counts, vocabulary, ["symbol", "term"])
+        lookup(counts, shuffled(vocabulary), ["symbol", "term"])
         .withColumn("weight", F.col("term_count") * (F.log((1 + total) / (1 + holding)) + 1))
         .select("symbol", "article_id", "term", "term_count", holding, (weight / length).alias("weight"))
     )

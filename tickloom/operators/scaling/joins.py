@@ -17,6 +17,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting either side of the next join of ``rows``.
+
+    Its estimates ignore how many rows an explode makes, so it can take a huge side for a small one.
+    """
+    return rows.hint("merge")
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """A join that adaptive execution can split when one key holds a large share of ``rows``.
 
@@ -79,7 +87,7 @@ def fan_out_join(
     salted here.
     """
     dealt, copies = salt(many, wide, key, rows_per_lane)
-    return dealt.join(copies, [*key, "lane"], how).drop("lane")
+    return dealt.join(shuffled(copies), [*key, "lane"], how).drop("lane")
 
 
 def join_as_of(rows: DataFrame, bars: DataFrame, series: Series, *columns: str) -> DataFrame:
