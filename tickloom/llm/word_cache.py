@@ -1,0 +1,42 @@
+"""Subword encoding that runs the tokenizer once per distinct word rather than once per word."""
+
+from collections.abc import Callable, Iterable
+from struct import pack
+
+import numpy as np
+import pyarrow as pa
+
+from tickloom.llm.arrays import binary_array, flat_bytes
+
+CAPACITY = 600_000
+LONGEST_KEPT = 64
+WORDS_PER_CALL = 4096
+
+
+class WordCache:
+    """Remembers the token ids of the first ``CAPACITY`` short words; frequent words come early."""
+
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]]):
+        self._encode_words = encode_words
+        self._known: dict[str, bytes] = {}
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of UTF-8 texts and their offsets. ``cuts`` are byte positions that no token can span."""
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[offsets] = is_bound[cuts] = True
+        bounds = np.flatnonzero(is_bound)
+        words = binary_array(data, bounds).dictionary_encode()
+        distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        ids, starts = flat_bytes(pa.array(self._packed(distinct), pa.large_binary()).take(words.indices))
+        return ids.view("<i4"), starts[np.searchsorted(bounds, offsets)] // 4
+
+    def _packed(self, words: list[str]) -> list[bytes]:
+        packed = list(map(self._known.get, words))
+        missing = [at for at, ids in enumerate(packed) if ids is None]
+        for first in range(0, len(missing), WORDS_PER_CALL):
+            places = missing[first : first + WORDS_PER_CALL]
+            for at, ids in zip(places, self._encode_words([words[at] for at in places]), strict=True):
+                packed[at] = pack(f"<{len(ids)}i", *ids)
+                if len(self._known) < CAPACITY and len(words[at]) <= LONGEST_KEPT:
+                    self._known[words[at]] = packed[at]
+        return packed
