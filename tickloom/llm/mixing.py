@@ -82,8 +82,8 @@ def shard_quotas(targets: np.ndarray, block_words: int, shards: int) -> np.ndarr
 def allocate(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, the source's ``target``, ``pieces`` and their words ``taken``.
 
-    A piece is the ``n_words`` words from ``first_word`` that go to a ``shard`` in an ``epoch``. Null is a
-    source like any other. A null or blank text has size 0 and no piece. Repeated rows are separate
+    A piece is the ``n_words`` words from ``first_word`` that go to a ``shard`` on a ``turn`` of the
+    tape. Null is a source like any other. A null or blank text has size 0 and no piece. Repeated rows are separate
     documents, ids may be null, and columns named like a result are replaced. The result depends on the
     rows and the seed, not on their partitioning. More than ``MAX_SOURCES`` sources are an error.
     """
@@ -164,7 +164,7 @@ def _plan(tapes: dict[str, int], recipe: Recipe) -> pa.Table:
     )
 
 
-def _pieces(lap: Column) -> Column:
+def _pieces(lap: Column, turn: Column) -> Column:
     """The overlaps with the shards of a document that begins ``lap`` words into the selection."""
     bounds = F.col("bounds")
 
@@ -172,7 +172,7 @@ def _pieces(lap: Column) -> Column:
         start = F.greatest(lap, bounds[shard])
         return F.struct(
             shard.alias("shard"),
-            F.floor(F.try_divide(start, "source_size")).alias("epoch"),
+            turn.alias("turn"),
             (start - lap).alias("first_word"),
             (F.least(lap + F.col("size"), stop) - start).alias("n_words"),
         )

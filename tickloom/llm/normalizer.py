@@ -12,7 +12,7 @@ SPACE_SYMBOL = np.frombuffer("▁".encode(), np.uint8)
 
 @dataclass(frozen=True)
 class Aligned:
-    """Texts as flat ``data`` with ``offsets``; ``sources`` has each byte's position in the original data."""
+    """Texts as flat ``data`` with ``offsets``; ``sources`` tells where each byte's original begins."""
 
     data: np.ndarray
     offsets: np.ndarray
@@ -38,8 +38,8 @@ class CharacterMap:
         self._replacements = np.frombuffer(compiled[trie_end:], np.uint8)
         self._terminators = np.flatnonzero(self._replacements == 0)
 
-    def apply(self, texts: Aligned) -> Aligned:
-        """From left to right, replace the longest prefix that has a rule."""
+    def apply(self, texts: Aligned) -> tuple[Aligned, np.ndarray]:
+        """From left to right, replace the longest prefix that has a rule. Also tells where text was deleted."""
         matched, values = self._longest_matches(texts)
         starts = _leftmost(np.flatnonzero(matched), matched)
         values = values[starts]
@@ -49,7 +49,7 @@ class CharacterMap:
         times[starts] = lengths
         replaced = texts.repeat(times)
         replaced.data[ranges(offsets_of(times)[starts], lengths)] = self._replacements[ranges(values, lengths)]
-        return replaced
+        return replaced, starts[lengths == 0]
 
     def _longest_matches(self, texts: Aligned) -> tuple[np.ndarray, np.ndarray]:
         """Per byte, the length and value of the longest rule from there. All characters descend at once."""
@@ -81,18 +81,20 @@ class Normalizer:
 
     def normalize(self, data: np.ndarray, offsets: np.ndarray) -> tuple[Aligned, np.ndarray]:
         """The normalised texts, and for each the original position at which its last byte ends."""
-        texts, ends = Aligned(data, offsets, np.arange(len(data), dtype=np.int32)), offsets[1:].copy()
+        character_starts = np.arange(len(data), dtype=np.int32) * (data & 0xC0 != 0x80)
+        texts, ends = Aligned(data, offsets, np.maximum.accumulate(character_starts)), offsets[1:].copy()
         padded = (np.diff(offsets) > 0) & self.add_dummy_space
-        if self.characters:
-            texts = self.characters.apply(texts)
+        texts, deleted = self.characters.apply(texts) if self.characters else (texts, offsets[:0])
+        begins = offsets[:-1]
         if self.remove_extra_spaces:
             texts, ends = _trim_ends(_squeeze_spaces(texts), ends, self.escape_spaces)
             padded &= np.diff(texts.offsets) > 0
+            first_deleted = np.append(deleted, len(data))[np.searchsorted(deleted, begins)]
+            begins = np.minimum(np.append(texts.sources, 0)[texts.offsets[:-1]], first_deleted)
         if self.space_as_suffix:
             texts = texts.insert_spaces(padded, texts.offsets[1:], ends)
         else:
-            firsts = np.where(np.diff(texts.offsets) > 0, np.append(texts.sources, 0)[texts.offsets[:-1]], ends)
-            texts = texts.insert_spaces(padded, texts.offsets[:-1], firsts)
+            texts = texts.insert_spaces(padded, texts.offsets[:-1], begins)
         return (_escape_spaces(texts) if self.escape_spaces else texts), ends
 
 

@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,7 @@ def write_tokens(
         encoder, shard = _encoder(definition.value), TaskContext.get().partitionId()
         packer = SequencePacker(sequence_length, max(encoder.largest_id, end_id))
         name = f"shard-{shard:06}-{uuid.uuid4().hex}.arrows"
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = _locate(folder)
         store.create_dir(path)
         with store.open_output_stream(f"{path}/{name}") as sink, pa.ipc.new_stream(sink, packer.schema) as out:
             for rows, texts in chunks(chain([first], batches), 4 << 20):
@@ -196,8 +197,12 @@ def _qualified(spark: SparkSession, folder: str) -> str:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
+def _locate(location: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(location if location.startswith("/") else quote(location, safe="/:@"))
+
+
 def _open(location: str) -> Iterator[pa.RecordBatch]:
-    store, path = fs.FileSystem.from_uri(location)
+    store, path = _locate(location)
     local = isinstance(store, fs.LocalFileSystem)
     with pa.memory_map(path) if local else store.open_input_stream(path) as source:
         yield from pa.ipc.open_stream(source)
