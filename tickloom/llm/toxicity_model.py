@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 
 from tickloom.llm import gru
 from tickloom.llm.arrays import flat_bytes, offsets_of, owners_of, ranges
+from tickloom.llm.probminhash import signatures, weighted_shingles
 from tickloom.llm.words import Words, split_terms
 
 WINDOW, STRIDE = 48, 40
@@ -21,6 +22,8 @@ GRAM_BYTES, GRAM_BITS = (4, 6), 18
 WINDOWS_PER_PASS = 1024
 ROUNDS, STEPS_PER_ROUND, BATCH = 3, 120, 64
 NETWORK_RATE, EMBEDDING_RATE = 0.01, 0.5
+# The chance that a window is labelled toxic although nothing in it is.
+LABEL_NOISE = 0.1
 
 
 @dataclass(frozen=True)
@@ -116,7 +119,9 @@ def spell(entries: pa.Array, word_rows: np.ndarray) -> Spellings:
 
 def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
     """Train on texts and their flags. Without both kinds, every text scores the smoothed toxic share."""
-    random, windows = np.random.default_rng(seed), Windows.over(split_terms(texts))
+    fresh = _unlike_earlier_ones(texts, toxic)
+    toxic, windows = toxic[fresh], Windows.over(split_terms(texts.filter(fresh)))
+    random = np.random.default_rng(seed)
     model = _untrained(windows.words, toxic, random)
     if toxic.all() or not toxic.any():
         model.weights["output"][:] = 0
@@ -138,6 +143,19 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
     return model
 
 
+def _unlike_earlier_ones(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """Flags one of each family of near copies; together they would make all their rare words look toxic."""
+    fresh = np.ones(len(texts), bool)
+    seen = set()
+    for start in range(0, len(texts), 256):
+        bands = signatures(weighted_shingles(texts[start : start + 256], 3), 8).view(np.uint32)
+        for at, own in enumerate(bands.tolist(), start):
+            marks = {(toxic[at], *band) for band in enumerate(own)}
+            fresh[at] = seen.isdisjoint(marks)
+            seen |= marks
+    return fresh
+
+
 def _untrained(words: Words, toxic: np.ndarray, random: np.random.Generator) -> ToxicityModel:
     """Words of two or more texts get a vector. That of a word significantly more common in toxic texts
     starts with its log odds, which shows the first round where to look."""
@@ -148,10 +166,10 @@ def _untrained(words: Words, toxic: np.ndarray, random: np.random.Generator) ->
     lifts = np.log((counts + shares) / (counts.sum(axis=0) + 1) / shares)
     known = np.flatnonzero(counts.sum(axis=0) >= 2)
     significant = (counts * lifts).sum(axis=0) > np.log(len(known) + 1)
-    hashes = words.hashes()
+    hashes, odds = words.hashes(), lifts[0] - lifts[1]
     known = known[np.argsort(hashes[known])]
     word_table = np.zeros((len(known) + 1, WORD_SIZE), np.float32)
-    word_table[:-1, 0] = (significant * np.clip(lifts[0] - lifts[1], 0, 3))[known]
+    word_table[:-1, 0] = np.where(significant & (odds > 1), np.minimum(odds, 4), 0)[known]
     gram_table = np.zeros((1 << GRAM_BITS, CHARACTER_SIZE), np.float32)
     weights = gru.initial_weights(WORD_SIZE + CHARACTER_SIZE, HIDDEN_SIZE, random)
     return ToxicityModel(hashes[known], word_table, gram_table, weights)
@@ -174,7 +192,9 @@ def _learn(
     """One step on the log loss. Embeddings take plain gradient steps, so rare words move little."""
     vectors = model.vectors(words)
     forward = gru.ForwardPass(model.weights, gru.project(model.weights, vectors), batch, learning=True)
-    gradients, d_vectors = forward.gradients(vectors, (gru.sigmoid(forward.logits) - labels) / len(labels))
+    scores = gru.sigmoid(forward.logits)
+    believed = labels * scores / (scores + LABEL_NOISE * (1 - scores))
+    gradients, d_vectors = forward.gradients(vectors, (scores - believed) / len(labels))
     optimiser.step(gradients, pace * NETWORK_RATE)
     by_word, by_characters = np.hsplit(pace * EMBEDDING_RATE * d_vectors, [WORD_SIZE])
     np.subtract.at(model.word_table, words.word_rows, by_word)

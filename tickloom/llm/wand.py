@@ -15,7 +15,7 @@ from tickloom.llm.arrays import ranges
 
 BLOCK = 8
 # A list is long if it has a posting for one in so many documents.
-LONG_LIST = 24
+LONG_LIST = 8
 FIRST_BLOCKS = 32
 
 
