@@ -5,7 +5,8 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -43,6 +44,18 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         start = stop
 
 
+def per_worker[T](spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
+    """A function for tasks that returns ``make()``, which is sent once and called once per Python worker."""
+    shared = spark.sparkContext.broadcast({"make": cloudpickle.dumps(make)})
+
+    def get() -> T:
+        if "made" not in shared.value:
+            shared.value["made"] = cloudpickle.loads(shared.value["make"])()
+        return shared.value["made"]
+
+    return get
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow schema in which Spark expects the columns ``ddl``."""
     return to_arrow_schema(StructType.fromDDL(ddl))

@@ -3,18 +3,18 @@
 Texts are normalised here, with alignment; the library then only segments the normalised text.
 """
 
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import partial
 from io import BytesIO
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from tickloom.llm.arrays import binary_array, flat_bytes, flat_lists, list_array, offsets_of
-from tickloom.llm.batches import Columns, annotate
+from tickloom.llm.batches import Columns, annotate, per_worker
 from tickloom.llm.normalizer import CharacterMap, Normalizer
 
 # Field numbers of the model file, a protocol buffer: of the model, its trainer and its normaliser.
@@ -33,15 +33,15 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     empty text has no pieces. No begin or end id is added. Rows are encoded independently, so ids may be
     null or repeat; columns named like a result are replaced.
     """
-    model = docs.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
+    model = _shared_model(docs.sparkSession, model_file)
     columns = "ids array<int>, starts array<int>, ends array<int>"
-    return annotate(docs, lambda texts: _load(model.value).encode(texts), columns, chunk_bytes=1 << 19)
+    return annotate(docs, lambda texts: model().encode(texts), columns, chunk_bytes=1 << 19)
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """``encoded`` with the text ``decoded`` from its ``ids``; null or no ids give an empty text."""
-    model = encoded.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
-    return annotate(encoded, lambda ids: _load(model.value).decode(ids), "decoded string", column="ids")
+    model = _shared_model(encoded.sparkSession, model_file)
+    return annotate(encoded, lambda ids: model().decode(ids), "decoded string", column="ids")
 
 
 class PieceModel:
@@ -92,9 +92,8 @@ class PieceModel:
         return ids, self._widths[ids]
 
 
-@lru_cache(maxsize=2)
-def _load(model: bytes) -> PieceModel:
-    return PieceModel(model)
+def _shared_model(spark: SparkSession, model_file: str) -> Callable[[], PieceModel]:
+    return per_worker(spark, partial(PieceModel, Path(model_file).read_bytes()))
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes, bytes]]:

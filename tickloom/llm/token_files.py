@@ -11,7 +11,7 @@ import json
 import os
 import uuid
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import partial
 from itertools import chain
 from pathlib import Path
 from urllib.parse import quote
@@ -44,13 +44,13 @@ def write_tokens(
     are ignored, and an empty table gives an empty manifest. The folder must not hold a manifest yet.
     """
     spark, folder = docs.sparkSession, _qualified(docs.sparkSession, folder)
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared_encoder = per_worker(spark, partial(TextEncoder, Path(tokenizer_file).read_text(encoding="utf-8")))
     entry = arrow_schema(FILES)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        encoder, shard = _encoder(definition.value), TaskContext.get().partitionId()
+        encoder, shard = shared_encoder(), TaskContext.get().partitionId()
         packer = SequencePacker(sequence_length, max(encoder.largest_id, end_id))
         name = f"shard-{shard:06}-{uuid.uuid4().hex}.arrows"
         store, path = _locate(folder)
@@ -161,6 +161,7 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer, parts = Tokenizer.from_str(definition), json.loads(definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
@@ -185,12 +186,6 @@ class TextEncoder:
         return self._words.encode(data, offsets, cuts)
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> TextEncoder:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return TextEncoder(definition)
-
-
 def _qualified(spark: SparkSession, folder: str) -> str:
     """The folder as a full URI, so that Spark and Arrow mean the same file system by it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)

@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import Columns, annotate
+from tickloom.llm.batches import Columns, annotate, per_worker
 from tickloom.llm.toxicity_model import ToxicityModel, fit
 
 
@@ -47,9 +47,9 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Every word is in a window, however long the text; a null or empty text is one blank window. Only the
     text enters a score, so ids may be null or repeat; columns named like a result are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = per_worker(docs.sparkSession, lambda: model)
 
     def apply(texts: pa.Array) -> Columns:
-        return dict(zip(("score", "worst_word"), shared.value.score(texts), strict=True))
+        return dict(zip(("score", "worst_word"), shared().score(texts), strict=True))
 
     return annotate(docs, apply, "score double, worst_word long", chunk_bytes=4 << 20)
