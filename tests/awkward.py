@@ -12,8 +12,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests.plain.data import DAY, EPOCH, HOUR
+from tickloom.sources.tables import SCHEMAS
 
 BROKEN = (None, math.nan, math.inf, -math.inf, 0.0, -1.0)
 QUOTED = ' a,"b"\\\r\né '
@@ -292,10 +295,10 @@ def build_tables(seed: int = 7) -> dict[str, list[tuple]]:
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
-    """Write a data folder with the schemas of the sample tables; tables not given are empty."""
+    """Write a data folder with the declared schemas; tables not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in (build.__name__ for build in BUILDERS):
-        schema = pq.read_schema(f"{sample_dir()}/{name}.parquet")
+        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
         rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
     return str(folder)

@@ -32,3 +32,9 @@ def assert_rows(table: pa.Table, expected) -> None:
     wrong = [(a, e) for a, e in zip(actual, expected) if not close(a, e)]
     assert not wrong, f"{len(wrong)} rows differ; got {wrong[0][0]}, expected {wrong[0][1]}"
     assert len(actual) == len(expected)
+
+
+def rows_scanned(collected) -> int:
+    """How many rows the first scan of a collected, non-adaptive plan has read."""
+    scan = collected._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()

@@ -33,7 +33,7 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_sets(tmp_path_factory):
+def data_sets(spark, tmp_path_factory):
     folders = {
         "awkward": awkward.write_tables(tmp_path_factory.mktemp("awkward"), **awkward.build_tables()),
         "empty": awkward.write_tables(tmp_path_factory.mktemp("empty")),

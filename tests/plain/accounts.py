@@ -65,6 +65,26 @@ def paper_account_roi(tables):
         yield account, cash[account], worth[account], total, (total - 10_000) / 100, total >= 11_000
 
 
+def account_milestones(tables):
+    filled = {row[0] for row in paper_order_ledger(tables) if row[4] == "filled"}
+    hours = sorted({tick.hour for ticks in tables.ticks.values() for tick in ticks})
+    prices = {
+        (*market, hour): next((tick.price for tick in reversed(ticks) if tick.hour <= hour), 0.0)
+        for market, ticks in tables.ticks.items()
+        for hour in hours
+    }
+    for account, orders in grouped(_orders(tables), "account_id").items():
+        baseline, count, opened = 10_000.0, 0, min(o.placed_at for o in orders)
+        for hour in (hour for hour in hours if opened < hour + HOUR):
+            value = 10_000.0
+            for o in (o for o in orders if o.order_id in filled and o.placed_at < hour + HOUR):
+                units = o.amount if o.side.lower() == "buy" else -o.amount
+                value += units * (prices.get((o.venue, o.symbol, hour), 0.0) - o.price)
+            count += (reached := (value - baseline) / baseline >= 0.1)
+            yield account, hour, value, baseline, reached, count
+            baseline = value if reached else baseline
+
+
 def _performance(trades):
     return len(trades), sum(t.profit for t in trades), mean([t.profit > 0 for t in trades] or [0])
 

@@ -128,7 +128,8 @@ def risk_alerts(tables):
 
 def stream_risk_monitor(tables):
     for book in _books(tables):
-        top, var, c = divide(max(map(book.worth, book.shares)), book.value), book.var(), book.config
+        top = max(book.worth(symbol) / book.value for symbol in book.shares) if book.value else None
+        var, c = book.var(), book.config
         pairs = (c.max_drawdown, book.total_return), (top, c.max_position_ratio), (var, c.max_var)
         yield book.id, book.value, book.total_return, top, var, *[_beyond(*pair) for pair in pairs]
 

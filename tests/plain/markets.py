@@ -204,16 +204,35 @@ def tick_to_backtest(tables):
 
 
 def rsi_grid_search(tables, grid=RSI_GRID):
-    series = [closes(bars) for bars in kept_bars(tables).values()]
+    return _search([closes(bars) for bars in kept_bars(tables).values()], rsi_signals, grid)
+
+
+def _search(series, rule, grid):
     rows = []
     for setting in grid:
-        results = [trade(prices, rsi_signals(prices, *setting)) for prices in series]
+        results = [trade(prices, rule(prices, *setting)) for prices in series]
         score = mean([result[1] for result in results]) if results else None
         rows.append((*setting, len(series), score, sum(result[2] for result in results)))
     best = max(rows, key=lambda row: row[4] or 0)
     return [(*row, row is best) for row in rows]
 
 
+def reversion_signals(prices, lookback, low, high):
+    levels = [divide(100 * price, usual) for price, usual in zip(prices, rolling(mean, prices, lookback))]
+    return [greater(low, level) - greater(level, high) for level in levels]
+
+
+def period_closes(bars, hours):
+    return list({bar.open_ms // (hours * 3_600_000): bar.close_price for bar in bars}.values())
+
+
+def strategy_timeframe_search(tables):
+    grid = [(n, low, high) for high, n, low in product((102, 105), (10, 20, 50), (95, 98))]
+    for timeframe, hours in (("1h", 1), ("4h", 4), ("1d", 24)):
+        series = [period_closes(bars, hours) for bars in kept_bars(tables).values()]
+        yield from ((timeframe, *row) for row in _search(series, reversion_signals, grid))
+
+
 def average_pair_score(tables, short, long):
     series = [closes(bars) for bars in kept_bars(tables).values()]
     return mean([trade(prices, cross_signals(prices, short, long))[1] for prices in series])

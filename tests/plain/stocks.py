@@ -343,3 +343,21 @@ def sma_commission_backtest(tables):
     for symbol, bars in tables.stocks.items():
         final, trades = markets.fills(closes(bars), markets.average_signals(closes(bars)), 1e6, 0.001)
         yield symbol, len(trades), sum(0.001 * trade[3] for trade in trades), final, final / 1e6 - 1
+
+
+def regime_portfolio_backtest(tables):
+    signals = {row[:2]: row[-1] for row in regime_rule_signals(tables)}
+    for p in (p for p in tables.raw("portfolios") if finite(p.initial_capital) and p.initial_capital > 0):
+        bars = [bar for symbol in dict.fromkeys(p.symbols) for bar in tables.stocks.get(symbol, [])]
+        cash, shares, prices = p.initial_capital, dict.fromkeys(p.symbols, 0), {}
+        for date in sorted({bar.bar_date for bar in bars if p.start_date <= bar.bar_date <= p.end_date}):
+            trades = 0
+            for bar in (bar for bar in bars if bar.bar_date == date):
+                signal, prices[bar.symbol] = signals.get((bar.symbol, date), 0), bar.close_price
+                bought = math.floor(cash * 0.1 / bar.close_price)
+                change = bought if signal > 0 else -shares[bar.symbol] if signal < 0 else 0
+                cash -= change * bar.close_price
+                shares[bar.symbol] += change
+                trades += change != 0
+            worth = sum(shares[symbol] * price for symbol, price in prices.items())
+            yield p.portfolio_id, date, trades, cash, worth, cash + worth

@@ -6,8 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_rows
+from tests.plain import stocks
 from tests.plain.markets import rsi_grid_search
 from tickloom import cli
+from tickloom.sources.formats import CSV, JSON
+from tickloom.sources.store import Table
+from tickloom.sources.tables import read_table
 
 
 def test_options_come_from_the_jobs_keyword_arguments():
@@ -27,7 +31,7 @@ def test_a_boolean_argument_becomes_a_switch():
 
 def test_every_job_has_help(capsys):
     parser = cli.build_parser()
-    for name in cli.all_jobs():
+    for name in cli.all_commands():
         with pytest.raises(SystemExit) as stop:
             parser.parse_args([name, "--help"])
         assert stop.value.code == 0 and "--save" in capsys.readouterr().out
@@ -43,3 +47,17 @@ def test_a_grid_wider_than_one_pass_is_run_and_saved(spark, tables, tmp_path, mo
     cli.main(["rsi_grid_search", tables.folder, *map(str, arguments)])
     grid = [(period, high, low) for low in lows for period in periods for high in highs]
     assert_rows(pq.read_table(tmp_path / "grid"), rsi_grid_search(tables, grid))
+
+
+def test_own_files_are_imported_and_then_analysed(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    prices, configs, data = (str(tmp_path / name) for name in ("prices", "configs", "data"))
+    CSV.write(read_table(spark, tables.folder, "stock_bars").repartition(3), prices)
+    JSON.write(read_table(spark, tables.folder, "portfolios"), configs)
+    cli.main(["import_stock_bars", prices, data, "--multiline"])
+    cli.main(["backtest_files", prices, configs, data, "--multiline", "--save", f"{tmp_path}/equity"])
+    cli.main(["basic_indicators", data, "--save", f"{tmp_path}/indicators"])
+    assert_rows(pq.read_table(tmp_path / "equity"), stocks.regime_portfolio_backtest(tables))
+    assert_rows(pq.read_table(tmp_path / "indicators"), stocks.basic_indicators(tables))
+    reasons = dict(Table(spark, f"{data}/backtest/unusable").read().collect())
+    assert reasons == {**dict.fromkeys((3, 5, 6), "no_capital"), **dict.fromkeys((9, 10), "no_symbols")}

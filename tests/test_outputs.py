@@ -2,8 +2,9 @@
 
 import json
 from collections import Counter
+from dataclasses import dataclass
 from datetime import datetime
-from itertools import product
+from itertools import groupby, product
 from pathlib import Path
 
 import pytest
@@ -16,9 +17,11 @@ from tests.plain import logs as plain_logs
 from tests.plain import markets as plain_markets
 from tests.plain.data import changes, closes, grouped, last, mean, ordered
 from tickloom.functions.numeric import vote
+from tickloom.operators.backtesting.search import Grid
 from tickloom.operators.backtesting.strategies import PythonRule, Strategy
 from tickloom.plans import accounts, backtests, holdings, ingest, markets
 from tickloom.plans.inputs import Inputs
+from tickloom.sources.store import Table
 from tickloom.sources.trade_report import trade_report
 
 
@@ -80,6 +83,24 @@ def test_a_milestone_is_announced_once(result):
     assert reached and sorted(row.account_id for row in result.stored("alerts")) == reached
 
 
+@of(accounts.account_milestones)
+def test_each_milestone_is_announced_once_with_its_time_and_gain(result):
+    result.again()
+    alerts = {(row.account_id, row.hour_start): row.message for row in result.stored("alerts")}
+    reached = [row for row in result.rows if row.milestone]
+    assert len(result.stored("alerts")) == len(reached) > 0
+    for row in reached:
+        message = alerts[row.account_id, row.hour_start]
+        assert f"{row.total_value / row.baseline - 1:.2%}" in message and f"{row.hour_start:%F %H:%M}" in message
+
+
+def test_the_same_breach_is_announced_again_on_a_later_day(spark, tmp_path):
+    breach = spark.sql("SELECT 1L portfolio_id, 'var' kind, '' symbol, 0.5d measure, '0.5000' shown")
+    for day in (2, 2, 3):
+        holdings.raise_alerts(breach, spark.sql(f"SELECT make_date(2023, 1, {day}) bar_date"), str(tmp_path))
+    assert sorted(row.as_of.day for row in Table(spark, f"{tmp_path}/alerts").read().collect()) == [2, 3]
+
+
 @of(holdings.regime_order_execution)
 def test_orders_are_reported_once(result):
     result.again()
@@ -190,3 +211,25 @@ def test_a_strategy_can_be_an_expression_or_plain_python(spark, tables, in_pytho
         signals = [breakout(last(closes(bars), row, 24)) for row in range(len(bars))]
         expected.append((*market, "breakout", *plain_markets.trade(closes(bars), signals)))
     assert_rows(results, expected)
+
+
+@dataclass
+class BusyBars(Strategy):
+    volume: float
+
+    def signal(self, series):
+        return vote(up=F.col("volume") > self.volume, down=F.col("high_price") > 1.03 * F.col("open_price"))
+
+
+def test_a_callers_strategy_is_searched_on_whole_bars_of_any_length(spark, tables):
+    def score(bars, volume):
+        periods = [list(inside) for _, inside in groupby(bars, lambda bar: bar.open_ms // 10_800_000)]
+        busy = [sum(bar.volume for bar in inside) > volume for inside in periods]
+        high = [max(bar.high_price for bar in inside) > 1.03 * inside[0].open_price for inside in periods]
+        signals = [1 if up else -down for up, down in zip(busy, high)]
+        return plain_markets.trade([inside[-1].close_price for inside in periods], signals)[1]
+
+    grid, markets = Grid(BusyBars, {"volume": [900.05, 1800.05]}), plain_markets.kept_bars(tables).values()
+    found = backtests.strategy_timeframe_search(spark, tables.folder, grid=grid, timeframes=["3h"]).collect()
+    expected = {volume: mean([score(bars, volume) for bars in markets]) for volume in grid.values["volume"]}
+    assert {row.volume: row.mean_return_pct for row in found} == pytest.approx(expected)

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from tickloom.functions.times import HOUR_MS
+from tickloom.operators.prices.regimes import strict_signals
+from tickloom.operators.prices.ticks import tick_bars
 from tickloom.plans import accounts, backtests, holdings, markets, news, portfolios, stocks, training
+from tickloom.plans.inputs import Inputs
 
 
 def plan_of(spark, job, tables):
@@ -31,6 +35,17 @@ def test_bars_are_shuffled_once_to_deduplicate_and_once_by_series(spark, tables,
     assert (plan.count("Exchange"), plan.count("FileScan")) == (2, 1)
 
 
+def test_ticks_are_shuffled_once_on_their_way_to_bars(spark, tables):
+    plan = plan_of(spark, lambda *folder: tick_bars(Inputs(*folder).raw("ticks"), HOUR_MS), tables)
+    partial_bars, ticks = re.findall(r"Exchange hashpartitioning\((.*)\)", plan)
+    assert "lane" in ticks and "tick_id" not in ticks + partial_bars
+
+
+def test_signals_for_every_bar_need_no_join(spark, tables):
+    plan = plan_of(spark, lambda *folder: strict_signals(Inputs(*folder).stock_returns()), tables)
+    assert (plan.count("Exchange"), plan.count("FileScan"), plan.count("Join")) == (2, 1, 0)
+
+
 def test_the_date_range_and_the_checks_reach_the_scan(spark, tables):
     plan = plan_of(spark, backtests.strategy_backtest, tables)
     pushed, columns = re.search(r"PushedFilters: (.*), ReadSchema: (.*)", plan).groups()

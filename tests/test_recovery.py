@@ -1,18 +1,20 @@
 """Streaming jobs end with the same tables after shuffled arrivals and a crash at every write."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, tuples
+from tests.compare import assert_rows, rows_scanned, tuples
 from tests.jobs import CRASH_MESSAGE, CRASHING, of
-from tests.plain.data import EPOCH, HOUR, once
+from tests.plain.data import EPOCH, once
 from tests.test_exact_results import PLAIN
 from tickloom.functions.series import STOCK
-from tickloom.sources.store import KeyedTable
-from tickloom.sources.tables import SCHEMAS, read_table, stream_table
+from tickloom.functions.times import HOUR_MS
+from tickloom.sources.store import Table
+from tickloom.sources.tables import SCHEMAS, read_table
 from tickloom.streaming import accounts, markets, stocks
 from tickloom.streaming.history import BarHistory
 from tickloom.streaming.runner import DELIVERIES, replay
@@ -36,7 +38,8 @@ def disturbed(replayed, job, *names, in_order=False):
             except StreamingQueryException as error:
                 assert CRASH_MESSAGE in str(error)
                 crashes += 1
-        assert crashes >= 2
+        attempts = Counter(part.parent for part in Path(folder).glob("*/*-batch-1"))
+        assert crashes and set(attempts.values()) == {2}
         return replayed(spark, data_dir, output_dir=folder)
 
     run.__name__ = f"disturbed_{replayed.__name__}"
@@ -55,6 +58,8 @@ disturbed(accounts.stream_circuit_breaker, accounts.keep_circuit_breaker, "candl
 disturbed(markets.stream_hourly_bars, markets.keep_hourly_bars, "ticks")
 disturbed(markets.stream_candle_cache, markets.keep_candle_cache, "candles")
 disturbed(markets.stream_strategy_signals, markets.keep_strategy_signals, "candles")
+disturbed(markets.stream_volatility_alerts, markets.keep_volatility_alerts, "candles")
+disturbed(stocks.stream_trade_report, stocks.keep_trade_reports, "trade_reports")
 disturbed(stocks.stream_indicators, stocks.keep_indicators, "stock_bars")
 disturbed(stocks.stream_news_signals, stocks.keep_news_signals, "stock_bars", "news_articles")
 
@@ -120,15 +125,27 @@ def test_a_batch_whose_commit_was_lost_adds_no_report_line(result):
     assert_rows(result.again(), tuples(result.table))
 
 
-def test_a_bound_on_lateness_ignores_older_ticks(spark, tmp_path):
-    inbox, folder, hour_ms = str(tmp_path / "inbox"), str(tmp_path / "out"), int(1000 * HOUR.total_seconds())
-    for hours in ([1, 10], [1, 9]):
-        ticks = [(hour + sum(hours) * 100, "v", "s", hour * hour_ms, 1.0, 1.0) for hour in hours]
-        spark.createDataFrame(ticks, SCHEMAS["ticks"]).write.mode("append").parquet(inbox)
-        job = markets.keep_hourly_bars(stream_table(spark, inbox, "ticks"), folder, max_lateness="2 hours")
-        job.trigger(availableNow=True).start().awaitTermination()
-    bars = KeyedTable(spark, f"{folder}/bars", markets.BAR_KEY).read()
-    assert_rows(bars.select("bar_time", "tick_count").toArrow(), [(EPOCH + n * HOUR, 1) for n in (1, 9, 10)])
+def test_a_batch_of_ticks_reads_only_the_hours_that_it_touches(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    ticks = session.range(0, 6000, 1, 1).selectExpr(
+        "id AS tick_id", "'v' AS venue", "'s' AS symbol", f"id * {HOUR_MS // 1000} AS tick_ms", "1d price", "1d amount"
+    )
+    archive = markets.TickArchive(session, str(tmp_path))
+    for hour in range(6):
+        archive.merge(ticks.where(f"tick_id div 1000 = {hour}"), f"hour-{hour}")
+    touched = archive.merge(ticks.where("tick_id IN (7, 5999)"), "late")
+    assert len(touched.collect()) == rows_scanned(touched) == 2002
+
+
+def test_an_order_that_arrives_after_a_later_one_is_quarantined(spark, tmp_path):
+    arrivals = [(0, 5, "A"), (1, 3, "A"), (1, 4, "B"), (1, 5, "A"), (1, 6, "B"), (2, 3, "A")]
+    rows = [(order, 1, "v", symbol, "buy", 1.0, 10.0, EPOCH, batch) for batch, order, symbol in arrivals]
+    orders = spark.createDataFrame(rows, f"{SCHEMAS['paper_orders']}, batch int")
+    replay(accounts.keep_paper_ledger, str(tmp_path), {"orders": (orders, F.col("batch"))}, 3)
+    filled, quarantined = (Table(spark, f"{tmp_path}/{name}").read() for name in ("trade_history", "quarantine"))
+    assert_rows(filled.select("order_id", "cash_after").toArrow(), [(5, 9990.0), (6, 9980.0)])
+    assert_rows(quarantined.select("order_id", "problem").toArrow(), [(3, "out_of_order"), (4, "out_of_order")])
 
 
 def test_a_load_rereads_only_the_bars_near_its_changes(spark, tmp_path):

@@ -15,10 +15,11 @@ from tests.plain import stocks as plain_stocks
 from tests.plain.data import records
 from tickloom.functions.series import Series
 from tickloom.operators.accounts.exits import first_touch
+from tickloom.operators.accounts.fills import Account
 from tickloom.operators.accounts.ledger import ACCOUNT_MARKET, execute_orders
 from tickloom.operators.prices.correlation import highly_correlated
 from tickloom.operators.prices.ticks import macd_per_tick
-from tickloom.operators.scaling.blocks import MIN_ROWS_SETTING, Blocks
+from tickloom.operators.scaling.blocks import MIN_ROWS_SETTING, Blocks, fixed_blocks
 from tickloom.operators.scaling.joins import fan_out_join, lookup, salt
 from tickloom.plans.inputs import Inputs
 
@@ -41,6 +42,31 @@ def test_no_block_of_a_hot_series_is_large(events):
     assert {row.block for row in sizes if row.key != "hot"} == {0}
 
 
+def test_no_fixed_block_passes_its_size_however_few_the_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    rows = session.range(20_000).selectExpr("'hot' AS key", "id % 7 AS time", "id % 3 AS id")
+    blocks = fixed_blocks(rows, EVENTS, 300).orderBy("time", "id", "block").toArrow()["block"].to_numpy()
+    assert (np.diff(blocks) >= 0).all() and np.bincount(blocks).max() == 300
+
+
+@pytest.mark.parametrize("cash", [1e3, 1e9])
+@pytest.mark.parametrize("buys", [0.5, 0.9])
+def test_guessed_fills_equal_those_taken_one_by_one(cash, buys):
+    random = np.random.default_rng(0)
+    markets = random.integers(5, size=30_000)
+    units = random.choice([1, -1, np.nan], 30_000, p=[buys, 0.98 - buys, 0.02]) * random.uniform(1, 9, 30_000)
+    orders = markets, units, units * random.uniform(40, 60, 30_000)
+
+    def outcome(stretches):
+        account = Account(cash)
+        account.holdings = dict.fromkeys(range(5), 0.0)
+        parts = zip(*(np.split(column, stretches) for column in orders))
+        return np.hstack([done for part in parts for done in account.settle(*part)])
+
+    assert (outcome(1) == outcome(100)).all()
+
+
 def test_scans_over_blocks_equal_windows_over_whole_series(events):
     blocks = Blocks.plan(events, EVENTS)
     scanned = blocks.with_previous(blocks.with_running_sums(events, {"total": F.col("time")}), "id")
@@ -118,6 +144,16 @@ def test_tiles_find_the_same_correlated_pairs(spark, tables):
     assert_rows(pairs.toArrow(), plain_stocks.correlated_pairs(tables, -0.05))
 
 
+def test_a_pair_is_found_although_its_largest_moves_fall_on_unshared_dates(spark):
+    days = spark.range(300).selectExpr("id", "date_add(DATE '2020-01-01', int(id)) AS bar_date")
+    returns = days.selectExpr(
+        "bar_date",
+        """stack(3, 'A', if(id < 200, 50 * cos(id), sin(id * id)), 'B', if(id < 200, NULL, sin(id * id)),
+            'C', cos(3 * id * id)) AS (symbol, ret)""",
+    )
+    assert_rows(highly_correlated(returns).toArrow(), [("A", "B", 100, 1.0)])
+
+
 @given(st.lists(st.integers(0, 20), max_size=70), st.integers(-1, 21), st.integers(-1, 21))
 @settings(deadline=None, database=None, derandomize=True)
 def test_first_touch_equals_a_linear_search(prices, floor, ceiling):

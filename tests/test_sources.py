@@ -4,13 +4,14 @@ import json
 
 import pytest
 
-from tests.compare import tuples
+from tests.compare import rows_scanned, tuples
 from tests.plain.data import EPOCH, HOUR
 from tickloom.plans import ingest
 from tickloom.plans.inputs import Inputs
 from tickloom.session import SETTINGS, TIMESTAMP_SETTING
 from tickloom.sources import feeds
 from tickloom.sources.store import KeyedTable, Table, among, since
+from tickloom.sources.trade_report import report_orders, trade_report
 
 
 def frame(spark, *rows):
@@ -51,6 +52,25 @@ def test_sync_changes_and_withdraws_only_within_its_scope(spark, tmp_path):
     assert reopened.has("load") and len(Table(spark, str(tmp_path)).folders) == 1
 
 
+def test_merging_recent_parts_leaves_older_tiers_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_parts=2)
+    for key in "abcde":
+        table.upsert(frame(spark, (key, 0, 0)))
+    table.sync(frame(spark), among(frame(spark, ("a", 0, 0)).select("key")))
+    tiers = [sorted(row.key for row in spark.read.parquet(f).collect()) for f in Table(spark, str(tmp_path)).folders]
+    assert tiers == [["a", "b", "c"], ["a", "d", "e"]]
+    assert content(table.read().select("key")) == [(key,) for key in "bcde"]
+
+
+def test_a_changed_order_on_the_same_bar_is_reported_and_a_rerun_is_not(spark, tmp_path):
+    for quantity, shares in [(50, 100), (50, 100), (400, 800), (50, 101)]:
+        order = f"""SELECT 1L portfolio_id, 'A' symbol, 'SELL' order_type, {quantity}L quantity,
+            {shares}L shares, 1d / 3 price, DATE '2023-01-02' last_date"""
+        report_orders(spark.sql(order), str(tmp_path))
+    lines = trade_report(spark, str(tmp_path)).read()
+    assert content(lines.select("quantity", "shares")) == [(50, 100), (50, 101), (400, 800)]
+
+
 def test_the_highest_version_wins_whenever_it_was_written(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], version="time", max_parts=1)
     for row in (("a", 5, 50), ("a", 9, 90), ("a", 7, 70)):
@@ -68,8 +88,7 @@ def test_reading_recent_rows_skips_the_older_files(spark, tmp_path):
         table.upsert(rows.where(f"unix_seconds(time) div 1000 = {part}"))
     recent = table.read(since(rows.where("unix_seconds(time) = 2900"), "time"))
     assert len(recent.collect()) == 10
-    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert 100 <= scan.metrics().apply("numOutputRows").value() <= 1000
+    assert 100 <= rows_scanned(recent) <= 1000
 
 
 def deliver(folder, name, text):
@@ -101,6 +120,14 @@ def test_stock_files_are_merged_and_bad_records_set_aside(spark, tmp_path):
         assert stored(spark, tmp_path, "unreadable", "unreadable") == lines[-1:]
 
 
+def test_one_large_price_file_is_read_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    lines = [f"{n},A,2023-01-02,1,2,1,1.5,10,2023-01-02T22:00:00Z" for n in range(1000)]
+    rows = feeds.read_stock_bar_files(session, deliver(tmp_path, "a.csv", "\n".join(["header", *lines])))
+    assert rows.count() == 1000 and rows.rdd.getNumPartitions() >= 4
+
+
 def test_news_responses_are_flattened_without_repeats(spark, tmp_path):
     # These articles are made up for the test.
     articles = [

@@ -1,7 +1,7 @@
 """The command line: ``python -m tickloom JOB DATA_DIR [options]``.
 
-A job is any public function of ``plans`` or ``streaming`` that takes a session and a data folder.
-Its keyword arguments become its options.
+A job is any public function of ``plans`` or ``streaming`` that takes a session, perhaps folders
+of files to import, and a data folder. Its keyword arguments become its options.
 """
 
 import argparse
@@ -22,16 +22,22 @@ _PARSERS = {int: int, float: float, str: str, datetime: datetime.fromisoformat}
 _FORMATS = {file_format.name: file_format for file_format in (PARQUET, CSV, JSON)}
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name."""
-    jobs = {}
+def all_commands() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name, those that import files included."""
+    commands = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
-                if inspect.getfullargspec(function).args == ["spark", "data_dir"]:
-                    jobs[name] = function
-    return dict(sorted(jobs.items()))
+                match inspect.getfullargspec(function).args:
+                    case ["spark", *_, "data_dir"]:
+                        commands[name] = function
+    return dict(sorted(commands.items()))
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that need nothing but a data folder."""
+    return {name: job for name, job in all_commands().items() if len(inspect.getfullargspec(job).args) == 2}
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -55,14 +61,17 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="tickloom", description="Run a market-data job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_commands().items():
         summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds <table>.parquet for each input")
+        _, *sources, data_dir = positional = inspect.getfullargspec(job).args
+        for source in sources:
+            command.add_argument(source, help="a folder of delivered files")
+        command.add_argument(data_dir, help="the folder that holds the input tables")
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
         command.add_argument("--format", choices=_FORMATS, default=PARQUET.name, help="format of --save")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        for parameter in list(inspect.signature(job).parameters.values())[len(positional) :]:
             _add_option(command, parameter)
     return parser
 

@@ -1,5 +1,6 @@
 """UTC calendar arithmetic that does not depend on the session's time zone."""
 
+import re
 from datetime import datetime, timezone
 
 from pyspark.sql import Column
@@ -7,6 +8,14 @@ from pyspark.sql import functions as F
 
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
+_UNIT_MS = {"m": HOUR_MS // 60, "h": HOUR_MS, "d": DAY_MS}
+
+
+def timeframe_ms(timeframe: str) -> int:
+    """The length of a bar that is written like ``15m``, ``4h`` or ``1d``."""
+    if not re.fullmatch(r"[1-9]\d*[mhd]", timeframe):
+        raise ValueError(f"a timeframe is written like 15m, 4h or 1d, not {timeframe!r}")
+    return int(timeframe[:-1]) * _UNIT_MS[timeframe[-1]]
 
 
 def instant(moment: datetime) -> Column:

@@ -6,6 +6,9 @@ runs all its passes there. A larger one is split into shards of whole articles,
 Spark job that adds up the shards' counts. Both ways compute the same model.
 """
 
+import logging
+from dataclasses import dataclass, replace
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,19 +16,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.splits import seed_from
-from tickloom.operators.scaling.joins import lookup, shuffled
+from tickloom.operators.scaling.joins import lookup, shuffled, union_all
 from tickloom.operators.scaling.tasks import matrix, spread
 from tickloom.session import materialize
 
 TOPICS = 5
 _PRIOR = 1 / TOPICS
-_PASSES = 10
-_STEPS_PER_ARTICLE = 25
 _SHARD = ("symbol", "shard")
 # Several small shards per task even out better than one large one.
 _SHARDS_PER_TASK = 10
 
 
+@dataclass(frozen=True)
+class Effort:
+    """A stock's fit stops once a pass moves less than ``tolerance`` of its weight, or after ``max_passes``."""
+
+    max_passes: int = 20
+    steps_per_article: int = 25
+    tolerance: float = 0.02
+
+
 def _exp_digamma(x: np.ndarray) -> np.ndarray:
     """By the asymptotic series at x + 6 and the recurrence back down."""
     y = x + 6
@@ -33,24 +43,27 @@ def _exp_digamma(x: np.ndarray) -> np.ndarray:
     return y * np.exp(-series - sum(1 / (x + k) for k in range(6)))
 
 
-def _run_passes(entries: pa.Table, vocabulary: pa.Table, passes: int) -> pa.Table:
+def _run_passes(entries: pa.Table, vocabulary: pa.Table, effort: Effort) -> pa.Table:
     """The ``vocabulary`` with the weight that each topic gives each term in these articles."""
     entries = entries.sort_by([("article_id", "ascending"), ("term", "ascending")])
     _, starts, lengths = np.unique(entries["article_id"].to_numpy(), return_index=True, return_counts=True)
     term, weight = pc.index_in(entries["term"], vocabulary["term"]).to_numpy(), entries["weight"].to_numpy()
     strength, totals = matrix(vocabulary, "strength").T, matrix(vocabulary, "totals")[0]
-    for _ in range(passes):
+    for _ in range(effort.max_passes):
         affinity = (_exp_digamma(_PRIOR + strength) / _exp_digamma(totals)[:, None]).take(term, axis=1)
         mixture = np.ones((TOPICS, len(starts)))
-        for _ in range(_STEPS_PER_ARTICLE):
+        for _ in range(effort.steps_per_article):
             shares = _exp_digamma(mixture).repeat(lengths, axis=1)
             shares *= affinity
             shares *= weight / shares.sum(axis=0)
             mixture = _PRIOR + np.add.reduceat(shares, starts, axis=1)
-        strength = np.array([np.bincount(term, topic) for topic in shares])
+        before, strength = strength, np.array([np.bincount(term, topic) for topic in shares])
         totals = (_PRIOR + strength).sum(axis=1)
+        if converged := np.abs(strength - before).sum() < effort.tolerance * strength.sum():
+            break
     learnt = pa.array(strength.T.tolist(), pa.list_(pa.float64()))
-    return vocabulary.select(["symbol", "term"]).append_column("strength", learnt)
+    fitted = vocabulary.select(["symbol", "term"]).append_column("strength", learnt)
+    return fitted.append_column("converged", pa.repeat(bool(converged), fitted.num_rows))
 
 
 def _per_topic_sum(offset: float = 0.0) -> Column:
@@ -64,13 +77,13 @@ def _with_totals(strengths: DataFrame) -> DataFrame:
     return lookup(strengths, shuffled(totals), "symbol")
 
 
-def _update(entries: DataFrame, vocabulary: DataFrame, passes: int) -> DataFrame:
+def _update(entries: DataFrame, vocabulary: DataFrame, effort: Effort) -> DataFrame:
     """Run the passes on each shard; ``vocabulary`` has the current model for that shard's terms."""
     # Both sides descend from one frame; naming the columns anew lets Spark tell them apart.
     sides = entries, vocabulary.toDF(*vocabulary.columns)
     left, right = (spread(rows, *_SHARD).groupBy(*_SHARD) for rows in sides)
-    schema = "symbol string, term string, strength array<double>"
-    return left.cogroup(right).applyInArrow(lambda rows, terms: _run_passes(rows, terms, passes), schema)
+    schema = "symbol string, term string, strength array<double>, converged boolean"
+    return left.cogroup(right).applyInArrow(lambda rows, terms: _run_passes(rows, terms, effort), schema)
 
 
 def _first_guess(terms: DataFrame) -> DataFrame:
@@ -78,28 +91,43 @@ def _first_guess(terms: DataFrame) -> DataFrame:
     return terms.withColumn("strength", F.array(*draws))
 
 
-def _fit_in_shards(entries: DataFrame) -> DataFrame:
-    entries = materialize(entries)
+def _fit_in_shards(entries: DataFrame, effort: Effort) -> DataFrame:
+    entries, key = materialize(entries), ["symbol", "term"]
     terms = materialize(entries.select(*_SHARD, "term").distinct())
-    strengths = _first_guess(terms.drop("shard").distinct())
-    for _ in range(_PASSES):
-        counts = _update(entries, lookup(terms, _with_totals(strengths), ["symbol", "term"]), passes=1)
-        strengths = materialize(counts.groupBy("symbol", "term").agg(_per_topic_sum().alias("strength")))
-    return strengths
-
-
-def fit_topics(weights: DataFrame, entries_per_task: int = 200_000) -> DataFrame:
+    strengths, finished = _first_guess(terms.drop("shard").distinct()), []
+    strength, before = F.col("strength"), F.col("before")
+    moved = F.sum(sum(F.abs(strength[topic] - before[topic]) for topic in range(TOPICS)))
+    converged = moved < effort.tolerance * F.sum(sum(strength[topic] for topic in range(TOPICS)))
+    for _ in range(effort.max_passes):
+        due = lookup(entries, strengths.select("symbol").distinct(), "symbol", "left_semi")
+        counts = _update(due, lookup(terms, _with_totals(strengths), key), replace(effort, max_passes=1))
+        updated = counts.groupBy(*key).agg(_per_topic_sum().alias("strength"))
+        updated = materialize(updated.join(strengths.select(*key, strength.alias("before")), key))
+        verdicts = materialize(updated.groupBy("symbol").agg(converged.alias("converged")))
+        judged = lookup(updated.drop("before"), verdicts, "symbol")
+        finished.append(judged.where("converged"))
+        strengths = judged.where("NOT converged")
+        if verdicts.where("NOT converged").isEmpty():
+            break
+    return union_all([*finished, strengths])
+
+
+def fit_topics(weights: DataFrame, effort: Effort = Effort(), entries_per_task: int = 200_000) -> DataFrame:
     """Per stock and term, the ``strength`` of the term in each topic, from TF-IDF ``weights``."""
     weights = materialize(weights.select("symbol", "article_id", "term", "weight"))
     sizes = weights.groupBy("symbol").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > entries_per_task))
     whole = lookup(weights, large, "symbol", "left_anti").withColumn("shard", F.lit(0))
-    fitted = _update(whole, _with_totals(_first_guess(whole.select(*_SHARD, "term").distinct())), _PASSES)
-    if large.isEmpty():
-        return fitted
-    shard = F.pmod(F.xxhash64("article_id"), F.ceil(_SHARDS_PER_TASK * F.col("size") / entries_per_task))
-    sharded = lookup(weights, large, "symbol").select(*weights.columns, shard.alias("shard"))
-    return fitted.unionByName(_fit_in_shards(sharded))
+    fitted = _update(whole, _with_totals(_first_guess(whole.select(*_SHARD, "term").distinct())), effort)
+    if not large.isEmpty():
+        shard = F.pmod(F.xxhash64("article_id"), F.ceil(_SHARDS_PER_TASK * F.col("size") / entries_per_task))
+        sharded = lookup(weights, large, "symbol").select(*weights.columns, shard.alias("shard"))
+        fitted = fitted.unionByName(_fit_in_shards(sharded, effort))
+    fitted = materialize(fitted)
+    if unfinished := fitted.where("NOT converged").select("symbol").distinct().count():
+        message = "the topics of %d stocks had not converged after %d passes"
+        logging.getLogger(__name__).warning(message, unfinished, effort.max_passes)
+    return fitted
 
 
 def leading_terms(strengths: DataFrame, count: int = 10) -> DataFrame:
@@ -108,7 +136,7 @@ def leading_terms(strengths: DataFrame, count: int = 10) -> DataFrame:
     probability = (F.col("mass") + _PRIOR) / F.col("totals")[F.col("topic")]
     ranking = Window.partitionBy("symbol", "topic").orderBy(F.desc("probability"), "term")
     return (
-        _with_totals(materialize(strengths))
+        _with_totals(strengths)
         .where(F.col("vocabulary_size") >= count)
         .select("*", F.posexplode("strength").alias("topic", "mass"))
         .withColumn("probability", F.floor(probability * 1e12) / 1e12)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.numeric import finite_or_null
 from tickloom.functions.orders import by_side
 from tickloom.operators.prices.ticks import TICKS, priced_ticks
-from tickloom.operators.scaling.blocks import Blocks, block_size
-from tickloom.operators.scaling.joins import salt, union_all
+from tickloom.operators.scaling.blocks import fixed_blocks, smallest_block
+from tickloom.operators.scaling.joins import lookup, salt, union_all
 from tickloom.session import materialize
 
 # The stop of a trade that recorded none, as a multiple of its price.
@@ -25,6 +25,8 @@ DEFAULT_STOP = {"buy": 0.99, "sell": 1.01}
 REWARD_TO_RISK = 2
 
 _AFTER_EVERY_TICK = 2**63 - 1
+# By default a block holds half a million ticks and trades at most, whatever the size of the table.
+_BLOCK_STRETCH = 10
 
 
 def first_touch(
@@ -71,36 +73,32 @@ def _touches(watches: DataFrame, ranges: DataFrame, key: Sequence[str], lane_row
     return groups.applyInArrow(_search, schema).drop("lane")
 
 
-def _in_later_blocks(watches: DataFrame, ticks: DataFrame, blocks: Blocks, lane_rows: int) -> DataFrame:
-    """The watches of cut markets, moved to the first later block whose prices reach a limit."""
-    number = F.col("block").cast("bigint")
-    ranges = (
-        blocks.assign(ticks.where(blocks.is_cut))
-        .groupBy(*blocks.within.keys)
-        .agg(F.min("price").alias("low"), F.max("price").alias("high"))
-        .select(*TICKS.keys, number.alias("at"), number.alias("tie_break"), "low", "high")
+def _in_later_blocks(watches: DataFrame, prints: DataFrame, max_rows: int) -> DataFrame:
+    """The watches of markets with several blocks, moved to the first later one that reaches a limit."""
+    ranges = materialize(
+        prints.groupBy(*TICKS.keys, "block")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        .withColumnRenamed("block", "at")
+        .withColumn("tie_break", F.lit(0))
     )
-    later = _touches(watches.where(blocks.is_cut).withColumn("after", number), ranges, TICKS.keys, lane_rows)
-    return later.withColumn("block", F.col("at").cast("int")).select(*watches.columns)
+    last = ranges.groupBy(*TICKS.keys).agg(F.max("at").alias("last"))
+    unfinished = lookup(watches, last, TICKS.keys).where("block < last").withColumn("after", F.col("block"))
+    later = _touches(unfinished, ranges, TICKS.keys, max_rows)
+    return later.withColumn("block", F.col("at")).select(*watches.columns)
 
 
 def _first_hits(corridors: DataFrame, ticks: DataFrame) -> DataFrame:
     """Per trade, the time and price of the first later tick outside its ``floor`` and ``ceiling``."""
-    blocks = Blocks.plan(ticks, TICKS)
-    lane_rows = block_size(ticks.sparkSession, corridors.count())
+    max_rows, block = _BLOCK_STRETCH * smallest_block(ticks.sparkSession), [*TICKS.keys, "block"]
     placed = {"tick_ms": F.unix_millis("traded_at"), "tick_id": F.lit(_AFTER_EVERY_TICK)}
-    watches = blocks.assign(corridors.withColumns(placed)).drop("traded_at", "tick_id")
-    if blocks.cuts is not None:
-        watches = materialize(union_all([watches, _in_later_blocks(watches, ticks, blocks, lane_rows)]))
-    prints = blocks.assign(ticks.distinct()).select(
-        *blocks.within.keys,
-        F.col("tick_ms").alias("at"),
-        F.col("tick_id").alias("tie_break"),
-        F.col("price").alias("low"),
-        F.col("price").alias("high"),
+    timeline = fixed_blocks(union_all([ticks, corridors.withColumns(placed).drop("traded_at")]), TICKS, max_rows)
+    watches = timeline.where("trade_id IS NOT NULL").drop("tick_id", "price")
+    prints = timeline.where("trade_id IS NULL").selectExpr(
+        *block, "tick_ms AS at", "tick_id AS tie_break", "price AS low", "price AS high"
     )
+    asking = materialize(union_all([watches, _in_later_blocks(watches, prints, max_rows)]))
     return (
-        _touches(watches.withColumnRenamed("tick_ms", "after"), prints, blocks.within.keys, lane_rows)
+        _touches(asking.withColumnRenamed("tick_ms", "after"), prints, block, max_rows)
         .groupBy("trade_id")
         .agg(
             F.timestamp_millis(F.min_by("at", "block")).alias("exit_time"),

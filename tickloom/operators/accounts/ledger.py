@@ -3,22 +3,19 @@
 Whether an order fills depends on the exact outcome of all earlier orders of its account, so an
 account's orders cannot run side by side. Accounts can: tasks stream through them in sorted order
 and keep only one account's balances in memory. An account with too many orders for one task is cut
-into waves that run one after another, each saved before the next starts from its balances.
+into waves of a fixed size that run one after another, each saved before the next starts from its
+balances. Only five numbers per order go through the waves; the other columns rejoin them in parallel.
 """
 
-import math
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import holds, is_positive, or_zero
 from tickloom.functions.orders import SIDES, STARTING_BALANCE
 from tickloom.functions.series import MARKET, Series
-from tickloom.operators.scaling.blocks import Blocks
-from tickloom.operators.scaling.joins import lookup, restrict, union_all
-from tickloom.operators.scaling.tasks import as_lists
+from tickloom.operators.accounts.fills import STATUSES, fill_in_order
+from tickloom.operators.scaling.blocks import Blocks, smallest_block
+from tickloom.operators.scaling.joins import latest_per_key, lookup, restrict, union_all
 from tickloom.session import job_dir, materialize
 
 ACCOUNT_MARKET = ("account_id", *MARKET.keys)
@@ -26,7 +23,8 @@ MILESTONE_PCT = 10
 
 _ORDERS = Series(("account_id",), ("order_id",))
 # Waves gain no parallelism, so an account is cut much later than the series of other scans.
-_WAVE_STRETCH = 40
+_BLOCKS_PER_WAVE = 40
+_OUTCOME = ("status", "cash_after", "position_after")
 
 
 def screen_orders(raw: DataFrame) -> DataFrame:
@@ -40,83 +38,62 @@ def screen_orders(raw: DataFrame) -> DataFrame:
     return raw.withColumn("problem", problem)
 
 
+def split_at_last_order(raw: DataFrame, opening: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The orders that come after their account's last one in the ``opening`` balances, and the others."""
+    last = opening.groupBy("account_id").agg(F.max("last_order_id").alias("last_order_id"))
+    marked, behind = lookup(raw, last, "account_id", "left"), holds(F.col("order_id") <= F.col("last_order_id"))
+    return marked.where(~behind).select(*raw.columns), marked.where(behind).select(*raw.columns)
+
+
 def execute_orders(
     raw: DataFrame, opening: DataFrame | None = None, starting_cash: float = STARTING_BALANCE
 ) -> DataFrame:
     """Each distinct order with its ``status``, and the account's cash and holding after it.
 
-    ``opening`` holds the ``balances`` that earlier orders left; orders that it covers are skipped.
+    ``opening`` holds the ``balances`` that earlier orders left.
     """
-    blocks = Blocks.plan(raw, _ORDERS, _WAVE_STRETCH)
+    market = F.xxhash64(*MARKET.keys, F.length("venue"))
+    units = F.when(F.lower("side") == "buy", F.col("amount")).otherwise(-F.col("amount"))
     orders = screen_orders(raw.distinct())
+    priced = orders.withColumns({"market": market, "units": F.when(F.col("problem").isNull(), units)})
+    if opening is not None:
+        opening = opening.select("account_id", market.alias("market"), "holding", "cash", "last_order_id")
+    blocks = Blocks.plan(raw, _ORDERS, _BLOCKS_PER_WAVE * smallest_block(raw.sparkSession))
     if blocks.cuts is None:
-        return _run_wave(orders, opening, starting_cash)
+        executed = _run_wave(priced, opening, starting_cash)
+    else:
+        numbers = priced.select("account_id", "order_id", "market", "units", "price")
+        outcomes = _run_waves(numbers, blocks, opening, starting_cash)
+        executed = orders.join(outcomes.select("order_id", *_OUTCOME), "order_id")
+    return executed.withColumn("status", F.get(F.lit(STATUSES), "status")).select(*orders.columns, *_OUTCOME)
+
 
-    spark, folder = raw.sparkSession, job_dir(raw.sparkSession, "ledger")
+def _run_waves(orders: DataFrame, blocks: Blocks, opening: DataFrame | None, starting_cash: float) -> DataFrame:
+    spark, folder = orders.sparkSession, job_dir(orders.sparkSession, "ledger")
     blocks.assign(orders).write.partitionBy("block").parquet(f"{folder}/orders")
     waves = spark.read.parquet(f"{folder}/orders")
     for wave in range(blocks.last_block + 1):
-        rows = waves.where(F.col("block") == wave).drop("block")
+        rows = waves.where(F.col("block") == wave)
         _run_wave(rows, opening, starting_cash).write.parquet(f"{folder}/executed/wave={wave}")
-        executed = spark.read.parquet(f"{folder}/executed/wave={wave}")
-        unfinished = waves.where(F.col("block") == wave + 1).select("account_id").distinct()
-        opening = materialize(restrict(balances(executed, opening), unfinished))
-    return spark.read.parquet(f"{folder}/executed").drop("wave")
+        executed = spark.read.parquet(f"{folder}/executed/wave={wave}").selectExpr(
+            "account_id", "market", "position_after AS holding", "cash_after AS cash", "order_id AS last_order_id"
+        )
+        known = executed if opening is None else executed.unionByName(opening)
+        unfinished = waves.where(F.col("block") == wave + 1).select("account_id")
+        opening = materialize(restrict(latest_per_key(known, ["account_id", "market"], "last_order_id"), unfinished))
+    return spark.read.parquet(f"{folder}/executed")
 
 
 def _run_wave(orders: DataFrame, opening: DataFrame | None, starting_cash: float) -> DataFrame:
-    cash, holding, rows = F.lit(starting_cash), F.lit(0.0), orders
+    cash, holding = F.lit(float(starting_cash)), F.lit(0.0)
     if opening is not None:
-        markets = opening.select(*ACCOUNT_MARKET, "holding", "last_order_id")
-        rows = (
-            lookup(orders, _account_cash(opening), "account_id", "left")
-            .transform(lookup, markets, ACCOUNT_MARKET, "left")
-            .where(~holds(F.col("order_id") <= F.col("last_order_id")))
-        )
+        orders = lookup(orders, _account_cash(opening), "account_id", "left")
+        orders = lookup(orders, opening.drop("cash", "last_order_id"), ["account_id", "market"], "left")
         cash, holding = F.coalesce("cash", cash), or_zero("holding")
-    units = F.when(F.lower("side") == "buy", F.col("amount")).otherwise(-F.col("amount"))
-    prepared = rows.select(
-        *orders.columns,
-        F.when(F.col("problem").isNull(), units).alias("units"),
-        cash.cast("double").alias("opening_cash"),
-        holding.alias("opening_holding"),
-    )
-    schema = f"{prepared.schema.toDDL()}, status string, cash_after double, position_after double"
-    return (
-        prepared.repartition("account_id")
-        .sortWithinPartitions("account_id", "order_id")
-        .mapInArrow(_fill_in_order, schema)
-        .drop("units", "opening_cash", "opening_holding")
-    )
-
-
-def _fill_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    inputs = (*ACCOUNT_MARKET, "units", "price", "opening_cash", "opening_holding")
-    current, cash, holdings = None, 0.0, {}
-    for batch in batches:
-        statuses, cash_after, position_after = [], [], []
-        for row in zip(*as_lists(batch, *inputs)):
-            account, venue, symbol, units, price, opening_cash, opening_holding = row
-            if account != current:
-                current, cash, holdings = account, opening_cash, {}
-            held = holdings.get((venue, symbol), opening_holding)
-            if math.isnan(units):
-                status = "invalid"
-            elif units * price > cash:
-                status = "no_cash"
-            elif -units > held:
-                status = "no_position"
-            else:
-                status, cash, held = "filled", cash - units * price, held + units
-                holdings[venue, symbol] = held
-            statuses.append(status)
-            cash_after.append(cash)
-            position_after.append(held)
-        yield (
-            batch.append_column("status", pa.array(statuses, pa.string()))
-            .append_column("cash_after", pa.array(cash_after, pa.float64()))
-            .append_column("position_after", pa.array(position_after, pa.float64()))
-        )
+    prepared = orders.withColumns({"cash": cash, "holding": holding})
+    schema = f"{prepared.schema.toDDL()}, status int, cash_after double, position_after double"
+    in_order = prepared.repartition("account_id").sortWithinPartitions("account_id", "order_id")
+    return in_order.mapInArrow(fill_in_order, schema)
 
 
 def balances(executed: DataFrame, opening: DataFrame | None = None) -> DataFrame:

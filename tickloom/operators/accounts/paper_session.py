@@ -1,36 +1,46 @@
 """A paper session: at every cycle an account re-optimises its weights and trades towards them."""
 
 from collections import defaultdict
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickloom.functions.orders import STARTING_BALANCE, side_of
-from tickloom.functions.series import MARKET, Series
+from tickloom.functions.ratios import PERIODS_PER_YEAR
+from tickloom.functions.series import MARKET
 from tickloom.functions.times import HOUR_MS, each_between
 from tickloom.operators.accounts.ledger import ACCOUNT_MARKET
-from tickloom.operators.portfolios.baskets import map_baskets
 from tickloom.operators.portfolios.panels import Panel
-from tickloom.operators.portfolios.weights import max_sharpe_of
+from tickloom.operators.portfolios.weights import ledoit_wolf, max_sharpe, max_sharpe_of
 from tickloom.operators.prices.bars import RECENT_BARS, pack, with_returns
-from tickloom.operators.scaling.joins import lookup
-from tickloom.operators.scaling.tasks import Columns, scan_series, spread
+from tickloom.operators.scaling.joins import fan_out_join, lookup, union_all
+from tickloom.operators.scaling.tasks import Columns, map_groups, spread
+from tickloom.session import materialize, materialize_all
 
 # Orders worth less than this are not placed.
 _SMALLEST_ORDER = 0.01
+# A wider basket is optimised in sleeves of about this many markets, which bounds a task's matrix.
+_SLEEVE_MARKETS = 500
+_BASKET = ("account_id", "venue", "cycle")
 
 
 def cycle_targets(
     orders: DataFrame, bars: DataFrame, cycle_hours: int, lookback_hours: int = RECENT_BARS
 ) -> DataFrame:
-    """The best Sharpe ``weight`` and the latest ``price`` per account, cycle and market.
+    """One row per account, cycle and market: the best Sharpe ``weight``, its ``basis`` and the latest ``price``.
 
     An account's session runs from its first to its last order request and covers the markets that
-    it asked for. A cycle sees only bars that closed in the ``lookback_hours`` before it. Weights do
-    not depend on earlier trades, so all cycles are optimised side by side.
+    it asked for. A cycle sees only bars that closed in the ``lookback_hours`` before it. The basis is the
+    ``sample`` covariance if a venue's markets share more hours than there are markets, otherwise a
+    ``shrunk`` one; a market with fewer than two returns has ``no_bars`` and no weight. Weights do not
+    depend on earlier trades, so all cycles are optimised side by side.
     """
     cycle_ms = cycle_hours * HOUR_MS
     placed = F.unix_millis("placed_at") / cycle_ms
@@ -38,10 +48,27 @@ def cycle_targets(
         F.floor(F.min(placed)).alias("first_cycle"), F.floor(F.max(placed)).alias("last_cycle")
     )
     watched = lookup(orders.select(*ACCOUNT_MARKET).distinct(), sessions, "account_id")
+    cycles = each_between(F.col("first_cycle"), F.col("last_cycle")).alias("cycle")
+    wanted, windows = materialize_all(
+        watched.select(*ACCOUNT_MARKET, cycles), _visible_returns(watched, bars, cycle_ms, lookback_hours)
+    )
+    window = [*MARKET.keys, "cycle"]
+    priced = materialize(lookup(wanted, windows.select(*window), window, "left_semi"))
+    widths = priced.groupBy(*_BASKET).agg(F.count("*").alias("width"))
+    sleeve = F.pmod(F.xxhash64("symbol"), F.ceil(F.col("width") / _SLEEVE_MARKETS))
+    members = fan_out_join(lookup(priced, widths, _BASKET).withColumn("sleeve", sleeve), windows, window)
+    schema = "symbol string, weight double, basis string, price double"
+    weighted = map_groups(members, [*_BASKET, "sleeve"], _optimise, schema)
+    unpriced = lookup(wanted, windows.select(*window), window, "left_anti").withColumn("basis", F.lit("no_bars"))
+    cycle_time = F.timestamp_millis(F.col("cycle") * cycle_ms).alias("cycle_time")
+    return union_all([weighted, unpriced]).select("account_id", cycle_time, *MARKET.keys, "weight", "basis", "price")
+
+
+def _visible_returns(watched: DataFrame, bars: DataFrame, cycle_ms: int, lookback_hours: int) -> DataFrame:
+    """Per market and cycle in which someone watches it, the packed returns and the last ``price``."""
     demand = watched.groupBy(*MARKET.keys).agg(
         F.min("first_cycle").alias("first_cycle"), F.max("last_cycle").alias("last_cycle")
     )
-
     closed = F.unix_millis("bar_time") + HOUR_MS
     seen_from = F.greatest(F.ceil(closed / cycle_ms), "first_cycle")
     seen_until = F.least(F.ceil((closed + lookback_hours * HOUR_MS) / cycle_ms) - 1, "last_cycle")
@@ -51,20 +78,22 @@ def cycle_targets(
         .join(demand, list(MARKET.keys))
         .withColumn("cycle", each_between(seen_from, seen_until))
     )
-    window = MARKET.per("cycle")
-    windows = pack(visible, window, "ret", "close_price").select(
-        *window.keys, "times", "ret", F.element_at("close_price", -1).alias("price")
-    )
-    cycles = each_between(F.col("first_cycle"), F.col("last_cycle")).alias("cycle")
+    packed = pack(visible, MARKET.per("cycle"), "ret", "close_price").where(F.size("times") >= 2)
+    return packed.withColumn("price", F.element_at("close_price", -1)).drop("close_price")
 
-    def step(panel: Panel) -> Columns:
-        weight = max_sharpe_of(panel.returns).weight
-        return {"symbol": panel.symbols, "weight": weight, "price": panel.members["price"]}
 
-    schema = "symbol string, weight double, price double"
-    targets = map_baskets(watched.select(*ACCOUNT_MARKET, cycles), windows, step, schema, per=["cycle"])
-    cycle_time = F.timestamp_millis(F.col("cycle") * cycle_ms).alias("cycle_time")
-    return targets.select("account_id", cycle_time, *MARKET.keys, "weight", "price")
+def _optimise(members: pa.Table) -> Columns:
+    """A sleeve's weights add up to its share of the basket's markets. A missing hour is one without a move."""
+    members = members.sort_by("symbol")
+    if panel := Panel.align(members):
+        basis, best = "sample", max_sharpe_of(panel.returns)
+    else:
+        hours, row = np.unique(pc.list_flatten(members["times"]).to_numpy(), return_inverse=True)
+        returns = np.zeros((len(hours), members.num_rows))
+        returns[row, pc.list_parent_indices(members["ret"]).to_numpy()] = pc.list_flatten(members["ret"]).to_numpy()
+        basis, best = "shrunk", max_sharpe(PERIODS_PER_YEAR * returns.mean(axis=0), ledoit_wolf(returns)[1])
+    weight = best.weight * members.num_rows / members["width"][0].as_py()
+    return {"symbol": members["symbol"], "weight": weight, "basis": basis, "price": members["price"]}
 
 
 def trade_towards(targets: DataFrame, starting_cash: float = STARTING_BALANCE) -> DataFrame:
@@ -72,35 +101,20 @@ def trade_towards(targets: DataFrame, starting_cash: float = STARTING_BALANCE) -
 
     The cash and the holdings that have a target are shared equally among the cycle's venues. Sells
     go first, and a buy spends no more than the cash that is left. Holdings in markets without a
-    target stay as they are, valued at their last known price.
+    target stay as they are, valued at their last known price. Tasks stream through the sorted rows and
+    hold one cycle of one account at a time.
     """
+    schema = targets.withColumns(dict.fromkeys(("units", "holding", "cash", "account_value"), F.lit(0.0))).schema
+    layout = to_arrow_schema(schema)
 
-    def walk(account: pa.Table) -> Columns:
-        rows = account.select(["venue", "symbol", "weight", "price"]).to_pylist()
-        times = account["cycle_time"].cast("int64").to_pylist()
-        cash, held, worth = starting_cash, defaultdict(float), {}
-        market_of = itemgetter("venue", "symbol")
-        for _, members in groupby(zip(times, rows), itemgetter(0)):
-            cycle = [row for _, row in members]
-            funds = cash + sum(held[market_of(row)] * row["price"] for row in cycle)
-            per_venue = funds / len({row["venue"] for row in cycle})
-            for row in cycle:
-                row["units"] = row["weight"] * per_venue / row["price"] - held[market_of(row)]
-            for row in sorted(cycle, key=itemgetter("units")):
-                market, price = market_of(row), row["price"]
-                units = min(row["units"], cash / price)
-                row["units"] = units if abs(units) * price >= _SMALLEST_ORDER else 0.0
-                cash = max(cash - row["units"] * price, 0.0)
-                row["holding"] = held[market] = held[market] + row["units"]
-                worth[market] = held[market] * price
-            totals = {"cash": cash, "account_value": cash + sum(worth.values())}
-            for row in cycle:
-                row.update(totals)
-        return {name: [row[name] for row in rows] for name in ("units", "holding", "cash", "account_value")}
-
-    session = Series(("account_id",), ("cycle_time", *MARKET.keys))
-    schema = "units double, holding double, cash double, account_value double"
-    return scan_series(spread(targets, "account_id"), session, walk, schema).select(
+    def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        sessions = (_run_session(own, starting_cash) for _, own in groupby(rows, itemgetter("account_id")))
+        for done in batched(chain.from_iterable(sessions), 10_000):
+            yield pa.RecordBatch.from_pylist(done, layout)
+
+    in_order = spread(targets, "account_id").sortWithinPartitions("account_id", "cycle_time", *MARKET.keys)
+    return in_order.mapInArrow(walk, schema).select(
         *targets.columns,
         side_of(F.col("units")).alias("side"),
         F.abs("units").alias("amount"),
@@ -108,3 +122,23 @@ def trade_towards(targets: DataFrame, starting_cash: float = STARTING_BALANCE) -
         "cash",
         "account_value",
     )
+
+
+def _run_session(rows: Iterable[dict], cash: float) -> Iterator[dict]:
+    held, worth, market_of = defaultdict(float), {}, itemgetter("venue", "symbol")
+    for _, members in groupby(rows, itemgetter("cycle_time")):
+        cycle = [row | {"units": 0.0} for row in members]
+        traded = [row for row in cycle if row["weight"] is not None]
+        funds = cash + sum(held[market_of(row)] * row["price"] for row in traded)
+        venues = len({row["venue"] for row in traded})
+        for row in traded:
+            row["units"] = row["weight"] * funds / venues / row["price"] - held[market_of(row)]
+        for row in sorted(traded, key=itemgetter("units")):
+            market, price = market_of(row), row["price"]
+            units = min(row["units"], cash / price)
+            row["units"] = units if abs(units) * price >= _SMALLEST_ORDER else 0.0
+            cash = max(cash - row["units"] * price, 0.0)
+            held[market] += row["units"]
+            worth[market] = held[market] * price
+        totals = {"cash": cash, "account_value": cash + sum(worth.values())}
+        yield from (row | totals | {"holding": held[market_of(row)]} for row in cycle)

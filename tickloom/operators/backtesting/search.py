@@ -1,9 +1,10 @@
 """Searches for strategy settings. All candidates of a step share one pass over the bars."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import batched, product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import TOLERANCE, holds, or_zero
@@ -25,14 +26,45 @@ OVERSOLD_LEVELS = (20, 25, 30)
 Pair = tuple[int, int]
 
 
+@dataclass(frozen=True)
+class Grid:
+    """Every combination of the ``values`` of a strategy's keyword arguments.
+
+    Ties go to the lowest values, compared in the order ``tie_break``, by default that of ``values``.
+    """
+
+    strategy: Callable[..., Strategy]
+    values: Mapping[str, Sequence]
+    tie_break: Sequence[str] = ()
+
+    @property
+    def settings(self) -> list[dict]:
+        """The combinations, in the order that breaks ties."""
+        names = list(dict.fromkeys([*self.tie_break, *self.values]))
+        return [dict(zip(names, chosen)) for chosen in product(*(sorted(set(self.values[n])) for n in names))]
+
+    @property
+    def candidates(self) -> list[Strategy]:
+        """The strategy under each of the ``settings``."""
+        return [self.strategy(**setting) for setting in self.settings]
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The number of each ``candidate``, and a column per parameter."""
+        rows = [
+            F.struct(F.lit(number).alias("candidate"), *[F.lit(setting[name]).alias(name) for name in self.values])
+            for number, setting in enumerate(self.settings)
+        ]
+        return spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
+
+
 def rsi_grid(
-    periods: Iterable[int] = RSI_PERIODS,
-    overbought: Iterable[int] = OVERBOUGHT_LEVELS,
-    oversold: Iterable[int] = OVERSOLD_LEVELS,
-) -> list[RsiBands]:
-    """Every combination, in the order that breaks ties: oversold, then period, then overbought."""
-    combinations = sorted(set(product(oversold, periods, overbought)))
-    return [RsiBands(period, upper, lower) for lower, period, upper in combinations]
+    periods: Sequence[int] = RSI_PERIODS,
+    overbought: Sequence[int] = OVERBOUGHT_LEVELS,
+    oversold: Sequence[int] = OVERSOLD_LEVELS,
+) -> Grid:
+    """The RSI strategy's grid; ties go to the lowest oversold level, then period, then overbought level."""
+    values = {"period": periods, "overbought": overbought, "oversold": oversold}
+    return Grid(RsiBands, values, tie_break=["oversold"])
 
 
 def _passes(candidates: Sequence[Strategy]) -> list[dict[str, Strategy]]:
@@ -40,22 +72,11 @@ def _passes(candidates: Sequence[Strategy]) -> list[dict[str, Strategy]]:
     return [dict(chunk) for chunk in batched(named, _CANDIDATES_PER_PASS)]
 
 
-def _settings(bars: DataFrame, grid: Sequence[RsiBands]) -> DataFrame:
-    columns = {
-        "candidate": list(range(len(grid))),
-        "rsi_period": [bands.period for bands in grid],
-        "overbought": [bands.overbought for bands in grid],
-        "oversold": [bands.oversold for bands in grid],
-    }
-    rows = F.arrays_zip(*[F.lit(values).alias(name) for name, values in columns.items()])
-    return bars.sparkSession.range(0, 1, 1, 1).select(F.inline(rows))
-
-
 def score_candidates(bars: DataFrame, candidates: Sequence[Strategy]) -> DataFrame:
     """Each ``candidate``, numbered in the given order, with its results over all markets."""
-    closes = spread(bars.select(*MARKET.keys, MARKET.time, "close_price"), *MARKET.keys)
+    bars = spread(bars, *MARKET.keys)
     return (
-        union_all(backtest(closes, MARKET, strategies) for strategies in _passes(candidates))
+        union_all(backtest(bars, MARKET, strategies) for strategies in _passes(candidates))
         .groupBy(F.col("strategy").cast("int").alias("candidate"))
         .agg(
             F.count("*").alias("market_count"),
@@ -65,20 +86,27 @@ def score_candidates(bars: DataFrame, candidates: Sequence[Strategy]) -> DataFra
     )
 
 
-def _with_best(results: DataFrame, score: str, *keys: str) -> DataFrame:
-    """Add ``is_best``: true on the first candidate whose score ties with the highest."""
+def _with_best(results: DataFrame, score: str, tie: Callable[[Column, Column], Column], *keys: str) -> DataFrame:
+    """Add ``is_best``: true on the first candidate whose score has a ``tie`` with the highest."""
     rivals = Window.partitionBy(*keys)
-    ties = holds(F.max(score).over(rivals) - F.col(score) <= TOLERANCE)
+    ties = holds(tie(F.max(score).over(rivals), F.col(score)))
     place = F.row_number().over(rivals.orderBy(F.desc("is_best"), "candidate"))
     return results.withColumn("is_best", ties).withColumn("is_best", place == 1)
 
 
-def search_rsi_grid(bars: DataFrame, grid: Sequence[RsiBands]) -> DataFrame:
-    """Every combination of the grid with its mean return over all markets, the best one marked."""
-    settings = _settings(bars, grid)
-    scores = settings.join(score_candidates(bars, grid), "candidate", "left")
-    return _with_best(scores, "mean_return_pct").select(
-        *settings.columns[1:],
+def search_grid(bars: DataFrame, grid: Grid, tolerance: float = 0.0) -> DataFrame:
+    """Every combination of the grid with its mean return over all markets, the best one marked.
+
+    Returns within ``tolerance`` of the highest, relative to it, tie with it.
+    """
+
+    def tie(best: Column, own: Column) -> Column:
+        return (own == best) | (best - own <= tolerance * F.abs(best))
+
+    settings = grid.table(bars.sparkSession)
+    scores = settings.join(score_candidates(bars, grid.candidates), "candidate", "left")
+    return _with_best(scores, "mean_return_pct", tie).select(
+        *grid.values,
         or_zero("market_count").alias("market_count"),
         "mean_return_pct",
         or_zero("trade_count").alias("trade_count"),
@@ -86,23 +114,22 @@ def search_rsi_grid(bars: DataFrame, grid: Sequence[RsiBands]) -> DataFrame:
     )
 
 
-def search_rsi_per_fold(bars: DataFrame, grid: Sequence[RsiBands], folds: WalkForward) -> DataFrame:
+def search_per_fold(bars: DataFrame, grid: Grid, folds: WalkForward) -> DataFrame:
     """Per market and fold, the combination that did best in training and how it did afterwards.
 
     Signals come from the market's whole history; each window is then traded on its own.
     """
-    closes = bars.select(*MARKET.keys, MARKET.time, "close_price")
     window = MARKET.per("fold", "is_test", "window_start")
     fold = [*MARKET.keys, "fold"]
 
     def trade(strategies: dict[str, Strategy]) -> DataFrame:
-        rows = spread(folds.expand(with_signal_array(closes, MARKET, strategies), MARKET), *fold)
+        rows = spread(folds.expand(with_signal_array(bars, MARKET, strategies), MARKET), *fold)
         start = F.first(MARKET.time).over(MARKET.per("fold", "is_test").so_far)
         history = balance_history(rows.withColumn("window_start", start), window, list(strategies))
         return summarize(history, window)
 
     results = (
-        union_all(trade(strategies) for strategies in _passes(grid))
+        union_all(trade(strategies) for strategies in _passes(grid.candidates))
         .groupBy(*fold, F.col("strategy").cast("int").alias("candidate"))
         .agg(
             F.max_by("window_start", "is_test").alias("test_start"),
@@ -110,12 +137,11 @@ def search_rsi_per_fold(bars: DataFrame, grid: Sequence[RsiBands], folds: WalkFo
             F.max_by("return_pct", "is_test").alias("test_return_pct"),
         )
     )
-    settings = _settings(bars, grid)
     return (
-        _with_best(results, "train_return_pct", *fold)
+        _with_best(results, "train_return_pct", lambda best, own: best - own <= TOLERANCE, *fold)
         .where("is_best")
-        .join(F.broadcast(settings), "candidate")
-        .select(*fold, "test_start", *settings.columns[1:], "train_return_pct", "test_return_pct")
+        .join(F.broadcast(grid.table(bars.sparkSession)), "candidate")
+        .select(*fold, "test_start", *grid.values, "train_return_pct", "test_return_pct")
     )
 
 

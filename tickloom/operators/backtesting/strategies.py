@@ -86,6 +86,22 @@ class CloseAboveAverage(Strategy):
         return vote(above("close_price", average), above(average, "close_price"))
 
 
+@dataclass(frozen=True)
+class MeanReversion(Strategy):
+    """Buy while the close is below ``buy_below`` percent of its recent mean, sell above ``sell_above``."""
+
+    lookback: int = 20
+    buy_below: float = 95
+    sell_above: float = 105
+
+    def measures(self, series: Series) -> dict[str, Column]:
+        return {f"sma_{self.lookback}": series.mean("close_price", self.lookback)}
+
+    def signal(self, series: Series) -> Column:
+        level = 100 * F.col("close_price") / F.col(f"sma_{self.lookback}")
+        return vote(above(self.buy_below, level), above(level, self.sell_above))
+
+
 @dataclass(frozen=True)
 class PythonRule(Strategy):
     """A rule written in plain Python, called on every bar with the last ``lookback`` closes.

@@ -12,7 +12,7 @@ from tickloom.functions.arrays import count_leading
 from tickloom.functions.numeric import holds, is_positive, relative_change
 from tickloom.functions.series import MARKET, STOCK, Series
 from tickloom.functions.text import base_asset
-from tickloom.functions.times import instant
+from tickloom.functions.times import instant, period_start
 from tickloom.operators.scaling.joins import latest_per_key
 
 PRICES = ("open_price", "high_price", "low_price", "close_price")
@@ -62,6 +62,25 @@ def clean_candles(
     return _clean(raw.withColumn("bar_time", F.timestamp_millis("open_ms")), MARKET)
 
 
+def coarsen(bars: DataFrame, period_ms: int, first: str = "bar_time", last: str = "bar_time") -> DataFrame:
+    """Combine markets' bars into one per period, counted from UTC midnight.
+
+    The bar with the lowest ``first`` opens a period, and that with the highest ``last`` closes it.
+    """
+    start = period_start(F.unix_millis("bar_time"), period_ms)
+    return (
+        bars.groupBy(*MARKET.keys, start.alias("start"))
+        .agg(
+            F.min_by("open_price", first).alias("open_price"),
+            F.max("high_price").alias("high_price"),
+            F.min("low_price").alias("low_price"),
+            F.max_by("close_price", last).alias("close_price"),
+            *[F.sum(name).alias(name) for name in ("volume", "tick_count") if name in bars.columns],
+        )
+        .withColumnRenamed("start", "bar_time")
+    )
+
+
 def with_returns(bars: DataFrame, series: Series) -> DataFrame:
     """Add what the indicators build on: ``bar_no`` from 0, ``previous_close`` and ``ret``."""
     return bars.withColumns(

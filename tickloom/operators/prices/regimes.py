@@ -34,19 +34,31 @@ def feature_table(returns: DataFrame, *carried: str) -> DataFrame:
     The regime is 1 while the 50-bar average is above the 200-bar one. It and the rank see only
     the rows after the warm-up, so they have a warm-up of their own.
     """
+    return _features_of_all_bars(returns, *carried).where("warm").drop("warm")
+
+
+def _features_of_all_bars(returns: DataFrame, *carried: str) -> DataFrame:
+    warm = F.col("bar_no") >= indicators.WARM_UP_BARS
     log_ret = F.log(F.col("close_price") / F.col("previous_close")).alias("log_ret")
     regime = flag(above("sma_50", "sma_200")).alias("regime")
+    squeeze = F.when(warm, F.col("squeeze")).alias("squeeze")
     return (
         all_indicators(returns)
-        .where(F.col("bar_no") >= indicators.WARM_UP_BARS)
         .withColumn("sma_50", STOCK.mean("close_price", 50))
-        .transform(with_long_means, STOCK, 200, sma_200=F.col("close_price"))
-        .select("symbol", "bar_date", *carried, *DAILY_INDICATORS, log_ret, regime, "squeeze")
+        .transform(with_long_means, STOCK, 200, sma_200=F.when(warm, F.col("close_price")))
+        .select("symbol", "bar_date", *carried, *DAILY_INDICATORS, log_ret, regime, squeeze, warm.alias("warm"))
         .transform(indicators.with_squeeze_rank)
         .drop("squeeze")
     )
 
 
+def strict_signals(returns: DataFrame) -> DataFrame:
+    """Every bar's close and return with its ``strict_signal``, which is 0 during the warm-up."""
+    signal = F.when(F.col("warm"), F.col("strict_signal")).otherwise(0).alias("strict_signal")
+    scored = with_regime_signals(_features_of_all_bars(returns))
+    return scored.select("symbol", "bar_date", "close_price", "ret", signal)
+
+
 def with_regime_signals(features: DataFrame) -> DataFrame:
     """Add ``basic_signal`` and ``strict_signal``: how many conditions speak for the regime's side.
 
@@ -79,9 +91,7 @@ def with_band_regime(rows: DataFrame) -> DataFrame:
         .withColumn("std_ret", F.sqrt(variance))
         .drop("mean_square")
     )
-    label = (
-        F.when(above(ret, mean + deviation), "Bull")
-        .when(above(mean - deviation, ret), "Bear")
-        .otherwise("Neutral")
-    )
+    # Returns that do not vary equal their mean, whatever its last bit says.
+    label = F.when(deviation == 0, "Neutral").when(ret > mean + deviation, "Bull")
+    label = label.when(ret < mean - deviation, "Bear").otherwise("Neutral")
     return banded.withColumn("regime", label)

@@ -7,6 +7,7 @@ from tickloom.functions.numeric import is_positive, or_zero, relative_change
 from tickloom.functions.ratios import TAIL_PROBABILITY
 from tickloom.functions.series import MARKET, Series
 from tickloom.functions.times import period_start
+from tickloom.operators.prices.bars import coarsen
 from tickloom.operators.prices.smoothing import MACD_SPANS, ema_gap, ema_rate, macd_histogram, with_decays
 from tickloom.operators.scaling.blocks import Blocks
 
@@ -14,6 +15,7 @@ TICKS = Series(MARKET.keys, ("tick_ms", "tick_id"))
 
 # After this many ticks a price's weight in the slowest MACD average is below the smallest double.
 _EMA_MEMORY = 10_000
+_LANES = 256
 
 
 def priced_ticks(raw: DataFrame, *columns: str) -> DataFrame:
@@ -30,21 +32,24 @@ def last_prices(raw: DataFrame) -> DataFrame:
     return priced_ticks(raw).groupBy(*TICKS.keys).agg(last)
 
 
-def tick_bars(raw: DataFrame, period_ms: int, max_lateness: str | None = None) -> DataFrame:
+def tick_bars(raw: DataFrame, period_ms: int) -> DataFrame:
     """One bar per market and period that holds a tick.
 
-    On a stream, ``max_lateness`` such as "6 hours" lets Spark forget older ticks and bars, at the
-    price of ignoring ticks that come later than that. Without it every tick counts.
+    Ticks are shuffled once, by bar and a lane that splits a busy one. Repeats meet there and are dropped,
+    and only the lanes' partial bars travel on.
     """
-    ticks = priced_ticks(raw, "amount").withColumn("tick_time", F.timestamp_millis("tick_ms"))
-    if max_lateness is not None:
-        ticks = ticks.withWatermark("tick_time", max_lateness)
-    order = F.struct("tick_time", "tick_id")
-    return (
-        ticks.drop("tick_ms")
+    lane = [*TICKS.keys, "bar_time", "lane"]
+    order = F.struct(*TICKS.order)
+    partial_bars = (
+        priced_ticks(raw, "amount")
+        .withColumn("bar_time", period_start(F.col("tick_ms"), period_ms))
+        .withColumn("lane", F.pmod(F.shiftright("tick_id", 16), F.lit(_LANES)))
+        .repartition(*lane)
         .distinct()
-        .groupBy(*TICKS.keys, F.window("tick_time", f"{period_ms} milliseconds").alias("bar_time"))
+        .groupBy(*lane)
         .agg(
+            F.min(order).alias("first"),
+            F.max(order).alias("last"),
             F.min_by("price", order).alias("open_price"),
             F.max("price").alias("high_price"),
             F.min("price").alias("low_price"),
@@ -52,25 +57,8 @@ def tick_bars(raw: DataFrame, period_ms: int, max_lateness: str | None = None) -
             F.sum(F.when(is_positive("amount"), F.col("amount")).otherwise(0.0)).alias("volume"),
             F.count("*").alias("tick_count"),
         )
-        .withColumn("bar_time", F.col("bar_time.start"))
-    )
-
-
-def coarsen(bars: DataFrame, period_ms: int) -> DataFrame:
-    """Combine ``tick_bars`` into bars of a multiple of their period."""
-    start = period_start(F.unix_millis("bar_time"), period_ms)
-    return (
-        bars.groupBy(*MARKET.keys, start.alias("start"))
-        .agg(
-            F.min_by("open_price", "bar_time").alias("open_price"),
-            F.max("high_price").alias("high_price"),
-            F.min("low_price").alias("low_price"),
-            F.max_by("close_price", "bar_time").alias("close_price"),
-            F.sum("volume").alias("volume"),
-            F.sum("tick_count").alias("tick_count"),
-        )
-        .withColumnRenamed("start", "bar_time")
     )
+    return coarsen(partial_bars, period_ms, "first", "last")
 
 
 def macd_per_tick(raw: DataFrame) -> DataFrame:

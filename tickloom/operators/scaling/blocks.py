@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType
 from tickloom.functions.arrays import count_leading
 from tickloom.functions.numeric import or_zero
 from tickloom.functions.series import Series
-from tickloom.session import shuffle_partitions
+from tickloom.session import materialize, shuffle_partitions
 from tickloom.sources.formats import JSON
 
 MIN_ROWS_SETTING = "spark.tickloom.minBlockRows"
@@ -31,10 +31,19 @@ _BLOCKS_PER_PARTITION = 4
 _PROBES_PER_BLOCK = 32
 
 
-def block_size(spark: SparkSession, total_rows: int, stretch: int = 1) -> int:
-    """How many rows of one key a task should get: a fraction of an average shuffle partition."""
-    smallest = stretch * int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
-    return max(smallest, total_rows // (_BLOCKS_PER_PARTITION * shuffle_partitions(spark)))
+def smallest_block(spark: SparkSession) -> int:
+    """The number of rows below which splitting a series does not pay."""
+    return int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
+
+
+def fixed_blocks(rows: DataFrame, series: Series, max_rows: int) -> DataFrame:
+    """Add ``block``, which rises along each series and never holds more than ``max_rows`` rows.
+
+    This is for steps that load a block into memory. Unlike ``Blocks`` it needs no cuts: the rows are
+    sorted and numbered where they lie, and stored so that a repeated task sees the same numbers.
+    """
+    ordered = rows.orderBy(*series.keys, *series.order)
+    return materialize(ordered.withColumn("block", F.expr(f"monotonically_increasing_id() div {max_rows}")))
 
 
 @dataclass(frozen=True)
@@ -52,13 +61,13 @@ class Blocks:
     key_hashes: tuple[int, ...] = ()
 
     @classmethod
-    def plan(cls, rows: DataFrame, series: Series, stretch: int = 1) -> "Blocks":
-        """Choose the cuts; ``stretch`` multiplies the length below which a series is left whole.
+    def plan(cls, rows: DataFrame, series: Series, size: int | None = None) -> "Blocks":
+        """Choose cuts about ``size`` rows apart; by default, a fraction of an average shuffle partition.
 
         This reads only the key and order columns and shuffles only a few probes per block.
         """
-        total = rows.count()
-        size = block_size(rows.sparkSession, total, stretch)
+        spark, total = rows.sparkSession, rows.count()
+        size = size or max(smallest_block(spark), total // (_BLOCKS_PER_PARTITION * shuffle_partitions(spark)))
         if total <= size:
             return cls(series)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.orders import STARTING_BALANCE
 from tickloom.operators import alerts
-from tickloom.operators.accounts import bot_trades, guards, ledger, paper_session
+from tickloom.operators.accounts import bot_trades, guards, ledger, milestones, paper_session
 from tickloom.operators.accounts.exits import first_exits
 from tickloom.operators.accounts.ledger import ACCOUNT_MARKET
 from tickloom.operators.portfolios.baskets import rebalance_orders
@@ -53,6 +53,22 @@ def paper_account_roi(
     return accounts
 
 
+def account_milestones(
+    spark: SparkSession, data_dir: str, *, cash: float = STARTING_BALANCE, output_dir: str | None = None
+) -> DataFrame:
+    """Revalue every paper account hour by hour, with a milestone for each gain of 10% on the previous one.
+
+    One row per account and hour with a tick, from its first order on. Stores the ``values`` and appends
+    one of the ``alerts`` per milestone.
+    """
+    data, folder = Inputs(spark, data_dir), job_dir(spark, "account_milestones", output_dir)
+    executed = ledger.execute_orders(data.raw("paper_orders"), starting_cash=cash)
+    hourly = milestones.hourly_values(executed, data.raw("ticks"), cash)
+    values = publish(milestones.with_milestones(hourly, cash), f"{folder}/values")
+    Table(spark, f"{folder}/alerts").append_new(alerts.gain_alerts(values), ["account_id", "hour_start"])
+    return values
+
+
 def paper_trading_session(
     spark: SparkSession,
     data_dir: str,
@@ -63,7 +79,8 @@ def paper_trading_session(
 ) -> DataFrame:
     """Every few hours, re-optimise each account's weights and trade towards them within its cash.
 
-    Returns one row per account, cycle and market; stores the trades and each account's result.
+    Returns one row per account, cycle and market that it ever asked for; one that cannot be optimised is
+    held, with the reason as its ``basis``. Stores the trades and each account's result.
     """
     data, folder = Inputs(spark, data_dir), job_dir(spark, "paper_trading_session", output_dir)
     targets = paper_session.cycle_targets(data.raw("paper_orders"), data.market_bars(), cycle_hours)
@@ -87,7 +104,8 @@ def rebalance_cycle(spark: SparkSession, data_dir: str, *, output_dir: str | Non
     after = (F.col("quantity") + F.col("order_amount")).alias("quantity")
     KeyedTable(spark, f"{folder}/holdings", ACCOUNT_MARKET).upsert(orders.select(*ACCOUNT_MARKET, after))
     sized = orders.select(*ACCOUNT_MARKET, "side", F.abs("order_amount").alias("amount"))
-    Table(spark, f"{folder}/alerts").append_new(alerts.large_order_alerts(sized), ["message"])
+    dated = alerts.large_order_alerts(sized).withColumn("as_of", data.market_bars().agg(F.max("bar_time")).scalar())
+    Table(spark, f"{folder}/alerts").append_new(dated, ["message", "as_of"])
     return orders
 
 

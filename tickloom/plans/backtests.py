@@ -6,21 +6,30 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.numeric import TOLERANCE
 from tickloom.functions.orders import COMMISSION_RATE, STARTING_BALANCE
 from tickloom.functions.series import MARKET, STOCK
-from tickloom.functions.times import HOUR_MS
+from tickloom.functions.times import timeframe_ms
 from tickloom.operators import news
 from tickloom.operators.accounts.ledger import ACCOUNT_MARKET
 from tickloom.operators.backtesting import brackets, position_rules, search
 from tickloom.operators.backtesting.backtest import backtest, balance_history, with_signal_array
 from tickloom.operators.backtesting.performance import with_strategy_curve
 from tickloom.operators.backtesting.position_rules import StopTake
-from tickloom.operators.backtesting.strategies import BUILT_IN, CloseAboveAverage, RsiBands, Strategy
+from tickloom.operators.backtesting.strategies import (
+    BUILT_IN,
+    CloseAboveAverage,
+    MeanReversion,
+    RsiBands,
+    Strategy,
+)
 from tickloom.operators.backtesting.walk_forward import WalkForward
 from tickloom.operators.portfolios import baskets, conditions
+from tickloom.operators.prices.bars import coarsen
 from tickloom.operators.prices.ticks import tick_bars
+from tickloom.operators.scaling.joins import union_all
 from tickloom.plans.inputs import Inputs
-from tickloom.session import job_dir
+from tickloom.session import job_dir, materialize
 from tickloom.sources.formats import CSV, JSON
 from tickloom.sources.order_log import format_events
 from tickloom.sources.store import Table, publish
@@ -33,6 +42,11 @@ EXAMPLE_STRATEGIES: Mapping[str, Strategy] = {
     "SMA20": CloseAboveAverage(20),
     "RSI": RsiBands(period=7, overbought=80, oversold=20),
 }
+REVERSION_GRID = search.Grid(
+    MeanReversion,
+    {"lookback": (10, 20, 50), "buy_below": (95, 98), "sell_above": (102, 105)},
+    tie_break=["sell_above"],
+)
 
 
 def strategy_backtest(
@@ -41,15 +55,17 @@ def strategy_backtest(
     *,
     start: datetime = START,
     end: datetime = END,
+    timeframe: str | None = None,
     balance: float = STARTING_BALANCE,
     strategies: Mapping[str, Strategy] = BUILT_IN,
 ) -> DataFrame:
     """Backtest each strategy on every crypto market: final balance, return, trades and drawdown.
 
     A buy signal puts all cash in at the close and a sell signal takes it all out, without fees. One row
-    per market and strategy; signals see only bars within the dates.
+    per market and strategy; signals see only bars within the dates. A ``timeframe`` such as ``4h`` trades
+    on longer bars than the delivered ones.
     """
-    bars = Inputs(spark, data_dir).market_bars(start, end)
+    bars = Inputs(spark, data_dir).market_bars(start, end, timeframe)
     return backtest(bars, MARKET, strategies, balance).drop("bar_count", "commission")
 
 
@@ -59,6 +75,7 @@ def backtest_trades(
     *,
     start: datetime = START,
     end: datetime = END,
+    timeframe: str | None = None,
     balance: float = STARTING_BALANCE,
     strategies: Mapping[str, Strategy] = BUILT_IN,
 ) -> DataFrame:
@@ -66,7 +83,8 @@ def backtest_trades(
 
     Shows when a result was earned or lost. One row per market, strategy and trade.
     """
-    signals = with_signal_array(Inputs(spark, data_dir).market_bars(start, end), MARKET, strategies)
+    bars = Inputs(spark, data_dir).market_bars(start, end, timeframe)
+    signals = with_signal_array(bars, MARKET, strategies)
     history = balance_history(signals, MARKET, list(strategies), balance)
     return history.where(F.col("side").isNotNull()).select(
         *MARKET.keys,
@@ -90,13 +108,13 @@ def custom_strategy_backtest(
     return strategy_backtest(spark, data_dir, strategies={**BUILT_IN, **custom}).drop("max_drawdown")
 
 
-def tick_to_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from raw ticks to hourly bars, signals and backtest results in one plan.
+def tick_to_backtest(spark: SparkSession, data_dir: str, *, timeframe: str = "1h") -> DataFrame:
+    """Go from raw ticks to bars of any length, signals and backtest results in one plan.
 
     Tests the strategies on markets that have no candles. One row per market and strategy, over all of
-    its hours with a tick.
+    its periods with a tick.
     """
-    bars = tick_bars(Inputs(spark, data_dir).raw("ticks"), HOUR_MS)
+    bars = tick_bars(Inputs(spark, data_dir).raw("ticks"), timeframe_ms(timeframe))
     return backtest(bars, MARKET, BUILT_IN).drop("commission")
 
 
@@ -145,7 +163,27 @@ def rsi_grid_search(
     return of 0.
     """
     grid = search.rsi_grid(periods, overbought, oversold)
-    return search.search_rsi_grid(Inputs(spark, data_dir).market_bars(start, end), grid)
+    results = search.search_grid(Inputs(spark, data_dir).market_bars(start, end), grid)
+    return results.withColumnRenamed("period", "rsi_period")
+
+
+def strategy_timeframe_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    grid: search.Grid = REVERSION_GRID,
+    timeframes: Sequence[str] = ("1h", "4h", "1d"),
+    start: datetime = START,
+    end: datetime = END,
+) -> DataFrame:
+    """Search any strategy over any grid of settings and bar lengths for the best mean return.
+
+    One row per timeframe and combination, with ``is_best`` on one per timeframe. The strategy sees each
+    timeframe's prices and volume; by default it is a mean-reversion rule.
+    """
+    bars = materialize(Inputs(spark, data_dir).market_bars(start, end))
+    results = {name: search.search_grid(coarsen(bars, timeframe_ms(name)), grid, TOLERANCE) for name in timeframes}
+    return union_all(rows.select(F.lit(name).alias("timeframe"), "*") for name, rows in results.items())
 
 
 def ma_window_search(
@@ -175,7 +213,8 @@ def walk_forward_grid_search(
     fold.
     """
     bars = Inputs(spark, data_dir).market_bars()
-    return search.search_rsi_per_fold(bars, search.rsi_grid(), WalkForward(train_bars, test_bars))
+    results = search.search_per_fold(bars, search.rsi_grid(), WalkForward(train_bars, test_bars))
+    return results.withColumnRenamed("period", "rsi_period")
 
 
 def sma_commission_backtest(

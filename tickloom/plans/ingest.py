@@ -1,5 +1,6 @@
 """Jobs that turn raw deliveries into validated, stored tables."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from itertools import pairwise
 
@@ -8,18 +9,19 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import holds
 from tickloom.functions.series import MARKET, STOCK, Series
-from tickloom.functions.times import DAY_MS, HOUR_MS, instant
+from tickloom.functions.times import instant, timeframe_ms
 from tickloom.operators import news
 from tickloom.operators.portfolios.configs import resolve_symbols, unusable_configs
-from tickloom.operators.prices.bars import clean_candles, clean_stock_bars, unsound_rows
+from tickloom.operators.prices.bars import clean_candles, clean_stock_bars, coarsen, unsound_rows
 from tickloom.operators.prices.indicators import WARM_UP_BARS
 from tickloom.operators.prices.regimes import DAILY_INDICATORS
-from tickloom.operators.prices.ticks import coarsen, tick_bars
-from tickloom.plans.inputs import Inputs
+from tickloom.operators.prices.ticks import tick_bars
+from tickloom.operators.scaling.joins import union_all
+from tickloom.plans.inputs import Inputs, bar_table
 from tickloom.session import concurrently, job_dir, materialize
 from tickloom.sources.formats import CSV
 from tickloom.sources.order_log import parse_lines
-from tickloom.sources.store import KeyedTable, Table, publish, publish_all
+from tickloom.sources.store import Table, publish, publish_all
 from tickloom.streaming.history import IndicatorHistory
 
 HISTORY_START = datetime(2022, 1, 1)
@@ -55,7 +57,7 @@ def _readable(delivered: DataFrame, folder: str) -> DataFrame:
 def _merge_bars(raw: DataFrame, clean: DataFrame, series: Series, folder: str, *row_key: str) -> DataFrame:
     """Upsert the ``clean`` bars of a load and quarantine its unsound rows, once per ``row_key``."""
     spark = raw.sparkSession
-    bars = KeyedTable(spark, f"{folder}/bars", [*series.keys, series.time], version="row_id")
+    bars = bar_table(spark, folder, series)
     quarantine = Table(spark, f"{folder}/quarantine")
     concurrently(
         spark, [lambda: bars.upsert(clean), lambda: quarantine.append_new(unsound_rows(raw), row_key)]
@@ -133,7 +135,9 @@ def ingest_stock_bars(delivered: DataFrame, folder: str) -> DataFrame:
 def ingest_news(delivered: DataFrame, folder: str) -> DataFrame:
     """Merge the rows of ``feeds.read_news_responses`` into the article table and return it."""
     spark, raw = delivered.sparkSession, _readable(delivered, folder)
-    textless = raw.where(~news.has_text()).dropDuplicates(list(news.ARTICLE))
+    distinct = raw.dropDuplicates(list(news.ARTICLE))
+    Table(spark, f"{folder}/records").append_new(distinct, news.ARTICLE)
+    textless = distinct.where(~news.has_text())
     Table(spark, f"{folder}/quarantine").append_new(textless, news.ARTICLE)
     text = news.article_text().alias("article_text")
     articles = Table(spark, f"{folder}/articles")
@@ -141,9 +145,14 @@ def ingest_news(delivered: DataFrame, folder: str) -> DataFrame:
     return articles.read()
 
 
+def store_run_configs(delivered: DataFrame, folder: str) -> DataFrame:
+    """Make the readable rows of ``feeds.read_run_configs`` the stored configurations."""
+    return publish(_readable(delivered, folder), f"{folder}/records")
+
+
 def load_run_configs(delivered: DataFrame, bars: DataFrame, folder: str) -> DataFrame:
     """Resolve the rows of ``feeds.read_run_configs`` against the bars; report those that cannot run."""
-    portfolios = _readable(delivered, folder)
+    portfolios = store_run_configs(delivered, folder)
     resolved = publish(resolve_symbols(portfolios, bars), f"{folder}/symbols")
     publish(unusable_configs(portfolios, resolved), f"{folder}/unusable")
     return resolved
@@ -188,18 +197,25 @@ def order_log_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | No
     return events.unionByName(quarantine, allowMissingColumns=True).select(*lines.drop("raw_line").columns)
 
 
-def bars_from_ticks(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Build and store hourly bars from ticks, and daily bars from those.
+def bars_from_ticks(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeframes: Sequence[str] = ("1h", "1d"),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Build and store bars of each timeframe from ticks, the longer ones from the shorter where they fit.
 
     Gives bars to markets that have no candles. One row per market, timeframe and UTC period with a
-    tick; ticks of one millisecond are ordered by id. Stores ``1h`` and ``1d``.
+    tick; ticks of one millisecond are ordered by id. Stores a table per timeframe.
     """
-    folder = job_dir(spark, "bars_from_ticks", output_dir)
-    hourly = publish(tick_bars(Inputs(spark, data_dir).raw("ticks"), HOUR_MS), f"{folder}/1h")
-    daily = publish(coarsen(hourly, DAY_MS), f"{folder}/1d")
-    values = hourly.drop(*MARKET.keys).columns
-
-    def labelled(bars: DataFrame, timeframe: str) -> DataFrame:
-        return bars.select(*MARKET.keys, F.lit(timeframe).alias("timeframe"), *values)
-
-    return labelled(hourly, "1h").unionByName(labelled(daily, "1d"))
+    folder, ticks = job_dir(spark, "bars_from_ticks", output_dir), Inputs(spark, data_dir).raw("ticks")
+    built: dict[str, DataFrame] = {}
+    for name in sorted(set(timeframes), key=timeframe_ms):
+        period = timeframe_ms(name)
+        finer = [bars for shorter, bars in built.items() if period % timeframe_ms(shorter) == 0]
+        built[name] = publish(coarsen(finer[-1], period) if finer else tick_bars(ticks, period), f"{folder}/{name}")
+    return union_all(
+        bars.select(*MARKET.keys, F.lit(name).alias("timeframe"), *bars.drop(*MARKET.keys).columns)
+        for name, bars in built.items()
+    )

@@ -4,32 +4,63 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.functions.series import MARKET, STOCK
+from tickloom.functions.series import MARKET, STOCK, Series
+from tickloom.functions.times import instant, timeframe_ms
 from tickloom.operators.accounts.bot_trades import usable_trades
 from tickloom.operators.holdings.positions import final_positions, stock_trades
 from tickloom.operators.news import article_polarity, sentiment_per_symbol
-from tickloom.operators.portfolios.panels import portfolio_members
-from tickloom.operators.prices.bars import clean_candles, clean_stock_bars, last_stock_closes, with_returns
+from tickloom.operators.portfolios.panels import listed_symbols, portfolio_members
+from tickloom.operators.prices.bars import (
+    clean_candles,
+    clean_stock_bars,
+    coarsen,
+    last_stock_closes,
+    with_returns,
+)
 from tickloom.operators.prices.factors import company_profile
+from tickloom.operators.scaling.joins import restrict
 from tickloom.operators.scaling.tasks import spread
+from tickloom.sources.store import KeyedTable, Table
 from tickloom.sources.tables import read_table
 
 
+def bar_table(spark: SparkSession, folder: str, series: Series) -> KeyedTable:
+    """The clean bars that an ingest keeps in ``folder``."""
+    return KeyedTable(spark, f"{folder}/bars", [*series.keys, series.time], version="row_id")
+
+
 @dataclass(frozen=True)
 class Inputs:
-    """Lazy views of the tables in ``data_dir``; nothing is read until a job asks for rows."""
+    """Lazy views of the tables in ``data_dir``; nothing is read until a job asks for rows.
+
+    A table is ``<name>.parquet``, or the folder ``<name>`` that a job of ``plans.files`` has filled.
+    """
 
     spark: SparkSession
     data_dir: str
 
     def raw(self, name: str) -> DataFrame:
         """A table as it was delivered."""
-        return read_table(self.spark, self.data_dir, name)
-
-    def market_bars(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        """Clean hourly crypto bars, optionally from ``start`` to ``end`` inclusive."""
-        return clean_candles(self.raw("candles"), start, end)
+        imported = Table(self.spark, f"{self.data_dir}/{name}/records")
+        return imported.read() if imported.exists else read_table(self.spark, self.data_dir, name)
+
+    def _imported_bars(self, name: str, series: Series) -> KeyedTable:
+        return bar_table(self.spark, f"{self.data_dir}/{name}", series)
+
+    def market_bars(
+        self, start: datetime | None = None, end: datetime | None = None, timeframe: str | None = None
+    ) -> DataFrame:
+        """Clean crypto bars, optionally from ``start`` to ``end`` inclusive and combined into longer ones."""
+        imported = self._imported_bars("candles", MARKET)
+        if imported.exists:
+            time = F.col(MARKET.time)
+            wanted = time.between(instant(start) if start else time, instant(end) if end else time)
+            bars = imported.read(lambda rows: rows.where(wanted))
+        else:
+            bars = clean_candles(self.raw("candles"), start, end)
+        return coarsen(bars, timeframe_ms(timeframe)) if timeframe else bars
 
     def market_returns(self) -> DataFrame:
         """Clean hourly crypto bars with their numbers and returns."""
@@ -37,15 +68,22 @@ class Inputs:
 
     def stock_bars(self) -> DataFrame:
         """Clean daily stock bars."""
-        return clean_stock_bars(self.raw("stock_bars"))
+        imported = self._imported_bars("stock_bars", STOCK)
+        return imported.read() if imported.exists else clean_stock_bars(self.raw("stock_bars"))
 
     def stock_returns(self) -> DataFrame:
         """Clean daily stock bars with their numbers and returns."""
         return with_returns(spread(self.stock_bars(), *STOCK.keys), STOCK)
 
+    def listed_returns(self) -> DataFrame:
+        """``stock_returns`` of the stocks that some portfolio lists."""
+        bars = restrict(self.stock_bars(), listed_symbols(self.raw("portfolios")).select("symbol"))
+        return with_returns(spread(bars, *STOCK.keys), STOCK)
+
     def last_closes(self) -> DataFrame:
         """The date and close of each stock's last bar."""
-        return last_stock_closes(self.raw("stock_bars"))
+        imported = self._imported_bars("stock_bars", STOCK)
+        return last_stock_closes(imported.read() if imported.exists else self.raw("stock_bars"))
 
     def bot_trades(self) -> DataFrame:
         """The usable trades of the crypto bots."""

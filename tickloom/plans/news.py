@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.models.topics import fit_topics, leading_terms
+from tickloom.models.topics import Effort, fit_topics, leading_terms
 from tickloom.operators import news
 from tickloom.operators.scaling.joins import union_all
 from tickloom.plans.inputs import Inputs
@@ -40,9 +40,9 @@ def news_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.tfidf(data.raw("news_articles"), data.raw("polarity_words"))
 
 
-def news_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_topics(spark: SparkSession, data_dir: str, *, effort: Effort = Effort()) -> DataFrame:
     """Five topics of each stock's news, with their ten leading terms.
 
     Shows what a stock's coverage is about. Each stock with at least ten terms gets a model of its own.
     """
-    return leading_terms(fit_topics(news_tfidf(spark, data_dir)))
+    return leading_terms(fit_topics(news_tfidf(spark, data_dir), effort))

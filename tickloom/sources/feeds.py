@@ -32,9 +32,13 @@ def _requiring(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumn("unreadable", F.coalesce("unreadable", as_text))
 
 
-def read_stock_bar_files(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files with a header and the columns of ``stock_bars``."""
-    return _requiring(_read(spark, CSV, SCHEMAS["stock_bars"], path), "row_id", "bar_date")
+def read_stock_bar_files(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """CSV files with a header and the columns of ``stock_bars``.
+
+    ``multiline`` allows line breaks within quoted fields, at the price of one task per file.
+    """
+    rows = _read(spark, CSV, SCHEMAS["stock_bars"], path, multiLine=str(multiline).lower())
+    return _requiring(rows, "row_id", "bar_date")
 
 
 def read_news_responses(spark: SparkSession, path: str) -> DataFrame:

@@ -5,17 +5,24 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tickloom.operators.scaling.joins import union_all
+
 
 @dataclass(frozen=True)
 class FileFormat:
-    """A Spark data source and the options that its readers and writers share."""
+    """A Spark data source and the options that its readers and writers share.
+
+    ``folder_per`` names a column each of whose values gets a folder of its own.
+    """
 
     name: str
     options: dict[str, str] = field(default_factory=dict)
+    folder_per: str | None = None
 
     def read(self, spark: SparkSession, schema: StructType | str | None, *paths: str) -> DataFrame:
         """The rows of the given files or folders."""
-        rows = spark.read.load(list(paths), self.name, schema, **self.options)
+        roots = [[path] for path in paths] if self.folder_per else [list(paths)]
+        rows = union_all(spark.read.load(root, self.name, schema, **self.options) for root in roots)
         if self.name != "csv":
             return rows
         # CSV reads an empty text as null, but a venue or symbol is never null.
@@ -24,7 +31,7 @@ class FileFormat:
     def write(self, rows: DataFrame, path: str) -> None:
         """Write a new folder and mark it finished. An existing one is an error, never overwritten."""
         marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.save(path, self.name, "errorifexists", **self.options)
+        marked.save(path, self.name, "errorifexists", self.folder_per, **self.options)
 
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]", "timeZone": "UTC"}

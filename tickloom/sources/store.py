@@ -3,13 +3,19 @@
 A table is a folder of numbered parts, each one ordinary Spark write. A part counts once Spark has
 put its ``_SUCCESS`` marker, so readers never see half a write, and nothing is overwritten or
 deleted. A table has one writer at a time.
+
+Parts are merged in tiers: once ``max_parts`` of one tier have gathered, they become one part of the
+next, sorted by time. Older tiers are left alone, so a row is rewritten only a logarithmic number of
+times, and a read opens a logarithmic number of parts.
 """
 
+import math
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.scaling.joins import latest_per_key, lookup, restrict
@@ -17,6 +23,7 @@ from tickloom.session import concurrently
 from tickloom.sources.formats import PARQUET, FileFormat
 
 _SNAPSHOT = "snapshot"
+_TIER = "tier-"
 _PART = "_part"
 _WITHDRAWN = "_withdrawn"
 
@@ -45,6 +52,19 @@ def since(starts: DataFrame, time: str) -> Scope:
     return scope
 
 
+def within_spans(rows: DataFrame, name: str) -> Column:
+    """A filter that keeps at least the values that ``rows`` has in a whole-number column.
+
+    It reaches the scan as a few ranges, narrow near the highest value and wider further back, so one
+    very late row does not make a job read everything since.
+    """
+    value = F.col(name)
+    age = rows.agg(F.max(value)).scalar().cast("double") - value
+    spans = rows.select(name, F.floor(F.log2(age + 1) / 2).alias("age")).groupBy("age")
+    bounds = spans.agg(F.min(value), F.max(value)).collect()
+    return reduce(or_, (value.between(low, high) for _, low, high in bounds), F.lit(False))
+
+
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, on whichever file system Spark would read them from."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
@@ -61,11 +81,19 @@ class _Part(NamedTuple):
         number, label = folder.removesuffix("/_SUCCESS").rsplit("/", 1)[1].split("-", 1)
         return cls(int(number), label)
 
+    @property
+    def tier(self) -> float:
+        """A part stands in for all earlier ones of lower tiers, and a snapshot for all."""
+        if self.label.startswith(_TIER):
+            return int(self.label.removeprefix(_TIER))
+        return math.inf if self.label == _SNAPSHOT else 0
+
 
 class Table:
     """Rows that are appended once per label or replaced as a whole.
 
-    Text formats need a ``schema``; Parquet brings its own.
+    Text formats need a ``schema``; Parquet brings its own. With ``arrange``, which lays out the rows of
+    merged parts, appended parts are merged in tiers.
     """
 
     def __init__(
@@ -74,40 +102,51 @@ class Table:
         path: str,
         file_format: FileFormat = PARQUET,
         schema: str | None = None,
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
+        max_parts: int = 16,
     ):
         self.spark = spark
         self.path = path
         self._format = file_format
         self._schema = schema
-        self._parts = [_Part.parse(p) for p in list_paths(spark, f"{path}/[0-9]*-*/_SUCCESS")]
+        self._arrange = arrange
+        self._max_parts = max_parts
+        self._live: list[_Part] = []
+        self._labelled: dict[str, _Part] = {}
+        for marker in list_paths(spark, f"{path}/[0-9]*-*/_SUCCESS"):
+            self._register(_Part.parse(marker))
         attempts = list_paths(spark, f"{path}/[0-9]*-*")
         self.next_number = _Part.parse(attempts[-1]).number + 1 if attempts else 0
 
     @property
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._parts)
+        return bool(self._live)
 
     @property
     def folders(self) -> list[str]:
-        """The folders that hold the current rows: the newest snapshot and everything after it."""
-        start = max((p.number for p in self._parts if p.label == _SNAPSHOT), default=0)
-        return [self._folder(part) for part in self._parts if part.number >= start]
+        """The folders that hold the current rows."""
+        return [self._folder(part) for part in self._live]
 
     def has(self, label: str) -> bool:
         """Whether the write with this label has finished."""
-        return any(part.label == label for part in self._parts)
+        return label in self._labelled
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` unless their label was added before; return what is stored under it."""
-        part = next((part for part in self._parts if part.label == label), None)
-        return self._read(self._folder(part or self._write(rows, label or "rows")))
-
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add the rows whose key is not stored yet, and return them."""
+        part = self._labelled.get(label) or self._write(rows, label or "rows")
+        if self._arrange:
+            self._merge_tiers()
+        return self._read(self._folder(part))
+
+    def append_new(
+        self, rows: DataFrame, key: Sequence[str], label: str | None = None, scope: Scope | None = None
+    ) -> DataFrame:
+        """Add the rows whose key is not stored yet, and return them. Only ``scope`` is searched."""
         if self.exists:
-            rows = rows.join(self.read(), list(key), "left_anti").select(*rows.columns)
-        return self.append(rows)
+            stored = scope(self.read()) if scope else self.read()
+            rows = rows.join(stored, list(key), "left_anti").select(*rows.columns)
+        return self.append(rows, label)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return it as stored."""
@@ -130,16 +169,24 @@ class Table:
         self.next_number += 1
         self._format.write(rows, self._folder(part))
         self._schema = self._schema or rows.schema
-        self._parts.append(part)
+        self._register(part)
         return part
 
+    def _register(self, part: _Part) -> None:
+        standing = [] if part.label == _SNAPSHOT else [old for old in self._live if old.tier >= part.tier]
+        self._live = [*standing, part]
+        self._labelled[part.label] = part
+
+    def _merge_tiers(self) -> None:
+        while len(peers := [part for part in self._live if part.tier == self._live[-1].tier]) > self._max_parts:
+            self._write(self._arrange(self._read(*map(self._folder, peers))), f"{_TIER}{peers[0].tier + 1}")
+
 
 class KeyedTable:
     """One current row per key. A write stores only its changes; a read takes the newest.
 
     With a ``version`` column its highest value wins instead of the latest write, which makes the
-    result independent of the order of the writes. After ``max_parts`` writes the table is folded
-    into a snapshot, so reads do not slow down as a stream runs on.
+    result independent of the order of the writes.
     """
 
     def __init__(
@@ -148,12 +195,11 @@ class KeyedTable:
         path: str,
         key: Sequence[str],
         version: str = _PART,
-        max_parts: int = 32,
+        max_parts: int = 16,
     ):
-        self._log = Table(spark, path)
+        self._log = Table(spark, path, arrange=self._newest_in_time_order, max_parts=max_parts)
         self._key = list(key)
         self._version = version
-        self._max_parts = max_parts
 
     @property
     def exists(self) -> bool:
@@ -192,16 +238,13 @@ class KeyedTable:
         return self._commit(changes.select(*columns, F.isnull("wanted").alias(_WITHDRAWN)), label)
 
     def _commit(self, changes: DataFrame, label: str | None) -> DataFrame:
-        stored = self._log.append(changes.withColumn(_PART, F.lit(self._log.next_number)), label)
-        if len(self._log.folders) > self._max_parts:
-            self._compact()
-        return _standing(stored)
-
-    def _compact(self) -> None:
-        """Write a snapshot in time order, so that reads of recent rows can still skip most files."""
-        rows = self.read().withColumns({_WITHDRAWN: F.lit(False), _PART: F.lit(self._log.next_number)})
+        return _standing(self._log.append(changes.withColumn(_PART, F.lit(self._log.next_number)), label))
+
+    def _newest_in_time_order(self, changes: DataFrame) -> DataFrame:
+        """Withdrawals stay, since the rows that they withdraw may lie in an older tier."""
+        rows = latest_per_key(changes, self._key, self._version)
         times = [name for name, kind in rows.select(*self._key).dtypes if kind in ("date", "timestamp")]
-        self._log.replace(rows.repartitionByRange(*times, *self._key) if times else rows)
+        return rows.repartitionByRange(*times, *self._key) if times else rows
 
 
 def _standing(rows: DataFrame) -> DataFrame:

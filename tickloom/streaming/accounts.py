@@ -13,24 +13,33 @@ from tickloom.operators.alerts import large_order_alerts, with_message
 from tickloom.operators.prices.bars import clean_candles, last_bars
 from tickloom.operators.scaling.joins import union_all
 from tickloom.session import concurrently, job_dir, materialize
-from tickloom.sources.store import KeyedTable, Table, among, since
+from tickloom.sources.store import KeyedTable, Table, among, since, within_spans
 from tickloom.streaming.history import TradeHistory, first_times
 from tickloom.streaming.runner import DELIVERIES, on_each_batch, replay_tables
 
 
+def _order_table(spark: SparkSession, folder: str, name: str) -> Table:
+    return Table(spark, f"{folder}/{name}", arrange=lambda rows: rows.orderBy("order_id"))
+
+
+def _append_once(table: Table, orders: DataFrame, label: str) -> DataFrame:
+    """Append the orders that the table lacks; only files whose range of ids could hold one are read."""
+    distinct = orders.dropDuplicates(["order_id"])
+    return table.append_new(distinct, ["order_id"], label, lambda rows: rows.where(within_spans(orders, "order_id")))
+
+
 def keep_order_screening(orders: DataFrame, folder: str) -> DataStreamWriter:
     """Append each order once to the order table or the quarantine, and alert on large ones."""
     accepted, quarantine, alerts = (
-        Table(orders.sparkSession, f"{folder}/{name}") for name in ("orders", "quarantine", "alerts")
+        _order_table(orders.sparkSession, folder, name) for name in ("orders", "quarantine", "alerts")
     )
 
     def handle(label: str, screened: DataFrame) -> None:
-        valid = screened.where(F.col("problem").isNull()).drop("problem")
-        accepted.append(valid, label)
-        quarantine.append(screened.where(F.col("problem").isNotNull()), label)
+        valid = _append_once(accepted, screened.where(F.col("problem").isNull()).drop("problem"), label)
+        _append_once(quarantine, screened.where(F.col("problem").isNotNull()), label)
         alerts.append(large_order_alerts(valid), label)
 
-    return on_each_batch(folder, handle, ledger.screen_orders(orders.dropDuplicates(["order_id"])))
+    return on_each_batch(folder, handle, ledger.screen_orders(orders))
 
 
 def stream_order_screening(
@@ -55,15 +64,23 @@ def _balances(spark: SparkSession, folder: str) -> KeyedTable:
 def keep_paper_ledger(orders: DataFrame, folder: str) -> DataStreamWriter:
     """Execute each batch of orders on the stored balances and append the fills to the history.
 
-    Orders must first arrive in the order of their ids. A repeat is then recognised by the last id
-    in the balances, however late it comes, so the state does not grow with the number of orders.
+    An account's orders must first arrive in the order of their ids, since a fill cannot be taken back. One
+    that comes after a later one is either a repeat, which the stored ``ledger`` shows, or is quarantined.
     """
     balances = _balances(orders.sparkSession, folder)
-    history = Table(orders.sparkSession, f"{folder}/trade_history")
+    handled, history, quarantine = (
+        _order_table(orders.sparkSession, folder, name) for name in ("ledger", "trade_history", "quarantine")
+    )
 
     def handle(label: str, raw: DataFrame) -> None:
-        opening = balances.read(among(raw.select("account_id"))) if balances.exists else None
-        executed = materialize(ledger.execute_orders(raw, opening))
+        opening, overtaken = None, raw.limit(0)
+        if balances.exists:
+            opening = materialize(balances.read(among(raw.select("account_id"))))
+            raw, behind = ledger.split_at_last_order(raw, opening)
+            known = handled.read().where(within_spans(behind, "order_id"))
+            overtaken = behind.join(known, "order_id", "left_anti")
+        _append_once(quarantine, overtaken.withColumn("problem", F.lit("out_of_order")), label)
+        executed = handled.append(ledger.execute_orders(raw, opening), label)
         history.append(executed.where(F.col("status") == "filled").drop("problem", "status"), label)
         balances.upsert(ledger.balances(executed, opening), label)
 
@@ -75,8 +92,8 @@ def stream_paper_ledger(
 ) -> DataFrame:
     """Keep every paper account's cash and holdings current from a stream of orders.
 
-    The rules are those of ``paper_order_ledger``. One row per account and market. Stores ``balances``
-    and the ``trade_history``.
+    The rules are those of ``paper_order_ledger``. One row per account and market. Stores ``balances``,
+    the ``ledger``, the ``trade_history`` and a ``quarantine`` of orders that came out of order.
     """
     folder = job_dir(spark, "stream_paper_ledger", output_dir)
     replay_tables(keep_paper_ledger, spark, data_dir, folder, deliveries, "paper_orders")

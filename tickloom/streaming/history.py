@@ -123,6 +123,42 @@ class IndicatorHistory:
         return all_indicators(rows).where(~unchanged).select(*columns)
 
 
+class PriceHistory:
+    """Stocks' closes, packed by year. A load rewrites only the years that it touches."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._years = KeyedTable(spark, f"{folder}/closes", ["symbol", "year"])
+
+    def merge(self, raw: DataFrame, label: str) -> DataFrame:
+        """Apply a load of raw stock bars, and return the packed years that it wrote."""
+        bar = F.struct("bar_date", "row_id", "close_price", "volume")
+        by_year = clean_stock_bars(raw).groupBy("symbol", F.trunc("bar_date", "year").alias("year"))
+        years = by_year.agg(F.sort_array(F.collect_list(bar)).alias("bars"))
+        if self._years.exists:
+            stored = self._years.read(among(years.select("symbol", "year"), "year")).withColumnRenamed("bars", "old")
+            merged = F.sort_array(F.concat("bars", F.coalesce("old", F.array())))
+            years = years.join(stored, ["symbol", "year"], "left").select("symbol", "year", merged.alias("bars"))
+        newest = F.filter("bars", lambda one, at: ~one.bar_date.eqNullSafe(F.get("bars", at + 1).bar_date))
+        return self._years.upsert(years.withColumn("bars", newest), label)
+
+    def read(self, scope: Scope) -> DataFrame:
+        """Per stock: packed ``times`` and ``close_price``, and the last close and volume."""
+        bars = F.flatten(F.sort_array(F.collect_list("bars"))).alias("bars")
+        last = F.element_at("bars", -1)
+        return (
+            self._years.read(scope)
+            .groupBy("symbol")
+            .agg(bars)
+            .select(
+                "symbol",
+                F.col("bars.bar_date").alias("times"),
+                "bars.close_price",
+                last.close_price.alias("last_close"),
+                last.volume.cast("double").alias("last_volume"),
+            )
+        )
+
+
 class TradeHistory:
     """All bot trades so far, each with its predecessor in the same account and market.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.operators.scaling.joins import union_all
+from tickloom.session import materialize
 from tickloom.sources.store import Table
 from tickloom.sources.tables import read_table
 
@@ -17,30 +18,22 @@ DELIVERIES = 3
 StreamJob = Callable[..., DataStreamWriter]
 
 
-def on_each_batch(
-    folder: str, handle: Callable[..., None], *streams: DataFrame, output_mode: str = "append"
-) -> DataStreamWriter:
+def on_each_batch(folder: str, handle: Callable[..., None], *streams: DataFrame) -> DataStreamWriter:
     """Call ``handle(label, *batches)`` with each micro-batch of the streams.
 
     Spark repeats a batch under the same label after a failure, and stored tables ignore a label
-    that they have seen, which together gives exactly-once results. Each batch is saved before it is
-    handled, so using it many times neither rereads the source nor touches streaming state again.
+    that they have seen, which together gives exactly-once results. The streams themselves hold no state.
+    A batch is checkpointed while it is handled, so using it many times reads the source once.
     """
-    spark = streams[0].sparkSession
-    received = Table(spark, f"{folder}/received")
     names = [f"input_{number}" for number in range(len(streams))]
     merged = union_all(s.select(F.struct("*").alias(name)) for s, name in zip(streams, names))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        if received.has(label):
-            # A stateful query commits its state only if the batch is computed, even a repeated one.
-            batch.write.format("noop").mode("append").save()
-        rows = received.append(batch, label)
-        handle(label, *[rows.where(F.col(name).isNotNull()).select(f"{name}.*") for name in names])
-
-    writer = merged.writeStream.outputMode(output_mode).foreachBatch(process)
-    return writer.option("checkpointLocation", f"{folder}/checkpoint")
+        rows = materialize(batch)
+        inputs = [rows.where(F.col(name).isNotNull()).select(f"{name}.*") for name in names]
+        handle(f"batch-{batch_id}", *inputs)
+
+    return merged.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/checkpoint")
 
 
 def replay(

@@ -14,14 +14,13 @@ from tickloom.operators.alerts import limit_alerts
 from tickloom.operators.backtesting.brackets import propose_brackets
 from tickloom.operators.holdings import limits, valuation
 from tickloom.operators.holdings.positions import HOLDING, final_positions, stock_trades
-from tickloom.operators.prices.bars import clean_stock_bars, last_bars, with_returns
+from tickloom.operators.prices.bars import clean_stock_bars, last_bars
 from tickloom.operators.scaling.joins import union_all
-from tickloom.session import concurrently, job_dir, materialize, shuffle_partitions
+from tickloom.session import concurrently, job_dir, materialize
 from tickloom.sources import trade_report
-from tickloom.sources.formats import HEADERLESS_CSV
 from tickloom.sources.store import KeyedTable, Table, among, since
 from tickloom.sources.tables import read_table
-from tickloom.streaming.history import IndicatorHistory, first_times
+from tickloom.streaming.history import IndicatorHistory, PriceHistory, first_times
 from tickloom.streaming.runner import DELIVERIES, on_each_batch, replay_tables
 
 _BAR_KEY = ("symbol", "bar_date")
@@ -110,19 +109,16 @@ def stream_news_signals(
 
 
 def keep_trade_reports(reports: DataFrame, folder: str) -> DataStreamWriter:
-    """Append each trade to its portfolio's CSV report; the file sink's log makes that exactly once.
+    """Append each trade once to its portfolio's CSV report, and set the other rows aside."""
+    spark = reports.sparkSession
+    lines, set_aside = trade_report.portfolio_reports(spark, f"{folder}/reports"), Table(spark, f"{folder}/set_aside")
 
-    Range partitioning gives most portfolios one file per batch and spreads a busy one over several.
-    """
-    return (
-        stock_trades(reports)
-        .repartitionByRange(shuffle_partitions(reports.sparkSession), "portfolio_id", "report_id")
-        .select(*trade_report.COLUMNS)
-        .writeStream.format(HEADERLESS_CSV.name)
-        .options(path=f"{folder}/reports", checkpointLocation=f"{folder}/checkpoint")
-        .options(**HEADERLESS_CSV.options)
-        .partitionBy("portfolio_id")
-    )
+    def handle(label: str, raw: DataFrame) -> None:
+        trades = stock_trades(raw)
+        lines.append(trade_report.by_portfolio(trades.select(*trade_report.COLUMNS)), label)
+        set_aside.append(raw.join(trades.select("report_id"), "report_id", "left_anti"), label)
+
+    return on_each_batch(folder, handle, reports)
 
 
 def stream_trade_report(
@@ -131,11 +127,11 @@ def stream_trade_report(
     """Write streaming stock orders to per-portfolio reports, and total the reports read back.
 
     One row per portfolio and stock, to reconcile with the broker. The CSV files are under ``reports``,
-    in a folder per portfolio.
+    in a folder per portfolio; rows that are no trades are in ``set_aside``.
     """
     folder = job_dir(spark, "stream_trade_report", output_dir)
     replay_tables(keep_trade_reports, spark, data_dir, folder, deliveries, "trade_reports")
-    lines = stock_trades(trade_report.read_portfolio_reports(spark, f"{folder}/reports"))
+    lines = stock_trades(trade_report.portfolio_reports(spark, f"{folder}/reports").read())
     return lines.groupBy(*HOLDING).agg(
         F.count("*").alias("line_count"),
         F.sum("change").alias("shares"),
@@ -163,7 +159,7 @@ def keep_risk_monitor(
 ) -> DataStreamWriter:
     """Revalue the portfolios that traded in a batch or hold a stock whose bars it changed."""
     spark = portfolios.sparkSession
-    stored_bars = KeyedTable(spark, f"{folder}/bars", _BAR_KEY, "row_id")
+    prices = PriceHistory(spark, folder)
     positions = KeyedTable(spark, f"{folder}/positions", HOLDING)
     risk, alerts = _risk(spark, folder), Table(spark, f"{folder}/alerts")
 
@@ -176,15 +172,14 @@ def keep_risk_monitor(
 
     def handle(label: str, raw_bars: DataFrame, raw_reports: DataFrame) -> None:
         repriced, traded = concurrently(
-            spark,
-            [lambda: stored_bars.upsert(clean_stock_bars(raw_bars), label), lambda: book(raw_reports, label)],
+            spark, [lambda: prices.merge(raw_bars, label), lambda: book(raw_reports, label)]
         )
         touched = union_all([traded, positions.read(among(repriced.select("symbol")))]).select("portfolio_id")
         affected = among(materialize(touched.distinct()))
         held = positions.read(affected)
-        returns = materialize(with_returns(stored_bars.read(among(held.select("symbol"))), STOCK))
-        holdings = valuation.current_holdings(portfolios, held, returns)
-        status = materialize(valuation.risk_status(holdings, returns).drop("liquidity"))
+        histories = materialize(prices.read(among(held.select("symbol"))))
+        holdings = valuation.current_holdings(portfolios, held, histories.drop("times", "close_price"))
+        status = materialize(valuation.risk_status(holdings, histories).drop("liquidity"))
         alerts.append(_newly_broken(status, risk.read(affected) if risk.exists else status.limit(0)), label)
         risk.sync(status, affected, label)
 
