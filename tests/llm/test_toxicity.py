@@ -63,6 +63,13 @@ def test_held_out_texts_are_classified_without_their_labels(spark, tmp_path):
     assert flagged.doc_id == 1000 and flagged.worst_word > 24_900
 
 
+def test_characters_carry_over_to_new_spellings_and_copies_teach_nothing():
+    toxic = np.array([doc_id % 7 == 0 for doc_id in range(700)] + [True] * 40)
+    texts = [text_of(doc_id, doc_id % 7 == 0) for doc_id in range(700)] + [text_of(196, True) + " harmless"] * 40
+    scores, _ = toxicity_model.fit(pa.array(texts), toxic).score(pa.array(["ka snorfwitted lo", "ka harmless lo"]))
+    assert scores[0] > 0.5 > scores[1]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = toxicity.train(frame(spark, []), spark.createDataFrame([], "doc_id long, toxic int"))
     docs = with_clashes(frame(spark, ODD_ROWS), "score", "toxic")

@@ -24,6 +24,7 @@ ROUNDS, STEPS_PER_ROUND, BATCH = 3, 120, 64
 NETWORK_RATE, EMBEDDING_RATE = 0.01, 0.5
 # The chance that a window is labelled toxic although nothing in it is.
 LABEL_NOISE = 0.1
+LEAST_LOG_ODDS = 2
 
 
 @dataclass(frozen=True)
@@ -85,14 +86,16 @@ class ToxicityModel:
         return gru.sigmoid(logits[worst].astype(float)), windows.starts[worst] - windows.words.offsets[:-1]
 
     def logits(self, windows: Windows) -> np.ndarray:
-        entries, rows = windows.words.vocabulary, self.word_rows(windows.words)
-        parts = (slice(at, at + 20_000) for at in range(0, len(rows), 20_000))
-        vectors = np.concatenate([self.vectors(spell(entries[part], rows[part])) for part in parts])
-        projected = gru.project(self.weights, vectors)
+        projected = gru.project(self.weights, self.vocabulary_vectors(windows.words))
         return np.concatenate(
             [gru.ForwardPass(self.weights, projected, windows[some]).logits for some in windows.passes()]
         )
 
+    def vocabulary_vectors(self, words: Words) -> np.ndarray:
+        rows = self.word_rows(words)
+        parts = (slice(at, at + 20_000) for at in range(0, len(rows), 20_000))
+        return np.concatenate([self.vectors(spell(words.vocabulary[part], rows[part])) for part in parts])
+
     def word_rows(self, words: Words) -> np.ndarray:
         return pc.index_in(words.hashes(), pa.array(self.known_words)).fill_null(-1).to_numpy()
 
@@ -129,7 +132,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
         return model
     rows, optimiser = model.word_rows(windows.words), gru.Adam(model.weights)
     harmless = np.flatnonzero(~toxic[owners_of(windows.offsets)])
-    evidence = model.word_table[rows, 0]
+    evidence = model.vocabulary_vectors(windows.words).sum(axis=1)
     scores = np.concatenate([evidence[windows[some]].sum(axis=1) for some in windows.passes()])
     labels = np.repeat(np.float32([1, 0, 0]), [BATCH // 4, BATCH // 2, BATCH // 4])
     for done in range(ROUNDS):
@@ -157,24 +160,33 @@ def _unlike_earlier_ones(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
 
 
 def _untrained(words: Words, toxic: np.ndarray, random: np.random.Generator) -> ToxicityModel:
-    """Words of two or more texts get a vector. That of a word significantly more common in toxic texts
-    starts with its log odds, which shows the first round where to look."""
+    """Words of two or more texts get a vector. The first number of every vector starts as its evidence."""
     size = len(words.vocabulary)
     texts, ids = np.divmod(np.unique(owners_of(words.offsets) * size + words.ids[:-1]), size)
     counts = np.stack([np.bincount(ids[toxic[texts] == kind], minlength=size) for kind in (True, False)])
-    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    lifts = np.log((counts + shares) / (counts.sum(axis=0) + 1) / shares)
-    known = np.flatnonzero(counts.sum(axis=0) >= 2)
-    significant = (counts * lifts).sum(axis=0) > np.log(len(known) + 1)
-    hashes, odds = words.hashes(), lifts[0] - lifts[1]
+    hashes, known = words.hashes(), np.flatnonzero(counts.sum(axis=0) >= 2)
     known = known[np.argsort(hashes[known])]
     word_table = np.zeros((len(known) + 1, WORD_SIZE), np.float32)
-    word_table[:-1, 0] = np.where(significant & (odds > 1), np.minimum(odds, 4), 0)[known]
+    word_table[:-1, 0] = _evidence(counts[:, known])
+    grams = spell(words.vocabulary, np.arange(size))
     gram_table = np.zeros((1 << GRAM_BITS, CHARACTER_SIZE), np.float32)
+    gram_table[:, 0] = _evidence(gru.sum_rows(counts.T[grams.gram_owners], grams.gram_rows, len(gram_table)).T) / 2
     weights = gru.initial_weights(WORD_SIZE + CHARACTER_SIZE, HIDDEN_SIZE, random)
     return ToxicityModel(hashes[known], word_table, gram_table, weights)
 
 
+def _evidence(counts: np.ndarray) -> np.ndarray:
+    """From counts in toxic and in other texts, the log odds of what is significantly commoner in toxic ones.
+
+    This shows the first round of training where to look.
+    """
+    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
+    lifts = np.log((counts + shares) / (counts.sum(axis=0) + 1) / shares)
+    significant = (counts * lifts).sum(axis=0) > np.log(np.count_nonzero(counts.any(axis=0)) + 1)
+    odds = lifts[0] - lifts[1]
+    return np.where(significant & (odds > LEAST_LOG_ODDS), np.minimum(odds, 4), 0)
+
+
 def _thinned(batch: np.ndarray, evidence: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Overwrite most telling words but each window's strongest with an ordinary word of the window.
 
