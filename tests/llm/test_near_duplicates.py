@@ -8,7 +8,7 @@ import pytest
 from tests.llm.corpus import ODD_ROWS, frame, prose, unordered, with_clashes, write_folder
 from tickloom.llm import jobs, near_duplicates
 from tickloom.llm.components import component_roots
-from tickloom.llm.probminhash import probability_jaccard, signatures, weighted_shingles
+from tickloom.llm.probminhash import private_odds, probability_jaccard, signatures, weighted_shingles
 from tickloom.llm.scratch import scratch
 
 
@@ -57,6 +57,7 @@ def test_signatures_estimate_the_exact_similarity(texts):
     shingles, expected = weighted_shingles(pa.array(texts), 5), similarity(*map(shingle_counts, texts))
     first, second = signatures(shingles, 4096)
     assert probability_jaccard(shingles, 0, 1) == pytest.approx(expected)
+    assert 1 / (1 + private_odds(shingles).sum()) >= expected - 1e-12
     assert (first == second).mean() == pytest.approx(expected, abs=0.03)
     assert (signatures(weighted_shingles(pa.array(texts[1:]), 5), 4096) == second).all()
 

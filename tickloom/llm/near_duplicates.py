@@ -5,7 +5,8 @@ bucket, and a bucket is settled without listing its pairs:
 
 1. Every member is verified against the bucket's hub. That joins a group of copies in linear work.
 2. A member that did not end up in the hub's class is a stray. Its signature is compared with those of
-   all members of other classes, in tiles, and the plausible pairs are verified too.
+   all members of other classes, in tiles of bounded size. Plausible pairs are verified within their
+   tile, which reports only one link for each two classes that it joins.
 
 So the classes are those that verifying every pair of every bucket would give.
 """
@@ -22,12 +23,15 @@ from pyspark.sql import functions as F
 from tickloom.llm.arrays import binary_array, flat_bytes
 from tickloom.llm.batches import Columns, map_chunks
 from tickloom.llm.components import component_roots
-from tickloom.llm.probminhash import probability_jaccard, signatures, weighted_shingles
+from tickloom.llm.probminhash import private_odds, probability_jaccard, signatures, weighted_shingles
 from tickloom.llm.scratch import Store, scratch, store_result
 from tickloom.operators.scaling.joins import lookup, shuffled
 
 LAST_ID = 2**63 - 1
-TILE = 1024
+# A tile holds about so many texts, a long one counting once more for every LOAD_BYTES.
+TILE, LOAD_BYTES = 512, 4096
+ROUNDING = 1e-9
+_CELL = ("bucket", "row", "column")
 
 
 @dataclass(frozen=True)
@@ -83,12 +87,13 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
         nodes = store(collapsed.withColumn("node", F.monotonically_increasing_id()))
         members = store(_bucket_members(nodes, similarity))
         suspects = store(nodes.join(members.select("node").distinct(), "node"))
-        found = rows.join(suspects.select("id", "digest", "node"), ["id", "digest"])
-        texts = store(found.dropDuplicates(["id", "digest"]).select("node", "text"))
+        found = rows.join(suspects, ["id", "digest"]).dropDuplicates(["id", "digest"])
+        load = 1 + F.coalesce(F.octet_length("text"), F.lit(0)) / LOAD_BYTES
+        texts = store(found.select("node", "text", "signature", load.alias("load")))
 
         spokes = members.where("node != hub").select(F.col("node").alias("high"), F.col("hub").alias("low"))
         roots = component_roots(_verify(spokes.distinct(), texts, similarity), store)
-        more = store(_verify(store(_stray_pairs(members, roots, suspects, similarity, store)), texts, similarity))
+        more = store(_stray_links(members, roots, texts, similarity, store))
         if not more.isEmpty():
             roots = component_roots(roots.union(more), store)
 
@@ -138,60 +143,102 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         distinct = binary_array(data, halves).dictionary_encode()
         shingles = weighted_shingles(distinct.dictionary, similarity.shingle_words)
         scores = [probability_jaccard(shingles, *pair) for pair in distinct.indices.to_numpy().reshape(-1, 2)]
-        similar = np.array(scores) >= similarity.threshold - 1e-9
+        similar = np.array(scores) >= similarity.threshold - ROUNDING
         return {side: chunk[side].filter(similar) for side in ("high", "low")}
 
-    texts = texts.fillna("")
+    texts = texts.select("node", "text").fillna("")
     both = lookup(lookup(pairs, texts.toDF("high", "first"), "high"), texts.toDF("low", "second"), "low")
     rows = both.select("high", "low", F.octet_length("first").alias("split"), F.concat("first", "second").alias("text"))
     return map_chunks(rows, verify, "high long, low long")
 
 
-def _stray_pairs(
-    members: DataFrame, roots: DataFrame, nodes: DataFrame, similarity: Similarity, store: Store
+def _stray_links(
+    members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
-    """Pairs from different classes that share a bucket and enough registers to be worth verifying.
+    """Links between the roots of classes that meet in a bucket without its hub.
 
-    Strays and members are each dealt into tiles, and a cell compares one tile of each.
+    Cells first compare signatures alone. Only the entries with a plausible partner then fetch their texts.
     """
     others = _with_roots(members.where("size > 2 AND node != hub"), roots)
     placed = lookup(others, roots.toDF("hub", "hub_root"), "hub", "left")
-    placed = store(placed.withColumn("stray", F.col("root") != F.coalesce("hub_root", "hub")))
-    unsettled = placed.where("stray").groupBy("bucket").agg(F.count("*").alias("strays"))
-    entries = lookup(placed, unsettled, "bucket").join(nodes.select("node", "signature"), "node")
-    rows, columns = (F.ceil(F.col(count) / TILE) for count in ("strays", "size"))
+    stray = (F.col("root") != F.coalesce("hub_root", "hub")).alias("stray")
+    placed = store(placed.join(texts.drop("text"), "node").select("bucket", "node", "root", stray, "load", "signature"))
+    cells = _cells(placed)
+    entries = F.collect_list(F.struct("*")).alias("entries")
+
+    def shortlist(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            kept = (_Cell(pa.RecordBatch.from_struct_array(cell.values), similarity).involved() for cell in batch[0])
+            yield pa.concat_batches(kept)
+
+    def settle(cell: pa.Table) -> pa.Table:
+        return _Cell(cell.combine_chunks().to_batches()[0], similarity).links()
+
+    involved = cells.groupBy(*_CELL).agg(entries).select("entries").mapInArrow(shortlist, cells.schema)
+    with_texts = lookup(involved, texts.select("node", "text"), "node")
+    return with_texts.groupBy(*_CELL).applyInArrow(settle, "high long, low long")
+
+
+def _cells(placed: DataFrame) -> DataFrame:
+    """A bucket's strays, which ``asks`` marks, and all its members in tiles; a cell has one tile of each."""
+    tiles = placed.groupBy("bucket").agg(
+        F.ceil(F.sum(F.when(F.col("stray"), F.col("load"))) / TILE).alias("rows"),
+        F.ceil(F.sum("load") / TILE).alias("columns"),
+    )
 
     def cell(row: Column, column: Column, asks: bool) -> Column:
         return F.struct(row.alias("row"), column.alias("column"), F.lit(asks).alias("asks"))
 
-    own = F.xxhash64("node")
+    own, rows, columns = F.xxhash64("node"), F.col("rows"), F.col("columns")
     answering = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: cell(row, F.pmod(own, columns), False))
     asking = F.transform(F.sequence(F.lit(0), columns - 1), lambda col: cell(F.pmod(own, rows), col, True))
-    cells = (
-        entries.select("*", F.inline(F.when(F.col("stray"), F.concat(answering, asking)).otherwise(answering)))
-        .groupBy("bucket", "row", "column")
-        .agg(F.collect_list(F.struct("node", "root", "stray", "asks", "signature")).alias("entries"))
-    )
+    dealt = F.inline(F.when(F.col("stray"), F.concat(answering, asking)).otherwise(answering))
+    return lookup(placed, tiles.where("rows > 0"), "bucket").select(*placed.columns, dealt)
+
+
+class _Cell:
+    """The entries of one cell."""
+
+    def __init__(self, entries: pa.RecordBatch, similarity: Similarity):
+        self.entries, self.similarity = entries, similarity
+        self.nodes, self.roots, self.strays, self.asks = (
+            entries[name].to_numpy(zero_copy_only=False).copy() for name in ("node", "root", "stray", "asks")
+        )
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for bucket, tiles in zip(batch["bucket"].to_pylist(), batch["entries"], strict=True):
-                if len(pairs := _compare_cell(tiles.values, bucket % similarity.bands, similarity)):
-                    yield pa.record_batch({"high": pairs.max(axis=1), "low": pairs.min(axis=1)})
-
-    return cells.mapInArrow(compare, "high long, low long")
-
-
-def _compare_cell(entries: pa.StructArray, band: int, similarity: Similarity) -> np.ndarray:
-    """The plausible pairs of a cell. A pair is reported only by the first band in which it agrees."""
-    *plain, packed = entries.flatten()
-    nodes, roots, strays, asks = (values.to_numpy(zero_copy_only=False) for values in plain)
-    registers = flat_bytes(packed)[0].view(np.uint16).reshape(len(nodes), similarity.bands, -1)
-    pairs = []
-    for asker in np.flatnonzero(asks):
-        rivals = np.flatnonzero(~asks & (roots != roots[asker]) & (~strays | (nodes < nodes[asker])))
-        equal = registers[rivals] == registers[asker]
-        close = np.count_nonzero(equal, axis=(1, 2)) >= similarity.least_agreement
-        met_before = equal[close, :band].all(axis=2).any(axis=1)
-        pairs += [(nodes[asker], rival) for rival in nodes[rivals[close][~met_before]]]
-    return np.array(pairs, np.int64).reshape(-1, 2)
+    def plausible(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Each asking entry's rivals from other classes that agree in enough registers, likeliest first.
+
+        A pair belongs to the first band in which it agrees.
+        """
+        bands = self.similarity.bands
+        band = self.entries["bucket"][0].as_py() % bands
+        registers = flat_bytes(self.entries["signature"])[0].view(np.uint16).reshape(len(self.nodes), bands, -1)
+        for asker in np.flatnonzero(self.asks):
+            unasked = ~self.strays | (self.nodes < self.nodes[asker])
+            rivals = np.flatnonzero(~self.asks & unasked & (self.roots != self.roots[asker]))
+            equal = registers[rivals] == registers[asker]
+            agreement = np.count_nonzero(equal, axis=(1, 2))
+            close = np.flatnonzero(agreement >= self.similarity.least_agreement)
+            close = close[~equal[close, :band].all(axis=2).any(axis=1)]
+            if len(close):
+                yield asker, rivals[close[np.argsort(-agreement[close])]]
+
+    def involved(self) -> pa.RecordBatch:
+        """The entries that are in any plausible pair."""
+        flags = np.zeros(len(self.nodes), bool)
+        for asker, rivals in self.plausible():
+            flags[asker] = flags[rivals] = True
+        return self.entries.filter(flags)
+
+    def links(self) -> pa.Table:
+        """One verified link for each merger of two classes, so fewer than the cell has entries."""
+        texts = self.entries["text"].fill_null("").dictionary_encode()
+        shingles, own = weighted_shingles(texts.dictionary, self.similarity.shingle_words), texts.indices.to_numpy()
+        private, least, merged = private_odds(shingles)[own], self.similarity.threshold - ROUNDING, []
+        for asker, rivals in self.plausible():
+            for rival in rivals[1 / (1 + private[asker] + private[rivals]) >= least]:
+                low, high = sorted((self.roots[asker], self.roots[rival]))
+                if low != high and probability_jaccard(shingles, own[asker], own[rival]) >= least:
+                    self.roots[self.roots == high] = low
+                    merged.append((high, low))
+        return pa.table(list(np.array(merged, np.int64).reshape(-1, 2).T), ["high", "low"])

@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tickloom.llm.arrays import offsets_of, owners_of, ranges, scramble
+from tickloom.llm.arrays import offsets_of, owners_of, ranges, scramble, sums
 from tickloom.llm.words import split_words
 
 GOLDEN = 0x9E3779B97F4A7C15
@@ -70,6 +70,16 @@ def signatures(shingles: Shingles, size: int) -> np.ndarray:
     return winners
 
 
+def private_odds(shingles: Shingles) -> np.ndarray:
+    """Per text, the weight of the shingles that none of the others has, over that of the rest.
+
+    Two of these texts with odds a and b have a probability Jaccard similarity of 1 / (1 + a + b) at most.
+    """
+    _, kinds, holders = np.unique(shingles.hashes, return_inverse=True, return_counts=True)
+    private = sums(shingles.weights * (holders[kinds] == 1), shingles.offsets)
+    return private / np.maximum(sums(shingles.weights, shingles.offsets) - private, 1e-9)
+
+
 def probability_jaccard(shingles: Shingles, first: int, second: int) -> float:
     """Exactly, the sum over shared shingles ``i`` of ``1 / sum_j max(x_j / x_i, y_j / y_i)``.
 
