@@ -4,9 +4,9 @@ One suffix array over a whole corpus fits no task, so the windows are partitione
 
 1. Identical texts collapse into the one with the smallest id.
 2. Fingerprints of all anchors are shuffled. A run of windows whose anchor no other text has cannot repeat.
-3. The bytes of the other runs are cut out as segments, and identical segments collapse.
+3. The bytes of the other runs are cut out as segments, and shuffled by anchor.
 4. The segments of each anchor are suffix-sorted. Equal windows are then neighbours, which tells for each
-   whether an earlier document has it.
+   whether an earlier document has it. The few crowded anchors are aggregated window by window instead.
 
 Fingerprints only select and route; two windows are equal when their bytes are.
 """
@@ -15,7 +15,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,16 +31,16 @@ from tickloom.llm.arrays import (
 )
 from tickloom.llm.batches import Columns, bounded_slices, map_chunks
 from tickloom.llm.scratch import Store, scratch, store_result
-from tickloom.llm.suffix_array import suffix_arrays
-from tickloom.operators.scaling.joins import lookup
+from tickloom.llm.window_matching import repeated_windows
+from tickloom.operators.scaling.joins import lookup, shuffled
 from tickloom.session import shuffle_partitions
 
 LAST_ID = 2**63 - 1
 # Text whose anchors one task compares, and segments that one task sorts at a time.
 BUCKET_BYTES = 8 << 20
-SHARD_SEGMENTS = 8_000
-# An anchor with more distinct segments is split into single windows, routed by their own bytes.
-CROWDED = 32
+SHARD_SEGMENTS = 100_000
+# An anchor with more segments than this is crowded.
+CROWDED = 128
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -89,7 +88,7 @@ def _repeated_spans(texts: DataFrame, window: int, store: Store) -> DataFrame:
     cut = partial(_cut_segments, window=window)
     columns = "id long, key long, start int, anchor long, segment binary"
     segments = store(map_chunks(texts.join(wanted, ["id", "key"]), cut, columns, 1 << 18))
-    hits = _hits(_split_crowded(segments, window, store), window, store)
+    hits = _hits(segments, window, store)
     whole = F.array(_span(F.lit(0), F.col("size"))).alias("spans")
     return _merge(hits).unionByName(copies.distinct().select("id", "key", whole))
 
@@ -176,72 +175,48 @@ def _cut_segments(rows: pa.RecordBatch, texts: pa.Array, window: int) -> Columns
     }
 
 
-def _split_crowded(segments: DataFrame, window: int, store: Store) -> DataFrame:
-    """Bound the text to sort per anchor: the edge of a common passage has another segment in each document."""
-    variants = segments.groupBy("anchor").agg(F.count_distinct(F.xxhash64("segment")).alias("variants"))
-    marked = lookup(segments, store(variants.where(F.col("variants") > CROWDED)), "anchor", "left")
-    crowded, shift = F.col("variants").isNotNull(), F.col("shift")
-    shifts = F.when(crowded, F.sequence(F.lit(0), F.length("segment") - window))
-    single = F.substring("segment", shift + 1, window)
-    return marked.withColumn("shift", F.explode_outer(shifts)).select(
-        "id",
-        "key",
-        (F.col("start") + F.coalesce(shift, F.lit(0))).alias("start"),
-        F.when(crowded, F.xxhash64(single)).otherwise(F.col("anchor")).alias("anchor"),
-        F.coalesce(single, "segment").alias("segment"),
-    )
-
-
 def _hits(segments: DataFrame, window: int, store: Store) -> DataFrame:
-    """Spans to remove: what the suffix array finds in a segment's first document, all of it in later ones."""
-    distinct = store(segments.groupBy("anchor", "segment").agg(F.min("id").alias("first_id")))
-    shards = distinct.count() // SHARD_SEGMENTS + 1
-    variant = F.xxhash64("segment").alias("variant")
-    verdicts = (
-        distinct.select("*", variant, F.pmod("anchor", F.lit(shards)).alias("shard"))
+    """The spans ``start`` to ``end`` of all runs of windows that an earlier id has."""
+    crowded = store(segments.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor"))
+    shards = segments.count() // SHARD_SEGMENTS + 1
+    found = (
+        lookup(segments, crowded, "anchor", "left_anti")
+        .withColumn("shard", F.pmod("anchor", F.lit(shards)))
         .repartition(max(shards, shuffle_partitions(segments.sparkSession)), "shard")
         .groupBy("shard")
-        .applyInArrow(
-            lambda shard: _judge_windows(shard, window),
-            "anchor long, variant long, first_id long, edges array<int>",
-        )
-    )
-    places = segments.select("id", "key", "start", "anchor", variant, F.length("segment").alias("size"))
-    edges = F.when(F.col("id") > F.col("first_id"), F.array(F.lit(0), "size")).otherwise(F.col("edges"))
-    judged = lookup(places, store(verdicts), ["anchor", "variant"])
-    return judged.select("id", "key", "start", F.posexplode(edges).alias("side", "edge")).select(
-        "id", "key", (F.col("start") + F.col("edge")).alias("edge"), (F.col("side") % 2 == 0).alias("opens")
+        .applyInArrow(lambda shard: repeated_windows(shard, window), "id long, key long, start int, end int")
     )
+    return store(found).union(_crowded_hits(lookup(segments, crowded, "anchor", "left_semi"), window, store))
+
+
+def _crowded_hits(segments: DataFrame, window: int, store: Store) -> DataFrame:
+    """A crowded anchor may fit no task. Its identical segments collapse, and then the windows of the rest."""
 
+    def judged(rows: DataFrame) -> DataFrame:
+        firsts = rows.groupBy("segment").agg(F.min("id").alias("first_id"))
+        return lookup(rows, shuffled(firsts), "segment").withColumn("later", F.expr("id > first_id"))
 
-def _judge_windows(shard: pa.Table, window: int) -> pa.Table:
-    """Per segment, the ``edges`` (start, end, start, ...) of the runs of windows that an earlier id has."""
-    shard = shard.sort_by("anchor")
-    data, offsets = flat_bytes(shard["segment"].combine_chunks())
-    suffixes = suffix_arrays(data, offsets[run_offsets(shard["anchor"].to_numpy())])
-    owners = owners_of(offsets)
-    suffixes = suffixes[(np.arange(len(data)) + window <= offsets[owners + 1])[suffixes]]
-    bounds = run_offsets(sliding_window_view(data, window)[suffixes].view(f"S{window}").ravel())
-    ids = shard["first_id"].to_numpy()[owners[suffixes]]
-    repeated = np.zeros(len(data), bool)
-    repeated[suffixes] = ids > np.minimum.reduceat(ids, bounds[:-1]).repeat(np.diff(bounds))
-    changes = np.flatnonzero(np.diff(repeated, prepend=False))
-    edges = (changes - offsets[owners[changes]]).astype(np.int32)
-    edges[1::2] += window - 1
-    verdicts = shard.select(["anchor", "variant", "first_id"])
-    return verdicts.append_column("edges", list_array(edges, np.searchsorted(changes, offsets)))
+    whole = store(judged(segments.drop("anchor")))
+    shifts = F.explode(F.sequence(F.lit(0), F.length("segment") - window))
+    windows = whole.where("NOT later").withColumn("shift", shifts)
+    single = judged(windows.selectExpr("id", "key", "start + shift AS start", f"substr(segment, shift + 1, {window}) AS segment"))
+    later = whole.unionByName(single).where("later")
+    return later.selectExpr("id", "key", "start", "start + length(segment) AS end")
 
 
 def _merge(hits: DataFrame) -> DataFrame:
-    """Hits never contain one another, so their sorted starts and sorted ends pair up; gaps end the spans."""
-    starts, ends = F.col("starts"), F.col("ends")
-    gathered = hits.groupBy("id", "key").agg(
-        F.sort_array(F.collect_set(F.when(F.col("opens"), F.col("edge")))).alias("starts"),
-        F.sort_array(F.collect_set(F.when(~F.col("opens"), F.col("edge")))).alias("ends"),
+    """Hits never contain one another, so in order of start they are in order of end; gaps end the spans."""
+    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+    gathered = hits.groupBy("id", "key").agg(F.sort_array(F.collect_set(packed)).alias("hits"))
+    edges = gathered.withColumns(
+        {
+            "starts": F.transform("hits", lambda hit: F.shiftright(hit, 32).cast("int")),
+            "ends": F.transform("hits", lambda hit: (hit % 2**32).cast("int")),
+        }
     )
-    opening = F.filter(starts, lambda start, at: F.coalesce(start > F.get(ends, at - 1), F.lit(True)))
-    closing = F.filter(ends, lambda end, at: F.coalesce(end < F.get(starts, at + 1), F.lit(True)))
-    return gathered.select("id", "key", F.zip_with(opening, closing, _span).alias("spans"))
+    opening = F.filter("starts", lambda start, at: F.coalesce(start > F.get("ends", at - 1), F.lit(True)))
+    closing = F.filter("ends", lambda end, at: F.coalesce(end < F.get("starts", at + 1), F.lit(True)))
+    return edges.select("id", "key", F.zip_with(opening, closing, _span).alias("spans"))
 
 
 def _span(start: Column, end: Column) -> Column:

@@ -19,7 +19,7 @@ def store_at(rows: DataFrame, path: str) -> DataFrame:
     before = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression="zstd")
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(path)
