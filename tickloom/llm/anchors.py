@@ -9,9 +9,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tickloom.llm.arrays import ranges, run_offsets, scramble
+from tickloom.llm.arrays import bounded_slices, ranges, run_offsets, scramble
 
 SHORTEST_WINDOW = 16
+CACHE_FRIENDLY_BYTES = 1 << 16
 
 
 class Runs(NamedTuple):
@@ -25,6 +26,15 @@ class Runs(NamedTuple):
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> Runs:
     """The runs of all texts. Every window that lies within one text is in exactly one run."""
+    parts = [
+        _runs(data[offsets[start] : offsets[stop]], offsets[start : stop + 1], window)
+        for start, stop in list(bounded_slices(np.diff(offsets), CACHE_FRIENDLY_BYTES)) or [(0, 0)]
+    ]
+    starts, counts, hashes = map(np.concatenate, zip(*parts, strict=True))
+    return Runs(starts, counts, hashes, np.searchsorted(starts, offsets))
+
+
+def _runs(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     choices = min(window * 2 // 5 - 1, (window - 7) // 2)
     padded = np.pad(data, (0, window + 8))
     octets = np.ndarray(len(data) + window, "<u8", padded, strides=(1,))
@@ -33,7 +43,7 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> Runs:
     reach = 1
     while step := min(reach, 2 * choices - reach):
         best, reach = np.minimum(best[:-step], best[step:]), reach + step
-    starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - window + 1, 0))
+    starts = ranges(offsets[:-1] - offsets[0], np.maximum(np.diff(offsets) - window + 1, 0))
     places = best.astype(np.uint32)[starts].astype(np.int64)
     places -= choices * (places - starts >= choices)
     bounds = run_offsets(places)
@@ -41,4 +51,4 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> Runs:
     hashes = np.zeros(len(places), np.uint64)
     for offset in (*range(0, length - 8, 8), length - 8):
         hashes = scramble(hashes ^ octets[places + offset])
-    return Runs(starts, np.diff(bounds), hashes, np.searchsorted(starts, offsets))
+    return starts + offsets[0], np.diff(bounds), hashes

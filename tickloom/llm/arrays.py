@@ -1,5 +1,7 @@
 """Ragged arrays: many sequences held as one flat array and the offsets at which each begins."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -34,6 +36,15 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return edges.nonzero()[0]
 
 
+def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of items whose ``sizes`` add up to ``limit`` at most, or of one larger item."""
+    offsets, start = offsets_of(sizes), 0
+    while start < len(sizes):
+        stop = max(start + 1, np.searchsorted(offsets, offsets[start] + limit, "right") - 1)
+        yield start, stop
+        start = stop
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Evenly spread 64-bit hashes of unsigned 64-bit integers (the SplitMix64 finaliser)."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

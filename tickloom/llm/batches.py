@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickloom.llm.arrays import offsets_of
+from tickloom.llm.arrays import bounded_slices
 
 CHUNK_BYTES = 2 << 20
 
-type Columns = Mapping[str, np.ndarray | pa.Array | list]
+Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 
 def chunks(
@@ -35,15 +35,6 @@ def chunks(
             yield batch[start:stop], values[start:stop]
 
 
-def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Consecutive ranges of items whose ``sizes`` add up to ``limit`` at most, or of one larger item."""
-    offsets, start = offsets_of(sizes), 0
-    while start < len(sizes):
-        stop = max(start + 1, np.searchsorted(offsets, offsets[start] + limit, "right") - 1)
-        yield start, stop
-        start = stop
-
-
 def per_worker[T](spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
     """A function for tasks that returns ``make()``, which is sent once and called once per Python worker."""
     shared = spark.sparkContext.broadcast({"make": cloudpickle.dumps(make)})

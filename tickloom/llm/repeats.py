@@ -19,25 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.anchors import SHORTEST_WINDOW, anchor_runs
-from tickloom.llm.arrays import (
-    binary_array,
-    flat_bytes,
-    flat_lists,
-    list_array,
-    offsets_of,
-    owners_of,
-    ranges,
-    run_offsets,
-)
-from tickloom.llm.batches import Columns, bounded_slices, map_chunks
+from tickloom.llm.arrays import binary_array, flat_bytes, flat_lists, offsets_of, owners_of, ranges
+from tickloom.llm.batches import Columns, map_chunks
 from tickloom.llm.scratch import Store, scratch, store_result
+from tickloom.llm.shared_runs import shared_runs
 from tickloom.llm.window_matching import repeated_windows
 from tickloom.operators.scaling.joins import lookup, shuffled
-from tickloom.session import shuffle_partitions
 
 LAST_ID = 2**63 - 1
-# Text whose anchors one task compares, and segments that one task sorts at a time.
-BUCKET_BYTES = 8 << 20
+# One task sorts about so many segments.
 SHARD_SEGMENTS = 100_000
 # An anchor with more segments than this is crowded.
 CROWDED = 128
@@ -83,79 +73,16 @@ def _repeated_spans(texts: DataFrame, window: int, store: Store) -> DataFrame:
     listing = store(texts.select("id", "key", digest, size))
     originals = listing.groupBy("key", "digest").agg(F.min("id").alias("first_id"))
     copies = lookup(listing, originals, ["key", "digest"]).where("id > first_id").select("id", "key", "size")
-    shared = store(_shared_runs(texts, listing.agg(F.sum("size")).first()[0] or 0, window))
+    shared = store(shared_runs(texts, listing.agg(F.sum("size")).first()[0] or 0, window))
     wanted = store(shared.join(originals, "key").select(F.col("first_id").alias("id"), "key", "runs"))
     cut = partial(_cut_segments, window=window)
     columns = "id long, key long, start int, anchor long, segment binary"
-    segments = store(map_chunks(texts.join(wanted, ["id", "key"]), cut, columns, 1 << 18))
+    segments = store(map_chunks(texts.join(wanted, ["id", "key"]), cut, columns))
     hits = _hits(segments, window, store)
     whole = F.array(_span(F.lit(0), F.col("size"))).alias("spans")
     return _merge(hits).unionByName(copies.distinct().select("id", "key", whole))
 
 
-def _shared_runs(texts: DataFrame, n_bytes: int, window: int) -> DataFrame:
-    """Per text ``key``, the numbers of its ``runs`` whose anchor's fingerprint another text has too.
-
-    Entries travel packed, one row per chunk and bucket. An anchor that a chunk has in several texts is
-    settled there and sends a single entry, so a passage in a third of all documents floods no bucket.
-    """
-    buckets = max(shuffle_partitions(texts.sparkSession), n_bytes // BUCKET_BYTES)
-    columns = "bucket long, settled boolean, prints binary, keys binary, runs binary"
-    packed = map_chunks(texts, partial(_pack_anchors, window=window, buckets=buckets), columns, 8 << 20)
-    found = packed.groupBy("bucket").applyInArrow(_find_shared, "key long, runs array<int>")
-    return found.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set("runs"))).alias("runs"))
-
-
-def _pack_anchors(rows: pa.RecordBatch, texts: pa.Array, window: int, buckets: int) -> Columns:
-    text_keys, distinct = np.unique(rows["key"].to_numpy(), return_index=True)
-    texts = texts.take(distinct)
-    slices = bounded_slices(np.diff(flat_bytes(texts)[1]), 1 << 16)
-    parts = [anchor_runs(*flat_bytes(texts[start:stop]), window) for start, stop in slices]
-    hashes = np.concatenate([part.anchor_hashes for part in parts])
-    counts = np.concatenate([np.diff(part.offsets) for part in parts])
-    keys, runs = text_keys.repeat(counts), ranges(np.zeros_like(counts), counts).astype(np.int32)
-    settled, witnesses = _in_several_texts(hashes, keys)
-    by_text = settled.copy()
-    by_text[witnesses] = False
-    targets = np.where(by_text, keys + text_keys[0], (hashes >> 32).astype(np.int64)) % buckets * 2 + settled
-    order = np.argsort(targets.astype(np.min_scalar_type(2 * buckets)), kind="stable")
-    bounds = run_offsets(targets[order])
-    targets = targets[order[bounds[:-1]]]
-    prints = np.where(by_text, 0, hashes.astype(np.uint32))
-    return {
-        "bucket": targets // 2,
-        "settled": targets % 2 == 1,
-        **{
-            name: binary_array(values[order].view(np.uint8), bounds * values.itemsize)
-            for name, values in {"prints": prints, "keys": keys, "runs": runs}.items()
-        },
-    }
-
-
-def _find_shared(bucket: pa.Table) -> pa.Table:
-    (prints, offsets), (keys, _), (runs, _) = (
-        flat_bytes(bucket[name].combine_chunks()) for name in ("prints", "keys", "runs")
-    )
-    keys, runs = keys.view(np.int64), runs.view(np.int32)
-    settled = bucket["settled"].to_numpy().repeat(np.diff(offsets) // 4)
-    shared = np.flatnonzero(settled | _in_several_texts(prints.view(np.uint32), keys)[0])
-    shared = shared[np.lexsort((runs[shared], keys[shared]))]
-    bounds = run_offsets(keys[shared])
-    return pa.table({"key": keys[shared[bounds[:-1]]], "runs": list_array(runs[shared], bounds)})
-
-
-def _in_several_texts(hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Flags for the entries whose hash occurs under more than one key, and one entry of every hash."""
-    order = np.argsort(hashes)
-    bounds = run_offsets(hashes[order])
-    groups, witnesses = owners_of(bounds), order[bounds[:-1]]
-    mixed = np.zeros(len(witnesses), bool)
-    mixed[groups[keys[order] != keys[witnesses][groups]]] = True
-    flags = np.empty(len(hashes), bool)
-    flags[order] = mixed[groups]
-    return flags, witnesses
-
-
 def _cut_segments(rows: pa.RecordBatch, texts: pa.Array, window: int) -> Columns:
     data, offsets = flat_bytes(texts)
     runs = anchor_runs(data, offsets, window)
@@ -181,8 +108,8 @@ def _hits(segments: DataFrame, window: int, store: Store) -> DataFrame:
     shards = segments.count() // SHARD_SEGMENTS + 1
     found = (
         lookup(segments, crowded, "anchor", "left_anti")
-        .withColumn("shard", F.pmod("anchor", F.lit(shards)))
-        .repartition(max(shards, shuffle_partitions(segments.sparkSession)), "shard")
+        .withColumn("shard", F.pmod("anchor", F.lit(shards)).cast("int"))
+        .repartitionById(shards, "shard")
         .groupBy("shard")
         .applyInArrow(lambda shard: repeated_windows(shard, window), "id long, key long, start int, end int")
     )
@@ -198,9 +125,12 @@ def _crowded_hits(segments: DataFrame, window: int, store: Store) -> DataFrame:
 
     whole = store(judged(segments.drop("anchor")))
     shifts = F.explode(F.sequence(F.lit(0), F.length("segment") - window))
-    windows = whole.where("NOT later").withColumn("shift", shifts)
-    single = judged(windows.selectExpr("id", "key", "start + shift AS start", f"substr(segment, shift + 1, {window}) AS segment"))
-    later = whole.unionByName(single).where("later")
+    windows = (
+        whole.where("NOT later")
+        .withColumn("shift", shifts)
+        .selectExpr("id", "key", "start + shift AS start", f"substr(segment, shift + 1, {window}) AS segment")
+    )
+    later = whole.unionByName(judged(windows)).where("later")
     return later.selectExpr("id", "key", "start", "start + length(segment) AS end")
 
 

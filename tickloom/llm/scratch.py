@@ -10,7 +10,7 @@ from tickloom.session import job_dir
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-type Store = Callable[[DataFrame], DataFrame]
+Store = Callable[[DataFrame], DataFrame]
 
 
 def store_at(rows: DataFrame, path: str) -> DataFrame:

@@ -4,8 +4,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tickloom.llm.arrays import flat_bytes, owners_of, run_offsets
-from tickloom.llm.batches import bounded_slices
+from tickloom.llm.arrays import bounded_slices, flat_bytes, owners_of, run_offsets
 from tickloom.llm.suffix_array import suffix_arrays
 
 SORTED_AT_ONCE = 1 << 18
