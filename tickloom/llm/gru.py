@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-type Weights = dict[str, np.ndarray]
+Weights = dict[str, np.ndarray]
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -10,7 +10,18 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import chat, licenses, mixing, near_duplicates, pieces, quality, repeats, search, token_files, toxicity
+from tickloom.llm import (
+    chat,
+    licenses,
+    mixing,
+    near_duplicates,
+    pieces,
+    quality,
+    repeats,
+    search,
+    token_files,
+    toxicity,
+)
 from tickloom.llm.license_rules import Evidence
 from tickloom.llm.scratch import scratch
 from tickloom.session import job_dir

@@ -23,8 +23,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WORD_WITH_SPACE = r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"
 MAX_SOURCES = 200_000
 
-type Source = str | None
-type Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
+Source = str | None
+Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
 
 
 @dataclass(frozen=True)

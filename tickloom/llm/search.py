@@ -92,8 +92,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, scoring: BM25 = BM
     with scratch(spark, "search") as store:
         weighted = store(_weigh(queries, index, n_docs or 0))
         for start, stop in _waves(n_shards if n_words else 0, spark.sparkContext.defaultParallelism):
-            reached = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("threshold"))
-            asked = store(weighted.join(reached, "query_id", "left").fillna(0.0, "threshold"))
+            reached = best.where(F.col("rank") == k).selectExpr("query_id", "score AS threshold", "doc_id AS holder")
+            asked = store(weighted.join(reached, "query_id", "left").fillna(0, ["threshold", "holder"]))
             visit = partial(_search_shards, asked.inputFiles(), k, scoring, n_words / n_docs)
             hits = index.where(F.pmod("shard", F.lit(n_shards)).between(start, stop - 1)).mapInArrow(visit, HITS)
             ranked = hits.union(best.drop("rank")).withColumn("rank", F.row_number().over(in_order))
@@ -113,7 +113,8 @@ class _ShardBuilder:
         pairs, counts = np.unique(words.ids * np.int64(len(texts)) + owners_of(words.offsets), return_counts=True)
         entries, docs = np.divmod(pairs, len(texts))
         postings = (part.astype(np.int32) for part in (entries + self._n_entries, docs + self.n_docs, counts))
-        for parts, part in zip(self._parts.values(), (doc_ids.copy(), words.counts, words.hashes(), *postings), strict=True):
+        added = (doc_ids.copy(), words.counts, words.hashes(), *postings)
+        for parts, part in zip(self._parts.values(), added, strict=True):
             parts.append(part)
         self.n_docs += len(texts)
         self.n_postings += len(pairs)
@@ -210,5 +211,8 @@ def _search_block(shard: Shard, queries: pa.RecordBatch, k: int) -> pa.RecordBat
     asked = zip(*parts, queries["threshold"].to_pylist(), strict=True)
     ids, scores = zip(*(shard.top(own, weight, k, threshold) for own, weight, threshold in asked), strict=True)
     owners = np.arange(len(ids)).repeat([len(found) for found in ids])
-    columns = [queries["query_id"].take(owners), np.concatenate(ids), np.concatenate(scores)]
-    return pa.record_batch(columns, ["query_id", "doc_id", "score"])
+    ids, scores = np.concatenate(ids), np.concatenate(scores)
+    # A tie with the k-th hit so far needs a smaller id, or every shard would report its copies of a common text.
+    better = (scores > queries["threshold"].to_numpy()[owners]) | (ids < queries["holder"].to_numpy()[owners])
+    hits = pa.record_batch({"query_id": queries["query_id"].take(owners), "doc_id": ids, "score": scores})
+    return hits.filter(better)
