@@ -18,7 +18,7 @@ from tests.plain import markets as plain_markets
 from tests.plain.data import changes, closes, grouped, last, mean, ordered
 from tickloom.functions.numeric import vote
 from tickloom.operators.backtesting.search import Grid
-from tickloom.operators.backtesting.strategies import PythonRule, Strategy
+from tickloom.operators.backtesting.strategies import PythonRule, SeriesRule, Strategy
 from tickloom.plans import accounts, backtests, holdings, ingest, markets
 from tickloom.plans.inputs import Inputs
 from tickloom.sources.store import Table
@@ -198,13 +198,17 @@ class Breakout(Strategy):
         return vote(up=price >= F.max(price).over(day), down=price <= F.min(price).over(day))
 
 
-@pytest.mark.parametrize("in_python", [False, True])
-def test_a_strategy_can_be_an_expression_or_plain_python(spark, tables, in_python):
+@pytest.mark.parametrize("form", ["expression", "per bar", "per series"])
+def test_a_strategy_can_be_an_expression_or_plain_python(spark, tables, form):
     def breakout(closes):
         *_, price = closes
         return 1 if price >= max(closes) else -int(price <= min(closes))
 
-    rule = PythonRule(breakout, lookback=24) if in_python else Breakout()
+    rule = {
+        "expression": Breakout(),
+        "per bar": PythonRule(breakout, lookback=24),
+        "per series": SeriesRule(lambda bars: bars.close_price.rolling(24, min_periods=1).apply(breakout)),
+    }[form]
     results = backtests.strategy_backtest(spark, tables.folder, strategies={"breakout": rule}).toArrow()
     expected = []
     for market, bars in plain_markets.kept_bars(tables).items():

@@ -41,6 +41,11 @@ def test_ticks_are_shuffled_once_on_their_way_to_bars(spark, tables):
     assert "lane" in ticks and "tick_id" not in ticks + partial_bars
 
 
+@pytest.mark.parametrize(("job", "column"), [(markets.tick_macd, "price"), (news.symbol_sentiment, "description")])
+def test_repeats_are_not_dropped_by_a_shuffle_of_their_own(spark, tables, job, column):
+    assert not re.search(rf"(hashpartitioning|partial_first)\([^)]*\b{column}#", plan_of(spark, job, tables))
+
+
 def test_signals_for_every_bar_need_no_join(spark, tables):
     plan = plan_of(spark, lambda *folder: strict_signals(Inputs(*folder).stock_returns()), tables)
     assert (plan.count("Exchange"), plan.count("FileScan"), plan.count("Join")) == (2, 1, 0)

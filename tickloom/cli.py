@@ -11,6 +11,7 @@ import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,21 +22,25 @@ from tickloom.sources.formats import CSV, JSON, PARQUET
 _PARSERS = {int: int, float: float, str: str, datetime: datetime.fromisoformat}
 _FORMATS = {file_format.name: file_format for file_format in (PARQUET, CSV, JSON)}
 
+Commands = dict[str, Callable[..., DataFrame]]
 
-def all_commands() -> dict[str, Callable[..., DataFrame]]:
+
+def commands_of(module: ModuleType) -> Commands:
+    """The jobs that a module defines, by name."""
+    signatures = {job: inspect.getfullargspec(job).args for _, job in inspect.getmembers(module, inspect.isfunction)}
+    return {job.__name__: job for job, names in signatures.items() if names[:1] + names[-1:] == ["spark", "data_dir"]}
+
+
+def all_commands() -> Commands:
     """Every job by name, those that import files included."""
     commands = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                match inspect.getfullargspec(function).args:
-                    case ["spark", *_, "data_dir"]:
-                        commands[name] = function
+            commands |= commands_of(importlib.import_module(found.name))
     return dict(sorted(commands.items()))
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs() -> Commands:
     """The jobs that need nothing but a data folder."""
     return {name: job for name, job in all_commands().items() if len(inspect.getfullargspec(job).args) == 2}
 
@@ -57,11 +62,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
+def build_parser(jobs: Commands | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job, by default for ``all_commands``."""
     parser = argparse.ArgumentParser(prog="tickloom", description="Run a market-data job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_commands().items():
+    for name, job in (jobs or all_commands()).items():
         summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         command.set_defaults(job=job)
@@ -76,9 +81,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Commands | None = None) -> None:
     """Run one job, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save, file_format = options.pop("job"), options.pop("save"), options.pop("format")
     result = job(build_session(f"tickloom {job.__name__}"), **options)
     if save:

@@ -68,7 +68,8 @@ def _search(watches: pa.Table, ranges: pa.Table) -> pa.Table:
 def _touches(watches: DataFrame, ranges: DataFrame, key: Sequence[str], lane_rows: int) -> DataFrame:
     """The watches that some later range of their key touches, with its ``at`` and ``low``."""
     dealt, copies = salt(watches, ranges, key, lane_rows)
-    groups = dealt.groupBy(*key, "lane").cogroup(copies.groupBy(*key, "lane"))
+    # Both sides descend from one frame; naming the columns anew lets Spark tell them apart.
+    groups = dealt.groupBy(*key, "lane").cogroup(copies.toDF(*copies.columns).groupBy(*key, "lane"))
     schema = f"{dealt.schema.toNullable().toDDL()}, at bigint, low double"
     return groups.applyInArrow(_search, schema).drop("lane")
 

@@ -17,7 +17,7 @@ _FILLED, _NO_CASH, _NO_POSITION, _INVALID = range(4)
 # A guess covers so many orders, and pays if it proves at least the second number of them.
 _GUESSED, _WORTHWHILE = 2048, 512
 
-type Outcome = tuple[np.ndarray | list, np.ndarray | list, np.ndarray | list]
+Outcome = tuple[np.ndarray | list, np.ndarray | list, np.ndarray | list]
 
 
 class Account:

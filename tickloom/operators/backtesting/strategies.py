@@ -1,7 +1,7 @@
 """Rule strategies: from a market's bars so far to a signal of 1 (buy), -1 (sell) or 0."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numeric import above, flag, long_or_short, or_zero, vote
 from tickloom.functions.series import MARKET, Series
 from tickloom.operators.prices.indicators import simple_rsi
+from tickloom.operators.scaling.tasks import scan_series
 
 
 class Strategy(ABC):
@@ -20,6 +21,10 @@ class Strategy(ABC):
         """Named columns that the signal reads. Strategies that use the same name share the work."""
         return {}
 
+    def prepare(self, bars: DataFrame, series: Series) -> DataFrame:
+        """The bars with any columns that the signal reads and that no expression can give."""
+        return bars
+
     @abstractmethod
     def signal(self, series: Series) -> Column:
         """The signal on each bar, from that bar and earlier ones only."""
@@ -106,7 +111,7 @@ class MeanReversion(Strategy):
 class PythonRule(Strategy):
     """A rule written in plain Python, called on every bar with the last ``lookback`` closes.
 
-    Far slower than a column expression; meant for rules that cannot be written as one.
+    The slowest form by far, but it cannot see the future. ``SeriesRule`` needs one call per series.
     """
 
     rule: Callable[[pd.Series], int]
@@ -122,11 +127,30 @@ class PythonRule(Strategy):
         return decide("close_price").over(series.last(self.lookback))
 
 
+@dataclass(frozen=True)
+class SeriesRule(Strategy):
+    """A rule written with pandas, called once per series with its bars in time order.
+
+    It returns a signal for every bar, and must itself take care to use no later one.
+    """
+
+    rule: Callable[[pd.DataFrame], Sequence[int]]
+
+    def prepare(self, bars: DataFrame, series: Series) -> DataFrame:
+        rule, name = self.rule, f"rule_{id(self.rule)}"
+        return scan_series(bars.drop(name), series, lambda rows: {name: rule(rows.to_pandas())}, f"{name} int")
+
+    def signal(self, series: Series) -> Column:
+        return F.col(f"rule_{id(self.rule)}")
+
+
 BUILT_IN: Mapping[str, Strategy] = {"MA": AverageCross(), "RSI": RsiBands()}
 
 
 def with_measures(bars: DataFrame, series: Series, *strategies: Strategy) -> DataFrame:
     """Add the measures of all the strategies, each name once."""
+    for strategy in strategies:
+        bars = strategy.prepare(bars, series)
     return bars.withColumns({k: v for s in strategies for k, v in s.measures(series).items()})
 
 

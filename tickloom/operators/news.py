@@ -32,12 +32,15 @@ def distinct_articles(raw: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def article_polarity(raw: DataFrame, words: DataFrame) -> DataFrame:
-    """The mean polarity of each article's listed words, for its whole text and for its title."""
+    """The mean polarity of each article's listed words, for its whole text and for its title.
+
+    A repeated delivery changes no mean, so texts need not be shuffled to drop it.
+    """
     lexicon = words.where(is_finite("polarity")).select("word", "polarity")
     all_words = F.posexplode_outer(F.concat("title_words", tokens("description")))
     in_title = F.col("position") < F.col("title_length")
     return (
-        distinct_articles(raw, "title", "description")
+        raw.where(has_text())
         .withColumn("title_words", tokens("title"))
         .withColumn("title_length", F.size("title_words"))
         .select(*ARTICLE, "title_length", all_words.alias("position", "word"))

@@ -67,10 +67,11 @@ def macd_per_tick(raw: DataFrame) -> DataFrame:
     Each block of a long market is smoothed as if the market began there. The averages are linear
     in their starting value, so adding the decayed difference to the true start corrects them.
     """
-    ticks = priced_ticks(raw)
-    blocks = Blocks.plan(ticks, TICKS)
+    ticks, blocks = priced_ticks(raw), Blocks.plan(raw, TICKS)
     price, block = F.col("price"), blocks.within
-    numbered = blocks.assign(ticks.distinct()).withColumns(
+    # Repeats fall into the same block, so the windows' shuffle also serves to drop them.
+    distinct = blocks.assign(ticks).repartition(*block.keys).distinct()
+    numbered = distinct.withColumns(
         {
             "bar_no": block.index(),
             "change": price - block.lag("price"),
@@ -130,8 +131,7 @@ def tick_tail_risk(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
     The sketch's rank error is at most 1 / ``accuracy`` of a market's returns.
     """
-    ticks = priced_ticks(raw)
-    blocks = Blocks.plan(ticks, TICKS)
+    ticks, blocks = priced_ticks(raw), Blocks.plan(raw, TICKS)
     returns = (
         blocks.with_previous(ticks.distinct(), "price")
         .select(*blocks.within.keys, relative_change("price", "previous.price").alias("ret"))
