@@ -7,8 +7,6 @@ lists, and ``doc_ids`` and ``doc_ends`` tell which documents end in it and where
 successful attempts enter the manifest, so lost executors leave no half-written file in the data set.
 """
 
-import json
-import os
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -22,12 +20,11 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tickloom.llm.arrays import binary_array, flat_bytes, flat_lists, list_array, owners_of
-from tickloom.llm.batches import arrow_schema, chunks
+from tickloom.llm.arrays import binary_array, flat_lists, list_array, owners_of
+from tickloom.llm.batches import arrow_schema, chunks, per_worker
 from tickloom.llm.scratch import scratch, store_at
-from tickloom.llm.word_cache import WordCache
+from tickloom.llm.text_encoder import TextEncoder
 from tickloom.session import shuffle_partitions
 
 FILES = "shard int, file string, n_sequences long, n_tokens long"
@@ -153,39 +150,6 @@ class SequencePacker:
         return pa.record_batch(columns, schema=self.schema)
 
 
-class TextEncoder:
-    """A ``tokenizers`` definition, applied without special tokens, padding or truncation.
-
-    The plain byte-level pre-tokenizer always splits between a visible character and white space, so its
-    words can be encoded apart and remembered. Any other kind of tokenizer gets the texts whole.
-    """
-
-    def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer, parts = Tokenizer.from_str(definition), json.loads(definition)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        splitter = parts["pre_tokenizer"] or {}
-        self.largest_id = max(tokenizer.get_vocab().values())
-        self._splits_at_spaces = (
-            parts["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
-            and not any(added["rstrip"] or {*" \n"} & {*added["content"]} for added in parts["added_tokens"])
-        )
-        self._words = WordCache(
-            lambda words: (one.ids for one in tokenizer.encode_batch_fast(words, add_special_tokens=False))
-        )
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts and their offsets."""
-        data, offsets = flat_bytes(texts)
-        visible, blank = (data > 0x20) & (data < 0x7F), (data == 0x20) | (data == 0x0A)
-        cuts = np.flatnonzero(visible[:-1] & blank[1:] & self._splits_at_spaces) + 1
-        return self._words.encode(data, offsets, cuts)
-
-
 def _qualified(spark: SparkSession, folder: str) -> str:
     """The folder as a full URI, so that Spark and Arrow mean the same file system by it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
