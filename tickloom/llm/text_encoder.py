@@ -10,7 +10,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tickloom.llm.arrays import binary_array, flat_bytes
-from tickloom.llm.words import is_among
+from tickloom.llm.words import WHITESPACE, is_among
 
 # The ids of the first so many short words are remembered; frequent words come early.
 CAPACITY, LONGEST_KEPT = 1_300_000, 32
@@ -22,7 +22,8 @@ class TextEncoder:
     """A ``tokenizers`` definition, applied without special tokens, padding or truncation.
 
     The plain byte-level pre-tokenizer always splits where white space or punctuation follows a letter or
-    digit, so texts can be cut there and their words encoded apart. Any other tokenizer gets them whole.
+    digit, where white space follows punctuation, and after a lone line break. So texts can be cut there and
+    their words encoded apart. Any other tokenizer gets them whole.
     """
 
     def __init__(self, definition: str):
@@ -38,7 +39,7 @@ class TextEncoder:
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
-            and not any(token["rstrip"] for token in added)
+            and not any(token["lstrip"] or token["rstrip"] for token in added)
         )
         breaks = set(string.whitespace + string.punctuation).difference(*(token["content"] for token in added))
         self._breaks = "".join(breaks).encode() if is_plain else b""
@@ -47,7 +48,10 @@ class TextEncoder:
         """The ids of all texts and their offsets."""
         data, offsets = flat_bytes(texts)
         is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[1:-1] = _ends_letter(data)[:-1] & is_among(data, self._breaks)[1:]
+        letter, blank, breaks = _ends_letter(data), is_among(data, WHITESPACE), is_among(data, self._breaks)
+        mark = is_among(data, string.punctuation.encode())
+        is_bound[1:-1] = breaks[1:] & (letter[:-1] | mark[:-1] & blank[1:])
+        is_bound[1:-1] |= is_bound[:-2] & (data[:-1] == ord("\n")) & letter[1:]
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
         words = binary_array(data, bounds).dictionary_encode()
