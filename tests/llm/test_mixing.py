@@ -6,10 +6,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_ROWS, frame, prose, unordered, with_clashes
-from tickloom.llm import mixing
-from tickloom.llm.jobs import RECIPE
+from tests.llm.corpus import ODD_ROWS, frame, prose, unordered, with_clashes, write_folder
+from tickloom.llm import jobs, mixing
 
+RECIPE = replace(jobs.RECIPE, block_words=16, min_blocks=1)
 SOURCES = ["web"] * 12 + ["Zines", "books", "books", "news", "news", "news", "é", None]
 ROWS = [(at, prose(at, 20 + at % 150), SOURCES[at % len(SOURCES)]) for at in range(400)] + ODD_ROWS
 
@@ -81,6 +81,11 @@ def test_mixed_corpus_holds_the_allocated_words(spark, allocated):
     assert mixed.columns == docs.columns and not any(words.values())
 
 
+def test_even_a_source_of_a_few_words_reaches_its_target(spark, tmp_path):
+    report = jobs.source_mix(spark, write_folder(spark, tmp_path, ROWS)).groupBy("source", "target").sum("taken")
+    assert all(taken == pytest.approx(target, abs=1, rel=0.005) for _, target, taken in report.collect())
+
+
 def test_unlisted_sources_are_left_out(spark):
     mixed = mixing.mix(frame(spark, ROWS), mixing.Recipe({"news": 1, None: 1}, volume=0.02))
     assert {row.source for row in mixed.collect()} == {"news", None}

@@ -33,13 +33,15 @@ class Recipe:
 
     ``weights`` maps sources to weights (others weigh 0), or is a function from all sources, sorted by
     code point with null last, to theirs. The mix has ``volume`` times the words of the corpus, and
-    reads no source more than ``max_epochs`` times.
+    reads no source more than ``max_epochs`` times. A block has ``block_words``, or fewer if the smallest
+    target would otherwise get under ``min_blocks``; so rounding to blocks never loses a small source.
     """
 
     weights: Weights
     volume: float = 1.0
     max_epochs: int = 1
-    block_words: int = 64
+    block_words: int = 2048
+    min_blocks: int = 200
     shards: int = 16
     seed: int = 0
 
@@ -82,10 +84,10 @@ def shard_quotas(targets: np.ndarray, block_words: int, shards: int) -> np.ndarr
 def allocate(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, the source's ``target``, ``pieces`` and their words ``taken``.
 
-    A piece is the ``n_words`` words from ``first_word`` that go to a ``shard`` on a ``turn`` of the
-    tape. Null is a source like any other. A null or blank text has size 0 and no piece. Repeated rows are separate
-    documents, ids may be null, and columns named like a result are replaced. The result depends on the
-    rows and the seed, not on their partitioning. More than ``MAX_SOURCES`` sources are an error.
+    A piece is the ``n_words`` words from ``first_word`` that go to a ``shard`` on a ``turn`` of the tape.
+    Null is a source like any other. A null or blank text has size 0 and no piece. Repeated rows are
+    separate documents, ids may be null, and columns named like a result are replaced. The result depends
+    on the rows and the seed, not on their partitioning. More than ``MAX_SOURCES`` sources are an error.
     """
     results = ["size", "source_size", "target", "pieces"]
     placed = _place(docs, docs.drop(*results).columns, recipe)
@@ -146,11 +148,12 @@ def _words_before(group: list[str], order: str) -> Column:
 def _plan(tapes: dict[str, int], recipe: Recipe) -> pa.Table:
     """Per source: where its first block begins, and the ``bounds`` of the shards in words from there."""
     sources = [tape[1:] if tape.startswith("=") else None for tape in tapes]
-    weigh, block = recipe.weights, recipe.block_words
+    weigh = recipe.weights
     weights = weigh(sources) if callable(weigh) else [weigh.get(source, 0) for source in sources]
     sizes = np.array(list(tapes.values()), np.int64)
     caps = sizes * recipe.max_epochs
     targets = capped_targets(np.array(weights, float), caps, recipe.volume * sizes.sum())
+    block = max(1, int((targets[targets > 0] / recipe.min_blocks).min(initial=recipe.block_words)))
     blocks = np.pad(shard_quotas(targets, block, recipe.shards).cumsum(axis=1), ((0, 0), (1, 0)))
     draws = np.array([xxh3_64_intdigest(tape.encode(), recipe.seed) >> 1 for tape in tapes], np.int64)
     return pa.table(

@@ -8,7 +8,7 @@ One suffix array over a whole corpus fits no task, so the windows are partitione
 4. The segments of each anchor are suffix-sorted. Equal windows are then neighbours, which tells for each
    whether an earlier document has it. The few crowded anchors are aggregated window by window instead.
 
-Fingerprints only select and route; two windows are equal when their bytes are.
+Anchors only select and route: windows are compared by their bytes, and whole texts by their SHA-256.
 """
 
 from functools import partial
