@@ -35,9 +35,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row of the mix, its SentencePiece ids and whether decoding them gives the text back."""
     model = jobs.tokenizer_file(jobs.PIECE_MODEL)
-    encoded = pieces.encode(docs.select("doc_id", "source", "text"), model).drop("starts", "ends")
+    encoded = pieces.encode(docs.select("doc_id", "source", "text"), model, round_trip=True)
     lossless = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless")
-    return pieces.decode(encoded, model).select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids", lossless)
+    return encoded.select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids", lossless)
 
 
 STAGES = [

@@ -123,14 +123,14 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's SentencePiece ids and their decoding, and the bytes that the spans cover."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    encoded = pieces.encode(read(spark, data_dir).select("doc_id", "text"), model)
+    encoded = pieces.encode(read(spark, data_dir).select("doc_id", "text"), model, round_trip=True)
     covered = F.coalesce(F.try_element_at("ends", F.lit(-1)) - F.get("starts", 0), F.lit(0)).cast("long")
-    return pieces.decode(encoded.select("doc_id", "ids", covered.alias("aligned_bytes")), model).select(
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        "aligned_bytes",
+        covered.alias("aligned_bytes"),
     )
 
 

@@ -25,17 +25,23 @@ CHARACTER_MAP, ADD_DUMMY_PREFIX, REMOVE_EXTRA_SPACES, ESCAPE_SPACES = 2, 3, 4, 5
 NO_NORMALIZER = bytes([0x1A, 8, 0x12, 0, 0x18, 0, 0x20, 0, 0x28, 0])
 
 
-def encode(docs: DataFrame, model_file: str) -> DataFrame:
+def encode(docs: DataFrame, model_file: str, round_trip: bool = False) -> DataFrame:
     """``docs`` with the library's ``ids`` for each whole text, and their ``starts`` and ``ends``.
 
     Piece ``i`` stands for the UTF-8 bytes ``starts[i]:ends[i]`` of the text. Where several pieces come
     from one character, the last has its span and the others are empty, as is the dummy space. A null or
     empty text has no pieces. No begin or end id is added. Rows are encoded independently, so ids may be
-    null or repeat; columns named like a result are replaced.
+    null or repeat; columns named like a result are replaced. ``round_trip`` also does the work of
+    ``decode``, without a second Python worker per task.
     """
     model = _shared_model(docs.sparkSession, model_file)
+
+    def apply(texts: pa.Array) -> Columns:
+        encoded = model().encode(texts)
+        return encoded | model().decode(encoded["ids"]) if round_trip else encoded
+
     columns = "ids array<int>, starts array<int>, ends array<int>"
-    return annotate(docs, lambda texts: model().encode(texts), columns, chunk_bytes=1 << 19)
+    return annotate(docs, apply, f"{columns}, decoded string" if round_trip else columns, chunk_bytes=1 << 19)
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
