@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tickloom.functions.times import HOUR_MS
-from tickloom.operators.prices.regimes import strict_signals
+from tickloom.operators.prices.regimes import feature_table, strict_signals
 from tickloom.operators.prices.ticks import tick_bars
 from tickloom.plans import accounts, backtests, holdings, markets, news, portfolios, stocks, training
 from tickloom.plans.inputs import Inputs
@@ -35,6 +35,16 @@ def test_bars_are_shuffled_once_to_deduplicate_and_once_by_series(spark, tables,
     assert (plan.count("Exchange"), plan.count("FileScan")) == (2, 1)
 
 
+def unstored_features(spark, data_dir):
+    return feature_table(Inputs(spark, data_dir).stock_returns())
+
+
+@pytest.mark.parametrize("job", [stocks.basic_indicators, stocks.adx_trend, unstored_features])
+def test_all_smoothing_shares_one_sort_after_that_of_the_plain_windows(spark, tables, job):
+    orders = re.findall(r"Sort \[symbol#[^,]*, (segment)?[^\]]*\]", plan_of(spark, job, tables).split("Exchange")[0])
+    assert orders == ["segment", ""]
+
+
 def test_ticks_are_shuffled_once_on_their_way_to_bars(spark, tables):
     plan = plan_of(spark, lambda *folder: tick_bars(Inputs(*folder).raw("ticks"), HOUR_MS), tables)
     partial_bars, ticks = re.findall(r"Exchange hashpartitioning\((.*)\)", plan)

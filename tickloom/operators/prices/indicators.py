@@ -5,7 +5,9 @@ before. ``with_indicators`` lets any number of indicators take their steps toget
 one shuffle and a few passes over the sorted bars. Columns that a job does not select are pruned.
 """
 
+from functools import reduce
 from itertools import zip_longest
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +41,8 @@ RUNNING_TOTALS = ("gain", "loss", "atr", "fast", "slow", "plus", "minus", "adx",
 
 def with_indicators(bars: DataFrame, *indicators: Indicator, series: Series = STOCK) -> DataFrame:
     """Add the columns of all the indicators, intermediate ones included."""
-    for steps in zip_longest(*indicators, fillvalue={}):
-        bars = with_decays(bars, series, {name: value for step in steps for name, value in step.items()})
-    return bars
+    together = zip_longest(*indicators, fillvalue={})
+    return with_decays(bars, series, *(reduce(or_, steps) for steps in together))
 
 
 def _price_change() -> Column:

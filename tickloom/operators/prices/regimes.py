@@ -42,10 +42,11 @@ def _features_of_all_bars(returns: DataFrame, *carried: str) -> DataFrame:
     log_ret = F.log(F.col("close_price") / F.col("previous_close")).alias("log_ret")
     regime = flag(above("sma_50", "sma_200")).alias("regime")
     squeeze = F.when(warm, F.col("squeeze")).alias("squeeze")
+    # The plain means go first: after smoothing, they would need a sort of their own.
     return (
-        all_indicators(returns)
-        .withColumn("sma_50", STOCK.mean("close_price", 50))
+        returns.withColumn("sma_50", STOCK.mean("close_price", 50))
         .transform(with_long_means, STOCK, 200, sma_200=F.when(warm, F.col("close_price")))
+        .transform(all_indicators)
         .select("symbol", "bar_date", *carried, *DAILY_INDICATORS, log_ret, regime, squeeze, warm.alias("warm"))
         .transform(indicators.with_squeeze_rank)
         .drop("squeeze")

@@ -89,36 +89,46 @@ def _inflows(rows: DataFrame, decays: Mapping[str, Decay]) -> dict[str, Column]:
     }
 
 
-def with_decays(rows: DataFrame, series: Series, columns: Mapping[str, Decay | Column]) -> DataFrame:
-    """Add each total, and any plain columns beside them. ``rows`` has ``bar_no``, counted from 0.
+def with_decays(rows: DataFrame, series: Series, *steps: Mapping[str, Decay | Column]) -> DataFrame:
+    """Add the totals and plain columns of each step in turn. ``rows`` has ``bar_no``, counted from 0.
 
+    A step may read the columns of those before it. All steps use the same segments, and so the same sort.
     To continue a series instead of starting it, give its rows ``resumed``: a struct with the
     ``bar_no`` of one of them and the totals on that row. Rows before it then get no totals.
     """
-    decays = {name: value for name, value in columns.items() if isinstance(value, Decay)}
-    if not all(0 < decay.rate <= 1 for decay in decays.values()):
+    rates = [value.rate for step in steps for value in step.values() if isinstance(value, Decay)]
+    if not all(0 < rate <= 1 for rate in rates):
         raise ValueError("smoothing needs a period of at least 2")
-    inflows = _inflows(rows, decays)
-    plain = {name: value for name, value in columns.items() if name not in decays}
-    plain |= {name: F.sum(inflows[name]).over(series.so_far) for name in decays if decays[name].rate == 1}
-    decays = {name: decay for name, decay in decays.items() if name not in plain}
-    if not decays:
-        return rows.withColumns(plain)
-
-    length = int(math.log(_SMALLEST_POWER, min(decay.rate for decay in decays.values())))
-    slower = {name: decay for name, decay in decays.items() if decay.rate**length > _FORGOTTEN}
+    length = min((int(math.log(_SMALLEST_POWER, rate)) for rate in rates if rate < 1), default=0)
+    segment = f"segment_{length}"
+    if length:
+        rows = rows.withColumn(segment, F.floor(F.col("bar_no") / length))
+    for step in steps:
+        decays = {name: value for name, value in step.items() if isinstance(value, Decay)}
+        sums = _inflows(rows, {name: decay for name, decay in decays.items() if decay.rate == 1})
+        plain = {name: value for name, value in step.items() if name not in decays}
+        rows = rows.withColumns(plain | {name: F.sum(inflow).over(series.so_far) for name, inflow in sums.items()})
+        if quick := {name: decay for name, decay in decays.items() if decay.rate**length <= _FORGOTTEN}:
+            rows = _with_segmented_totals(rows, series, quick, segment, length)
+        if slower := {name: decay for name, decay in decays.items() if name not in sums | quick}:
+            rows = with_decays(rows, series, slower)
+    return rows.drop(segment)
+
+
+def _with_segmented_totals(
+    rows: DataFrame, series: Series, decays: Mapping[str, Decay], segment: str, length: int
+) -> DataFrame:
     row = F.col("bar_no")
     step, middle = row % length, length // 2
-    inside, is_last = series.per("segment").so_far, step == length - 1
-    earlier = series.window.rowsBetween(Window.unboundedPreceding, -1)
+    inside, is_last = series.per(segment).so_far, step == length - 1
+    # Leading with the segment changes no order, but shows Spark that the rows are sorted already.
+    earlier = Series(series.keys, (segment, *series.order)).window.rowsBetween(Window.unboundedPreceding, -1)
     own_parts, totals = {}, {}
-    for name in [name for name in decays if name not in slower]:
+    for name, inflow in _inflows(rows, decays).items():
         rate, start, own = decays[name].rate, decays[name].start, F.col(name)
         arrival = F.when(row < start, start).otherwise(step)
-        scaled = F.sum(inflows[name] * F.pow(rate, middle - arrival)).over(inside)
+        scaled = F.sum(inflow * F.pow(rate, middle - arrival)).over(inside)
         own_parts[name] = scaled * F.pow(rate, step - middle)
         inherited = F.last(F.when(is_last, own), ignorenulls=True).over(earlier)
         totals[name] = F.when(row >= start, own + or_zero(inherited * F.pow(rate, step + 1)))
-    segmented = rows.withColumn("segment", F.floor(row / length))
-    result = segmented.withColumns(own_parts).withColumns(totals | plain).drop("segment")
-    return with_decays(result, series, slower) if slower else result
+    return rows.withColumns(own_parts).withColumns(totals)

@@ -68,7 +68,7 @@ def macd_per_tick(raw: DataFrame) -> DataFrame:
     in their starting value, so adding the decayed difference to the true start corrects them.
     """
     ticks = priced_ticks(raw)
-    blocks = Blocks.plan(ticks, TICKS)
+    blocks = Blocks.plan(ticks, TICKS, total=raw.count())
     price, block = F.col("price"), blocks.within
     # Repeats fall into the same block, so the windows' shuffle also serves to drop them.
     distinct = blocks.assign(ticks).repartition(*block.keys).distinct()
@@ -133,7 +133,7 @@ def tick_tail_risk(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
     The sketch's rank error is at most 1 / ``accuracy`` of a market's returns.
     """
     ticks = priced_ticks(raw)
-    blocks = Blocks.plan(ticks, TICKS)
+    blocks = Blocks.plan(ticks, TICKS, total=raw.count())
     returns = (
         blocks.with_previous(ticks.distinct(), "price")
         .select(*blocks.within.keys, relative_change("price", "previous.price").alias("ret"))

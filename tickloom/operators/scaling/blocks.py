@@ -61,12 +61,13 @@ class Blocks:
     key_hashes: tuple[int, ...] = ()
 
     @classmethod
-    def plan(cls, rows: DataFrame, series: Series, size: int | None = None) -> "Blocks":
+    def plan(cls, rows: DataFrame, series: Series, size: int | None = None, total: int | None = None) -> "Blocks":
         """Choose cuts about ``size`` rows apart; by default, a fraction of an average shuffle partition.
 
-        This reads only the key and order columns and shuffles only a few probes per block.
+        This reads only the key and order columns and shuffles only a few probes per block. An upper
+        bound on the rows as ``total`` saves counting them; that of an unfiltered table reads no column.
         """
-        spark, total = rows.sparkSession, rows.count()
+        spark, total = rows.sparkSession, rows.count() if total is None else total
         size = size or max(smallest_block(spark), total // (_BLOCKS_PER_PARTITION * shuffle_partitions(spark)))
         if total <= size:
             return cls(series)
