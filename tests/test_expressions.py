@@ -39,6 +39,20 @@ def test_smoothing_stays_exact_across_segments_of_any_speed(spark):
     assert_rows(actual.toArrow(), zip(range(9000), *expected))
 
 
+@pytest.mark.parametrize("spans", [(12, 26), (2, 400), (400, 2)])
+def test_a_step_smooths_the_result_of_the_one_before(spark, spans):
+    values = [2 + (n * n % 97) / 97 for n in range(9000)]
+    inner, outer = spans
+    steps = (
+        {"once": seeded_average(F.col("x"), ema_rate(inner), 1, 0)},
+        {"twice": seeded_average(F.col("once"), ema_rate(outer), 1, 0)},
+    )
+    actual = with_decays(numbered(spark, values), NUMBERED, *steps)
+    expected = smoothed(smoothed(values, 0, 1, 2 / (inner + 1)), 0, 1, 2 / (outer + 1))
+    assert actual.columns == ["key", "bar_no", "x", "once", "twice"]
+    assert_rows(actual.select("bar_no", "twice").toArrow(), enumerate(expected))
+
+
 @pytest.mark.parametrize("length", [1, 7, 36, 101])
 def test_long_means_forget_wild_and_missing_values(spark, length):
     values = [1e18, None] + [n * n % 13 / 7 for n in range(150)] + [None] + [1.0] * 110
@@ -69,6 +83,11 @@ def test_order_sizes(spark):
     assert tuple(spark.range(1).select(*sizes).first()) == (2, 4, 2, 2, 10, 10)
 
 
+def test_a_literal_cap_limits_units_and_not_their_worth(spark):
+    sizes = [size_by_stop(F.lit(100.0), F.lit(stop), 10_000.0, literal_cap=True) for stop in (98.0, 99.99, 100.0)]
+    assert tuple(spark.range(1).select(*sizes).first()) == (50, 1000, 1000)
+
+
 def test_days_and_weeks_are_utc_in_any_session_zone(spark):
     late_sunday = F.lit("2023-01-01 23:59:59.999999Z").cast("timestamp")
     row = spark.range(1).select(

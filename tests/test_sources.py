@@ -3,14 +3,17 @@
 import json
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.compare import rows_scanned, tuples
+from tests.compare import assert_rows, rows_scanned, tuples
 from tests.plain.data import EPOCH, HOUR
 from tickloom.plans import ingest
 from tickloom.plans.inputs import Inputs
 from tickloom.session import SETTINGS, TIMESTAMP_SETTING
 from tickloom.sources import feeds
+from tickloom.sources.formats import CSV, JSON, PARQUET
 from tickloom.sources.store import KeyedTable, Table, among, since
+from tickloom.sources.tables import read_table, stream_table
 from tickloom.sources.trade_report import report_orders, trade_report
 
 
@@ -175,3 +178,25 @@ def test_a_configuration_file_is_resolved_against_the_bars(spark, tables, tmp_pa
     shown = resolved.select("symbol", "start_weight", "bar_count", "status", "max_var")
     assert content(shown) == [("SHORT", 0.5, 3, "ok", None), ("short", 0.5, 0, "no_data", None)]
     assert stored(spark, tmp_path, "unusable", "reason") == ["no_symbols"]
+
+
+def drained(stream, folder):
+    writer = stream.writeStream.trigger(availableNow=True)
+    writer.start(f"{folder}/rows", "parquet", checkpointLocation=f"{folder}/progress").awaitTermination()
+    return stream.sparkSession.read.parquet(f"{folder}/rows").toArrow()
+
+
+@pytest.mark.parametrize("source", [PARQUET, CSV, JSON], ids=lambda source: source.name)
+def test_a_stream_reads_the_same_rows_from_any_format(spark, tables, tmp_path, source):
+    trades = read_table(spark, tables.folder, "bot_trades")
+    source.write(trades, f"{tmp_path}/inbox")
+    stream = stream_table(spark, f"{tmp_path}/inbox", "bot_trades", source)
+    assert_rows(drained(stream, tmp_path), tuples(trades.toArrow()))
+
+
+def test_an_unreadable_record_stops_a_stream(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    # Deliberately cut off; made up for the test.
+    (tmp_path / "inbox" / "ticks.json").write_text('{"tick_id": 1, "venue": "v')
+    with pytest.raises(StreamingQueryException, match="ticks.json"):
+        drained(stream_table(spark, f"{tmp_path}/inbox", "ticks", JSON), tmp_path)

@@ -28,11 +28,14 @@ def by_side(values: dict[str, float]) -> Column:
 
 
 def size_by_stop(
-    price: Column, stop: Column, balance: float, risk: float = 0.01, max_share: float = 0.1
+    price: Column, stop: Column, balance: float, risk: float = 0.01, max_share: float = 0.1, literal_cap: bool = False
 ) -> Column:
-    """Units that lose ``risk`` of the balance at the stop, worth at most ``max_share`` of it."""
-    at_risk = F.try_divide(F.lit(balance * risk), F.abs(price - stop))
-    return F.when(stop.isNotNull(), F.least(at_risk, balance * max_share / price))
+    """Units that lose ``risk`` of the balance at the stop, worth at most ``max_share`` of it.
+
+    With ``literal_cap`` that share of the balance limits the number of units, whatever they cost.
+    """
+    at_risk, cap = F.try_divide(F.lit(balance * risk), F.abs(price - stop)), F.lit(balance * max_share)
+    return F.when(stop.isNotNull(), F.least(at_risk, cap if literal_cap else cap / price))
 
 
 def size_by_volatility(budget: Column, volatility: Column, price: Column, limit: Column) -> Column:

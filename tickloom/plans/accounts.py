@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.orders import STARTING_BALANCE
+from tickloom.functions.times import timeframe_ms
 from tickloom.operators import alerts
 from tickloom.operators.accounts import bot_trades, guards, ledger, milestones, paper_session
 from tickloom.operators.accounts.exits import first_exits
@@ -159,15 +160,22 @@ def daily_loss_history(
 
 
 def circuit_breaker_history(
-    spark: SparkSession, data_dir: str, *, max_move: float = 0.1, pause_seconds: int = 3600
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_move: float = 0.1,
+    pause_seconds: int = 3600,
+    timeframe: str | None = None,
 ) -> DataFrame:
     """Every pause that the circuit breaker would have imposed on the recorded trades.
 
-    The table of ``stream_circuit_breaker`` in one pass, for trying other settings on history.
+    The table of ``stream_circuit_breaker`` in one pass, for trying other settings on history. With a
+    ``timeframe`` such as ``4h``, prices are checked at the close of those bars instead of every hour.
     """
     data = Inputs(spark, data_dir)
     linked, latest = bot_trades.with_profit(data.bot_trades()), bot_trades.latest_trades(data.bot_trades())
-    breaches = guards.price_breaches(linked, latest, data.market_bars(), max_move)
+    bar_seconds = timeframe_ms(timeframe) // 1000 if timeframe else guards.BAR_SECONDS
+    breaches = guards.price_breaches(linked, latest, data.market_bars(timeframe=timeframe), max_move, bar_seconds)
     return guards.trading_pauses(breaches, pause_seconds)
 
 

@@ -22,17 +22,23 @@ class FileFormat:
     def read(self, spark: SparkSession, schema: StructType | str | None, *paths: str) -> DataFrame:
         """The rows of the given files or folders."""
         roots = [[path] for path in paths] if self.folder_per else [list(paths)]
-        rows = union_all(spark.read.load(root, self.name, schema, **self.options) for root in roots)
-        if self.name != "csv":
-            return rows
-        # CSV reads an empty text as null, but a venue or symbol is never null.
-        return rows.fillna("", [name for name in ("venue", "symbol") if name in rows.columns])
+        return self._with_names(union_all(spark.read.load(root, self.name, schema, **self.options) for root in roots))
+
+    def read_stream(self, spark: SparkSession, schema: StructType | str, inbox: str) -> DataFrame:
+        """The rows of the files that arrive in ``inbox``. A record that does not fit stops the stream."""
+        return self._with_names(spark.readStream.load(inbox, self.name, schema, mode="FAILFAST", **self.options))
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write a new folder and mark it finished. An existing one is an error, never overwritten."""
         marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         marked.save(path, self.name, "errorifexists", self.folder_per, **self.options)
 
+    def _with_names(self, rows: DataFrame) -> DataFrame:
+        """CSV reads an empty text as null, but a venue or symbol is never null."""
+        if self.name != "csv":
+            return rows
+        return rows.fillna("", [name for name in ("venue", "symbol") if name in rows.columns])
+
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]", "timeZone": "UTC"}
 _EXACT_CSV = {

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.sources.formats import PARQUET, FileFormat
+
 _PRICES = "open_price double, high_price double, low_price double, close_price double"
 
 SCORES_TYPE = "struct<positive: double, negative: double, neutral: double>"
@@ -48,6 +50,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
-    """The raw rows of table ``name`` as a stream of the Parquet files that arrive in ``inbox``."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(inbox)
+def stream_table(spark: SparkSession, inbox: str, name: str, source: FileFormat = PARQUET) -> DataFrame:
+    """The raw rows of table ``name`` as a stream of the Parquet, CSV or JSON files that arrive in ``inbox``."""
+    return source.read_stream(spark, SCHEMAS[name], inbox)
