@@ -1,25 +1,9 @@
 import re
 from collections import Counter
 
-from tests.llm.corpus import ODD_ROWS, frame, prose, unordered, with_clashes, write_folder
+from tests.llm.corpus import JUNK, ODD_ROWS, frame, prose, unordered, with_clashes, write_folder
 from tickloom.llm import jobs, quality
 
-# Deliberately corrupted texts, made up for the test.
-JUNK = {
-    "too_short": prose(1, 49),
-    "repetitive": (prose(2, 30) + " ") * 4,
-    "symbol_heavy": prose(3, 80).replace(" ", " | "),
-    "odd_word_length": prose(4, 900).replace(" ", ""),
-    "few_letter_words": " ".join(map(str, range(1000, 1100))),
-    "shouting": prose(5, 80).upper(),
-    "duplicate_line_text": prose(6, 60) + ("\n" + "z" * 200) * 5,
-    "broken_encoding": prose(7, 80).replace("a", "�").replace("o", "�"),
-    "duplicate_lines": prose(8, 72) + "\nmenu" * 6,
-    "bullet_list": "- " + prose(9, 80).replace("\n", "\n- "),
-    "teasers": prose(10, 80).replace("\n", "...\n"),
-    "too_long": prose(11, 100_001),
-}
-
 
 def measured(doc_id, text, *_):
     text = text or ""
