@@ -56,8 +56,8 @@ def frame(spark, rows, partitions=3):
 
 
 def with_clashes(docs, *names):
-    """Extra columns named like results or working columns, and one with a dot in its name."""
-    return docs.selectExpr("*", *(f"'mine' AS `{name}`" for name in (*names, "row", "a.b")))
+    """Extra columns named like results or working columns, and one with a dot and a backtick in its name."""
+    return docs.selectExpr("*", *(f"'mine' AS `{name}`" for name in (*names, "row", "a.``b")))
 
 
 def write_folder(spark, folder, rows):

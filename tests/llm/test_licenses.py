@@ -61,5 +61,5 @@ def test_phrases_equal_plain_loops(spark, tmp_path):
 
 def test_clashing_columns_and_empty_table(spark):
     (row,) = licenses.scan(with_clashes(frame(spark, [(1, "é MIT license")]), "score", "detections")).collect()
-    assert (row.licenses, row.score, row.detections[0].start, row["a.b"]) == (["mit"], 0.7, 3, "mine")
+    assert (row.licenses, row.score, row.detections[0].start, row["a.`b"]) == (["mit"], 0.7, 3, "mine")
     assert licenses.scan(frame(spark, [])).isEmpty()

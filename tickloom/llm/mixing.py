@@ -90,7 +90,7 @@ def allocate(docs: DataFrame, recipe: Recipe) -> DataFrame:
     on the rows and the seed, not on their partitioning. More than ``MAX_SOURCES`` sources are an error.
     """
     results = ["size", "source_size", "target", "pieces"]
-    placed = _place(docs, docs.drop(*results).columns, recipe)
+    placed = _place(docs.drop(*results), recipe)
     pieces = F.flatten(F.transform("laps", _pieces))
     taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda words, piece: words + piece.n_words)
     return placed.withColumn("pieces", pieces).select("row.*", *results).withColumn("taken", taken)
@@ -101,7 +101,7 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Texts are whole, but for the two per source in which its first block begins and its last one ends.
     """
-    laps = _place(docs, docs.columns, recipe).select("*", F.explode("laps").alias("lap"))
+    laps = _place(docs, recipe).select("*", F.explode("laps").alias("lap"))
     first = F.greatest(-F.col("lap"), F.lit(0))
     length = F.least("size", F.element_at("bounds", -1) - F.col("lap")) - first
     words = F.regexp_extract_all("row.text", F.lit(WORD_WITH_SPACE), 0)
@@ -110,7 +110,7 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return laps.where(length > 0).select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _place(docs: DataFrame, carried: list[str], recipe: Recipe) -> DataFrame:
+def _place(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Rows with their source's plan and ``laps``: per turn of the tape, the words selected before them.
 
     Tape positions are summed in two levels, within hash ranges and over them, which splits a hot source.
@@ -118,7 +118,7 @@ def _place(docs: DataFrame, carried: list[str], recipe: Recipe) -> DataFrame:
     spark = docs.sparkSession
     draw = F.xxhash64(F.lit(recipe.seed), "doc_id", "text")
     rows = docs.select(
-        F.struct(*(f"`{name}`" for name in carried)).alias("row"),
+        F.struct("*").alias("row"),
         # A source as a key that is never null, so that the join and the window below share one shuffle.
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")).alias("tape"),
         F.shiftrightunsigned(draw, 64 - (4 * shuffle_partitions(spark)).bit_length()).alias("stretch"),

@@ -41,7 +41,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     its own result. A null id counts as the largest, a null text as empty; texts shorter than the window
     stay whole. Columns named like a result are replaced.
     """
-    rows = _with_spans(docs, docs.drop("removed", "kept").columns, window)
+    rows = _with_spans(docs.drop("removed", "kept"), window)
     return rows.select("row.*", "removed", _kept_bytes().alias("kept"))
 
 
@@ -52,18 +52,18 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     untouched = F.size("removed") == 0
     text = F.when(untouched, F.col("row.text")).otherwise(_kept_bytes(whole_characters=True).cast("string"))
-    rows = _with_spans(docs, docs.columns, window).withColumn("row", F.col("row").withField("text", text))
+    rows = _with_spans(docs, window).withColumn("row", F.col("row").withField("text", text))
     return rows.where(untouched | F.col("row.text").rlike(r"\S")).select("row.*")
 
 
-def _with_spans(docs: DataFrame, carried: list[str], window: int) -> DataFrame:
+def _with_spans(docs: DataFrame, window: int) -> DataFrame:
     if window < SHORTEST_WINDOW:
         raise ValueError(f"the window must have at least {SHORTEST_WINDOW} bytes")
     key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"), F.xxhash64("text").alias("key")]
     texts = docs.select(*key, "text").where(F.octet_length("text") >= window)
     with scratch(docs.sparkSession, "repeats") as store:
         spans = store_result(_repeated_spans(texts, window, store), "repeated-spans")
-    rows = docs.select(*key, F.struct(*(f"`{name}`" for name in carried)).alias("row"))
+    rows = docs.select(*key, F.struct("*").alias("row"))
     return rows.join(spans, ["id", "key"], "left").select("row", F.coalesce("spans", F.array()).alias("removed"))
 
 
