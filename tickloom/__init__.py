@@ -1,3 +1,10 @@
 """Market-data analytics on Spark: bars, indicators, backtests, portfolios, risk and live jobs."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Task functions travel with their helpers, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,18 +5,13 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import tickloom
 from tickloom.functions.series import Series
 from tickloom.session import shuffle_partitions
 
-# Task functions travel with their helpers, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(tickloom)
-
 Columns = Mapping[str, Any]
 
 
