@@ -14,6 +14,9 @@ from tickloom.llm import jobs, pieces
 TEXTS = st.lists(st.text("ae the\n\t▁ﬁ①Ａ́̈¨　​\x00\x01ｶﾞ각😀", max_size=12), min_size=1)
 # Fields appended to a model file override its own: trim spaces; no dummy space; the space as suffix.
 TRIM, NO_DUMMY, SUFFIX = b"\x1a\x02\x20\x01", b"\x1a\x02\x18\x00", b"\x12\x03\xc0\x01\x01"
+# Made-up user-defined symbols that the character map would change, and their pieces for a model file.
+SYMBOLS = ["<ﬁ>", "<ﬁ>①", "①Ａ", "<e"]
+SYMBOL_PIECES = b"".join(b"\x0a%c\x0a%c%b\x18\x04" % (len(raw) + 4, len(raw), raw) for raw in map(str.encode, SYMBOLS))
 
 
 @cache
@@ -25,16 +28,26 @@ def variant(mapped, overrides):
     return pieces.PieceModel(model), SentencePieceProcessor(model_proto=model)
 
 
+def assert_like_library(ours, library, texts):
+    for text, row in zip(texts, pa.table(ours.encode(pa.array(texts))).to_pylist(), strict=True):
+        expected = library.encode_as_offset_mapping(text.encode())
+        assert row["ids"] == library.encode(text)
+        assert list(zip(row["starts"], row["ends"], strict=True)) == expected["offsets"]
+
+
 @pytest.mark.parametrize("overrides", [b"", TRIM, NO_DUMMY, SUFFIX], ids=["plain", "trim", "no dummy", "suffix"])
 @pytest.mark.parametrize("mapped", [False, True])
 @settings(deadline=None, derandomize=True)
 @given(TEXTS)
 def test_ids_and_spans_equal_the_librarys(mapped, overrides, texts):
-    ours, library = variant(mapped, overrides)
-    for text, row in zip(texts, pa.table(ours.encode(pa.array(texts))).to_pylist(), strict=True):
-        expected = library.encode_as_offset_mapping(text.encode())
-        assert row["ids"] == library.encode(text)
-        assert list(zip(row["starts"], row["ends"], strict=True)) == expected["offsets"]
+    assert_like_library(*variant(mapped, overrides), texts)
+
+
+@pytest.mark.parametrize("mapped", [False, True])
+@settings(deadline=None, derandomize=True)
+@given(st.lists(st.lists(st.sampled_from([*SYMBOLS, *"<ﬁ>①Ａe \u0301"]), max_size=8).map("".join), min_size=1))
+def test_user_defined_symbols_are_not_normalised(mapped, texts):
+    assert_like_library(*variant(mapped, SYMBOL_PIECES), texts)
 
 
 def test_digests_of_odd_rows(spark, tmp_path):

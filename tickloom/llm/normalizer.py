@@ -1,5 +1,6 @@
 """SentencePiece text normalisation that records where every normalised byte came from."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,18 @@ class Aligned:
         """Each byte as many ``times`` as given, which may be none."""
         return Aligned(self.data.repeat(times), offsets_of(times)[self.offsets], self.sources.repeat(times))
 
+    def room(self, places: np.ndarray) -> np.ndarray:
+        """The number of bytes from each place to the end of its text."""
+        return self.offsets[np.searchsorted(self.offsets, places, "right")] - places
+
+    def find(self, wanted: bytes) -> np.ndarray:
+        """Every place at which ``wanted`` stands within one text."""
+        places = np.flatnonzero(self.data == wanted[0])
+        places = places[self.room(places) >= len(wanted)]
+        for shift, byte in enumerate(wanted):
+            places = places[self.data[places + shift] == byte]
+        return places
+
     def insert_spaces(self, into: np.ndarray, places: np.ndarray, sources: np.ndarray) -> "Aligned":
         """A space, at its place and with its source, in each text flagged by ``into``."""
         data = np.insert(self.data, places[into], SPACE)
@@ -29,18 +42,28 @@ class Aligned:
 
 
 class CharacterMap:
-    """A compiled character map: a double-array trie over bytes, whose values point to replacements."""
+    """A compiled character map: a double-array trie over bytes, whose values point to replacements.
+
+    The model's user-defined ``symbols`` go before every rule and stand for themselves.
+    """
 
-    def __init__(self, compiled: bytes):
+    def __init__(self, compiled: bytes, symbols: Iterable[bytes] = ()):
         trie_end = 4 + int.from_bytes(compiled[:4], "little")
         self._units = units = np.frombuffer(compiled[4:trie_end], "<u4").astype(np.int64)
         self._children = np.arange(len(units)) ^ (units >> 10 << ((units & 0x200) >> 6))
-        self._replacements = np.frombuffer(compiled[trie_end:], np.uint8)
+        replacements, self._symbols = bytearray(compiled[trie_end:]), {}
+        for symbol in sorted(symbols, key=len):
+            self._symbols[symbol] = len(replacements)
+            replacements += symbol + b"\0"
+        self._replacements = np.frombuffer(replacements, np.uint8)
         self._terminators = np.flatnonzero(self._replacements == 0)
 
     def apply(self, texts: Aligned) -> tuple[Aligned, np.ndarray]:
         """From left to right, replace the longest prefix that has a rule. Also tells where text was deleted."""
         matched, values = self._longest_matches(texts)
+        for symbol, value in self._symbols.items():
+            places = texts.find(symbol)
+            matched[places], values[places] = len(symbol), value
         starts = _leftmost(np.flatnonzero(matched), matched)
         values = values[starts]
         lengths = self._terminators[np.searchsorted(self._terminators, values)] - values
@@ -55,7 +78,7 @@ class CharacterMap:
         """Per byte, the length and value of the longest rule from there. All characters descend at once."""
         matched, values = np.zeros((2, len(texts.data)), np.int32)
         starts = np.flatnonzero(texts.data & 0xC0 != 0x80)
-        room = texts.offsets[np.searchsorted(texts.offsets, starts, "right")] - starts
+        room = texts.room(starts)
         nodes, depth = np.zeros(len(starts), np.int64), 0
         while len(starts):
             labels, depth = texts.data[starts + depth], depth + 1

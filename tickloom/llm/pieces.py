@@ -3,7 +3,7 @@
 Texts are normalised here, with alignment; the library then only segments the normalised text.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from io import BytesIO
 from pathlib import Path
@@ -17,10 +17,13 @@ from tickloom.llm.arrays import binary_array, flat_bytes, flat_lists, list_array
 from tickloom.llm.batches import Columns, annotate, per_worker
 from tickloom.llm.normalizer import CharacterMap, Normalizer
 
-# Field numbers of the model file, a protocol buffer: of the model, its trainer and its normaliser.
-TRAINER, NORMALIZER, SELF_TEST = 2, 3, 4
+# Field numbers of the model file, a protocol buffer: of the model, a piece, the trainer and the normaliser.
+PIECE, TRAINER, NORMALIZER, SELF_TEST = 1, 2, 3, 4
+PIECE_TEXT, PIECE_TYPE = 1, 3
 SPACE_AS_SUFFIX = 24
 CHARACTER_MAP, ADD_DUMMY_PREFIX, REMOVE_EXTRA_SPACES, ESCAPE_SPACES = 2, 3, 4, 5
+# The type of a piece that is neither normalised nor split.
+USER_DEFINED = 4
 # A normaliser field with an empty map and the three switches off.
 NO_NORMALIZER = bytes([0x1A, 8, 0x12, 0, 0x18, 0, 0x20, 0, 0x28, 0])
 
@@ -59,8 +62,9 @@ class PieceModel:
             {key: value for key, value, _ in _fields(b"".join(body for key, body, _ in parts if key == part))}
             for part in (TRAINER, NORMALIZER)
         )
+        symbols = _user_symbols(body for key, body, _ in parts if key == PIECE)
         self._normalizer = Normalizer(
-            characters=CharacterMap(settings[CHARACTER_MAP]) if settings.get(CHARACTER_MAP) else None,
+            characters=CharacterMap(settings[CHARACTER_MAP], symbols) if settings.get(CHARACTER_MAP) else None,
             add_dummy_space=bool(settings.get(ADD_DUMMY_PREFIX, 1)),
             remove_extra_spaces=bool(settings.get(REMOVE_EXTRA_SPACES, 1)),
             escape_spaces=bool(settings.get(ESCAPE_SPACES, 1)),
@@ -102,6 +106,13 @@ def _shared_model(spark: SparkSession, model_file: str) -> Callable[[], PieceMod
     return per_worker(spark, partial(PieceModel, Path(model_file).read_bytes()))
 
 
+def _user_symbols(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    for piece in pieces:
+        fields = {key: value for key, value, _ in _fields(piece)}
+        if fields.get(PIECE_TYPE) == USER_DEFINED:
+            yield fields[PIECE_TEXT]
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes, bytes]]:
     """The number, the value and the encoded form of each field of a protocol buffer."""
     stream = BytesIO(message)
