@@ -15,6 +15,7 @@ from tickloom.sources.formats import CSV, JSON, PARQUET
 from tickloom.sources.store import KeyedTable, Table, among, since
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.sources.trade_report import report_orders, trade_report
+from tickloom.streaming.markets import BAR_KEY, keep_hourly_bars
 
 
 def frame(spark, *rows):
@@ -200,3 +201,29 @@ def test_an_unreadable_record_stops_a_stream(spark, tmp_path):
     (tmp_path / "inbox" / "ticks.json").write_text('{"tick_id": 1, "venue": "v')
     with pytest.raises(StreamingQueryException, match="ticks.json"):
         drained(stream_table(spark, f"{tmp_path}/inbox", "ticks", JSON), tmp_path)
+
+
+# Made up for the test: two sound ticks around one that is deliberately cut off and one without a time.
+DAMAGED_TICKS = {
+    "csv": ["1,v,s,5,10.0,1.0", '2,"v', "3,v,s,,99.0,1.0", "4,v,s,9,12.0,1.0"],
+    "json": [
+        '{"tick_id": 1, "venue": "v", "symbol": "s", "tick_ms": 5, "price": 10.0}',
+        '{"tick_id": 2, "venue": "v',
+        '{"tick_id": 3, "venue": "v", "symbol": "s", "price": 99.0}',
+        '{"tick_id": 4, "venue": "v", "symbol": "s", "tick_ms": 9, "price": 12.0}',
+    ],
+}
+
+
+@pytest.mark.parametrize("source", [CSV, JSON], ids=lambda source: source.name)
+def test_a_stream_of_records_sets_the_unreadable_ones_aside_and_goes_on(spark, tmp_path, source):
+    header = ["tick_id,venue,symbol,tick_ms,price,amount"] if source is CSV else []
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "ticks").write_text("\n".join(header + DAMAGED_TICKS[source.name]))
+    ticks = feeds.stream_records(spark, f"{tmp_path}/inbox", "ticks", source)
+    keep_hourly_bars(ticks, str(tmp_path)).trigger(availableNow=True).start().awaitTermination()
+    (bar,) = KeyedTable(spark, f"{tmp_path}/bars", BAR_KEY).read().collect()
+    assert (bar.open_price, bar.high_price, bar.tick_count) == (10.0, 12.0, 2)
+    set_aside = {row.record for row in Table(spark, f"{tmp_path}/unreadable").read().collect()}
+    (timeless,) = set_aside - {DAMAGED_TICKS[source.name][1]}
+    assert len(set_aside) == 2 and json.loads(timeless)["tick_id"] == 3

@@ -19,10 +19,21 @@ NEWS_RESPONSE = f"""symbol string, articles array<struct<
 CANDLE_RESPONSE = """
     poll_id bigint, venue string, symbol string, fetched_at timestamp, rows array<array<double>>"""
 
+# A streamed row needs those of these columns that its table has; no job could place it otherwise.
+_PLACING = {
+    *("tick_id", "row_id", "order_id", "trade_id", "report_id", "article_id"),
+    *("account_id", "portfolio_id", "venue", "symbol"),
+    *("tick_ms", "open_ms", "bar_date", "placed_at", "traded_at", "reported_at"),
+}
+
+
+def _lenient(source: FileFormat, **options: str) -> FileFormat:
+    kept = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unreadable"}
+    return FileFormat(source.name, {**source.options, **options, **kept})
+
 
 def _read(spark: SparkSession, source: FileFormat, schema: str, path: str, **options: str) -> DataFrame:
-    options = {**source.options, **options, "columnNameOfCorruptRecord": "unreadable"}
-    return FileFormat(source.name, options).read(spark, f"{schema}, unreadable string", path)
+    return _lenient(source, **options).read(spark, f"{schema}, unreadable string", path)
 
 
 def _requiring(rows: DataFrame, *names: str) -> DataFrame:
@@ -32,6 +43,19 @@ def _requiring(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumn("unreadable", F.coalesce("unreadable", as_text))
 
 
+def stream_records(
+    spark: SparkSession, inbox: str, table: str, source: FileFormat, multiline: bool = False
+) -> DataFrame:
+    """The CSV or JSON files that arrive in ``inbox``, as a stream of ``table`` that no bad record stops.
+
+    A streaming job stores such records in its table ``unreadable``. ``multiline`` lets a record span
+    lines, at the price of one task per file.
+    """
+    lenient = _lenient(source, multiLine=str(multiline).lower())
+    rows = lenient.read_stream(spark, f"{SCHEMAS[table]}, unreadable string", inbox)
+    return _requiring(rows, *(name for name in rows.columns if name in _PLACING))
+
+
 def read_stock_bar_files(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """CSV files with a header and the columns of ``stock_bars``.
 

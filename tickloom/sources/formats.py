@@ -25,8 +25,9 @@ class FileFormat:
         return self._with_names(union_all(spark.read.load(root, self.name, schema, **self.options) for root in roots))
 
     def read_stream(self, spark: SparkSession, schema: StructType | str, inbox: str) -> DataFrame:
-        """The rows of the files that arrive in ``inbox``. A record that does not fit stops the stream."""
-        return self._with_names(spark.readStream.load(inbox, self.name, schema, mode="FAILFAST", **self.options))
+        """The rows of the files that arrive in ``inbox``. By default a record that does not fit is an error."""
+        options = {"mode": "FAILFAST", **self.options}
+        return self._with_names(spark.readStream.load(inbox, self.name, schema, **options))
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write a new folder and mark it finished. An existing one is an error, never overwritten."""

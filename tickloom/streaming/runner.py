@@ -24,18 +24,32 @@ def on_each_batch(folder: str, handle: Callable[..., None], *streams: DataFrame)
     Spark repeats a batch under the same label after a failure, and stored tables ignore a label
     that they have seen, which together gives exactly-once results. The streams themselves hold no state.
     A batch is checkpointed while it is handled, so using it many times reads the source once.
+    Records that a stream marks as ``unreadable`` go to the table of that name instead of to ``handle``.
     """
     names = [f"input_{number}" for number in range(len(streams))]
     merged = union_all(s.select(F.struct("*").alias(name)) for s, name in zip(streams, names))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch)
+        rows, label = materialize(batch), f"batch-{batch_id}"
         inputs = [rows.where(F.col(name).isNotNull()).select(f"{name}.*") for name in names]
-        handle(f"batch-{batch_id}", *inputs)
+        handle(label, *_set_aside_unreadable(inputs, folder, label))
 
     return merged.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/checkpoint")
 
 
+def _set_aside_unreadable(inputs: list[DataFrame], folder: str, label: str) -> list[DataFrame]:
+    """Store each unreadable ``record`` with the position of its ``stream``, and return the other rows."""
+    readable, rejected = [], []
+    for number, rows in enumerate(inputs):
+        if "unreadable" in rows.columns:
+            rejected.append(rows.select(F.lit(number).alias("stream"), F.col("unreadable").alias("record")).dropna())
+            rows = rows.where(F.isnull("unreadable")).drop("unreadable")
+        readable.append(rows)
+    if rejected:
+        Table(inputs[0].sparkSession, f"{folder}/unreadable").append(union_all(rejected), label)
+    return readable
+
+
 def replay(
     job: StreamJob, folder: str, recordings: Mapping[str, tuple[DataFrame, Column]], deliveries: int
 ) -> None:
