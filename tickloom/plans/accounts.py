@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.orders import STARTING_BALANCE
-from tickloom.functions.times import timeframe_ms
 from tickloom.operators import alerts
 from tickloom.operators.accounts import bot_trades, guards, ledger, milestones, paper_session
 from tickloom.operators.accounts.exits import first_exits
@@ -174,7 +173,7 @@ def circuit_breaker_history(
     """
     data = Inputs(spark, data_dir)
     linked, latest = bot_trades.with_profit(data.bot_trades()), bot_trades.latest_trades(data.bot_trades())
-    bar_seconds = timeframe_ms(timeframe) // 1000 if timeframe else guards.BAR_SECONDS
+    bar_seconds = guards.bar_length(timeframe)
     breaches = guards.price_breaches(linked, latest, data.market_bars(timeframe=timeframe), max_move, bar_seconds)
     return guards.trading_pauses(breaches, pause_seconds)
 

@@ -1,5 +1,7 @@
 """Live crypto accounts: order screening, the paper ledger, loss limits, performance and pauses."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,7 +12,7 @@ from tickloom.functions.times import DAY_MS, HOUR_MS, period_start, plus_seconds
 from tickloom.operators.accounts import bot_trades, guards, ledger
 from tickloom.operators.accounts.ledger import ACCOUNT_MARKET
 from tickloom.operators.alerts import large_order_alerts, with_message
-from tickloom.operators.prices.bars import clean_candles, last_bars
+from tickloom.operators.prices.bars import clean_candles, coarsen, last_bars
 from tickloom.operators.scaling.joins import union_all
 from tickloom.session import concurrently, job_dir, materialize
 from tickloom.sources.store import KeyedTable, Table, among, since, within_spans
@@ -182,9 +184,21 @@ def _pauses(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/pauses", [*ACCOUNT_MARKET, "paused_at"])
 
 
-def keep_circuit_breaker(candles: DataFrame, trades: DataFrame, folder: str) -> DataStreamWriter:
-    """Recheck each market from its earliest changed bar or trade on, and keep the pauses current."""
-    spark = candles.sparkSession
+def keep_circuit_breaker(
+    candles: DataFrame,
+    trades: DataFrame,
+    folder: str,
+    *,
+    max_move: float = 0.1,
+    pause_seconds: int = 3600,
+    timeframe: str | None = None,
+) -> DataStreamWriter:
+    """Recheck each market from its earliest changed bar or trade on, and keep the pauses current.
+
+    With a ``timeframe``, candles are combined into such bars. An unfinished one is judged by its close so
+    far, and its pause is withdrawn if the price comes back.
+    """
+    spark, bar_seconds = candles.sparkSession, guards.bar_length(timeframe)
     history, pauses = TradeHistory(spark, folder), _pauses(spark, folder)
     bars = KeyedTable(spark, f"{folder}/bars", [*MARKET.keys, MARKET.time], "row_id")
     breaches = KeyedTable(spark, f"{folder}/breaches", [*ACCOUNT_MARKET, "checked_at"])
@@ -197,32 +211,45 @@ def keep_circuit_breaker(candles: DataFrame, trades: DataFrame, folder: str) ->
                 lambda: history.merge(bot_trades.usable_trades(raw_trades), label),
             ],
         )
-        ending_then = new_trades.withColumn(MARKET.time, plus_seconds("traded_at", -guards.BAR_SECONDS))
+        ending_then = new_trades.withColumn(MARKET.time, plus_seconds("traded_at", -bar_seconds))
         starts = materialize(first_times(union_all([new_bars, ending_then]), MARKET))
+        if timeframe:
+            starts = starts.withColumn(MARKET.time, period_start(F.unix_millis(MARKET.time), 1000 * bar_seconds))
+        changed = bars.read(since(starts, MARKET.time))
 
         def from_first_check(time: str) -> DataFrame:
-            return starts.select(*MARKET.keys, guards.bar_end().alias(time))
+            return starts.select(*MARKET.keys, guards.bar_end(bar_seconds).alias(time))
 
         markets = among(starts.select(*MARKET.keys))
         found = guards.price_breaches(
             history.trades.read(since(from_first_check("traded_at"), "traded_at")),
             history.latest.read(markets),
-            bars.read(since(starts, MARKET.time)),
+            coarsen(changed, 1000 * bar_seconds) if timeframe else changed,
+            max_move,
+            bar_seconds,
         )
         breaches.sync(found, since(from_first_check("checked_at"), "checked_at"), label)
-        pauses.sync(guards.trading_pauses(breaches.read(markets)), markets, label)
+        pauses.sync(guards.trading_pauses(breaches.read(markets), pause_seconds), markets, label)
 
     return on_each_batch(folder, handle, candles, trades)
 
 
 def stream_circuit_breaker(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_move: float = 0.1,
+    pause_seconds: int = 3600,
+    timeframe: str | None = None,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Pause an account in a market for an hour whenever the price is over 10% from its last trade.
 
-    Checked whenever a bar closes. One row per account, market and pause. Stores ``breaches`` and
-    ``pauses``.
+    Checked whenever a bar closes; the settings are those of ``circuit_breaker_history``. One row per
+    account, market and pause. Stores ``breaches`` and ``pauses``.
     """
     folder = job_dir(spark, "stream_circuit_breaker", output_dir)
-    replay_tables(keep_circuit_breaker, spark, data_dir, folder, deliveries, "candles", "bot_trades")
+    breaker = partial(keep_circuit_breaker, max_move=max_move, pause_seconds=pause_seconds, timeframe=timeframe)
+    replay_tables(breaker, spark, data_dir, folder, deliveries, "candles", "bot_trades")
     return _pauses(spark, folder).read()
