@@ -33,20 +33,26 @@ def reconstruct(events: DataFrame) -> DataFrame:
 
     In order of ``seq``, a delta appends its text; a message, edit or regeneration starts again from its
     own; and a deletion removes the message until one of those follows. An event delivered twice counts
-    once. Of events with equal ``seq``, deltas come last and texts decide; a null ``seq`` comes first.
+    once. Of events with equal ``seq``, deltas come last, then texts or roles decide; a null ``seq`` comes first.
     Null and unknown kinds are ignored, a null text is empty, the role is the last one given (else empty),
     null keys are keys like any other, and other columns are dropped. A conversation's log is split by
-    message, so a task holds the deltas of one message at a time, however long the conversation.
+    message, and a message's restarts are reduced to the last one before the shuffle. So a task holds only
+    the deltas of one message at a time, however long the conversation and however often it was edited.
     """
     known = events.where(F.col("kind").isin(MESSAGE, DELTA, EDIT, REGENERATE, DELETE))
-    event = F.struct("seq", (F.col("kind") == DELTA).alias("appends"), "text", "kind", "role")
-    logs = known.groupBy(MESSAGE_KEY).agg(F.sort_array(F.collect_set(event)).alias("log"))
-    restarts = F.transform("log", lambda entry, at: F.when(entry.appends, 0).otherwise(at))
-    live = logs.withColumn("live", F.slice("log", F.array_max(restarts) + 1, F.size("log")))
-    return live.where(F.col("live")[0].kind != DELETE).select(
+    appends = F.col("kind") == DELTA
+    order = ("seq", appends.alias("appends"))
+    event = F.struct(*order, "text", "kind")
+    logs = known.groupBy(MESSAGE_KEY).agg(
+        F.max(F.when(~appends, event)).alias("restart"),
+        F.sort_array(F.collect_set(F.when(appends, event))).alias("deltas"),
+        F.max(F.when(F.isnotnull("role"), F.struct(*order, "role"))).alias("speaker"),
+    )
+    live = F.filter("deltas", lambda delta: F.isnull("restart") | (delta > F.col("restart")))
+    return logs.where(~F.col("restart.kind").eqNullSafe(DELETE)).select(
         *MESSAGE_KEY,
-        F.coalesce(F.try_element_at(F.array_compact("log.role"), F.lit(-1)), F.lit("")).alias("role"),
-        F.array_join("live.text", "").alias("text"),
+        F.coalesce("speaker.role", F.lit("")).alias("role"),
+        F.concat_ws("", "restart.text", live.text).alias("text"),
     )
 
 
