@@ -3,6 +3,9 @@
 An event has a ``conv_id``, the ``turn`` and ``part`` that name its message and order it, a sequence
 number ``seq``, a ``kind``, a ``role`` and a ``text``. Everything here is DataFrame expressions.
 
+Every step groups within a conversation and a segment of its turns. A log that is partitioned by those two
+is therefore never shuffled again, and a very long conversation is still spread over many tasks.
+
 A turn is rendered as ``### role: text</turn>`` and a line break. A backslash is put before every
 backslash and inside every control string of a role or text, so the marks occur nowhere else and
 dropping those backslashes gives the original back.
@@ -16,6 +19,12 @@ OPEN, COLON, CLOSE = "### ", ": ", "</turn>\n"
 ESCAPED_IN_TEXT = r"\\|(?<=#)#|(?<=<)/(?=turn>)"
 ESCAPED_IN_ROLE = ESCAPED_IN_TEXT + "|(?<=:) "
 MESSAGE_KEY = ["conv_id", "turn", "part"]
+SEGMENT_TURNS = 256
+
+
+def segment_of_turn(segment_turns: int = SEGMENT_TURNS) -> Column:
+    """The number of the range of ``segment_turns`` turns that holds ``turn``; null turns form the last."""
+    return F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(2**63 - 1))
 
 
 def turns_as_events(turns: DataFrame) -> DataFrame:
@@ -24,8 +33,9 @@ def turns_as_events(turns: DataFrame) -> DataFrame:
     Rows that share a turn, repeated ones too, stay separate messages, in order of role and text.
     """
     texts = turns.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
-    ties = Window.partitionBy("conv_id", "turn").orderBy("role", "text")
-    return texts.withColumns({"part": F.row_number().over(ties), "seq": F.lit(0), "kind": F.lit(MESSAGE)})
+    segment = ("conv_id", segment_of_turn())
+    part = F.row_number().over(Window.partitionBy(*segment, "turn").orderBy("role", "text"))
+    return texts.repartition(*segment).withColumns({"part": part, "seq": F.lit(0), "kind": F.lit(MESSAGE)})
 
 
 def reconstruct(events: DataFrame) -> DataFrame:
@@ -36,14 +46,14 @@ def reconstruct(events: DataFrame) -> DataFrame:
     once. Of events with equal ``seq``, deltas come last, then texts or roles decide; a null ``seq`` comes first.
     Null and unknown kinds are ignored, a null text is empty, the role is the last one given (else empty),
     null keys are keys like any other, and other columns are dropped. A conversation's log is split by
-    message, and a message's restarts are reduced to the last one before the shuffle. So a task holds only
+    message, and a message's restarts are reduced to the last one as they are read. So a task holds only
     the deltas of one message at a time, however long the conversation and however often it was edited.
     """
     known = events.where(F.col("kind").isin(MESSAGE, DELTA, EDIT, REGENERATE, DELETE))
     appends = F.col("kind") == DELTA
     order = ("seq", appends.alias("appends"))
     event = F.struct(*order, "text", "kind")
-    logs = known.groupBy(MESSAGE_KEY).agg(
+    logs = known.groupBy(*MESSAGE_KEY, segment_of_turn()).agg(
         F.max(F.when(~appends, event)).alias("restart"),
         F.sort_array(F.collect_set(F.when(appends, event))).alias("deltas"),
         F.max(F.when(F.isnotnull("role"), F.struct(*order, "role"))).alias("speaker"),
@@ -56,7 +66,7 @@ def reconstruct(events: DataFrame) -> DataFrame:
     )
 
 
-def render(messages: DataFrame, trained_role: str = "assistant", segment_turns: int = 256) -> DataFrame:
+def render(messages: DataFrame, trained_role: str = "assistant", segment_turns: int = SEGMENT_TURNS) -> DataFrame:
     """Per ``conv_id`` and ``segment``, the ``formatted`` text and its loss mask ``loss_spans``.
 
     A segment holds ``segment_turns`` consecutive turn numbers, which keeps rows small however long a
@@ -67,7 +77,7 @@ def render(messages: DataFrame, trained_role: str = "assistant", segment_turns:
     body = _escape("text", ESCAPED_IN_TEXT)
     turns = messages.select(
         *MESSAGE_KEY,
-        F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(2**63 - 1)).alias("segment"),
+        segment_of_turn(segment_turns).alias("segment"),
         F.concat(head, body, F.lit(CLOSE)).alias("rendered"),
         F.when(F.col("role") == trained_role, F.length(body)).alias("length"),
     )

@@ -24,6 +24,7 @@ from tickloom.llm import (
 )
 from tickloom.llm.license_rules import Evidence
 from tickloom.llm.scratch import scratch
+from tickloom.operators.scaling.joins import shuffled
 from tickloom.session import job_dir
 
 PIECE_MODEL, BYTE_TOKENIZER = "piece_bpe_32k.model", "byte_bpe_50k.json"
@@ -73,18 +74,22 @@ def quality_verdicts(spark: SparkSession, data_dir: str, policy: quality.Policy
 def chat_digests(events: DataFrame) -> DataFrame:
     """Reconstruct and render a chat log, then read each conversation's turns and loss mask back.
 
-    Segments are parsed apart. Only the two strings to be digested are joined per conversation.
+    Segments are parsed apart, and one that is a whole conversation is digested where it lies. Of a longer
+    conversation, only the two strings to be digested are brought together.
     """
     turns = chat.parse_turns(F.col("formatted"))
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     loss = F.array_join(chat.masked_texts(F.col("formatted"), F.col("loss_spans")), "")
     segments = chat.render(chat.reconstruct(events)).withColumns({"turns": turns, "loss": loss})
+    first, last = F.min(chat.segment_of_turn()), F.max(chat.segment_of_turn())
+    extents = events.groupBy("conv_id").agg(first.alias("segment"), (first == last).alias("whole"))
+    marked = segments.join(shuffled(extents), ["conv_id", "segment"], "left").fillna(False, "whole")
 
     def digest(text: Column) -> Column:
-        ordered = F.sort_array(F.collect_list(F.struct("segment", text.alias("text"))))
-        return F.sha2(F.array_join(ordered.text, ""), 256)
+        parts = F.sort_array(F.collect_list(F.when(~F.col("whole"), F.struct("segment", text.alias("text")))))
+        return F.coalesce(F.max(F.when(F.col("whole"), F.sha2(text, 256))), F.sha2(F.array_join(parts.text, ""), 256))
 
-    return segments.groupBy("conv_id").agg(
+    return marked.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
         digest(F.array_join(lines, "")).alias("turns_sha256"),
         F.sum(F.length("loss")).alias("loss_chars"),
