@@ -3,7 +3,9 @@
 import json
 import os
 import string
+from abc import ABC, abstractmethod
 from array import array
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,46 @@ WORDS_PER_CALL = 4096
 ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 
 
-class TextEncoder:
+class WordEncoder(ABC):
+    """Cuts texts where no token can cross, and encodes each distinct part once."""
+
+    def __init__(self, capacity: int):
+        self._capacity = capacity
+        self._known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts and their offsets."""
+        data, offsets = flat_bytes(texts)
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[1:-1] = self._may_cut(data)
+        is_bound[offsets] = True
+        bounds = np.flatnonzero(is_bound)
+        words = binary_array(data, bounds).dictionary_encode()
+        packed = self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, starts = flat_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
+        return ids.view(np.int32), starts[np.searchsorted(bounds, offsets)] // 4
+
+    @abstractmethod
+    def _may_cut(self, data: np.ndarray) -> np.ndarray:
+        """For each byte but the first, whether the text before it and that from it on encode independently."""
+
+    @abstractmethod
+    def _encode_words(self, words: list[str]) -> Iterable[list[int]]:
+        """The ids of each word."""
+
+    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
+        packed = list(map(self._known.get, words))
+        missing = [at for at, ids in enumerate(packed) if ids is None]
+        for first in range(0, len(missing), WORDS_PER_CALL):
+            places = missing[first : first + WORDS_PER_CALL]
+            for at, ids in zip(places, self._encode_words([words[at].decode() for at in places])):
+                packed[at] = array("i", ids).tobytes()
+            if len(self._known) < self._capacity:
+                self._known.update((words[at], packed[at]) for at in places if len(words[at]) <= LONGEST_KEPT)
+        return packed
+
+
+class TextEncoder(WordEncoder):
     """A ``tokenizers`` definition, applied without special tokens, padding or truncation.
 
     The plain byte-level pre-tokenizer always splits where white space or punctuation follows a letter or
@@ -26,12 +67,12 @@ class TextEncoder:
     their words encoded apart. Any other tokenizer gets them whole.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, capacity: int = CAPACITY):
+        super().__init__(capacity)
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, parts = Tokenizer.from_str(definition), json.loads(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._known: dict[bytes, bytes] = {}
         self.largest_id = max(self._tokenizer.get_vocab().values())
         splitter, added = parts["pre_tokenizer"] or {}, parts["added_tokens"]
         is_plain = (
@@ -44,32 +85,15 @@ class TextEncoder:
         breaks = set(string.whitespace + string.punctuation).difference(*(token["content"] for token in added))
         self._breaks = "".join(breaks).encode() if is_plain else b""
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts and their offsets."""
-        data, offsets = flat_bytes(texts)
-        is_bound = np.zeros(len(data) + 1, bool)
+    def _may_cut(self, data: np.ndarray) -> np.ndarray:
         letter, blank, breaks = _ends_letter(data), is_among(data, WHITESPACE), is_among(data, self._breaks)
         mark = is_among(data, string.punctuation.encode())
-        is_bound[1:-1] = breaks[1:] & (letter[:-1] | mark[:-1] & blank[1:])
-        is_bound[1:-1] |= is_bound[:-2] & (data[:-1] == ord("\n")) & letter[1:]
-        is_bound[offsets] = True
-        bounds = np.flatnonzero(is_bound)
-        words = binary_array(data, bounds).dictionary_encode()
-        packed = self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, starts = flat_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
-        return ids.view(np.int32), starts[np.searchsorted(bounds, offsets)] // 4
+        cuts = breaks[1:] & (letter[:-1] | mark[:-1] & blank[1:])
+        cuts[1:] |= cuts[:-1] & (data[1:-1] == ord("\n")) & letter[2:]
+        return cuts
 
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[first : first + WORDS_PER_CALL]
-            new = [words[at].decode() for at in places]
-            for at, encoded in zip(places, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                packed[at] = array("i", encoded.ids).tobytes()
-            if len(self._known) < CAPACITY:
-                self._known.update((words[at], packed[at]) for at in places if len(words[at]) <= LONGEST_KEPT)
-        return packed
+    def _encode_words(self, words: list[str]) -> Iterable[list[int]]:
+        return (encoded.ids for encoded in self._tokenizer.encode_batch_fast(words, add_special_tokens=False))
 
 
 def _ends_letter(data: np.ndarray) -> np.ndarray:
