@@ -22,12 +22,15 @@ def chunks(
 ) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Consecutive rows and their ``column`` (null: empty), ``max_bytes`` at most or one longer value alone.
 
-    The column holds texts, or lists of 32-bit ids.
+    The column holds texts, lists of 32-bit numbers, or structs of binary fields.
     """
     for batch in batches:
         if pa.types.is_list(batch[column].type):
             values = batch[column]
             sizes = 4 * values.value_lengths().fill_null(0).to_numpy()
+        elif pa.types.is_struct(batch[column].type):
+            values = batch[column]
+            sizes = sum(pc.binary_length(field).fill_null(0).to_numpy() for field in values.flatten())
         else:
             values = batch[column].cast(pa.string()).fill_null("")
             sizes = pc.binary_length(values).to_numpy()

@@ -26,6 +26,8 @@ CHARACTER_MAP, ADD_DUMMY_PREFIX, REMOVE_EXTRA_SPACES, ESCAPE_SPACES = 2, 3, 4, 5
 USER_DEFINED = 4
 # A normaliser field with an empty map and the three switches off.
 NO_NORMALIZER = bytes([0x1A, 8, 0x12, 0, 0x18, 0, 0x20, 0, 0x28, 0])
+# A normaliser field with only that switch, which overrides an earlier one's.
+NO_DUMMY_PREFIX = bytes([0x1A, 2, 0x18, 0])
 
 
 def encode(docs: DataFrame, model_file: str, round_trip: bool = False) -> DataFrame:
@@ -102,6 +104,17 @@ class PieceModel:
         return ids, self._widths[ids]
 
 
+def normalizer_settings(model: bytes) -> dict[int, int | bytes]:
+    """The fields of a model file's normaliser, by number."""
+    bodies = b"".join(body for key, body, _ in _fields(model) if key == NORMALIZER)
+    return {key: value for key, value, _ in _fields(bodies)}
+
+
+def without_dummy_prefix(model: bytes) -> bytes:
+    """A model file like the given one that puts no space before a text."""
+    return b"".join(raw for key, _, raw in _fields(model) if key != SELF_TEST) + NO_DUMMY_PREFIX
+
+
 def _shared_model(spark: SparkSession, model_file: str) -> Callable[[], PieceModel]:
     return per_worker(spark, partial(PieceModel, Path(model_file).read_bytes()))
 
