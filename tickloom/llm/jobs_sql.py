@@ -1,4 +1,4 @@
-"""Corpus jobs restated in DuckDB SQL, by brute force: one row per line, word or byte."""
+"""Corpus jobs restated in DuckDB SQL, by brute force: one row per line, word, byte or distance."""
 
 from tickloom.llm.quality import BITS, RULES, STANDARD
 
@@ -76,3 +76,37 @@ SELECT doc_id, octet_length(body) AS n_bytes, coalesce(n_removed, 0) AS n_remove
     coalesce(n_spans, 0) AS n_spans, sha256(unhex(coalesce(kept, ''))) AS kept_sha256
 FROM texts LEFT JOIN totals USING (row_no)
 """
+
+_NEAREST = """
+    SELECT row_no, vec_id, point, cluster, centroid,
+        list_sum([(p[1] - p[2]) * (p[1] - p[2]) FOR p IN list_zip(point, centroid)])::BIGINT AS distance
+    FROM points, centroids_{0}
+    QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY distance, cluster) = 1
+"""
+_ROUND = f"""
+, nearest_{{0}} AS MATERIALIZED ({_NEAREST}
+), means_{{0}} AS (
+    SELECT cluster, axis, floor(sum(value) / count(*))::BIGINT AS mean
+    FROM (SELECT cluster, generate_subscripts(point, 1) AS axis, unnest(point) AS value FROM nearest_{{0}})
+    GROUP BY cluster, axis
+), centroids_{{1}} AS MATERIALIZED (
+    SELECT cluster, coalesce(moved, centroid) AS centroid
+    FROM centroids_{{0}}
+    LEFT JOIN (SELECT cluster, list(mean ORDER BY axis) AS moved FROM means_{{0}} GROUP BY cluster) USING (cluster)
+)"""
+
+EMBEDDING_CLUSTERS = f"""
+WITH points AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS point
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), centroids_0 AS MATERIALIZED (
+    SELECT (row_number() OVER (ORDER BY sha256('2:' || vec_id), point) - 1)::INT AS cluster, point AS centroid
+    FROM points QUALIFY cluster < 40
+){"".join(_ROUND.format(number, number + 1) for number in range(5))}
+SELECT vec_id, cluster, distance,
+    (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia,
+    sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM ({_NEAREST.format(5)})
+"""
