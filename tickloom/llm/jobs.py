@@ -5,13 +5,17 @@ Large outputs are reported as counts and digests, by which runs can be audited a
 
 import os
 from collections.abc import Sequence
+from hashlib import sha256
 from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm import (
+    alignment,
     chat,
+    clustering,
+    languages,
     licenses,
     mixing,
     near_duplicates,
@@ -23,7 +27,7 @@ from tickloom.llm import (
     toxicity,
 )
 from tickloom.llm.license_rules import Evidence
-from tickloom.llm.scratch import scratch
+from tickloom.llm.scratch import scratch, store_result
 from tickloom.operators.scaling.joins import shuffled
 from tickloom.session import job_dir
 
@@ -48,6 +52,11 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def _held_out() -> Column:
+    """A fixed fifth of the documents, from which no model learns."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def source_mix(spark: SparkSession, data_dir: str, recipe: mixing.Recipe = RECIPE) -> DataFrame:
     """How many words the mix takes of every document, beside its source's size and target."""
     allocated = mixing.allocate(read(spark, data_dir), recipe)
@@ -101,7 +110,7 @@ def chat_digests(events: DataFrame) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, from a network that never saw the labels of the held-out fifth."""
     docs = read(spark, data_dir).select("doc_id", "text")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    held_out = _held_out()
     model = toxicity.train(docs, read(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "worst_word")
@@ -164,3 +173,54 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_union(base_labels, "licenses")), ",").alias("labels"),
         "score",
     )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, from dictionaries that never saw the held-out fifth.
+
+    ``lang_pred`` is the closest language however narrow its lead; ``lang_accepted`` is ``und`` then.
+    """
+    docs = read(spark, data_dir)
+    identified = languages.identify(docs.select("doc_id", "text"), languages.train(docs.where(~_held_out())))
+    return identified.select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        F.col("closest").alias("lang_pred"),
+        F.col("confidence").alias("score"),
+        F.col("language").alias("lang_accepted"),
+        F.col("lead").alias("lead_bytes"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """How every document's byte-level and SentencePiece tokens align, and how usual its links are in the corpus."""
+    files = [tokenizer_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_MODEL)]
+    docs = read(spark, data_dir).select("doc_id", "text")
+    aligned = store_result(alignment.align(docs, *files).drop("text"), "alignments")
+    supported = alignment.with_support(aligned, store_result(alignment.pair_counts(aligned), "token-pairs"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return supported.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
+
+
+def embedding_clusters(
+    spark: SparkSession, data_dir: str, *, dimensions: int = 64, k: int = 40, rounds: int = 5, seed: int = 2
+) -> DataFrame:
+    """Every usable embedding's cluster and squared distance, the inertias, and a digest of its centroid.
+
+    A distance or inertia beyond 64 bits is null.
+    """
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    clusters = clustering.fit(vectors, clustering.Lattice(dimensions), k, rounds, seed)
+
+    def of_cluster(values: list) -> Column:
+        return F.get(F.lit(list(map(str, values))).cast("array<string>"), F.col("cluster"))
+
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in clusters.centroids]
+    return clustering.assign(vectors, clusters).select(
+        "vec_id",
+        "cluster",
+        "distance",
+        of_cluster(clusters.inertias).try_cast("long").alias("cluster_inertia"),
+        F.lit(str(sum(clusters.inertias))).try_cast("long").alias("inertia"),
+        of_cluster(digests).alias("centroid_sha256"),
+    )
