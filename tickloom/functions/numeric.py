@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,6 +65,11 @@ def above(left: Operand, right: Operand) -> Column:
     return left - right > TOLERANCE * F.greatest(F.abs(left), F.abs(right))
 
 
+def clearly_above(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``above`` for arrays; false where either is NaN."""
+    return left - right > TOLERANCE * np.maximum(np.abs(left), np.abs(right))
+
+
 def exceeds(left: Operand, right: Operand) -> Column:
     """``left > right`` for limit checks: a null or NaN on either side breaks no limit."""
     left = as_column(left)

@@ -1,5 +1,8 @@
 """Sentiment and term weights of news articles."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,12 +65,15 @@ def sentiment_per_symbol(polarities: DataFrame) -> DataFrame:
     )
 
 
+def is_scored() -> Column:
+    """Whether an article has three finite class scores; null or false if not."""
+    return reduce(and_, (is_finite(f"scores.{name}") for name in CLASSES))
+
+
 def scored_headlines(raw: DataFrame) -> DataFrame:
     """Each article with a time and three finite class scores, once per symbol."""
-    rows = raw.select(*ARTICLE, "published_at", "scores.*").where(F.col("published_at").isNotNull())
-    for name in CLASSES:
-        rows = rows.where(is_finite(name))
-    return rows.distinct()
+    rows = raw.where(F.col("published_at").isNotNull() & is_scored())
+    return rows.select(*ARTICLE, "published_at", "scores.*").distinct()
 
 
 def with_headline_sentiment(bars: DataFrame, headlines: DataFrame) -> DataFrame:

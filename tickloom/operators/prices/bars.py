@@ -25,6 +25,11 @@ def _checks() -> dict[str, Column]:
     return {**checks, "bad_volume": (volume >= 0) & (volume < math.inf)}
 
 
+def is_sound() -> Column:
+    """Whether a delivered row can be a bar; null or false if not."""
+    return reduce(and_, _checks().values())
+
+
 def unsound_rows(raw: DataFrame) -> DataFrame:
     """The rows that cannot be bars, with the first check that they fail as ``reason``."""
     reason = F.coalesce(*[F.when(~holds(check), name) for name, check in _checks().items()])
@@ -32,8 +37,7 @@ def unsound_rows(raw: DataFrame) -> DataFrame:
 
 
 def _sound_rows(raw: DataFrame, series: Series) -> DataFrame:
-    sound = raw.where(reduce(and_, _checks().values()))
-    return sound.select(*series.keys, series.time, "row_id", *PRICES, "volume")
+    return raw.where(is_sound()).select(*series.keys, series.time, "row_id", *PRICES, "volume")
 
 
 def _clean(raw: DataFrame, series: Series) -> DataFrame:

@@ -164,6 +164,13 @@ def unusual_volume(length: int = 20, series: Series = STOCK) -> Indicator:
     return [{"unusual_volume": holds(F.col("volume") > usual)}]
 
 
+def percent_ranks(windows: np.ndarray) -> np.ndarray:
+    """The percentile of each window's last value within it, ties averaged. No value is negative."""
+    smaller = (windows < windows[:, -1:] * (1 - TOLERANCE)).sum(axis=1)
+    not_larger = (windows <= windows[:, -1:] / (1 - TOLERANCE)).sum(axis=1)
+    return (smaller + not_larger + 1) / (2 * windows.shape[1])
+
+
 def with_squeeze_rank(bands: DataFrame, length: int = 252, series: Series = STOCK) -> DataFrame:
     """Add ``squeeze_rank``: the percentile of ``squeeze`` among the last values, ties averaged.
 
@@ -174,9 +181,6 @@ def with_squeeze_rank(bands: DataFrame, length: int = 252, series: Series = STOC
     def rank(rows: pa.Table) -> Columns:
         values = rows["squeeze"].to_numpy()
         recent = sliding_window_view(np.append(np.full(length - 1, np.nan), values), length)
-        smaller = (recent < values[:, None] * (1 - TOLERANCE)).sum(axis=1)
-        not_larger = (recent <= values[:, None] / (1 - TOLERANCE)).sum(axis=1)
-        ranks = (smaller + not_larger + 1) / (2 * length)
-        return {"squeeze_rank": np.ma.array(ranks, mask=np.isnan(recent[:, 0]))}
+        return {"squeeze_rank": np.ma.array(percent_ranks(recent), mask=np.isnan(recent[:, 0]))}
 
     return scan_series(bands, series, rank, "squeeze_rank double")

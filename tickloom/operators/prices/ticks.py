@@ -32,6 +32,19 @@ def last_prices(raw: DataFrame) -> DataFrame:
     return priced_ticks(raw).groupBy(*TICKS.keys).agg(last)
 
 
+def bar_values() -> list[Column]:
+    """The aggregates that make a bar of distinct, priced ticks."""
+    order = F.struct(*TICKS.order)
+    return [
+        F.min_by("price", order).alias("open_price"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.max_by("price", order).alias("close_price"),
+        F.sum(F.when(is_positive("amount"), F.col("amount")).otherwise(0.0)).alias("volume"),
+        F.count("*").alias("tick_count"),
+    ]
+
+
 def tick_bars(raw: DataFrame, period_ms: int) -> DataFrame:
     """One bar per market and period that holds a tick.
 
@@ -47,16 +60,7 @@ def tick_bars(raw: DataFrame, period_ms: int) -> DataFrame:
         .repartition(*lane)
         .distinct()
         .groupBy(*lane)
-        .agg(
-            F.min(order).alias("first"),
-            F.max(order).alias("last"),
-            F.min_by("price", order).alias("open_price"),
-            F.max("price").alias("high_price"),
-            F.min("price").alias("low_price"),
-            F.max_by("price", order).alias("close_price"),
-            F.sum(F.when(is_positive("amount"), F.col("amount")).otherwise(0.0)).alias("volume"),
-            F.count("*").alias("tick_count"),
-        )
+        .agg(F.min(order).alias("first"), F.max(order).alias("last"), *bar_values())
     )
     return coarsen(partial_bars, period_ms, "first", "last")
 

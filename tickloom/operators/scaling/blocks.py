@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -150,6 +150,16 @@ class Blocks:
             result = result.withColumns({n: F.col(n) + or_zero(f"carried_{n}") for n in sums})
         return result.select(*rows.columns, *sums)
 
+    def with_earlier_maximum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add, as ``name``, the highest value on the rows before each in its series; null on the first."""
+        before = self.within.window.rowsBetween(Window.unboundedPreceding, -1)
+        result = self.assign(rows).withColumn(name, F.max(value).over(before))
+        if self.cuts is not None:
+            highest = self.assign(rows.where(self.is_cut)).groupBy(*self.within.keys).agg(F.max(value).alias("carried"))
+            summaries = highest.withColumn("carried", F.max("carried").over(self.across.so_far))
+            result = self.hand_over(result, summaries).withColumn(name, F.greatest(name, "carried"))
+        return result.select(*rows.columns, name)
+
     def _matches(self, index: Column, *names: str) -> Column:
         return reduce(and_, [F.get(self.cuts[name], index) == F.col(name) for name in names])
 

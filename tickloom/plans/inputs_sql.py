@@ -4,14 +4,14 @@ The ``*_sql`` modules state jobs a second time in SQL over views named like the
 serve as a specification that can be run: the tests compare each job with its statement.
 """
 
-_SOUND = """
+SOUND = """
     list_bool_and([coalesce(isfinite(p) AND p > 0, false)
                    FOR p IN [open_price, high_price, low_price, close_price]])
     AND isfinite(volume::DOUBLE) AND volume >= 0"""
 
 MARKET_BARS = f"""
 market_rows AS (
-    SELECT *, epoch_ms(open_ms) AT TIME ZONE 'UTC' AS bar_time FROM candles WHERE {_SOUND}
+    SELECT *, epoch_ms(open_ms) AT TIME ZONE 'UTC' AS bar_time FROM candles WHERE {SOUND}
     QUALIFY row_id = max(row_id) OVER (PARTITION BY venue, symbol, open_ms)),
 market_bars AS (
     SELECT *, row_number() OVER w - 1 AS n, close_price - lag(close_price) OVER w AS move,
@@ -20,7 +20,7 @@ market_bars AS (
 
 STOCK_BARS = f"""
 stock_rows AS (
-    SELECT * FROM stock_bars WHERE {_SOUND}
+    SELECT * FROM stock_bars WHERE {SOUND}
     QUALIFY row_id = max(row_id) OVER (PARTITION BY symbol, bar_date)),
 bars AS (
     SELECT *, row_number() OVER w - 1 AS n, close_price - lag(close_price) OVER w AS move,

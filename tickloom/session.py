@@ -14,8 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 TIMESTAMP_SETTING = "spark.sql.parquet.outputTimestampType"
 
+# Stateful streams keep their state on disk, and save only its changes with each batch.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # No result depends on these; they only make the jobs faster or able to hold more.
 SETTINGS = {
+    **STATE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -35,6 +44,16 @@ def build_session(app_name: str = "tickloom", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def with_state_store(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` that has the ``STATE_SETTINGS``. The given one is left as it is."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in (spark.conf.getAll | STATE_SETTINGS).items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it.
 

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.operators.scaling.joins import union_all
 from tickloom.session import materialize
@@ -14,30 +15,91 @@ from tickloom.sources.tables import read_table
 DELIVERIES = 3
 
 # A streaming job: from its input streams and its output folder to a writer that only lacks a
-# trigger. Started again on the same folder, it continues where it stopped.
-StreamJob = Callable[..., DataStreamWriter]
+# trigger, or to a list of such stages, each of which reads what those before it have stored.
+# Started again on the same folder, it continues where it stopped.
+Stages = DataStreamWriter | list[DataStreamWriter]
+StreamJob = Callable[..., Stages]
 
 
-def on_each_batch(folder: str, handle: Callable[..., None], *streams: DataFrame) -> DataStreamWriter:
+def on_each_batch(
+    folder: str, handle: Callable[..., None], *streams: DataFrame, checkpoint: bool = True
+) -> DataStreamWriter:
     """Call ``handle(label, *batches)`` with each micro-batch of the streams.
 
     Spark repeats a batch under the same label after a failure, and stored tables ignore a label
     that they have seen, which together gives exactly-once results. The streams themselves hold no state.
-    A batch is checkpointed while it is handled, so using it many times reads the source once.
+    With ``checkpoint``, a batch is copied while it is handled, so using it many times reads the source once.
     Records that a stream marks as ``unreadable`` go to the table of that name instead of to ``handle``.
     """
     names = [f"input_{number}" for number in range(len(streams))]
     merged = union_all(s.select(F.struct("*").alias(name)) for s, name in zip(streams, names))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows, label = materialize(batch), f"batch-{batch_id}"
+        rows, label = materialize(batch) if checkpoint else batch, f"batch-{batch_id}"
         inputs = [rows.where(F.col(name).isNotNull()).select(f"{name}.*") for name in names]
-        handle(label, *_set_aside_unreadable(inputs, folder, label))
+        handle(label, *_set_aside_unreadable(inputs, f"{folder}/unreadable", label))
 
     return merged.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/checkpoint")
 
 
-def _set_aside_unreadable(inputs: list[DataFrame], folder: str, label: str) -> list[DataFrame]:
+def batch_stage(
+    stream: DataFrame, folder: str, name: str, handle: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """A stage that calls ``handle`` with each micro-batch and its number, which is the same when it is repeated.
+
+    The batch is cached rather than copied. It is always computed in full, so that stateful operators before
+    it advance even if ``handle`` finds its work done. Unreadable records go to ``<name>_unreadable``.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        try:
+            batch.persist().count()
+            (rows,) = _set_aside_unreadable([batch], f"{folder}/{name}_unreadable", f"batch-{batch_id}")
+            handle(rows, batch_id)
+        finally:
+            batch.unpersist()
+
+    return stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/checkpoints/{name}")
+
+
+def append_stage(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:
+    """A stage that appends each streaming row exactly once to the Parquet folder ``name``."""
+    writer = rows.writeStream.outputMode("append").format("parquet")
+    return writer.options(path=f"{folder}/{name}", checkpointLocation=f"{folder}/checkpoints/{name}")
+
+
+def state_progress(query: StreamingQuery) -> list[dict]:
+    """Per recent batch and stateful operator: the rows that it holds, has evicted, and has dropped."""
+    return [
+        {
+            "batch": progress.batchId,
+            "operator": operator.operatorName,
+            "state_rows": operator.numRowsTotal,
+            "evicted": operator.numRowsRemoved,
+            "dropped_late": operator.numRowsDroppedByWatermark,
+            "dropped_repeats": operator.customMetrics.get("numDroppedDuplicateRows", 0),
+        }
+        for progress in query.recentProgress
+        for operator in progress.stateOperators
+    ]
+
+
+def catch_up(spark: SparkSession, stages: Stages, folder: str) -> None:
+    """Run each stage over what has arrived, and add its ``state_progress`` to the folder ``progress``.
+
+    Jobs set late rows aside before a watermark sees them. If one drops a row all the same, the input did not
+    keep its order, and that is an error.
+    """
+    for stage in stages if isinstance(stages, list) else [stages]:
+        query = stage.trigger(availableNow=True).start()
+        query.awaitTermination()
+        if progress := state_progress(query):
+            spark.createDataFrame(pa.Table.from_pylist(progress)).write.parquet(f"{folder}/progress", "append")
+        if lost := sum(operator["dropped_late"] for operator in progress):
+            raise ValueError(f"{lost} rows arrived out of order and fell behind the watermark")
+
+
+def _set_aside_unreadable(inputs: list[DataFrame], path: str, label: str) -> list[DataFrame]:
     """Store each unreadable ``record`` with the position of its ``stream``, and return the other rows."""
     readable, rejected = [], []
     for number, rows in enumerate(inputs):
@@ -46,7 +108,7 @@ def _set_aside_unreadable(inputs: list[DataFrame], folder: str, label: str) -> l
             rows = rows.where(F.isnull("unreadable")).drop("unreadable")
         readable.append(rows)
     if rejected:
-        Table(inputs[0].sparkSession, f"{folder}/unreadable").append(union_all(rejected), label)
+        Table(inputs[0].sparkSession, path).append(union_all(rejected), label)
     return readable
 
 
@@ -73,7 +135,7 @@ def replay(
         for inbox, parts in feeds:
             inbox.append(parts[number], f"delivery-{number}")
             streams.append(inbox.spark.readStream.schema(parts[number].schema).parquet(f"{inbox.path}/*"))
-        job(*streams, folder).trigger(availableNow=True).start().awaitTermination()
+        catch_up(streams[0].sparkSession, job(*streams, folder), folder)
 
 
 def replay_tables(
