@@ -10,16 +10,18 @@ from tests import awkward
 from tests.jobs import CRASH_MESSAGE, CRASHING, Result, Run
 from tests.plain.data import Tables
 from tickloom.operators.scaling.blocks import MIN_ROWS_SETTING
+from tickloom.sources.batch_folder import BatchFolder
 from tickloom.sources.formats import FileFormat
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """Blocks are tiny and the zone is not UTC, so that no result may depend on either."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -49,7 +51,7 @@ def tables(data_sets):
 
 @pytest.fixture(scope="session")
 def crashing_writes():
-    write = FileFormat.write
+    write, write_batch = FileFormat.write, BatchFolder.write
 
     def write_or_crash(file_format, rows, path):
         part = Path(path)
@@ -59,8 +61,17 @@ def crashing_writes():
             raise OSError(CRASH_MESSAGE)
         write(file_format, rows, path)
 
+    def write_batch_or_crash(folder, rows, batch_id, *partition_by):
+        unfinished = Path(folder.path, "_unfinished")
+        if CRASHING in unfinished.parts and batch_id == 1 and not unfinished.exists():
+            unfinished.mkdir(parents=True)
+            (unfinished / "part-0.parquet").write_text("cut off")
+            raise OSError(CRASH_MESSAGE)
+        write_batch(folder, rows, batch_id, *partition_by)
+
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(FileFormat, "write", write_or_crash)
+        patch.setattr(BatchFolder, "write", write_batch_or_crash)
         yield
 
 

@@ -115,7 +115,7 @@ def level_ratios(levels):
     return sharpe(returns), sortino, deepest, divide(yearly, abs(deepest))
 
 
-def _sound(row):
+def is_sound(row):
     return all(map(positive, ohlcv(row)[:4])) and finite(row.volume) and row.volume >= 0
 
 
@@ -129,18 +129,18 @@ class Tables:
         return records(pq.read_table(f"{self.folder}/{name}.parquet"))
 
     def unsound(self, name):
-        return [row for row in self.raw(name) if not _sound(row)]
+        return [row for row in self.raw(name) if not is_sound(row)]
 
     @cached_property
     def markets(self):
-        sound = ordered(filter(_sound, self.raw("candles")), "open_ms", "row_id")
+        sound = ordered(filter(is_sound, self.raw("candles")), "open_ms", "row_id")
         for bar in sound:
             bar.bar_time = EPOCH + timedelta(milliseconds=bar.open_ms)
         return grouped(once(sound, "venue", "symbol", "open_ms"), "venue", "symbol")
 
     @cached_property
     def stocks(self):
-        sound = ordered(filter(_sound, self.raw("stock_bars")), "bar_date", "row_id")
+        sound = ordered(filter(is_sound, self.raw("stock_bars")), "bar_date", "row_id")
         return grouped(once(sound, "symbol", "bar_date"), "symbol")
 
     @cached_property
