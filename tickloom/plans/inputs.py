@@ -22,6 +22,7 @@ from tickloom.operators.prices.bars import (
 from tickloom.operators.prices.factors import company_profile
 from tickloom.operators.scaling.joins import restrict
 from tickloom.operators.scaling.tasks import spread
+from tickloom.sources.bar_table import BarTable
 from tickloom.sources.store import KeyedTable, Table
 from tickloom.sources.tables import read_table
 
@@ -36,6 +37,7 @@ class Inputs:
     """Lazy views of the tables in ``data_dir``; nothing is read until a job asks for rows.
 
     A table is ``<name>.parquet``, or the folder ``<name>`` that a job of ``plans.files`` has filled.
+    Bars that were not imported so come from the folder's ``BarTable`` if it has one, and are then not shuffled.
     """
 
     spark: SparkSession
@@ -49,6 +51,17 @@ class Inputs:
     def _imported_bars(self, name: str, series: Series) -> KeyedTable:
         return bar_table(self.spark, f"{self.data_dir}/{name}", series)
 
+    def _is_bucketed(self, series: Series) -> bool:
+        name = "candles" if series == MARKET else "stock_bars"
+        stored = BarTable.stored_buckets(self.spark, self.data_dir, series)
+        return stored is not None and not self._imported_bars(name, series).exists
+
+    def _bucketed(self, series: Series, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        return BarTable(self.spark, self.data_dir, series).read(start, end).withColumn("row_id", F.lit(0).cast("long"))
+
+    def _with_returns(self, bars: DataFrame, series: Series) -> DataFrame:
+        return with_returns(bars if self._is_bucketed(series) else spread(bars, *series.keys), series)
+
     def market_bars(
         self, start: datetime | None = None, end: datetime | None = None, timeframe: str | None = None
     ) -> DataFrame:
@@ -58,32 +71,36 @@ class Inputs:
             time = F.col(MARKET.time)
             wanted = time.between(instant(start) if start else time, instant(end) if end else time)
             bars = imported.read(lambda rows: rows.where(wanted))
+        elif self._is_bucketed(MARKET):
+            bars = self._bucketed(MARKET, start, end)
         else:
             bars = clean_candles(self.raw("candles"), start, end)
         return coarsen(bars, timeframe_ms(timeframe)) if timeframe else bars
 
     def market_returns(self) -> DataFrame:
         """Clean hourly crypto bars with their numbers and returns."""
-        return with_returns(spread(self.market_bars(), *MARKET.keys), MARKET)
+        return self._with_returns(self.market_bars(), MARKET)
 
     def stock_bars(self) -> DataFrame:
         """Clean daily stock bars."""
+        if self._is_bucketed(STOCK):
+            return self._bucketed(STOCK)
         imported = self._imported_bars("stock_bars", STOCK)
         return imported.read() if imported.exists else clean_stock_bars(self.raw("stock_bars"))
 
     def stock_returns(self) -> DataFrame:
         """Clean daily stock bars with their numbers and returns."""
-        return with_returns(spread(self.stock_bars(), *STOCK.keys), STOCK)
+        return self._with_returns(self.stock_bars(), STOCK)
 
     def listed_returns(self) -> DataFrame:
         """``stock_returns`` of the stocks that some portfolio lists."""
         bars = restrict(self.stock_bars(), listed_symbols(self.raw("portfolios")).select("symbol"))
-        return with_returns(spread(bars, *STOCK.keys), STOCK)
+        return self._with_returns(bars, STOCK)
 
     def last_closes(self) -> DataFrame:
         """The date and close of each stock's last bar."""
-        imported = self._imported_bars("stock_bars", STOCK)
-        return last_stock_closes(imported.read() if imported.exists else self.raw("stock_bars"))
+        is_clean = self._is_bucketed(STOCK) or self._imported_bars("stock_bars", STOCK).exists
+        return last_stock_closes(self.stock_bars() if is_clean else self.raw("stock_bars"))
 
     def bot_trades(self) -> DataFrame:
         """The usable trades of the crypto bots."""
