@@ -2,6 +2,7 @@
 
 from datetime import datetime, timezone
 from itertools import product
+from statistics import median_low
 
 from tests.plain.data import (
     changes,
@@ -233,6 +234,28 @@ def strategy_timeframe_search(tables):
         yield from ((timeframe, *row) for row in _search(series, reversion_signals, grid))
 
 
+def market_grid_search(tables):
+    for market, bars in kept_bars(tables).items():
+        prices = closes(bars)
+        if lookbacks := [n for n in (10, 20, 50, 100, 200) if 4 * n <= len(prices)]:
+            usual = median_low(map(abs, changes(prices)[1:]))
+            levels = (dict.fromkeys(100 + side * 100 * moves * usual for moves in (2, 4, 8)) for side in (-1, 1))
+            grid = list(product(lookbacks, *levels))
+            results = [trade(prices, reversion_signals(prices, *setting))[1:3] for setting in grid]
+            best = next(n for n, (score, _) in enumerate(results) if score >= max(results)[0] - 1e-9)
+            yield from ((*market, n, *grid[n], *result, n == best) for n, result in enumerate(results))
+
+
+def history_pages(tables, page_size=1000):
+    for market in grouped(tables.raw("candles"), "venue", "symbol"):
+        cursor, number = round(1000 * START.timestamp()), 0
+        while page := [bar for bar in tables.markets.get(market, []) if bar.open_ms >= cursor][:page_size]:
+            figures = page[0].bar_time, page[-1].bar_time, page[-1].close_price, sum(bar.volume for bar in page)
+            yield *market, number, cursor, len(page), *figures
+            cursor, number = page[-1].open_ms + 1, number + 1
+        yield *market, number, cursor, 0, None, None, None, 0.0
+
+
 def average_pair_score(tables, short, long):
     series = [closes(bars) for bars in kept_bars(tables).values()]
     return mean([trade(prices, cross_signals(prices, short, long))[1] for prices in series])

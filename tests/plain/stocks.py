@@ -151,6 +151,10 @@ def volume_flow_indicators(tables):
     return [(*d.key, d.obv, d.mfi, d.unusual) for d in days(tables)]
 
 
+def bucketed_indicators(tables):
+    return [(*bands[:-1], d.obv, d.mfi) for bands, d in zip(bollinger_squeeze(tables), days(tables))]
+
+
 def daily_market_update(tables):
     for d in days(tables, 33):
         yield *d.key, d.close_price, d.ret, d.volatility, d.rsi, d.macd, d.atr, d.adx, d.obv, d.mfi
