@@ -17,7 +17,7 @@ from tickloom.operators.scaling.tasks import spread
 from tickloom.session import materialize
 
 # More candidates than this in one plan make its generated code too large to compile well.
-_CANDIDATES_PER_PASS = 64
+CANDIDATES_PER_PASS = 64
 
 RSI_PERIODS = (7, 14, 21)
 OVERBOUGHT_LEVELS = (70, 75, 80)
@@ -69,7 +69,7 @@ def rsi_grid(
 
 def _passes(candidates: Sequence[Strategy]) -> list[dict[str, Strategy]]:
     named = ((str(number), strategy) for number, strategy in enumerate(candidates))
-    return [dict(chunk) for chunk in batched(named, _CANDIDATES_PER_PASS)]
+    return [dict(chunk) for chunk in batched(named, CANDIDATES_PER_PASS)]
 
 
 def score_candidates(bars: DataFrame, candidates: Sequence[Strategy]) -> DataFrame:
@@ -86,7 +86,7 @@ def score_candidates(bars: DataFrame, candidates: Sequence[Strategy]) -> DataFra
     )
 
 
-def _with_best(results: DataFrame, score: str, tie: Callable[[Column, Column], Column], *keys: str) -> DataFrame:
+def with_best(results: DataFrame, score: str, tie: Callable[[Column, Column], Column], *keys: str) -> DataFrame:
     """Add ``is_best``: true on the first candidate whose score has a ``tie`` with the highest."""
     rivals = Window.partitionBy(*keys)
     ties = holds(tie(F.max(score).over(rivals), F.col(score)))
@@ -105,7 +105,7 @@ def search_grid(bars: DataFrame, grid: Grid, tolerance: float = 0.0) -> DataFram
 
     settings = grid.table(bars.sparkSession)
     scores = settings.join(score_candidates(bars, grid.candidates), "candidate", "left")
-    return _with_best(scores, "mean_return_pct", tie).select(
+    return with_best(scores, "mean_return_pct", tie).select(
         *grid.values,
         or_zero("market_count").alias("market_count"),
         "mean_return_pct",
@@ -138,7 +138,7 @@ def search_per_fold(bars: DataFrame, grid: Grid, folds: WalkForward) -> DataFram
         )
     )
     return (
-        _with_best(results, "train_return_pct", lambda best, own: best - own <= TOLERANCE, *fold)
+        with_best(results, "train_return_pct", lambda best, own: best - own <= TOLERANCE, *fold)
         .where("is_best")
         .join(F.broadcast(grid.table(bars.sparkSession)), "candidate")
         .select(*fold, "test_start", *grid.values, "train_return_pct", "test_return_pct")

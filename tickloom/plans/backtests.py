@@ -3,17 +3,19 @@
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import TOLERANCE
 from tickloom.functions.orders import COMMISSION_RATE, STARTING_BALANCE
 from tickloom.functions.series import MARKET, STOCK
+from tickloom.functions.splits import SEED
 from tickloom.functions.times import timeframe_ms
 from tickloom.operators import news
 from tickloom.operators.accounts.ledger import ACCOUNT_MARKET
-from tickloom.operators.backtesting import brackets, position_rules, search
+from tickloom.operators.backtesting import brackets, position_rules, search, sweeps
 from tickloom.operators.backtesting.backtest import backtest, balance_history, with_signal_array
+from tickloom.operators.backtesting.bounds import Bounds, search_bounds, search_per_market
 from tickloom.operators.backtesting.performance import with_strategy_curve
 from tickloom.operators.backtesting.position_rules import StopTake
 from tickloom.operators.backtesting.strategies import (
@@ -25,7 +27,7 @@ from tickloom.operators.backtesting.strategies import (
 )
 from tickloom.operators.backtesting.walk_forward import WalkForward
 from tickloom.operators.portfolios import baskets, conditions
-from tickloom.operators.prices.bars import coarsen
+from tickloom.operators.prices.bars import coarsen, with_returns
 from tickloom.operators.prices.ticks import tick_bars
 from tickloom.operators.scaling.joins import union_all
 from tickloom.plans.inputs import Inputs
@@ -42,6 +44,10 @@ EXAMPLE_STRATEGIES: Mapping[str, Strategy] = {
     "SMA20": CloseAboveAverage(20),
     "RSI": RsiBands(period=7, overbought=80, oversold=20),
 }
+SEARCH_BOUNDS = {
+    "MA": Bounds(sweeps.average_cross, {"short_window": (10, 50), "long_window": (20, 200)}),
+    "RSI": Bounds(sweeps.rsi_bands, {"period": (7, 21), "overbought": (70, 80), "oversold": (20, 30)}),
+}
 REVERSION_GRID = search.Grid(
     MeanReversion,
     {"lookback": (10, 20, 50), "buy_below": (95, 98), "sell_above": (102, 105)},
@@ -186,6 +192,65 @@ def strategy_timeframe_search(
     return union_all(rows.select(F.lit(name).alias("timeframe"), "*") for name, rows in results.items())
 
 
+def strategy_bounds_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    searches: Mapping[str, Bounds] | None = None,
+    candidates: int = 1000,
+    seed: int = SEED,
+    start: datetime = START,
+    end: datetime = END,
+) -> DataFrame:
+    """Optimise any strategies within any bounds, by the mean return of a seeded sample of their settings.
+
+    One row per strategy and candidate, with ``is_best`` on one per strategy. By default the two built-in
+    strategies are searched. A thousand candidates miss the best hundredth of all settings once in 23,000 seeds.
+    """
+    searches = searches or SEARCH_BOUNDS
+    columns = dict.fromkeys(["close_price", *(name for bounds in searches.values() for name in bounds.columns)])
+    bars = materialize(Inputs(spark, data_dir).market_bars(start, end).select(*MARKET.keys, MARKET.time, *columns))
+    return union_all(
+        search_bounds(bars, bounds, candidates, seed).select(
+            F.lit(name).alias("strategy"),
+            "candidate",
+            F.array(*bounds.ranges).alias("parameters"),
+            *("market_count", "mean_return_pct", "trade_count", "is_best"),
+        )
+        for name, bounds in searches.items()
+    )
+
+
+def market_grid_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lookbacks: Sequence[int] = (10, 20, 50, 100, 200),
+    moves: Sequence[float] = (2.0, 4.0, 8.0),
+    start: datetime = START,
+    end: datetime = END,
+) -> DataFrame:
+    """Search the mean-reversion strategy in every market over a grid that suits that market.
+
+    A market tries the ``lookbacks`` that fit four times into its history, and buys below or sells above its
+    mean by so many of its median hourly ``moves``. One row per market and combination, with ``is_best`` on one.
+    """
+    bars = materialize(Inputs(spark, data_dir).market_bars(start, end).select(*MARKET.keys, MARKET.time, "close_price"))
+    usual_move = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY abs(ret))").alias("move")
+    profiles = with_returns(bars, MARKET).groupBy(*MARKET.keys).agg(F.count("*").alias("bar_count"), usual_move)
+
+    def levels(side: int) -> Column:
+        return F.array_distinct(F.array(*[100 + side * 100 * multiple * F.col("move") for multiple in moves]))
+
+    choices = profiles.select(
+        *MARKET.keys,
+        F.filter(F.lit(list(lookbacks)), lambda length: 4 * length <= F.col("bar_count")).alias("lookback"),
+        levels(-1).alias("buy_below"),
+        levels(1).alias("sell_above"),
+    )
+    return search_per_market(bars, sweeps.mean_reversion, choices)
+
+
 def ma_window_search(
     spark: SparkSession,
     data_dir: str,
