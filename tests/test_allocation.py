@@ -4,6 +4,7 @@ import math
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,8 +16,9 @@ from tests.plain import markets as plain_markets
 from tests.plain import portfolios as plain
 from tests.plain import stocks as plain_stocks
 from tests.plain.data import changes, closes, deviation, grouped, growth_curve, mean, ordered, sharpe, tail
+from tickloom.operators.accounts.paper_session import cycle_targets
 from tickloom.operators.portfolios.conditions import close_factors
-from tickloom.operators.portfolios.weights import max_sharpe, max_utility
+from tickloom.operators.portfolios.weights import ledoit_wolf, max_sharpe, max_shrunk_sharpe, max_utility
 from tickloom.plans import accounts, backtests, portfolios
 
 BOTH = ("awkward", "sample")
@@ -285,3 +287,29 @@ def test_fat_tail_outcomes_follow_the_distribution_of_a_plain_simulation(result)
             [stressed_outcome(random, config.initial_capital, first, returns, signals) for _ in range(500)]
         )
         assert max(abs((own <= x).mean() - (outcomes <= x).mean()) for x in own) < 0.11
+
+
+@given(st.integers(0, 10**6), st.integers(3, 12), st.integers(1, 40), st.sampled_from([-0.03, 0.0, 0.01]))
+@settings(deadline=None, database=None, derandomize=True)
+def test_the_factored_solver_finds_the_weights_of_the_dense_one(seed, dates, members, drift):
+    random = np.random.default_rng(seed)
+    returns = random.normal(drift, 0.01, (dates, members)) + random.normal(0, 0.01, (dates, 1))
+    returns[:, 1::7] = returns[:, :1] * random.integers(2)
+    dense = max_sharpe(252 * returns.mean(axis=0), ledoit_wolf(returns)[1]).weight
+    np.testing.assert_allclose(max_shrunk_sharpe(returns), dense, atol=1e-7)
+
+
+@pytest.mark.parametrize("width", [501, 2000])
+def test_a_wide_basket_of_a_paper_session_is_optimised_as_one(spark, width):
+    prices = np.exp(np.random.default_rng(width).normal(0, 0.01, (31, width)).cumsum(axis=0))
+    hours, members = np.indices(prices.shape).reshape(2, -1)
+    cells = pa.table({"hour": hours, "member": members, "close_price": prices.ravel()})
+    bars = spark.createDataFrame(cells).selectExpr(
+        "'v' AS venue", "lpad(member, 4, '0') AS symbol", "timestamp_seconds(3600 * hour) AS bar_time", "close_price"
+    )
+    orders = bars.selectExpr("1 AS account_id", "venue", "symbol", "timestamp_seconds(3600 * 48) AS placed_at")
+    weights = cycle_targets(orders, bars, cycle_hours=24).orderBy("symbol").toArrow()["weight"].to_numpy()
+    returns = prices[1:] / prices[:-1] - 1
+    excess, risk = 252 * returns.mean(axis=0) - 0.02, ledoit_wolf(returns)[1] @ weights
+    gains = excess - risk * (weights @ excess) / (weights @ risk)
+    assert weights.sum() == pytest.approx(1) and gains.max() < 1e-9 and np.abs(gains[weights > 0]).max() < 1e-9

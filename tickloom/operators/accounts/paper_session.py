@@ -13,21 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickloom.functions.orders import STARTING_BALANCE, side_of
-from tickloom.functions.ratios import PERIODS_PER_YEAR
 from tickloom.functions.series import MARKET
 from tickloom.functions.times import HOUR_MS, each_between
 from tickloom.operators.accounts.ledger import ACCOUNT_MARKET
 from tickloom.operators.portfolios.panels import Panel
-from tickloom.operators.portfolios.weights import ledoit_wolf, max_sharpe, max_sharpe_of
+from tickloom.operators.portfolios.weights import max_sharpe_of, max_shrunk_sharpe
 from tickloom.operators.prices.bars import RECENT_BARS, pack, with_returns
 from tickloom.operators.scaling.joins import fan_out_join, lookup, union_all
 from tickloom.operators.scaling.tasks import Columns, map_groups, spread
-from tickloom.session import materialize, materialize_all
+from tickloom.session import materialize_all
 
 # Orders worth less than this are not placed.
 _SMALLEST_ORDER = 0.01
-# A wider basket is optimised in sleeves of about this many markets, which bounds a task's matrix.
-_SLEEVE_MARKETS = 500
 _BASKET = ("account_id", "venue", "cycle")
 
 
@@ -40,7 +37,8 @@ def cycle_targets(
     it asked for. A cycle sees only bars that closed in the ``lookback_hours`` before it. The basis is the
     ``sample`` covariance if a venue's markets share more hours than there are markets, otherwise a
     ``shrunk`` one; a market with fewer than two returns has ``no_bars`` and no weight. Weights do not
-    depend on earlier trades, so all cycles are optimised side by side.
+    depend on earlier trades, so all cycles are optimised side by side. A venue's markets are always optimised
+    together, in memory that grows with their number times the hours.
     """
     cycle_ms = cycle_hours * HOUR_MS
     placed = F.unix_millis("placed_at") / cycle_ms
@@ -53,12 +51,8 @@ def cycle_targets(
         watched.select(*ACCOUNT_MARKET, cycles), _visible_returns(watched, bars, cycle_ms, lookback_hours)
     )
     window = [*MARKET.keys, "cycle"]
-    priced = materialize(lookup(wanted, windows.select(*window), window, "left_semi"))
-    widths = priced.groupBy(*_BASKET).agg(F.count("*").alias("width"))
-    sleeve = F.pmod(F.xxhash64("symbol"), F.ceil(F.col("width") / _SLEEVE_MARKETS))
-    members = fan_out_join(lookup(priced, widths, _BASKET).withColumn("sleeve", sleeve), windows, window)
     schema = "symbol string, weight double, basis string, price double"
-    weighted = map_groups(members, [*_BASKET, "sleeve"], _optimise, schema)
+    weighted = map_groups(fan_out_join(wanted, windows, window), _BASKET, _optimise, schema)
     unpriced = lookup(wanted, windows.select(*window), window, "left_anti").withColumn("basis", F.lit("no_bars"))
     cycle_time = F.timestamp_millis(F.col("cycle") * cycle_ms).alias("cycle_time")
     return union_all([weighted, unpriced]).select("account_id", cycle_time, *MARKET.keys, "weight", "basis", "price")
@@ -83,16 +77,15 @@ def _visible_returns(watched: DataFrame, bars: DataFrame, cycle_ms: int, lookbac
 
 
 def _optimise(members: pa.Table) -> Columns:
-    """A sleeve's weights add up to its share of the basket's markets. A missing hour is one without a move."""
+    """A missing hour is one without a move."""
     members = members.sort_by("symbol")
     if panel := Panel.align(members):
-        basis, best = "sample", max_sharpe_of(panel.returns)
+        basis, weight = "sample", max_sharpe_of(panel.returns).weight
     else:
-        hours, row = np.unique(pc.list_flatten(members["times"]).to_numpy(), return_inverse=True)
-        returns = np.zeros((len(hours), members.num_rows))
-        returns[row, pc.list_parent_indices(members["ret"]).to_numpy()] = pc.list_flatten(members["ret"]).to_numpy()
-        basis, best = "shrunk", max_sharpe(PERIODS_PER_YEAR * returns.mean(axis=0), ledoit_wolf(returns)[1])
-    weight = best.weight * members.num_rows / members["width"][0].as_py()
+        hours, row = np.unique(pc.list_flatten(members["times"]).to_numpy().astype("M8[h]"), return_inverse=True)
+        returns, moves = np.zeros((len(hours), members.num_rows)), members["ret"]
+        np.add.at(returns, (row, pc.list_parent_indices(moves).to_numpy()), pc.list_flatten(moves).to_numpy())
+        basis, weight = "shrunk", max_shrunk_sharpe(returns)
     return {"symbol": members["symbol"], "weight": weight, "basis": basis, "price": members["price"]}
 
 
