@@ -56,6 +56,17 @@ def test_repeats_are_not_dropped_by_a_shuffle_of_their_own(spark, tables, job, c
     assert not re.search(rf"(hashpartitioning|partial_first)\([^)]*\b{column}#", plan_of(spark, job, tables))
 
 
+def test_the_exit_scan_shuffles_ticks_once_straight_from_their_files(spark, tables):
+    lines = plan_of(spark, accounts.trade_exit_scan, tables).splitlines()
+    (scan,) = (number for number, line in enumerate(lines) if "FileScan" in line and "tick_ms" in line)
+    above, depth = [], len(lines[scan])
+    for line in reversed(lines[: scan + 1]):
+        if (indent := re.search(r"\w", line).start()) < depth:
+            above, depth = [*above, line[indent:]], indent
+    walk = next(number for number, step in enumerate(above) if step.startswith("MapInArrow"))
+    assert sum(step.startswith("Exchange") for step in above[:walk]) == 1
+
+
 def test_signals_for_every_bar_need_no_join(spark, tables):
     plan = plan_of(spark, lambda *folder: strict_signals(Inputs(*folder).stock_returns()), tables)
     assert (plan.count("Exchange"), plan.count("FileScan"), plan.count("Join")) == (2, 1, 0)

@@ -21,6 +21,7 @@ from tickloom.operators.prices.correlation import highly_correlated
 from tickloom.operators.prices.ticks import macd_per_tick
 from tickloom.operators.scaling.blocks import MIN_ROWS_SETTING, Blocks, fixed_blocks
 from tickloom.operators.scaling.joins import fan_out_join, lookup, salt
+from tickloom.plans.accounts import trade_exit_scan
 from tickloom.plans.inputs import Inputs
 
 EVENTS = Series(("key",), ("time", "id"))
@@ -161,3 +162,11 @@ def test_first_touch_equals_a_linear_search(prices, floor, ceiling):
     touches = [i for i, price in enumerate(prices) if not floor < price < ceiling] + [len(prices)]
     expected = [min(i for i in touches if i >= start) for start in starts]
     assert first_touch(values, values, starts, floor, ceiling).tolist() == expected
+
+
+def test_exits_are_the_same_when_a_block_is_walked_in_many_small_chunks(spark, tables):
+    session = spark.newSession()
+    session.conf.set(MIN_ROWS_SETTING, 2)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    assert_rows(trade_exit_scan(session, tables.folder).toArrow(), plain_accounts.trade_exit_scan(tables))

@@ -1,32 +1,37 @@
 """The first tick after each trade that reaches its stop-loss or take-profit.
 
-Joining trades to all later ticks would be quadratic in a busy market. Instead a task indexes one
-block of ticks and answers all trades for it in logarithmic time each. A trade asks at most two
-blocks: its own, and the first later one whose price range reaches a limit. That one is found by
-the same search, over the blocks' lowest and highest prices.
+Joining trades to all later ticks would be quadratic in a busy market. Instead ticks and trades are cut
+into blocks together, and a task walks through a block a bounded chunk at a time, answering each trade in
+logarithmic time per chunk. A trade asks at most two blocks: its own, and the first later one whose price
+range reaches a limit. That one is found by the same search, over the blocks' lowest and highest prices.
+Ticks are shuffled once and never copied.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import finite_or_null
 from tickloom.functions.orders import by_side
-from tickloom.operators.prices.ticks import TICKS, priced_ticks
-from tickloom.operators.scaling.blocks import fixed_blocks, smallest_block
-from tickloom.operators.scaling.joins import lookup, salt, union_all
+from tickloom.functions.series import MARKET, Series
+from tickloom.operators.prices.ticks import priced_ticks
+from tickloom.operators.scaling.blocks import Blocks, smallest_block
+from tickloom.operators.scaling.joins import salt, union_all
 from tickloom.session import materialize
 
 # The stop of a trade that recorded none, as a multiple of its price.
 DEFAULT_STOP = {"buy": 0.99, "sell": 1.01}
 REWARD_TO_RISK = 2
 
-_AFTER_EVERY_TICK = 2**63 - 1
-# By default a block holds half a million ticks and trades at most, whatever the size of the table.
-_BLOCK_STRETCH = 10
+# A row is a range of prices from ``low`` to ``high``, or a watch for the first later range that reaches either.
+_TIMELINE = Series(MARKET.keys, ("at", "is_watch", "id"))
+# By default a task indexes about half a million rows at once, whatever the size of the table.
+_CHUNK_STRETCH = 10
+_MAX_BROADCAST_MARKETS = 1_000_000
 
 
 def first_touch(
@@ -55,55 +60,71 @@ def first_touch(
     return position
 
 
-def _search(watches: pa.Table, ranges: pa.Table) -> pa.Table:
-    ranges = ranges.sort_by([("at", "ascending"), ("tie_break", "ascending")])
-    starts = np.searchsorted(ranges["at"].to_numpy(), watches["after"].to_numpy(), side="right")
-    limits = watches["floor"].to_numpy(), watches["ceiling"].to_numpy()
-    index = first_touch(ranges["low"].to_numpy(), ranges["high"].to_numpy(), starts, *limits)
-    found = index < ranges.num_rows
-    hits = ranges.take(index[found])
-    return watches.filter(found).append_column("at", hits["at"]).append_column("low", hits["low"])
-
-
-def _touches(watches: DataFrame, ranges: DataFrame, key: Sequence[str], lane_rows: int) -> DataFrame:
-    """The watches that some later range of their key touches, with its ``at`` and ``low``."""
-    dealt, copies = salt(watches, ranges, key, lane_rows)
-    # Both sides descend from one frame; naming the columns anew lets Spark tell them apart.
-    groups = dealt.groupBy(*key, "lane").cogroup(copies.toDF(*copies.columns).groupBy(*key, "lane"))
-    schema = f"{dealt.schema.toNullable().toDDL()}, at bigint, low double"
-    return groups.applyInArrow(_search, schema).drop("lane")
-
-
-def _in_later_blocks(watches: DataFrame, prints: DataFrame, max_rows: int) -> DataFrame:
-    """The watches of markets with several blocks, moved to the first later one that reaches a limit."""
-    ranges = materialize(
-        prints.groupBy(*TICKS.keys, "block")
-        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
-        .withColumnRenamed("block", "at")
-        .withColumn("tie_break", F.lit(0))
+def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    chunk = []
+    for batch in batches:
+        chunk.append(batch)
+        if sum(map(len, chunk)) >= size:
+            yield chunk
+            chunk = []
+    if chunk:
+        yield chunk
+
+
+def _walk(batches: Iterable[pa.RecordBatch], key: Sequence[str], chunk_rows: int) -> Iterator[pa.RecordBatch]:
+    """Answer the watches among sorted rows. Those still open at the end of a chunk wait for the next."""
+    waiting = []
+    for chunk in _chunks(batches, chunk_rows):
+        rows = pa.concat_batches([*waiting, *chunk])
+        changes = np.any([pc.not_equal(rows[name][1:], rows[name][:-1]) for name in key], axis=0)
+        group, is_watch = np.append(0, changes.cumsum()), np.array(rows["is_watch"])
+        watches, ranges = np.flatnonzero(is_watch), np.flatnonzero(~is_watch)
+        low, high = rows["low"].to_numpy(), rows["high"].to_numpy()
+        index = first_touch(low[ranges], high[ranges], np.searchsorted(ranges, watches), low[watches], high[watches])
+        found = np.append(group[ranges], -1)[index] == group[watches]
+        hits = rows.take(ranges[index[found]])
+        yield rows.take(watches[found]).append_column("hit_at", hits["at"]).append_column("hit_low", hits["low"])
+        waiting = [rows.take(watches[~found & (group[watches] == group[-1])])]
+
+
+def _touches(watches: DataFrame, ranges: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The watches that some later range of their key touches, with its ``hit_at`` and ``hit_low``."""
+    chunk_rows, lane = _CHUNK_STRETCH * smallest_block(watches.sparkSession), [*key, "lane"]
+    rows = union_all(salt(watches, ranges, key, chunk_rows))
+    schema = f"{rows.schema.toNullable().toDDL()}, hit_at bigint, hit_low double"
+    in_order = rows.repartition(*lane).sortWithinPartitions(*lane, *_TIMELINE.order)
+    return in_order.mapInArrow(lambda batches: _walk(batches, lane, chunk_rows), schema)
+
+
+def _in_later_blocks(watches: DataFrame, prints: DataFrame) -> DataFrame:
+    """The watches, each moved to the very start of the first later block that reaches one of its limits."""
+    extremes = F.min("low").alias("low"), F.max("high").alias("high")
+    ranges = prints.groupBy(*MARKET.keys, "block", "is_watch").agg(*extremes)
+    by_block = (rows.withColumn("at", F.col("block").cast("long")) for rows in (watches, ranges))
+    later = _touches(*by_block, MARKET.keys)
+    return later.withColumns({"block": F.col("hit_at").cast("int"), "at": F.lit(None)}).select(*watches.columns)
+
+
+def _first_hits(watches: DataFrame, raw_ticks: DataFrame) -> DataFrame:
+    """Per watch, the time and price of the first later tick at or beyond its ``low`` or ``high``."""
+    prints = priced_ticks(raw_ticks).selectExpr(
+        *MARKET.keys, "tick_ms AS at", "false AS is_watch", "tick_id AS id", "price AS low", "price AS high"
     )
-    last = ranges.groupBy(*TICKS.keys).agg(F.max("at").alias("last"))
-    unfinished = lookup(watches, last, TICKS.keys).where("block < last").withColumn("after", F.col("block"))
-    later = _touches(unfinished, ranges, TICKS.keys, max_rows)
-    return later.withColumn("block", F.col("at")).select(*watches.columns)
-
-
-def _first_hits(corridors: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Per trade, the time and price of the first later tick outside its ``floor`` and ``ceiling``."""
-    max_rows, block = _BLOCK_STRETCH * smallest_block(ticks.sparkSession), [*TICKS.keys, "block"]
-    placed = {"tick_ms": F.unix_millis("traded_at"), "tick_id": F.lit(_AFTER_EVERY_TICK)}
-    timeline = fixed_blocks(union_all([ticks, corridors.withColumns(placed).drop("traded_at")]), TICKS, max_rows)
-    watches = timeline.where("trade_id IS NOT NULL").drop("tick_id", "price")
-    prints = timeline.where("trade_id IS NULL").selectExpr(
-        *block, "tick_ms AS at", "tick_id AS tie_break", "price AS low", "price AS high"
-    )
-    asking = materialize(union_all([watches, _in_later_blocks(watches, prints, max_rows)]))
+    traded = watches.groupBy(*MARKET.keys).agg(F.min("at").alias("first"), F.count("*").alias("trades"))
+    markets, trades = traded.agg(F.count("*"), F.sum("trades")).first()
+    blocks = Blocks.plan(union_all([prints, watches]), _TIMELINE, total=raw_ticks.count() + (trades or 0))
+    asking = blocks.assign(watches)
+    if blocks.cuts is not None:
+        cut = (blocks.assign(rows.where(blocks.is_cut)) for rows in (watches, prints))
+        asking = union_all([asking, materialize(_in_later_blocks(*cut))])
+    if markets <= _MAX_BROADCAST_MARKETS:
+        prints = prints.join(F.broadcast(traded), list(MARKET.keys)).where("at > first").select(*prints.columns)
     return (
-        _touches(asking.withColumnRenamed("tick_ms", "after"), prints, block, max_rows)
-        .groupBy("trade_id")
+        _touches(asking, blocks.assign(prints), blocks.within.keys)
+        .groupBy(F.col("id").alias("trade_id"))
         .agg(
-            F.timestamp_millis(F.min_by("at", "block")).alias("exit_time"),
-            F.min_by("low", "block").alias("exit_price"),
+            F.timestamp_millis(F.min_by("hit_at", "block")).alias("exit_time"),
+            F.min_by("hit_low", "block").alias("exit_price"),
         )
     )
 
@@ -115,15 +136,16 @@ def first_exits(trades: DataFrame, raw_ticks: DataFrame) -> DataFrame:
     guarded = trades.withColumn(
         "stop_price", F.coalesce(finite_or_null("stop_loss"), price * by_side(DEFAULT_STOP))
     ).withColumn("target_price", price + REWARD_TO_RISK * (price - stop))
-    corridors = guarded.select(
-        "trade_id",
-        *TICKS.keys,
-        "traded_at",
-        F.when(is_buy, stop).otherwise(target).alias("floor"),
-        F.when(is_buy, target).otherwise(stop).alias("ceiling"),
+    watches = guarded.select(
+        *MARKET.keys,
+        F.unix_millis("traded_at").alias("at"),
+        F.lit(True).alias("is_watch"),
+        F.col("trade_id").alias("id"),
+        F.when(is_buy, stop).otherwise(target).alias("low"),
+        F.when(is_buy, target).otherwise(stop).alias("high"),
     )
     stopped = F.when(is_buy, F.col("exit_price") <= stop).otherwise(F.col("exit_price") >= stop)
     outcome = F.when(stopped, "stop").when(~stopped, "target").otherwise("open")
-    return guarded.join(_first_hits(corridors, priced_ticks(raw_ticks)), "trade_id", "left").select(
+    return guarded.join(_first_hits(watches, raw_ticks), "trade_id", "left").select(
         "trade_id", stop, target, outcome.alias("outcome"), "exit_time", "exit_price"
     )
