@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_scanned, tuples
 from tests.jobs import CRASH_MESSAGE, CRASHING, of
-from tests.plain.data import EPOCH, once
+from tests.plain.data import EPOCH, HOUR, once, positive
+from tests.streams import stepwise
 from tests.test_exact_results import PLAIN
 from tickloom.functions.series import STOCK
 from tickloom.functions.times import HOUR_MS
-from tickloom.sources.store import Table
+from tickloom.sources.store import KeyedTable, Table
 from tickloom.sources.tables import SCHEMAS, read_table
 from tickloom.streaming import accounts, markets, stocks
 from tickloom.streaming.history import BarHistory
@@ -133,11 +134,18 @@ def test_a_batch_of_ticks_reads_only_the_hours_that_it_touches(spark, tmp_path):
     )
     archive = markets.TickArchive(session, str(tmp_path))
     for hour in range(6):
-        archive.merge(ticks.where(f"tick_id div 1000 = {hour}"), f"hour-{hour}")
-    touched = archive.merge(ticks.where("tick_id IN (7, 5999)"), "late")
+        archive.merge(ticks.where(f"tick_id div 1000 = {hour}"))
+    touched = archive.merge(ticks.where("tick_id IN (7, 5999)"))
     assert len(touched.collect()) == rows_scanned(touched) == 2002
 
 
+@of(markets.stream_hourly_bars)
+def test_each_delivered_tick_is_kept_once(result):
+    delivered = [tick.tick_id for tick in result.tables.raw("ticks") if positive(tick.price)]
+    kept = result.spark.read.parquet(f"{result.folder}/ticks").toArrow()["tick_id"].to_pylist()
+    assert sorted(kept) == sorted(delivered)
+
+
 def test_an_order_that_arrives_after_a_later_one_is_quarantined(spark, tmp_path):
     arrivals = [(0, 5, "A"), (1, 3, "A"), (1, 4, "B"), (1, 5, "A"), (1, 6, "B"), (2, 3, "A")]
     rows = [(order, 1, "v", symbol, "buy", 1.0, 10.0, EPOCH, batch) for batch, order, symbol in arrivals]
@@ -163,3 +171,36 @@ def test_a_load_rereads_only_the_bars_near_its_changes(spark, tmp_path):
     assert reread(3, 1901) == sorted([1901, *range(1880, 2001, 2)])
     assert len(reread(4, -5)) == 1003
     assert 11 <= len(reread(5, 2002)) <= 21
+
+
+def _hourly_trades(hours):
+    return [(hour, 1, "v", "s", ("buy", "sell")[hour % 2], 10.0, 1.0, None, EPOCH + hour * HOUR) for hour in hours]
+
+
+def _breaching_candles(hours):
+    return [(hour, "v", "s", hour * HOUR_MS, *[20.0] * 5, EPOCH) for hour in hours]
+
+
+@pytest.mark.parametrize(
+    ("job", "inputs", "table", "total"),
+    [
+        (accounts.keep_performance_updates, {}, "updates", "trade_count"),
+        (accounts.keep_circuit_breaker, {"candles": _breaching_candles}, "pauses", "breach_count"),
+    ],
+)
+def test_what_a_batch_reads_back_does_not_grow_with_the_history(spark, tmp_path, job, inputs, table, total):
+    read, reads = KeyedTable.read, []
+
+    def recorded(self, scope=None):
+        rows = read(self, scope)
+        if str(tmp_path) in self._log.path:
+            reads.append(rows)
+        return rows
+
+    inputs = {**inputs, "bot_trades": _hourly_trades}
+    deliveries = {name: [rows(range(500)), rows([500])] for name, rows in inputs.items()}
+    run = stepwise(job, lambda spark, folder: Table(spark, f"{folder}/{table}").read().agg(F.max(total)), **deliveries)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(KeyedTable, "read", recorded)
+        assert_rows(run(spark, None, output_dir=str(tmp_path)).toArrow(), [(0, 500), (1, 501)])
+    assert 0 < sum(rows.count() for rows in reads) < 15

@@ -13,7 +13,7 @@ from tickloom.operators.accounts import bot_trades, guards, ledger
 from tickloom.operators.accounts.ledger import ACCOUNT_MARKET
 from tickloom.operators.alerts import large_order_alerts, with_message
 from tickloom.operators.prices.bars import clean_candles, coarsen, last_bars
-from tickloom.operators.scaling.joins import union_all
+from tickloom.operators.scaling.joins import latest_per_key, lookup, union_all
 from tickloom.session import concurrently, job_dir, materialize
 from tickloom.sources.store import KeyedTable, Table, among, since, within_spans
 from tickloom.streaming.history import TradeHistory, first_times
@@ -148,21 +148,28 @@ def _updates(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def keep_performance_updates(trades: DataFrame, folder: str) -> DataStreamWriter:
-    """Keep each account's running totals per hour, continuing from its last unchanged hour."""
+    """Keep each account's running totals per hour, continuing from its last unchanged hour.
+
+    That is its ``latest`` hour, or for a late trade the one that the next stored hour keeps as ``previous``.
+    So no hour before a batch's first change is read.
+    """
     history, updates = TradeHistory(trades.sparkSession, folder), _updates(trades.sparkSession, folder)
-    hours = Series(("account_id",), ("hour_start",))
+    latest = KeyedTable(trades.sparkSession, f"{folder}/latest_updates", ["account_id"])
+    hours, carried = Series(("account_id",), ("hour_start",)), ("hour_start", "trade_count", "total_profit", "wins")
 
     def handle(label: str, raw: DataFrame) -> None:
         starts = _changed_periods(history.merge(bot_trades.usable_trades(raw), label), HOUR_MS)
         opening = None
-        if updates.exists:
-            stored = updates.read(among(starts.select("account_id"))).join(starts, "account_id")
-            opening = last_bars(stored.where(F.col("hour_start") < F.col("traded_at")), hours)
+        if latest.exists:
+            changed = updates.read(since(starts.withColumnRenamed("traded_at", "hour_start"), "hour_start"))
+            known = union_all([changed.select("account_id", "previous.*"), latest.read()]).join(starts, "account_id")
+            opening = last_bars(known.where(F.col("hour_start") < F.col("traded_at")), hours)
         totals = bot_trades.hourly_performance(history.trades.read(since(starts, "traded_at")), opening)
-        template = "Total profit %.2f, win rate %s"
-        updates.upsert(
-            with_message(totals, "Performance", template, "total_profit", percent(F.col("win_rate"))), label
-        )
+        linked = totals.withColumn("previous", hours.lag(F.struct(*carried)))
+        renewed = linked.join(starts, "account_id").where("hour_start >= traded_at").drop("traded_at")
+        template, values = "Total profit %.2f, win rate %s", ("total_profit", percent(F.col("win_rate")))
+        stored = updates.upsert(with_message(renewed, "Performance", template, *values), label)
+        latest.upsert(last_bars(stored.select("account_id", *carried), hours), label)
 
     return on_each_batch(folder, handle, trades)
 
@@ -177,11 +184,11 @@ def stream_performance_updates(
     """
     folder = job_dir(spark, "stream_performance_updates", output_dir)
     replay_tables(keep_performance_updates, spark, data_dir, folder, deliveries, "bot_trades")
-    return _updates(spark, folder).read().drop("wins", "subject", "message")
+    return _updates(spark, folder).read().drop("wins", "previous", "subject", "message")
 
 
 def _pauses(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/pauses", [*ACCOUNT_MARKET, "paused_at"])
+    return KeyedTable(spark, f"{folder}/pauses", [*ACCOUNT_MARKET, "resumes_at"])
 
 
 def keep_circuit_breaker(
@@ -195,6 +202,7 @@ def keep_circuit_breaker(
 ) -> DataStreamWriter:
     """Recheck each market from its earliest changed bar or trade on, and keep the pauses current.
 
+    Each stored breach has the totals of its pause so far, so an open pause continues from its last one.
     With a ``timeframe``, candles are combined into such bars. An unfinished one is judged by its close so
     far, and its pause is withdrawn if the price comes back.
     """
@@ -217,8 +225,8 @@ def keep_circuit_breaker(
             starts = starts.withColumn(MARKET.time, period_start(F.unix_millis(MARKET.time), 1000 * bar_seconds))
         changed = bars.read(since(starts, MARKET.time))
 
-        def from_first_check(time: str) -> DataFrame:
-            return starts.select(*MARKET.keys, guards.bar_end(bar_seconds).alias(time))
+        def from_first_check(time: str, seconds_before: int = 0) -> DataFrame:
+            return starts.select(*MARKET.keys, guards.bar_end(bar_seconds - seconds_before).alias(time))
 
         markets = among(starts.select(*MARKET.keys))
         found = guards.price_breaches(
@@ -228,8 +236,16 @@ def keep_circuit_breaker(
             max_move,
             bar_seconds,
         )
-        breaches.sync(found, since(from_first_check("checked_at"), "checked_at"), label)
-        pauses.sync(guards.trading_pauses(breaches.read(markets), pause_seconds), markets, label)
+        opening, rechecked = None, since(from_first_check("checked_at"), "checked_at")
+        if breaches.exists:
+            lasting = breaches.read(since(from_first_check("checked_at", pause_seconds), "checked_at"))
+            settled = lookup(lasting, from_first_check("first_check"), MARKET.keys).where("checked_at < first_check")
+            opening = latest_per_key(settled, ACCOUNT_MARKET, "checked_at")
+        running = materialize(guards.with_pauses_so_far(found, opening, pause_seconds))
+        breaches.sync(rechecked(running), rechecked, label)
+        ended = latest_per_key(running, [*ACCOUNT_MARKET, "paused_at"], "checked_at")
+        ended = ended.select(*ACCOUNT_MARKET, "paused_at", "resumes_at", "breach_count", "max_move")
+        pauses.sync(ended, since(from_first_check("resumes_at"), "resumes_at"), label)
 
     return on_each_batch(folder, handle, candles, trades)
 

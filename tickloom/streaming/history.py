@@ -139,24 +139,18 @@ class PriceHistory:
             merged = F.sort_array(F.concat("bars", F.coalesce("old", F.array())))
             years = years.join(stored, ["symbol", "year"], "left").select("symbol", "year", merged.alias("bars"))
         newest = F.filter("bars", lambda one, at: ~one.bar_date.eqNullSafe(F.get("bars", at + 1).bar_date))
-        return self._years.upsert(years.withColumn("bars", newest), label)
+        return self._years.upsert(years.withColumns({"bars": newest, "last": F.element_at("bars", -1)}), label)
 
     def read(self, scope: Scope) -> DataFrame:
-        """Per stock: packed ``times`` and ``close_price``, and the last close and volume."""
+        """Per stock: packed ``times`` and ``close_price``."""
         bars = F.flatten(F.sort_array(F.collect_list("bars"))).alias("bars")
-        last = F.element_at("bars", -1)
-        return (
-            self._years.read(scope)
-            .groupBy("symbol")
-            .agg(bars)
-            .select(
-                "symbol",
-                F.col("bars.bar_date").alias("times"),
-                "bars.close_price",
-                last.close_price.alias("last_close"),
-                last.volume.cast("double").alias("last_volume"),
-            )
-        )
+        stocks = self._years.read(scope).groupBy("symbol").agg(bars)
+        return stocks.select("symbol", F.col("bars.bar_date").alias("times"), "bars.close_price")
+
+    def last_closes(self, scope: Scope) -> DataFrame:
+        """Per stock: ``last_close`` and ``last_volume``, without reading any packed year."""
+        stocks = self._years.read(scope).groupBy("symbol").agg(F.max("last").alias("last"))
+        return stocks.selectExpr("symbol", "last.close_price AS last_close", "double(last.volume) AS last_volume")
 
 
 class TradeHistory:

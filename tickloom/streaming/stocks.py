@@ -177,9 +177,9 @@ def keep_risk_monitor(
         touched = union_all([traded, positions.read(among(repriced.select("symbol")))]).select("portfolio_id")
         affected = among(materialize(touched.distinct()))
         held = positions.read(affected)
-        histories = materialize(prices.read(among(held.select("symbol"))))
-        holdings = valuation.current_holdings(portfolios, held, histories.drop("times", "close_price"))
-        status = materialize(valuation.risk_status(holdings, histories).drop("liquidity"))
+        stocks = among(materialize(held.select("symbol").distinct()))
+        holdings = valuation.current_holdings(portfolios, held, prices.last_closes(stocks))
+        status = materialize(valuation.risk_status(holdings, prices.read(stocks)).drop("liquidity"))
         alerts.append(_newly_broken(status, risk.read(affected) if risk.exists else status.limit(0)), label)
         risk.sync(status, affected, label)
 
