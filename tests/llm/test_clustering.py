@@ -17,6 +17,7 @@ from tests.llm.corpus import with_clashes
 from tickloom.llm import clustering, jobs, jobs_sql
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
+STATEMENTS = {jobs.embedding_clusters: jobs_sql.EMBEDDING_CLUSTERS}
 UNUSABLE = [None, [], [0.5] * 63, [0.5] * 65, *([0.5] * 63 + [bad] for bad in (None, math.nan, math.inf, -math.inf))]
 
 
@@ -89,7 +90,7 @@ def test_the_job_equals_its_sql_statement(spark, tmp_path, data):
     data_dir = sample_dir() if data == "sample" else str(tmp_path)
     with duckdb.connect() as connection:
         connection.register("embeddings", pq.read_table(f"{data_dir}/embeddings.parquet"))
-        expected = connection.sql(jobs_sql.EMBEDDING_CLUSTERS).to_arrow_table()
+        expected = connection.sql(STATEMENTS[jobs.embedding_clusters]).to_arrow_table()
     actual = jobs.embedding_clusters(spark, data_dir).toArrow()
     assert actual.schema.equals(expected.schema)
     assert_rows(actual, tuples(expected))
