@@ -1,15 +1,18 @@
 from collections import Counter
 from dataclasses import replace
+from itertools import cycle, groupby, islice
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tests.llm.corpus import ODD_ROWS, frame, prose, unordered, with_clashes, write_folder
 from tickloom.llm import jobs, mixing
 
-RECIPE = replace(jobs.RECIPE, block_words=16, min_blocks=1)
+RECIPE = replace(jobs.RECIPE, block_words=16)
 SOURCES = ["web"] * 12 + ["Zines", "books", "books", "news", "news", "news", "é", None]
 ROWS = [(at, prose(at, 20 + at % 150), SOURCES[at % len(SOURCES)]) for at in range(400)] + ODD_ROWS
 
@@ -62,7 +65,8 @@ def test_shards_hold_whole_blocks_and_words_are_repeated_only_after_all_were_tak
         for piece in row.pieces:
             quotas[row.source, piece.shard] += piece.n_words
     books = [quotas["books", shard] / RECIPE.block_words for shard in range(RECIPE.shards)]
-    assert all(blocks.is_integer() for blocks in books) and max(books) - min(books) <= 4
+    assert all(blocks.is_integer() for blocks in books[:-1]) and max(books) - min(books) <= 4
+    assert {sum(books) * RECIPE.block_words} == {round(row.target) for row in allocated if row.source == "books"}
 
 
 def test_only_the_seed_changes_the_selection(spark, allocated):
@@ -78,7 +82,35 @@ def test_mixed_corpus_holds_the_allocated_words(spark, allocated):
         words[row.doc_id] += size(row.text)
     for row in allocated:
         words[row.doc_id] -= row.taken
-    assert mixed.columns == docs.columns and not any(words.values())
+    assert mixed.columns == [*docs.columns, "shard"] and not any(words.values())
+
+
+def test_pieces_equal_dealing_out_each_tape_word_by_word(spark, allocated):
+    draws = frame(spark, ROWS).select("doc_id", "text", F.xxhash64(F.lit(0), "doc_id", "text")).collect()
+    draws = {(doc_id, text): draw % 2**64 for doc_id, text, draw in draws}
+    in_order = sorted(allocated, key=lambda row: (row.source is None, row.source, draws[row.doc_id, row.text]))
+    wanted, tapes = {row.source: round(row.target) for row in in_order}, {}
+    for source, words in wanted.items():
+        tape = [(row.doc_id, word) for row in in_order if row.source == source for word in range(row.size)]
+        first = (xxh3_64_intdigest(b"null" if source is None else f"={source}".encode()) >> 1) % (len(tape) // 16 or 1)
+        tapes[source] = islice(cycle(tape), 16 * first, 16 * first + words)
+    votes, won, expected = {source: -(-words // 16) for source, words in wanted.items()}, Counter(), Counter()
+    for shard in range(RECIPE.shards):
+        while won.total() < sum(votes.values()) * (shard + 1) // RECIPE.shards:
+            source = max(votes, key=lambda source: votes[source] / (2 * won[source] + 1))
+            won[source] += 1
+            expected.update((shard, *word) for word in islice(tapes[source], 16))
+    pieces = [(row.doc_id, piece) for row in allocated for piece in row.pieces]
+    assert Counter((p.shard, doc, p.first_word + n) for doc, p in pieces for n in range(p.n_words)) == expected
+    starts = [(row.doc_id, next(lap).shard) for row in allocated for _, lap in groupby(row.pieces, lambda p: p.turn)]
+    assert unordered(mixing.mix(frame(spark, ROWS), RECIPE).select("doc_id", "shard").collect()) == unordered(starts)
+
+
+def test_rows_that_differ_only_in_another_column_are_chosen_alike_however_partitioned(spark):
+    rows = [(1, "one two", "web", note) for note in range(40)]
+    layouts = (spark.createDataFrame(some, ["doc_id", "text", "source", "note"]) for some in (rows, rows[::-1]))
+    one, other = (unordered(mixing.mix(docs, mixing.Recipe({"web": 1}, volume=0.5)).collect()) for docs in layouts)
+    assert one == other and len(one) == 20
 
 
 def test_even_a_source_of_a_few_words_reaches_its_target(spark, tmp_path):
@@ -86,6 +118,12 @@ def test_even_a_source_of_a_few_words_reaches_its_target(spark, tmp_path):
     assert all(taken == pytest.approx(target, abs=1, rel=0.005) for _, target, taken in report.collect())
 
 
+def test_a_tiny_source_leaves_the_blocks_of_the_others_whole(spark):
+    pieces = mixing.allocate(frame(spark, ROWS), jobs.RECIPE).where("source = 'books'").select(F.inline("pieces"))
+    *whole, last = (words for _, words in pieces.groupBy("shard").sum("n_words").orderBy("shard").collect())
+    assert len(whole) > 10 and all(words % 2048 == 0 for words in whole) and last % 2048
+
+
 def test_unlisted_sources_are_left_out(spark):
     mixed = mixing.mix(frame(spark, ROWS), mixing.Recipe({"news": 1, None: 1}, volume=0.02))
     assert {row.source for row in mixed.collect()} == {"news", None}

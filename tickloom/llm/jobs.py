@@ -57,13 +57,17 @@ def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def source_mix(spark: SparkSession, data_dir: str, recipe: mixing.Recipe = RECIPE) -> DataFrame:
-    """How many words the mix takes of every document, beside its source's size and target."""
+def source_mix(spark: SparkSession, data_dir: str, *, recipe: mixing.Recipe = RECIPE) -> DataFrame:
+    """How many words the mix takes of every document, beside its source's size and target.
+
+    ``shards`` and ``shard_words`` tell where each of its pieces goes.
+    """
     allocated = mixing.allocate(read(spark, data_dir), recipe)
-    return allocated.select("doc_id", "size", "source_size", "target", "taken", "source")
+    placed = F.col("pieces.shard").alias("shards"), F.col("pieces.n_words").alias("shard_words")
+    return allocated.select("doc_id", "size", "source_size", "target", "taken", "source", *placed)
 
 
-def similar_documents(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def similar_documents(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """The best BM25 matches among all documents for the whole text of each whose id is a multiple of 50."""
     docs = read(spark, data_dir)
     queries = docs.where(F.col("doc_id") % 50 == 0).select(F.col("doc_id").alias("query_id"), "text")
@@ -71,7 +75,7 @@ def similar_documents(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
         return search.search(store(search.build_index(docs)), queries, k)
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str, policy: quality.Policy = quality.STANDARD) -> DataFrame:
+def quality_verdicts(spark: SparkSession, data_dir: str, *, policy: quality.Policy = quality.STANDARD) -> DataFrame:
     """Every document's main measurements, its failure bits and the verdicts of the minimal and given policy."""
     return quality.apply_policy(quality.ledger(read(spark, data_dir).select("doc_id", "text")), policy).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
@@ -116,7 +120,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "worst_word")
 
 
-def repeated_passages(spark: SparkSession, data_dir: str, window: int = 50) -> DataFrame:
+def repeated_passages(spark: SparkSession, data_dir: str, *, window: int = 50) -> DataFrame:
     """How much of every document an earlier one already says, and a digest of the rest."""
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return repeats.remove_repeats(read(spark, data_dir).select("doc_id", "text"), window).select(
@@ -134,7 +138,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 
-def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def piece_digests(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's SentencePiece ids and their decoding, and the bytes that the spans cover."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
     encoded = pieces.encode(read(spark, data_dir).select("doc_id", "text"), model, round_trip=True)
@@ -149,7 +153,7 @@ def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def token_file_digests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as token files, and report each one's place and checksum as read from them."""
     folder = job_dir(spark, "tokens", output_dir)

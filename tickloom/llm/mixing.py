@@ -3,7 +3,8 @@
 The documents of a source lie end to end, in seeded order, on a circular tape that is cut into blocks.
 The mix hands out blocks by highest quotient, shard after shard, so every run of shards from the first
 is itself a fair apportionment. Each source then fills its quotas with consecutive blocks from a seeded
-first one; a second lap of the tape is a second epoch. Only one row per source is planned centrally.
+first one, the last of them cut short at its target; a second lap of the tape is a second epoch. Only one
+row per source is planned centrally.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -33,15 +34,14 @@ class Recipe:
 
     ``weights`` maps sources to weights (others weigh 0), or is a function from all sources, sorted by
     code point with null last, to theirs. The mix has ``volume`` times the words of the corpus, and
-    reads no source more than ``max_epochs`` times. A block has ``block_words``, or fewer if the smallest
-    target would otherwise get under ``min_blocks``; so rounding to blocks never loses a small source.
+    reads no source more than ``max_epochs`` times. A block has ``block_words``. What remains of a source's
+    target makes one short last block, so rounding never loses a small source.
     """
 
     weights: Weights
     volume: float = 1.0
     max_epochs: int = 1
     block_words: int = 2048
-    min_blocks: int = 200
     shards: int = 16
     seed: int = 0
 
@@ -76,8 +76,8 @@ def sainte_lague(votes: np.ndarray, seats: int) -> np.ndarray:
 
 def shard_quotas(targets: np.ndarray, block_words: int, shards: int) -> np.ndarray:
     """The blocks that each source (row) gives to each shard (column). Shards differ by a block at most."""
-    blocks = round(targets.sum() / block_words)
-    so_far = [sainte_lague(targets, blocks * shard // shards) for shard in range(shards + 1)]
+    blocks = np.ceil(targets / block_words)
+    so_far = [sainte_lague(blocks, int(blocks.sum()) * shard // shards) for shard in range(shards + 1)]
     return np.diff(so_far, axis=0).T
 
 
@@ -87,27 +87,34 @@ def allocate(docs: DataFrame, recipe: Recipe) -> DataFrame:
     A piece is the ``n_words`` words from ``first_word`` that go to a ``shard`` on a ``turn`` of the tape.
     Null is a source like any other. A null or blank text has size 0 and no piece. Repeated rows are
     separate documents, ids may be null, and columns named like a result are replaced. The result depends
-    on the rows and the seed, not on their partitioning. More than ``MAX_SOURCES`` sources are an error.
+    on the rows and the seed, not on their partitioning. An empty table stays empty. More than
+    ``MAX_SOURCES`` sources are an error.
     """
     results = ["size", "source_size", "target", "pieces"]
     placed = _place(docs.drop(*results), recipe)
     pieces = F.flatten(F.transform("laps", _pieces))
-    taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda words, piece: words + piece.n_words)
-    return placed.withColumn("pieces", pieces).select("row.*", *results).withColumn("taken", taken)
+    return placed.withColumn("pieces", pieces).select("row.*", *results).withColumn("taken", _words_in("pieces"))
 
 
-def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mixed corpus: each row once for every epoch that takes it, with the columns of ``docs``.
+def mix(docs: DataFrame, recipe: Recipe, shard_column: str | None = "shard") -> DataFrame:
+    """The mixed corpus: each row once for every epoch that takes it, with the shard in which it begins.
 
-    Texts are whole, but for the two per source in which its first block begins and its last one ends.
+    Texts are whole, but for the two per source in which its first block begins and its last one ends. Odd
+    rows are treated as by ``allocate``. Without a ``shard_column`` the columns are just those of ``docs``.
     """
-    laps = _place(docs, recipe).select("*", F.explode("laps").alias("lap"))
-    first = F.greatest(-F.col("lap"), F.lit(0))
-    length = F.least("size", F.element_at("bounds", -1) - F.col("lap")) - first
+    shard = [F.col("pieces")[0].shard.alias(shard_column)] if shard_column else []
+    placed = _place(docs.drop(shard_column) if shard_column else docs, recipe)
+    taking = F.filter(F.transform("laps", _pieces), lambda pieces: F.size(pieces) > 0)
+    laps = placed.select("row", "size", F.explode(taking).alias("pieces"))
+    first, length = F.col("pieces")[0].first_word, _words_in("pieces")
     words = F.regexp_extract_all("row.text", F.lit(WORD_WITH_SPACE), 0)
     part = F.array_join(F.slice(words, (first + 1).cast("int"), length.cast("int")), "")
     text = F.when(length == F.col("size"), F.col("row.text")).otherwise(part)
-    return laps.where(length > 0).select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return laps.withColumn("row", F.col("row").withField("text", text)).select("row.*", *shard)
+
+
+def _words_in(pieces: str) -> Column:
+    return F.aggregate(pieces, F.lit(0).cast("long"), lambda words, piece: words + piece.n_words)
 
 
 def _place(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -122,7 +129,7 @@ def _place(docs: DataFrame, recipe: Recipe) -> DataFrame:
         # A source as a key that is never null, so that the join and the window below share one shuffle.
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")).alias("tape"),
         F.shiftrightunsigned(draw, 64 - (4 * shuffle_partitions(spark)).bit_length()).alias("stretch"),
-        draw.alias("draw"),
+        F.struct(draw, F.xxhash64(F.struct("*").dropFields("text").cast("string"))).alias("draw"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
     )
     stretches = store_result(rows.groupBy("tape", "stretch").agg(F.sum("size").alias("size")), "mix")
@@ -153,8 +160,8 @@ def _plan(tapes: dict[str, int], recipe: Recipe) -> pa.Table:
     sizes = np.array(list(tapes.values()), np.int64)
     caps = sizes * recipe.max_epochs
     targets = capped_targets(np.array(weights, float), caps, recipe.volume * sizes.sum())
-    block = max(1, int((targets[targets > 0] / recipe.min_blocks).min(initial=recipe.block_words)))
-    blocks = np.pad(shard_quotas(targets, block, recipe.shards).cumsum(axis=1), ((0, 0), (1, 0)))
+    block, words = recipe.block_words, targets.round().astype(np.int64)
+    blocks = np.pad(shard_quotas(words, block, recipe.shards).cumsum(axis=1), ((0, 0), (1, 0)))
     draws = np.array([xxh3_64_intdigest(tape.encode(), recipe.seed) >> 1 for tape in tapes], np.int64)
     return pa.table(
         {
@@ -162,7 +169,7 @@ def _plan(tapes: dict[str, int], recipe: Recipe) -> pa.Table:
             "source_size": sizes,
             "target": targets,
             "origin": draws % np.maximum(sizes // block, 1) * block,
-            "bounds": pa.array(np.minimum(blocks * block, caps[:, None]).tolist(), pa.list_(pa.int64())),
+            "bounds": pa.array(np.minimum(blocks * block, words[:, None]).tolist(), pa.list_(pa.int64())),
         }
     )
 
