@@ -3,6 +3,7 @@
 Every stage is a function of the session, the documents so far and the data folder. Its result is stored
 as Parquet in the shared folder and read back for the next, so a lost executor repeats one stage at most.
 All but the last return the columns that they were given; an empty table passes through as empty.
+Texts count whole however long they are, any value may be null, and extra columns may have any name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +19,34 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each class of equal or nearly equal texts."""
+    """Keep one row, that with the smallest id, of each class of equal or nearly equal texts.
+
+    Null, empty and blank texts are one class, and so are repeated rows.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 50 bytes or more that an earlier document has; drop texts that this empties."""
+    """Cut out passages of 50 bytes or more that an earlier document has; drop texts that this empties.
+
+    Null, empty and short texts stay as they are. Rows with the same id take nothing from each other.
+    """
     return _recounted(repeats.without_repeats(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until every source, null too, has its target share of the words."""
-    return _recounted(mixing.mix(docs, jobs.RECIPE))
+    """Drop or repeat documents until every source, null too, has its target share of the words.
+
+    Null, empty and blank texts have no words and go. Repeated rows are separate documents.
+    """
+    return _recounted(mixing.mix(docs, jobs.RECIPE, shard_column=None))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row of the mix, its SentencePiece ids and whether decoding them gives the text back."""
+    """Per row of the mix, its SentencePiece ids and whether decoding them gives the text back.
+
+    A null or empty text has no ids. Columns other than the id and the source are dropped.
+    """
     model = jobs.tokenizer_file(jobs.PIECE_MODEL)
     encoded = pieces.encode(docs.select("doc_id", "source", "text"), model, round_trip=True)
     lossless = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless")
