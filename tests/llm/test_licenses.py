@@ -1,6 +1,9 @@
 import re
+from itertools import batched
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, frame, prose, unordered, with_clashes, write_folder
 from tickloom.llm import jobs, licenses
@@ -19,6 +22,14 @@ NOTICES = {
     "https://creativecommons.org/licenses/by-sa/3.0/": ["cc-by-sa-3.0"],
     "Copyright (c) 2020. Tous droits réservés.": ["copyright", "reserved"],
     "It is in the Public Domain Mark": ["public-domain"],
+    "under the GPL.\n2. Install it": ["gpl"],
+    "under the GPL\n  2) Install it": ["gpl"],
+    "CC BY. 3 people": ["cc-by"],
+    "(GPL 2). 5 people. 3-clause BSD": ["gpl-2.0", "bsd-3-clause"],
+    "Mozilla Public License, v. 2.0; Apache License\n   2.0": ["mpl-2.0", "apache-2.0"],
+    "Copyright ©2020 Acme, ©1999 Acme, Copyright© 2001": ["copyright"] * 3,
+    "GNU General Public License as published by\n# the Free Software Foundation, either version 3 of": ["gpl-3.0"],
+    "GNU Lesser General Public License as published by the Free Software Foundation; version 2.1": ["lgpl-2.1"],
     "Er kam mit general Soccer by; acc by all rights reservedé": [],
 }
 
@@ -49,6 +60,19 @@ def test_every_signature_compiles_and_contains_its_keyword():
         assert re.search(rf"(?<!\w){signature.keyword}(?![\w?])", signature.pattern), signature
 
 
+@pytest.mark.parametrize("some", list(batched(SIGNATURES, 20)))
+@settings(deadline=None, derandomize=True, max_examples=3)
+@given(data=st.data())
+def test_every_pattern_finds_an_example_and_the_gate_loses_no_match(some, data):
+    examples = [data.draw(st.from_regex(re.compile(one.pattern, re.ASCII), fullmatch=True)) for one in some]
+    for signature, example in zip(some, examples):
+        text = f"ka ({example.replace(' ', ' - ')}) lo".encode()
+        found = sorted((one.start, one.end, one.priority) for one in licenses.Scanner(SIGNATURES).detect(text)[1])
+        assert (4, len(text) - 4, signature.evidence) in found
+        folded = licenses.fold(text)
+        assert found == sorted((*hit.span(), one.evidence) for one in SIGNATURES for hit in one.regex.finditer(folded))
+
+
 def test_phrases_equal_plain_loops(spark, tmp_path):
     texts = [*NOTICES, "cc cc_by by ALL--RIGHTS\x00reserved cc by", prose(0, 20_000) + " cc by (cc-by)"]
     rows = [*enumerate(texts), *ODD_ROWS]

@@ -2,6 +2,7 @@
 
 Patterns are written for folded text: A to Z are lower case and all other ASCII characters but letters
 and digits are spaces. A space in a pattern stands for any run of them, and a match covers whole words.
+A number that begins a sentence or an item of a list has a line break before it, and is no version.
 """
 
 import re
@@ -33,7 +34,7 @@ class Signature:
 
     @cached_property
     def regex(self) -> re.Pattern[bytes]:
-        return re.compile(f"(?<![^ ])(?:{self.pattern.replace(' ', ' ++')})(?![^ ])".encode())
+        return re.compile(rb"(?<!\S)(?:%s)(?!\S)" % self.pattern.replace(" ", r"\s++").encode())
 
 
 # Each line has a label, a keyword and a pattern.
@@ -44,8 +45,8 @@ reserved            reserved      all rights reserved
 """
 
 HINTS = r"""
-copyright           copyright     copyright (c |© )?(19|20)\d\d
-copyright           ©             © (19|20)\d\d
+copyright           copyright     copyright( c |( )?©( )?| )(19|20)\d\d
+copyright           ©             ©( )?(19|20)\d\d
 copyright           copyright     protected by (international )?copyright
 copyright           copyrighted   copyrighted (material|work|by)
 copyright           geschützt     urheberrechtlich geschützt
@@ -220,11 +221,11 @@ mit-0               attribution   mit no attribution( licen[cs]e)?
 nposl               profit        non profit open software licen[cs]e
 """
 
-VERSION = r"(?P<major>\d)( (?P<minor>\d))?"
+VERSION = r"(?<!\n)(?P<major>\d)( (?<!\n)(?P<minor>\d))?"
 
 VERSIONS = f"""
 agpl-3.0            agplv3        agplv3
-apache              apache        apache (?P<major>[12]) (?P<minor>[01])( licen[cs]e)?
+apache              apache        apache (?<!\\n)(?P<major>[12]) (?P<minor>[01])( licen[cs]e)?
 cc-by               cc            cc by {VERSION}
 epl                 epl           epl {VERSION}
 gpl-2.0             gplv2         gplv2
@@ -283,6 +284,15 @@ unlicense           unencumbered  free and unencumbered software released into t
 zlib                origin        the origin of this software must not be misrepresented
 """
 
+# The GNU headers name their version only after the publisher.
+GNU_HEADERS = """
+agpl                affero        gnu affero general public license
+gpl                 general       gnu general public license
+lgpl                lesser        gnu lesser general public license
+lgpl                library       gnu library general public license
+"""
+AS_PUBLISHED = "{} as published by the free software foundation (either )?version "
+
 
 def _signatures(table: str, evidence: Evidence, form: str = "{}") -> list[Signature]:
     lines = (line.split(maxsplit=2) for line in table.strip().splitlines())
@@ -290,6 +300,7 @@ def _signatures(table: str, evidence: Evidence, form: str = "{}") -> list[Signat
 
 
 SIGNATURES = (
+    *_signatures(GNU_HEADERS, Evidence.WORDING, AS_PUBLISHED + VERSION),
     *_signatures(WORDINGS, Evidence.WORDING),
     *_signatures(LINKS, Evidence.LINK),
     *_signatures(VERSIONS, Evidence.VERSION),

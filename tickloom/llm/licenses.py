@@ -14,6 +14,9 @@ from tickloom.llm.license_rules import SIGNATURES, Signature
 from tickloom.llm.words import NON_ALPHANUMERIC
 
 FOLD = bytes(0x20 if code in NON_ALPHANUMERIC else code for code in range(256)).lower()
+# What stands before a number that opens a sentence (but for "v. 2"), a paragraph or an item of a list.
+OPENING = re.compile(rb"(?:[.!?;](?<!\b[vV]\.)[)\]\"']?\s|\n\r?\n)[\s(#*/-]{0,40}(?=\d)|\n[ \t]*+(?=\d[.)]\s)")
+COPYRIGHT_SIGN = "©".encode()
 DETECTION = "struct<label: string, priority: int, start: int, end: int, word: long, suppressed: boolean>"
 
 
@@ -34,7 +37,7 @@ def scan(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES) -> DataF
 
     The score is the confidence, from 0 to 1, of the strongest detection that stands. A null or empty text
     has no words, no detections and score 0. Whole texts are scanned, each row on its own, so ids may be
-    null or repeat; columns named like a result are replaced.
+    null or repeat; columns named like a result are replaced. An empty table stays empty.
     """
     scanned = annotate(docs, Scanner(signatures), f"n_words long, detections array<{DETECTION}>")
     standing = F.filter("detections", lambda found: ~found.suppressed)
@@ -63,9 +66,12 @@ class Scanner:
 
     def detect(self, text: bytes) -> tuple[int, list[Detection]]:
         """The number of words, and the detections in order of position."""
-        folded = text.translate(FOLD)
-        words = folded.split()
-        opened = sorted(at for keyword in self._keywords.intersection(words) for at in self._gated[keyword])
+        blanked = text.translate(FOLD)
+        words = keys = blanked.split()
+        if COPYRIGHT_SIGN in text:
+            keys = blanked.replace(COPYRIGHT_SIGN, b" %s " % COPYRIGHT_SIGN).split()
+        opened = sorted(at for keyword in self._keywords.intersection(keys) for at in self._gated[keyword])
+        folded = fold(text) if opened else blanked
         found = [
             Detection(_label(signature, match), int(signature.evidence), *match.span())
             for signature in (self._signatures[at] for at in opened)
@@ -77,6 +83,14 @@ class Scanner:
         return len(words), found
 
 
+def fold(text: bytes) -> bytes:
+    """The text as the patterns see it, byte for byte."""
+    folded = bytearray(text.translate(FOLD))
+    for opening in OPENING.finditer(text):
+        folded[opening.end() - 1] = ord("\n")
+    return bytes(folded)
+
+
 def _label(signature: Signature, match: re.Match[bytes]) -> str:
     if major := match.groupdict().get("major"):
         return f"{signature.label}-{int(major)}.{int(match['minor'] or 0)}"
