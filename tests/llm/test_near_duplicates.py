@@ -99,6 +99,18 @@ def test_copies_are_found_in_a_bucket_whose_hub_is_neither(spark):
     assert sorted(found) == [(at, at - at % 2, 2) for at in range(40)]
 
 
+def test_texts_that_share_only_boilerplate_are_not_compared_all_with_all(spark, monkeypatch):
+    tile, tiled = near_duplicates._cells, []
+    monkeypatch.setattr(near_duplicates, "TILE", 16)
+    monkeypatch.setattr(near_duplicates, "_cells", lambda placed: tiled.append(tile(placed).count()) or tile(placed))
+    for count in (300, 1200):
+        texts = [f"{prose('common', 100)} {' '.join(f'own{at}x{n}' for n in range(16))}" for at in range(count)]
+        rows = [*enumerate(texts), (count, texts[7] + " more")]
+        found = near_duplicates.duplicate_classes(frame(spark, rows)).where("class_size > 1").collect()
+        assert sorted(found) == [(7, 7, 2), (count, 7, 2)]
+    assert tiled[1] <= 5 * tiled[0]
+
+
 def test_one_unchanged_row_of_each_class_stays(spark):
     text = prose(0, 200)
     rows = [(5, text), (3, edited(text, 1, 0)), (3, edited(text, 1, 0)), (3, prose(1, 60)), (None, text), (7, None)]

@@ -7,6 +7,8 @@ bucket, and a bucket is settled without listing its pairs:
 2. A member that did not end up in the hub's class is a stray. Its signature is compared with those of
    all members of other classes, in tiles of bounded size. Plausible pairs are verified within their
    tile, which reports only one link for each two classes that it joins.
+3. Before a bucket's strays fill several tiles, the shingles of all such buckets' texts are counted. Two
+   texts that each have too many of their own cannot be similar, so they are never compared.
 
 So the classes are those that verifying every pair of every bucket would give.
 """
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import binary_array, flat_bytes
+from tickloom.llm.arrays import binary_array, flat_bytes, owners_of, sums
 from tickloom.llm.batches import Columns, map_chunks
 from tickloom.llm.components import component_roots
 from tickloom.llm.probminhash import private_odds, probability_jaccard, signatures, weighted_shingles
@@ -59,7 +61,8 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     A class is a connected component of the pairs whose exact probability Jaccard similarity reaches the
     threshold. Null, empty and blank texts form one class. Rows are told apart by their texts, so one id
-    may be in several classes; a null id counts as the largest. Other columns are ignored.
+    may be in several classes; a null id counts as the largest. Other columns are ignored, and an empty
+    table stays empty.
     """
     ids = (F.nullif(name, F.lit(LAST_ID)).alias(name) for name in ("doc_id", "class_id"))
     return _classify(docs, similarity).withColumnRenamed("id", "doc_id").select(*ids, "class_size")
@@ -163,7 +166,7 @@ def _stray_links(
     placed = lookup(others, roots.toDF("hub", "hub_root"), "hub", "left")
     stray = (F.col("root") != F.coalesce("hub_root", "hub")).alias("stray")
     placed = store(placed.join(texts.drop("text"), "node").select("bucket", "node", "root", stray, "load", "signature"))
-    cells = _cells(placed)
+    cells = _cells(_with_fewer_strays(placed, texts, similarity, store))
     entries = F.collect_list(F.struct("*")).alias("entries")
 
     def shortlist(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,6 +182,38 @@ def _stray_links(
     return with_texts.groupBy(*_CELL).applyInArrow(settle, "high long, low long")
 
 
+def _with_fewer_strays(placed: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """Where texts crowd a bucket by their boilerplate, let only those ask that have little else.
+
+    Similar texts have ``private_odds`` that add up to ``1 / threshold - 1`` at most, so one of them has half
+    of that at most. Such members thus meet every link just as the strays do, and replace them if fewer.
+    """
+    stray_load = F.sum(F.when(F.col("stray"), F.col("load"))).alias("stray_load")
+    crowded = store(placed.groupBy("bucket").agg(stray_load).where(F.col("stray_load") > TILE))
+    if crowded.isEmpty():
+        return placed
+
+    def list_shingles(chunk: pa.RecordBatch, own: pa.Array) -> Columns:
+        hashes, weights, offsets = weighted_shingles(own, similarity.shingle_words)
+        owners = owners_of(offsets)
+        shares = weights / sums(weights, offsets)[owners]
+        return {"node": chunk["node"].take(owners), "shingle": hashes.view(np.int64), "share": shares}
+
+    members = lookup(placed.drop("signature"), crowded, "bucket")
+    suspects = texts.select("node", "text").join(members, "node", "left_semi")
+    shingles = map_chunks(suspects, list_shingles, "node long, shingle long, share double")
+    only = (F.max(name).alias(name) for name in ("node", "share"))
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), *only)
+    half = (1 / (similarity.threshold - 2 * ROUNDING) - 1) / 2
+    private = holders.where("holders = 1").groupBy("node").agg(F.sum("share").alias("private"))
+    distinctive = store(private.where(F.col("private") > half / (1 + half)))
+    plain_load = F.sum(F.when(F.isnull("private"), F.col("load")).otherwise(0)).alias("plain_load")
+    loads = members.join(distinctive, "node", "left").groupBy("bucket", "stray_load").agg(plain_load)
+    asks = F.when(F.col("plain_load") < F.col("stray_load"), F.isnull("private")).otherwise(F.col("stray"))
+    marked = lookup(placed.join(distinctive, "node", "left"), loads, "bucket", "left").withColumn("stray", asks)
+    return store(marked.select(*placed.columns))
+
+
 def _cells(placed: DataFrame) -> DataFrame:
     """A bucket's strays, which ``asks`` marks, and all its members in tiles; a cell has one tile of each."""
     tiles = placed.groupBy("bucket").agg(
