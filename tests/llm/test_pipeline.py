@@ -39,3 +39,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 def test_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [])).isEmpty()
+
+
+def test_every_stage_takes_null_and_empty_texts_itself(spark, tmp_path):
+    docs = with_clashes(frame(spark, [(1, None, None), (2, "", "a"), (3, prose(3, 60), None)]), "shard", "pieces")
+    kept = [{row.doc_id for row in stage(spark, docs, str(tmp_path)).collect()} for _, stage in corpus_pipeline.STAGES]
+    assert kept == [{3}, {1, 3}, {1, 2, 3}, {3}, {1, 2, 3}]

@@ -1,5 +1,6 @@
 import random
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -75,3 +76,32 @@ def test_without_labels_nothing_is_toxic(spark):
     docs = with_clashes(frame(spark, ODD_ROWS), "score", "toxic")
     assert [row.score for row in toxicity.score(docs, model).collect()] == pytest.approx([0.1] * len(ODD_ROWS))
     assert toxicity.score(frame(spark, []), model).isEmpty()
+
+
+def plain_logit(weights, vectors):
+    def read(way, inputs):
+        state = np.zeros(toxicity_model.HIDDEN_SIZE)
+        for vector in inputs:
+            given = [vector @ weights["input"][way, gate] + weights["bias"][way, gate, 0] for gate in range(3)]
+            recalled = [state @ weights["recurrent"][way, gate] for gate in range(3)]
+            update, reset = (1 / (1 + np.exp(-given[gate] - recalled[gate])) for gate in (0, 1))
+            state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
+            yield state
+
+    states = np.hstack([list(read(0, vectors)), list(read(1, vectors[::-1]))[::-1]])
+    energies = np.exp(np.tanh(states @ weights["attention"]) @ weights["query"])
+    return ((energies * states).sum(axis=0) / energies.sum() @ weights["output"] + weights["intercept"]).item()
+
+
+def test_scores_equal_a_plain_pass_over_every_window():
+    toxic = np.arange(40) % 2 == 1
+    model = toxicity_model.fit(pa.array([text_of(doc_id, doc_id % 2) for doc_id in range(40)]), toxic)
+    window, stride = toxicity_model.WINDOW, toxicity_model.STRIDE
+    texts = ["", "grubnak!", text_of(77, False), text_of(150, True), "ka " * (3 * window)]
+    for text, score, worst_word in zip(texts, *model.score(pa.array(texts)), strict=True):
+        words = split_terms(pa.array([text]))
+        vectors = [*model.vocabulary_vectors(words)[words.ids]] if text else []
+        vectors += [*model.vocabulary_vectors(replace(words, vocabulary=pa.array([""])))] * (window - len(vectors))
+        starts = {*range(0, len(vectors) - window, stride), len(vectors) - window}
+        logit, start = max((plain_logit(model.weights, vectors[at : at + window]), at) for at in starts)
+        assert (score, worst_word) == (pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-5), start)

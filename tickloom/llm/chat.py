@@ -72,10 +72,11 @@ def render(messages: DataFrame, trained_role: str = "assistant", segment_turns:
     A segment holds ``segment_turns`` consecutive turn numbers, which keeps rows small however long a
     conversation is; its text is that of its segments in order. Null turns form a last segment. A span is
     the ``start`` (from 0) and ``length``, in code points, of one escaped text of ``trained_role``.
+    A null role or text is empty, and an empty table stays empty.
     """
     head = F.concat(F.lit(OPEN), _escape("role", ESCAPED_IN_ROLE), F.lit(COLON))
     body = _escape("text", ESCAPED_IN_TEXT)
-    turns = messages.select(
+    turns = messages.fillna("", ["role", "text"]).select(
         *MESSAGE_KEY,
         segment_of_turn(segment_turns).alias("segment"),
         F.concat(head, body, F.lit(CLOSE)).alias("rendered"),

@@ -39,7 +39,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     A byte goes if it lies in a string of ``window`` bytes that a document with a smaller ``doc_id`` also
     has. Repeats within one document stay, and so do those among rows with the same id, each of which gets
     its own result. A null id counts as the largest, a null text as empty; texts shorter than the window
-    stay whole. Columns named like a result are replaced.
+    stay whole. Columns named like a result are replaced, and an empty table stays empty.
     """
     rows = _with_spans(docs.drop("removed", "kept"), window)
     return rows.select("row.*", "removed", _kept_bytes().alias("kept"))

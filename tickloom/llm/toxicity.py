@@ -20,7 +20,8 @@ def train(
     Of each class, whole texts are drawn in seeded order within the two bounds, which thereby limit the
     memory and time of the fit and the size of the model. Labels that are null or have no document are
     ignored, and an id with conflicting labels is toxic. Without examples of both classes the model gives
-    every text the same score: low, unless all examples are toxic.
+    every text the same score: low, unless all examples are toxic. Of several texts with one id, the last
+    in code-point order is the example.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -45,7 +46,8 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``score``, from 0 to 1, of each text's worst window, and its first word ``worst_word``.
 
     Every word is in a window, however long the text; a null or empty text is one blank window. Only the
-    text enters a score, so ids may be null or repeat; columns named like a result are replaced.
+    text enters a score, so ids may be null or repeat; columns named like a result are replaced. Of equally
+    bad windows the last is reported, and an empty table stays empty.
     """
     shared = per_worker(docs.sparkSession, lambda: model)
 
