@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, frame, prose, unordered, with_clashes, write_folder
-from tickloom.llm import jobs, repeats
+from tickloom.llm import jobs, repeats, window_matching
 from tickloom.llm.anchors import anchor_runs
 from tickloom.llm.arrays import flat_bytes, ranges
 from tickloom.llm.suffix_array import suffix_arrays
@@ -65,6 +65,12 @@ def test_removal_equals_brute_force(spark, tmp_path):
     assert unordered(found) == unordered(brute_force(rows))
 
 
+def test_an_ordinary_repeated_passage_is_found_by_the_suffix_arrays_alone(spark, monkeypatch):
+    docs = frame(spark, [(at, f"{prose(at, 20)} {prose('passage', 200)} {prose(-at - 1, 20)}") for at in range(9)])
+    monkeypatch.setattr(window_matching, "suffix_arrays", lambda data, offsets: offsets[:1])
+    assert not any(row.removed for row in repeats.remove_repeats(docs).collect())
+
+
 def test_cut_texts_stay_valid_and_other_columns_unchanged(spark):
     shared = "0123456789" * 6
     rows = [(1, shared + "é one"), (2, "two " + shared + "è too"), (3, f" {shared}\n"), (4, None), (5, " ")]

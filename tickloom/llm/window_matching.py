@@ -13,46 +13,28 @@ SORTED_AT_ONCE = 1 << 18
 def repeated_windows(shard: pa.Table, window: int) -> pa.Table:
     """The ``start`` and ``end``, with ``id`` and ``key``, of each run of windows that a smaller id has.
 
-    ``shard`` holds every ``segment`` of some ``anchor`` values, each from ``start`` in its text. Identical
-    segments are sorted once, under their smallest id, and all of it repeats under the others.
+    ``shard`` holds every ``segment`` of some ``anchor`` values, each from ``start`` in its text. An anchor's
+    segments get one suffix array, and anchors with equally many are sorted side by side.
     """
-    ids, anchors = shard["id"].to_numpy(), shard["anchor"].to_numpy()
-    encoded = shard["segment"].combine_chunks().dictionary_encode()
-    distinct, codes = encoded.dictionary, encoded.indices.to_numpy()
-    first_ids, distinct_anchors = np.full((2, len(distinct)), ids.max())
-    np.minimum.at(first_ids, codes, ids)
-    distinct_anchors[codes] = anchors
-    found = pa.concat_tables(_sort_by_anchor(distinct, distinct_anchors, first_ids, window))
-    later = ids > first_ids[codes]
-    firsts = pa.table({"row": np.flatnonzero(~later), "code": codes[~later].astype(np.int64)})
-    partly = firsts.join(found, "code", join_type="inner", use_threads=False)
-    sizes = np.diff(flat_bytes(distinct)[1])[codes[later]]
-    rows = np.append(np.flatnonzero(later), partly["row"].to_numpy())
-    hits, origins = shard.select(["id", "key"]).take(rows), shard["start"].to_numpy()[rows]
-    for name, whole in (("start", np.zeros_like(sizes)), ("end", sizes)):
-        hits = hits.append_column(name, pa.array(origins + np.append(whole, partly[name].to_numpy()), pa.int32()))
-    return hits
-
-
-def _sort_by_anchor(segments: pa.Array, anchors: np.ndarray, ids: np.ndarray, window: int) -> list[pa.Table]:
-    """Anchors with equally many segments are sorted side by side; one with a single segment has no match."""
-    _, groups, counts = np.unique(anchors, return_inverse=True, return_counts=True)
-    order = np.lexsort((groups, counts[groups]))[np.count_nonzero(counts == 1) :]
-    bounds = run_offsets(groups[order])
-    sizes = np.diff(flat_bytes(segments.take(order))[1][bounds])
-    parts = [order[bounds[start] : bounds[stop]] for start, stop in bounded_slices(sizes, SORTED_AT_ONCE)]
-    return [_matches(codes, segments.take(codes), groups[codes], ids[codes], window) for codes in parts or [order]]
-
-
-def _matches(codes: np.ndarray, segments: pa.Array, groups: np.ndarray, ids: np.ndarray, window: int) -> pa.Table:
+    _, groups, counts = np.unique(shard["anchor"].to_numpy(), return_inverse=True, return_counts=True)
+    order = np.lexsort((groups, counts[groups]))
+    rows, bounds = shard.take(order).combine_chunks().to_batches()[0], run_offsets(groups[order])
+    sizes = np.diff(flat_bytes(rows["segment"])[1][bounds])
+    parts = (rows[bounds[start] : bounds[stop]] for start, stop in bounded_slices(sizes, SORTED_AT_ONCE))
+    return pa.concat_tables(_matches(part, window) for part in parts)
+
+
+def _matches(rows: pa.RecordBatch, window: int) -> pa.Table:
     """Among the suffixes that hold a whole window, equal windows are neighbours; the smallest id owns them."""
-    data, offsets = flat_bytes(segments)
-    owners, suffixes = owners_of(offsets), suffix_arrays(data, offsets[run_offsets(groups)])
+    data, offsets = flat_bytes(rows["segment"])
+    owners, suffixes = owners_of(offsets), suffix_arrays(data, offsets[run_offsets(rows["anchor"].to_numpy())])
     suffixes = suffixes[(np.arange(len(data)) + window <= offsets[owners + 1])[suffixes]]
     windows = sliding_window_view(np.pad(data, (0, window)), window)[suffixes]
-    bounds, holders = run_offsets(windows.view(f"S{window}").ravel()), ids[owners[suffixes]]
+    bounds, holders = run_offsets(windows.view(f"S{window}").ravel()), rows["id"].to_numpy()[owners[suffixes]]
     repeated = np.zeros(len(data), bool)
     repeated[suffixes] = holders > np.minimum.reduceat(holders, bounds[:-1]).repeat(np.diff(bounds))
     starts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-    origins = offsets[owners[starts]]
-    return pa.table({"code": codes[owners[starts]], "start": starts - origins, "end": stops - origins + window - 1})
+    hits = rows.select(["id", "key", "start"]).take(owners[starts])
+    shifts = hits["start"].to_numpy() - offsets[owners[starts]]
+    start, end = ((places + shifts).astype(np.int32) for places in (starts, stops + window - 1))
+    return pa.table({"id": hits["id"], "key": hits["key"], "start": start, "end": end})
