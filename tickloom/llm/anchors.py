@@ -16,26 +16,36 @@ CACHE_FRIENDLY_BYTES = 1 << 16
 
 
 class Runs(NamedTuple):
-    """Windows ``start .. start + count - 1`` of the flat data share an anchor. ``offsets`` are by text."""
+    """Windows ``start .. start + count - 1`` of the flat data share the anchor at ``start + lead``.
+
+    ``offsets`` are by text.
+    """
 
     starts: np.ndarray
     counts: np.ndarray
+    leads: np.ndarray
     anchor_hashes: np.ndarray
     offsets: np.ndarray
 
 
+def anchor_bytes(window: int) -> int:
+    """The length of a window's anchor."""
+    return window + 1 - min(window * 2 // 5 - 1, (window - 7) // 2)
+
+
 def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> Runs:
     """The runs of all texts. Every window that lies within one text is in exactly one run."""
     parts = [
         _runs(data[offsets[start] : offsets[stop]], offsets[start : stop + 1], window)
         for start, stop in list(bounded_slices(np.diff(offsets), CACHE_FRIENDLY_BYTES)) or [(0, 0)]
     ]
-    starts, counts, hashes = map(np.concatenate, zip(*parts, strict=True))
-    return Runs(starts, counts, hashes, np.searchsorted(starts, offsets))
+    starts, counts, leads, hashes = map(np.concatenate, zip(*parts, strict=True))
+    return Runs(starts, counts, leads, hashes, np.searchsorted(starts, offsets))
 
 
-def _runs(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    choices = min(window * 2 // 5 - 1, (window - 7) // 2)
+def _runs(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    length = anchor_bytes(window)
+    choices = window + 1 - length
     padded = np.pad(data, (0, window + 8))
     octets = np.ndarray(len(data) + window, "<u8", padded, strides=(1,))
     # The lowest score among the next 2 * choices positions, by doubling; the low half keeps its place.
@@ -47,8 +57,8 @@ def _runs(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarra
     places = best.astype(np.uint32)[starts].astype(np.int64)
     places -= choices * (places - starts >= choices)
     bounds = run_offsets(places)
-    starts, places, length = starts[bounds[:-1]], places[bounds[:-1]], window - choices + 1
+    starts, places = starts[bounds[:-1]], places[bounds[:-1]]
     hashes = np.zeros(len(places), np.uint64)
     for offset in (*range(0, length - 8, 8), length - 8):
         hashes = scramble(hashes ^ octets[places + offset])
-    return starts + offsets[0], np.diff(bounds), hashes
+    return starts + offsets[0], np.diff(bounds), places - starts, hashes

@@ -76,7 +76,7 @@ def _repeated_spans(texts: DataFrame, window: int, store: Store) -> DataFrame:
     shared = store(shared_runs(texts, listing.agg(F.sum("size")).first()[0] or 0, window))
     wanted = store(shared.join(originals, "key").select(F.col("first_id").alias("id"), "key", "runs"))
     cut = partial(_cut_segments, window=window)
-    columns = "id long, key long, start int, anchor long, segment binary"
+    columns = "id long, key long, start int, anchor long, lead int, segment binary"
     segments = store(map_chunks(texts.join(wanted, ["id", "key"]), cut, columns))
     hits = _hits(segments, window, store)
     whole = F.array(_span(F.lit(0), F.col("size"))).alias("spans")
@@ -98,6 +98,7 @@ def _cut_segments(rows: pa.RecordBatch, texts: pa.Array, window: int) -> Columns
         "key": rows["key"].take(owners),
         "start": (starts - offsets[owners]).astype(np.int32),
         "anchor": runs.anchor_hashes[chosen].view(np.int64),
+        "lead": runs.leads[chosen].astype(np.int32),
         "segment": binary_array(data[ranges(starts, lengths)], offsets_of(lengths)),
     }
 
@@ -123,7 +124,7 @@ def _crowded_hits(segments: DataFrame, window: int, store: Store) -> DataFrame:
         firsts = rows.groupBy("segment").agg(F.min("id").alias("first_id"))
         return lookup(rows, shuffled(firsts), "segment").withColumn("later", F.expr("id > first_id"))
 
-    whole = store(judged(segments.drop("anchor")))
+    whole = store(judged(segments.drop("anchor", "lead")))
     shifts = F.explode(F.sequence(F.lit(0), F.length("segment") - window))
     windows = (
         whole.where("NOT later")

@@ -58,7 +58,7 @@ class _LyndonGroups:
         self.group_of = np.full(len(positions), -1)
         self.size, self.listed_at, self.listed, self.ending_at = np.zeros((4, size + 1), np.int64)
         self.pool, self.pooled = np.empty(2 * size, np.int64), 0
-        order = np.argsort(symbols := texts * 256 + data, kind="stable")
+        order = np.argsort(symbols := texts << 8 * data.itemsize | data, kind="stable")
         bounds = run_offsets(symbols[order])
         self._open(bounds[:-1], order + texts + 1, bounds)
 

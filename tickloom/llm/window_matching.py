@@ -4,33 +4,47 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tickloom.llm.arrays import bounded_slices, flat_bytes, owners_of, run_offsets
+from tickloom.llm.anchors import anchor_bytes
+from tickloom.llm.arrays import binary_array, bounded_slices, flat_bytes, owners_of, run_offsets, sums
 from tickloom.llm.suffix_array import suffix_arrays
 
 SORTED_AT_ONCE = 1 << 18
+ANCHOR_SYMBOL = 256
 
 
 def repeated_windows(shard: pa.Table, window: int) -> pa.Table:
     """The ``start`` and ``end``, with ``id`` and ``key``, of each run of windows that a smaller id has.
 
-    ``shard`` holds every ``segment`` of some ``anchor`` values, each from ``start`` in its text. An anchor's
-    segments get one suffix array, and anchors with equally many are sorted side by side.
+    ``shard`` holds every ``segment`` of some anchors, each from ``start`` in its text and with its anchor
+    ``lead`` bytes in. An anchor's segments get one suffix array, and anchors with equally many are sorted side
+    by side.
     """
-    _, groups, counts = np.unique(shard["anchor"].to_numpy(), return_inverse=True, return_counts=True)
-    order = np.lexsort((groups, counts[groups]))
-    rows, bounds = shard.take(order).combine_chunks().to_batches()[0], run_offsets(groups[order])
-    sizes = np.diff(flat_bytes(rows["segment"])[1][bounds])
-    parts = (rows[bounds[start] : bounds[stop]] for start, stop in bounded_slices(sizes, SORTED_AT_ONCE))
-    return pa.concat_tables(_matches(part, window) for part in parts)
+    (data, offsets), length = flat_bytes(shard["segment"].combine_chunks()), anchor_bytes(window)
+    anchors = sliding_window_view(data, length)[offsets[:-1] + shard["lead"].to_numpy()]
+    groups = binary_array(anchors.ravel(), np.arange(len(offsets)) * length).dictionary_encode().indices.to_numpy()
+    order = np.lexsort((groups, np.bincount(groups)[groups]))
+    rows = shard.append_column("group", [groups]).take(order).combine_chunks().to_batches()[0]
+    bounds = run_offsets(groups[order])
+    slices = bounded_slices(sums(np.diff(offsets)[order] - length + 1, bounds), SORTED_AT_ONCE)
+    return pa.concat_tables(_matches(rows[bounds[start] : bounds[stop]], window) for start, stop in slices)
+
+
+def _contract(rows: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The segments with one symbol in place of the anchor, which all their windows hold and none differ in."""
+    data, offsets = flat_bytes(rows["segment"])
+    symbols, anchors = data.astype(np.uint16), offsets[:-1] + rows["lead"].to_numpy()
+    symbols[anchors] = ANCHOR_SYMBOL
+    rest = anchors[:, None] + np.arange(1, length)
+    return np.delete(symbols, rest.ravel()), offsets - np.arange(len(offsets)) * (length - 1)
 
 
 def _matches(rows: pa.RecordBatch, window: int) -> pa.Table:
     """Among the suffixes that hold a whole window, equal windows are neighbours; the smallest id owns them."""
-    data, offsets = flat_bytes(rows["segment"])
-    owners, suffixes = owners_of(offsets), suffix_arrays(data, offsets[run_offsets(rows["anchor"].to_numpy())])
-    suffixes = suffixes[(np.arange(len(data)) + window <= offsets[owners + 1])[suffixes]]
-    windows = sliding_window_view(np.pad(data, (0, window)), window)[suffixes]
-    bounds, holders = run_offsets(windows.view(f"S{window}").ravel()), rows["id"].to_numpy()[owners[suffixes]]
+    (data, offsets), width = _contract(rows, anchor_bytes(window)), window - anchor_bytes(window) + 1
+    owners, suffixes = owners_of(offsets), suffix_arrays(data, offsets[run_offsets(rows["group"].to_numpy())])
+    suffixes = suffixes[(np.arange(len(data)) + width <= offsets[owners + 1])[suffixes]]
+    windows = sliding_window_view(data, width)[suffixes]
+    bounds, holders = run_offsets(windows.view(f"S{2 * width}").ravel()), rows["id"].to_numpy()[owners[suffixes]]
     repeated = np.zeros(len(data), bool)
     repeated[suffixes] = holders > np.minimum.reduceat(holders, bounds[:-1]).repeat(np.diff(bounds))
     starts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
