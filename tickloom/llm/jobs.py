@@ -200,10 +200,12 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str, *, tokenizer_dir: st
     """How every document's byte-level and SentencePiece tokens align, and how usual its links are in the corpus."""
     files = [tokenizer_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_MODEL)]
     docs = read(spark, data_dir).select("doc_id", "text")
-    aligned = store_result(alignment.align(docs, *files).drop("text"), "alignments")
-    supported = alignment.with_support(aligned, store_result(alignment.pair_counts(aligned), "token-pairs"))
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
-    return supported.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
+    with scratch(spark, "alignments") as store:
+        aligned = store(alignment.align(docs, *files).drop("text"))
+        supported = alignment.with_support(aligned, store(alignment.pair_counts(aligned)))
+        report = supported.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
+        return store_result(report, "alignment-report")
 
 
 def embedding_clusters(
