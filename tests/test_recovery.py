@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, rows_scanned, tuples
 from tests.jobs import CRASH_MESSAGE, CRASHING, of
 from tests.plain.data import EPOCH, HOUR, once, positive
-from tests.streams import stepwise
+from tests.streams import stepwise, varied
 from tests.test_exact_results import PLAIN
 from tickloom.functions.series import STOCK
 from tickloom.functions.times import HOUR_MS
@@ -139,7 +139,7 @@ def test_a_batch_of_ticks_reads_only_the_hours_that_it_touches(spark, tmp_path):
     assert len(touched.collect()) == rows_scanned(touched) == 2002
 
 
-@of(markets.stream_hourly_bars)
+@of(varied(markets.stream_hourly_bars, deliveries=2))
 def test_each_delivered_tick_is_kept_once(result):
     delivered = [tick.tick_id for tick in result.tables.raw("ticks") if positive(tick.price)]
     kept = result.spark.read.parquet(f"{result.folder}/ticks").toArrow()["tick_id"].to_pylist()
@@ -197,9 +197,16 @@ def test_what_a_batch_reads_back_does_not_grow_with_the_history(spark, tmp_path,
             reads.append(rows)
         return rows
 
+    def counting_afresh(*arguments):
+        reads.clear()
+        return job(*arguments)
+
+    def highest_total(spark, folder):
+        return Table(spark, f"{folder}/{table}").read().agg(F.max(total))
+
     inputs = {**inputs, "bot_trades": _hourly_trades}
     deliveries = {name: [rows(range(500)), rows([500])] for name, rows in inputs.items()}
-    run = stepwise(job, lambda spark, folder: Table(spark, f"{folder}/{table}").read().agg(F.max(total)), **deliveries)
+    run = stepwise(counting_afresh, highest_total, **deliveries)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(KeyedTable, "read", recorded)
         assert_rows(run(spark, None, output_dir=str(tmp_path)).toArrow(), [(0, 500), (1, 501)])
