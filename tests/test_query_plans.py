@@ -1,6 +1,7 @@
 """The shape of the physical plans: what is scanned, and how often rows are shuffled."""
 
 import re
+from itertools import takewhile
 
 import pytest
 
@@ -57,14 +58,15 @@ def test_repeats_are_not_dropped_by_a_shuffle_of_their_own(spark, tables, job, c
 
 
 def test_the_exit_scan_shuffles_ticks_once_straight_from_their_files(spark, tables):
-    lines = plan_of(spark, accounts.trade_exit_scan, tables).splitlines()
-    (scan,) = (number for number, line in enumerate(lines) if "FileScan" in line and "tick_ms" in line)
-    above, depth = [], len(lines[scan])
-    for line in reversed(lines[: scan + 1]):
-        if (indent := re.search(r"\w", line).start()) < depth:
-            above, depth = [*above, line[indent:]], indent
-    walk = next(number for number, step in enumerate(above) if step.startswith("MapInArrow"))
-    assert sum(step.startswith("Exchange") for step in above[:walk]) == 1
+    lines, shuffles = plan_of(spark, accounts.trade_exit_scan, tables).splitlines(), 0
+    for scan in (number for number, line in enumerate(lines) if "FileScan" in line and "tick_ms" in line):
+        above, depth = [], len(lines[scan])
+        for line in reversed(lines[: scan + 1]):
+            if (indent := re.search(r"\w", line).start()) < depth:
+                above, depth = [*above, line[indent:]], indent
+        unreduced = takewhile(lambda step: not step.startswith(("MapInArrow", "HashAggregate")), above)
+        shuffles += sum(step.startswith("Exchange") for step in unreduced)
+    assert shuffles == 1
 
 
 def test_signals_for_every_bar_need_no_join(spark, tables):

@@ -15,13 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import finite_or_null
+from tickloom.functions.numeric import finite_or_null, or_zero
 from tickloom.functions.orders import by_side
 from tickloom.functions.series import MARKET, Series
 from tickloom.operators.prices.ticks import priced_ticks
 from tickloom.operators.scaling.blocks import Blocks, smallest_block
 from tickloom.operators.scaling.joins import salt, union_all
-from tickloom.session import materialize
+from tickloom.session import concurrently, materialize
 
 # The stop of a trade that recorded none, as a multiple of its price.
 DEFAULT_STOP = {"buy": 0.99, "sell": 1.01}
@@ -87,21 +87,27 @@ def _walk(batches: Iterable[pa.RecordBatch], key: Sequence[str], chunk_rows: int
         waiting = [rows.take(watches[~found & (group[watches] == group[-1])])]
 
 
-def _touches(watches: DataFrame, ranges: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The watches that some later range of their key touches, with its ``hit_at`` and ``hit_low``."""
+def _touches(watches: DataFrame, ranges: DataFrame, key: Sequence[str], trades: int) -> DataFrame:
+    """The watches that some later range of their key touches, with its ``hit_at`` and ``hit_low``.
+
+    A key has each of the ``trades`` at most once, so only with more of them than fit a chunk can one be hot.
+    """
     chunk_rows, lane = _CHUNK_STRETCH * smallest_block(watches.sparkSession), [*key, "lane"]
-    rows = union_all(salt(watches, ranges, key, chunk_rows))
+    if trades > chunk_rows:
+        rows = union_all(salt(materialize(watches), ranges, key, chunk_rows))
+    else:
+        rows = union_all([watches, ranges]).withColumn("lane", F.lit(0))
     schema = f"{rows.schema.toNullable().toDDL()}, hit_at bigint, hit_low double"
     in_order = rows.repartition(*lane).sortWithinPartitions(*lane, *_TIMELINE.order)
     return in_order.mapInArrow(lambda batches: _walk(batches, lane, chunk_rows), schema)
 
 
-def _in_later_blocks(watches: DataFrame, prints: DataFrame) -> DataFrame:
+def _in_later_blocks(watches: DataFrame, prints: DataFrame, trades: int) -> DataFrame:
     """The watches, each moved to the very start of the first later block that reaches one of its limits."""
     extremes = F.min("low").alias("low"), F.max("high").alias("high")
     ranges = prints.groupBy(*MARKET.keys, "block", "is_watch").agg(*extremes)
     by_block = (rows.withColumn("at", F.col("block").cast("long")) for rows in (watches, ranges))
-    later = _touches(*by_block, MARKET.keys)
+    later = _touches(*by_block, MARKET.keys, trades)
     return later.withColumns({"block": F.col("hit_at").cast("int"), "at": F.lit(None)}).select(*watches.columns)
 
 
@@ -111,16 +117,17 @@ def _first_hits(watches: DataFrame, raw_ticks: DataFrame) -> DataFrame:
         *MARKET.keys, "tick_ms AS at", "false AS is_watch", "tick_id AS id", "price AS low", "price AS high"
     )
     traded = watches.groupBy(*MARKET.keys).agg(F.min("at").alias("first"), F.count("*").alias("trades"))
-    markets, trades = traded.agg(F.count("*"), F.sum("trades")).first()
-    blocks = Blocks.plan(union_all([prints, watches]), _TIMELINE, total=raw_ticks.count() + (trades or 0))
+    sizes = traded.agg(F.count("*"), or_zero(F.sum("trades")))
+    (markets, trades), ticks = concurrently(watches.sparkSession, [sizes.first, raw_ticks.count])
+    blocks = Blocks.plan(union_all([prints, watches]), _TIMELINE, total=ticks + trades)
     asking = blocks.assign(watches)
     if blocks.cuts is not None:
         cut = (blocks.assign(rows.where(blocks.is_cut)) for rows in (watches, prints))
-        asking = union_all([asking, materialize(_in_later_blocks(*cut))])
+        asking = union_all([asking, _in_later_blocks(*cut, trades)])
     if markets <= _MAX_BROADCAST_MARKETS:
         prints = prints.join(F.broadcast(traded), list(MARKET.keys)).where("at > first").select(*prints.columns)
     return (
-        _touches(asking, blocks.assign(prints), blocks.within.keys)
+        _touches(asking, blocks.assign(prints), blocks.within.keys, trades)
         .groupBy(F.col("id").alias("trade_id"))
         .agg(
             F.timestamp_millis(F.min_by("hit_at", "block")).alias("exit_time"),
