@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,17 +13,37 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Store = Callable[[DataFrame], DataFrame]
 
+# Per session, how many writes are under way and the setting from before the first of them.
+_WRITERS: dict[SparkSession, tuple[int, str]] = {}
+_WRITERS_LOCK = Lock()
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let queries that end within this block delete their shuffle files.
+
+    Spark offers that only per session. So the first of any concurrent blocks sets it and the last restores it.
+    """
+    with _WRITERS_LOCK:
+        writers, before = _WRITERS.get(spark) or (0, spark.conf.get(SHUFFLE_CLEANUP))
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        _WRITERS[spark] = writers + 1, before
+    try:
+        yield
+    finally:
+        with _WRITERS_LOCK:
+            writers, before = _WRITERS.pop(spark)
+            if writers > 1:
+                _WRITERS[spark] = writers - 1, before
+            else:
+                spark.conf.set(SHUFFLE_CLEANUP, before)
+
 
 def store_at(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to the new folder ``path``, free the shuffle files behind them and read them back."""
-    spark = rows.sparkSession
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def store_result(rows: DataFrame, job: str) -> DataFrame:
