@@ -12,12 +12,13 @@ table in the shared folder.
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count, pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.dataset
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import flat_lists, list_array, offsets_of, owners_of
@@ -30,8 +31,6 @@ from tickloom.operators.scaling.joins import lookup, shuffled
 SHARD_POSTINGS, SHARD_DOCS = 4_000_000, 50_000
 QUERY_BLOCK = 1024
 WAVE_GROWTH = 8
-# Both factors of a term's score are multiples of this, so sums are exact and ties the same in any order.
-GRAIN = 2.0**-18
 
 INDEX = """shard long, n_docs long, n_words long, doc_ids array<long>, lengths array<long>,
     terms array<long>, frequencies array<int>, docs binary, counts binary"""
@@ -52,8 +51,12 @@ class BM25:
         values = (self.k1 * (1 - self.b + self.b * relative_lengths))[docs]
         values += counts
         np.divide(counts, values, out=values)
-        values *= (self.k1 + 1) / GRAIN
-        return np.ceil(values, out=values).astype(np.float32) * np.float32(GRAIN)
+        values *= self.k1 + 1
+        return values
+
+    def grains(self, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Per query, the last binary digit of a score that no sum of its terms' bounds exceeds."""
+        return np.spacing(4 * (self.k1 + 1) * np.maximum.reduceat(weights, offsets[:-1]) * np.diff(offsets))
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -83,24 +86,36 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, scoring: BM25 = BM
 
     Of equal scores the smaller id ranks first. A document without any of the terms is no hit, so a null or
     empty query, like an empty index, gives no rows. Rows with the same ``query_id``, null too, are one
-    query with the terms of all.
+    query with the terms of all. Scores have double precision and do not depend on how the index is sharded.
     """
+    if k < 1:
+        raise ValueError("k must be at least 1")
     spark = index.sparkSession
     n_shards, n_docs, n_words = index.agg(F.count("*"), F.sum("n_docs"), F.sum("n_words")).first()
     best = spark.createDataFrame(arrow_schema(HITS + ", rank int").empty_table())
     in_order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     with scratch(spark, "search") as store:
         weighted = store(_weigh(queries, index, n_docs or 0))
-        for start, stop in _waves(n_shards if n_words else 0, spark.sparkContext.defaultParallelism):
+        for wave in waves(index, n_shards, spark.sparkContext.defaultParallelism) if n_words else []:
             reached = best.where(F.col("rank") == k).selectExpr("query_id", "score AS threshold", "doc_id AS holder")
             asked = store(weighted.join(reached, "query_id", "left").fillna(0, ["threshold", "holder"]))
             visit = partial(_search_shards, asked.inputFiles(), k, scoring, n_words / n_docs)
-            hits = index.where(F.pmod("shard", F.lit(n_shards)).between(start, stop - 1)).mapInArrow(visit, HITS)
+            hits = index.where(wave).mapInArrow(visit, HITS)
             ranked = hits.union(best.drop("rank")).withColumn("rank", F.row_number().over(in_order))
             best = store(ranked.where(F.col("rank") <= k))
         return store_result(best.select("query_id", "rank", "doc_id", "score"), "search-results")
 
 
+def waves(index: DataFrame, n_shards: int, first: int) -> list[Column]:
+    """Filters that select the ``first`` shards, then ever more. They are ranges, so a scan skips other shards."""
+    sizes = takewhile(lambda size: size < n_shards, (first * WAVE_GROWTH**wave for wave in count()))
+    if not (shares := [(size - 0.5) / n_shards for size in sizes]):
+        return [F.lit(True)]
+    shard = F.col("shard")
+    cuts = index.agg(F.approx_percentile(shard, shares, 100_000)).first()[0]
+    return [shard <= cuts[0], *((shard > low) & (shard <= high) for low, high in pairwise(cuts)), shard > cuts[-1]]
+
+
 class _ShardBuilder:
     """Gathers the postings of a shard chunk by chunk."""
 
@@ -151,18 +166,11 @@ def _compress(values: np.ndarray) -> bytes:
     return pa.compress(values.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
 
-def _decompress(packed: pa.BinaryScalar, count: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * count, "zstd"), np.uint8)
+def _decompress(packed: pa.BinaryScalar, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * size, "zstd"), np.uint8)
     return planes.reshape(4, -1).T.ravel().view(np.int32)
 
 
-def _waves(n_shards: int, first: int) -> Iterator[tuple[int, int]]:
-    start, stop = 0, first
-    while start < n_shards:
-        yield start, stop
-        start, stop = stop, stop * WAVE_GROWTH
-
-
 def _weigh(queries: DataFrame, index: DataFrame, n_docs: int) -> DataFrame:
     """Per query, those of its ``terms`` that the corpus has, and their global ``weights``."""
 
@@ -175,9 +183,9 @@ def _weigh(queries: DataFrame, index: DataFrame, n_docs: int) -> DataFrame:
     asked = map_chunks(texts, list_terms, "query_id long, term long")
     listed = index.select(F.inline(F.arrays_zip(F.col("terms").alias("term"), "frequencies")))
     frequency = F.sum("frequencies")
-    weight = F.ceil(F.log1p((n_docs - frequency + 0.5) / (frequency + 0.5)) / GRAIN) * GRAIN
+    weight = F.log1p((n_docs - frequency + 0.5) / (frequency + 0.5))
     weighted = lookup(asked, shuffled(listed.groupBy("term").agg(weight.alias("weight"))), "term")
-    gathered = weighted.groupBy("query_id").agg(F.collect_set(F.struct("term", "weight")).alias("parts"))
+    gathered = weighted.groupBy("query_id").agg(F.sort_array(F.collect_set(F.struct("term", "weight"))).alias("parts"))
     return gathered.select("query_id", F.col("parts.term").alias("terms"), F.col("parts.weight").alias("weights"))
 
 
@@ -190,7 +198,7 @@ def _search_shards(
             for file in query_files:
                 for block in pyarrow.dataset.dataset(file).to_batches(batch_size=QUERY_BLOCK, use_threads=False):
                     if len(block):
-                        yield _search_block(shard, block, k)
+                        yield _search_block(shard, block, k, scoring)
 
 
 def _open_shard(row: pa.StructScalar, scoring: BM25, mean_length: float) -> Shard:
@@ -199,17 +207,17 @@ def _open_shard(row: pa.StructScalar, scoring: BM25, mean_length: float) -> Shar
     )
     offsets = offsets_of(frequencies)
     docs, counts = (_decompress(row[name], offsets[-1]) for name in ("docs", "counts"))
-    return Shard(doc_ids, terms, offsets, docs, scoring.impacts(counts, docs, lengths / mean_length))
+    return Shard(doc_ids, terms, offsets, docs, counts, scoring.impacts(counts, docs, lengths / mean_length))
 
 
-def _search_block(shard: Shard, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+def _search_block(shard: Shard, queries: pa.RecordBatch, k: int, scoring: BM25) -> pa.RecordBatch:
     weights, offsets = flat_lists(queries["weights"])
     lists = pc.index_in(queries["terms"].flatten(), pa.array(shard.terms)).fill_null(-1).to_numpy()
     present = lists >= 0
     cuts = offsets_of(present)[offsets[1:-1]]
     parts = np.split(lists[present].astype(np.int64), cuts), np.split(weights[present], cuts)
-    asked = zip(*parts, queries["threshold"].to_pylist(), strict=True)
-    ids, scores = zip(*(shard.top(own, weight, k, threshold) for own, weight, threshold in asked), strict=True)
+    asked = zip(*parts, queries["threshold"].to_pylist(), scoring.grains(weights, offsets), strict=True)
+    ids, scores = zip(*(shard.top(own, weight, k, least, grain) for own, weight, least, grain in asked), strict=True)
     owners = np.arange(len(ids)).repeat([len(found) for found in ids])
     ids, scores = np.concatenate(ids), np.concatenate(scores)
     # A tie with the k-th hit so far needs a smaller id, or every shard would report its copies of a common text.

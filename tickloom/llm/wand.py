@@ -1,79 +1,252 @@
 """Block-max WAND (Ding and Suel, 2011) over one shard of an inverted index, in array operations.
 
-A document is a *pivot* if the upper bounds of the query's lists at that document add up to the current
-threshold, the k-th best score so far. Only blocks with a pivot are read and scored, and the threshold
-rises as they are. Instead of moving cursors one document at a time, the bounds of all documents are
-summed at once, and the most promising blocks go first.
+Every list has an upper bound, a maximum per block and, during a query, a cursor. The threshold is the k-th
+best score so far. Each step skips what cannot reach it, with ever tighter bounds:
 
-Blocks are ranges of documents, the same for all lists. A long list is bounded by its block maxima. A short
-list has hardly ever two postings in a block, so each posting is its own maximum.
+1. With the cursors in document order, the *pivot* is the first at which the upper bounds add up to the
+   threshold. All cursors jump there.
+2. Over a stride of documents from the pivot on, the block maxima are added up. A block that covers no
+   document with a sufficient sum stays closed.
+3. The other blocks show which documents they hold, and each document keeps only its own blocks' maxima.
+   Lists that are too weak to make a pivot come last, and open only at the documents that are then left.
+4. Documents that still reach the threshold are looked up in the dense lists; those left are scored and raise it.
+
+A block of a dense list is a range of documents, and such a list is never walked. A block of a sparse list is
+a run of postings. A sparse term has one list per *layer* of like counts, which keeps block maxima tight.
 """
 
+from dataclasses import dataclass, field
+from itertools import pairwise
+from typing import NamedTuple
+
 import numpy as np
 
-from tickloom.llm.arrays import ranges
+from tickloom.llm.arrays import offsets_of, owners_of, ranges, run_offsets
 
 BLOCK = 8
-# A list is long if it has a posting for one in so many documents.
-LONG_LIST = 8
-FIRST_BLOCKS = 32
+# A list is dense if it has a posting for one in so many documents.
+DENSE_LIST = 8
+# The counts at which a new layer begins.
+LAYER_STARTS = (2, 3, 5)
+STRIDE = 2048 * BLOCK
+# Lists follow later for each of these shares of the threshold that they and all weaker ones cannot reach.
+TIERS = np.array([1, 1 / 2, 1 / 4, 1 / 8])
+
+
+@dataclass
+class _Hits:
+    """The best ``k`` documents so far, and the ``threshold`` that another has to reach."""
+
+    k: int
+    threshold: float
+    ids: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
+    scores: np.ndarray = field(default_factory=lambda: np.empty(0))
+
+    def offer(self, ids: np.ndarray, scores: np.ndarray) -> None:
+        if (good := scores >= self.threshold).any():
+            ids, scores = np.append(self.ids, ids[good]), np.append(self.scores, scores[good])
+            best = np.lexsort((ids, -scores))[: self.k]
+            self.ids, self.scores = ids[best], scores[best]
+            if len(best) == self.k:
+                self.threshold = self.scores[-1]
+
+
+class _Runs(NamedTuple):
+    """Open blocks of sparse lists, the weight of each, and all their documents."""
+
+    blocks: np.ndarray
+    weights: np.ndarray
+    docs: np.ndarray
+
+
+class _Dense(NamedTuple):
+    """The weight of every dense list, 0 if not asked for, and the most that they add in each range of documents."""
+
+    weights: np.ndarray
+    bounds: np.ndarray
+
+
+def _at_most(impacts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Weighted sums in single precision, raised by more than any rounding can have taken from them."""
+    headroom = np.float64(1 + (len(weights) + 4) * 2.0**-23)
+    return np.ceil(impacts @ weights.astype(np.float32) * headroom) + len(weights)
+
+
+def _tiers(bounds: np.ndarray, n_blocks: np.ndarray, threshold: float) -> list[slice]:
+    """The blocks of lists with falling ``bounds``, in the turns in which they open; a few are not worth one."""
+    remaining, starts = bounds[::-1].cumsum(), offsets_of(n_blocks)
+    cuts = starts[len(bounds) - remaining.searchsorted(threshold * TIERS)]
+    return [slice(*ends) for ends in pairwise(sorted({0, *cuts[4 * cuts < 3 * starts[-1]], starts[-1]}))]
 
 
 class Shard:
-    """The postings of ``terms[i]`` are ``docs`` and ``impacts`` from ``offsets[i]`` to ``offsets[i + 1]``.
+    """The postings of ``terms[i]`` are ``docs``, ``counts`` and ``impacts`` from ``offsets[i]`` to ``offsets[i + 1]``.
 
-    ``terms`` are sorted, and ``docs`` are positions in ``doc_ids``.
+    ``terms`` are sorted, and so are a term's ``docs``, which are positions in ``doc_ids``. Work is tallied:
+    ``postings_read`` in open blocks, ``lookups`` in dense lists, and ``postings_scored`` in either.
     """
 
     def __init__(
-        self, doc_ids: np.ndarray, terms: np.ndarray, offsets: np.ndarray, docs: np.ndarray, impacts: np.ndarray
+        self,
+        doc_ids: np.ndarray,
+        terms: np.ndarray,
+        offsets: np.ndarray,
+        docs: np.ndarray,
+        counts: np.ndarray,
+        impacts: np.ndarray,
     ):
-        self.doc_ids, self.terms, self.offsets, self.impacts = doc_ids, terms, offsets, impacts
-        self.n_blocks, self.blocks_scored = -(-len(doc_ids) // BLOCK), 0
-        # Sums per document are laid out as (place in block, block), so that maxima run over rows.
-        self.cells = (docs % BLOCK * self.n_blocks + docs // BLOCK).astype(docs.dtype)
-        self.lengths = np.diff(offsets)
-        long = np.flatnonzero(self.lengths >= max(len(doc_ids) / LONG_LIST, BLOCK))
-        self.long_rows = np.full(len(terms), -1)
-        self.long_rows[long] = np.arange(len(long))
-        blocks = np.zeros((len(long), self.n_blocks * BLOCK), np.float32)
-        for row, start, stop in zip(blocks, offsets[long], offsets[long + 1], strict=True):
-            row[docs[start:stop]] = impacts[start:stop]
-        self.blocks = blocks.reshape(-1, BLOCK)
-        self.block_maxima = self.blocks.max(axis=1).reshape(len(long), self.n_blocks)
-
-    def top(self, lists: np.ndarray, weights: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        self.doc_ids, self.terms = doc_ids, terms
+        self.n_docs, self.n_ranges = len(doc_ids), len(doc_ids) // BLOCK + 1
+        self.postings_read = self.lookups = self.postings_scored = 0
+        order, dense = self._cut_layers(np.diff(offsets), counts)
+        # One more posting, beyond all documents and without an impact, ends the last list and stands for absent ones.
+        docs, self.impacts = docs[order], np.append(impacts[order], 0.0)
+        self.keys = np.append(owners_of(self.offsets) * self.n_docs + docs, len(dense) * self.n_docs)
+        self.upper_bounds = np.maximum.reduceat(self.impacts, self.offsets[:-1])
+        self._cut_ranges(np.flatnonzero(dense), docs)
+        self._cut_runs(np.where(dense, 0, np.diff(self.offsets)), docs)
+
+    def _cut_layers(self, frequencies: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Divide the terms into lists; return the new order of the postings and which lists are dense."""
+        n_layers, dense = len(LAYER_STARTS) + 1, frequencies >= max(self.n_docs / DENSE_LIST, BLOCK)
+        firsts = n_layers * np.arange(len(frequencies) + 1, dtype=np.int32)
+        labels, layered = firsts[:-1].repeat(frequencies), (~dense).repeat(frequencies)
+        for start in LAYER_STARTS:
+            labels += layered & (counts >= start)
+        order = labels.argsort(kind="stable")
+        self.offsets = run_offsets(labels[order])
+        labels = labels[order[self.offsets[:-1]]]
+        self.first_lists = labels.searchsorted(firsts)
+        return order, dense[labels // n_layers]
+
+    def _cut_ranges(self, lists: np.ndarray, docs: np.ndarray) -> None:
+        self.dense_rows = np.full(len(self.upper_bounds), -1, np.int32)
+        self.dense_rows[lists] = np.arange(len(lists))
+        self.dense_postings = np.full((self.n_ranges * BLOCK, len(lists)), len(docs), np.int32)
+        for row, (start, stop) in enumerate(zip(self.offsets[lists], self.offsets[lists + 1], strict=True)):
+            self.dense_postings[docs[start:stop], row] = np.arange(start, stop)
+        self.dense_impacts = self.impacts.astype(np.float32)[self.dense_postings]
+        self.range_maxima = self.dense_impacts.reshape(self.n_ranges, BLOCK, len(lists)).max(axis=1).T.copy()
+
+    def _cut_runs(self, lengths: np.ndarray, docs: np.ndarray) -> None:
+        """A list's last block is filled up with a document after the last."""
+        self.first_blocks = offsets_of(-(-lengths // BLOCK))
+        lists = owners_of(self.first_blocks)
+        self.block_starts = self.offsets[lists] + BLOCK * (np.arange(len(lists)) - self.first_blocks[lists])
+        stops = np.minimum(self.block_starts + BLOCK, self.offsets[lists + 1])
+        self.first_ranges, self.stop_ranges = docs[self.block_starts] // BLOCK, docs[stops - 1] // BLOCK + 1
+        self.block_docs = np.full((len(lists), BLOCK), self.n_docs, np.min_scalar_type(self.n_docs))
+        self.block_maxima = np.zeros(len(lists))
+        for place in range(BLOCK):
+            filled = np.flatnonzero(self.block_starts + place < stops)
+            postings = self.block_starts[filled] + place
+            self.block_docs[filled, place] = docs[postings]
+            self.block_maxima[filled] = np.maximum(self.block_maxima[filled], self.impacts[postings])
+
+    def top(
+        self, terms: np.ndarray, weights: np.ndarray, k: int, threshold: float, grain: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best ``k`` documents that score ``threshold`` or more, and above 0.
 
-        ``lists`` are positions in ``terms``. Of equal scores the smaller id wins.
+        ``terms`` are given by position. Of equal scores the smaller id wins. Each term's score is counted
+        in whole ``grain``s, a power of two no finer than the last digit of the highest possible total. Sums
+        are then exact, and equal documents tie whichever shard they are in.
         """
-        rows = self.long_rows[lists]
-        long = rows >= 0
-        known = self._short_sums(lists[~long], weights[~long])
-        rows, weights = rows[long], weights[long]
-        # Single precision is enough for a bound, once it is raised by the most that rounding can lose.
-        slack = weights.astype(np.float32) @ self.block_maxima[rows] * np.float64(1 + (len(rows) + 2) * 2.0**-23)
-        bounds = known.max(axis=0) + slack
-        threshold = max(threshold, np.finfo(float).tiny)
-        waiting = np.flatnonzero(bounds >= threshold)
-        waiting = waiting[np.argsort(-bounds[waiting])]
-        ids, scores, count = self.doc_ids[:0], np.empty(0), FIRST_BLOCKS
-        while len(waiting):
-            now, waiting, count = waiting[:count], waiting[count:], min(4 * count, 256)
-            impacts = self.blocks.take(rows[:, None] * self.n_blocks + now, axis=0)
-            exact = known[:, now].T.ravel() + weights @ impacts.reshape(len(rows), len(now) * BLOCK).astype(float)
-            self.blocks_scored += len(now)
-            if len(good := np.flatnonzero(exact >= threshold)):
-                ids = np.append(ids, self.doc_ids[now[good // BLOCK] * BLOCK + good % BLOCK])
-                scores = np.append(scores, exact[good])
-                best = np.lexsort((ids, -scores))[:k]
-                ids, scores = ids[best], scores[best]
-                threshold = scores[-1] if len(best) == k else threshold
-                waiting = waiting[bounds[waiting] >= threshold]
-        return ids, scores
-
-    def _short_sums(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        lengths = self.lengths[lists]
-        postings = ranges(self.offsets[lists], lengths)
-        parts = weights.repeat(lengths) * self.impacts.take(postings)
-        return np.bincount(self.cells.take(postings), parts, BLOCK * self.n_blocks).reshape(BLOCK, -1)
+        n_lists = self.first_lists[terms + 1] - self.first_lists[terms]
+        lists, weights = ranges(self.first_lists[terms], n_lists), weights.repeat(n_lists) / grain
+        bounds = np.ceil(weights * self.upper_bounds[lists])
+        by_strength = np.argsort(-bounds)
+        lists, weights, bounds = lists[by_strength], weights[by_strength], bounds[by_strength]
+        hits, cursors = _Hits(k, max(threshold / grain, 1.0)), self.offsets[lists]
+        while (pivot := self._pivot(lists, cursors, bounds, hits.threshold)) < self.n_docs:
+            stride = slice(pivot, min(pivot + STRIDE, self.n_docs))
+            starts = self._seek(lists, cursors, stride.start)
+            cursors = self._seek(lists, starts, stride.stop)
+            met, rows = cursors > starts, self.dense_rows[lists]
+            dense, sparse = met & (rows >= 0), met & (rows < 0)
+            ranged = self._bound_ranges(rows[dense], weights[dense], stride)
+            blocks, n_blocks = self._blocks_between(lists[sparse], starts[sparse], cursors[sparse])
+            tiers = _tiers(bounds[sparse], n_blocks, hits.threshold)
+            opened, own = self._open(blocks, weights[sparse].repeat(n_blocks), tiers, hits.threshold - ranged.bounds)
+            self._evaluate(opened, own, ranged, stride, hits)
+        return hits.ids, hits.scores * grain
+
+    def _seek(self, lists: np.ndarray, cursors: np.ndarray, doc: int) -> np.ndarray:
+        """The cursors moved on to their first posting at or after ``doc``."""
+        if doc == self.n_docs:
+            return self.offsets[lists + 1]
+        cursors, targets = cursors.copy(), lists * self.n_docs + doc
+        behind = self.keys[cursors] < targets
+        cursors[behind] = self.keys.searchsorted(targets[behind])
+        return cursors
+
+    def _pivot(self, lists: np.ndarray, cursors: np.ndarray, bounds: np.ndarray, threshold: float) -> int:
+        """The first document that can still reach the threshold; one after the last if there is none."""
+        current = self.keys[cursors] - lists * self.n_docs
+        order = current.argsort()
+        place = bounds[order].cumsum().searchsorted(threshold)
+        return current[order[place]] if place < len(order) else self.n_docs
+
+    def _bound_ranges(self, rows: np.ndarray, weights: np.ndarray, stride: slice) -> _Dense:
+        dense = _Dense(np.zeros(len(self.range_maxima)), np.zeros(self.n_ranges))
+        covered = slice(stride.start // BLOCK, stride.stop // BLOCK + 1)
+        dense.weights[rows] = weights
+        dense.bounds[covered] = _at_most(self.range_maxima[rows, covered].T, weights)
+        return dense
+
+    def _blocks_between(
+        self, lists: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The blocks that hold the postings between two cursors of each list, and how many each list has."""
+        shift = BLOCK * self.first_blocks[lists] - self.offsets[lists]
+        first = (starts + shift) // BLOCK
+        counts = (stops - 1 + shift) // BLOCK + 1 - first
+        return ranges(first, counts), counts
+
+    def _open(
+        self, blocks: np.ndarray, weights: np.ndarray, tiers: list[slice], lacking: np.ndarray
+    ) -> tuple[list[_Runs], np.ndarray]:
+        """Open the blocks over ranges that can make up for what is ``lacking``, and bound each document by its own."""
+        maxima = np.ceil(weights * self.block_maxima.take(blocks))
+        firsts, stops, size = self.first_ranges.take(blocks), self.stop_ranges.take(blocks), self.n_ranges + 1
+        steps = (np.bincount(firsts[t], maxima[t], size) - np.bincount(stops[t], maxima[t], size) for t in tiers)
+        covers = [step[:-1].cumsum() for step in steps]
+        opened, own, closed = [], np.zeros(self.n_ranges * BLOCK), sum(covers)
+        for tier, cover in zip(tiers, covers, strict=True):
+            best = own.reshape(-1, BLOCK).T.copy().max(axis=0) if opened else 0
+            live = offsets_of(best + closed >= lacking)
+            needed = live.take(stops[tier]) > live.take(firsts[tier])
+            needed = tier if needed.all() else tier.start + np.flatnonzero(needed)
+            docs = self.block_docs.take(blocks[needed], axis=0).ravel().astype(np.intp)
+            np.add.at(own, docs, maxima[needed].repeat(BLOCK))
+            opened.append(_Runs(blocks[needed], weights[needed], docs))
+            own[self.n_docs], closed = 0, closed - cover
+            self.postings_read += len(docs)
+        return opened, own
+
+    def _evaluate(self, opened: list[_Runs], own: np.ndarray, dense: _Dense, stride: slice, hits: _Hits) -> None:
+        """Score the documents that stay in the running. While the threshold is low, the most promising go first."""
+        bounds, lead = own + dense.bounds.repeat(BLOCK), BLOCK * hits.k
+        turns = [stride.start + np.flatnonzero(bounds[stride] >= hits.threshold)]
+        if len(turns[0]) > max(lead, np.count_nonzero(bounds[stride]) // 2):
+            turns = np.split(turns[0][np.argpartition(-bounds[turns[0]], lead)], [lead])
+        for docs in turns:
+            docs = docs[bounds[docs] >= hits.threshold]
+            looked_up = _at_most(self.dense_impacts.take(docs, axis=0), dense.weights)
+            self.lookups += len(docs) * np.count_nonzero(dense.weights)
+            if len(docs := docs[own[docs] + looked_up >= hits.threshold]):
+                hits.offer(self.doc_ids[docs], self._scores(opened, dense, docs))
+
+    def _scores(self, opened: list[_Runs], dense: _Dense, docs: np.ndarray) -> np.ndarray:
+        rows, wanted = np.flatnonzero(dense.weights), np.zeros(self.n_docs + 1, bool)
+        parts = np.ceil(self.impacts.take(self.dense_postings[docs].take(rows, axis=1)) * dense.weights[rows])
+        scores, wanted[docs] = parts.sum(axis=1), True
+        self.postings_scored += parts.size
+        for runs in opened:
+            places = np.flatnonzero(wanted.take(runs.docs))
+            owners = places // BLOCK
+            postings = self.block_starts.take(runs.blocks.take(owners)) + places - BLOCK * owners
+            parts = np.ceil(runs.weights.take(owners) * self.impacts.take(postings))
+            scores += np.bincount(runs.docs.take(places), parts, self.n_docs)[docs]
+            self.postings_scored += parts.size
+        return scores
