@@ -82,3 +82,26 @@ def stream_trade_bursts(tables):
             counts = len(burst), sum(t.side == "buy" for t in burst), len(grouped(burst, "venue", "symbol"))
             value = math.fsum(t.price * t.position_size for t in burst)
             yield account, burst[0].traded_at, burst[-1].traded_at, *counts, value
+
+
+def stream_breaker_alerts(tables, pause=HOUR, wait=50 * HOUR):
+    clock, checks = datetime.min.replace(tzinfo=timezone.utc), defaultdict(lambda: defaultdict(set))
+    for row in ordered(filter(is_sound, tables.raw("candles")), "fetched_at", "open_ms", "row_id"):
+        end = EPOCH + timedelta(milliseconds=row.open_ms) + HOUR
+        if end <= row.fetched_at and clock <= end + wait:
+            checks[row.venue, row.symbol][end].add(row.close_price)
+            clock = max(clock, end)
+    for key, trades in grouped(tables.bot_trades, "account_id", "venue", "symbol").items():
+        pauses = []
+        for end, closes in sorted(item for item in checks[key[1:]].items() if item[0] >= trades[0].traded_at):
+            price = [trade.price for trade in trades if trade.traded_at <= end][-1]
+            if (move := max(abs(close - price) / price for close in closes)) > 0.1:
+                if not pauses or end > pauses[-1][-1][0] + pause:
+                    pauses.append([])
+                pauses[-1].append((end, move))
+        for breaches in pauses:
+            times, moves = zip(*breaches)
+            if clock > times[0] + wait:
+                yield *key, "pause", times[0], times[0], 1, moves[0]
+            if clock > times[-1] + pause + wait:
+                yield *key, "resume", times[-1] + pause, times[0], len(times), max(moves)

@@ -56,3 +56,33 @@ SELECT account_id, min(traded_at) AS first_at, max(traded_at) AS last_at, count(
        count(*) FILTER (side = 'buy') AS buy_count, count(DISTINCT (venue, symbol)) AS market_count,
        sum(price * position_size) AS traded_value
 FROM numbered GROUP BY account_id, burst"""
+
+STREAM_BREAKER_ALERTS = f"""
+WITH {BOT_TRADES},
+finished AS (
+    SELECT venue, symbol, close_price, open_ms + 3600000 AS end_ms,
+           max(open_ms) OVER (ORDER BY fetched_at, open_ms, row_id) <= open_ms + 50 * 3600000 AS timely
+    FROM candles WHERE {SOUND} AND epoch_us(fetched_at) >= 1000 * (open_ms + 3600000)),
+spans AS (
+    SELECT *, lead(traded_at) OVER (PARTITION BY account_id, venue, symbol ORDER BY traded_at, trade_id) AS next_at
+    FROM trades),
+breaches AS (
+    SELECT account_id, venue, symbol, end_ms, max(abs(close_price - price) / price) AS move
+    FROM spans JOIN finished USING (venue, symbol)
+    WHERE timely AND epoch_us(traded_at) <= 1000 * end_ms AND coalesce(1000 * end_ms < epoch_us(next_at), true)
+    GROUP BY ALL HAVING move > 0.1),
+marked AS (
+    SELECT *, coalesce(end_ms - lag(end_ms) OVER own > 3600000, true) AS starts FROM breaches
+    WINDOW own AS (PARTITION BY account_id, venue, symbol ORDER BY end_ms)),
+joined AS (
+    SELECT *, max(if(starts, end_ms, NULL)) OVER (PARTITION BY account_id, venue, symbol ORDER BY end_ms) AS paused_ms
+    FROM marked),
+notices AS (
+    SELECT account_id, venue, symbol, 'pause' AS kind, end_ms AS notice_ms, paused_ms, 1 AS breach_count, move
+    FROM joined WHERE starts
+    UNION ALL
+    SELECT account_id, venue, symbol, 'resume', max(end_ms) + 3600000, paused_ms, count(*), max(move)
+    FROM joined GROUP BY account_id, venue, symbol, paused_ms)
+SELECT account_id, venue, symbol, kind, epoch_ms(notice_ms) AT TIME ZONE 'UTC' AS notice_at,
+       epoch_ms(paused_ms) AT TIME ZONE 'UTC' AS paused_at, breach_count, move AS max_move
+FROM notices WHERE notice_ms + 50 * 3600000 < (SELECT max(end_ms) FROM finished)"""
