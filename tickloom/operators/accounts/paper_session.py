@@ -1,9 +1,9 @@
 """A paper session: at every cycle an account re-optimises its weights and trades towards them."""
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain, groupby
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +20,13 @@ from tickloom.operators.portfolios.panels import Panel
 from tickloom.operators.portfolios.weights import max_sharpe_of, max_shrunk_sharpe
 from tickloom.operators.prices.bars import RECENT_BARS, pack, with_returns
 from tickloom.operators.scaling.joins import fan_out_join, lookup, union_all
-from tickloom.operators.scaling.tasks import Columns, map_groups, spread
+from tickloom.operators.scaling.tasks import Columns, as_lists, map_groups, spread
 from tickloom.session import materialize_all
 
 # Orders worth less than this are not placed.
 _SMALLEST_ORDER = 0.01
 _BASKET = ("account_id", "venue", "cycle")
+_OUTCOME = ("units", "holding", "cash", "account_value")
 
 
 def cycle_targets(
@@ -95,16 +96,23 @@ def trade_towards(targets: DataFrame, starting_cash: float = STARTING_BALANCE) -
     The cash and the holdings that have a target are shared equally among the cycle's venues. Sells
     go first, and a buy spends no more than the cash that is left. Holdings in markets without a
     target stay as they are, valued at their last known price. Tasks stream through the sorted rows and
-    hold one cycle of one account at a time.
+    hold one Arrow batch of whole cycles at a time.
     """
-    schema = targets.withColumns(dict.fromkeys(("units", "holding", "cash", "account_value"), F.lit(0.0))).schema
+    schema = targets.withColumns(dict.fromkeys(_OUTCOME, F.lit(0.0))).schema
     layout = to_arrow_schema(schema)
 
     def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        sessions = (_run_session(own, starting_cash) for _, own in groupby(rows, itemgetter("account_id")))
-        for done in batched(chain.from_iterable(sessions), 10_000):
-            yield pa.RecordBatch.from_pylist(done, layout)
+        account = None
+        for rows, edges in _whole_cycles(batches):
+            ids, *names, weights, prices = as_lists(rows, *ACCOUNT_MARKET, "weight", "price")
+            markets, outcome = list(zip(*names)), np.empty((len(_OUTCOME), len(rows)))
+            for start, stop in pairwise(edges):
+                if account is None or account.account_id != ids[start]:
+                    account = _Account(ids[start], starting_cash)
+                traded = account.trade(markets[start:stop], weights[start:stop], prices[start:stop])
+                for column, values in zip(outcome, traded):
+                    column[start:stop] = values
+            yield pa.RecordBatch.from_arrays([*rows.columns, *outcome], schema=layout)
 
     in_order = spread(targets, "account_id").sortWithinPartitions("account_id", "cycle_time", *MARKET.keys)
     return in_order.mapInArrow(walk, schema).select(
@@ -117,21 +125,37 @@ def trade_towards(targets: DataFrame, starting_cash: float = STARTING_BALANCE) -
     )
 
 
-def _run_session(rows: Iterable[dict], cash: float) -> Iterator[dict]:
-    held, worth, market_of = defaultdict(float), {}, itemgetter("venue", "symbol")
-    for _, members in groupby(rows, itemgetter("cycle_time")):
-        cycle = [row | {"units": 0.0} for row in members]
-        traded = [row for row in cycle if row["weight"] is not None]
-        funds = cash + sum(held[market_of(row)] * row["price"] for row in traded)
-        venues = len({row["venue"] for row in traded})
-        for row in traded:
-            row["units"] = row["weight"] * funds / venues / row["price"] - held[market_of(row)]
-        for row in sorted(traded, key=itemgetter("units")):
-            market, price = market_of(row), row["price"]
-            units = min(row["units"], cash / price)
-            row["units"] = units if abs(units) * price >= _SMALLEST_ORDER else 0.0
-            cash = max(cash - row["units"] * price, 0.0)
-            held[market] += row["units"]
-            worth[market] = held[market] * price
-        totals = {"cash": cash, "account_value": cash + sum(worth.values())}
-        yield from (row | totals | {"holding": held[market_of(row)]} for row in cycle)
+def _whole_cycles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """The sorted rows in batches that cut no account's cycle, each with the edges of its cycles."""
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*unfinished, batch])
+        ids, times = (rows[name].to_numpy() for name in ("account_id", "cycle_time"))
+        edges = [0, *(np.flatnonzero((ids[1:] != ids[:-1]) | (times[1:] != times[:-1])) + 1).tolist()]
+        unfinished = [rows[edges[-1] :]]
+        if edges[-1]:
+            yield rows[: edges[-1]], edges
+    yield from ((rows, [0, len(rows)]) for rows in unfinished)
+
+
+class _Account:
+    """The cash, and per market the units held and their last known worth."""
+
+    def __init__(self, account_id: int, cash: float):
+        self.account_id, self._cash, self._held, self._worth = account_id, cash, defaultdict(float), {}
+
+    def trade(self, markets: list[tuple[str, str]], weights: list[float], prices: list[float]) -> tuple:
+        """Run one cycle and return its ``_OUTCOME``. A market whose weight is NaN has no target."""
+        held, units = self._held, [0.0] * len(markets)
+        traded = [at for at, weight in enumerate(weights) if not math.isnan(weight)]
+        funds = self._cash + sum(held[markets[at]] * prices[at] for at in traded)
+        venues = len({markets[at][0] for at in traded})
+        wanted = {at: weights[at] * funds / venues / prices[at] - held[markets[at]] for at in traded}
+        for at in sorted(wanted, key=wanted.get):
+            market, price = markets[at], prices[at]
+            affordable = min(wanted[at], self._cash / price)
+            units[at] = affordable if abs(affordable) * price >= _SMALLEST_ORDER else 0.0
+            self._cash = max(self._cash - units[at] * price, 0.0)
+            held[market] += units[at]
+            self._worth[market] = held[market] * price
+        return units, [held[market] for market in markets], self._cash, self._cash + sum(self._worth.values())
