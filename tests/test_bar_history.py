@@ -115,10 +115,26 @@ def test_polling_fetches_only_what_has_become_final_since_the_last_start(spark,
     assert min(cursor for _, cursor in exchange.requests()) == 5 * HOUR_MS
 
 
-def downloaded_archive(spark, data_dir, *, output_dir):
+def archived(spark, data_dir, folder):
     bars = Inputs(spark, data_dir).market_bars().withColumn("open_ms", F.unix_millis("bar_time"))
-    bars.select("*", market_folder()).write.parquet(f"{output_dir}/archive", partitionBy="market")
-    return bar_history.download_archive(spark, f"{output_dir}/archive", output_dir, page_size=65, table="downloaded")
+    bars.select("*", market_folder()).write.parquet(f"{folder}/archive", partitionBy="market")
+    return f"{folder}/archive"
+
+
+def downloaded_archive(spark, data_dir, *, output_dir):
+    archive = archived(spark, data_dir, output_dir)
+    return bar_history.download_archive(spark, archive, output_dir, page_size=65, table="downloaded")
+
+
+def polled_archive(spark, data_dir, *, output_dir):
+    return bar_history.poll_archive(spark, archived(spark, data_dir, output_dir), output_dir, page_size=700)
+
+
+@of(polled_archive, on=["sample"])
+def test_a_polled_archive_is_stored_whole_and_once_across_restarts(result):
+    saved = [row[:3] + row[4:] for row in plain_markets.candle_merge(result.tables) if row[2] >= plain_markets.START]
+    assert_rows(result.table, saved)
+    assert len(list(Path(result.folder).glob("checkpoints/polled_bars/commits/[0-9]"))) == 3
 
 
 @of(downloaded_archive)

@@ -21,7 +21,7 @@ from tickloom.session import job_dir, materialize
 from tickloom.sources.bar_table import BarTable
 from tickloom.sources.exchange import PAGE_SIZE, ArchiveExchange, Exchange, poll_exchange, read_exchange
 from tickloom.sources.store import Table
-from tickloom.streaming.runner import batch_stage
+from tickloom.streaming.runner import DELIVERIES, batch_stage, catch_up
 
 # Cursors are saved after so many pages per market, which is the most that a stop can cost.
 PAGES_PER_WAVE = 16
@@ -116,6 +116,35 @@ def download_archive(
     return download_history(ArchiveExchange(archive), markets, data_dir, **options)
 
 
+def poll_archive(
+    spark: SparkSession,
+    archive: str,
+    data_dir: str,
+    *,
+    start: datetime = HISTORY_START,
+    polls: int = DELIVERIES,
+    page_size: int = PAGE_SIZE,
+    table: str | None = None,
+) -> DataFrame:
+    """Replay an exchange archive as a live exchange, and poll its markets into the bar table of a data folder.
+
+    The stream is started anew at ``polls`` evenly spaced moments. Each time it resumes from its saved offset
+    and asks only for the bars that have become final since. One row per stored bar from ``start`` on.
+    """
+    if polls < 1:
+        raise ValueError("a replay needs at least one poll")
+    served = spark.read.schema("venue string, symbol string, open_ms long").parquet(archive)
+    ends = F.min("open_ms").alias("first_ms"), F.max("open_ms").alias("last_ms")
+    wanted = served.where(F.col("open_ms") >= F.unix_millis(instant(start)))
+    markets = materialize(wanted.groupBy(*MARKET.keys).agg(*ends))
+    first, last = (time or 0 for time in markets.agg(F.min("first_ms"), F.max("last_ms")).first())
+    for poll in range(1, polls + 1):
+        exchange = ArchiveExchange(archive, first + (last + 1 - first) * poll // polls)
+        stage = keep_polled_bars(exchange, markets, data_dir, start=start, page_size=page_size, table=table)
+        catch_up(spark, stage, data_dir)
+    return BarTable(spark, data_dir, MARKET, table).read()
+
+
 def bucketed_indicators(
     spark: SparkSession,
     data_dir: str,
