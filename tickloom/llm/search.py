@@ -207,7 +207,9 @@ def _open_shard(row: pa.StructScalar, scoring: BM25, mean_length: float) -> Shar
     )
     offsets = offsets_of(frequencies)
     docs, counts = (_decompress(row[name], offsets[-1]) for name in ("docs", "counts"))
-    return Shard(doc_ids, terms, offsets, docs, counts, scoring.impacts(counts, docs, lengths / mean_length))
+    impacts = scoring.impacts(counts, docs, lengths / mean_length)
+    scales = scoring.impacts(np.ones_like(lengths), np.arange(len(lengths)), lengths / mean_length)
+    return Shard(doc_ids, terms, offsets, docs, counts, impacts, scales)
 
 
 def _search_block(shard: Shard, queries: pa.RecordBatch, k: int, scoring: BM25) -> pa.RecordBatch:

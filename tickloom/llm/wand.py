@@ -12,7 +12,8 @@ best score so far. Each step skips what cannot reach it, with ever tighter bound
 4. Documents that still reach the threshold are looked up in the dense lists; those left are scored and raise it.
 
 A block of a dense list is a range of documents, and such a list is never walked. A block of a sparse list is
-a run of postings. A sparse term has one list per *layer* of like counts, which keeps block maxima tight.
+a run of postings. To keep its maximum tight, a sparse term has one list per *layer* of like counts, and the
+maximum is a multiple of each document's own *scale*, since a run may hold very short and very long texts.
 """
 
 from dataclasses import dataclass, field
@@ -31,6 +32,8 @@ LAYER_STARTS = (2, 3, 5)
 STRIDE = 2048 * BLOCK
 # Lists follow later for each of these shares of the threshold that they and all weaker ones cannot reach.
 TIERS = np.array([1, 1 / 2, 1 / 4, 1 / 8])
+# A larger share than rounding can take from a sum of block maxima.
+_ROUNDING = 2.0**-24
 
 
 @dataclass
@@ -82,7 +85,8 @@ def _tiers(bounds: np.ndarray, n_blocks: np.ndarray, threshold: float) -> list[s
 class Shard:
     """The postings of ``terms[i]`` are ``docs``, ``counts`` and ``impacts`` from ``offsets[i]`` to ``offsets[i + 1]``.
 
-    ``terms`` are sorted, and so are a term's ``docs``, which are positions in ``doc_ids``. Work is tallied:
+    ``terms`` are sorted, and so are a term's ``docs``, which are positions in ``doc_ids``. Any positive ``scales``
+    give the same hits; the impact of a single occurrence in each document prunes best. Work is tallied:
     ``postings_read`` in open blocks, ``lookups`` in dense lists, and ``postings_scored`` in either.
     """
 
@@ -94,10 +98,13 @@ class Shard:
         docs: np.ndarray,
         counts: np.ndarray,
         impacts: np.ndarray,
+        scales: np.ndarray,
     ):
         self.doc_ids, self.terms = doc_ids, terms
         self.n_docs, self.n_ranges = len(doc_ids), len(doc_ids) // BLOCK + 1
         self.postings_read = self.lookups = self.postings_scored = 0
+        self.scales = np.pad(scales, (0, self.n_ranges * BLOCK - self.n_docs))
+        self.range_scales, self.least_scale = self.scales.reshape(-1, BLOCK).max(axis=1), scales.min()
         order, dense = self._cut_layers(np.diff(offsets), counts)
         # One more posting, beyond all documents and without an impact, ends the last list and stands for absent ones.
         docs, self.impacts = docs[order], np.append(impacts[order], 0.0)
@@ -141,7 +148,8 @@ class Shard:
             filled = np.flatnonzero(self.block_starts + place < stops)
             postings = self.block_starts[filled] + place
             self.block_docs[filled, place] = docs[postings]
-            self.block_maxima[filled] = np.maximum(self.block_maxima[filled], self.impacts[postings])
+            multiples = self.impacts[postings] / self.scales[docs[postings]] * (1 + _ROUNDING)
+            self.block_maxima[filled] = np.maximum(self.block_maxima[filled], multiples)
 
     def top(
         self, terms: np.ndarray, weights: np.ndarray, k: int, threshold: float, grain: float
@@ -182,9 +190,10 @@ class Shard:
 
     def _pivot(self, lists: np.ndarray, cursors: np.ndarray, bounds: np.ndarray, threshold: float) -> int:
         """The first document that can still reach the threshold; one after the last if there is none."""
-        current = self.keys[cursors] - lists * self.n_docs
+        left = cursors < self.offsets[lists + 1]
+        current = self.keys[cursors[left]] - lists[left] * self.n_docs
         order = current.argsort()
-        place = bounds[order].cumsum().searchsorted(threshold)
+        place = bounds[left][order].cumsum().searchsorted(threshold)
         return current[order[place]] if place < len(order) else self.n_docs
 
     def _bound_ranges(self, rows: np.ndarray, weights: np.ndarray, stride: slice) -> _Dense:
@@ -207,22 +216,22 @@ class Shard:
         self, blocks: np.ndarray, weights: np.ndarray, tiers: list[slice], lacking: np.ndarray
     ) -> tuple[list[_Runs], np.ndarray]:
         """Open the blocks over ranges that can make up for what is ``lacking``, and bound each document by its own."""
-        maxima = np.ceil(weights * self.block_maxima.take(blocks))
+        maxima = weights * self.block_maxima.take(blocks) + 2 / self.least_scale
         firsts, stops, size = self.first_ranges.take(blocks), self.stop_ranges.take(blocks), self.n_ranges + 1
         steps = (np.bincount(firsts[t], maxima[t], size) - np.bincount(stops[t], maxima[t], size) for t in tiers)
         covers = [step[:-1].cumsum() for step in steps]
-        opened, own, closed = [], np.zeros(self.n_ranges * BLOCK), sum(covers)
+        opened, own, closed = [], np.zeros(self.n_ranges * BLOCK), sum(covers) + _ROUNDING * maxima.sum()
         for tier, cover in zip(tiers, covers, strict=True):
             best = own.reshape(-1, BLOCK).T.copy().max(axis=0) if opened else 0
-            live = offsets_of(best + closed >= lacking)
+            live = offsets_of((best + closed) * self.range_scales >= lacking)
             needed = live.take(stops[tier]) > live.take(firsts[tier])
             needed = tier if needed.all() else tier.start + np.flatnonzero(needed)
             docs = self.block_docs.take(blocks[needed], axis=0).ravel().astype(np.intp)
-            np.add.at(own, docs, maxima[needed].repeat(BLOCK))
+            own += np.bincount(docs, maxima[needed].repeat(BLOCK), len(own))
             opened.append(_Runs(blocks[needed], weights[needed], docs))
             own[self.n_docs], closed = 0, closed - cover
             self.postings_read += len(docs)
-        return opened, own
+        return opened, own * self.scales
 
     def _evaluate(self, opened: list[_Runs], own: np.ndarray, dense: _Dense, stride: slice, hits: _Hits) -> None:
         """Score the documents that stay in the running. While the threshold is low, the most promising go first."""
