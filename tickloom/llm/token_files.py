@@ -10,7 +10,8 @@ successful attempts enter the manifest, so lost executors leave no half-written
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 from urllib.parse import quote
 
@@ -27,44 +28,60 @@ from tickloom.llm.scratch import scratch, store_at
 from tickloom.llm.text_encoder import TextEncoder
 from tickloom.session import shuffle_partitions
 
-FILES = "shard int, file string, n_sequences long, n_tokens long"
+FILES = "shard int, part int, file string, n_sequences long, n_tokens long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
+# About 140 MB of 16-bit ids and their masks.
+FILE_TOKENS = 1 << 26
+
+# Consecutive documents: their ``doc_id``, their token ids end to end, and how many each has.
+Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
 
 
 def write_tokens(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, sequence_length: int = 2048
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int,
+    sequence_length: int = 2048,
+    file_tokens: int = FILE_TOKENS,
 ) -> DataFrame:
-    """Encode ``docs`` into one file per range of ids in ``folder``, and return the manifest.
+    """Encode ``docs`` into files in ``folder``, one shard per range of ids, and return the manifest.
+
+    A shard starts a new file every ``file_tokens`` ids but never within a document, so a file exceeds that size
+    by less than its last document, however few partitions there are.
 
     A null or empty text is just the end id, and a long one runs over as many sequences as it needs. Null
     ids come last; rows with the same id are all written, ordered by a hash of their texts. Other columns
     are ignored, and an empty table gives an empty manifest. The folder must not hold a manifest yet.
     """
+    if min(sequence_length, file_tokens) < 1:
+        raise ValueError("sequences and files must hold at least one id")
     spark, folder = docs.sparkSession, _qualified(docs.sparkSession, folder)
     shared_encoder = per_worker(spark, partial(TextEncoder, Path(tokenizer_file).read_text(encoding="utf-8")))
     entry = arrow_schema(FILES)
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Encoded]:
+        for rows, texts in chunks(batches, 4 << 20):
+            ids, offsets = shared_encoder().encode(texts)
+            yield rows["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is None:
-            return
-        encoder, shard = shared_encoder(), TaskContext.get().partitionId()
-        packer = SequencePacker(sequence_length, max(encoder.largest_id, end_id))
-        name = f"shard-{shard:06}-{uuid.uuid4().hex}.arrows"
-        store, path = _locate(folder)
-        store.create_dir(path)
-        with store.open_output_stream(f"{path}/{name}") as sink, pa.ipc.new_stream(sink, packer.schema) as out:
-            for rows, texts in chunks(chain([first], batches), 4 << 20):
-                ids, offsets = encoder.encode(texts)
-                closed = np.insert(ids, offsets[1:], end_id)
-                out.write_batch(packer.add(rows["doc_id"], closed, np.diff(offsets) + 1))
-            out.write_batch(packer.finish())
-        yield pa.record_batch([[shard], [name], [packer.n_sequences], [packer.n_tokens]], schema=entry)
+        shard, (store, path) = TaskContext.get().partitionId(), _locate(folder)
+        for part, (_, runs) in enumerate(groupby(_by_file(encode(batches), file_tokens), itemgetter(0))):
+            packer = SequencePacker(sequence_length, max(shared_encoder().largest_id, end_id))
+            name = f"shard-{shard:06}-{part:04}-{uuid.uuid4().hex}.arrows"
+            store.create_dir(path)
+            with store.open_output_stream(f"{path}/{name}") as sink, pa.ipc.new_stream(sink, packer.schema) as out:
+                for _, documents in runs:
+                    out.write_batch(packer.add(*documents))
+                out.write_batch(packer.finish())
+            yield pa.record_batch([[shard], [part], [name], [packer.n_sequences], [packer.n_tokens]], schema=entry)
 
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     ranged = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order)
     with scratch(spark, "token-files") as keep:
         files = keep(ranged.sortWithinPartitions(*order).mapInArrow(write_shard, FILES))
-        before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
+        before = F.sum("n_tokens").over(Window.orderBy("shard", "part")) - F.col("n_tokens")
         return store_at(files.withColumn("start", before), f"{folder}/manifest")
 
 
@@ -150,6 +167,17 @@ class SequencePacker:
         return pa.record_batch(columns, schema=self.schema)
 
 
+def _by_file(encoded: Iterable[Encoded], file_tokens: int) -> Iterator[tuple[int, Encoded]]:
+    """Runs of documents that start within the same stretch of ``file_tokens`` ids, and that stretch's number."""
+    before = 0
+    for doc_ids, ids, lengths in encoded:
+        offsets = np.append(0, np.cumsum(lengths, dtype=np.int64))
+        stretches = (before + offsets[:-1]) // file_tokens
+        for low, high in pairwise(np.flatnonzero(np.diff(stretches, prepend=-1, append=-1))):
+            yield stretches[low], (doc_ids[low:high], ids[offsets[low] : offsets[high]], lengths[low:high])
+        before += len(ids)
+
+
 def _qualified(spark: SparkSession, folder: str) -> str:
     """The folder as a full URI, so that Spark and Arrow mean the same file system by it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
