@@ -1,4 +1,4 @@
-"""Bar history in bucketed catalog tables: downloading it from an exchange, and indicators that read it.
+"""Bar history in bucketed catalog tables: downloading it, taking in corrections, and jobs that read it.
 
 The folder that these jobs fill is a data folder: every job that needs bars can be pointed at it.
 """
@@ -10,22 +10,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.functions.arrays import count_leading
+from tickloom.functions.numeric import holds
 from tickloom.functions.series import MARKET, STOCK
 from tickloom.functions.times import instant
+from tickloom.operators.backtesting.strategies import with_rule_signals
 from tickloom.operators.prices import indicators
-from tickloom.operators.prices.bars import with_returns
-from tickloom.operators.scaling.joins import latest_per_key, restrict
+from tickloom.operators.prices.bars import PRICES, clean_candles, with_returns
+from tickloom.operators.scaling.joins import latest_per_key, restrict, union_all
 from tickloom.plans.ingest import HISTORY_START
 from tickloom.plans.inputs import Inputs
 from tickloom.session import job_dir, materialize
-from tickloom.sources.bar_table import BarTable
+from tickloom.sources.bar_table import LATEST, BarTable, BarVersions
 from tickloom.sources.exchange import PAGE_SIZE, ArchiveExchange, Exchange, poll_exchange, read_exchange
 from tickloom.sources.store import Table
-from tickloom.streaming.runner import DELIVERIES, batch_stage, catch_up
+from tickloom.streaming.runner import DELIVERIES, batch_stage, catch_up, replay_tables
 
 # Cursors are saved after so many pages per market, which is the most that a stop can cost.
 PAGES_PER_WAVE = 16
 
+_SIGNALS = ("ma_signal", "trend_signal", "rsi_signal")
+
 
 def _first_cursors(markets: DataFrame, start: datetime) -> DataFrame:
     cursor = {"page": F.lit(0), "cursor_ms": F.unix_millis(instant(start))}
@@ -166,3 +170,62 @@ def bucketed_indicators(
     return indicators.with_indicators(returns, indicators.bollinger_bands(), indicators.volume_flow()).select(
         "symbol", "bar_date", "middle_band", "upper_band", "lower_band", "squeeze", "obv", "mfi"
     )
+
+
+def keep_candle_versions(candles: DataFrame, folder: str, *, table: str | None = None) -> DataStreamWriter:
+    """Add every batch of raw candles to the ``BarVersions`` of ``folder``, as the load with the batch's number."""
+    versions = BarVersions(candles.sparkSession, folder, MARKET, table)
+
+    def load(batch: DataFrame, number: int) -> None:
+        versions.load(clean_candles(batch), number)
+
+    return batch_stage(candles, folder, "candle_versions", load)
+
+
+def signal_restatements(versions: BarVersions, load_no: int) -> DataFrame:
+    """Every bar's close and rule signals beside the ``earlier`` ones that it had after the load ``load_no``.
+
+    Its ``change`` since then is ``unchanged``, ``corrected``, ``late`` (it fills a gap) or ``new``. It is
+    ``restated`` if it had other signals, which a corrected or late bar also does to those after it.
+    """
+    key, time = [*MARKET.keys, MARKET.time], F.col(MARKET.time)
+    state = F.struct(F.struct(*PRICES, "volume").alias("bar"), F.struct(*_SIGNALS).alias("signals"))
+    sides, series = {"latest": LATEST, "earlier": load_no}, MARKET.per("as_of")
+    signals = with_rule_signals(with_returns(versions.snapshots(*sides.values()), series), series)
+    states = (F.max(F.when(F.col("as_of") == number, state)).alias(side) for side, number in sides.items())
+    latest, earlier = map(F.col, sides)
+    reached = F.max(F.when(earlier.isNotNull(), time)).over(MARKET.whole)
+    change = (
+        F.when(earlier.bar == latest.bar, "unchanged")
+        .when(earlier.isNotNull(), "corrected")
+        .when(time < reached, "late")
+        .otherwise("new")
+    )
+    return signals.groupBy(key).agg(*states).select(
+        *key,
+        change.alias("change"),
+        "latest.bar.close_price",
+        "latest.signals.*",
+        earlier.bar.close_price.alias("earlier_close"),
+        *(earlier.signals[name].alias(f"earlier_{name}") for name in _SIGNALS),
+        holds(earlier.signals != latest.signals).alias("restated"),
+    )
+
+
+def restated_signals(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since_load: int | None = None,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+) -> DataFrame:
+    """Find the signals that corrected and late candles have changed after they could have been acted on.
+
+    Replays the candles into the bucketed table ``market_bars_versions``, as loads numbered from 0. One row per bar,
+    with its signals now and after the load ``since_load``, by default the last but one.
+    """
+    folder = job_dir(spark, "restated_signals", output_dir)
+    replay_tables(keep_candle_versions, spark, data_dir, folder, deliveries, "candles")
+    load_no = deliveries - 2 if since_load is None else since_load
+    return signal_restatements(BarVersions(spark, folder, MARKET), load_no)

@@ -22,7 +22,7 @@ from tickloom.operators.prices.bars import (
 from tickloom.operators.prices.factors import company_profile
 from tickloom.operators.scaling.joins import restrict
 from tickloom.operators.scaling.tasks import spread
-from tickloom.sources.bar_table import BarTable
+from tickloom.sources.bar_table import stored_kind
 from tickloom.sources.store import KeyedTable, Table
 from tickloom.sources.tables import read_table
 
@@ -37,7 +37,7 @@ class Inputs:
     """Lazy views of the tables in ``data_dir``; nothing is read until a job asks for rows.
 
     A table is ``<name>.parquet``, or the folder ``<name>`` that a job of ``plans.files`` has filled.
-    Bars that were not imported so come from the folder's ``BarTable`` if it has one, and are then not shuffled.
+    Bars that were not imported so come from the folder's bucketed table if it has one, and are then not shuffled.
     """
 
     spark: SparkSession
@@ -53,11 +53,13 @@ class Inputs:
 
     def _is_bucketed(self, series: Series) -> bool:
         name = "candles" if series == MARKET else "stock_bars"
-        stored = BarTable.stored_buckets(self.spark, self.data_dir, series)
+        stored = stored_kind(self.spark, self.data_dir, series)
         return stored is not None and not self._imported_bars(name, series).exists
 
     def _bucketed(self, series: Series, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        return BarTable(self.spark, self.data_dir, series).read(start, end).withColumn("row_id", F.lit(0).cast("long"))
+        table = stored_kind(self.spark, self.data_dir, series)(self.spark, self.data_dir, series)
+        bars = table.read(start, end)
+        return bars if "row_id" in bars.columns else bars.withColumn("row_id", F.lit(0).cast("long"))
 
     def _with_returns(self, bars: DataFrame, series: Series) -> DataFrame:
         return with_returns(bars if self._is_bucketed(series) else spread(bars, *series.keys), series)

@@ -1,7 +1,8 @@
 """Clean bars as a catalog table that is partitioned by month, and bucketed and sorted by series.
 
 SQL can query it by name. A date range skips the other months, and since a series lies in one bucket, windows
-and aggregates per series run on the scan without a shuffle.
+and aggregates per series run on the scan without a shuffle. ``BarTable`` holds final bars, and ``BarVersions``
+those of a feed that corrects itself.
 """
 
 from datetime import date, datetime
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.series import MARKET, STOCK, Series
 from tickloom.functions.times import instant, utc_day
 from tickloom.operators.prices.bars import PRICES
+from tickloom.operators.scaling.joins import latest_per_key
 from tickloom.session import shuffle_partitions
 from tickloom.sources.store import list_paths
 
@@ -22,6 +24,8 @@ _KINDS = {
     MARKET: ("market_bars", f"venue string, symbol string, bar_time timestamp, {_PRICES}, volume double"),
     STOCK: ("daily_bars", f"symbol string, bar_date date, {_PRICES}, volume bigint"),
 }
+# A load number that comes after all others.
+LATEST = 2**63 - 1
 
 
 class BarTable:
@@ -32,10 +36,15 @@ class BarTable:
     gets one that is derived from the folder.
     """
 
+    # The ending of the table's folder, and the columns that tell apart several rows of one bar.
+    _SUFFIX = ""
+    _VERSION: tuple[str, ...] = ()
+
     def __init__(
         self, spark: SparkSession, data_dir: str, series: Series, name: str | None = None, buckets: int | None = None
     ):
-        kind, columns = _KINDS[series]
+        kind = _KINDS[series][0] + self._SUFFIX
+        columns = ", ".join([_KINDS[series][1], *(f"{column} bigint" for column in self._VERSION)])
         stored = self.stored_buckets(spark, data_dir, series)
         self._spark, self._series, self._buckets = spark, series, stored or buckets or shuffle_partitions(spark)
         location = f"{data_dir}/{kind}/{self._buckets}-buckets"
@@ -53,10 +62,10 @@ class BarTable:
         elif spark.catalog.getTable(self.name).description != tag:
             raise ValueError(f"the table {self.name} exists, but not in {location}")
 
-    @staticmethod
-    def stored_buckets(spark: SparkSession, data_dir: str, series: Series) -> int | None:
+    @classmethod
+    def stored_buckets(cls, spark: SparkSession, data_dir: str, series: Series) -> int | None:
         """The number of buckets of the table in ``data_dir``, if there is one."""
-        found = list_paths(spark, f"{data_dir}/{_KINDS[series][0]}/*-buckets")
+        found = list_paths(spark, f"{data_dir}/{_KINDS[series][0]}{cls._SUFFIX}/*-buckets")
         return int(found[0].rpartition("/")[2].removesuffix("-buckets")) if found else None
 
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -71,9 +80,9 @@ class BarTable:
     def append(self, bars: DataFrame) -> None:
         """Add those of the clean ``bars`` that the table lacks, so that repeating a write changes nothing.
 
-        A stored bar is final. ``bars`` is read twice, and of the table only the months that it touches.
+        A stored row is final. ``bars`` is read twice, and of the table only the months that it touches.
         """
-        key, stored = [*self._series.keys, self._series.time], self._all()
+        key, stored = [*self._series.keys, self._series.time, *self._VERSION], self._all()
         dated = bars.withColumn("bar_month", self._month_of(F.col(self._series.time)))
         months = [month for (month,) in dated.select("bar_month").distinct().collect()]
         new = dated.join(stored.where(F.col("bar_month").isin(months)), key, "left_anti")
@@ -90,3 +99,36 @@ class BarTable:
 
     def _month_of(self, time: Column) -> Column:
         return F.trunc(time if self._series == STOCK else utc_day(time), "month")
+
+
+class BarVersions(BarTable):
+    """A bar table that takes corrections and late bars, and can be read as it stood after any load.
+
+    Each load adds its bars with their ``row_id`` and its ``load_no``, and no file is rewritten. A bar thus has at
+    most one row per load, however often it was delivered. All its rows lie in one bucket, so choosing the one
+    with the highest ``row_id`` needs no shuffle, and the order of the loads does not matter to the outcome.
+    """
+
+    _SUFFIX = "_versions"
+    _VERSION = ("row_id", "load_no")
+
+    def load(self, bars: DataFrame, load_no: int) -> None:
+        """Add clean ``bars`` as the load of that number. Repeating it adds only what an earlier attempt left out."""
+        self.append(bars.withColumn("load_no", F.lit(load_no).cast("long")))
+
+    def read(self, start: date | None = None, end: date | None = None, as_of: int = LATEST) -> DataFrame:
+        """The last delivery of each bar from ``start`` to ``end``, among the loads up to ``as_of``."""
+        return self._last_deliveries(super().read(start, end).where(F.col("load_no") <= as_of))
+
+    def snapshots(self, *loads: int) -> DataFrame:
+        """The bars as they stood after each of the ``loads``, which ``as_of`` names, from a single scan."""
+        versions = super().read().withColumn("as_of", F.explode(F.lit(sorted(set(loads)))))
+        return self._last_deliveries(versions.where(F.col("load_no") <= F.col("as_of")), "as_of")
+
+    def _last_deliveries(self, versions: DataFrame, *per: str) -> DataFrame:
+        return latest_per_key(versions.drop("load_no"), [*self._series.keys, *per, self._series.time], "row_id")
+
+
+def stored_kind(spark: SparkSession, data_dir: str, series: Series) -> type[BarTable] | None:
+    """Which kind of bar table ``data_dir`` holds, if any. Of both, the one that takes corrections."""
+    return next((kind for kind in (BarVersions, BarTable) if kind.stored_buckets(spark, data_dir, series)), None)
