@@ -1,7 +1,9 @@
 """Intermediate tables in the shared folder. They cut lineage and survive the loss of executors."""
 
+import atexit
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from itertools import count
 from threading import Lock
 
@@ -46,17 +48,25 @@ def store_at(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _new_folder(spark: SparkSession, job: str) -> tuple[str, Callable[[], bool]]:
+    """A folder of a new name in the shared one, and a function that removes it, even once the session has stopped."""
+    folder = job_dir(spark, job)
+    made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return folder, partial(made.getFileSystem(spark._jsc.hadoopConfiguration()).delete, made, True)
+
+
 def store_result(rows: DataFrame, job: str) -> DataFrame:
-    """Store rows that the caller goes on to read; they stay in the shared folder."""
-    return store_at(rows, job_dir(rows.sparkSession, job))
+    """Store rows that the caller goes on to read, in a folder made for them and removed when the process ends."""
+    folder, remove = _new_folder(rows.sparkSession, job)
+    atexit.register(remove)
+    return store_at(rows, folder)
 
 
 @contextmanager
 def scratch(spark: SparkSession, job: str) -> Iterator[Store]:
     """A function that stores tables in a folder made for this block and removed at its end."""
-    folder, numbers = job_dir(spark, job), count()
+    (folder, remove), numbers = _new_folder(spark, job), count()
     try:
         yield lambda rows: store_at(rows, f"{folder}/{next(numbers)}")
     finally:
-        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+        remove()
