@@ -56,7 +56,7 @@ RISK = disturbed(
     stocks.stream_risk_monitor, stocks.keep_risk_monitor, "portfolios", "stock_bars", "trade_reports"
 )
 disturbed(accounts.stream_circuit_breaker, accounts.keep_circuit_breaker, "candles", "bot_trades")
-disturbed(markets.stream_hourly_bars, markets.keep_hourly_bars, "ticks")
+HOURLY_BARS = disturbed(markets.stream_hourly_bars, markets.keep_hourly_bars, "ticks")
 disturbed(markets.stream_candle_cache, markets.keep_candle_cache, "candles")
 disturbed(markets.stream_strategy_signals, markets.keep_strategy_signals, "candles")
 disturbed(markets.stream_volatility_alerts, markets.keep_volatility_alerts, "candles")
@@ -136,14 +136,14 @@ def test_a_batch_of_ticks_reads_only_the_hours_that_it_touches(spark, tmp_path):
     for hour in range(6):
         archive.merge(ticks.where(f"tick_id div 1000 = {hour}"))
     touched = archive.merge(ticks.where("tick_id IN (7, 5999)"))
-    assert len(touched.collect()) == rows_scanned(touched) == 2002
+    assert len(touched.collect()) == rows_scanned(touched) == 2000
 
 
-@of(varied(markets.stream_hourly_bars, deliveries=2))
-def test_each_delivered_tick_is_kept_once(result):
+@of(varied(markets.stream_hourly_bars, deliveries=2), HOURLY_BARS)
+def test_each_tick_is_kept_once_despite_repeats_and_retried_batches(result):
     delivered = [tick.tick_id for tick in result.tables.raw("ticks") if positive(tick.price)]
     kept = result.spark.read.parquet(f"{result.folder}/ticks").toArrow()["tick_id"].to_pylist()
-    assert sorted(kept) == sorted(delivered)
+    assert sorted(kept) == sorted(set(delivered)) and len(kept) < len(delivered)
 
 
 def test_an_order_that_arrives_after_a_later_one_is_quarantined(spark, tmp_path):

@@ -45,6 +45,11 @@ def bar_values() -> list[Column]:
     ]
 
 
+def tick_lane() -> Column:
+    """Splits a busy period by runs of ids, so that a tick and its repeats stay together."""
+    return F.pmod(F.shiftright("tick_id", 16), F.lit(_LANES))
+
+
 def tick_bars(raw: DataFrame, period_ms: int) -> DataFrame:
     """One bar per market and period that holds a tick.
 
@@ -56,7 +61,7 @@ def tick_bars(raw: DataFrame, period_ms: int) -> DataFrame:
     partial_bars = (
         priced_ticks(raw, "amount")
         .withColumn("bar_time", period_start(F.col("tick_ms"), period_ms))
-        .withColumn("lane", F.pmod(F.shiftright("tick_id", 16), F.lit(_LANES)))
+        .withColumn("lane", tick_lane())
         .repartition(*lane)
         .distinct()
         .groupBy(*lane)
