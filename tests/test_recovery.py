@@ -142,7 +142,8 @@ def test_a_batch_of_ticks_reads_only_the_hours_that_it_touches(spark, tmp_path):
 @of(varied(markets.stream_hourly_bars, deliveries=2), HOURLY_BARS)
 def test_each_tick_is_kept_once_despite_repeats_and_retried_batches(result):
     delivered = [tick.tick_id for tick in result.tables.raw("ticks") if positive(tick.price)]
-    kept = result.spark.read.parquet(f"{result.folder}/ticks").toArrow()["tick_id"].to_pylist()
+    (checkpoint,) = Path(result.folder).rglob("checkpoint")
+    kept = result.spark.read.parquet(f"{checkpoint.parent}/ticks").toArrow()["tick_id"].to_pylist()
     assert sorted(kept) == sorted(set(delivered)) and len(kept) < len(delivered)
 
 
