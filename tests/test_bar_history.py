@@ -169,3 +169,10 @@ def test_a_date_range_reads_only_its_months(result):
     days = [f"{row[1]}" for row in plain_stocks.stock_bars(result.tables)]
     assert len(bars.collect()) == sum("2023-02-10" <= day <= "2023-03-01" for day in days)
     assert rows_scanned(bars) == sum(bool(re.match("2023-0[23]", day)) for day in days)
+
+
+def test_distinct_markets_are_fetched_by_all_tasks(spark, tmp_path):
+    markets = spark.range(400).selectExpr("string(id % 200) AS venue", "'SHORT' AS symbol").distinct()
+    cursors = markets.withColumns({"page": F.lit(0), "cursor_ms": F.lit(0)})
+    tasks = read_exchange(LoggingExchange(tmp_path / "log"), cursors).select(F.spark_partition_id()).collect()
+    assert (len(tasks), len(set(tasks))) == (200, 8)

@@ -23,8 +23,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.series import MARKET
 from tickloom.operators.prices.bars import PRICES
-from tickloom.operators.scaling.tasks import spread
-from tickloom.session import job_dir
+from tickloom.session import job_dir, shuffle_partitions
 
 PAGE_SIZE = 1000
 PAGED_BARS = f"venue string, symbol string, page int, open_ms bigint, {' double, '.join(PRICES)} double, volume double"
@@ -180,7 +179,8 @@ def _register(exchange: Exchange, cursors: DataFrame, page_size: int, max_pages:
         raise ValueError("a page must hold at least one bar")
     spark, name = cursors.sparkSession, f"exchange_{uuid.uuid4().hex}"
     markets, folder = cursors.select(*MARKET.keys, "page", "cursor_ms"), job_dir(spark, "cursors")
-    spread(markets, *MARKET.keys).write.parquet(folder)
+    # Spark drops a shuffle by the keys after a ``distinct`` on them, and then merges the few rows into one file.
+    markets.repartition(shuffle_partitions(spark), F.xxhash64(*MARKET.keys)).write.parquet(folder)
     files = sorted(spark.read.schema(markets.schema).parquet(folder).inputFiles())
     request = _Request(exchange, to_arrow_schema(StructType.fromDDL(PAGED_BARS)), files, page_size, max_pages)
 
