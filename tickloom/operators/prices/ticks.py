@@ -10,6 +10,7 @@ from tickloom.functions.times import period_start
 from tickloom.operators.prices.bars import coarsen
 from tickloom.operators.prices.smoothing import MACD_SPANS, ema_gap, ema_rate, macd_histogram, with_decays
 from tickloom.operators.scaling.blocks import Blocks
+from tickloom.operators.scaling.tasks import partition_bounded
 
 TICKS = Series(MARKET.keys, ("tick_ms", "tick_id"))
 
@@ -54,7 +55,7 @@ def tick_bars(raw: DataFrame, period_ms: int) -> DataFrame:
     """One bar per market and period that holds a tick.
 
     Ticks are shuffled once, by bar and a lane that splits a busy one. Repeats meet there and are dropped,
-    and only the lanes' partial bars travel on.
+    and only the lanes' partial bars travel on. The ticks are counted first, to keep each task's share bounded.
     """
     lane = [*TICKS.keys, "bar_time", "lane"]
     order = F.struct(*TICKS.order)
@@ -62,7 +63,7 @@ def tick_bars(raw: DataFrame, period_ms: int) -> DataFrame:
         priced_ticks(raw, "amount")
         .withColumn("bar_time", period_start(F.col("tick_ms"), period_ms))
         .withColumn("lane", tick_lane())
-        .repartition(*lane)
+        .transform(partition_bounded, raw.count(), *lane)
         .distinct()
         .groupBy(*lane)
         .agg(F.min(order).alias("first"), F.max(order).alias("last"), *bar_values())

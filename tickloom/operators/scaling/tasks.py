@@ -5,7 +5,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,28 @@ from tickloom.session import shuffle_partitions
 
 Columns = Mapping[str, Any]
 
+TASK_ROWS_SETTING = "spark.tickloom.taskRows"
+_DEFAULT_TASK_ROWS = 250_000
+
+
+def task_rows(spark: SparkSession) -> int:
+    """The number of rows that one task should hold in memory."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+
+
+def task_count(spark: SparkSession, total: int) -> int:
+    """The number of shuffle partitions, or more if ``total`` rows would give each too many to sort in memory."""
+    return max(shuffle_partitions(spark), -(-total // task_rows(spark)))
+
+
+def partition_bounded(rows: DataFrame, total: int, *keys: str) -> DataFrame:
+    """Partition at most ``total`` rows by ``keys``, over more tasks as they grow rather than into larger ones.
+
+    Adaptive execution can merge the partitions of an aggregate or a window, but never divide them.
+    """
+    tasks = task_count(rows.sparkSession, total)
+    return rows.repartition(tasks, *keys) if tasks > shuffle_partitions(rows.sparkSession) else rows.repartition(*keys)
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over all tasks, ahead of work that costs far more than its bytes.
