@@ -10,7 +10,7 @@ from tickloom.functions.times import period_start
 from tickloom.operators.prices.bars import coarsen
 from tickloom.operators.prices.smoothing import MACD_SPANS, ema_gap, ema_rate, macd_histogram, with_decays
 from tickloom.operators.scaling.blocks import Blocks
-from tickloom.operators.scaling.tasks import partition_bounded
+from tickloom.operators.scaling.tasks import partition_bounded, task_count
 
 TICKS = Series(MARKET.keys, ("tick_ms", "tick_id"))
 
@@ -77,11 +77,11 @@ def macd_per_tick(raw: DataFrame) -> DataFrame:
     Each block of a long market is smoothed as if the market began there. The averages are linear
     in their starting value, so adding the decayed difference to the true start corrects them.
     """
-    ticks = priced_ticks(raw)
-    blocks = Blocks.plan(ticks, TICKS, total=raw.count())
+    ticks, total = priced_ticks(raw), raw.count()
+    blocks = Blocks.plan(ticks, TICKS, total=total, tasks=task_count(raw.sparkSession, total))
     price, block = F.col("price"), blocks.within
     # Repeats fall into the same block, so the windows' shuffle also serves to drop them.
-    distinct = blocks.assign(ticks).repartition(*block.keys).distinct()
+    distinct = partition_bounded(blocks.assign(ticks), total, *block.keys).distinct()
     numbered = distinct.withColumns(
         {
             "bar_no": block.index(),

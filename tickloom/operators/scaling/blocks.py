@@ -6,8 +6,8 @@ from the earlier ones (their last row, their totals) reaches it through one extr
 
 The cuts are quantiles of the series' own order columns, so a burst within one millisecond is split
 like anything else. They only balance the work: results do not depend on where they fall. Their
-number is bounded by ``spark.sql.shuffle.partitions``, not by the data, and once chosen they are
-constants of the plan, so a task that is run again sees the same blocks.
+number is bounded by that of the tasks, by default ``spark.sql.shuffle.partitions``, and once chosen
+they are constants of the plan, so a task that is run again sees the same blocks.
 """
 
 from collections.abc import Mapping
@@ -61,14 +61,22 @@ class Blocks:
     key_hashes: tuple[int, ...] = ()
 
     @classmethod
-    def plan(cls, rows: DataFrame, series: Series, size: int | None = None, total: int | None = None) -> "Blocks":
-        """Choose cuts about ``size`` rows apart; by default, a fraction of an average shuffle partition.
+    def plan(
+        cls,
+        rows: DataFrame,
+        series: Series,
+        size: int | None = None,
+        total: int | None = None,
+        tasks: int | None = None,
+    ) -> "Blocks":
+        """Choose cuts about ``size`` rows apart; by default, a fraction of what each of the ``tasks`` gets.
 
         This reads only the key and order columns and shuffles only a few probes per block. An upper
         bound on the rows as ``total`` saves counting them; that of an unfiltered table reads no column.
         """
         spark, total = rows.sparkSession, rows.count() if total is None else total
-        size = size or max(smallest_block(spark), total // (_BLOCKS_PER_PARTITION * shuffle_partitions(spark)))
+        tasks = tasks or shuffle_partitions(spark)
+        size = size or max(smallest_block(spark), total // (_BLOCKS_PER_PARTITION * tasks))
         if total <= size:
             return cls(series)
 
