@@ -8,7 +8,7 @@ from tests.compare import assert_rows, tuples
 from tickloom.functions.times import HOUR_MS
 from tickloom.operators.prices.ticks import tick_bars
 from tickloom.operators.scaling.tasks import TASK_ROWS_SETTING
-from tickloom.plans import markets
+from tickloom.plans import backtests, markets
 from tickloom.plans.inputs import Inputs
 
 
@@ -27,7 +27,7 @@ def hourly_bars(spark, data_dir):
     return tick_bars(Inputs(spark, data_dir).raw("ticks"), HOUR_MS)
 
 
-@pytest.mark.parametrize("job", [hourly_bars, markets.tick_macd])
+@pytest.mark.parametrize("job", [hourly_bars, markets.tick_macd, backtests.tick_to_backtest])
 def test_tasks_grow_in_number_with_the_ticks(spark, tables, job):
     usual, divided = job(spark, tables.folder), job(in_twenty_tasks(spark, tables), tables.folder)
     assert most_tasks(usual) == 8 and most_tasks(divided) in (19, 20)
