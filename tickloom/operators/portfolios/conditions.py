@@ -2,11 +2,14 @@
 
 A path is one version of all closes: each scaled condition has one, and the volatile condition one
 per run. A path is backtested once per market, not once per basket that holds it. The baskets then
-draw the same factors again from the market's seed, which costs less than shuffling every path.
+draw the same factors again from where each path's draws start, which costs less than shuffling every path.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from tickloom.operators.backtesting.backtest import backtest
 from tickloom.operators.backtesting.strategies import BUILT_IN
 from tickloom.operators.portfolios.baskets import BASKET, map_baskets
 from tickloom.operators.portfolios.panels import Panel
-from tickloom.operators.portfolios.weights import max_sharpe_of
+from tickloom.operators.portfolios.weights import max_sharpe_weights_of
 from tickloom.operators.prices.bars import pack, with_returns
 from tickloom.operators.scaling.joins import restrict
 from tickloom.operators.scaling.tasks import Columns, as_lists, matrix, spread
@@ -27,39 +30,66 @@ SCALED_CONDITIONS = {"normal": 1.0, "bull": 1.2, "bear": 0.8}
 VOLATILE_DEVIATION = 0.02
 
 _CLOSES = ("previous_close", "close_price")
+# A task holds so many changed closes at once, or those of one path.
+_LOT_CLOSES = 1 << 20
+# A generator starts from two numbers of so many bytes.
+_STATE_BYTES = 16
 
 
 def close_factors(seed: int, path: int, first_bar: int, count: int) -> np.ndarray:
-    """What a path multiplies ``count`` of a market's closes by, from bar ``first_bar`` on.
+    """What a path multiplies ``count`` of a market's closes by, from bar ``first_bar`` on."""
+    return _factors(_starts(seed, path + 1), range(path, path + 1), first_bar, count)[0]
+
+
+def _starts(seed: int, paths: int) -> bytes:
+    """The first state of each path's generator. Seeding one takes longer than drawing a history from it."""
+    states = (np.random.PCG64([seed, path]).state["state"] for path in range(paths))
+    return b"".join(state[part].to_bytes(_STATE_BYTES) for state in states for part in ("state", "inc"))
+
+
+def _factors(starts: bytes, paths: range, first_bar: int, count: int) -> np.ndarray:
+    """``close_factors`` with one row per path.
 
     The Box-Muller transform takes exactly two draws per bar, so any stretch can be drawn alone.
     """
-    if path < len(SCALED_CONDITIONS):
-        return np.full(count, list(SCALED_CONDITIONS.values())[path])
-    random = np.random.Generator(np.random.PCG64([seed, path]).advance(2 * first_bar))
-    radius, angle = random.random((count, 2)).T
-    return 1 + VOLATILE_DEVIATION * np.sqrt(-2 * np.log1p(-radius)) * np.cos(2 * np.pi * angle)
+    scales = list(SCALED_CONDITIONS.values())[paths.start : paths.stop]
+    draws, bits = np.empty((len(paths) - len(scales), count, 2)), np.random.PCG64(0)
+    random, blank = np.random.Generator(bits), bits.state
+    for own, path in zip(draws, paths[len(scales) :]):
+        start = starts[2 * path * _STATE_BYTES : 2 * (path + 1) * _STATE_BYTES]
+        state = {"state": int.from_bytes(start[:_STATE_BYTES]), "inc": int.from_bytes(start[_STATE_BYTES:])}
+        bits.state = blank | {"state": state}
+        bits.advance(2 * first_bar)
+        random.random(out=own)
+    noise = VOLATILE_DEVIATION * np.sqrt(-2 * np.log1p(-draws[..., 0])) * np.cos(2 * np.pi * draws[..., 1])
+    return np.concatenate([np.outer(scales, np.ones(count)), 1 + noise])
 
 
-def _path_results(markets: DataFrame, paths: int) -> DataFrame:
-    """Per market, ``results``: its mean strategy return on each path."""
+def _lots(paths: int, closes: int) -> list[range]:
+    """The numbers of the paths, in lots of a bounded size if each path has so many ``closes``."""
+    step = max(1, _LOT_CLOSES // closes)
+    return [range(first, min(first + step, paths)) for first in range(0, paths, step)]
 
-    @F.pandas_udf("array<double>")
-    def changed(histories: pd.Series, seeds: pd.Series, numbers: pd.Series) -> pd.Series:
-        rows = zip(histories, seeds, numbers)
-        return pd.Series([closes * close_factors(seed, path, 0, len(closes)) for closes, seed, path in rows])
 
+def _path_results(markets: DataFrame, paths: int) -> DataFrame:
+    """Per market, ``results``: its mean strategy return on each path."""
     series = MARKET.per("path")
-    copies = markets.select(
-        *MARKET.keys,
-        "seed",
-        F.array_prepend("close_price", F.get("previous_close", 0)).alias("closes"),
-        F.explode(F.sequence(F.lit(0), F.lit(paths - 1))).alias("path"),
-    )
-    closes = F.posexplode(changed("closes", "seed", "path")).alias(series.time, "close_price")
+    closes = F.array_prepend("close_price", F.get("previous_close", 0)).alias("close_price")
+    histories = spread(markets.select(*MARKET.keys, "starts", closes), *MARKET.keys)
+    schema = histories.select(*MARKET.keys, F.lit(0).alias("path"), "close_price").schema.toNullable()
+
+    def change(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for market in (row for batch in batches for row in batch.to_struct_array()):
+            close = market["close_price"].values.to_numpy()
+            for lot in _lots(paths, len(close)):
+                changed = close * _factors(market["starts"].as_py(), lot, 0, len(close))
+                rows = pa.ListArray.from_arrays(range(0, changed.size + 1, len(close)), changed.ravel())
+                labels = [pa.repeat(market[name], len(lot)) for name in MARKET.keys]
+                yield pa.record_batch([*labels, pa.array(lot, pa.int32()), rows], schema.names)
+
     in_order = F.sort_array(F.collect_list(F.struct("path", "result")))
     return (
-        backtest(spread(copies, *series.keys).select(*series.keys, closes), series, BUILT_IN)
+        backtest(histories.mapInArrow(change, schema), series, BUILT_IN)
         .groupBy(*series.keys)
         .agg(F.avg("return_pct").alias("result"))
         .groupBy(*MARKET.keys)
@@ -73,19 +103,26 @@ def condition_outcomes(bars: DataFrame, traded: DataFrame, runs: int) -> DataFra
 
     def step(panel: Panel) -> Columns:
         members = panel.members
-        stretches = list(zip(*as_lists(members, "seed", "skipped", "close_price")))
-        (previous, close), results = map(panel.values, _CLOSES), matrix(members, "results")
+        starts, skipped, histories = as_lists(members, "starts", "skipped", "close_price")
+        shared = np.split(panel.shared, np.cumsum([len(closes) for closes in histories])[:-1])
+        (previous, close), results = (panel.values(name).T for name in _CLOSES), matrix(members, "results")
         outcomes = []
-        for path in range(len(conditions)):
-            factors = [close_factors(seed, path, first, len(closes) + 1) for seed, first, closes in stretches]
-            before = previous * panel.arrange(np.concatenate([member[:-1] for member in factors]))
-            after = close * panel.arrange(np.concatenate([member[1:] for member in factors]))
-            outcomes.append(max_sharpe_of(after / before - 1).weight @ results[:, path])
-        return {"market_condition": conditions, "outcome": outcomes}
+        for lot in _lots(len(conditions), len(panel.shared)):
+            returns = np.empty((len(lot), *close.shape))
+            for member, bars in enumerate(map(np.flatnonzero, shared)):
+                factors = _factors(starts[member], lot, skipped[member], int(bars[-1]) + 2)
+                before = previous[member] * factors.take(bars, axis=1)
+                returns[:, member] = close[member] * factors.take(bars + 1, axis=1) / before - 1
+            outcomes.append((max_sharpe_weights_of(returns.swapaxes(1, 2)) * results[:, lot].T).sum(axis=1))
+        return {"market_condition": conditions, "outcome": np.concatenate(outcomes)}
+
+    @F.pandas_udf("binary")
+    def seeded(seeds: pd.Series) -> pd.Series:
+        return pd.Series([_starts(seed, len(conditions)) for seed in seeds])
 
     returns = with_returns(restrict(bars, traded.select(*MARKET.keys)), MARKET)
     packed = pack(returns.where(F.col("ret").isNotNull()), MARKET, *_CLOSES)
-    markets = materialize(packed.withColumn("seed", seed_from(*MARKET.keys)))
+    markets = materialize(packed.withColumn("starts", seeded(seed_from(*MARKET.keys))))
     tested = markets.join(_path_results(markets, len(conditions)), list(MARKET.keys))
     return map_baskets(traded, tested, step, "market_condition string, outcome double", _CLOSES)
 
