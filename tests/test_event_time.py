@@ -205,6 +205,30 @@ def test_a_bar_is_handed_on_once_as_soon_as_no_headline_can_join_it(result):
     assert progress(result, "stateStoreSave")[-1].state_rows == 4, "the windows of the last headline, at midnight"
 
 
+STOCKS = [f"S{number}" for number in range(1000)]
+CROWD = stepwise(
+    bar_headlines.keep_bar_headlines,
+    published_headlines,
+    stock_bars=[
+        [bar(symbol, 10, 1) for symbol in STOCKS[:600]],
+        [bar(symbol, 10, 2) for symbol in STOCKS[400:]],
+        [bar("NEXT", 12, 3)],
+    ],
+    news_articles=[
+        [headline(number, 9 * DAY, STOCKS[3 * (number % 300)]) for number in range(600)],
+        [],
+        [headline(600, 12 * DAY)],
+    ],
+)
+
+
+@of(CROWD)
+def test_many_stocks_wait_in_few_rows_and_each_gets_only_its_own_headlines(result):
+    own = {STOCKS[3 * number]: (number, number + 300) for number in range(300)}
+    assert first_seen(result) == {(symbol, 10, own.get(symbol, ())): 2 for symbol in STOCKS}
+    assert max(report.state_rows for report in progress(result, "symmetricHashJoin")) < len(STOCKS) / 3
+
+
 def one_after_the_other(first):
     def run(spark, data_dir, *, output_dir):
         session = with_state_store(spark)

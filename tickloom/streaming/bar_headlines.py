@@ -5,21 +5,27 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tickloom.functions.arrays import count_leading
 from tickloom.functions.times import DAY_MS
 from tickloom.operators import news
 from tickloom.operators.prices.bars import is_sound
 from tickloom.operators.scaling.joins import union_all
 from tickloom.session import job_dir, with_state_store
+from tickloom.sources.batch_folder import BatchFolder
 from tickloom.sources.tables import read_table
 from tickloom.streaming.event_time import Gate, event_time
 from tickloom.streaming.regime_signals import DOWNLOADS
-from tickloom.streaming.runner import DELIVERIES, append_stage, replay
+from tickloom.streaming.runner import DELIVERIES, append_stage, batch_stage, replay
 
 _BAR = ["symbol", "bar_date"]
+# State costs far more per row than per byte, so the stocks are dealt into lanes and a lane's day waits as one row.
+_LANES = 128
+_BUNDLE = ["day", "lane"]
+_BUNDLES = "day int, lane int, symbols array<string>"
 
 
 def gates(spark: SparkSession, folder: str) -> tuple[Gate, Gate]:
@@ -28,29 +34,83 @@ def gates(spark: SparkSession, folder: str) -> tuple[Gate, Gate]:
     return Gate(spark, folder, "stock_bars", DOWNLOADS.order), articles
 
 
-def _match(bars: DataFrame, headlines: DataFrame, wait_seconds: int = 0) -> DataFrame:
-    """Each distinct bar with the ``article_ids`` from midnight three days before it to its own midnight.
+def _lane() -> Column:
+    return F.pmod(F.xxhash64("symbol"), F.lit(_LANES)).cast("int").alias("lane")
 
-    Headlines are gathered per window first, so a burst of news meets the bars as one row. Both midnights belong
+
+def _bundle(bars: DataFrame) -> DataFrame:
+    """The distinct ``symbols`` of each ``day`` and ``lane``."""
+    symbols = F.collect_set(F.struct("symbol"))["symbol"].alias("symbols")
+    return bars.groupBy(F.unix_date("bar_date").alias("day"), _lane()).agg(symbols)
+
+
+def _keep_bundles(timely: DataFrame, bundles: BatchFolder, folder: str) -> DataStreamWriter:
+    """Bundle the bars that no earlier batch had. Timely days never fall, so only the newest can come again."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = _bundle(batch)
+        if batch_id:
+            first_day = batch.agg(F.min(F.unix_date("bar_date"))).first()[0]
+            earlier = bundles.read().where((F.col("batch") < batch_id) & (F.col("day") >= F.lit(first_day)))
+            known = earlier.groupBy(*_BUNDLE).agg(F.flatten(F.collect_list("symbols")).alias("known"))
+            unseen = F.array_except("symbols", F.coalesce("known", F.array())).alias("symbols")
+            fresh = fresh.join(known, _BUNDLE, "left").select(*_BUNDLE, unseen)
+        bundles.write(fresh, batch_id)
+
+    return batch_stage(timely, folder, "bar_bundles", handle)
+
+
+def _from_newest(bundles: BatchFolder) -> DataFrame:
+    """The stream of bundles, and an empty one of the newest day, as in ``Gate.timely_from_newest``."""
+    newest = bundles.last_batch().agg(F.max("day").alias("day")).dropna()
+    blank = newest.withColumns({"lane": F.lit(0), "symbols": F.array().cast("array<string>")})
+    blank.write.parquet(path := f"{bundles.path}_newest", "append")
+    return union_all([bundles.stream().select(*blank.columns), bundles.spark.readStream.schema(_BUNDLES).parquet(path)])
+
+
+def _match(bundles: DataFrame, headlines: DataFrame, wait_seconds: int = 0) -> DataFrame:
+    """Each bundled bar with the ``article_ids`` from midnight three days before it to its own midnight.
+
+    Headlines are gathered per lane and window first, so a bundle meets its news as one row. Both midnights belong
     to a window. It lies a microsecond off them, since the join would drop a window that ends right on the
     watermark. A bar's event time is its noon, so its own arrival lets the watermark pass its midnight.
+    The range of times tells the join what to forget; the equal days spare it reading a lane's whole state per row.
     """
     window = F.window("published", f"{news.HEADLINE_DAYS} days 1 microsecond", "1 day", "1 microsecond")
+    headline = F.when(F.col("symbol").isNotNull() & F.col("article_id").isNotNull(), F.struct("symbol", "article_id"))
     lists = (
         headlines.withColumn("published", event_time(F.unix_micros("published_at") + 1))
         .withWatermark("published", f"{wait_seconds} seconds")
-        .groupBy(F.col("symbol").alias("subject"), window)
-        .agg(F.sort_array(F.collect_set("article_id")).alias("article_ids"))
-        .select("subject", F.window_time("window").alias("until"), "article_ids")
-    )
-    days = (
-        bars.select(*_BAR, event_time((F.unix_date("bar_date") * 2 + 1) * (500 * DAY_MS)).alias("noon"))
-        .withWatermark("noon", "1 second")
-        .dropDuplicates(["symbol", "noon"])
+        .groupBy(_lane(), window)
+        .agg(F.sort_array(F.collect_set(headline)).alias("headlines"))
+        .select("lane", F.window_time("window"), "headlines.symbol", "headlines.article_id")
+        .toDF("news_lane", "until", "subjects", "ids")
     )
+    noon = event_time((F.col("day") * 2 + 1) * (500 * DAY_MS))
+    days = bundles.withColumn("noon", noon).withWatermark("noon", "1 second")
     ends_at_midnight = F.expr("until >= noon - INTERVAL 43200 SECONDS AND until <= noon - INTERVAL 43199 SECONDS")
-    matched = days.join(lists, (F.col("symbol") == F.col("subject")) & ends_at_midnight, "left")
-    return matched.select(*_BAR, F.coalesce("article_ids", F.array()).alias("article_ids"))
+    same_day = F.expr(f"unix_millis(noon) div {DAY_MS} = unix_millis(until) div {DAY_MS}")
+    matched = days.join(lists, (F.col("lane") == F.col("news_lane")) & same_day & ends_at_midnight, "left")
+    bars = matched.select(F.date_from_unix_date("day").alias("bar_date"), F.inline(_with_article_ids()))
+    return bars.select(*_BAR, "article_ids")
+
+
+def _with_article_ids() -> Column:
+    """Each of a bundle's ``symbols`` with the ``ids`` at its places among the sorted ``subjects``."""
+
+    def in_the_news(symbol: Column) -> Column:
+        first = count_leading(lambda index: F.get("subjects", index) < symbol)
+        stop = count_leading(lambda index: F.get("subjects", index) <= symbol)
+        return F.struct(symbol.alias("symbol"), F.slice("ids", first + 1, stop - first).alias("article_ids"))
+
+    def quiet(symbol: Column) -> Column:
+        return F.struct(symbol.alias("symbol"), F.array().cast("array<bigint>").alias("article_ids"))
+
+    subjects = F.coalesce("subjects", F.array())
+    return F.concat(
+        F.transform(F.array_intersect("symbols", subjects), in_the_news),
+        F.transform(F.array_except("symbols", subjects), quiet),
+    )
 
 
 def keep_bar_headlines(
@@ -66,10 +126,12 @@ def keep_bar_headlines(
     clock, day, published = F.col("clock"), F.unix_date("bar_date").cast("long"), F.unix_micros("published_at")
     is_repeat, is_late = news_gate.position < F.col("reached"), clock > published + 1_000_000 * wait_seconds
     news_fate = F.when(is_repeat, "repeat").when(is_late, "late").otherwise("timely")
-    matched = _match(bar_gate.timely_from_newest(), news_gate.timely_from_newest(), wait_seconds)
+    bundles = BatchFolder(bars.sparkSession, f"{folder}/bar_bundles", _BUNDLES)
+    matched = _match(_from_newest(bundles), news_gate.timely_from_newest(), wait_seconds)
     return [
         bar_gate.keep(bars, F.when(is_sound(), day), F.when(clock > day, "late").otherwise("timely")),
         news_gate.keep(articles, F.when(news.is_scored(), published), news_fate),
+        _keep_bundles(bar_gate.timely(), bundles, folder),
         append_stage(matched, folder, "bar_headlines"),
     ]
 
@@ -80,7 +142,7 @@ def headline_accounts(spark: SparkSession, folder: str) -> DataFrame:
     timely = bar_gate.read("timely").select(*_BAR)
     schema = "symbol string, bar_date date, article_ids array<bigint>"
     published = spark.read.schema(schema).parquet(f"{folder}/bar_headlines")
-    waiting = _match(timely.join(published, _BAR, "left_anti"), news_gate.read("timely"))
+    waiting = _match(_bundle(timely.join(published, _BAR, "left_anti")), news_gate.read("timely"))
     late = bar_gate.read("late").select(*_BAR).distinct().join(timely, _BAR, "left_anti")
 
     def account(bars: DataFrame, is_late: bool, *missed: str) -> DataFrame:
