@@ -32,3 +32,9 @@ def test_tasks_grow_in_number_with_the_ticks(spark, tables, job):
     usual, divided = job(spark, tables.folder), job(in_twenty_tasks(spark, tables), tables.folder)
     assert most_tasks(usual) == 8 and most_tasks(divided) in (19, 20)
     assert_rows(divided.toArrow(), tuples(usual.toArrow()))
+
+
+@pytest.mark.parametrize("job", [hourly_bars, backtests.tick_to_backtest])
+def test_the_tasks_that_handle_the_bars_grow_in_number_too(spark, tables, job):
+    plan = job(in_twenty_tasks(spark, tables), tables.folder)._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)) in ({"19"}, {"20"})

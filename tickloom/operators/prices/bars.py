@@ -71,7 +71,11 @@ def coarsen(bars: DataFrame, period_ms: int, first: str = "bar_time", last: str
 
     The bar with the lowest ``first`` opens a period, and that with the highest ``last`` closes it.
     """
-    start = period_start(F.unix_millis("bar_time"), period_ms)
+    return combine_bars(bars, period_start(F.unix_millis("bar_time"), period_ms), first, last)
+
+
+def combine_bars(bars: DataFrame, start: Column, first: str, last: str) -> DataFrame:
+    """``coarsen`` into the periods that begin at each bar's ``start``."""
     return (
         bars.groupBy(*MARKET.keys, start.alias("start"))
         .agg(

@@ -7,7 +7,7 @@ from tickloom.functions.numeric import is_positive, or_zero, relative_change
 from tickloom.functions.ratios import TAIL_PROBABILITY
 from tickloom.functions.series import MARKET, Series
 from tickloom.functions.times import period_start
-from tickloom.operators.prices.bars import coarsen
+from tickloom.operators.prices.bars import combine_bars
 from tickloom.operators.prices.smoothing import MACD_SPANS, ema_gap, ema_rate, macd_histogram, with_decays
 from tickloom.operators.scaling.blocks import Blocks
 from tickloom.operators.scaling.tasks import partition_bounded, task_count
@@ -57,18 +57,18 @@ def tick_bars(raw: DataFrame, period_ms: int) -> DataFrame:
     Ticks are shuffled once, by bar and a lane that splits a busy one. Repeats meet there and are dropped,
     and only the lanes' partial bars travel on. The ticks are counted first, to keep each task's share bounded.
     """
-    lane = [*TICKS.keys, "bar_time", "lane"]
-    order = F.struct(*TICKS.order)
+    bar, total = [*TICKS.keys, "bar_time"], raw.count()
+    lane, order = [*bar, "lane"], F.struct(*TICKS.order)
     partial_bars = (
         priced_ticks(raw, "amount")
         .withColumn("bar_time", period_start(F.col("tick_ms"), period_ms))
         .withColumn("lane", tick_lane())
-        .transform(partition_bounded, raw.count(), *lane)
+        .transform(partition_bounded, total, *lane)
         .distinct()
         .groupBy(*lane)
         .agg(F.min(order).alias("first"), F.max(order).alias("last"), *bar_values())
     )
-    return coarsen(partial_bars, period_ms, "first", "last")
+    return combine_bars(partition_bounded(partial_bars, total, *bar), F.col("bar_time"), "first", "last")
 
 
 def macd_per_tick(raw: DataFrame) -> DataFrame:

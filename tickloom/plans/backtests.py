@@ -30,6 +30,7 @@ from tickloom.operators.portfolios import baskets, conditions
 from tickloom.operators.prices.bars import coarsen, with_returns
 from tickloom.operators.prices.ticks import tick_bars
 from tickloom.operators.scaling.joins import union_all
+from tickloom.operators.scaling.tasks import partition_bounded
 from tickloom.plans.inputs import Inputs
 from tickloom.session import job_dir, materialize
 from tickloom.sources.formats import CSV, JSON
@@ -120,7 +121,8 @@ def tick_to_backtest(spark: SparkSession, data_dir: str, *, timeframe: str = "1h
     Tests the strategies on markets that have no candles. One row per market and strategy, over all of
     its periods with a tick.
     """
-    bars = tick_bars(Inputs(spark, data_dir).raw("ticks"), timeframe_ms(timeframe))
+    ticks = Inputs(spark, data_dir).raw("ticks")
+    bars = partition_bounded(tick_bars(ticks, timeframe_ms(timeframe)), ticks.count(), *MARKET.keys)
     return backtest(bars, MARKET, BUILT_IN).drop("commission")
 
 
